@@ -51,4 +51,4 @@ class Buckets:
 
     def label_of(self, value: ColumnOrName) -> Column:
         """The ``bucket`` label of the range that holds the value; null if none does."""
-        return F.element_at(F.lit(list(self.labels)), self.order_of(value)).alias("bucket")
+        return F.try_element_at(F.lit(list(self.labels)), self.order_of(value)).alias("bucket")

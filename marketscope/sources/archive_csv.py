@@ -6,13 +6,14 @@ Both readers return every record with its ``outcome`` (loaded, header or rejecte
 
 import csv
 from functools import reduce
-from urllib.parse import unquote, urlsplit
+from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketscope.functions.numeric import is_true
 from marketscope.functions.parsing import parse_as, parse_date, parse_flag
+from marketscope.sources.files import exact_path
 from marketscope.sources.schemas import ARCHIVE_APPS, ddl
 
 # Header names in the delivered files, where they differ from the column names.
@@ -79,7 +80,7 @@ def read_files(spark: SparkSession, location: str, line_breaks_in_fields: bool =
     header_of = {urlsplit(row.file): row.header for row in first_headers}
     layouts: dict[str, list[str]] = {}
     for file in lines.inputFiles():
-        layouts.setdefault(header_of.get(urlsplit(file), ",".join(HEADER)), []).append(unquote(file))
+        layouts.setdefault(header_of.get(urlsplit(file), ",".join(HEADER)), []).append(exact_path(file))
     if not layouts:
         raise FileNotFoundError(f"{location} holds no files")
     parts = [_read_layout(spark, header, files, line_breaks_in_fields) for header, files in layouts.items()]
@@ -95,6 +96,7 @@ def _read_layout(spark: SparkSession, header: str, files: list[str], multi_line:
         files,
         schema=ddl(dict.fromkeys([*slots, "broken_text"], "string")),
         escape='"',
+        charToEscapeQuoteEscaping='"',
         multiLine=multi_line,
         columnNameOfCorruptRecord="broken_text",
     )

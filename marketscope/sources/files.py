@@ -1,10 +1,17 @@
 """The few file operations that jobs need, on whichever file system Spark is configured to reach."""
 
+import re
 import uuid
+from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
 
+def exact_path(url: str) -> str:
+    """A file's URL, as Spark lists it, as a path that its readers will not take for a pattern."""
+    return re.sub(r"([\\*?\[\]{}])", r"\\\1", unquote(url))
+
+
 class Files:
     """Metadata and small text files through Hadoop's file system API."""
 

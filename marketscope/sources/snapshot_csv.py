@@ -35,6 +35,7 @@ class CsvStore(Store):
             folders,
             schema=ddl(dict.fromkeys(columns, "string")),
             multiLine=True,
+            charToEscapeQuoteEscaping='"',  # The default, NUL, would vanish from quoted text.
             enforceSchema=False,
             mode="FAILFAST",
             nullValue=uuid.uuid4().hex,

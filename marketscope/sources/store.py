@@ -22,12 +22,11 @@ from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from functools import partial
 from typing import Any, NamedTuple, TypeVar
-from urllib.parse import unquote
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from marketscope.sources.files import Files
+from marketscope.sources.files import Files, exact_path
 from marketscope.sources.schemas import TABLES, ddl
 
 _CONCURRENT_WRITES = 8
@@ -70,7 +69,7 @@ class Store:
 
     def files(self, name: str) -> list[str]:
         """The data files in the table's folders."""
-        return [unquote(file) for file in self.read(name).inputFiles()]
+        return [exact_path(file) for file in self.read(name).inputFiles()]
 
     def read(self, name: str, folders: Iterable[str] | None = None) -> DataFrame:
         """The table's rows, or those in some of its past or present folders. Later commits do not affect them."""

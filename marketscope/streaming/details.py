@@ -1,6 +1,7 @@
 """A stream over arriving detail payloads that keeps listings, daily market figures and baseline outcomes."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from marketscope.ingest import details
@@ -64,3 +65,12 @@ def current_apps(store: Store) -> DataFrame:
 def current_country_stats(store: Store) -> DataFrame:
     """The stream's market figures in the schema of ``app_country_stats``, less the serial id."""
     return DAILY_FIGURES.read(store).drop("fetch_id")
+
+
+def app_overview(store: Store) -> DataFrame:
+    """The main figures of each of the stream's apps, with its number of daily ``country_rows``."""
+    apps = current_apps(store).select(
+        "app_id", "genre", "developer", "price", "title", "min_installs", "score", "ratings", "scraped_at"
+    )
+    days = current_country_stats(store).groupBy("app_id").agg(F.count("*").alias("country_rows"))
+    return apps.join(days, "app_id", "left").fillna(0, ["country_rows"])

@@ -58,6 +58,11 @@ def start_signals(spark: SparkSession, input_dir: str, output_dir: str, pace: Pa
     return start(fetches, store, NEW_SIGNALS.name, lambda batch: record_signals(store, known, batch), pace)
 
 
+def new_signals(store: Store) -> DataFrame:
+    """The signals that the stream has found so far."""
+    return NEW_SIGNALS.read(store).drop("fetch_id")
+
+
 def start_sighting_counts(spark: SparkSession, input_dir: str, output_dir: str, pace: Pace = Pace()) -> StreamingQuery:
     """Keep each app's number of sightings and its first and last one. A fetch counts once however often it lands."""
     store = Store(spark, output_dir)

@@ -3,7 +3,6 @@
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from marketscope.sources.scratch import fresh_folder
@@ -19,7 +18,7 @@ def _caught_up(job: Callable[[SparkSession, str, str], StreamingQuery], spark: S
 
 def stream_discovery_signals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The signals that the arriving fetches add to the stored ones."""
-    return discovery.NEW_SIGNALS.read(_caught_up(discovery.start_signals, spark, data_dir)).drop("fetch_id")
+    return discovery.new_signals(_caught_up(discovery.start_signals, spark, data_dir))
 
 
 def stream_sighting_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,9 +33,4 @@ def stream_task_status(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_app_details(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main figures of each app saved from the arriving payloads, with its number of daily market rows."""
-    store = _caught_up(details.start_details, spark, data_dir)
-    apps = details.current_apps(store).select(
-        "app_id", "genre", "developer", "price", "title", "min_installs", "score", "ratings", "scraped_at"
-    )
-    days = details.current_country_stats(store).groupBy("app_id").agg(F.count("*").alias("country_rows"))
-    return apps.join(days, "app_id", "left").fillna(0, ["country_rows"])
+    return details.app_overview(_caught_up(details.start_details, spark, data_dir))

@@ -45,10 +45,11 @@ def table(spark: SparkSession, name: str, rows: Rows) -> DataFrame:
 
 
 def land(folder: Path, name: str, rows: Rows) -> None:
-    """Add one file to a table of a data folder."""
+    """Add one file to a table of a data folder. It appears whole, so a running stream never sees half of it."""
     files = folder / f"{name}.parquet"
     files.mkdir(parents=True, exist_ok=True)
-    pq.write_table(_arrow(ddl(TABLES[name]), rows), files / f"part-{len(list(files.iterdir())):04}.parquet")
+    pq.write_table(_arrow(ddl(TABLES[name]), rows), files / "_landing")
+    (files / "_landing").rename(files / f"part-{len(list(files.iterdir())):04}.parquet")
 
 
 def records(df: DataFrame, *columns: str) -> list[tuple]:
