@@ -2,7 +2,7 @@
 
 Install figures go by account (``developer_id``) and publishing habits by display name (``developer``). One app
 factory can own a large part of the store, so no window runs over a developer's rows, and joins that carry them
-are of the kind that Spark can split.
+are salted.
 """
 
 from collections.abc import Sequence
@@ -13,11 +13,12 @@ from pyspark.sql import functions as F
 from marketscope.analysis.big_tech import SCOPES
 from marketscope.analysis.catalog import SNAPSHOTS
 from marketscope.functions.labels import Buckets
-from marketscope.functions.numeric import across, is_true, log_count, pearson, percent, positive, total, yes_percent
+from marketscope.functions.numeric import across, is_true, log_count, pearson, percent, positive, total
 from marketscope.operators.components import connected_components
+from marketscope.operators.distributions import frequency
 from marketscope.operators.inequality import inequality, lorenz_curve
-from marketscope.operators.joins import fill_grid, lookup
-from marketscope.operators.order_stats import quantiles
+from marketscope.operators.joins import fill_grid, lookup, salted_lookup
+from marketscope.operators.order_stats import quantiles, value_counts
 from marketscope.operators.ranking import largest_first, rank_all, top_k
 from marketscope.sources.scratch import checkpoint
 
@@ -31,7 +32,7 @@ SIZE_RULES = ("=1", ">=10", ">1", ">2", ">5", ">10", ">20", ">50", ">100")
 _GROUP = ["snapshot", "scope"]
 
 
-def portfolios(flagged: DataFrame, named: bool = True, scopes: Sequence[str] = SCOPES) -> DataFrame:
+def portfolios(flagged: DataFrame, named: bool = True) -> DataFrame:
     """Apps, installs and mean score per snapshot, scope and account. Both scopes share one shuffle.
 
     An account with several names gets the smallest. Leaving names out allows a faster hash aggregation.
@@ -46,21 +47,26 @@ def portfolios(flagged: DataFrame, named: bool = True, scopes: Sequence[str] = S
             nvl(sum(if({member}, min_installs, NULL)), 0) AS total_installs,
             avg(if({member}, score, NULL)) AS avg_score)"""
 
-    per_scope = F.expr(f"array({', '.join(map(figures, scopes))}) AS scopes")
+    per_scope = F.expr(f"array({', '.join(map(figures, SCOPES))}) AS scopes")
     accounts = flagged.where(F.col("developer_id").isNotNull()).groupBy("snapshot", "developer_id").agg(per_scope)
     scoped = accounts.select("snapshot", "developer_id", F.inline("scopes")).where("app_count > 0")
     return scoped.select(*_GROUP, "developer_id", *scoped.columns[3:])
 
 
-def concentration(accounts: DataFrame, snapshots: Sequence[str] = SNAPSHOTS) -> DataFrame:
-    """How unequally installs are spread over the ``portfolios``, and what leaving out big tech removes."""
+def install_counts(accounts: DataFrame) -> DataFrame:
+    """How many ``portfolios`` have each non-negative install total, and how many of those are a single app."""
     counted = accounts.where("total_installs >= 0")
-    sizes = counted.groupBy(*_GROUP).agg(
-        F.count("*").alias("developer_count"),
-        F.sum("total_installs").alias("total_installs"),
-        yes_percent(F.col("app_count") == 1).alias("single_app_pct"),
+    return value_counts(counted, _GROUP, "total_installs", single_apps=F.count_if(F.col("app_count") == 1))
+
+
+def concentration(counts: DataFrame, snapshots: Sequence[str] = SNAPSHOTS) -> DataFrame:
+    """How unequally installs are spread, from ``install_counts``, and what leaving out big tech removes."""
+    sizes = counts.groupBy(*_GROUP).agg(
+        F.sum("run_rows").alias("developer_count"),
+        F.sum(F.col("value") * F.col("run_rows")).alias("total_installs"),
+        percent(F.sum("single_apps"), F.sum("run_rows")).alias("single_app_pct"),
     )
-    measured = sizes.join(inequality(counted, _GROUP, "total_installs"), _GROUP)
+    measured = sizes.join(inequality(counts, _GROUP), _GROUP)
     grid = [{"snapshot": snapshot, "scope": scope} for snapshot in snapshots for scope in SCOPES]
     everyone = F.max(F.when(F.col("scope") == "all", F.col("total_installs"))).over(across("snapshot"))
     return fill_grid(measured, grid, _GROUP, ["developer_count", "total_installs", "gini"]).select(
@@ -74,9 +80,9 @@ def concentration(accounts: DataFrame, snapshots: Sequence[str] = SNAPSHOTS) ->
     )
 
 
-def lorenz_curves(accounts: DataFrame, points: int = 2000) -> DataFrame:
-    """Cumulative share of installs against share of developers, smallest ``portfolios`` first."""
-    curves = lorenz_curve(accounts, _GROUP, "total_installs", points)
+def lorenz_curves(counts: DataFrame, points: int = 2000) -> DataFrame:
+    """Cumulative share of installs against share of developers, smallest first, from ``install_counts``."""
+    curves = lorenz_curve(counts, _GROUP, points)
     return curves.withColumnsRenamed({"row_share": "developer_share", "value_share": "install_share"})
 
 
@@ -147,20 +153,17 @@ def prolific(names: DataFrame, min_apps: int = 50, poor_score: float = 3.0) -> D
 
 def type_comparison(catalog: DataFrame, types: Buckets = DEVELOPER_TYPES) -> DataFrame:
     """Quartiles of apps' scores and log installs by the size of their developer."""
-    alike = (
-        catalog.where(F.col("developer").isNotNull())
-        .groupBy("developer", positive("score").alias("score"), "min_installs")
-        .agg(F.count("*").alias("apps"))
+    sizes = checkpoint(frequency(catalog, "developer")).select("*", types.label_of("row_count"))
+    counts = sizes.groupBy("bucket").agg(F.count("*").alias("developer_count"), F.sum("row_count").alias("app_count"))
+    apps = catalog.select(
+        "developer", positive("score").alias("score"), log_count("min_installs").alias("log_installs")
     )
-    sizes = alike.groupBy("developer").agg(F.sum("apps").alias("size")).select("*", types.label_of("size"))
-    counts = sizes.groupBy("bucket").agg(F.count("*").alias("developer_count"), F.sum("size").alias("app_count"))
     quartiles = {
         f"{metric}_{name}": (metric, p)
         for metric in ("score", "log_installs")
         for name, p in (("q1", 0.25), ("median", 0.5), ("q3", 0.75))
     }
-    typed = lookup(alike, sizes, ["developer"]).withColumn("log_installs", log_count("min_installs"))
-    spread = quantiles(typed, ["bucket"], quartiles, weight="apps")
+    spread = quantiles(salted_lookup(apps, sizes, "developer", "row_count"), ["bucket"], quartiles)
     return counts.join(spread, "bucket", "left").withColumnRenamed("bucket", "developer_type")
 
 
@@ -170,21 +173,21 @@ def publisher_groups(catalog: DataFrame) -> DataFrame:
     A group is named after its smallest account and counts its accounts and distinct apps.
     """
     rows = catalog.where(F.col("developer_id").isNotNull())
-    names = rows.where("developer != ''").select("developer_id", "developer").distinct()
+    aliases = checkpoint(rows.groupBy("developer_id", "developer").count())
+    names = aliases.where("developer != ''")
     # Linking each account to the name's smallest gives as many links as accounts, where pairs would be quadratic.
     anchors = names.groupBy("developer").agg(F.min("developer_id").alias("anchor"), F.count("*").alias("accounts"))
     links = lookup(names, anchors.where("accounts > 1"), ["developer"]).select("developer_id", "anchor")
-    linked = checkpoint(connected_components(links).toDF("developer_id", "component"))
-
-    def with_group(df: DataFrame) -> DataFrame:
-        joined = lookup(df, linked, ["developer_id"], "left")
-        return joined.select(*df.columns, F.coalesce("component", "developer_id").alias("group_id"))
+    linked = connected_components(links).toDF("developer_id", "component")
 
-    members = with_group(rows.select("developer_id").distinct())
-    apps = with_group(rows.select("developer_id", "app_id")).select("group_id", "app_id").distinct()
+    accounts = aliases.groupBy("developer_id").agg(F.sum("count").alias("rows")).join(linked, "developer_id", "left")
+    members = checkpoint(accounts.selectExpr("developer_id", "nvl(component, developer_id) AS group_id", "rows"))
+    apps = salted_lookup(rows.select("developer_id", "app_id"), members, "developer_id", "rows")
     sizes = (
-        apps.unionByName(members, allowMissingColumns=True)
+        apps.select("group_id", "app_id")
+        .distinct()
+        .unionByName(members, allowMissingColumns=True)
         .groupBy("group_id")
         .agg(F.count("developer_id").alias("group_accounts"), F.count("app_id").alias("group_apps"))
     )
-    return lookup(members, sizes, ["group_id"])
+    return lookup(members.drop("rows"), sizes, ["group_id"])

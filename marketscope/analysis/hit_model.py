@@ -10,14 +10,15 @@ from marketscope.functions.numeric import clip
 from marketscope.operators.order_stats import sorted_runs, value_counts
 from marketscope.sources.scratch import checkpoint
 
-# Missing values count as 0. The two measures that matter most also get a flag for being missing.
+# Missing values count as 0, and the two measures that matter most also get a flag for being missing. Measures are
+# taken in small steps, which bounds the number of distinct feature rows whatever the size of the catalog.
 FEATURES = {
-    "log_reviews": "log10(greatest(reviews, 0) + 1D)",
+    "log_reviews": "rint(log10(greatest(reviews, 0) + 1D) * 20) / 20",
     "reviews_missing": "reviews IS NULL",
-    "score": "if(score > 0, least(score, 5), 0)",
+    "score": "rint(if(score > 0, least(score, 5), 0) * 10) / 10",
     "unrated": "NOT nvl(score > 0, false)",
-    "log_price": "log10(least(greatest(price, 0), 1000) + 1D)",
-    "log_screenshots": "log10(greatest(screenshot_count, 0) + 1D)",
+    "log_price": "rint(log10(least(greatest(price, 0), 1000) + 1D) * 5) / 5",
+    "log_screenshots": "rint(log10(greatest(screenshot_count, 0) + 1D) * 5) / 5",
     "paid": "NOT free",
     "contains_ads": "contains_ads",
     "in_app_purchases": "in_app_purchases",
@@ -58,8 +59,7 @@ def quality(scores: DataFrame) -> DataFrame:
     labelled = scores.where(F.col("is_hit").isNotNull())
     hit, probability = F.col("is_hit"), F.col("hit_probability")
     # The area follows from the hits' ranks among all probabilities (Mann and Whitney), ties sharing theirs.
-    hits_per_value = value_counts(labelled.where(hit), [], probability).withColumnRenamed("run_rows", "tied_hits")
-    ranked = sorted_runs(value_counts(labelled, [], probability), []).join(hits_per_value, "value")
+    ranked = sorted_runs(value_counts(labelled, [], probability, tied_hits=F.count_if(hit)), [])
     rank_sum = ranked.selectExpr("sum(tied_hits * (rows_below + (run_rows + 1) / 2))").scalar()
     figures = labelled.agg(
         F.count("*").alias("labelled_apps"),

@@ -5,7 +5,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from marketscope.analysis.big_tech import Brands, flag_big_tech, flag_big_tech_substring, indie_only
-from marketscope.analysis.catalog import archive_catalog, live_catalog, loose_clean, strict_clean
+from marketscope.analysis.catalog import archive_catalog, live_catalog, strict_clean
 from marketscope.sources.schemas import ARCHIVE_APPS
 from marketscope.sources.store import Store
 
@@ -60,7 +60,3 @@ class MarketData:
     def established_indies(self, catalog: DataFrame) -> DataFrame:
         """Independent apps that pass the strict cleaning."""
         return indie_only(self.flagged_by_substring(catalog.where(strict_clean())))
-
-    def screenable_indies(self, catalog: DataFrame) -> DataFrame:
-        """Independent apps that pass the loose cleaning."""
-        return indie_only(self.flagged_by_substring(catalog.where(loose_clean())))

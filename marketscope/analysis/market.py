@@ -84,11 +84,21 @@ def largest_genres(catalog: DataFrame, k: int) -> DataFrame:
     return frequency(catalog, "genre", k).withColumnRenamed("row_count", "app_count")
 
 
+def in_largest_genres(catalog: DataFrame, k: int) -> DataFrame:
+    """The rows of the ``k`` largest genres."""
+    return catalog.join(F.broadcast(largest_genres(catalog, k)), "genre", "left_semi")
+
+
 def genre_sizes(catalog: DataFrame) -> DataFrame:
     """``app_count`` per snapshot and genre."""
     return with_genre(catalog).groupBy("snapshot", "genre").agg(F.count("*").alias("app_count"))
 
 
+def most_crowded(sizes: DataFrame, k: int = 20) -> DataFrame:
+    """Each snapshot's largest ``genre_sizes``."""
+    return top_k(sizes.select("snapshot", "genre", "app_count"), largest_first("app_count", "genre"), k, ["snapshot"])
+
+
 def genre_presence(sizes: DataFrame) -> DataFrame:
     """Every genre of either snapshot once, from ``genre_sizes``, with its ``archive_apps`` and ``live_apps``."""
     return sizes.groupBy("genre").agg(

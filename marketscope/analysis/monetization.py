@@ -11,7 +11,7 @@ from marketscope.functions.labels import Buckets, fan_out
 from marketscope.functions.numeric import across, or_zero, percent, positive, share_of_total, total, yes_percent
 from marketscope.operators.distributions import histogram
 from marketscope.operators.joins import fill_grid
-from marketscope.operators.order_stats import quantiles
+from marketscope.operators.order_stats import run_quantile, sorted_runs, value_counts
 from marketscope.operators.ranking import largest_first, place
 
 # The five revenue models (paid, ads with purchases, purchases, ads, neither) as each report names them.
@@ -36,16 +36,21 @@ def revenue_model(ads_flag: str = "contains_ads", names: Sequence[str] = LIVE_MO
     return F.when(F.col("free"), when_free).when(~F.col("free"), paid)
 
 
+def label_models(catalog: DataFrame) -> DataFrame:
+    """Each app's ``revenue_model`` as ``model_by_<flag>``, for both ad flags."""
+    return catalog.select("app_id", "genre", *[revenue_model(flag).alias(f"model_by_{flag}") for flag in AD_FLAGS])
+
+
 def monetization_mix(catalog: DataFrame, genres: int = 10) -> DataFrame:
     """Percent of each revenue model within the largest genres and overall, once for each ad flag."""
-    labelled = catalog.select("genre", *[revenue_model(flag).alias(flag) for flag in AD_FLAGS])
     counts = ", ".join(
-        f"struct('{flag}' AS ads_flag, '{model}' AS model, count_if({flag} = '{model}') AS app_count)"
+        f"struct('{flag}' AS ads_flag, '{model}' AS model, count_if(model_by_{flag} = '{model}') AS app_count)"
         for flag in AD_FLAGS
         for model in LIVE_MODELS
     )
     cells = (
-        labelled.groupBy("genre")
+        label_models(catalog)
+        .groupBy("genre")
         .agg(F.count("genre").alias("size"), F.expr(f"array({counts}) AS cells"))
         .withColumn("size_rank", place(largest_first("size", "genre")))
         .select("genre", "size_rank", F.inline("cells"))
@@ -66,8 +71,9 @@ def paid_prices(catalog: DataFrame, ceiling: float = 100.0) -> DataFrame:
 
 def price_histogram(prices: DataFrame, bins: int = 40) -> DataFrame:
     """Histogram and exact median of ``paid_prices`` per snapshot."""
-    bars = histogram(prices, "snapshot", "price", dict.fromkeys(SNAPSHOTS, bins))
-    medians = quantiles(prices, ["snapshot"], {"median_price": ("price", 0.5)})
+    counts = value_counts(prices, ["snapshot"], "price")
+    bars = histogram(counts, "snapshot", dict.fromkeys(SNAPSHOTS, bins))
+    medians = sorted_runs(counts, ["snapshot"]).groupBy("snapshot").agg(run_quantile(0.5).alias("median_price"))
     return bars.withColumnRenamed("value_count", "app_count").join(medians, "snapshot")
 
 

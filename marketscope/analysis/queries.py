@@ -16,6 +16,7 @@ from marketscope.analysis import (
     timeline,
     visibility,
 )
+from marketscope.analysis.catalog import with_update_age
 from marketscope.analysis.inputs import MarketData
 from marketscope.operators import profiling
 from marketscope.operators.joins import stack
@@ -94,6 +95,11 @@ def opportunity_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return market.opportunity_matrix(genre_stats(spark, data_dir))
 
 
+def largest_genres(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twenty most crowded genres of each catalog."""
+    return market.most_crowded(market.genre_sizes(MarketData(spark, data_dir).both))
+
+
 def genre_presence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every genre name of either catalog with its size in both, which exposes renamed and misspelt genres."""
     return market.genre_presence(market.genre_sizes(MarketData(spark, data_dir).both))
@@ -168,6 +174,11 @@ def monetization_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return monetization.monetization_mix(MarketData(spark, data_dir).live)
 
 
+def revenue_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The apps behind the monetization mix, each with its revenue model under both ad flags."""
+    return monetization.label_models(market.in_largest_genres(MarketData(spark, data_dir).live, 10))
+
+
 def monetization_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each way of charging means for an archive app's installs and rating."""
     return monetization.performance(MarketData(spark, data_dir).archive)
@@ -197,16 +208,19 @@ def developer_portfolios(spark: SparkSession, data_dir: str) -> DataFrame:
     return developers.portfolios(data.flagged(data.both))
 
 
+def _install_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    data = MarketData(spark, data_dir)
+    return developers.install_counts(developers.portfolios(data.flagged(data.both), named=False))
+
+
 def developer_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far a few developers dominate installs, and whether that remains true among independents."""
-    data = MarketData(spark, data_dir)
-    return developers.concentration(developers.portfolios(data.flagged(data.both), named=False))
+    return developers.concentration(_install_counts(spark, data_dir))
 
 
 def lorenz_curves(spark: SparkSession, data_dir: str) -> DataFrame:
     """The curves behind the Gini coefficients: cumulative installs against cumulative developers."""
-    data = MarketData(spark, data_dir)
-    return developers.lorenz_curves(developers.portfolios(data.flagged(data.both), named=False))
+    return developers.lorenz_curves(_install_counts(spark, data_dir))
 
 
 def top_developers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -264,6 +278,12 @@ def installs_by_age(spark: SparkSession, data_dir: str) -> DataFrame:
     return timeline.installs_by_age(MarketData(spark, data_dir).archive)
 
 
+def update_ages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long each live app has gone without an update, counted up to the newest update of all."""
+    aged = with_update_age(MarketData(spark, data_dir).live)
+    return aged.select("app_id", "updated_at", "updated_year", "days_stale", "months_stale")
+
+
 def update_recency(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of the live catalog is actively maintained and how much has gone quiet."""
     return timeline.update_recency(MarketData(spark, data_dir).live)
@@ -363,6 +383,11 @@ def genre_opportunity_score(spark: SparkSession, data_dir: str) -> DataFrame:
     return opportunity.rank_genres(market.genre_stats(big_tech.indie_only(data.flagged(data.live))))
 
 
+def promising_small_apps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Live apps that few have installed but many of those few rate highly."""
+    return opportunity.promising_small_apps(MarketData(spark, data_dir).live)
+
+
 def master_opportunity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Small, well liked live apps, ranked by every sign that their idea could grow."""
     data = MarketData(spark, data_dir)
@@ -372,24 +397,25 @@ def master_opportunity(spark: SparkSession, data_dir: str) -> DataFrame:
 def underserved_genres(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive genres whose many users are poorly served, and niches where few apps share much demand."""
     data = MarketData(spark, data_dir)
-    return opportunity.underserved_genres(data.established_indies(data.archive))
+    return opportunity.underserved_genres(opportunity.score_profile(data.established_indies(data.archive)))
 
 
 def growing_genres(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live genres in which independent apps draw most installs, and whether the archive agrees there is room."""
     data = MarketData(spark, data_dir)
-    return opportunity.growing_genres(data.established_indies(data.archive), data.established_indies(data.live))
+    archive, live = (opportunity.genre_demand(data.established_indies(side)) for side in (data.archive, data.live))
+    return opportunity.growing_genres(archive, live)
 
 
 def no_clear_winner_genres(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive genres with real demand in which nobody has yet made an excellent app."""
     data = MarketData(spark, data_dir)
-    return opportunity.no_clear_winner(data.established_indies(data.archive))
+    return opportunity.no_clear_winner(opportunity.score_profile(data.established_indies(data.archive)))
 
 
 def _screenable_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     data = MarketData(spark, data_dir)
-    return data.screenable_indies(data.archive)
+    return data.flagged_by_substring(data.archive)
 
 
 def clone_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -419,14 +445,13 @@ def build_effort_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def title_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
     """The concepts that recur in the titles of proven apps, genre by genre."""
-    data = MarketData(spark, data_dir)
-    return screens.title_keywords(data.flagged_by_substring(data.archive))
+    return screens.title_keywords(_screenable_archive(spark, data_dir))
 
 
 def weak_genre_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The leading independent app of each live genre, and which of them could be overtaken on quality."""
     data = MarketData(spark, data_dir)
-    return screens.genre_leaders(data.screenable_indies(data.live))
+    return screens.genre_leaders(data.flagged_by_substring(data.live))
 
 
 def unhappy_demand(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """Screens for single apps: poorly rated or abandoned ones to rebuild, proven ones to replicate, and outliers.
 
 A screen is a filter that adds its score. The ``rank_*`` functions then order all of its rows, and the shortlists
-only the best. An argument named ``indies`` takes independent apps that passed the loose cleaning.
+only the best. An argument named ``flagged`` takes a catalog marked by the substring rule for big tech.
 """
 
 import operator
@@ -40,6 +40,11 @@ def _at_least(min_installs: int, min_score: float) -> Column:
     return (F.col("min_installs") >= min_installs) & (F.col("score") >= min_score)
 
 
+def _indies_where(flagged: DataFrame, condition: Column) -> DataFrame:
+    """Clean independent apps that meet a condition. Names are matched last, as that costs most and drops fewest."""
+    return flagged.where(loose_clean() & condition & F.col("is_indie"))
+
+
 def is_poorly_rated(min_installs: int = 100_000, score_ceiling: float = 3.5) -> Column:
     """Popular despite a poor score, though above the flat one star of a hopeless app."""
     return (F.col("min_installs") >= min_installs) & (F.col("score") > 1) & (F.col("score") < score_ceiling)
@@ -61,23 +66,24 @@ def build_effort(levels: Mapping[str, Sequence[str]] = EFFORT_GENRES) -> Column:
     return F.when(genre.isin(*levels["LOW"]), "LOW").when(genre.isin(*levels["MEDIUM"]), "MEDIUM").otherwise("HIGH")
 
 
-def poorly_rated_apps(indies: DataFrame, **thresholds: float) -> DataFrame:
+def poorly_rated_apps(flagged: DataFrame, **thresholds: float) -> DataFrame:
     """Apps to rebuild better, by ``is_poorly_rated``. ``clone_score`` grows with the audience and its discontent."""
     score = log_count("min_installs") * (4 - F.col("score"))
-    return indies.where(is_poorly_rated(**thresholds)).select(*_APP, "reviews", score.alias("clone_score"))
+    poor = _indies_where(flagged, is_poorly_rated(**thresholds))
+    return poor.select(*_APP, "reviews", score.alias("clone_score"))
 
 
-def abandoned_apps(indies: DataFrame, as_of: date = ARCHIVE_DATE, **thresholds: float) -> DataFrame:
+def abandoned_apps(flagged: DataFrame, as_of: date = ARCHIVE_DATE, **thresholds: float) -> DataFrame:
     """Apps to bring up to date, by ``is_abandoned``. ``stale_score`` grows with the audience and the neglect."""
     score = log_count("min_installs") * F.col("months_stale")
-    abandoned = with_update_age(indies, as_of).where(is_abandoned(**thresholds))
+    abandoned = _indies_where(with_update_age(flagged, as_of), is_abandoned(**thresholds))
     return abandoned.select(*_APP, "months_stale", score.alias("stale_score"))
 
 
-def proven_apps(indies: DataFrame, genres: Sequence[str] = SIMPLE_GENRES, **thresholds: float) -> DataFrame:
+def proven_apps(flagged: DataFrame, genres: Sequence[str] = SIMPLE_GENRES, **thresholds: float) -> DataFrame:
     """Apps to replicate, by ``is_proven``, with their ``clone_appeal`` and build ``effort``."""
     appeal = log_count("min_installs") * F.col("score")
-    proven = indies.where(is_proven(genres=genres, **thresholds))
+    proven = _indies_where(flagged, is_proven(genres=genres, **thresholds))
     return proven.select(*_APP, appeal.alias("clone_appeal"), build_effort().alias("effort"))
 
 
@@ -129,10 +135,10 @@ def _with_rules_met(apps: DataFrame, name: str, rules: Mapping[str, Column]) ->
     return apps.where(reduce(operator.or_, rules.values())).withColumn(name, F.explode(met))
 
 
-def all_screens(indies: DataFrame, as_of: date = ARCHIVE_DATE) -> DataFrame:
+def all_screens(flagged: DataFrame, as_of: date = ARCHIVE_DATE) -> DataFrame:
     """Apps once per ``screen`` that they pass: poorly rated ('clone'), abandoned ('stale') or proven ('gold')."""
     screens = {"clone": is_poorly_rated(), "stale": is_abandoned(), "gold": is_proven()}
-    return _with_rules_met(with_update_age(indies, as_of), "screen", screens)
+    return _with_rules_met(with_update_age(flagged.where(loose_clean()), as_of), "screen", screens).where("is_indie")
 
 
 def screens_by_genre(screened: DataFrame) -> DataFrame:
@@ -146,9 +152,9 @@ def screens_by_genre(screened: DataFrame) -> DataFrame:
     return ranked.drop("rank")
 
 
-def genre_leaders(indies: DataFrame, min_installs: int = 10_000, weak_below: float = 4.0) -> DataFrame:
+def genre_leaders(flagged: DataFrame, min_installs: int = 10_000, weak_below: float = 4.0) -> DataFrame:
     """Each genre's most installed app, with the weakly rated leaders ranked by installs."""
-    contenders = indies.where(F.col("min_installs") >= min_installs).select(*_APP, "reviews")
+    contenders = _indies_where(flagged, F.col("min_installs") >= min_installs).select(*_APP, "reviews")
     leaders = first_per_key(contenders, ["genre"], [-F.col("min_installs"), "app_id"])
     weak = F.col("score") < weak_below
     weak_rank = F.when(weak, place([weak.desc(), *largest_first("min_installs", "genre")]))
@@ -156,10 +162,11 @@ def genre_leaders(indies: DataFrame, min_installs: int = 10_000, weak_below: flo
 
 
 def validated_genres(
-    indies: DataFrame, min_installs: int = 1_000_000, min_score: float = 4.0, min_winners: int = 5
+    flagged: DataFrame, min_installs: int = 1_000_000, min_score: float = 4.0, min_winners: int = 5
 ) -> DataFrame:
     """Genres in which several independent apps have won, ranked by how many."""
-    genres = _summary(indies.where(_at_least(min_installs, min_score)), "genre", total_installs=F.sum("min_installs"))
+    winners = _indies_where(flagged, _at_least(min_installs, min_score))
+    genres = _summary(winners, "genre", total_installs=F.sum("min_installs"))
     return genres.where(F.col("app_count") >= min_winners).select(
         place(largest_first("app_count", "genre")).alias("rank"),
         "genre",

@@ -6,11 +6,11 @@ from pyspark.sql import functions as F
 from marketscope.analysis.catalog import app_age
 from marketscope.analysis.installs import HIT_INSTALLS
 from marketscope.functions.labels import fan_out
-from marketscope.functions.numeric import log_count, pearson, percent, positive, yes_percent
+from marketscope.functions.numeric import log_count, pearson, positive, yes_percent
 from marketscope.operators.distributions import box_stats, frequency, histogram
 from marketscope.operators.joins import fill_grid
 from marketscope.operators.moments import correlations, least_squares
-from marketscope.operators.order_stats import run_quantile, sorted_runs, summarize, value_counts
+from marketscope.operators.order_stats import run_mean, run_quantile, sorted_runs, summarize, value_counts
 from marketscope.operators.ranking import largest_first, place
 
 HISTOGRAM_BINS = {"score": 50, "log_reviews": 60, "log_portfolio": 50}
@@ -35,10 +35,10 @@ def metric_quantiles(catalog: DataFrame) -> DataFrame:
     runs = sorted_runs(value_counts(_stacked(catalog, metrics), ["metric"], "value"), ["metric"])
     summary = runs.groupBy("metric").agg(
         F.sum("run_rows").alias("value_count"),
-        F.expr("sum(value * run_rows) / sum(run_rows) AS mean"),
+        run_mean().alias("mean"),
         *[run_quantile(rank / 100).alias(f"p{rank}") for rank in (50, 75, 90, 99)],
-        percent(F.expr(f"sum(int({high}) * run_rows)"), F.sum("run_rows")).alias("pct_high"),
-        percent(F.expr(f"sum(int({low}) * run_rows)"), F.sum("run_rows")).alias("pct_low"),
+        (run_mean(high) * 100).alias("pct_high"),
+        (run_mean(low) * 100).alias("pct_low"),
     )
     return fill_grid(summary, [{"metric": name} for name in metrics], ["metric"], ["value_count"])
 
@@ -47,7 +47,7 @@ def metric_histograms(catalog: DataFrame) -> DataFrame:
     """Histograms of scores, log review counts and the log number of apps per developer name."""
     per_app = _stacked(catalog, {"score": positive("score"), "log_reviews": F.log10("reviews")})
     per_developer = _stacked(frequency(catalog, "developer"), {"log_portfolio": F.log10("row_count")})
-    return histogram(per_app.union(per_developer), "metric", "value", HISTOGRAM_BINS)
+    return histogram(value_counts(per_app.union(per_developer), ["metric"], "value"), "metric", HISTOGRAM_BINS)
 
 
 def box_statistics(catalog: DataFrame) -> DataFrame:

@@ -75,7 +75,8 @@ def _run_job(job: Callable, spark: SparkSession, args: argparse.Namespace) -> No
 
 
 def _run_stream(job: Callable, spark: SparkSession, args: argparse.Namespace) -> None:
-    job(spark, args.input, args.output, Pace(args.interval, args.files_per_batch), **_chosen(job, args)).awaitTermination()
+    pace = Pace(args.interval, args.files_per_batch)
+    job(spark, args.input, args.output, pace, **_chosen(job, args)).awaitTermination()
 
 
 def _run_query(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -100,6 +101,8 @@ def _show_table(spark: SparkSession, args: argparse.Namespace) -> None:
 def _sync_database(spark: SparkSession, args: argparse.Namespace) -> None:
     login = {"user": args.user, "password": os.environ.get(PASSWORD_VARIABLE)}
     database = Database(spark, args.url, {key: value for key, value in login.items() if value}, args.connections)
+    if args.create_tables:
+        database.create_tables(exchange.CONFLICT_RULES)
     if args.direction == "pull":
         exchange.pull_database(database, Store(spark, args.store))
     else:
@@ -124,7 +127,8 @@ def build_parser() -> argparse.ArgumentParser:
         return command
 
     for name, job in {**JOBS, **STREAMS}.items():
-        command = add(name, inspect.getdoc(job), partial(_run_job if name in JOBS else _run_stream, job), "input", "output")
+        run = partial(_run_job if name in JOBS else _run_stream, job)
+        command = add(name, inspect.getdoc(job), run, "input", "output")
         for setting, default in _settings(job).items():
             kind = {"action": "store_true"} if default is False else {"type": type(default), "default": default}
             command.add_argument(f"--{setting.replace('_', '-')}", help=f"default: {default}", **kind)
@@ -149,6 +153,7 @@ def build_parser() -> argparse.ArgumentParser:
     sync.add_argument("direction", choices=["pull", "push"])
     sync.add_argument("--url", required=True, help="JDBC URL")
     sync.add_argument("--user", help=f"the password is read from ${PASSWORD_VARIABLE}")
+    sync.add_argument("--create-tables", action="store_true", help="first set up an empty database")
     sync.add_argument("--connections", type=int, default=8, help="parallel connections per table")
     return parser
 

@@ -44,13 +44,9 @@ def parse_date(text: str) -> str:
 
 
 def parse_as(text: str, data_type: str) -> str:
-    """Convert text by the rule for ``data_type``. Lists are read as JSON."""
+    """Convert text to a number by the rules above, or to any other type by Spark's own."""
     if data_type in ("int", "bigint"):
         return parse_integer(text, data_type)
     if data_type == "double":
         return parse_double(text)
-    if data_type == "date":
-        return parse_date(text)
-    if data_type.startswith("array"):
-        return f"from_json({text}, '{data_type}')"
     return f"try_cast({text} AS {data_type})"

@@ -29,12 +29,12 @@ def bucket_counts(df: DataFrame, value: ColumnOrName, buckets: Buckets) -> DataF
     return fill_grid(counts, buckets.rows(), ["bucket_order"], ["row_count"])
 
 
-def histogram(df: DataFrame, series: str, value: str, bins: Mapping[str, int]) -> DataFrame:
-    """Equal-width histograms from minimum to maximum, one for each series that ``bins`` gives a bin count.
+def histogram(counts: DataFrame, series: str, bins: Mapping[str, int]) -> DataFrame:
+    """Equal-width histograms of ``value_counts``, one for each series that ``bins`` gives a number of bins.
 
     The last bin includes the maximum, empty bins are kept, and a constant series is widened by 0.5 each way.
     """
-    counts = value_counts(df.where(F.col(series).isin(list(bins))), [series], F.col(value).cast("double"))
+    counts = counts.where(F.col(series).isin(list(bins)))
     margin = F.when(F.min("value") == F.max("value"), 0.5).otherwise(0.0)
     ranges = counts.groupBy(series).agg(
         (F.min("value") - margin).alias("low"),
@@ -104,7 +104,8 @@ def kernel_density(df: DataFrame, key: str, value: str, grid: Sequence[float], g
     density = kernel_sum / (F.col("value_count") * F.col("bandwidth") * math.sqrt(2 * math.pi))
     positions = ", ".join(f"{float(position)}D" for position in grid)
     return (
-        value_counts(rows, [key], value)
+        rows.groupBy(key, F.col(value).alias("value"))
+        .agg(F.count("*").alias("run_rows"))
         .join(F.broadcast(largest), key)  # At most ``groups`` rows.
         .selectExpr("*", f"posexplode(array({positions})) AS (point, position)")
         .groupBy(key, "point", "position", "value_count", "bandwidth")

@@ -6,15 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketscope.functions.numeric import or_zero, percent
-from marketscope.operators.order_stats import run_top_sum, sorted_runs, value_counts
+from marketscope.operators.order_stats import run_top_sum, sorted_runs
 
 
-def _runs(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    return sorted_runs(value_counts(df.where(F.col(value) >= 0), keys, value), keys)
-
-
-def inequality(df: DataFrame, keys: Sequence[str], value: str, top_percent: int = 1) -> DataFrame:
-    """Per group, the ``gini`` of the non-negative values and the percent held by the largest ones.
+def inequality(counts: DataFrame, keys: Sequence[str], top_percent: int = 1) -> DataFrame:
+    """Per group of ``value_counts``, none negative: the ``gini`` and the percent held by the largest values.
 
     The largest are ``top_percent`` percent of the rows, rounded down but at least one. A zero total has Gini 0.
     """
@@ -23,7 +19,7 @@ def inequality(df: DataFrame, keys: Sequence[str], value: str, top_percent: int
     largest = F.expr(f"greatest(1, group_rows * {top_percent} div 100)")
     whole = F.max("group_sum")
     return (
-        _runs(df, keys, value)
+        sorted_runs(counts, keys)
         .groupBy(*keys)
         .agg(
             or_zero(F.try_divide(imbalance, whole)).alias("gini"),
@@ -32,8 +28,8 @@ def inequality(df: DataFrame, keys: Sequence[str], value: str, top_percent: int
     )
 
 
-def lorenz_curve(df: DataFrame, keys: Sequence[str], value: str, points: int = 2000) -> DataFrame:
-    """Per group, ``points`` evenly spaced points of ``row_share`` against cumulative ``value_share``.
+def lorenz_curve(counts: DataFrame, keys: Sequence[str], points: int = 2000) -> DataFrame:
+    """Per group of ``value_counts``, evenly spaced points of ``row_share`` against cumulative ``value_share``.
 
     Point ``p`` describes the row at index ``p * (n - 1) div (points - 1)`` of the ascending values. Every run
     works out which points fall on its own rows, so the points need no join.
@@ -46,7 +42,7 @@ def lorenz_curve(df: DataFrame, keys: Sequence[str], value: str, points: int = 2
         return f"(({index}) * {steps} + last_index - 1) div nullif(last_index, 0)"
 
     spans = (
-        _runs(df, keys, value)
+        sorted_runs(counts, keys)
         .withColumn("last_index", F.col("group_rows") - 1)
         .withColumn("first_point", F.expr(f"nvl({first_point_from('rows_below')}, 0)"))
         .withColumn("last_point", F.expr(f"least({first_point_from('rows_below + run_rows')} - 1, {steps})"))

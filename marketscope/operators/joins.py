@@ -28,6 +28,25 @@ def lookup(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str =
     return rows.join(per_key.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
 
 
+def salted_lookup(
+    rows: DataFrame, per_key: DataFrame, key: str, size: str, hot_keys: int = 200, salts: int = 256
+) -> DataFrame:
+    """Inner-join rows to a table with one row per key, whose ``size`` column says how many rows have that key.
+
+    The rows of the largest keys are spread over ``salts`` tasks by the partition they come from, and only those
+    keys are repeated on the other side. No other key can hold more than one in ``hot_keys`` rows. ``per_key`` is
+    read twice, so it should be materialized.
+    """
+    hottest = per_key.orderBy(F.desc(size), key).limit(hot_keys).select(key, F.lit(salts).alias("_salts"))
+    ways = F.coalesce("_salts", F.lit(1))
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        return side.join(F.broadcast(hottest), key, "left").withColumn("_salt", salt).drop("_salts")
+
+    every_salt = F.explode(F.sequence(F.lit(0), ways - 1))
+    return salted(rows, F.spark_partition_id() % ways).join(salted(per_key, every_salt), [key, "_salt"]).drop("_salt")
+
+
 def unseen(batch: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Rows of a batch whose key is not stored yet. The batch is read twice, so it should be materialized.
 
@@ -35,7 +54,7 @@ def unseen(batch: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFram
     broadcast, the large stored table is therefore scanned but never shuffled.
     """
     keys = list(keys)
-    clashing = stored.select(keys).join(batch.select(keys), keys, "left_semi")
+    clashing = stored.select(keys).join(batch.select(keys), keys, "left_semi").distinct()
     return batch.join(clashing, keys, "left_anti")
 
 

@@ -11,6 +11,8 @@ value      a distinct non-null value
 run_rows   rows that hold it
 rows_below rows of the group with a smaller value
 group_rows rows of the group with any value
+sum_below  sum of the group's smaller values
+group_sum  sum of all the group's values
 ========== ====================================================
 """
 
@@ -19,61 +21,72 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketscope.functions.numeric import ColumnOrName, as_column
+from marketscope.functions.numeric import ColumnOrName, as_column, or_zero
+from marketscope.sources.scratch import checkpoint
 
-# Bands per factor of e. A band is about 0.1% wide, and all 64-bit integers fit in fewer than 90,000 of them.
-_BAND_RESOLUTION = 1024
+# Bands per factor of e. A band is about 0.4% wide, and all 64-bit integers fit in fewer than 23,000 of them.
+_BAND_RESOLUTION = 256
 
 
-def value_counts(df: DataFrame, keys: Sequence[str], value: ColumnOrName, weight: str | None = None) -> DataFrame:
-    """``run_rows`` per group and distinct ``value``. Rows with a null key or value are left out.
+def value_counts(df: DataFrame, keys: Sequence[str], value: ColumnOrName, **carried: Column) -> DataFrame:
+    """``run_rows`` per group and distinct ``value``, with any ``carried`` aggregates of the same rows.
 
-    ``weight`` names a column that says how many rows each input row stands for.
+    Rows with a null key or value are left out. The counts are computed at once and checkpointed, so the input is
+    scanned one time however often they are read.
     """
-    rows = df.select(*keys, as_column(value).alias("value"), (F.col(weight) if weight else F.lit(1)).alias("rows"))
-    known = rows.where(" AND ".join(f"`{name}` IS NOT NULL" for name in (*keys, "value")))
-    return known.groupBy(*keys, "value").agg(F.sum("rows").alias("run_rows"))
+    known = df.withColumn("value", as_column(value)).where(" AND ".join(f"`{c}` IS NOT NULL" for c in (*keys, "value")))
+    figures = {"run_rows": F.count("*"), **carried}
+    return checkpoint(known.groupBy(*keys, "value").agg(*[figure.alias(name) for name, figure in figures.items()]))
+
+
+def _positioned(runs: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
+    """Add the ``run_rows`` and ``run_sum`` before each row, and in its whole group."""
+    ordered = Window.partitionBy(*keys).orderBy(order)
+    before = ordered.rowsBetween(Window.unboundedPreceding, -1)
+    whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    rows, amount = F.sum("run_rows"), F.sum("run_sum")
+    return runs.withColumns(
+        {
+            "rows_below": or_zero(rows.over(before)),
+            "group_rows": rows.over(whole),
+            "sum_below": or_zero(amount.over(before)),
+            "group_sum": amount.over(whole),
+        }
+    )
 
 
 def sorted_runs(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Turn ``value_counts`` into runs, with ``sum_below`` and ``group_sum`` of the values besides.
+    """Turn ``value_counts`` into runs.
 
     Values are cut into narrow logarithmic bands. One window orders the runs within a band, another orders a
     group's band totals, and their sum is the position. Neither sees a whole group.
     """
-    value = F.col("value").cast("double")
-    band = F.floor(F.signum(value) * F.log1p(F.abs(value)) * _BAND_RESOLUTION)
-    # A band that cannot be null keeps Spark from pushing a null test on it, logarithm and all, down to every row.
-    banded = counts.withColumns({"_band": F.coalesce(band, F.lit(0)), "_run_sum": F.col("value") * F.col("run_rows")})
-
-    group = Window.partitionBy(*keys)
-    earlier_bands = group.orderBy("_band").rowsBetween(Window.unboundedPreceding, -1)
-    all_bands = group.orderBy("_band").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    bands = banded.groupBy(*keys, "_band").agg(F.sum("run_rows").alias("rows"), F.sum("_run_sum").alias("sum"))
-    offsets = bands.select(
-        *keys,
-        "_band",
-        F.sum("rows").over(earlier_bands).alias("_rows_before_band"),
-        F.sum("sum").over(earlier_bands).alias("_sum_before_band"),
-        F.sum("rows").over(all_bands).alias("group_rows"),
-        F.sum("sum").over(all_bands).alias("group_sum"),
-    )
-
-    earlier_runs = Window.partitionBy(*keys, "_band").orderBy("value").rowsBetween(Window.unboundedPreceding, -1)
-    within_band = banded.withColumns(
-        {"_rows_in_band": F.sum("run_rows").over(earlier_runs), "_sum_in_band": F.sum("_run_sum").over(earlier_runs)}
+    band = f"nvl(floor(signum(value) * log1p(abs(double(value))) * {_BAND_RESOLUTION}), 0)"
+    banded = counts.selectExpr("*", "value * run_rows AS run_sum", f"{band} AS band")
+    totals = banded.groupBy(*keys, "band").agg(F.sum("run_rows").alias("run_rows"), F.sum("run_sum").alias("run_sum"))
+    bands = _positioned(totals, keys, "band").selectExpr(
+        *keys, "band", "rows_below AS rows_before_band", "sum_below AS sum_before_band", "group_rows", "group_sum"
     )
-    return within_band.join(offsets, [*keys, "_band"]).select(
-        *keys,
-        "value",
-        "run_rows",
-        F.expr("nvl(_rows_before_band, 0) + nvl(_rows_in_band, 0) AS rows_below"),
+    within_band = _positioned(banded, [*keys, "band"], "value").drop("group_rows", "group_sum")
+    return within_band.join(bands, [*keys, "band"]).selectExpr(
+        *counts.columns,
+        "rows_before_band + rows_below AS rows_below",
         "group_rows",
-        F.expr("nvl(_sum_before_band, 0) + nvl(_sum_in_band, 0) AS sum_below"),
+        "sum_before_band + sum_below AS sum_below",
         "group_sum",
     )
 
 
+def run_mean(value: str = "value") -> Column:
+    """Aggregate over runs or counts: the mean of an SQL expression over the rows they stand for."""
+    return F.expr(f"sum(double({value}) * run_rows) / sum(run_rows)")
+
+
+def run_stddev() -> Column:
+    """Aggregate over runs: the sample standard deviation."""
+    return F.expr("sqrt(try_divide(sum(run_rows * pow(value - group_sum / group_rows, 2)), sum(run_rows) - 1))")
+
+
 def run_quantile(p: float, value: str = "value") -> Column:
     """Aggregate over runs: the value at position ``p * (n - 1)``, interpolated linearly.
 
@@ -92,17 +105,15 @@ def run_top_sum(k: int | Column) -> Column:
     return F.sum(F.col("value") * F.greatest(F.lit(0), F.least(F.col("run_rows"), k - rows_above)))
 
 
-def quantiles(
-    df: DataFrame, keys: Sequence[str], wanted: Mapping[str, tuple[str, float]], weight: str | None = None
-) -> DataFrame:
+def quantiles(df: DataFrame, keys: Sequence[str], wanted: Mapping[str, tuple[str, float]]) -> DataFrame:
     """Exact quantiles per group, all from one scan. ``wanted`` maps each output name to a column and a ``p``.
 
     Groups with a null key, or without any value, have no row.
     """
     metrics = list(dict.fromkeys(column for column, _ in wanted.values()))
-    stacked = df.unpivot([*keys, *([weight] if weight else [])], metrics, "_metric", "_value")
+    stacked = df.unpivot(list(keys), metrics, "_metric", "_value")
     groups = [*keys, "_metric"]
-    runs = sorted_runs(value_counts(stacked, groups, "_value", weight), groups)
+    runs = sorted_runs(value_counts(stacked, groups, "_value"), groups)
     return runs.groupBy(*keys).agg(
         *[run_quantile(p, f"if(_metric = '{column}', value, NULL)").alias(name) for name, (column, p) in wanted.items()]
     )

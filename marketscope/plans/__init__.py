@@ -1 +1 @@
-"""Whole jobs. Each ``run_*`` function reads an input folder, writes tables to an output folder and returns its store."""
+"""Whole jobs. Each ``run_*`` function reads an input folder, writes to an output folder and returns that store."""

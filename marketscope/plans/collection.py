@@ -39,7 +39,9 @@ def _new_signals(store: Store, signals: DataFrame) -> DataFrame:
 
 
 def _new_figures(store: Store, figures: DataFrame) -> DataFrame:
-    return unseen(figures, store.read("app_country_stats"), details.COUNTRY_STATS_KEY).drop("fetch_id")
+    # Earlier days cannot clash, and Parquet's statistics let the scan skip their files.
+    recent = store.read("app_country_stats").where(F.col("scrape_date") >= figures.agg(F.min("scrape_date")).scalar())
+    return unseen(figures, recent, details.COUNTRY_STATS_KEY).drop("fetch_id")
 
 
 def run_discovery(

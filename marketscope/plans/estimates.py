@@ -1,7 +1,7 @@
 """Jobs that keep something between runs in order to estimate from it: a trained model and daily sketches."""
 
 from pyspark.ml.classification import LogisticRegressionModel
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from marketscope.analysis import hit_model, visibility
 from marketscope.analysis.inputs import MarketData
@@ -39,8 +39,14 @@ def run_keyword_reach(spark: SparkSession, input_dir: str, output_dir: str) -> S
     """
     source, store = Store(spark, input_dir), Store(spark, output_dir)
     files, summarized = set(source.files("discovery_signals")), set(store.note(_SUMMARIZED_FILES, ()))
-    extend = summarized <= files
-    daily = {"daily_reach": visibility.daily_reach(source.read("discovery_signals", files - summarized if extend else files))}
-    store.commit(**{"append" if extend else "replace": daily}, notes={_SUMMARIZED_FILES: sorted(files)})
+    progress = {_SUMMARIZED_FILES: sorted(files)}
+
+    def sketches(signal_files: set[str]) -> dict[str, DataFrame]:
+        return {"daily_reach": visibility.daily_reach(source.read("discovery_signals", signal_files))}
+
+    if not summarized or summarized - files:
+        store.commit(replace=sketches(files), notes=progress)
+    elif files - summarized:
+        store.commit(append=sketches(files - summarized), notes=progress)
     store.commit(replace={"reach": visibility.combined_reach(store.read("daily_reach"))})
     return store

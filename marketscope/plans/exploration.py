@@ -19,6 +19,7 @@ from marketscope.analysis import (
 from marketscope.analysis.inputs import MarketData
 from marketscope.operators import profiling
 from marketscope.operators.joins import stack
+from marketscope.sources.scratch import shared
 from marketscope.sources.snapshot_csv import SNAPSHOT_TABLES
 from marketscope.sources.store import Derived, Store
 
@@ -27,7 +28,7 @@ def run_archive_study(spark: SparkSession, input_dir: str, output_dir: str, *, r
     """Study the archive: data quality, distributions, monetization, correlations, outliers, developers, genres."""
     data, store = MarketData(spark, input_dir), Store(spark, output_dir)
     delivered, archive = data.delivered_archive, data.archive
-    names = developers.by_name(archive)
+    names = shared(lambda: developers.by_name(archive))
     tables = {
         "missing_values": lambda: profiling.missing_values(delivered),
         "duplicate_listings": lambda: profiling.duplicate_keys(delivered, "app_id"),
@@ -44,9 +45,9 @@ def run_archive_study(spark: SparkSession, input_dir: str, output_dir: str, *, r
         "correlation_matrix": lambda: statistics.correlation_matrix(archive),
         "screenshot_trend": lambda: statistics.screenshot_trend(archive),
         "listing_outliers": lambda: screens.outliers(archive),
-        "developer_size_profile": lambda: developers.size_profile(names),
-        "most_published_developers": lambda: developers.most_published(names),
-        "prolific_developers": lambda: developers.prolific(names),
+        "developer_size_profile": lambda: developers.size_profile(names()),
+        "most_published_developers": lambda: developers.most_published(names()),
+        "prolific_developers": lambda: developers.prolific(names()),
         "developer_type_comparison": lambda: developers.type_comparison(archive),
         "genre_saturation": lambda: market.saturation(archive),
         "success_profile": lambda: statistics.success_profile(archive),
@@ -61,24 +62,24 @@ def run_live_study(spark: SparkSession, input_dir: str, output_dir: str, *, refr
     data, store = MarketData(spark, input_dir), Store(spark, output_dir)
     collected, live, signals = data.store.read_all(SNAPSHOT_TABLES), data.live, data.signals
     flagged = data.flagged(live)
-    genres = market.genre_stats(big_tech.in_both_scopes(flagged), by=["snapshot", "scope"])
-    accounts = developers.portfolios(flagged, named=False)
+    genres = shared(lambda: market.genre_stats(big_tech.in_both_scopes(flagged), by=["snapshot", "scope"]))
+    totals = shared(lambda: developers.install_counts(developers.portfolios(flagged, named=False)))
     tables = {
         "missing_values": lambda: stack("table_name", {n: profiling.missing_values(df) for n, df in collected.items()}),
         "duplicate_listings": lambda: profiling.duplicate_keys(collected["apps"], "app_id"),
         "install_distribution": lambda: installs.install_distribution(live),
-        "opportunity_matrix": lambda: market.opportunity_matrix(genres),
+        "opportunity_matrix": lambda: market.opportunity_matrix(genres()),
         "rating_density": lambda: ratings.rating_density(live),
         "audience_segments": lambda: market.audience_segments(live),
         "monetization_mix": lambda: monetization.monetization_mix(live),
-        "developer_concentration": lambda: developers.concentration(accounts, ["live"]),
-        "lorenz_curves": lambda: developers.lorenz_curves(accounts),
+        "developer_concentration": lambda: developers.concentration(totals(), ["live"]),
+        "lorenz_curves": lambda: developers.lorenz_curves(totals()),
         "publisher_landscape": lambda: developers.publisher_landscape(flagged),
         "regional_demand": lambda: geography.regional_demand(data.country_stats, live),
         "country_discovery_lift": lambda: geography.discovery_lift(signals, live),
         "keyword_landscape": lambda: visibility.keyword_landscape(signals, live),
         "freshness_tiers": lambda: timeline.freshness_tiers(live, signals),
-        "genre_opportunity": lambda: opportunity.rank_genres(genres.where("scope = 'indie'")),
+        "genre_opportunity": lambda: opportunity.rank_genres(genres().where("scope = 'indie'")),
         "master_opportunity": lambda: opportunity.master_opportunity(live, signals),
     }
     inputs = data.store.fingerprint(*SNAPSHOT_TABLES, "big_tech_names")

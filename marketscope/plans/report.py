@@ -22,13 +22,14 @@ from marketscope.analysis import (
 )
 from marketscope.analysis.catalog import SNAPSHOTS
 from marketscope.analysis.inputs import MarketData
-from marketscope.operators.joins import stack
-from marketscope.operators.ranking import largest_first, top_k
+from marketscope.sources.scratch import shared
 from marketscope.sources.store import Derived, Store
 
 _Builders = dict[str, Callable[[], DataFrame]]
 
-_PER_SNAPSHOT = ("genre_stats", "genre_stats_indie", "big_tech_share", "developer_portfolio", "developer_portfolio_indie")
+_PER_SNAPSHOT = (
+    "genre_stats", "genre_stats_indie", "big_tech_share", "developer_portfolio", "developer_portfolio_indie"
+)
 BASE_TABLES = (
     *(f"{snapshot}_{name}" for snapshot in SNAPSHOTS for name in _PER_SNAPSHOT),
     "archive_headline",
@@ -43,14 +44,15 @@ BASE_TABLES = (
 
 
 def _snapshot_tables(snapshot: str, flagged: DataFrame) -> _Builders:
-    """The base tables that both catalogs have."""
-    indies = big_tech.indie_only(flagged)
+    """The base tables that both catalogs have. Those for all and for independent apps come from the same scan."""
+    genres = shared(lambda: market.genre_stats(big_tech.in_both_scopes(flagged), by=["snapshot", "scope"]))
+    accounts = shared(lambda: developers.portfolios(flagged))
     return {
-        f"{snapshot}_genre_stats": lambda: market.genre_stats(flagged, by=["snapshot"]),
-        f"{snapshot}_genre_stats_indie": lambda: market.genre_stats(indies, by=["snapshot"]),
+        f"{snapshot}_genre_stats": lambda: genres().where("scope = 'all'"),
+        f"{snapshot}_developer_portfolio": lambda: accounts().where("scope = 'all'"),
         f"{snapshot}_big_tech_share": lambda: big_tech.share_by_genre(flagged),
-        f"{snapshot}_developer_portfolio": lambda: developers.portfolios(flagged, scopes=["all"]),
-        f"{snapshot}_developer_portfolio_indie": lambda: developers.portfolios(flagged, scopes=["indie"]),
+        f"{snapshot}_genre_stats_indie": lambda: genres().where("scope = 'indie'"),
+        f"{snapshot}_developer_portfolio_indie": lambda: accounts().where("scope = 'indie'"),
     }
 
 
@@ -80,11 +82,12 @@ def _section_tables(store: Store, markets: DataFrame) -> _Builders:
     def with_live(name: str, compute: Callable[[DataFrame], DataFrame]) -> DataFrame:
         return read(f"archive_{name}").unionByName(compute(live))
 
-    genres = stack("scope", {"all": of_both("genre_stats"), "indie": of_both("genre_stats_indie")})
+    genres = of_both("genre_stats").unionByName(of_both("genre_stats_indie"))
     accounts = of_both("developer_portfolio").unionByName(of_both("developer_portfolio_indie"))
+    installs = shared(lambda: developers.install_counts(accounts))
     return {
         "headline": lambda: market.compare_snapshots(with_live("headline", lambda df: market.headline(df, ["live"]))),
-        "market_largest_genres": lambda: top_k(read("archive_genre_stats"), largest_first("app_count", "genre"), 20),
+        "market_largest_genres": lambda: market.most_crowded(of_both("genre_stats")),
         "market_big_tech_genres": lambda: read("archive_big_tech_share").where("rank <= 15"),
         "market_opportunity_matrix": lambda: market.opportunity_matrix(genres),
         "market_share_shift": lambda: market.share_shift(of_both("genre_stats_indie")),
@@ -95,8 +98,8 @@ def _section_tables(store: Store, markets: DataFrame) -> _Builders:
         "quality_best_worst_genres": lambda: ratings.best_and_worst_genres(live),
         "monetization_mix": lambda: monetization.monetization_mix(live),
         "monetization_prices": lambda: monetization.price_histogram(with_live("paid_prices", monetization.paid_prices)),
-        "developers_concentration": lambda: developers.concentration(accounts),
-        "developers_lorenz_curves": lambda: developers.lorenz_curves(accounts),
+        "developers_concentration": lambda: developers.concentration(installs()),
+        "developers_lorenz_curves": lambda: developers.lorenz_curves(installs()),
         "developers_top": lambda: developers.top_developers(accounts.where("snapshot = 'live'")),
         "freshness_releases": lambda: read("archive_release_trend").where(
             F.col("released_year").between(*timeline.CHARTED_YEARS)

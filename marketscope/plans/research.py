@@ -1,79 +1,85 @@
 """Three ways to choose what to build: an original app, a better version of a weak one, or a copy of a proven one."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from marketscope.analysis import big_tech, opportunity, screens
 from marketscope.analysis.catalog import loose_clean, strict_clean
 from marketscope.analysis.inputs import MarketData
 from marketscope.operators.joins import stack
-from marketscope.sources.scratch import staging
-from marketscope.sources.store import Store
+from marketscope.sources.scratch import shared
+from marketscope.sources.store import Rows, Store
+
+
+def _cleaning_tables(data: MarketData, cleaning: Column) -> dict[str, Rows]:
+    """What the research sets aside: rows lost to cleaning, and big tech's share of the rest per genre."""
+    flagged = data.flagged_by_substring(data.both)
+    return {
+        "cleaning_funnel": big_tech.cleaning_funnel(flagged),
+        "big_tech_share": big_tech.share_by_genre(flagged.where(cleaning)).where("big_tech_apps > 0"),
+    }
+
+
+def _by_genre(**screened: DataFrame) -> DataFrame:
+    return screens.screens_by_genre(stack("screen", screened))
 
 
 def run_original_ideas(spark: SparkSession, input_dir: str, output_dir: str) -> Store:
     """Recommend genres for an original app, and store each of the signals behind the recommendation."""
     data, store = MarketData(spark, input_dir), Store(spark, output_dir)
-    flagged = data.flagged_by_substring(data.both)
-    with staging(spark) as stage:
-        # Every signal starts from these few columns, so names are matched against the brands only once.
-        used = ["snapshot", "genre", "score", "min_installs", "reviews", "is_big_tech", "is_indie"]
-        established = stage(flagged.where(strict_clean()).select(used))
-        archive, live = (big_tech.indie_only(established).where(f"snapshot = '{s}'") for s in ("archive", "live"))
-        quality = stage(opportunity.underserved_genres(archive))
-        store.commit(
-            replace={
-                "cleaning_funnel": lambda: big_tech.cleaning_funnel(flagged),
-                "big_tech_share": lambda: big_tech.share_by_genre(established).where("big_tech_apps > 0"),
-                "genre_quality": quality,
-                "underserved_genres": quality.where("underserved"),
-                "niche_genres": quality.where("niche_rank <= 20"),
-                "growing_genres": lambda: opportunity.growing_genres(archive, live),
-                "no_clear_winner_genres": lambda: opportunity.no_clear_winner(archive),
-                "recommendation": lambda: opportunity.build_recommendation(archive, live),
-            }
-        )
+    # Every signal follows from these two tables of genres, so each catalog is scanned once for all of them.
+    archive = shared(lambda: opportunity.score_profile(data.established_indies(data.archive)))
+    live = shared(lambda: opportunity.genre_demand(data.established_indies(data.live)))
+    quality = shared(lambda: opportunity.underserved_genres(archive()))
+    store.commit(
+        replace={
+            **_cleaning_tables(data, strict_clean()),
+            "genre_quality": quality,
+            "underserved_genres": lambda: quality().where("underserved"),
+            "niche_genres": lambda: quality().where("niche_rank <= 20"),
+            "growing_genres": lambda: opportunity.growing_genres(live=live(), archive=archive()),
+            "no_clear_winner_genres": lambda: opportunity.no_clear_winner(archive()),
+            "recommendation": lambda: opportunity.build_recommendation(archive(), live()),
+        }
+    )
     return store
 
 
 def run_clone_improve(spark: SparkSession, input_dir: str, output_dir: str) -> Store:
     """Shortlist popular apps that are poorly rated or abandoned, and store where such apps cluster."""
     data, store = MarketData(spark, input_dir), Store(spark, output_dir)
-    flagged = data.flagged_by_substring(data.both)
-    with staging(spark) as stage:
-        # Both screens keep a small part of the archive, so everything after them is cheap.
-        indies = data.screenable_indies(data.archive)
-        poor, abandoned = stage(screens.poorly_rated_apps(indies)), stage(screens.abandoned_apps(indies))
-        store.commit(
-            replace={
-                "cleaning_funnel": lambda: big_tech.cleaning_funnel(flagged),
-                "big_tech_share": lambda: big_tech.share_by_genre(flagged.where(loose_clean())).where("big_tech_apps > 0"),
-                "clone_candidates": lambda: screens.rank_poorly_rated(poor),
-                "stale_apps": lambda: screens.rank_abandoned(abandoned),
-                "screens_by_genre": lambda: screens.screens_by_genre(stack("screen", {"clone": poor, "stale": abandoned})),
-                "genre_leaders": lambda: screens.genre_leaders(data.screenable_indies(data.live)),
-                "unhappy_demand": lambda: screens.unhappy_demand(data.archive),
-                "scatter_sample": lambda: screens.sample_apps(data.archive),
-                "shortlist": lambda: screens.improvement_shortlist(poor, abandoned),
-            }
-        )
+    flagged = data.flagged_by_substring(data.archive)
+    # Both screens keep a small part of the archive, so everything after them is cheap.
+    poor = shared(lambda: screens.poorly_rated_apps(flagged))
+    abandoned = shared(lambda: screens.abandoned_apps(flagged))
+    store.commit(
+        replace={
+            **_cleaning_tables(data, loose_clean()),
+            "clone_candidates": lambda: screens.rank_poorly_rated(poor()),
+            "stale_apps": lambda: screens.rank_abandoned(abandoned()),
+            "genre_leaders": lambda: screens.genre_leaders(data.flagged_by_substring(data.live)),
+            "unhappy_demand": lambda: screens.unhappy_demand(data.archive),
+            "scatter_sample": lambda: screens.sample_apps(data.archive),
+            "screens_by_genre": lambda: _by_genre(clone=poor(), stale=abandoned()),
+            "shortlist": lambda: screens.improvement_shortlist(poor(), abandoned()),
+        }
+    )
     return store
 
 
 def run_direct_clone(spark: SparkSession, input_dir: str, output_dir: str) -> Store:
     """Shortlist simple, proven independent apps to replicate, and store what they have in common."""
     data, store = MarketData(spark, input_dir), Store(spark, output_dir)
-    flagged, indies = data.flagged_by_substring(data.archive), data.screenable_indies(data.archive)
-    with staging(spark) as stage:
-        proven = stage(screens.proven_apps(indies))
-        store.commit(
-            replace={
-                "big_tech_benchmark": lambda: screens.big_tech_benchmark(flagged),
-                "candidates": proven,
-                "candidates_by_genre": lambda: screens.screens_by_genre(stack("screen", {"gold": proven})),
-                "candidates_by_effort": lambda: screens.effort_summary(proven),
-                "validated_genres": lambda: screens.validated_genres(indies),
-                "title_keywords": lambda: screens.title_keywords(flagged),
-                "shortlist": lambda: screens.replication_shortlist(proven),
-            }
-        )
+    flagged = data.flagged_by_substring(data.archive)
+    proven = shared(lambda: screens.proven_apps(flagged))
+    store.commit(
+        replace={
+            "big_tech_benchmark": lambda: screens.big_tech_benchmark(flagged),
+            "candidates": proven,
+            "candidates_by_genre": lambda: _by_genre(gold=proven()),
+            "candidates_by_effort": lambda: screens.effort_summary(proven()),
+            "validated_genres": lambda: screens.validated_genres(flagged),
+            "title_keywords": lambda: screens.title_keywords(flagged),
+            "shortlist": lambda: screens.replication_shortlist(proven()),
+        }
+    )
     return store

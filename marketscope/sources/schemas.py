@@ -2,6 +2,8 @@
 
 from collections.abc import Mapping
 
+from pyspark.sql import DataFrame
+
 ARCHIVE_APPS = {
     "app_id": "string",
     "title": "string",
@@ -153,6 +155,20 @@ TABLES: dict[str, dict[str, str]] = {
 COLLECTED = ("app_queue", "discovery_signals", "discovery_tasks", "apps", "app_country_stats")
 
 
+def lists_as_json(df: DataFrame) -> DataFrame:
+    """A table for a format without lists."""
+    return df.selectExpr(*[f"to_json(`{c}`) AS `{c}`" if "array" in kind else f"`{c}`" for c, kind in df.dtypes])
+
+
+def restore_types(df: DataFrame, columns: Mapping[str, str]) -> DataFrame:
+    """Give the columns their declared types, reading lists from JSON. What cannot be converted is null."""
+
+    def typed(name: str, kind: str) -> str:
+        return f"from_json(`{name}`, '{kind}')" if "array" in kind else f"try_cast(`{name}` AS {kind})"
+
+    return df.selectExpr(*[f"{typed(name, kind)} AS `{name}`" for name, kind in columns.items()])
+
+
 def ddl(columns: Mapping[str, str]) -> str:
     """Column names and types as a schema string."""
     return ", ".join(f"`{name}` {data_type}" for name, data_type in columns.items())

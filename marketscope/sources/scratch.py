@@ -5,6 +5,7 @@ import threading
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -40,6 +41,17 @@ def checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def shared(build: Callable[[], DataFrame]) -> Callable[[], DataFrame]:
+    """A step that several concurrent writes depend on: checkpointed when first asked for, and never if not."""
+    result, lock = cache(lambda: checkpoint(build())), threading.Lock()
+
+    def get() -> DataFrame:
+        with lock:
+            return result()
+
+    return get
+
+
 @contextmanager
 def staging(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
     """Give a function that computes a result now and reads it back from Parquet, valid until the block ends.

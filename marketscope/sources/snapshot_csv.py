@@ -4,9 +4,10 @@ import uuid
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from marketscope.functions.parsing import parse_as
-from marketscope.sources.schemas import ddl
+from marketscope.functions.parsing import parse_integer
+from marketscope.sources.schemas import ddl, lists_as_json, restore_types
 from marketscope.sources.store import Store
 
 SNAPSHOT_TABLES = ("apps", "app_country_stats", "discovery_signals")
@@ -26,8 +27,7 @@ class CsvStore(Store):
     suffix = ".csv"
 
     def _write_files(self, df: DataFrame, folder: str) -> None:
-        fields = [f"to_json(`{c}`) AS `{c}`" if kind.startswith("array") else f"`{c}`" for c, kind in df.dtypes]
-        df.selectExpr(*fields).write.csv(folder, timestampFormat=_TIMESTAMP_FORMAT, **_DIALECT)
+        lists_as_json(df).write.csv(folder, timestampFormat=_TIMESTAMP_FORMAT, **_DIALECT)
 
     def _read_files(self, folders: list[str], columns: Mapping[str, str]) -> DataFrame:
         # Spark also reads text equal to ``nullValue`` as null. A random one keeps empty text, and any other.
@@ -41,4 +41,8 @@ class CsvStore(Store):
             nullValue=uuid.uuid4().hex,
             **_DIALECT,
         )
-        return text.selectExpr(*[f"{parse_as(f'`{c}`', kind)} AS `{c}`" for c, kind in columns.items()])
+        # Other tools write whole numbers as ``1000.0`` in a column that has gaps.
+        whole = {
+            name: F.expr(parse_integer(f"`{name}`")) for name, kind in columns.items() if kind in ("int", "bigint")
+        }
+        return restore_types(text.withColumns(whole), columns)

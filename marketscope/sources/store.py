@@ -117,7 +117,9 @@ class Store:
 
     def declare(self, templates: Mapping[str, DataFrame]) -> None:
         """Create the tables that do not exist yet, empty and with the columns of their template."""
-        entries = {name: {"columns": dict(df.dtypes), "parts": []} for name, df in templates.items() if not self.has(name)}
+        entries = {
+            name: {"columns": dict(df.dtypes), "parts": []} for name, df in templates.items() if not self.has(name)
+        }
         if entries:
             self._publish(entries)
 

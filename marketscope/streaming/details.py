@@ -18,13 +18,16 @@ CHANGE_LOGS = (LISTINGS, DAILY_FIGURES, OUTCOMES)
 WAITING_FIGURES = "waiting_figures"
 
 
-def _changes(baselines: DataFrame, figures: DataFrame, earlier_outcomes: DataFrame | None) -> dict[ChangeLog, DataFrame]:
-    outcomes = baselines.select("fetch_id", "app_id", *details.OUTCOME).distinct()
-    settled = outcomes if earlier_outcomes is None else outcomes.unionByName(earlier_outcomes)
+def _outcomes(baselines: DataFrame) -> DataFrame:
+    return baselines.select("fetch_id", "app_id", *details.OUTCOME)
+
+
+def _changes(baselines: DataFrame, figures: DataFrame, known: DataFrame) -> dict[ChangeLog, DataFrame]:
+    """What a batch adds to each table, given the ``known`` outcomes of its own and earlier baselines."""
     return {
-        OUTCOMES: outcomes,
+        OUTCOMES: _outcomes(baselines).distinct(),
         LISTINGS: details.fetched_listings(details.accepted(baselines)),
-        DAILY_FIGURES: details.daily_figures(figures, details.accepted(settled)),
+        DAILY_FIGURES: details.daily_figures(figures, details.accepted(known)),
     }
 
 
@@ -35,10 +38,9 @@ def record_payloads(store: Store, payloads: DataFrame, install_floor: int = deta
         landed = details.market_figures(payloads)
         figures = stage(landed.unionByName(store.read_or(WAITING_FIGURES, landed)))
         wanted = figures.selectExpr("baseline_id AS fetch_id").distinct()
-        earlier = store.read(OUTCOMES.name).join(wanted, "fetch_id", "left_semi")
-        known = baselines.select("fetch_id").union(earlier.select("fetch_id"))
+        known = store.read(OUTCOMES.name).join(wanted, "fetch_id", "left_semi").unionByName(_outcomes(baselines))
         waiting = details.of_visits(figures, known, "left_anti").distinct()
-        publish(store, _changes(baselines, figures, earlier), **{WAITING_FIGURES: waiting})
+        publish(store, _changes(baselines, figures, known), **{WAITING_FIGURES: waiting})
 
 
 def start_details(
@@ -52,7 +54,8 @@ def start_details(
     """Keep listings and daily market figures of all apps with enough installs, whatever order payloads land in."""
     store = Store(spark, output_dir)
     payloads = arriving(spark, input_dir, "detail_payloads", pace)
-    shapes = _changes(details.triage_baselines(payloads), details.market_figures(payloads), None)
+    baselines = details.triage_baselines(payloads)
+    shapes = _changes(baselines, details.market_figures(payloads), known=baselines)
     store.declare({log.name: rows for log, rows in shapes.items()})
     return start(payloads, store, LISTINGS.name, lambda batch: record_payloads(store, batch, install_floor), pace)
 

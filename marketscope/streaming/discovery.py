@@ -40,7 +40,7 @@ def record_signals(store: Store, known: DataFrame, fetches: DataFrame) -> None:
     with staging(store.spark) as stage:
         signals = stage(first_signals(sightings(parse_fetches(fetches))))
         turn = F.struct("discovered_at", "fetch_id")
-        recorded = store.read_or(NEW_SIGNALS.name, signals).join(signals.select("signal_key"), "signal_key", "left_semi")
+        recorded = store.read_or(NEW_SIGNALS.name, signals).join(signals, "signal_key", "left_semi")
         rivals = recorded.select(F.col("signal_key").alias("rival_key"), turn.alias("rival_turn"))
         beaten = (F.col("signal_key") == F.col("rival_key")) & (F.col("rival_turn") <= turn)
         publish(store, {NEW_SIGNALS: unseen(signals, known, ["signal_key"]).join(rivals, beaten, "left_anti")})

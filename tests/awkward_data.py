@@ -22,7 +22,9 @@ DEVELOPERS = [
     *[f"Studio {number}" for number in range(150)],
 ]
 GENRES = ["Tools"] * 7 + ["Finance"] * 3 + ["Shopping"] * 3 + ["Weather", "Photography", "Word", "Tools ", "tools", ""]
-TITLES = ["Easy Notes", "Notes notes NOTES", "Café Finder", "a", "", 'Say "hi", ok\r\nbye\\', "Free Budget Lite", "🌱" * 45]
+TITLES = [
+    "Easy Notes", "Notes notes NOTES", "Café Finder", "a", "", 'Say "hi", ok\r\nbye\\', "Free Budget Lite", "🌱" * 45
+]
 INSTALLS = [-5, 0, 1, 999, 1000, 10_000, 100_000, 500_000, 1_000_000, 10_000_000, 50_000_000, 10_000_000_000]
 COUNTRIES = ["us", "us", "de", "jp", "zz"]
 KEYWORDS = ["notes", "notes", "notes", "Notes", "notes ", "", "a|b", *[f"term {number}" for number in range(35)]]
@@ -69,7 +71,9 @@ def _key(*parts) -> str:
 
 
 def _archive(dice: _Dice) -> list[dict]:
-    dates = ["2015-06-01", "2022-01-11", "2022-01-12", "2024-03-01", "2021-02-30", "2021-1-5", "2020-01-01 ", "0000-00-00"]
+    dates = [
+        "2015-06-01", "2022-01-11", "2022-01-12", "2024-03-01", "2021-02-30", "2021-1-5", "2020-01-01 ", "0000-00-00"
+    ]
     rows = [
         {
             **dice.listing(),
@@ -87,11 +91,15 @@ def _archive(dice: _Dice) -> list[dict]:
 
 
 def _archive_records(dice: _Dice) -> list[dict]:
-    numbers = ["", "7", "007", " 7 ", "+7", "-0", "1000.0", "1e3", "2.5", ".5", "5.", "1,000+", "NaN", "inf", "1e999", "0x10"]
+    numbers = [
+        "", "7", "007", " 7 ", "+7", "-0", "1000.0", "1e3", "2.5", ".5", "5.", "1,000+", "NaN", "inf", "1e999", "0x10"
+    ]
     flags = ["", "1", "0", "True", "YES", "y", " 1"]
 
     def record() -> str:
-        values = {"string": [*TITLES, "NA", " x "], "int": numbers + flags, "bigint": [*numbers, "9" * 19], "double": numbers}
+        values = {
+            "string": [*TITLES, "NA", " x "], "int": numbers + flags, "bigint": [*numbers, "9" * 19], "double": numbers
+        }
         fields = [dice.choice(values[kind]) for kind in ARCHIVE_APPS.values()]
         fields[0], fields[-1] = dice.choice(["a.b"] * 9 + [""]), dice.choice(["2020-02-29", "2021-02-29", "soon", ""])
         text = io.StringIO()
@@ -99,7 +107,9 @@ def _archive_records(dice: _Dice) -> list[dict]:
         return text.getvalue().removesuffix(dice.choice(["\r\n"] * 9 + [""]))
 
     rest = "," * 26
-    broken = ["", "a.b", f"a.b,x{rest},", f'a.b,"open{rest}', f'a.b,in"side{rest}', f'a.b,"x"y{rest}', f"a.b,x\ny{rest}"]
+    broken = [
+        "", "a.b", f"a.b,x{rest},", f'a.b,"open{rest}', f'a.b,in"side{rest}', f'a.b,"x"y{rest}', f"a.b,x\ny{rest}"
+    ]
     texts = [",".join(HEADER), '"appId",short', *broken, *[record() for _ in range(300)]]
     return [{"record_id": number, "csv_text": text} for number, text in enumerate(texts)]
 
@@ -112,7 +122,10 @@ def _apps(dice: _Dice) -> list[dict]:
             **dice.listing(),
             "app_id": app_id,
             "description": dice.maybe([*TITLES, "NA", "null", "007", " padded ", "\r", "\n", '""', "\\N"]),
-            **{flag: dice.maybe([True, True, False]) for flag in ("free", "ad_supported", "contains_ads", "in_app_purchases")},
+            **{
+                flag: dice.maybe([True, True, False])
+                for flag in ("free", "ad_supported", "contains_ads", "in_app_purchases")
+            },
             "categories": dice.maybe([[], [{"name": 'A "b"', "id": None}, None], [{"name": "", "id": "X"}]]),
             "screenshots": dice.maybe([[], ["a", None], ["a", "b", "c"]]),
             "histogram": dice.maybe([[], [1, 2, None, 4, 5]]),
@@ -132,7 +145,9 @@ def _fetches(dice: _Dice) -> list[dict]:
         return "".join(dice.choice(markers) + dice.choice([*ids, dice.choice(APP_IDS)]) + '">' for _ in range(links))
 
     def hits() -> list:
-        return [dice.choice(INVALID_IDS) if dice.random() < 0.2 else dice.app_id() for _ in range(dice.choice([0, 8, 60]))]
+        return [
+            dice.choice(INVALID_IDS) if dice.random() < 0.2 else dice.app_id() for _ in range(dice.choice([0, 8, 60]))
+        ]
 
     rows = [
         {
@@ -159,7 +174,10 @@ def _payloads(dice: _Dice) -> list[dict]:
             "score": dice.maybe([4, 3.5, "4.5"]),
             "price": dice.maybe([0, 1.25]),
             **{name: dice.maybe([7, 8], missing=0.3) for name in ("maxInstalls", "realInstalls")},
-            **{name: dice.maybe([True, False], 0.3) for name in ("sale", "containsAds", "inAppPurchases", "offersIAP", "free")},
+            **{
+                name: dice.maybe([True, False], 0.3)
+                for name in ("sale", "containsAds", "inAppPurchases", "offersIAP", "free")
+            },
             "histogram": dice.maybe([[], [1, None, 3]]),
             "categories": dice.maybe([[], [{"name": "A", "id": None}]]),
             "screenshots": dice.maybe([[], ["b", "a"]]),
@@ -167,15 +185,21 @@ def _payloads(dice: _Dice) -> list[dict]:
             "nested": {"title": "ignored", "sale": True},
         }
         text = json.dumps({key: value for key, value in fields.items() if dice.random() < 0.85})
-        return dice.maybe([text] * 20 + [f" {text}\n", text[:-1], text + "x", f"[{text}]", "null", "", "<html>", "{}"], 0.03)
+        return dice.maybe(
+            [text] * 20 + [f" {text}\n", text[:-1], text + "x", f"[{text}]", "null", "", "<html>", "{}"], 0.03
+        )
 
     rows = []
     for visit in range(0, 2000, 10):
         app_id = dice.choice([dice.app_id(), dice.choice(APP_IDS[380:])])
         for number in range(visit + (dice.random() < 0.1), visit + dice.randrange(1, 5)):
-            fetch = {"fetch_id": number, "fetched_at": dice.instant(), "app_id": app_id, "country": dice.choice(COUNTRIES)}
+            fetch = {
+                "fetch_id": number, "fetched_at": dice.instant(), "app_id": app_id, "country": dice.choice(COUNTRIES)
+            }
             error = dice.maybe(["", "x" * 1500], missing=0.85)
-            rows.append({**fetch, "baseline_id": visit if number > visit else None, "payload": payload(), "error": error})
+            rows.append(
+                {**fetch, "baseline_id": visit if number > visit else None, "payload": payload(), "error": error}
+            )
     return rows + rows[:50]
 
 
@@ -186,14 +210,22 @@ def _collected(dice: _Dice) -> dict[str, list[dict]]:
             "app_id": app_id,
             "status": "pending" if app_id == APP_IDS[0] else dice.choice(statuses),
             "source_count": dice.randrange(4),
-            **{name: dice.maybe([dice.instant()]) for name in ("first_discovered_at", "last_discovered_at", "processed_at")},
+            **{
+                name: dice.maybe([dice.instant()])
+                for name in ("first_discovered_at", "last_discovered_at", "processed_at")
+            },
             "last_error": dice.maybe(["earlier"], 0.7),
         }
         for app_id in APP_IDS[:1] + APP_IDS[50:470]
     ]
     tasks = {_key(*task.values()): task for task in (dice.task() for _ in range(60)) if task["keyword"] != "notes"}
     ledger = [
-        {**task, "task_key": key + dice.choice([""] * 9 + ["?"]), "status": dice.choice(["done", "failed"]), "app_count": 3}
+        {
+            **task,
+            "task_key": key + dice.choice([""] * 9 + ["?"]),
+            "status": dice.choice(["done", "failed"]),
+            "app_count": 3,
+        }
         for key, task in tasks.items()
     ]
     signals = []
@@ -228,7 +260,12 @@ def tables(seed: int = 7) -> dict[str, list[dict]]:
         "detail_payloads": _payloads(dice),
         **_collected(dice),
         "crawl_terms": [
-            {"term_id": 90 - number, "kind": dice.choice(kinds), "country": dice.maybe(COUNTRIES), "term": dice.choice(terms)}
+            {
+                "term_id": 90 - number,
+                "kind": dice.choice(kinds),
+                "country": dice.maybe(COUNTRIES),
+                "term": dice.choice(terms),
+            }
             for number in range(120)
         ],
         "markets": [

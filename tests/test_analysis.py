@@ -29,7 +29,9 @@ def brands(spark, names=awkward_data.BRANDS, **options):
 @pytest.mark.parametrize("inline_limit", [1000, 2], ids=["pattern", "join"])
 def test_brands_match_as_words_and_as_substrings(spark, inline_limit):
     verdicts = {
-        **dict.fromkeys(["Olvra LLC", "OLVRA", "the Q Corp.", "dormo.vo", "C++ [Lab]", "Olvrações olvra"], (True, True)),
+        **dict.fromkeys(
+            ["Olvra LLC", "OLVRA", "the Q Corp.", "dormo.vo", "C++ [Lab]", "Olvrações olvra"], (True, True)
+        ),
         **dict.fromkeys(["Olvrações", "my_olvra", "olvra2", "éolvra", "Iraq Corporation"], (False, True)),
         **dict.fromkeys(["dormoxvo", "q  corp", "ólvra", "olv", "", None], (False, False)),
     }
@@ -41,13 +43,17 @@ def test_brands_match_as_words_and_as_substrings(spark, inline_limit):
 
 def test_a_missing_developer_is_independent_only_in_the_live_catalog(spark):
     catalog = archive(spark, {}).unionByName(live(spark, {}))
-    assert records(big_tech.flag_big_tech(catalog, brands(spark)), "snapshot", "is_indie") == [("archive", False), ("live", True)]
+    assert records(big_tech.flag_big_tech(catalog, brands(spark)), "snapshot", "is_indie") == [
+        ("archive", False), ("live", True)
+    ]
     assert records(big_tech.flag_big_tech_substring(catalog, brands(spark)), "is_indie") == [(True,), (True,)]
 
 
 def test_genre_figures_by_hand(spark):
     sizes = [(100, 0.0), (50, 0.0), (50, 4.5), (50, None), (None, float("nan"))]
-    catalog = live(spark, *[{"genre": "A", "min_installs": n, "score": s} for n, s in sizes], {"genre": "B", "min_installs": 0})
+    catalog = live(
+        spark, *[{"genre": "A", "min_installs": n, "score": s} for n, s in sizes], {"genre": "B", "min_installs": 0}
+    )
     shown = ("genre", "app_count", "median_installs", "avg_score", "cr3_share")
     assert records(market.genre_stats(catalog), *shown) == [("A", 5, 50.0, 1.5, 0.8), ("B", 1, 0.0, None, 0.0)]
     assert records(market.genre_stats(catalog, rated_only=True), "genre", "avg_score")[0] == ("A", 4.5)
@@ -56,7 +62,9 @@ def test_genre_figures_by_hand(spark):
 def test_a_lone_genre_scores_seventy_and_an_unscored_one_comes_last(spark):
     apps = [{"genre": "Scored", "min_installs": 5, "score": 4.0}, {"genre": "Blank", "min_installs": 5}] * 20
     ranked = opportunity.rank_genres(market.genre_stats(live(spark, *apps, {"genre": "Too small"})))
-    assert records(ranked, "rank", "genre", "opportunity_score") == [(1, "Scored", pytest.approx(70)), (2, "Blank", None)]
+    assert records(ranked, "rank", "genre", "opportunity_score") == [
+        (1, "Scored", pytest.approx(70)), (2, "Blank", None)
+    ]
 
 
 def test_halves_go_up_in_the_archive_and_to_even_in_live(spark):
@@ -65,8 +73,10 @@ def test_halves_go_up_in_the_archive_and_to_even_in_live(spark):
 
 
 def test_a_leader_keeps_its_own_nulls_and_is_not_replaced_by_a_weaker_app(spark):
-    apps = live(spark, {"genre": "A", "min_installs": 50_000, "score": 4.5}, {"genre": "A", "min_installs": 10_000, "score": 2.0, "reviews": 5})
-    assert records(screens.genre_leaders(apps), "app_id", "reviews", "is_weak", "weak_rank") == [("app.n0", None, False, None)]
+    leader = {"genre": "A", "title": "Leader", "min_installs": 50_000, "score": 4.5}
+    apps = live(spark, leader, {**leader, "min_installs": 10_000, "score": 2.0, "reviews": 5})
+    leaders = screens.genre_leaders(big_tech.flag_big_tech_substring(apps, brands(spark)))
+    assert records(leaders, "app_id", "reviews", "is_weak", "weak_rank") == [("app.n0", None, False, None)]
 
 
 def test_title_keywords_fall_back_only_where_no_app_is_proven(spark):
@@ -100,7 +110,8 @@ def test_genre_sketches_stay_within_their_error(spark, data_dirs, data):
             values = truth[name] or []
             slack = 0.005 * len(values) + 1
             assert estimate in (values or [None])
-            assert not values or bisect_left(values, estimate) + 1 - slack <= p * len(values) <= bisect_right(values, estimate) + slack
+            first, last = bisect_left(values, estimate) + 1, bisect_right(values, estimate)
+            assert first - slack <= p * len(values) <= last + slack
 
 
 def test_the_sample_mirrors_the_eligible_apps(spark):
@@ -110,7 +121,8 @@ def test_the_sample_mirrors_the_eligible_apps(spark):
         """SELECT app_id, title, genre, min_installs, score FROM archive_apps
            WHERE genre IS NOT NULL AND title IS NOT NULL AND score > 0 AND min_installs >= 10000""",
     )
-    population, sample = [tuple(row.values()) for row in eligible.to_pylist()], records(queries.sample_apps(spark, folder))
+    population = [tuple(row.values()) for row in eligible.to_pylist()]
+    sample = records(queries.sample_apps(spark, folder))
     assert len(sample) == 10_000 < len(population)
     assert Counter(sample) <= Counter(population)
     for column in (2, 3):
@@ -123,15 +135,18 @@ def test_the_sample_mirrors_the_eligible_apps(spark):
 def test_the_regression_equals_a_fit_on_all_rows(spark, data_dirs, data):
     rows = run_sql(
         data_dirs[data],
-        """SELECT log10(min_installs + 1) AS target, log10(reviews + 1) AS log_reviews, score, 2024 - released_year AS app_age,
-                  len_screenshots, price, offers_iap = 1 AS offers_iap, contains_ads = 1 AS contains_ads, 1 AS intercept
+        """SELECT log10(min_installs + 1) AS target, log10(reviews + 1) AS log_reviews, score,
+                  2024 - released_year AS app_age, len_screenshots, price,
+                  offers_iap = 1 AS offers_iap, contains_ads = 1 AS contains_ads, 1 AS intercept
            FROM archive_apps WHERE score > 0 AND min_installs >= 0 AND reviews >= 0""",
     )
     complete = rows.to_pandas().dropna().astype(float)
     target = complete.pop("target").to_numpy()
     coefficients, residual, *_ = np.linalg.lstsq(complete.to_numpy(), target)
     explained = pytest.approx(1 - residual[0] / (target.var() * len(target)))
-    expected = [(term, pytest.approx(value), len(target), explained) for term, value in sorted(zip(complete, coefficients))]
+    expected = [
+        (term, pytest.approx(value), len(target), explained) for term, value in sorted(zip(complete, coefficients))
+    ]
     assert records(queries.install_drivers_regression(spark, data_dirs[data])) == expected
 
 
@@ -152,7 +167,9 @@ def test_master_scores_obey_their_laws(spark, data_dirs, data):
     assert [app.rank for app in apps] == list(range(1, len(apps) + 1))
     assert all(0 <= app.master_score <= 1 for app in apps)
     for better, worse in combinations(apps, 2):
-        parts = [(better[name], worse[name]) for name in ("promise_score", "genre_score", "keyword_count", "country_count")]
+        parts = [
+            (better[name], worse[name]) for name in ("promise_score", "genre_score", "keyword_count", "country_count")
+        ]
         assert any(ahead > behind for ahead, behind in parts) or all(ahead == behind for ahead, behind in parts)
         assert better.genre != worse.genre or better.genre_score == worse.genre_score
         if better.score >= worse.score and better.ratings > worse.ratings:
@@ -173,11 +190,14 @@ def test_the_hit_model_holds_up_on_apps_it_never_saw(spark, tmp_path, scale):
 
     labelled = scored.dropna(subset="is_hit")
     reported = store.read("hit_model_quality").first().auc
-    assert reported == pytest.approx(area_under_curve(labelled.hit_probability.to_numpy(), labelled.is_hit.to_numpy(bool)))
+    assert reported == pytest.approx(
+        area_under_curve(labelled.hit_probability.to_numpy(), labelled.is_hit.to_numpy(bool))
+    )
 
     known = labelled.dropna()
     hits = known.is_hit.to_numpy(bool)
-    assert area_under_curve(known.hit_probability.to_numpy(), hits) >= area_under_curve(known.reviews.to_numpy(), hits) - 0.03
+    by_reviews_alone = area_under_curve(known.reviews.to_numpy(), hits)
+    assert area_under_curve(known.hit_probability.to_numpy(), hits) >= by_reviews_alone - 0.03
     assert 0.5 <= known.hit_probability.mean() / hits.mean() <= 2
 
 

@@ -19,7 +19,9 @@ ROWS = awkward_data.tables()
 
 
 def in_turn(fetches: list[dict]) -> list[dict]:
-    return sorted({fetch["fetch_id"]: fetch for fetch in fetches}.values(), key=lambda f: (f["fetched_at"], f["fetch_id"]))
+    return sorted(
+        {fetch["fetch_id"]: fetch for fetch in fetches}.values(), key=lambda f: (f["fetched_at"], f["fetch_id"])
+    )
 
 
 def key_of(*parts) -> str:
@@ -51,7 +53,9 @@ def snapshot(store: Store) -> dict[str, str]:
 
 
 def visit(fetch_id: int, app_id: str, hours: float, baseline_id: int | None = None, **payload) -> dict:
-    fetch = {"fetch_id": fetch_id, "app_id": app_id, "country": "us", "fetched_at": at(hours), "baseline_id": baseline_id}
+    fetch = {
+        "fetch_id": fetch_id, "app_id": app_id, "country": "us", "fetched_at": at(hours), "baseline_id": baseline_id
+    }
     return {**fetch, "payload": json.dumps({"minInstalls": 100_000, **payload})}
 
 
@@ -106,7 +110,9 @@ def test_extraction_equals_handling_the_visits_one_by_one(spark, data_dirs, tmp_
     appended = store.read("app_country_stats").where("id IS NULL")
     assert added and len(apps) > len(ROWS["apps"])
     assert records(store.read("apps"), "app_id", "title", "genre") == [(key, *apps[key]) for key in sorted(apps)]
-    assert records(appended, "app_id", "country", "scrape_date", "ratings") == [(*day, added[day]) for day in sorted(added)]
+    assert records(appended, "app_id", "country", "scrape_date", "ratings") == [
+        (*day, added[day]) for day in sorted(added)
+    ]
 
 
 @pytest.mark.parametrize(
@@ -148,7 +154,9 @@ def test_a_first_run_needs_nothing_but_fetches_and_can_work_in_place(spark, tmp_
         ("a.b", 4, at(1), at(2)),
         ("c.d", 2, at(1), at(2)),
     ]
-    assert records(store.read("discovery_tasks"), "task_key", "status", "app_count", "last_error") == [("search|us||k|", "done", 3, None)]
+    assert records(store.read("discovery_tasks"), "task_key", "status", "app_count", "last_error") == [
+        ("search|us||k|", "done", 3, None)
+    ]
     assert store.read("apps").isEmpty()
 
 
@@ -156,7 +164,11 @@ def test_a_market_fetch_that_lands_a_run_after_its_baseline_is_still_taken(spark
     land(tmp_path, "app_queue", [queued("a.b")])
     land(tmp_path, "detail_payloads", [visit(1, "a.b", 23)])
     collection.run_extraction(spark, tmp_path, tmp_path / "out")
-    land(tmp_path, "detail_payloads", [visit(n, "a.b", hours, 1, ratings=n) for n, hours in [(2, 23.6), (3, 23.5), (4, 24)]])
+    land(
+        tmp_path,
+        "detail_payloads",
+        [visit(n, "a.b", hours, 1, ratings=n) for n, hours in [(2, 23.6), (3, 23.5), (4, 24)]],
+    )
     stats = collection.run_extraction(spark, tmp_path, tmp_path / "out").read("app_country_stats")
     assert records(stats, "scrape_date", "ratings") == [(at(0).date(), 3), (at(24).date(), 4)]
 
@@ -181,7 +193,9 @@ def test_genre_statistics_follow_each_batch_of_listings(spark, tmp_path):
 
 
 def parsed(spark, *payloads: str | None):
-    return parse_payloads(table(spark, "detail_payloads", [{"fetch_id": n, "payload": text} for n, text in enumerate(payloads)]))
+    return parse_payloads(
+        table(spark, "detail_payloads", [{"fetch_id": n, "payload": text} for n, text in enumerate(payloads)])
+    )
 
 
 def test_defaults_fill_absent_keys_but_not_explicit_nulls(spark):
@@ -193,25 +207,34 @@ def test_defaults_fill_absent_keys_but_not_explicit_nulls(spark):
 
 def test_a_value_of_the_wrong_type_costs_only_its_own_column(spark):
     payload = '{"score": "4.5", "ratings": true, "reviews": [1], "free": 1, "screenshots": 3, "price": 2, "title": "\\u00e9"}'
-    fields = ("failure", *[f"listing.{name}" for name in ("score", "ratings", "reviews", "free", "screenshots", "price", "title")])
+    fields = (
+        "failure",
+        *[f"listing.{name}" for name in ("score", "ratings", "reviews", "free", "screenshots", "price", "title")],
+    )
     assert records(parsed(spark, payload), *fields) == [(None, None, None, None, None, None, 2.0, "é")]
 
 
 def test_only_one_complete_json_object_is_a_good_payload(spark):
-    broken = [None, "", "null", "[{}]", "{} x", "{}}", "{},{}", "{}{}", '{"title": "cut', "{'a': 1}", '{"a": 1,}', '"{}"']
+    broken = [
+        None, "", "null", "[{}]", "{} x", "{}}", "{},{}", "{}{}", '{"title": "cut', "{'a': 1}", '{"a": 1,}', '"{}"'
+    ]
     failures = [failure for _, failure in records(parsed(spark, " {}\n", *broken), "fetch_id", "failure")]
     assert failures == [None] + ["bad payload"] * len(broken)
 
 
 def test_unusable_fetches_are_set_aside_with_their_reason(spark, data_dirs, tmp_path):
     unusable = [fetch for fetch in in_turn(ROWS["detail_payloads"]) if document_of(fetch) is None]
-    expected = sorted((fetch["fetch_id"], "bad payload" if fetch["error"] is None else fetch["error"]) for fetch in unusable)
+    expected = sorted(
+        (fetch["fetch_id"], "bad payload" if fetch["error"] is None else fetch["error"]) for fetch in unusable
+    )
     store = collection.run_normalization(spark, data_dirs["awkward"], tmp_path)
     assert records(store.read("unusable_fetches"), "fetch_id", "reason") == expected
 
 
 def test_the_audit_names_the_offending_keys(spark, data_dirs, tmp_path):
     saved = {app["app_id"] for app in ROWS["apps"]}
-    lost = sorted((app["app_id"],) for app in ROWS["app_queue"] if app["status"] == "done" and app["app_id"] not in saved)
+    lost = sorted(
+        (app["app_id"],) for app in ROWS["app_queue"] if app["status"] == "done" and app["app_id"] not in saved
+    )
     offenders = collection.run_audit(spark, data_dirs["awkward"], tmp_path).read("offending_keys")
     assert lost and records(offenders.where("check_name = 'done_not_saved'"), "key") == lost

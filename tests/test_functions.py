@@ -19,18 +19,24 @@ def assert_maps(spark, kind: str, expression, expected: dict) -> None:
 
 
 def test_whole_numbers_are_read_exactly_in_any_notation(spark):
-    readable = {"7": 7, " -7 ": -7, "+007": 7, "1000.0": 1000, "1e3": 1000, "1.5E1": 15, "2500e-2": 25, "0e999": 0, "5.": 5}
+    readable = {
+        "7": 7, " -7 ": -7, "+007": 7, "1000.0": 1000, "1e3": 1000, "1.5E1": 15, "2500e-2": 25, "0e999": 0, "5.": 5
+    }
     limits = {"9223372036854775807.0": 2**63 - 1, "-9223372036854775808": -(2**63), "9007199254740993e0": 2**53 + 1}
     fractions = ["2.5", "1e-400", "1.0000000000000000000000000000000000000001", "15e-1"]
     unreadable = ["9223372036854775808", "1e19", "1e99999999999", "1,000+", "NaN", "inf", "0x10", "1d", "\t1", "", None]
     expected = {**readable, **limits, **dict.fromkeys(fractions + unreadable)}
     assert_maps(spark, "string", F.expr(parsing.parse_integer("x")), expected)
-    assert_maps(spark, "string", F.expr(parsing.parse_integer("x", "int")), {"2e9": 2 * 10**9, "3e9": None, "3" * 10: None})
+    assert_maps(
+        spark, "string", F.expr(parsing.parse_integer("x", "int")), {"2e9": 2 * 10**9, "3e9": None, "3" * 10: None}
+    )
 
 
 def test_doubles_must_be_finite_and_plainly_written(spark):
     unreadable = dict.fromkeys(["NaN", "inf", "-Infinity", "1e999", "4,5", "1f", "4.5\n", "", None])
-    assert_maps(spark, "string", F.expr(parsing.parse_double("x")), {" 4.25": 4.25, ".5": 0.5, "-1e2 ": -100.0, **unreadable})
+    assert_maps(
+        spark, "string", F.expr(parsing.parse_double("x")), {" 4.25": 4.25, ".5": 0.5, "-1e2 ": -100.0, **unreadable}
+    )
 
 
 def test_flags_are_true_only_for_the_known_words(spark):
@@ -51,7 +57,9 @@ def test_days_are_utc_whatever_the_session_zone(spark):
 
 
 def test_elapsed_days_do_not_count_midnights(spark):
-    assert_maps(spark, "timestamp", temporal.elapsed_days("x", F.lit(at(25))), {at(23): 0, at(1): 1, at(26): -1, None: None})
+    assert_maps(
+        spark, "timestamp", temporal.elapsed_days("x", F.lit(at(25))), {at(23): 0, at(1): 1, at(26): -1, None: None}
+    )
 
 
 def test_milliseconds_do_not_pass_for_epoch_seconds(spark):
@@ -93,14 +101,20 @@ def test_min_max_of_a_constant_is_zero_and_of_null_is_null(spark):
 
 
 def test_correlation_with_a_constant_is_null_across_partitions(spark):
-    rows = spark.range(1000, numPartitions=7).select("id", F.lit(0.1).alias("flat"), (-3 * F.col("id")).alias("falling"))
-    assert records(rows.agg(numeric.pearson("id", "flat"), numeric.pearson("id", "falling"))) == [(None, pytest.approx(-1))]
+    rows = spark.range(1000, numPartitions=7).select(
+        "id", F.lit(0.1).alias("flat"), (-3 * F.col("id")).alias("falling")
+    )
+    assert records(rows.agg(numeric.pearson("id", "flat"), numeric.pearson("id", "falling"))) == [
+        (None, pytest.approx(-1))
+    ]
 
 
 def test_bucket_edges_belong_to_the_closed_side(spark):
     tiers = {-1: None, 0: "<1K", 999: "<1K", 1000: "1K–10K", 10**10: "100M+", None: None}
     assert_maps(spark, "bigint", INSTALL_TIERS.label_of("x"), tiers)
-    assert_maps(spark, "bigint", RECENCY_BUCKETS.order_of("x"), {0: None, 1: 1, 30: 1, 31: 2, 100_000: 6, 100_001: None})
+    assert_maps(
+        spark, "bigint", RECENCY_BUCKETS.order_of("x"), {0: None, 1: 1, 30: 1, 31: 2, 100_000: 6, 100_001: None}
+    )
 
 
 def test_buckets_need_matching_edges():

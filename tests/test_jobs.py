@@ -30,7 +30,11 @@ def test_the_report_is_right_is_reused_and_follows_new_listings(spark, data_dirs
     first = locations(report.run_report(spark, folder, tmp_path / "report"))
     assert locations(report.run_report(spark, folder, tmp_path / "report")) == first
 
-    land(folder, "apps", [{"app_id": f"new.app{n}", "genre": "New", "score": 3.0, "min_installs": 10**6} for n in range(30)])
+    land(
+        folder,
+        "apps",
+        [{"app_id": f"new.app{n}", "genre": "New", "score": 3.0, "min_installs": 10**6} for n in range(30)],
+    )
     store = report.run_report(spark, folder, tmp_path / "report")
     kept = {name for name, folders in locations(store).items() if folders == first[name]}
     assert kept == {name for name in first if name.startswith("archive_")} | {"live_signals", "live_country_stats"}
@@ -38,6 +42,7 @@ def test_the_report_is_right_is_reused_and_follows_new_listings(spark, data_dirs
         store,
         folder,
         headline="snapshot_comparison",
+        market_largest_genres="largest_genres",
         market_big_tech_genres="big_tech_share_by_genre WHERE snapshot = 'archive' AND rank <= 15",
         market_opportunity_matrix="opportunity_matrix",
         market_share_shift="genre_share_shift",
@@ -137,7 +142,10 @@ def assert_reach_is_close(store: Store, folder) -> None:
            FROM (SELECT *, '' AS "all" FROM discovery_signals WHERE source = 'search')
            UNPIVOT (name FOR level IN (keyword, country, "all")) GROUP BY ALL ORDER BY ALL""",
     )
-    expected = [(row["level"], row["name"], row["signals"], pytest.approx(row["apps"], rel=0.05, abs=2)) for row in exact.to_pylist()]
+    expected = [
+        (row["level"], row["name"], row["signals"], pytest.approx(row["apps"], rel=0.05, abs=2))
+        for row in exact.to_pylist()
+    ]
     assert records(store.read("reach")) == expected
 
 
@@ -155,7 +163,9 @@ def test_reach_reads_only_new_signals_and_starts_over_for_another_table(spark, d
         if batch:
             latest = store.read("daily_reach", store.folders("daily_reach")[-1:]).where("level = 'all'")
             assert records(latest.groupBy().sum("signal_count")) == [(sum(row["source"] == "search" for row in batch),)]
-    assert_reach_is_close(estimates.run_keyword_reach(spark, data_dirs["sample"], tmp_path / "out"), data_dirs["sample"])
+    assert_reach_is_close(
+        estimates.run_keyword_reach(spark, data_dirs["sample"], tmp_path / "out"), data_dirs["sample"]
+    )
 
 
 def test_the_command_line_runs_a_job_with_its_settings_and_shows_the_result(spark, tmp_path, capsys):
@@ -164,7 +174,9 @@ def test_the_command_line_runs_a_job_with_its_settings_and_shows_the_result(spar
         return capsys.readouterr().out
 
     source = sample_data("sf0.001")
-    assert "app_queue" in run("discover", "--input", source, "--output", tmp_path, "--chart-length", 2, "--search-length", 1)
+    assert "app_queue" in run(
+        "discover", "--input", source, "--output", tmp_path, "--chart-length", 2, "--search-length", 1
+    )
     added = Store(spark, tmp_path).read("discovery_signals").where("id IS NULL")
     assert records(added.groupBy("source").max("chart_rank")) == [("chart_page", 2), ("search", 1)]
     assert all(word in run("summary", "--input", tmp_path) for word in ("queue_status", "top_apps"))

@@ -30,21 +30,31 @@ def test_quantiles_are_exact_for_any_shape_of_values(spark):
         "within one band": [1e12 + step for step in range(100)],
     }
     levels = [0.0, 0.1, 0.5, 0.99, 1.0]
-    rows = grouped(spark, {**{name: [*values, None] for name, values in groups.items()}, "no values": [None], None: [1.0]})
+    rows = grouped(
+        spark, {**{name: [*values, None] for name, values in groups.items()}, "no values": [None], None: [1.0]}
+    )
     result = order_stats.quantiles(rows, ["name"], {f"q{index}": ("x", p) for index, p in enumerate(levels)})
     expected = {name: pytest.approx(np.quantile(values, levels), rel=1e-13) for name, values in groups.items()}
     assert {name: found for name, *found in records(result)} == expected
 
 
-def test_weighted_quantiles_equal_those_of_the_repeated_rows(spark):
-    rows = frame(spark, "name string, x int, copies bigint", [("a", 1, 3), ("a", 5, 1), ("a", 9, 2), ("a", 1, 0)])
-    assert records(order_stats.quantiles(rows, ["name"], {"median": ("x", 0.5)}, weight="copies")) == [("a", 3.0)]
+def test_runs_carry_other_aggregates_and_give_the_moments(spark):
+    rows = frame(spark, "name string, x int, other int", [("a", 1, 10), ("a", 1, 20), ("a", 7, 30), ("b", 2, 40)])
+    runs = order_stats.sorted_runs(order_stats.value_counts(rows, ["name"], "x", other=F.sum("other")), ["name"])
+    figures = runs.groupBy("name").agg(F.sum("other"), order_stats.run_mean(), order_stats.run_stddev())
+    assert records(figures) == [("a", 60, 3.0, pytest.approx(12**0.5)), ("b", 40, 2.0, None)]
+
+
+def counted(spark, groups: dict, kind: str = "bigint"):
+    return order_stats.value_counts(grouped(spark, groups, kind), ["name"], "x")
 
 
 def test_gini_and_top_share_by_hand(spark):
-    groups = {"steps": [1, 2, 3, 4], "equal": [5, 5, 5], "winner": [0, 0, 0, 10, -3], "zeros": [0, 0]}
-    found = {name: figures for name, *figures in records(inequality(grouped(spark, groups, "bigint"), ["name"], "x"))}
-    assert found == {"steps": [0.25, 40.0], "equal": [0, pytest.approx(100 / 3)], "winner": [0.75, 100], "zeros": [0, None]}
+    groups = {"steps": [1, 2, 3, 4], "equal": [5, 5, 5], "winner": [0, 0, 0, 10, None], "zeros": [0, 0]}
+    found = {name: figures for name, *figures in records(inequality(counted(spark, groups), ["name"]))}
+    assert found == {
+        "steps": [0.25, 40.0], "equal": [0, pytest.approx(100 / 3)], "winner": [0.75, 100], "zeros": [0, None]
+    }
 
 
 def test_gini_is_the_mean_pairwise_difference_even_where_products_overflow(spark):
@@ -52,7 +62,7 @@ def test_gini_is_the_mean_pairwise_difference_even_where_products_overflow(spark
     values = [dice.choice([0, 10, 10**16, dice.randrange(10**15)]) for _ in range(450)]
     pairwise = sum(abs(a - b) for a in values for b in values) / (2 * len(values) * sum(values))
     top = 100 * sum(sorted(values)[-4:]) / sum(values)
-    result = inequality(grouped(spark, {"all": values}, "bigint"), ["name"], "x")
+    result = inequality(counted(spark, {"all": values}), ["name"])
     assert records(result) == [("all", pytest.approx(pairwise), pytest.approx(top))]
 
 
@@ -66,7 +76,7 @@ def test_lorenz_points_fall_on_the_right_rows(spark, points):
             index = point * last // (points - 1)
             share = sum(sorted(values)[: index + 1]) / sum(values)
             expected.append((name, point, pytest.approx(index / (last or 1)), pytest.approx(share)))
-    assert records(lorenz_curve(grouped(spark, groups, "bigint"), ["name"], "x", points)) == expected
+    assert records(lorenz_curve(counted(spark, groups), ["name"], points)) == expected
 
 
 def test_rank_all_numbers_rows_like_a_sort(spark):
@@ -90,9 +100,15 @@ def test_rank_all_spreads_identical_rows_over_tasks(spark):
 
 
 def test_top_k_per_group_and_first_per_key(spark):
-    rows = frame(spark, "name string, x int, note string", [("a", 1, "low"), ("a", 3, None), ("a", None, "?"), ("b", 2, "b")])
-    assert records(ranking.top_k(rows, ranking.largest_first("x"), 1, ["name"])) == [("a", 1, 3, None), ("b", 1, 2, "b")]
-    assert records(ranking.first_per_key(rows.dropna(subset="x"), ["name"], [-F.col("x")])) == [("a", 3, None), ("b", 2, "b")]
+    rows = frame(
+        spark, "name string, x int, note string", [("a", 1, "low"), ("a", 3, None), ("a", None, "?"), ("b", 2, "b")]
+    )
+    assert records(ranking.top_k(rows, ranking.largest_first("x"), 1, ["name"])) == [
+        ("a", 1, 3, None), ("b", 1, 2, "b")
+    ]
+    assert records(ranking.first_per_key(rows.dropna(subset="x"), ["name"], [-F.col("x")])) == [
+        ("a", 3, None), ("b", 2, "b")
+    ]
 
 
 def test_components_of_a_long_chain_a_hub_and_a_cycle(spark):
@@ -100,13 +116,17 @@ def test_components_of_a_long_chain_a_hub_and_a_cycle(spark):
     chain = [f"c{number}" for number in dice.sample(range(3000), 3000)]
     hub = [("h9", f"h{number}") for number in range(2000)]
     cycle = [("y", "z"), ("z", "x"), ("x", "y"), ("y", "x")]
-    edges = frame(spark, "a string, b string", [*zip(chain, chain[1:]), *hub, *cycle, ("alone", "alone")]).repartition(5)
+    edges = frame(
+        spark, "a string, b string", [*zip(chain, chain[1:]), *hub, *cycle, ("alone", "alone")]
+    ).repartition(5)
     expected = {**dict.fromkeys(chain, "c0"), **{spoke: "h0" for _, spoke in hub}, **dict.fromkeys("xyz", "x")}
     assert records(connected_components(edges)) == sorted(expected.items())
 
 
 def test_sample_is_uniform_over_copies_and_independent_of_layout(spark):
-    rows = spark.range(60_000).select(F.when(F.col("id") % 3 > 0, F.col("id")).alias("x"), (F.col("id") % 3).alias("kind"))
+    rows = spark.range(60_000).select(
+        F.when(F.col("id") % 3 > 0, F.col("id")).alias("x"), (F.col("id") % 3).alias("kind")
+    )
     sample = records(repeatable_sample(rows, 5000, seed=42))
     assert len(sample) == 5000
     assert all(abs(count / 5000 - 1 / 3) < 0.025 for count in Counter(kind for _, kind in sample).values())
@@ -121,8 +141,8 @@ def test_sample_of_a_small_table_is_the_table(spark):
 
 
 def test_histogram_closes_the_last_bin_and_widens_a_constant(spark):
-    rows = grouped(spark, {"range": [0.0, 0.5, 3.0, 4.0, 4.0, None], "flat": [2.0, 2.0], "unlisted": [1.0]})
-    assert records(distributions.histogram(rows, "name", "x", {"range": 4, "flat": 2, "absent": 3})) == [
+    rows = counted(spark, {"range": [0.0, 0.5, 3.0, 4.0, 4.0, None], "flat": [2.0, 2.0], "unlisted": [1.0]}, "double")
+    assert records(distributions.histogram(rows, "name", {"range": 4, "flat": 2, "absent": 3})) == [
         ("flat", 0, 1.5, 2.0, 0),
         ("flat", 1, 2.0, 2.5, 2),
         *[("range", index, index, index + 1, count) for index, count in enumerate([2, 0, 0, 3])],
@@ -150,16 +170,28 @@ def test_least_squares_fits_despite_constant_and_duplicate_terms(spark):
     rows = [(3 + 2 * a - b, a, b, a, 0.1) for a in range(9) for b in range(7)] + [(99, None, 1, 1, 0.1)]
     df = frame(spark, "y int, a int, b int, twin int, flat double", rows).repartition(5)
     fit = records(moments.least_squares(df, "y", ["a", "b", "twin", "flat"]))
-    assert {term: value for term, value, *_ in fit} == pytest.approx({"a": 1, "twin": 1, "b": -1, "flat": 0, "intercept": 3})
+    assert {term: value for term, value, *_ in fit} == pytest.approx(
+        {"a": 1, "twin": 1, "b": -1, "flat": 0, "intercept": 3}
+    )
     assert {(count, round(explained, 9)) for *_, count, explained in fit} == {(63, 1.0)}
 
 
 def test_duplicates_tell_apart_nulls_empty_text_and_shifted_values(spark):
-    rows = [("copy", None, "a")] * 2 + [("shifted", None, "a"), ("shifted", "a", None), ("shifted", "", "a"), ("once", "", "")]
+    rows = [("copy", None, "a")] * 2 + [
+        ("shifted", None, "a"), ("shifted", "a", None), ("shifted", "", "a"), ("once", "", "")
+    ]
     found = profiling.duplicate_keys(frame(spark, "key string, a string, b string", rows), "key")
     assert records(found) == [("copy", 2, 1, False), ("shifted", 3, 3, True)]
 
 
+def test_a_salted_lookup_equals_a_join_and_spreads_the_hot_key(spark):
+    rows = spark.range(9000, numPartitions=30).selectExpr("id", "if(id % 3 = 0, id % 100, -1) AS key")
+    sizes = rows.groupBy("key").count()
+    joined = joins.salted_lookup(rows, sizes, "key", "count", hot_keys=5)
+    assert records(joined) == records(rows.join(sizes, "key"))
+    assert max(count for _, count in records(joined.groupBy(F.spark_partition_id()).count())) < 3000
+
+
 def test_upsert_overwrites_with_null_and_leaves_other_columns(spark):
     stored = frame(spark, "key string, kept int, changed int", [("known", 1, 1), ("untouched", 2, 2)])
     batch = frame(spark, "key string, kept int, changed int", [("known", 9, None), ("new", 3, 3)])

@@ -40,51 +40,68 @@ def windows_over_rows(plan) -> list[str]:
     return own + [found for child in nodes(plan) for found in windows_over_rows(child)]
 
 
-@pytest.mark.parametrize("name", READ_ONLY)
-def test_no_python_no_cross_join_and_no_window_over_raw_rows(spark, data_dirs, monkeypatch, name):
+@pytest.fixture
+def steps_of(spark, data_dirs, monkeypatch):
+    """Every plan that a query runs: those it checkpoints on the way, and its result."""
     steps, kind = [], type(spark.range(0))
     checkpoint = kind.checkpoint
     monkeypatch.setattr(kind, "checkpoint", lambda df: steps.append(df) or checkpoint(df))
-    steps.append(QUERIES[name](spark, data_dirs["sample"]))
-    for step in steps:
+    return lambda name: [QUERIES[name](spark, data_dirs["sample"]), *steps]
+
+
+@pytest.mark.parametrize("name", READ_ONLY)
+def test_no_python_no_cross_join_and_no_window_over_raw_rows(steps_of, name):
+    for step in steps_of(name):
         assert not re.search("EvalPython|InPandas|InArrow|CartesianProduct|NestedLoopJoin", plan_of(step))
         assert windows_over_rows(step._jdf.queryExecution().sparkPlan()) == []
 
 
 def test_the_flagship_reads_four_columns_once(spark, data_dirs, settings):
     settings({"spark.sql.maxMetadataStringLength": 1000})
-    schemas = re.findall(r"ReadSchema: struct<(.*)>", plan_of(QUERIES["genre_opportunity_score"](spark, data_dirs["sample"])))
+    schemas = re.findall(
+        r"ReadSchema: struct<(.*)>", plan_of(QUERIES["genre_opportunity_score"](spark, data_dirs["sample"]))
+    )
     assert schemas == ["min_installs:bigint,score:double,developer:string,genre:string"]
 
 
 def test_a_screen_pushes_its_filters_into_the_scan(spark, data_dirs, settings):
     settings({"spark.sql.maxMetadataStringLength": 1000})
-    (pushed,) = re.findall(r"PushedFilters: \[(.*)\]", plan_of(QUERIES["build_effort_summary"](spark, data_dirs["sample"])))
+    plan = plan_of(QUERIES["build_effort_summary"](spark, data_dirs["sample"]))
+    (pushed,) = re.findall(r"PushedFilters: \[(.*)\]", plan)
+    assert re.search(r"Filter .*>= 1000000.*RLIKE", plan), "names should be matched after the cheap tests"
     assert all(part in pushed for part in ("GreaterThanOrEqual(min_installs,1000000)", "In(genre", "EqualTo(free,1)"))
 
 
 @pytest.mark.usefixtures("spread_out")
 @pytest.mark.parametrize(
-    "name",
+    ("name", "scans"),
     [
-        "genre_stats",
-        "metric_quantiles",
-        "box_statistics",
-        "correlation_matrix",
-        "lorenz_curves",
-        "developer_concentration",
-        "developer_type_comparison",
-        "screens_by_genre",
-        "title_keywords",
+        ("genre_stats", 1),
+        ("metric_quantiles", 1),
+        ("box_statistics", 1),
+        ("paid_price_histogram", 1),
+        ("correlation_matrix", 1),
+        ("lorenz_curves", 1),
+        ("developer_concentration", 1),
+        ("underserved_genres", 1),
+        ("no_clear_winner_genres", 1),
+        ("screens_by_genre", 1),
+        ("title_keywords", 1),
+        ("success_profile", 2),
+        ("metric_histograms", 2),
+        ("developer_type_comparison", 2),
+        ("publisher_groups", 2),
     ],
 )
-def test_the_archive_is_scanned_once(spark, data_dirs, settings, name):
+def test_how_often_the_archive_is_scanned(steps_of, settings, name, scans):
     settings({"spark.sql.maxMetadataStringLength": 1000})
-    assert len(re.findall(r"FileScan .*archive_apps", final_plan_of(QUERIES[name](spark, data_dirs["sample"])))) == 1
+    assert sum(len(re.findall(r"FileScan .*archive_apps", final_plan_of(step))) for step in steps_of(name)) == scans
 
 
 def test_a_payload_is_parsed_once(spark, data_dirs):
-    assert plan_of(QUERIES["baseline_outcomes"](spark, data_dirs["sample"]).where("status = 'done'")).count("from_json") == 1
+    assert plan_of(
+        QUERIES["baseline_outcomes"](spark, data_dirs["sample"]).where("status = 'done'")
+    ).count("from_json") == 1
 
 
 def test_top_k_per_group_is_cut_before_the_shuffle(spark, data_dirs):
@@ -108,7 +125,9 @@ def test_a_lookup_splits_a_hot_key_where_a_plain_join_does_not(spark, settings):
 def test_a_small_upsert_does_not_shuffle_the_stored_rows(spark, settings):
     settings({"spark.sql.autoBroadcastJoinThreshold": "50k"})
     with staging(spark) as stage:
-        stored = stage(spark.range(100_000).select(F.col("id").alias("key"), F.md5(F.col("id").cast("string")).alias("wide")))
+        stored = stage(
+            spark.range(100_000).select(F.col("id").alias("key"), F.md5(F.col("id").cast("string")).alias("wide"))
+        )
         batch = stage(spark.range(99_998, 100_002, numPartitions=1).selectExpr("id AS key", "'new' AS wide"))
         merged = joins.upsert(stored, batch, "key", joins.overwrite("wide"))
         assert all(re.search(rf"BroadcastHashJoin .* {kind}", plan_of(merged)) for kind in ("LeftOuter", "LeftSemi"))

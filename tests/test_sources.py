@@ -93,7 +93,8 @@ def test_an_export_returns_every_column_unchanged_and_a_rerun_replaces_it(spark,
 
 def test_any_text_survives_csv(spark, tmp_path):
     # Made-up text, deliberately built from the characters that CSV parsers treat specially.
-    dice, pieces = random.Random(6), ['"', '""', ",", "\\", "\r", "\n", "\r\n", " ", "\t", "#", "\0", "\ufeff", "é🌱", "a", "NA"]
+    dice = random.Random(6)
+    pieces = ['"', '""', ",", "\\", "\r", "\n", "\r\n", " ", "\t", "#", "\0", "\ufeff", "é🌱", "a", "NA"]
 
     def noise() -> str | None:
         return "".join(dice.choices(pieces, k=dice.randrange(5))) if dice.random() < 0.9 else None
@@ -117,7 +118,9 @@ def test_a_snapshot_dumped_by_the_database_is_readable(spark, tmp_path):
 def test_rejected_records_keep_their_text_and_a_reason(spark, tmp_path):
     # Made-up records, deliberately corrupted.
     rest = "," * 26
-    texts = [",".join(archive_csv.HEADER), f'a.b,"x, ""y""\r\n\\"{rest}', "a.b,short", f'a.b,"open{rest}', f",no id{rest}"]
+    texts = [
+        ",".join(archive_csv.HEADER), f'a.b,"x, ""y""\r\n\\"{rest}', "a.b,short", f'a.b,"open{rest}', f",no id{rest}"
+    ]
     land(tmp_path, "archive_records", [{"record_id": number, "csv_text": text} for number, text in enumerate(texts)])
     for _ in range(2):
         store = exchange.run_archive_load(spark, tmp_path, tmp_path / "out")
@@ -152,7 +155,9 @@ def test_archive_files_are_read_by_their_own_headers(spark, tmp_path, split_file
 
 
 def test_files_and_records_load_alike_and_feed_the_analyses(spark, data_dirs, tmp_path):
-    texts = run_sql(data_dirs["sample"], "SELECT csv_text FROM archive_records ORDER BY record_id")["csv_text"].to_pylist()
+    texts = run_sql(
+        data_dirs["sample"], "SELECT csv_text FROM archive_records ORDER BY record_id"
+    )["csv_text"].to_pylist()
     (tmp_path / "archive.csv").write_text("\n".join(texts) + "\n", newline="")
     from_file = exchange.run_archive_file_load(spark, str(tmp_path / "archive.csv"), tmp_path / "file")
     from_records = exchange.run_archive_load(spark, data_dirs["sample"], tmp_path / "records")

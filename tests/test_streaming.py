@@ -53,7 +53,10 @@ def test_shuffled_batches_a_restart_and_a_replay_do_not_change_the_result(spark,
 def test_a_market_fetch_waits_for_its_baseline_and_no_longer(spark, tmp_path):
     def batch(*fetches: tuple[int, int | None, str]) -> Store:
         common = {"app_id": "a.b", "country": "us"}
-        rows = [{**common, "fetch_id": n, "fetched_at": at(n), "baseline_id": of, "payload": text} for n, of, text in fetches]
+        rows = [
+            {**common, "fetch_id": n, "fetched_at": at(n), "baseline_id": of, "payload": text}
+            for n, of, text in fetches
+        ]
         land(tmp_path, "detail_payloads", rows)
         details.start_details(spark, str(tmp_path), str(tmp_path / "out")).awaitTermination()
         return Store(spark, tmp_path / "out")
@@ -66,7 +69,9 @@ def test_a_market_fetch_waits_for_its_baseline_and_no_longer(spark, tmp_path):
     store = batch((1, None, '{"minInstalls": 5}'), (3, None, '{"minInstalls": 100000}'), (5, None, "<html>"))
     assert records(store.read(details.WAITING_FIGURES), "fetch_id") == [(9,)]
     assert records(details.current_country_stats(store), "ratings") == [(4,)]
-    assert records(details.OUTCOMES.read(store), "fetch_id", "status") == [(1, "skipped_low_installs"), (3, "done"), (5, "failed")]
+    assert records(details.OUTCOMES.read(store), "fetch_id", "status") == [
+        (1, "skipped_low_installs"), (3, "done"), (5, "failed")
+    ]
 
 
 def test_a_stream_with_an_interval_picks_up_files_while_it_runs(spark, tmp_path):
@@ -77,7 +82,9 @@ def test_a_stream_with_an_interval_picks_up_files_while_it_runs(spark, tmp_path)
         for seen in (1, 2):
             land(tmp_path, "discovery_fetches", [{**search, "fetch_id": seen}])
             query.processAllAvailable()
-            assert records(discovery.SIGHTING_COUNTS.read(Store(spark, tmp_path / "out")), "sighting_count") == [(seen,)]
+            assert records(
+                discovery.SIGHTING_COUNTS.read(Store(spark, tmp_path / "out")), "sighting_count"
+            ) == [(seen,)]
     finally:
         query.stop()
 
