@@ -23,25 +23,28 @@ INSTALL_TIERS = Buckets(
 HIT_INSTALLS = 10_000_000
 
 
-def install_profile(
-    df: DataFrame,
-    keys: Sequence[str],
-    means: Mapping[str, Column] | None = None,
-    weight: str | None = None,
-    top: int = 3,
+def install_buckets(
+    df: DataFrame, keys: Sequence[str], means: Mapping[str, Column] | None = None, weight: str | None = None
 ) -> DataFrame:
-    """Per group: ``app_count``, exact ``median_installs``, ``total_installs``, the named means and ``cr<top>_share``.
+    """Per group and install bucket: the number of rows, and the partial sums of each of the named ``means``.
 
-    The last is the concentration ratio: the share of installs held by the ``top`` largest apps, 0 without any.
     ``weight`` names a column that says how many rows each input row stands for.
     """
     means = means or {}
     rows = F.col(weight) if weight else F.lit(1)
-    buckets = df.groupBy(*keys, F.col("min_installs").alias("value")).agg(
+    return df.groupBy(*keys, F.col("min_installs").alias("value")).agg(
         F.sum(rows).alias("run_rows"),
         *[F.sum(value.cast("double") * rows).alias(f"{name}_sum") for name, value in means.items()],
         *[F.sum(F.when(value.isNotNull(), rows)).alias(f"{name}_rows") for name, value in means.items()],
     )
+
+
+def profile_buckets(buckets: DataFrame, keys: Sequence[str], top: int = 3) -> DataFrame:
+    """Per group of ``install_buckets``: ``app_count``, exact ``median_installs``, ``total_installs`` and the means.
+
+    ``cr<top>_share`` is the concentration ratio: the share of installs held by the largest apps, 0 without any.
+    """
+    means = [name.removesuffix("_sum") for name in buckets.columns if name.endswith("_sum")]
     known_rows = F.sum(F.when(F.col("value").isNotNull(), F.col("run_rows")))
     ladder = Window.partitionBy(*keys).orderBy("value")
     runs = buckets.withColumns(
@@ -60,6 +63,13 @@ def install_profile(
     )
 
 
+def install_profile(
+    df: DataFrame, keys: Sequence[str], means: Mapping[str, Column] | None = None, weight: str | None = None
+) -> DataFrame:
+    """``profile_buckets`` straight from rows."""
+    return profile_buckets(install_buckets(df, keys, means, weight), keys)
+
+
 def install_distribution(catalog: DataFrame, floor: int = 100_000) -> DataFrame:
     """Apps per snapshot and install bucket, with cumulative shares, the modal bucket and coverage of ``floor``."""
     installs = F.col("min_installs")

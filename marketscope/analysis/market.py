@@ -5,8 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marketscope.analysis.big_tech import in_both_scopes
 from marketscope.analysis.catalog import SNAPSHOTS, with_genre
-from marketscope.analysis.installs import install_profile
+from marketscope.analysis.installs import install_buckets, install_profile, profile_buckets
 from marketscope.functions.numeric import across, positive, share_of_total, total, yes_percent
 from marketscope.operators.distributions import frequency
 from marketscope.operators.joins import fill_grid
@@ -51,23 +52,32 @@ def compare_snapshots(headlines: DataFrame) -> DataFrame:
     return headlines.withColumn("score_direction", F.when(F.col("snapshot") == "live", direction))
 
 
-def genre_stats(catalog: DataFrame, by: Sequence[str] = (), rated_only: bool = False) -> DataFrame:
-    """Per genre: competition, demand, quality, monetization and the top three apps' share of installs.
-
-    The mean score counts unrated apps as 0 unless ``rated_only`` is set.
-    """
-    means = {
+def _genre_means(rated_only: bool) -> dict[str, Column]:
+    return {
         "avg_score": positive("score") if rated_only else F.col("score"),
         "free_share": F.col("free"),
         "ads_share": F.col("contains_ads"),
         "iap_share": F.col("in_app_purchases"),
         "avg_paid_price": F.when(~F.col("free"), F.col("price")),
     }
-    return install_profile(with_genre(catalog), [*by, "genre"], means)
+
+
+def genre_stats(catalog: DataFrame, rated_only: bool = False) -> DataFrame:
+    """Per genre: competition, demand, quality, monetization and the top three apps' share of installs.
+
+    The mean score counts unrated apps as 0 unless ``rated_only`` is set.
+    """
+    return install_profile(with_genre(catalog), ["genre"], _genre_means(rated_only))
+
+
+def scoped_genre_stats(flagged: DataFrame, rated_only: bool = False) -> DataFrame:
+    """``genre_stats`` per snapshot and scope. The scopes part ways only after the one scan has been aggregated."""
+    buckets = install_buckets(with_genre(flagged), ["snapshot", "is_indie", "genre"], _genre_means(rated_only))
+    return profile_buckets(in_both_scopes(buckets), ["snapshot", "scope", "genre"])
 
 
 def mark_matrix_genres(stats: DataFrame, archive_min_apps: int = 3000, live_genres: int = 15) -> DataFrame:
-    """Mark, in ``genre_stats`` by snapshot and scope, the genres large enough for the opportunity matrix."""
+    """Mark, in ``scoped_genre_stats``, the genres large enough for the opportunity matrix."""
     among_largest = place(largest_first("app_count", "genre"), ["snapshot", "scope"]) <= live_genres
     shown = F.when(F.col("snapshot") == "archive", F.col("app_count") >= archive_min_apps).otherwise(among_largest)
     return stats.withColumn("in_matrix", shown)

@@ -86,8 +86,7 @@ def snapshot_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 def genre_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The vital figures of every genre, in both catalogs, with and without the dominant publishers."""
     data = MarketData(spark, data_dir)
-    scoped = big_tech.in_both_scopes(data.flagged(data.both))
-    return market.mark_matrix_genres(market.genre_stats(scoped, by=["snapshot", "scope"]))
+    return market.mark_matrix_genres(market.scoped_genre_stats(data.flagged(data.both)))
 
 
 def opportunity_matrix(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import logging
 import os
 from collections.abc import Callable, Sequence
 from functools import partial
@@ -14,7 +15,7 @@ from marketscope.registry import QUERIES
 from marketscope.session import get_session
 from marketscope.sources.database import Database
 from marketscope.sources.store import Store
-from marketscope.streaming import details, discovery
+from marketscope.streaming import details, discovery, snapshot
 from marketscope.streaming.runner import Pace
 
 JOBS = {
@@ -26,6 +27,7 @@ JOBS = {
     "upsert-apps": collection.run_app_upsert,
     "append-country-stats": collection.run_country_append,
     "refresh-genres": collection.run_genre_refresh,
+    "stream-snapshot": snapshot.run_snapshot,
     "audit": collection.run_audit,
     "load-archive": exchange.run_archive_load,
     "load-archive-files": exchange.run_archive_file_load,
@@ -165,5 +167,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
         for name in sorted(QUERIES):
             print(f"{name:31}{_summary(QUERIES[name])}")
         return
+    logging.basicConfig(format="%(asctime)s %(name)s %(message)s")
+    logging.getLogger("marketscope").setLevel(logging.INFO)
     settings = dict(setting.split("=", 1) for setting in args.conf)
     args.run(spark or get_session(f"marketscope {args.command}", args.master, settings), args)

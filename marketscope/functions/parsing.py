@@ -10,6 +10,14 @@ _ISO_DATE = r"\A(?!0000)\d{4}-\d\d-\d\d\z"
 TRUE_WORDS = ("true", "1", "yes")
 
 
+def bind(name: str, value: str, body: str) -> str:
+    """``body`` with ``name`` standing for ``value``, which is then computed once.
+
+    The body also stays out of the generated code, which the JVM stops compiling once a method grows too long.
+    """
+    return f"transform(array({value}), {name} -> {body})[0]"
+
+
 def parse_double(text: str) -> str:
     """Decimal or exponent notation, optionally padded with spaces. NaN and infinities are null."""
     number = f"try_cast({text} AS double)"
@@ -21,16 +29,16 @@ def parse_integer(text: str, data_type: str = "bigint") -> str:
 
     Wholeness is read from the digits, since a double would lose the last ones of a 64-bit value.
     """
-    significant = rf"length(regexp_replace(regexp_replace({text}, r'[eE].*|\D', ''), r'0+\z', ''))"
-    before_point = rf"length(regexp_extract({text}, r'\A *[+-]?(\d*)'))"
-    exponent = rf"coalesce(try_cast(nullif(regexp_extract({text}, r'[eE](\S+)'), '') AS double), 0)"
-    return rf"""CASE
-        WHEN {text} RLIKE r'\A\d+\z' THEN try_cast({text} AS {data_type})
-        WHEN {text} IS NULL OR {text} NOT RLIKE r'{_NUMBER}' THEN NULL
-        WHEN {text} NOT RLIKE r'\A[^eE]*[1-9]' THEN 0
+    significant = r"length(regexp_replace(regexp_replace(written, r'[eE].*|\D', ''), r'0+\z', ''))"
+    before_point = r"length(regexp_extract(written, r'\A *[+-]?(\d*)'))"
+    exponent = r"double(if(written RLIKE '[eE]', regexp_extract(written, r'[eE](\S+)'), '0'))"
+    any_notation = rf"""CASE
+        WHEN written NOT RLIKE r'{_NUMBER}' THEN NULL
+        WHEN written NOT RLIKE r'\A[^eE]*[1-9]' THEN 0
         WHEN {significant} <= {before_point} + {exponent}
-            THEN try_cast(try_cast({text} AS decimal(38, 0)) AS {data_type})
+            THEN try_cast(try_cast(written AS decimal(38, 0)) AS {data_type})
     END"""
+    return rf"if({text} RLIKE r'\A\d+\z', try_cast({text} AS {data_type}), {bind('written', text, any_notation)})"
 
 
 def parse_flag(text: str) -> str:

@@ -1,23 +1,40 @@
 """A uniform sample that depends only on the rows, not on their order or partitioning."""
 
-from pyspark.sql import DataFrame, Window
+import math
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 _MANTISSA_BITS = 52
 
 
+def _deadline(df: DataFrame, size: int) -> Column:
+    """A waiting time by which ``size`` rows have arrived, except with a probability below 1e-30.
+
+    It is null, meaning never, if the table has too few rows to spare any.
+    """
+    expected = size + 12 * math.sqrt(size) + 144
+    return -F.log(1 - F.try_divide(F.lit(expected), df.agg(F.count("*")).scalar()))
+
+
 def repeatable_sample(df: DataFrame, size: int, seed: int) -> DataFrame:
     """``size`` rows drawn uniformly without replacement, or all rows if there are no more.
 
     Every row gets an exponential waiting time from a hash of its content, and the earliest win. Identical rows
     would hash alike and be drawn as a block, so they are counted instead, and their times generated in ascending
-    order from independent gaps (Rényi's representation). No more than ``size`` of them can win, so later ones
-    are never generated, however many copies there are.
+    order from independent gaps (Rényi's representation). Rows that cannot win are left behind before the final
+    sort, which therefore sees little more than ``size`` rows however many partitions there are.
     """
-    columns = df.columns
-    copies = df.groupBy(columns).agg(F.count("*").alias("_copies"))
-    numbered = copies.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.least("_copies", F.lit(size)))))
-    bits = F.shiftrightunsigned(F.xxhash64(F.lit(seed), *columns, "_copy"), 64 - _MANTISSA_BITS)
-    gap = -F.log((bits + 0.5) / 2.0**_MANTISSA_BITS) / (F.col("_copies") - F.col("_copy") + 1)
-    timed = numbered.withColumn("_time", F.sum(gap).over(Window.partitionBy(columns).orderBy("_copy")))
-    return timed.orderBy("_time", *columns).limit(size).select(columns)
+    columns, deadline = df.columns, _deadline(df, size)
+
+    def gap(copy: Column) -> Column:
+        bits = F.shiftrightunsigned(F.xxhash64(F.lit(seed), *columns, copy.cast("bigint")), 64 - _MANTISSA_BITS)
+        return -F.log((bits + 0.5) / 2.0**_MANTISSA_BITS) / (F.col("_copies") - copy + 1)
+
+    def in_time(time: Column) -> Column:
+        return F.coalesce(time <= deadline, F.lit(True))
+
+    contenders = df.groupBy(columns).agg(F.count("*").alias("_copies")).where(in_time(gap(F.lit(1))))
+    copies = contenders.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.least("_copies", F.lit(size)))))
+    timed = copies.withColumn("_time", F.sum(gap(F.col("_copy"))).over(Window.partitionBy(columns).orderBy("_copy")))
+    return timed.where(in_time(F.col("_time"))).orderBy("_time", *columns).limit(size).select(columns)

@@ -3,7 +3,6 @@
 from pyspark.sql import SparkSession
 
 from marketscope.analysis import (
-    big_tech,
     developers,
     geography,
     installs,
@@ -62,7 +61,7 @@ def run_live_study(spark: SparkSession, input_dir: str, output_dir: str, *, refr
     data, store = MarketData(spark, input_dir), Store(spark, output_dir)
     collected, live, signals = data.store.read_all(SNAPSHOT_TABLES), data.live, data.signals
     flagged = data.flagged(live)
-    genres = shared(lambda: market.genre_stats(big_tech.in_both_scopes(flagged), by=["snapshot", "scope"]))
+    genres = shared(lambda: market.scoped_genre_stats(flagged))
     totals = shared(lambda: developers.install_counts(developers.portfolios(flagged, named=False)))
     tables = {
         "missing_values": lambda: stack("table_name", {n: profiling.missing_values(df) for n, df in collected.items()}),

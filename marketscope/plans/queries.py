@@ -75,9 +75,9 @@ def append_country_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def refresh_genre_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The independent genre statistics after the landed listings, with how many apps they added and refreshed."""
-    return _trial(collection.run_genre_refresh, spark, data_dir).read("live_genre_stats_indie").select(
-        "genre", "app_count", "new_apps", "refreshed_apps", "median_installs", "total_installs", "avg_score", "cr3_share"
-    )
+    stats = _trial(collection.run_genre_refresh, spark, data_dir).read("live_genre_stats_indie")
+    counts = ("app_count", "new_apps", "refreshed_apps")
+    return stats.select("genre", *counts, "median_installs", "total_installs", "avg_score", "cr3_share")
 
 
 def store_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:

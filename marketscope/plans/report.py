@@ -45,7 +45,7 @@ BASE_TABLES = (
 
 def _snapshot_tables(snapshot: str, flagged: DataFrame) -> _Builders:
     """The base tables that both catalogs have. Those for all and for independent apps come from the same scan."""
-    genres = shared(lambda: market.genre_stats(big_tech.in_both_scopes(flagged), by=["snapshot", "scope"]))
+    genres = shared(lambda: market.scoped_genre_stats(flagged))
     accounts = shared(lambda: developers.portfolios(flagged))
     return {
         f"{snapshot}_genre_stats": lambda: genres().where("scope = 'all'"),

@@ -36,7 +36,7 @@ def run_original_ideas(spark: SparkSession, input_dir: str, output_dir: str) ->
             "genre_quality": quality,
             "underserved_genres": lambda: quality().where("underserved"),
             "niche_genres": lambda: quality().where("niche_rank <= 20"),
-            "growing_genres": lambda: opportunity.growing_genres(live=live(), archive=archive()),
+            "growing_genres": lambda: opportunity.growing_genres(archive(), live()),
             "no_clear_winner_genres": lambda: opportunity.no_clear_winner(archive()),
             "recommendation": lambda: opportunity.build_recommendation(archive(), live()),
         }

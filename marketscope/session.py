@@ -15,7 +15,9 @@ RECOMMENDED_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Recording a Python call site per column expression triples the time to build a plan.
+    # A job that writes dozens of tables generates far more classes than the default cache of 100 holds.
+    "spark.sql.codegen.cache.maxEntries": "4000",
+    # Recording a Python call site for every column expression slows the building of plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

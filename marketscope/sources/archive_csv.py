@@ -115,21 +115,21 @@ def _typed(records: DataFrame) -> DataFrame:
     app_id = F.get("fields", 0)
     is_header = is_true(app_id == HEADER[0])
     reason = F.when(~is_header, F.coalesce("flaw", F.when(~is_true(app_id != ""), "empty app id")))
-    judged = records.withColumn("reason", reason).select(
-        *origin,
-        F.when(is_header, "header").when(F.col("reason").isNull(), "loaded").otherwise("rejected").alias("outcome"),
-        "reason",
-        F.when(F.col("reason").isNotNull(), F.col("csv_text")).alias("csv_text"),
-        "fields",
-    )
-    verdict = [*origin, "outcome", "reason", "csv_text"]
-    text = judged.selectExpr(
-        *verdict,
-        *[f"if(outcome = 'loaded', nullif(get(fields, {i}), ''), NULL) AS {c}" for i, c in enumerate(ARCHIVE_APPS)],
+    loaded = ~is_header & F.col("reason").isNull()
+    judged = records.withColumn("reason", reason).withColumns(
+        {
+            "outcome": F.when(loaded, "loaded").when(is_header, "header").otherwise("rejected"),
+            "csv_text": F.when(F.col("reason").isNotNull(), F.col("csv_text")),
+            "fields": F.when(loaded, F.col("fields")),
+        }
     )
-    converted = {
-        **{name: parse_as(name, kind) for name, kind in ARCHIVE_APPS.items()},
-        **{name: f"if(outcome = 'loaded', {parse_flag(name)}, NULL)" for name in FLAGS},
-        "date_updated": parse_date("date_updated"),
-    }
-    return text.selectExpr(*verdict, *[f"{value} AS {name}" for name, value in converted.items()])
+    typed = [f"{_converted(name, position)} AS {name}" for position, name in enumerate(ARCHIVE_APPS)]
+    return judged.selectExpr(*origin, "outcome", "reason", "csv_text", *typed)
+
+
+def _converted(name: str, position: int) -> str:
+    """SQL for an archive column from its place in ``fields``."""
+    text = f"nullif(get(fields, {position}), '')"
+    if name in FLAGS:
+        return f"if(fields IS NULL, NULL, {parse_flag(text)})"
+    return parse_date(text) if name == "date_updated" else parse_as(text, ARCHIVE_APPS[name])

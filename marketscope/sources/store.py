@@ -16,6 +16,7 @@ retention rules. A store takes one writing job at a time.
 
 import hashlib
 import json
+import logging
 import threading
 import uuid
 from collections.abc import Callable, Iterable, Mapping
@@ -29,6 +30,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from marketscope.sources.files import Files, exact_path
 from marketscope.sources.schemas import TABLES, ddl
 
+_log = logging.getLogger(__name__)
+
 _CONCURRENT_WRITES = 8
 _Result = TypeVar("_Result")
 # Rows to write. Given as a function, they are also built alongside the other writes.
@@ -164,6 +167,7 @@ class Store:
 
         stored = self._state["tables"]
         due = [name for name in results if refresh or stored.get(name, {}).get("inputs") != results[name].inputs]
+        _log.info("%s: building %d results and reusing %d", self.root, len(due), len(results) - len(due))
         self._concurrently({name: partial(build, name) for name in due})
         return due
 
@@ -198,6 +202,7 @@ class Store:
             }
             self._files.create_text(f"{self.root}/_commits/{state['version']:08}.json", json.dumps(state, indent=1))
             self._state = state
+        _log.info("%s, commit %d: %s", self.root, state["version"], ", ".join([*entries, *(notes or ())]))
 
     def _concurrently(self, actions: Mapping[str, Callable[[], _Result]]) -> dict[str, _Result]:
         """Submit independent Spark jobs together, so that the short last stages of one overlap with the others."""

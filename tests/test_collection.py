@@ -7,6 +7,7 @@ import json
 import re
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from marketscope.ingest.payloads import parse_payloads
 from marketscope.plans import collection
@@ -160,6 +161,12 @@ def test_a_first_run_needs_nothing_but_fetches_and_can_work_in_place(spark, tmp_
     assert store.read("apps").isEmpty()
 
 
+def test_a_mistyped_input_folder_does_not_start_the_output_empty(spark, tmp_path):
+    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+        collection.run_discovery(spark, tmp_path / "typo", tmp_path / "out")
+    assert not Store(spark, tmp_path / "out").has("app_queue")
+
+
 def test_a_market_fetch_that_lands_a_run_after_its_baseline_is_still_taken(spark, tmp_path):
     land(tmp_path, "app_queue", [queued("a.b")])
     land(tmp_path, "detail_payloads", [visit(1, "a.b", 23)])
@@ -206,12 +213,9 @@ def test_defaults_fill_absent_keys_but_not_explicit_nulls(spark):
 
 
 def test_a_value_of_the_wrong_type_costs_only_its_own_column(spark):
-    payload = '{"score": "4.5", "ratings": true, "reviews": [1], "free": 1, "screenshots": 3, "price": 2, "title": "\\u00e9"}'
-    fields = (
-        "failure",
-        *[f"listing.{name}" for name in ("score", "ratings", "reviews", "free", "screenshots", "price", "title")],
-    )
-    assert records(parsed(spark, payload), *fields) == [(None, None, None, None, None, None, 2.0, "é")]
+    values = {"score": "4.5", "ratings": True, "reviews": [1], "free": 1, "screenshots": 3, "price": 2, "title": "é"}
+    found = records(parsed(spark, json.dumps(values)), "failure", *[f"listing.{name}" for name in values])
+    assert found == [(None, None, None, None, None, None, 2.0, "é")]
 
 
 def test_only_one_complete_json_object_is_a_good_payload(spark):

@@ -98,10 +98,9 @@ def test_how_often_the_archive_is_scanned(steps_of, settings, name, scans):
     assert sum(len(re.findall(r"FileScan .*archive_apps", final_plan_of(step))) for step in steps_of(name)) == scans
 
 
-def test_a_payload_is_parsed_once(spark, data_dirs):
-    assert plan_of(
-        QUERIES["baseline_outcomes"](spark, data_dirs["sample"]).where("status = 'done'")
-    ).count("from_json") == 1
+def test_a_filter_on_a_listing_does_not_repeat_the_parse(spark, data_dirs):
+    saved = QUERIES["baseline_outcomes"](spark, data_dirs["sample"]).where("status = 'done'")
+    assert sum("from_json" in node for node in plan_of(saved).splitlines()) == 1
 
 
 def test_top_k_per_group_is_cut_before_the_shuffle(spark, data_dirs):

@@ -1,13 +1,14 @@
 """Whatever the order, batching, restarts and replays, a stream must end with what its SQL states for all fetches."""
 
 import random
+import shutil
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from marketscope.registry import specifications
 from marketscope.sources.store import Store
-from marketscope.streaming import details, discovery
+from marketscope.streaming import details, discovery, snapshot
 from marketscope.streaming.runner import ChangeLog, Pace, publish
 from tests import awkward_data
 from tests.support import assert_same, at, land, records, run_sql
@@ -89,6 +90,21 @@ def test_a_stream_with_an_interval_picks_up_files_while_it_runs(spark, tmp_path)
         query.stop()
 
 
+def test_snapshots_of_the_streams_give_the_tables_of_the_batch_merges(spark, data_dirs, tmp_path):
+    folder = shutil.copytree(data_dirs["awkward"], tmp_path / "data")
+    for start in (discovery.start_signals, details.start_details):
+        start(spark, str(folder), str(tmp_path / "stream")).awaitTermination()
+        store = snapshot.run_snapshot(spark, tmp_path / "stream", folder)
+    merges = {
+        "apps": "upsert_apps",
+        "discovery_signals": "merge_discovery_signals",
+        "app_country_stats": "append_country_stats",
+    }
+    for name, query in merges.items():
+        merged = store.read(name).drop("id")
+        assert_same(merged, run_sql(folder, specifications()[query]).select(merged.columns))
+
+
 def test_a_change_log_is_compacted_without_losing_rows(spark, tmp_path):
     store, log = Store(spark, tmp_path), ChangeLog("numbers", lambda rows: rows.distinct(), compact_after=2)
     for batch in range(5):
