@@ -7,7 +7,7 @@ are salted.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketscope.analysis.big_tech import SCOPES
@@ -38,16 +38,18 @@ def portfolios(flagged: DataFrame, named: bool = True) -> DataFrame:
     An account with several names gets the smallest. Leaving names out allows a faster hash aggregation.
     """
 
-    def figures(scope: str) -> str:
-        member = "is_indie" if scope == "indie" else "true"
-        name = f"min(if({member}, developer, NULL)) AS developer," if named else ""
-        return f"""struct(
-            '{scope}' AS scope, {name}
-            count_if({member}) AS app_count,
-            nvl(sum(if({member}, min_installs, NULL)), 0) AS total_installs,
-            avg(if({member}, score, NULL)) AS avg_score)"""
+    def figures(scope: str) -> Column:
+        member = F.col("is_indie") if scope == "indie" else F.lit(True)
+        name, installs, score = (F.when(member, F.col(column)) for column in ("developer", "min_installs", "score"))
+        return F.struct(
+            F.lit(scope).alias("scope"),
+            *([F.min(name).alias("developer")] if named else []),
+            F.count_if(member).alias("app_count"),
+            total(installs).alias("total_installs"),
+            F.avg(score).alias("avg_score"),
+        )
 
-    per_scope = F.expr(f"array({', '.join(map(figures, SCOPES))}) AS scopes")
+    per_scope = F.array(*map(figures, SCOPES)).alias("scopes")
     accounts = flagged.where(F.col("developer_id").isNotNull()).groupBy("snapshot", "developer_id").agg(per_scope)
     scoped = accounts.select("snapshot", "developer_id", F.inline("scopes")).where("app_count > 0")
     return scoped.select(*_GROUP, "developer_id", *scoped.columns[3:])

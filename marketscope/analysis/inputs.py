@@ -23,30 +23,37 @@ class MarketData:
 
     @cached_property
     def archive(self) -> DataFrame:
+        """The archive as a catalog."""
         return archive_catalog(self.store.read("archive_apps"))
 
     @cached_property
     def live(self) -> DataFrame:
+        """The saved listings as a catalog."""
         return live_catalog(self.store.read("apps"))
 
     @cached_property
     def both(self) -> DataFrame:
+        """Both catalogs, told apart by ``snapshot``."""
         return self.archive.unionByName(self.live)
 
     @cached_property
     def signals(self) -> DataFrame:
+        """The distinct sightings in charts and searches."""
         return self.store.read("discovery_signals")
 
     @cached_property
     def country_stats(self) -> DataFrame:
+        """The figures per app, market and day."""
         return self.store.read("app_country_stats")
 
     @cached_property
     def markets(self) -> DataFrame:
+        """The crawled countries with their names."""
         return self.store.read("markets")
 
     @cached_property
     def brands(self) -> Brands:
+        """The dominant publishers' brands, read once."""
         return Brands(self.store.read("big_tech_names"))
 
     def flagged(self, catalog: DataFrame) -> DataFrame:

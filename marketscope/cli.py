@@ -14,6 +14,7 @@ from marketscope.plans import collection, dashboards, estimates, exchange, explo
 from marketscope.registry import QUERIES
 from marketscope.session import get_session
 from marketscope.sources.database import Database
+from marketscope.sources.snapshot_csv import CsvStore
 from marketscope.sources.store import Store
 from marketscope.streaming import details, discovery, snapshot
 from marketscope.streaming.runner import Pace
@@ -84,7 +85,10 @@ def _run_stream(job: Callable, spark: SparkSession, args: argparse.Namespace) ->
 def _run_query(spark: SparkSession, args: argparse.Namespace) -> None:
     result = QUERIES[args.name](spark, args.input)
     if args.output:
-        result = Store(spark, args.output).commit(replace={args.name: result})[args.name]
+        store = (CsvStore if args.csv else Store)(spark, args.output)
+        store.commit(replace={args.name: result})
+        print("\n".join(store.folders(args.name)))
+        result = store.read(args.name)
     _show(result, args.rows)
 
 
@@ -116,6 +120,7 @@ def _summary(function: Callable) -> str:
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """One command per job, with its help and options taken from the job's own docstring and signature."""
     parser = argparse.ArgumentParser(prog="marketscope", description="App-store market research on Spark.")
     parser.add_argument("--master", help="Spark master; leave out under spark-submit")
     parser.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting")
@@ -146,6 +151,7 @@ def build_parser() -> argparse.ArgumentParser:
     query = add("query", "Run one of the ready queries, and store its result if asked.", _run_query, "input")
     query.add_argument("name", choices=sorted(QUERIES), metavar="name")
     query.add_argument("--output", metavar="FOLDER")
+    query.add_argument("--csv", action="store_true", help="store the result as CSV, for a spreadsheet")
     show = add("show", "Show where a stored table lies, and its first rows.", _show_table, "input")
     show.add_argument("table")
     for command in (query, show):

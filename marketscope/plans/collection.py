@@ -196,6 +196,6 @@ def run_audit(spark: SparkSession, input_dir: str, output_dir: str) -> Store:
     source, store = Store(spark, input_dir), Store(spark, output_dir)
     countries = [entry.country for entry in planning.load_markets(source.read("markets"))]
     checks = health.integrity_checks(source.read_all(COLLECTED), countries)
-    offenders = store.commit(replace={"offending_keys": health.offending_keys(checks)})["offending_keys"]
-    store.commit(replace={"audit_summary": health.audit_summary(checks, offenders)})
+    store.commit(replace={"offending_keys": health.offending_keys(checks)})
+    store.commit(replace={"audit_summary": health.audit_summary(checks, store.read("offending_keys"))})
     return store

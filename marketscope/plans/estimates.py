@@ -26,8 +26,8 @@ def run_hit_model(spark: SparkSession, input_dir: str, output_dir: str, *, reuse
         folder = store.new_folder(_MODEL_FOLDER)
         hit_model.train(data.archive).save(folder)
         store.commit(notes={_MODEL_FOLDER: folder})
-    scores = store.commit(replace={"hit_scores": hit_model.score(load_hit_model(store), data.live)})["hit_scores"]
-    store.commit(replace={"hit_model_quality": hit_model.quality(scores)})
+    store.commit(replace={"hit_scores": hit_model.score(load_hit_model(store), data.live)})
+    store.commit(replace={"hit_model_quality": hit_model.quality(store.read("hit_scores"))})
     return store
 
 

@@ -29,14 +29,19 @@ class Files:
         return system.makeQualified(path).toString()
 
     def exists(self, location: str) -> bool:
+        """Whether a file or folder is there."""
         system, path = self._resolve(location)
         return system.exists(path)
 
-    def signature(self, location: str) -> str:
-        """Text that changes when the file, or the content of the folder, does."""
+    def modified(self, location: str) -> int:
+        """When a file, or a folder's list of files, last changed, in epoch milliseconds."""
         system, path = self._resolve(location)
-        modified = system.getFileStatus(path).getModificationTime()
-        return f"{location}:{modified}:{system.getContentSummary(path).getLength()}"
+        return system.getFileStatus(path).getModificationTime()
+
+    def size(self, location: str) -> int:
+        """Bytes in a file or under a folder; 0 if it is not there."""
+        system, path = self._resolve(location)
+        return system.getContentSummary(path).getLength() if system.exists(path) else 0
 
     def last_match(self, pattern: str) -> str | None:
         """The last location in name order that matches a glob."""
@@ -50,6 +55,7 @@ class Files:
         system.delete(path, True)
 
     def read_text(self, location: str) -> str:
+        """The content of a small file."""
         system, path = self._resolve(location)
         stream = system.open(path)
         try:

@@ -38,7 +38,8 @@ def fresh_folder(spark: SparkSession, purpose: str) -> str:
 def checkpoint(df: DataFrame) -> DataFrame:
     """Compute a result now and cut its lineage with a reliable checkpoint."""
     shared_folder(df.sparkSession)
-    return df.checkpoint()
+    # Renaming gives the columns new identities, so the result can be joined to the table it came from.
+    return df.toDF(*df.columns).checkpoint()
 
 
 def shared(build: Callable[[], DataFrame]) -> Callable[[], DataFrame]:

@@ -76,7 +76,8 @@ class Store:
 
     def read(self, name: str, folders: Iterable[str] | None = None) -> DataFrame:
         """The table's rows, or those in some of its past or present folders. Later commits do not affect them."""
-        columns, folders = self._entry(name)["columns"], self.folders(name) if folders is None else sorted(folders)
+        columns = self._entry(name)["columns"]
+        folders = self.folders(name) if folders is None else sorted(folders)
         if not folders:
             return self.spark.range(0).selectExpr(*[f"CAST(NULL AS {kind}) AS `{c}`" for c, kind in columns.items()])
         return self._read_files(folders, columns)
@@ -95,8 +96,9 @@ class Store:
 
     def fingerprint(self, *names: str) -> str:
         """Text that changes whenever one of the tables does."""
-        signatures = [self._files.signature(folder) for name in names for folder in self.folders(name)]
-        return hashlib.sha256("\n".join(signatures).encode()).hexdigest()
+        folders = [folder for name in names for folder in self.folders(name)]
+        facts = [(folder, self._files.modified(folder), self._files.size(folder)) for folder in folders]
+        return hashlib.sha256(json.dumps(facts).encode()).hexdigest()
 
     def new_folder(self, name: str) -> str:
         """An unused location under the root."""
@@ -131,19 +133,17 @@ class Store:
         replace: Mapping[str, Rows] | None = None,
         append: Mapping[str, Rows] | None = None,
         notes: Mapping[str, Any] | None = None,
-    ) -> dict[str, DataFrame]:
-        """Replace some tables and append to others, all or nothing. Returns the written rows, read back."""
+    ) -> None:
+        """Replace some tables and append to others, all or nothing. Appended rows may leave columns out."""
         replace, append = replace or {}, append or {}
         writes = {name: partial(self._write, name, df) for name, df in {**replace, **append}.items()}
         entries = self._concurrently(writes)
-        written = {name: self._read_files(self._located(entry), entry["columns"]) for name, entry in entries.items()}
         for name in filter(self.has, append):
             earlier, added = self._entry(name), entries[name]
             if not added["columns"].items() <= earlier["columns"].items():
                 raise ValueError(f"rows with columns {added['columns']} do not fit table {name}")
             entries[name] = {"columns": earlier["columns"], "parts": earlier["parts"] + added["parts"]}
         self._publish(entries, notes)
-        return written
 
     def commit_routed(self, df: DataFrame, route: Column, columns: Mapping[str, Iterable[str]]) -> None:
         """Replace several Parquet tables from one pass: ``route`` names each row's table, which keeps its columns."""
@@ -157,16 +157,23 @@ class Store:
         self._publish(entries)
 
     def materialize(self, results: Mapping[str, Derived], refresh: bool = False) -> list[str]:
-        """Build the results that are missing or whose inputs have changed, and return their names.
+        """Build the results that are missing, damaged or older than their inputs, and return their names.
 
         Each is committed as soon as it is written, so a stopped job keeps what it had finished.
         """
 
+        def stamp(name: str, entry: Mapping[str, Any]) -> dict[str, Any]:
+            return {"inputs": results[name].inputs, "bytes": sum(map(self._files.size, self._located(entry)))}
+
+        def is_current(name: str) -> bool:
+            entry = self._state["tables"].get(name)
+            return entry is not None and entry.get("stamp") == stamp(name, entry)
+
         def build(name: str) -> None:
-            self._publish({name: {**self._write(name, results[name].build), "inputs": results[name].inputs}})
+            entry = self._write(name, results[name].build)
+            self._publish({name: {**entry, "stamp": stamp(name, entry)}})
 
-        stored = self._state["tables"]
-        due = [name for name in results if refresh or stored.get(name, {}).get("inputs") != results[name].inputs]
+        due = [name for name in results if refresh or not is_current(name)]
         _log.info("%s: building %d results and reusing %d", self.root, len(due), len(results) - len(due))
         self._concurrently({name: partial(build, name) for name in due})
         return due
@@ -189,7 +196,8 @@ class Store:
         return [part if ":" in part else f"{self.root}/{part}" for part in entry["parts"]]
 
     def _write(self, name: str, rows: Rows) -> dict[str, Any]:
-        df, folder = rows if isinstance(rows, DataFrame) else rows(), self.new_folder(name)
+        df = rows if isinstance(rows, DataFrame) else rows()
+        folder = self.new_folder(name)
         self._write_files(df, folder)
         return {"columns": dict(df.dtypes), "parts": [folder.removeprefix(f"{self.root}/")]}
 

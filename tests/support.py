@@ -69,7 +69,9 @@ def run_sql(folder: str | Path, statement: str) -> pa.Table:
 
 
 def _coarse(value: Any) -> tuple:
-    return (value is None, float(f"{value:.7g}") if isinstance(value, float) and value == value else 0.0)
+    if value is None or math.isnan(value):
+        return str(value), 0.0
+    return "", float(f"{value:.7g}")
 
 
 def _sorted(result: pa.Table) -> list[tuple]:

@@ -59,7 +59,7 @@ def test_a_store_can_be_copied_to_a_path_with_spaces(spark, tmp_path):
     assert copy.read("a", copy.files("a")).count() == 3
 
 
-def test_results_are_rebuilt_only_when_missing_outdated_or_asked_for(spark, tmp_path):
+def test_results_are_rebuilt_only_when_missing_outdated_damaged_or_asked_for(spark, tmp_path):
     good, bad = Derived(lambda: spark.range(1), "v1"), Derived(lambda: failing(spark), "v1")
     with pytest.raises(Exception, match="stopped"):
         Store(spark, tmp_path).materialize({"a": good, "b": bad})
@@ -67,6 +67,9 @@ def test_results_are_rebuilt_only_when_missing_outdated_or_asked_for(spark, tmp_
     assert store.materialize({"a": good, "b": good}) == ["b"]
     assert store.materialize({"a": good._replace(inputs="v2"), "b": good}) == ["a"]
     assert store.materialize({"b": good}, refresh=True) == ["b"]
+    Path(urlsplit(store.files("b")[0]).path).write_bytes(b"cut off")
+    assert store.materialize({"b": good}) == ["b"]
+    assert store.materialize({"b": good}) == []
 
 
 def test_scratch_data_lies_in_the_configured_folder_and_staging_cleans_up(spark):
@@ -104,7 +107,8 @@ def test_any_text_survives_csv(spark, tmp_path):
         for number in range(5000)
     ]
     apps = table(spark, "apps", [*rows, {"ratings": -1, "scraped_at": at(1e-9 * 278), "score": 0.1 + 0.2}])
-    assert records(CsvStore(spark, tmp_path).commit(replace={"apps": apps})["apps"]) == records(apps)
+    CsvStore(spark, tmp_path).commit(replace={"apps": apps})
+    assert records(CsvStore(spark, tmp_path).read("apps")) == records(apps)
 
 
 def test_a_snapshot_dumped_by_the_database_is_readable(spark, tmp_path):
