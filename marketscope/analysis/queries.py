@@ -72,12 +72,6 @@ def big_tech_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
 # Market structure
 
 
-def store_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A first look at what was collected: the 25 most installed apps and the 25 largest genres."""
-    live = MarketData(spark, data_dir).live
-    return stack("section", {"top_apps": market.top_apps(live), "genres": market.top_genres(live)})
-
-
 def snapshot_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """The store then and now, in one row of headline figures per catalog."""
     return market.compare_snapshots(market.headline(MarketData(spark, data_dir).both))

@@ -1,3 +1,4 @@
+-- Both snapshots in the catalog schema, with NaN as null.
 SELECT 'archive' AS snapshot, app_id, title, genre, developer, developer_id, min_installs, ratings, reviews,
        nullif(score, 'NaN'::DOUBLE) AS score, nullif(price, 'NaN'::DOUBLE) AS price,
        free = 1 AS free, contains_ads = 1 AS contains_ads, ad_supported = 1 AS ad_supported,

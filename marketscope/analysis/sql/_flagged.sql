@@ -1,3 +1,4 @@
+-- The catalog with both big-tech verdicts. is_indie follows the whole-word rule.
 SELECT *, NOT word_match AND (snapshot = 'live' OR developer IS NOT NULL) AS is_indie
 FROM (
     SELECT c.*,

@@ -1,3 +1,4 @@
+-- Figures per snapshot, scope and genre.
 SELECT snapshot, scope, genre, count(*) AS app_count, median(min_installs::DOUBLE) AS median_installs,
        coalesce(sum(min_installs), 0)::BIGINT AS total_installs, avg(score) AS avg_score,
        avg(free::INTEGER) AS free_share, avg(contains_ads::INTEGER) AS ads_share,

@@ -1,3 +1,4 @@
+-- Free, popular and well rated independent apps in the simple genres.
 SELECT *, log10(min_installs + 1) * score AS clone_appeal,
        CASE WHEN genre IN ('Tools', 'Utilities', 'Personalization', 'Weather') THEN 'LOW'
             WHEN genre IN ('Productivity', 'Finance', 'Photography', 'Health & Fitness') THEN 'MEDIUM'

@@ -1,6 +1,8 @@
 SELECT coalesce(a.app_id, l.app_id) AS app_id,
-       CASE WHEN a.app_id IS NULL THEN 'live_only' WHEN l.app_id IS NULL THEN 'archive_only' ELSE 'both' END AS presence,
-       a.genre AS archive_genre, l.genre AS live_genre, a.min_installs AS archive_installs, l.min_installs AS live_installs,
+       CASE WHEN a.app_id IS NULL THEN 'live_only' WHEN l.app_id IS NULL THEN 'archive_only'
+            ELSE 'both' END AS presence,
+       a.genre AS archive_genre, l.genre AS live_genre, a.min_installs AS archive_installs,
+       l.min_installs AS live_installs,
        a.score AS archive_score, l.score AS live_score, l.min_installs - a.min_installs AS installs_change,
        CASE WHEN a.score > 0 AND l.score > 0 THEN l.score - a.score END AS score_change,
        a.genre <> l.genre AS genre_changed

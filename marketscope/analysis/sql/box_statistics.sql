@@ -3,9 +3,11 @@ WITH listed AS (
     FROM _archive
 ), measured AS (
     SELECT 'score' AS series, 'All' AS label, rated AS value FROM listed
-    UNION ALL SELECT 'score_by_iap', if(in_app_purchases, 'Has IAP', 'No IAP'), rated FROM listed WHERE in_app_purchases IS NOT NULL
+    UNION ALL SELECT 'score_by_iap', if(in_app_purchases, 'Has IAP', 'No IAP'), rated FROM listed
+        WHERE in_app_purchases IS NOT NULL
     UNION ALL SELECT 'installs_by_pricing', if(free, 'Free', 'Paid'), installs FROM listed WHERE free IS NOT NULL
-    UNION ALL SELECT 'installs_by_ads', if(ad_supported, 'Ads', 'No Ads'), installs FROM listed WHERE ad_supported IS NOT NULL
+    UNION ALL SELECT 'installs_by_ads', if(ad_supported, 'Ads', 'No Ads'), installs FROM listed
+        WHERE ad_supported IS NOT NULL
     UNION ALL SELECT 'iap_price', 'minprice', iap_min_price FROM listed WHERE in_app_purchases AND iap_min_price > 0
     UNION ALL SELECT 'iap_price', 'maxprice', iap_max_price FROM listed WHERE in_app_purchases AND iap_max_price > 0
 ), quartiles AS (

@@ -3,7 +3,8 @@ WITH judged AS (
            genre IS NOT NULL AND score > 0 AND min_installs >= 1000 AS kept
     FROM _flagged
     UNION ALL
-    SELECT snapshot, 'loose', substring_match, genre IS NOT NULL AND title IS NOT NULL AND score > 0 AND min_installs > 0
+    SELECT snapshot, 'loose', substring_match,
+           genre IS NOT NULL AND title IS NOT NULL AND score > 0 AND min_installs > 0
     FROM _flagged
 )
 SELECT snapshot, cleaning, count(*) AS input_rows, count(*) FILTER (kept) AS kept_rows,

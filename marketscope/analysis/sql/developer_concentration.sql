@@ -1,5 +1,6 @@
 WITH sorted AS (
-    SELECT *, total_installs AS installs, count(*) OVER (PARTITION BY snapshot, scope) AS n, row_number() OVER w AS place,
+    SELECT *, total_installs AS installs, count(*) OVER (PARTITION BY snapshot, scope) AS n,
+           row_number() OVER w AS place,
            sum(total_installs) OVER w AS running
     FROM _portfolios WHERE total_installs >= 0
     WINDOW w AS (PARTITION BY snapshot, scope ORDER BY total_installs, developer_id)

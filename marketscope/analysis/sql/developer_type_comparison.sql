@@ -1,5 +1,6 @@
 WITH typed AS (
-    SELECT developer, if(score > 0, score, NULL) AS rated, log10(if(min_installs >= 0, min_installs + 1, NULL)) AS installs,
+    SELECT developer, if(score > 0, score, NULL) AS rated,
+           log10(if(min_installs >= 0, min_installs + 1, NULL)) AS installs,
            CASE WHEN app_count = 1 THEN 'Single-App (1)' WHEN app_count <= 5 THEN 'Boutique (2-5)'
                 WHEN app_count <= 20 THEN 'Studio (6-20)' ELSE 'Factory (20+)' END AS developer_type
     FROM _archive JOIN _names USING (developer)

@@ -10,7 +10,8 @@ WITH genres AS (
                  (value - min(value) OVER w) / (max(value) OVER w - min(value) OVER w)) AS level
     FROM parts WINDOW w AS (PARTITION BY weight)
 ), scores AS (
-    SELECT genre, if(count(level) = 4, 100 * sum(weight * if(more_is_better, level, 1 - level) ORDER BY weight DESC), NULL)
+    SELECT genre, if(count(level) = 4, 100 * sum(weight * if(more_is_better, level, 1 - level) ORDER BY weight DESC),
+           NULL)
                       AS opportunity_score
     FROM scaled GROUP BY genre
 )

@@ -5,7 +5,8 @@ WITH genres AS (
            count(*) FILTER (score > 0) AS rated
     FROM _archive WHERE genre IS NOT NULL GROUP BY genre
 ), placed AS (
-    SELECT *, app_count >= median(app_count::DOUBLE) OVER () AS crowded, avg_installs >= median(avg_installs) OVER () AS wanted
+    SELECT *, app_count >= median(app_count::DOUBLE) OVER () AS crowded,
+           avg_installs >= median(avg_installs) OVER () AS wanted
     FROM genres
 )
 SELECT * EXCLUDE (rated, crowded, wanted), (SELECT avg(avg_score) FROM genres WHERE rated >= 100) AS benchmark_score,

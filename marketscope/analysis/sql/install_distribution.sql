@@ -8,7 +8,8 @@ SELECT snapshot, coalesce(min_installs::VARCHAR, 'missing') AS bucket, min_insta
        100 * app_count / all_apps AS pct,
        100 * (SELECT sum(app_count) FROM buckets o WHERE o.snapshot = b.snapshot AND o.min_installs >= b.min_installs)
            / all_apps AS pct_at_least,
-       coalesce(min_installs = (SELECT min_installs FROM buckets o WHERE o.snapshot = b.snapshot AND min_installs IS NOT NULL
+       coalesce(min_installs = (SELECT min_installs FROM buckets o
+           WHERE o.snapshot = b.snapshot AND min_installs IS NOT NULL
                                 ORDER BY app_count DESC, min_installs LIMIT 1), false) AS is_modal,
        coverage, sum(app_count) OVER (PARTITION BY snapshot, coverage)::BIGINT AS coverage_count
 FROM buckets b

@@ -1,6 +1,7 @@
 WITH sorted AS (
     SELECT snapshot, scope, row_number() OVER w - 1 AS i,
-           sum(total_installs) OVER w / nullif(sum(total_installs) OVER (PARTITION BY snapshot, scope), 0) AS install_share
+           sum(total_installs) OVER w
+               / nullif(sum(total_installs) OVER (PARTITION BY snapshot, scope), 0) AS install_share
     FROM _portfolios WHERE total_installs >= 0
     WINDOW w AS (PARTITION BY snapshot, scope ORDER BY total_installs, developer_id)
 ), points AS (

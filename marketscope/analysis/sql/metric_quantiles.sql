@@ -6,7 +6,8 @@ WITH measured AS (
 )
 SELECT metric, count(value) AS value_count, avg(value) AS mean, median(value) AS p50, quantile_cont(value, 0.75) AS p75,
        quantile_cont(value, 0.9) AS p90, quantile_cont(value, 0.99) AS p99,
-       100 * avg((CASE metric WHEN 'score' THEN value >= 4 WHEN 'max_iap_price' THEN value > 99.99 END)::INTEGER) AS pct_high,
+       100 * avg((CASE metric WHEN 'score' THEN value >= 4 WHEN 'max_iap_price' THEN value > 99.99 END)::INTEGER)
+           AS pct_high,
        100 * avg((value < 3)::INTEGER) FILTER (metric = 'score') AS pct_low
 FROM unnest(['score', 'reviews', 'log_reviews', 'max_iap_price']) m(metric) LEFT JOIN measured USING (metric)
 GROUP BY metric

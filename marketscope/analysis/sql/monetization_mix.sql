@@ -2,7 +2,8 @@ WITH labelled AS (
     SELECT ads_flag, genre,
            CASE WHEN NOT free THEN 'Paid Premium' WHEN ads AND in_app_purchases THEN 'Hybrid (Ads + IAP)'
                 WHEN ads THEN 'Ad-Supported Only' WHEN in_app_purchases THEN 'IAP Only' ELSE 'Purely Free' END AS model
-    FROM (SELECT *, unnest(['contains_ads', 'ad_supported']) AS ads_flag, unnest([contains_ads, ad_supported]) AS ads FROM apps)
+    FROM (SELECT *, unnest(['contains_ads', 'ad_supported']) AS ads_flag, unnest([contains_ads, ad_supported]) AS ads
+        FROM apps)
     WHERE free IS NOT NULL
 ), grid AS (
     SELECT *, unnest(['Paid Premium', 'Hybrid (Ads + IAP)', 'Ad-Supported Only', 'IAP Only', 'Purely Free']) AS model

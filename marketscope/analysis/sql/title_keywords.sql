@@ -7,7 +7,8 @@ WITH titled AS (
 ), titles AS (
     FROM proven
     UNION ALL
-    SELECT genre, title FROM titled WHERE min_installs >= 500000 AND score >= 4 AND genre NOT IN (SELECT genre FROM proven)
+    SELECT genre, title FROM titled
+    WHERE min_installs >= 500000 AND score >= 4 AND genre NOT IN (SELECT genre FROM proven)
 )
 SELECT genre, row_number() OVER (PARTITION BY genre ORDER BY count(*) DESC, word)::INTEGER AS rank, word,
        count(*) AS word_count

@@ -9,11 +9,13 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from marketscope.ingest.queries import collection_status
 from marketscope.operators.profiling import row_counts
-from marketscope.plans import collection, dashboards, estimates, exchange, exploration, report, research
+from marketscope.plans import collection, dashboards, estimates, exchange, exploration, overview, report, research
 from marketscope.registry import QUERIES
 from marketscope.session import get_session
 from marketscope.sources.database import Database
+from marketscope.sources.schemas import COLLECTED
 from marketscope.sources.snapshot_csv import CsvStore
 from marketscope.sources.store import Store
 from marketscope.streaming import details, discovery, snapshot
@@ -73,8 +75,9 @@ def _show(df: DataFrame, rows: int = 100) -> None:
 
 
 def _run_job(job: Callable, spark: SparkSession, args: argparse.Namespace) -> None:
+    """Run a job and report the row counts of its output folder."""
     store = job(spark, args.input, args.output, **_chosen(job, args))
-    _show(row_counts(store.read_all(store.written())))
+    _show(row_counts(store.read_all({*store.written(), *filter(store.has, COLLECTED)})))
 
 
 def _run_stream(job: Callable, spark: SparkSession, args: argparse.Namespace) -> None:
@@ -92,13 +95,20 @@ def _run_query(spark: SparkSession, args: argparse.Namespace) -> None:
     _show(result, args.rows)
 
 
-def _show_queries(names: Sequence[str], spark: SparkSession, args: argparse.Namespace) -> None:
-    for name in names:
-        _show(QUERIES[name](spark, args.input))
+def _show_status(spark: SparkSession, args: argparse.Namespace) -> None:
+    _show(collection_status(spark, args.input))
+
+
+def _show_summary(spark: SparkSession, args: argparse.Namespace) -> None:
+    for title, section in overview.summary_sections(spark, args.input).items():
+        print(title)
+        _show(section)
 
 
 def _show_table(spark: SparkSession, args: argparse.Namespace) -> None:
-    store = Store(spark, args.input)
+    store = (CsvStore if args.csv else Store)(spark, args.input)
+    if not store.has(args.table):
+        raise SystemExit(f"{args.input} has no table {args.table}; it has: {', '.join(store.written())}")
     logs = {log.name: log for log in (*discovery.CHANGE_LOGS, *details.CHANGE_LOGS)}
     print("\n".join(store.folders(args.table)))
     _show(logs[args.table].read(store) if args.table in logs else store.read(args.table), args.rows)
@@ -143,18 +153,17 @@ def build_parser() -> argparse.ArgumentParser:
             command.add_argument("--interval", help="keep running, with a batch this often, such as '5 minutes'")
             command.add_argument("--files-per-batch", type=int, help="most files to take into one batch")
 
-    add("status", "Show table sizes and statuses.", partial(_show_queries, ["collection_status"]), "input")
-    overview = partial(_show_queries, ["collection_status", "store_summary"])
-    add("summary", "Show table sizes, statuses, the top apps and the largest genres.", overview, "input")
+    add("status", "Show table sizes and statuses.", _show_status, "input")
+    add("summary", "Show table sizes, statuses, the top apps and the largest genres.", _show_summary, "input")
     commands.add_parser("queries", help="List the ready queries.")
 
     query = add("query", "Run one of the ready queries, and store its result if asked.", _run_query, "input")
     query.add_argument("name", choices=sorted(QUERIES), metavar="name")
     query.add_argument("--output", metavar="FOLDER")
-    query.add_argument("--csv", action="store_true", help="store the result as CSV, for a spreadsheet")
     show = add("show", "Show where a stored table lies, and its first rows.", _show_table, "input")
     show.add_argument("table")
     for command in (query, show):
+        command.add_argument("--csv", action="store_true", help="the stored table is CSV, as for a spreadsheet")
         command.add_argument("--rows", type=int, default=30, help="rows to print")
 
     sync = add("database", "Pull the collector's database into a store, or push changes back.", _sync_database, "store")

@@ -32,7 +32,7 @@ def crawl_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def extract_sightings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which app stood at which rank in every landed chart and search."""
-    return sightings(distinct_fetches(Store(spark, data_dir).read("discovery_fetches")))
+    return sightings(distinct_fetches(Store(spark, data_dir).read_spread("discovery_fetches")))
 
 
 def extraction_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,7 +42,8 @@ def extraction_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def baseline_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each landed baseline would do to its app: fail, skip it for too few installs, or save it."""
-    triaged = details.triage_baselines(Store(spark, data_dir).read("detail_payloads"), columns=["min_installs"])
+    payloads = Store(spark, data_dir).read_spread("detail_payloads")
+    triaged = details.triage_baselines(payloads, columns=["min_installs"])
     return triaged.select("fetch_id", "app_id", *details.OUTCOME).distinct()
 
 

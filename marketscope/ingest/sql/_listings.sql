@@ -1,3 +1,4 @@
+-- Good detail fetches as listings. requested is the app that the fetch asked for.
 SELECT fetch_id, country, fetched_at, baseline_id, p.app_id AS requested,
        doc ->> 'appId' AS app_id,
        doc ->> 'title' AS title,
@@ -5,7 +6,8 @@ SELECT fetch_id, country, fetched_at, baseline_id, p.app_id AS requested,
        doc ->> 'summary' AS summary,
        doc ->> 'installs' AS installs,
        try_cast((doc -> 'minInstalls')::VARCHAR AS BIGINT) AS min_installs,
-       try_cast((doc -> if(json_exists(doc, 'maxInstalls'), 'maxInstalls', 'realInstalls'))::VARCHAR AS BIGINT) AS max_installs,
+       try_cast((doc -> if(json_exists(doc, 'maxInstalls'), 'maxInstalls', 'realInstalls'))::VARCHAR AS BIGINT)
+           AS max_installs,
        try_cast((doc -> 'score')::VARCHAR AS DOUBLE) AS score,
        try_cast((doc -> 'ratings')::VARCHAR AS BIGINT) AS ratings,
        try_cast((doc -> 'reviews')::VARCHAR AS BIGINT) AS reviews,

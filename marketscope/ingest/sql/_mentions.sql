@@ -1,3 +1,4 @@
+-- Every mention of a keyword in a market's list, with its place there.
 WITH varied AS (
     SELECT country, unnest(words) AS word, generate_subscripts(words, 1) AS variant
     FROM (SELECT country, coalesce(modifiers, ['free']) AS words FROM markets)

@@ -1,3 +1,4 @@
+-- The earliest sighting of each signal that is not stored yet.
 SELECT * FROM (
     SELECT concat(app_id, '|', source, '|', country, '|', category, '|', keyword, '|', collection, '|', chart_rank)
                AS signal_key,

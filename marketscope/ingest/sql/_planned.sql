@@ -1,3 +1,4 @@
+-- All planned chart and search tasks.
 SELECT DISTINCT concat(source, '|', country, '|', category, '|', keyword, '|', collection) AS task_key, *
 FROM (
     SELECT 'chart_page' AS source, m.country, term AS category, NULL::VARCHAR AS keyword,

@@ -1,3 +1,4 @@
+-- One row per app and rank in each fetch.
 WITH lists AS (
     SELECT fetch_id, source, CASE source
         WHEN 'search' THEN app_ids[:50]

@@ -1,3 +1,4 @@
+-- The app table after those visits, marking new and touched apps.
 WITH saved AS (
     SELECT *, false AS is_new FROM apps
     UNION ALL BY NAME

@@ -9,7 +9,8 @@ WITH found AS (
 )
 SELECT source, country, sum(signals)::BIGINT AS signal_count, count(*) AS discovered_apps,
        count(*) FILTER (alone) AS exclusive_apps, count(*) FILTER (status = 'pending') AS pending_apps,
-       count(*) FILTER (status = 'failed') AS failed_apps, count(*) FILTER (status = 'skipped_low_installs') AS skipped_apps,
+       count(*) FILTER (status = 'failed') AS failed_apps,
+       count(*) FILTER (status = 'skipped_low_installs') AS skipped_apps,
        count(*) FILTER (status = 'done') AS done_apps, count(*) FILTER (saved) AS saved_apps,
        count(*) FILTER (has_stats) AS local_stats_apps
 FROM progress GROUP BY source, country

@@ -26,7 +26,7 @@ SAVED_VISITS = "saved_visits"
 def _open(spark: SparkSession, input_dir: str, output_dir: str, landed: str) -> tuple[Store, DataFrame]:
     """The output store, ready for a run, and the input's table of landed fetches."""
     source, store = Store(spark, input_dir), Store(spark, output_dir)
-    fetches = source.read(landed)  # Fails on a mistyped folder before the output is started from it.
+    fetches = source.read_spread(landed)  # Fails on a mistyped folder before the output is started from it.
     store.start_from(source, create=COLLECTED)
     return store, fetches
 

@@ -1,6 +1,6 @@
 """The jobs as ready queries over a data folder.
 
-Each runs its job into a fresh folder under ``spark.checkpoint.dir`` and returns the main result as it was stored.
+A job that writes is run into a fresh folder under ``spark.checkpoint.dir``, and its main result is read back.
 The data folder stays untouched, which makes these a safe way to see what a job would do.
 """
 
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from marketscope.ingest.details import COUNTRY_STATS_KEY
 from marketscope.operators.joins import stack
 from marketscope.operators.profiling import row_counts
-from marketscope.plans import collection, dashboards, estimates, exchange, exploration, report, research
+from marketscope.plans import collection, dashboards, estimates, exchange, exploration, overview, report, research
 from marketscope.sources.schemas import ARCHIVE_APPS, MARKET_FIGURES, TASK_FIELDS
 from marketscope.sources.scratch import fresh_folder
 from marketscope.sources.store import Store
@@ -80,6 +80,12 @@ def refresh_genre_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return stats.select("genre", *counts, "median_installs", "total_installs", "avg_score", "cr3_share")
 
 
+def store_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The two lists of the quick summary: the 25 most installed apps and the 25 largest genres."""
+    sections = overview.summary_sections(spark, data_dir)
+    return stack("section", {name: sections[name] for name in ("top_apps", "genres")})
+
+
 def store_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many rows of the collected tables break each consistency rule."""
     return _trial(collection.run_audit, spark, data_dir).read("audit_summary")

@@ -17,7 +17,8 @@ WITH figures AS (
     SELECT 'pricing', if(free, 'Free', 'Paid'), count(*) FROM apps WHERE free IS NOT NULL GROUP BY free
     UNION ALL
     SELECT 'installs', label, count(app_id)
-    FROM (VALUES ('<1K', 0, 1e3), ('1K–10K', 1e3, 1e4), ('10K–100K', 1e4, 1e5), ('100K–1M', 1e5, 1e6), ('1M–10M', 1e6, 1e7),
+    FROM (VALUES ('<1K', 0, 1e3), ('1K–10K', 1e3, 1e4), ('10K–100K', 1e4, 1e5), ('100K–1M', 1e5, 1e6),
+                 ('1M–10M', 1e6, 1e7),
                  ('10M–100M', 1e7, 1e8), ('100M+', 1e8, 1e99)) r(label, low, high)
     LEFT JOIN apps ON min_installs >= low AND min_installs < high GROUP BY label
     UNION ALL

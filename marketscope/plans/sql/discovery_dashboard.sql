@@ -10,4 +10,5 @@ SELECT 'kpi' AS panel, name AS label, value FROM (UNPIVOT figures ON COLUMNS(*))
 UNION ALL
 SELECT panel, label, value FROM frequent WHERE panel = 'source' OR rank <= if(panel = 'keyword', 30, 20)
 UNION ALL
-SELECT 'top_keyword', coalesce(max(label), 'N/A'), coalesce(max(value), 0) FROM frequent WHERE panel = 'keyword' AND rank = 1
+SELECT 'top_keyword', coalesce(max(label), 'N/A'), coalesce(max(value), 0) FROM frequent
+WHERE panel = 'keyword' AND rank = 1

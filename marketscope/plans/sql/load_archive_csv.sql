@@ -11,7 +11,8 @@ WITH split AS (
            if(outcome = 'loaded', fields, NULL) AS f
     FROM split
 ), numbered AS (
-    SELECT *, [if(regexp_full_match(field, ' *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)? *') AND isfinite(try_cast(field AS DOUBLE)),
+    SELECT *, [if(regexp_full_match(field, ' *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)? *')
+        AND isfinite(try_cast(field AS DOUBLE)),
                   try_cast(field AS DOUBLE), NULL) FOR field IN f] AS n
     FROM judged
 )

@@ -101,12 +101,17 @@ def _read_layout(spark: SparkSession, header: str, files: list[str], multi_line:
         columnNameOfCorruptRecord="broken_text",
     )
     as_written = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
-    return records.select(
+    # The parser keeps the text only of records it finds broken. One without an id has to be put together again.
+    without_id = F.when(F.col(slots[names.index(HEADER[0])]).isNull(), F.to_csv(F.struct(*slots), as_written))
+    split = records.select(
         F.col("_metadata.file_path").alias("file"),
-        F.coalesce("broken_text", F.to_csv(F.struct(*slots), as_written)).alias("csv_text"),
+        F.coalesce("broken_text", without_id).alias("csv_text"),
         F.array(*[slots[names.index(name)] if name in names else F.lit("") for name in HEADER]).alias("fields"),
         F.when(F.col("broken_text").isNotNull(), "wrong field count").alias("flaw"),
     )
+    # Only the splitting is tied to one task per file. Converting costs more and can use every core.
+    cores = spark.sparkContext.defaultParallelism
+    return split.repartition(cores) if multi_line and len(files) < cores else split
 
 
 def _typed(records: DataFrame) -> DataFrame:

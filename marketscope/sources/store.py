@@ -33,6 +33,8 @@ from marketscope.sources.schemas import TABLES, ddl
 _log = logging.getLogger(__name__)
 
 _CONCURRENT_WRITES = 8
+_SMALLEST_TASK_BYTES = 128 * 1024
+_ROW_GROUP_BYTES = 128 * 1024 * 1024
 _Result = TypeVar("_Result")
 # Rows to write. Given as a function, they are also built alongside the other writes.
 Rows = DataFrame | Callable[[], DataFrame]
@@ -82,6 +84,20 @@ class Store:
             return self.spark.range(0).selectExpr(*[f"CAST(NULL AS {kind}) AS `{c}`" for c, kind in columns.items()])
         return self._read_files(folders, columns)
 
+    def read_spread(self, name: str) -> DataFrame:
+        """``read``, for work that costs far more per row than a shuffle does.
+
+        A modest table in a few files would keep only a few cores busy, so it is dealt out to more. A large one is
+        left as it is.
+        """
+        rows, cores = self.read(name), self.spark.sparkContext.defaultParallelism
+        files = len(rows.inputFiles())
+        if files >= cores:
+            return rows
+        size = sum(map(self._files.size, self.folders(name)))
+        tasks = min(cores, size // _SMALLEST_TASK_BYTES)
+        return rows.repartition(tasks) if files < tasks and size < cores * _ROW_GROUP_BYTES else rows
+
     def read_all(self, names: Iterable[str]) -> dict[str, DataFrame]:
         """Several tables by name."""
         return {name: self.read(name) for name in names}

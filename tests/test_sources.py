@@ -15,7 +15,7 @@ from marketscope.sources import archive_csv, scratch
 from marketscope.sources.schemas import TABLES
 from marketscope.sources.snapshot_csv import SNAPSHOT_TABLES, CsvStore
 from marketscope.sources.store import Derived, Store
-from tests.support import assert_same, at, land, records, run_sql, table
+from tests.support import assert_same, at, land, records, run_sql, sample_data, table
 
 
 def failing(spark):
@@ -72,6 +72,14 @@ def test_results_are_rebuilt_only_when_missing_outdated_damaged_or_asked_for(spa
     assert store.materialize({"b": good}) == []
 
 
+def test_only_a_sizeable_table_in_few_files_is_spread(spark, data_dirs):
+    def tasks(folder: str, name: str) -> int:
+        return Store(spark, folder).read_spread(name).select(F.spark_partition_id()).distinct().count()
+
+    assert tasks(sample_data("sf0.1"), "archive_apps") >= min(spark.sparkContext.defaultParallelism, 8)
+    assert tasks(data_dirs["sample"], "markets") == 1
+
+
 def test_scratch_data_lies_in_the_configured_folder_and_staging_cleans_up(spark):
     assert spark.conf.get("spark.checkpoint.dir") in scratch.shared_folder(spark)
     with scratch.staging(spark) as stage:
