@@ -114,6 +114,11 @@ def _show_table(spark: SparkSession, args: argparse.Namespace) -> None:
     _show(logs[args.table].read(store) if args.table in logs else store.read(args.table), args.rows)
 
 
+def _list_superseded(spark: SparkSession, args: argparse.Namespace) -> None:
+    for folder in Store(spark, args.input).superseded():
+        print(folder)
+
+
 def _sync_database(spark: SparkSession, args: argparse.Namespace) -> None:
     login = {"user": args.user, "password": os.environ.get(PASSWORD_VARIABLE)}
     database = Database(spark, args.url, {key: value for key, value in login.items() if value}, args.connections)
@@ -155,6 +160,7 @@ def build_parser() -> argparse.ArgumentParser:
 
     add("status", "Show table sizes and statuses.", _show_status, "input")
     add("summary", "Show table sizes, statuses, the top apps and the largest genres.", _show_summary, "input")
+    add("superseded", "List the subfolders of an output folder that are no longer used.", _list_superseded, "input")
     commands.add_parser("queries", help="List the ready queries.")
 
     query = add("query", "Run one of the ready queries, and store its result if asked.", _run_query, "input")

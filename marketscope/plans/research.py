@@ -1,9 +1,11 @@
 """Three ways to choose what to build: an original app, a better version of a weak one, or a copy of a proven one."""
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from marketscope.analysis import big_tech, opportunity, screens
-from marketscope.analysis.catalog import loose_clean, strict_clean
+from marketscope.analysis.catalog import ARCHIVE_DATE, loose_clean, strict_clean
 from marketscope.analysis.inputs import MarketData
 from marketscope.operators.joins import stack
 from marketscope.sources.scratch import shared
@@ -23,34 +25,42 @@ def _by_genre(**screened: DataFrame) -> DataFrame:
     return screens.screens_by_genre(stack("screen", screened))
 
 
-def run_original_ideas(spark: SparkSession, input_dir: str, output_dir: str) -> Store:
-    """Recommend genres for an original app, and store each of the signals behind the recommendation."""
+def run_original_ideas(spark: SparkSession, input_dir: str, output_dir: str, *, min_apps: int = 200) -> Store:
+    """Recommend genres for an original app, and store each of the signals behind the recommendation.
+
+    A genre is a candidate if the archive has ``min_apps`` established independent apps in it.
+    """
     data, store = MarketData(spark, input_dir), Store(spark, output_dir)
     # Every signal follows from these two tables of genres, so each catalog is scanned once for all of them.
     archive = shared(lambda: opportunity.score_profile(data.established_indies(data.archive)))
     live = shared(lambda: opportunity.genre_demand(data.established_indies(data.live)))
-    quality = shared(lambda: opportunity.underserved_genres(archive()))
+    quality = shared(lambda: opportunity.underserved_genres(archive(), min_apps))
     store.commit(
         replace={
             **_cleaning_tables(data, strict_clean()),
             "genre_quality": quality,
             "underserved_genres": lambda: quality().where("underserved"),
             "niche_genres": lambda: quality().where("niche_rank <= 20"),
-            "growing_genres": lambda: opportunity.growing_genres(archive(), live()),
+            "growing_genres": lambda: opportunity.growing_genres(archive(), live(), min_apps),
             "no_clear_winner_genres": lambda: opportunity.no_clear_winner(archive()),
-            "recommendation": lambda: opportunity.build_recommendation(archive(), live()),
+            "recommendation": lambda: opportunity.build_recommendation(archive(), live(), min_apps),
         }
     )
     return store
 
 
-def run_clone_improve(spark: SparkSession, input_dir: str, output_dir: str) -> Store:
-    """Shortlist popular apps that are poorly rated or abandoned, and store where such apps cluster."""
+def run_clone_improve(
+    spark: SparkSession, input_dir: str, output_dir: str, *, as_of: str = ARCHIVE_DATE.isoformat()
+) -> Store:
+    """Shortlist popular apps that are poorly rated or abandoned, and store where such apps cluster.
+
+    Time without an update is counted up to ``as_of``, which should be the day on which the archive was taken.
+    """
     data, store = MarketData(spark, input_dir), Store(spark, output_dir)
     flagged = data.flagged_by_substring(data.archive)
     # Both screens keep a small part of the archive, so everything after them is cheap.
     poor = shared(lambda: screens.poorly_rated_apps(flagged))
-    abandoned = shared(lambda: screens.abandoned_apps(flagged))
+    abandoned = shared(lambda: screens.abandoned_apps(flagged, date.fromisoformat(as_of)))
     store.commit(
         replace={
             **_cleaning_tables(data, loose_clean()),

@@ -115,7 +115,7 @@ def _read_layout(spark: SparkSession, header: str, files: list[str], multi_line:
 
 
 def _typed(records: DataFrame) -> DataFrame:
-    """Judge records by their ``fields`` and ``flaw``, and convert the fields of the sound ones."""
+    """Sort records out by their ``fields`` and ``flaw``, and convert the fields of the sound ones."""
     origin = [name for name in records.columns if name not in ("csv_text", "fields", "flaw")]
     app_id = F.get("fields", 0)
     is_header = is_true(app_id == HEADER[0])

@@ -43,11 +43,11 @@ class Files:
         system, path = self._resolve(location)
         return system.getContentSummary(path).getLength() if system.exists(path) else 0
 
-    def last_match(self, pattern: str) -> str | None:
-        """The last location in name order that matches a glob."""
+    def matches(self, pattern: str, last: int | None = None) -> list[str]:
+        """The locations that match a glob, in name order; all of them or only the ``last`` few."""
         system, path = self._resolve(pattern)
-        matches = system.globStatus(path)
-        return matches[len(matches) - 1].getPath().toString() if matches else None
+        found = system.globStatus(path) or []
+        return [found[index].getPath().toString() for index in range(len(found))[-last if last else 0 :]]
 
     def remove(self, location: str) -> None:
         """Remove a folder that the caller itself has just made."""

@@ -10,8 +10,7 @@ file exists readers see the earlier state, which makes a restart safe even when
     <root>/<table>/<write id>/      data written by a job
     <root>/_commits/00000007.json   the current folders and schema of each written table
 
-Nothing is ever deleted here. Folders that the latest commit does not list can be expired by the storage's own
-retention rules. A store takes one writing job at a time.
+Nothing is ever deleted here; ``superseded`` lists what can be. A store takes one writing job at a time.
 """
 
 import hashlib
@@ -57,8 +56,9 @@ class Store:
         self._files = Files(spark)
         self.root = self._files.absolute(str(root))
         self._lock = threading.Lock()
-        latest = self._files.last_match(f"{self.root}/_commits/*.json")
-        self._state = json.loads(self._files.read_text(latest)) if latest else {"version": 0, "tables": {}, "notes": {}}
+        self._state = {"version": 0, "tables": {}, "notes": {}}
+        for latest in self._files.matches(f"{self.root}/_commits/*.json", last=1):
+            self._state = json.loads(self._files.read_text(latest))
 
     def has(self, name: str) -> bool:
         """Whether the table was committed or delivered."""
@@ -120,6 +120,12 @@ class Store:
         """An unused location under the root."""
         return f"{self.root}/{name}/{uuid.uuid4().hex}"
 
+    def superseded(self) -> list[str]:
+        """Written folders that the latest commit does not use. They can go once no job or other store reads them."""
+        in_use = json.dumps(self._state)
+        written = self._files.matches(f"{self.root}/[^_]*/{'[0-9a-f]' * 32}")
+        return [folder for folder in written if folder.rpartition("/")[2] not in in_use]
+
     def start_from(self, source: "Store", create: Iterable[str] = ()) -> None:
         """Take over the source's known tables that are missing here, by location and without copying them.
 

@@ -1,4 +1,4 @@
-"""The library has to work in any session it is given, not only in one with the recommended settings."""
+"""The library has to work in any session it is given, and carry on when that session loses an executor."""
 
 import pytest
 
@@ -12,3 +12,14 @@ from tests.support import assert_same, run_sql
 def test_results_are_the_same_without_ansi_mode_and_adaptive_execution(spark, data_dirs, settings, name):
     settings({"spark.sql.ansi.enabled": False, "spark.sql.adaptive.enabled": False})
     assert_same(QUERIES[name](spark, data_dirs["awkward"]), run_sql(data_dirs["awkward"], specifications()[name]))
+
+
+@pytest.mark.usefixtures("spread_out")
+@pytest.mark.parametrize("name", ["clone_candidates", "search_keyword_plan", "lorenz_curves"])
+def test_results_survive_the_loss_of_everything_that_executors_hold(spark, data_dirs, name):
+    result = QUERIES[name](spark, data_dirs["awkward"])
+    result.collect()
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    assert spark.sparkContext._jsc.getPersistentRDDs().isEmpty(), "no step may keep its only copy on executors"
+    assert_same(result, run_sql(data_dirs["awkward"], specifications()[name]))

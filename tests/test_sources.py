@@ -1,7 +1,10 @@
 """The store, the shared scratch folder and the CSV formats."""
 
+import csv
+import io
 import random
 import shutil
+from decimal import Decimal, InvalidOperation
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlsplit
@@ -12,7 +15,7 @@ from pyspark.sql import functions as F
 from marketscope.analysis import queries
 from marketscope.plans import exchange
 from marketscope.sources import archive_csv, scratch
-from marketscope.sources.schemas import TABLES
+from marketscope.sources.schemas import ARCHIVE_APPS, TABLES
 from marketscope.sources.snapshot_csv import SNAPSHOT_TABLES, CsvStore
 from marketscope.sources.store import Derived, Store
 from tests.support import assert_same, at, land, records, run_sql, sample_data, table
@@ -40,6 +43,15 @@ def test_a_reader_keeps_its_rows_while_the_table_is_replaced_and_appended(spark,
     assert (records(earlier), records(store.read("a"))) == ([(0,), (1,)], [(0,), (10,), (11,)])
 
 
+def test_superseded_folders_are_those_that_no_table_or_note_uses(spark, tmp_path):
+    store = Store(spark, tmp_path)
+    store.commit(replace={"a": spark.range(1), "b": spark.range(1), "c": spark.range(1)})
+    replaced, remembered = store.folders("a"), store.folders("b")
+    store.commit({"a": spark.range(2), "b": spark.range(2)}, {"c": spark.range(2)}, {"earlier": remembered})
+    store.commit_routed(spark.range(1), F.lit("d"), {"d": ["id"]})
+    assert store.superseded() == replaced
+
+
 def test_a_store_refuses_a_second_writer_a_misfit_and_an_unknown_name(spark, tmp_path):
     first, second = Store(spark, tmp_path), Store(spark, tmp_path)
     first.commit(replace={"a": spark.range(1)})
@@ -127,6 +139,32 @@ def test_a_snapshot_dumped_by_the_database_is_readable(spark, tmp_path):
     assert records(CsvStore(spark, tmp_path).read("app_country_stats")) == [expected]
 
 
+def test_records_are_read_as_by_pythons_own_csv_and_decimal_parsers(spark):
+    # Made-up titles and numbers, deliberately built from troublesome characters.
+    dice, written = random.Random(9), []
+    for _ in range(3000):
+        title = "".join(dice.choices(['"', ",", "\\", "\r", "\n", " ", "a", "🌱"], k=dice.randrange(6)))
+        number = "".join(dice.choices("0000111999.e-+ ", k=dice.choice([1, 2, 3, 4, 5, 20])))
+        written.append(dict.fromkeys(ARCHIVE_APPS, "") | {"app_id": "a.b", "title": title, "ratings": number})
+
+    def line(fields: dict[str, str]) -> str:
+        text = io.StringIO()
+        csv.writer(text).writerow(fields.values())
+        return text.getvalue().removesuffix("\r\n")
+
+    def whole(text: str) -> int | None:
+        try:
+            value = Decimal(text)
+        except InvalidOperation:
+            return None
+        return int(value) if -(2**63) <= value < 2**63 and value == value.to_integral_value() else None
+
+    rows = [{"record_id": number, "csv_text": line(fields)} for number, fields in enumerate(written)]
+    parsed = archive_csv.parse_records(table(spark, "archive_records", rows))
+    expected = [(number, fields["title"] or None, whole(fields["ratings"])) for number, fields in enumerate(written)]
+    assert records(parsed.where("outcome = 'loaded'"), "record_id", "title", "ratings") == expected
+
+
 def test_rejected_records_keep_their_text_and_a_reason(spark, tmp_path):
     # Made-up records, deliberately corrupted.
     rest = "," * 26
