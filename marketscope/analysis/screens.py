@@ -31,6 +31,12 @@ KEYWORD_GENRES = ("Tools", "Productivity", "Finance", "Health & Fitness", "Photo
 STOP_WORDS = ("best", "easy", "free", "from", "lite", "with", "your")
 # How many genres the summary of each screen shows; the others show all.
 SUMMARY_GENRES = {"clone": 15, "stale": 12}
+# Listings whose figures do not fit together, as SQL conditions on the catalog.
+OUTLIER_RULES = {
+    "viral_but_poor": "min_installs >= 1000000 AND score > 0 AND score < 3.5",
+    "inflated_rating": "score >= 4.9 AND ratings <= 50",
+    "overpriced": "marked_paid AND price > 20 AND min_installs < 1000",
+}
 
 # The columns that describe an app in a list. Ties are broken by them in this order.
 _APP = ("app_id", "title", "developer", "genre", "min_installs", "score")
@@ -103,7 +109,7 @@ def improvement_shortlist(
     """The best poorly rated apps followed by the best abandoned ones, each title once, with the reason."""
 
     def best(apps: DataFrame, score: str, places: int, number: int, reason: str) -> DataFrame:
-        ranked = top_k(apps.drop("rank"), largest_first(score, "app_id", "title", "genre", "score", "reviews"), places)
+        ranked = top_k(apps, largest_first(score, "app_id", "title", "genre", "score", "reviews"), places)
         slot = F.struct(F.lit(number).alias("list"), "rank").alias("slot")
         return ranked.select(*_APP, "reviews", F.lit(reason).alias("reason"), slot).drop("developer")
 
@@ -124,6 +130,11 @@ def _summary(apps: DataFrame, *keys: str, **more: Column) -> DataFrame:
     return apps.groupBy(*keys).agg(*[figure.alias(name) for name, figure in figures.items()])
 
 
+def genre_summary(apps: DataFrame) -> DataFrame:
+    """Count, mean installs and mean score of one screen's apps in each genre."""
+    return _summary(apps, "genre")
+
+
 def effort_summary(proven: DataFrame) -> DataFrame:
     """Count, mean installs and mean score of the ``proven_apps`` at each effort level; nulls for an empty level."""
     return fill_grid(_summary(proven, "effort"), [{"effort": level} for level in EFFORT_GENRES], ["effort"])
@@ -144,8 +155,7 @@ def all_screens(flagged: DataFrame, as_of: date = ARCHIVE_DATE) -> DataFrame:
 def screens_by_genre(screened: DataFrame) -> DataFrame:
     """The genres in which the apps of each ``screen`` cluster. Abandoned apps also get their mean months stale."""
     screen = F.col("screen")
-    months = F.col("months_stale") if "months_stale" in screened.columns else F.lit(None).cast("double")
-    genres = _summary(screened, "screen", "genre", avg_months=F.avg(F.when(screen == "stale", months)))
+    genres = _summary(screened, "screen", "genre", avg_months=F.avg(F.when(screen == "stale", F.col("months_stale"))))
     ranked = genres.withColumn("rank", place(largest_first("app_count", "genre"), ["screen"]))
     for name, shown in SUMMARY_GENRES.items():
         ranked = ranked.where((screen != name) | (F.col("rank") <= shown))
@@ -223,11 +233,7 @@ def sample_apps(catalog: DataFrame, size: int = 10_000, seed: int = 42, min_inst
     return repeatable_sample(eligible.select("app_id", "title", "genre", "min_installs", "score"), size, seed)
 
 
-def outliers(catalog: DataFrame) -> DataFrame:
+def outliers(catalog: DataFrame, rules: Mapping[str, str] = OUTLIER_RULES) -> DataFrame:
     """Viral but poor, suspiciously perfect and overpriced apps, once per rule that they meet."""
-    rules = {
-        "viral_but_poor": F.expr("min_installs >= 1000000 AND score > 0 AND score < 3.5"),
-        "inflated_rating": F.expr("score >= 4.9 AND ratings <= 50"),
-        "overpriced": F.expr("marked_paid AND price > 20 AND min_installs < 1000"),
-    }
-    return _with_rules_met(catalog, "rule", rules).select("rule", *_APP, "ratings", "reviews", "price")
+    conditions = {name: F.expr(condition) for name, condition in rules.items()}
+    return _with_rules_met(catalog, "rule", conditions).select("rule", *_APP, "ratings", "reviews", "price")

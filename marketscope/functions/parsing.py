@@ -35,7 +35,7 @@ def parse_integer(text: str, data_type: str = "bigint") -> str:
     any_notation = rf"""CASE
         WHEN written NOT RLIKE r'{_NUMBER}' THEN NULL
         WHEN written NOT RLIKE r'\A[^eE]*[1-9]' THEN 0
-        WHEN {significant} <= {before_point} + {exponent}
+        WHEN {before_point} + {exponent} - {significant} BETWEEN 0 AND 18
             THEN try_cast(try_cast(written AS decimal(38, 0)) AS {data_type})
     END"""
     return rf"if({text} RLIKE r'\A\d+\z', try_cast({text} AS {data_type}), {bind('written', text, any_notation)})"

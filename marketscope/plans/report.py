@@ -5,6 +5,7 @@ new live snapshot does not cost another pass over the archive, and a stopped run
 """
 
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -41,6 +42,8 @@ BASE_TABLES = (
     "live_country_stats",
     "live_opportunity",
 )
+# The headline figures that the evolution section sets side by side.
+_COMPARED_FIGURES = ("pct_free", "pct_paid", "pct_ads", "pct_iap", "avg_score", "rated_avg_score")
 
 
 def _snapshot_tables(snapshot: str, flagged: DataFrame) -> _Builders:
@@ -48,6 +51,7 @@ def _snapshot_tables(snapshot: str, flagged: DataFrame) -> _Builders:
     genres = shared(lambda: market.scoped_genre_stats(flagged))
     accounts = shared(lambda: developers.portfolios(flagged))
     return {
+        f"{snapshot}_headline": lambda: market.headline(flagged, [snapshot]),
         f"{snapshot}_genre_stats": lambda: genres().where("scope = 'all'"),
         f"{snapshot}_developer_portfolio": lambda: accounts().where("scope = 'all'"),
         f"{snapshot}_big_tech_share": lambda: big_tech.share_by_genre(flagged),
@@ -60,7 +64,6 @@ def _archive_tables(data: MarketData) -> _Builders:
     archive = data.archive
     return {
         **_snapshot_tables("archive", data.flagged(archive)),
-        "archive_headline": lambda: market.headline(archive, ["archive"]),
         "archive_score_histogram": lambda: ratings.score_histogram(archive),
         "archive_release_trend": lambda: timeline.release_trend(archive),
         "archive_paid_prices": lambda: monetization.paid_prices(archive.where("marked_paid")),
@@ -69,55 +72,69 @@ def _archive_tables(data: MarketData) -> _Builders:
 
 def _live_tables(data: MarketData) -> _Builders:
     flagged = data.flagged(data.live)
-    return {**_snapshot_tables("live", flagged), "live_apps": lambda: flagged}
+    tables = _snapshot_tables("live", flagged)
+    return {
+        **tables,
+        "live_apps": lambda: flagged,
+        "live_opportunity": lambda: opportunity.rank_genres(tables["live_genre_stats_indie"]()),
+    }
 
 
 def _section_tables(store: Store, markets: DataFrame) -> _Builders:
-    """What the sections show, named ``<section>_<table>``. Nothing here reads the archive itself."""
+    """The headline figures, and each section's tables as ``<section>_<table>``. All come from base tables."""
     read, live = store.read, store.read("live_apps")
 
-    def of_both(name: str) -> DataFrame:
-        return read(f"archive_{name}").unionByName(read(f"live_{name}"))
+    def of_both(*names: str) -> DataFrame:
+        return reduce(DataFrame.unionByName, [read(f"{snapshot}_{name}") for snapshot in SNAPSHOTS for name in names])
 
     def with_live(name: str, compute: Callable[[DataFrame], DataFrame]) -> DataFrame:
         return read(f"archive_{name}").unionByName(compute(live))
 
-    genres = of_both("genre_stats").unionByName(of_both("genre_stats_indie"))
-    accounts = of_both("developer_portfolio").unionByName(of_both("developer_portfolio_indie"))
+    accounts = of_both("developer_portfolio", "developer_portfolio_indie")
     installs = shared(lambda: developers.install_counts(accounts))
-    return {
-        "headline": lambda: market.compare_snapshots(with_live("headline", lambda df: market.headline(df, ["live"]))),
-        "market_largest_genres": lambda: market.most_crowded(of_both("genre_stats")),
-        "market_big_tech_genres": lambda: read("archive_big_tech_share").where("rank <= 15"),
-        "market_opportunity_matrix": lambda: market.opportunity_matrix(genres),
-        "market_share_shift": lambda: market.share_shift(of_both("genre_stats_indie")),
-        "evolution_ratings": lambda: ratings.rating_shift(with_live("score_histogram", ratings.score_histogram)),
-        "explorer_points": lambda: ratings.explorer_points(live),
-        "explorer_big_tech": lambda: big_tech.totals(live.dropna(subset=["score", "min_installs"])),
-        "quality_content_ratings": lambda: market.content_rating_mix(live),
-        "quality_best_worst_genres": lambda: ratings.best_and_worst_genres(live),
-        "monetization_mix": lambda: monetization.monetization_mix(live),
-        "monetization_prices": lambda: monetization.price_histogram(with_live("paid_prices", monetization.paid_prices)),
-        "developers_concentration": lambda: developers.concentration(installs()),
-        "developers_lorenz_curves": lambda: developers.lorenz_curves(installs()),
-        "developers_top": lambda: developers.top_developers(accounts.where("snapshot = 'live'")),
-        "freshness_releases": lambda: read("archive_release_trend").where(
-            F.col("released_year").between(*timeline.CHARTED_YEARS)
-        ),
-        "freshness_updates": lambda: timeline.update_recency(live),
-        "geography_countries": lambda: geography.country_scores(read("live_country_stats"), markets),
-        "geography_charts": lambda: visibility.chart_visibility(read("live_signals")),
-        "geography_keywords": lambda: visibility.keyword_competition(read("live_signals")),
-        "live_opportunity": lambda: opportunity.rank_genres(read("live_genre_stats_indie")),
+    charted = F.col("released_year").between(*timeline.CHARTED_YEARS)
+    sections: dict[str, _Builders] = {
+        "market": {
+            "largest_genres": lambda: market.most_crowded(of_both("genre_stats")),
+            "big_tech_genres": lambda: read("archive_big_tech_share").where("rank <= 15"),
+            "opportunity_matrix": lambda: market.opportunity_matrix(of_both("genre_stats", "genre_stats_indie")),
+            "share_shift": lambda: market.share_shift(of_both("genre_stats_indie")),
+        },
+        "evolution": {
+            "figures": lambda: of_both("headline").unpivot("snapshot", _COMPARED_FIGURES, "figure", "value"),
+            "ratings": lambda: ratings.rating_shift(with_live("score_histogram", ratings.score_histogram)),
+        },
+        "explorer": {
+            "points": lambda: ratings.explorer_points(live),
+            "big_tech": lambda: big_tech.totals(live.dropna(subset=["score", "min_installs"])),
+        },
+        "quality": {
+            "content_ratings": lambda: market.content_rating_mix(live),
+            "best_worst_genres": lambda: ratings.best_and_worst_genres(live),
+        },
+        "monetization": {
+            "mix": lambda: monetization.monetization_mix(live),
+            "prices": lambda: monetization.price_histogram(with_live("paid_prices", monetization.paid_prices)),
+        },
+        "developers": {
+            "concentration": lambda: developers.concentration(installs()),
+            "lorenz_curves": lambda: developers.lorenz_curves(installs()),
+            "top": lambda: developers.top_developers(accounts.where("snapshot = 'live'")),
+        },
+        "freshness": {
+            "releases": lambda: read("archive_release_trend").where(charted),
+            "updates": lambda: timeline.update_recency(live),
+        },
+        "geography": {
+            "countries": lambda: geography.country_scores(read("live_country_stats"), markets),
+            "charts": lambda: visibility.chart_visibility(read("live_signals")),
+            "keywords": lambda: visibility.keyword_competition(read("live_signals")),
+        },
+        "opportunity": {"ranking": lambda: read("live_opportunity").selectExpr("*", "cr3_share * 100 AS cr3_pct")},
     }
-
-
-def _closing_tables(store: Store) -> _Builders:
-    """Section tables that only rearrange others."""
-    compared = ["pct_free", "pct_paid", "pct_ads", "pct_iap", "avg_score", "rated_avg_score"]
     return {
-        "evolution_figures": lambda: store.read("headline").unpivot("snapshot", compared, "figure", "value"),
-        "opportunity_ranking": lambda: store.read("live_opportunity").selectExpr("*", "cr3_share * 100 AS cr3_pct"),
+        "headline": lambda: market.compare_snapshots(of_both("headline")),
+        **{f"{section}_{name}": build for section, tables in sections.items() for name, build in tables.items()},
     }
 
 
@@ -138,5 +155,4 @@ def run_report(spark: SparkSession, input_dir: str, output_dir: str, *, refresh:
     store.materialize(base, refresh)
     everything = ("archive_apps", "apps", "discovery_signals", "app_country_stats", "big_tech_names", "markets")
     store.materialize(derived(_section_tables(store, data.markets), *everything), refresh)
-    store.materialize(derived(_closing_tables(store), *everything), refresh)
     return store

@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, SparkSession
 
 from marketscope.analysis import big_tech, opportunity, screens
 from marketscope.analysis.catalog import ARCHIVE_DATE, loose_clean, strict_clean
@@ -21,10 +21,6 @@ def _cleaning_tables(data: MarketData, cleaning: Column) -> dict[str, Rows]:
     }
 
 
-def _by_genre(**screened: DataFrame) -> DataFrame:
-    return screens.screens_by_genre(stack("screen", screened))
-
-
 def run_original_ideas(spark: SparkSession, input_dir: str, output_dir: str, *, min_apps: int = 200) -> Store:
     """Recommend genres for an original app, and store each of the signals behind the recommendation.
 
@@ -69,7 +65,9 @@ def run_clone_improve(
             "genre_leaders": lambda: screens.genre_leaders(data.flagged_by_substring(data.live)),
             "unhappy_demand": lambda: screens.unhappy_demand(data.archive),
             "scatter_sample": lambda: screens.sample_apps(data.archive),
-            "screens_by_genre": lambda: _by_genre(clone=poor(), stale=abandoned()),
+            "screens_by_genre": lambda: screens.screens_by_genre(
+                stack("screen", {"clone": poor(), "stale": abandoned()})
+            ),
             "shortlist": lambda: screens.improvement_shortlist(poor(), abandoned()),
         }
     )
@@ -85,7 +83,7 @@ def run_direct_clone(spark: SparkSession, input_dir: str, output_dir: str) -> St
         replace={
             "big_tech_benchmark": lambda: screens.big_tech_benchmark(flagged),
             "candidates": proven,
-            "candidates_by_genre": lambda: _by_genre(gold=proven()),
+            "candidates_by_genre": lambda: screens.genre_summary(proven()),
             "candidates_by_effort": lambda: screens.effort_summary(proven()),
             "validated_genres": lambda: screens.validated_genres(flagged),
             "title_keywords": lambda: screens.title_keywords(flagged),

@@ -50,7 +50,7 @@ def parse_records(records: DataFrame) -> DataFrame:
             field.startswith('"'), F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
         ).otherwise(field),
     )
-    # Most records quote nothing, and a plain split is several times faster.
+    # Most records quote nothing, and need no more than a plain split.
     plain = ~F.col("csv_text").rlike(r'["\r\n]')
     split = records.withColumns(
         {

@@ -5,12 +5,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from marketscope.ingest.discovery import earliest_signals, first_signals, sighting_counts
-from marketscope.ingest.sightings import distinct_fetches, parse_fetches, sightings
+from marketscope.ingest.sightings import parse_fetches, sightings
 from marketscope.operators.joins import unseen
 from marketscope.sources.schemas import TASK_FIELDS
 from marketscope.sources.scratch import staging
 from marketscope.sources.store import Store
-from marketscope.streaming.runner import ChangeLog, Pace, arriving, publish, start
+from marketscope.streaming.runner import ChangeLog, Pace, arriving, once_each, publish, start
 
 
 def _latest_counts(counts: DataFrame) -> DataFrame:
@@ -66,7 +66,8 @@ def new_signals(store: Store) -> DataFrame:
 def start_sighting_counts(spark: SparkSession, input_dir: str, output_dir: str, pace: Pace = Pace()) -> StreamingQuery:
     """Keep each app's number of sightings and its first and last one. A fetch counts once however often it lands."""
     store = Store(spark, output_dir)
-    counts = sighting_counts(sightings(distinct_fetches(arriving(spark, input_dir, "discovery_fetches", pace))))
+    fetches = once_each(parse_fetches(arriving(spark, input_dir, "discovery_fetches", pace)))
+    counts = sighting_counts(sightings(fetches))
     store.declare({SIGHTING_COUNTS.name: counts})
     return start(counts, store, SIGHTING_COUNTS.name, lambda changed: publish(store, {SIGHTING_COUNTS: changed}), pace)
 
@@ -75,7 +76,7 @@ def task_attempts(fetches: DataFrame) -> DataFrame:
     """Per task: its distinct fetches, those with an error, and the time of the latest."""
     task = [F.coalesce(name, F.lit("")).alias(name) for name in TASK_FIELDS]
     attempts = fetches.select("fetch_id", "fetched_at", *task, F.col("error").isNotNull().alias("failed"))
-    return attempts.dropDuplicates(["fetch_id"]).groupBy(*TASK_FIELDS).agg(
+    return once_each(attempts).groupBy(*TASK_FIELDS).agg(
         F.count("*").alias("fetch_count"),
         F.count_if("failed").alias("error_count"),
         F.max("fetched_at").alias("last_fetched_at"),

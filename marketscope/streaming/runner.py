@@ -4,6 +4,7 @@ from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from marketscope.sources.schemas import TABLES, ddl
@@ -57,6 +58,16 @@ def arriving(spark: SparkSession, input_dir: str, table: str, pace: Pace) -> Dat
     return reader.option("maxFileAge", "36500d").parquet(f"{input_dir}/{{{table}.parquet}}")
 
 
+def once_each(fetches: DataFrame, salts: int = 64) -> DataFrame:
+    """A stream of fetches in which each appears once, however often and however late it lands again.
+
+    Unlike its batch form, streaming deduplication does not combine before the shuffle. A first step that is salted
+    by source partition keeps a mass of copies of one fetch from all going to the same task.
+    """
+    thinned = fetches.withColumn("_salt", F.spark_partition_id() % salts).dropDuplicates(["fetch_id", "_salt"])
+    return thinned.drop("_salt").dropDuplicates(["fetch_id"])
+
+
 def start(
     stream: DataFrame, store: Store, name: str, on_batch: Callable[[DataFrame], None], pace: Pace
 ) -> StreamingQuery:

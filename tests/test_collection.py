@@ -226,6 +226,20 @@ def test_only_one_complete_json_object_is_a_good_payload(spark):
     assert failures == [None] + ["bad payload"] * len(broken)
 
 
+def test_damaged_payloads_are_judged_as_by_pythons_own_json_parser(spark):
+    # Deliberately corrupted copies of one payload: cut off, with a character missing, or with one added.
+    fields = {"title": 'A "b"\\ é', "minInstalls": 100, "score": 4.5, "sale": True, "maxInstalls": None}
+    whole = json.dumps({**fields, "histogram": [1, 2], "categories": [{"name": "n"}], "other": {"x": ["y", 1e3]}})
+    damaged = []
+    for cut in range(len(whole) + 1):
+        head, tail = whole[:cut], whole[cut:]
+        damaged += [head, head + tail[1:], *[head + extra + tail for extra in '"{}[],:\\0 \n']]
+    documents = [document_of({"payload": text, "error": None}) for text in damaged]
+    expected = [(n, doc.get("title"), doc.get("minInstalls")) for n, doc in enumerate(documents) if doc is not None]
+    good = parsed(spark, *damaged).where("failure IS NULL")
+    assert records(good, "fetch_id", "listing.title", "listing.min_installs") == expected
+
+
 def test_unusable_fetches_are_set_aside_with_their_reason(spark, data_dirs, tmp_path):
     unusable = [fetch for fetch in in_turn(ROWS["detail_payloads"]) if document_of(fetch) is None]
     expected = sorted(

@@ -24,7 +24,7 @@ def test_whole_numbers_are_read_exactly_in_any_notation(spark):
     }
     limits = {"9223372036854775807.0": 2**63 - 1, "-9223372036854775808": -(2**63), "9007199254740993e0": 2**53 + 1}
     fractions = ["2.5", "1e-400", "1.0000000000000000000000000000000000000001", "15e-1"]
-    unreadable = ["9223372036854775808", "1e19", "1e99999999999", "1,000+", "NaN", "inf", "0x10", "1d", "\t1", "", None]
+    unreadable = ["9223372036854775808", "1e19", "1e2147483647", "1,000+", "NaN", "inf", "0x10", "1d", "\t1", "", None]
     expected = {**readable, **limits, **dict.fromkeys(fractions + unreadable)}
     assert_maps(spark, "string", F.expr(parsing.parse_integer("x")), expected)
     assert_maps(

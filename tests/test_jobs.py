@@ -90,15 +90,17 @@ def test_improvement_research_stores_its_screens(spark, data_dirs, tmp_path):
 
 
 def test_clone_research_stores_its_summaries(spark, data_dirs, tmp_path):
+    store = research.run_direct_clone(spark, data_dirs["sample"], tmp_path)
     assert_stored(
-        research.run_direct_clone(spark, data_dirs["sample"], tmp_path),
+        store,
         data_dirs["sample"],
         big_tech_benchmark="big_tech_benchmark",
-        candidates_by_genre="screens_by_genre WHERE screen = 'gold'",
         candidates_by_effort="build_effort_summary",
         validated_genres="validated_genres",
         title_keywords="title_keywords",
     )
+    proven = f"SELECT * EXCLUDE (screen, avg_months) FROM ({SQL['screens_by_genre']}) WHERE screen = 'gold'"
+    assert_same(store.read("candidates_by_genre"), run_sql(data_dirs["sample"], proven))
 
 
 def test_the_archive_study_needs_only_the_archive(spark, data_dirs, tmp_path):
