@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketscope.analysis.catalog import ARCHIVE_DATE, loose_clean, with_update_age
+from marketscope.functions.labels import labels_met
 from marketscope.functions.numeric import across, is_true, log_count
 from marketscope.functions.text import words
 from marketscope.operators.joins import fill_grid
@@ -142,8 +143,7 @@ def effort_summary(proven: DataFrame) -> DataFrame:
 
 def _with_rules_met(apps: DataFrame, name: str, rules: Mapping[str, Column]) -> DataFrame:
     """One row per app and rule that it meets, from a single scan."""
-    met = F.array_compact(F.array(*[F.when(condition, label) for label, condition in rules.items()]))
-    return apps.where(reduce(operator.or_, rules.values())).withColumn(name, F.explode(met))
+    return apps.where(reduce(operator.or_, rules.values())).withColumn(name, F.explode(labels_met(rules)))
 
 
 def all_screens(flagged: DataFrame, as_of: date = ARCHIVE_DATE) -> DataFrame:

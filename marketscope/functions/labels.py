@@ -15,6 +15,11 @@ def fan_out(rows: Iterable[Mapping[str, Any]]) -> Column:
     return F.inline(F.array(*[F.struct(*[F.lit(value).alias(name) for name, value in row.items()]) for row in rows]))
 
 
+def labels_met(conditions: Mapping[str, Column]) -> Column:
+    """The list of labels whose condition holds."""
+    return F.array_compact(F.array(*[F.when(condition, label) for label, condition in conditions.items()]))
+
+
 @dataclass(frozen=True)
 class Buckets:
     """Consecutive ranges between ``edges``. A last edge of ``None`` leaves the top range open.

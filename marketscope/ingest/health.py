@@ -1,12 +1,15 @@
 """Progress and consistency of the collected tables."""
 
-from collections.abc import Mapping, Sequence
+import operator
+from collections.abc import Callable, Mapping, Sequence
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketscope.functions.numeric import or_zero
+from marketscope.functions.labels import labels_met
+from marketscope.functions.numeric import is_true
 from marketscope.functions.text import pipe_key
 from marketscope.ingest.sightings import signal_key
 from marketscope.operators.joins import stack
@@ -60,26 +63,60 @@ def funnel(signals: DataFrame, queue: DataFrame, apps: DataFrame, country_stats:
     )
 
 
-def integrity_checks(tables: Mapping[str, DataFrame], countries: Sequence[str]) -> dict[str, Check]:
+def app_faults(tables: Mapping[str, DataFrame], countries: Sequence[str]) -> DataFrame:
+    """``app_id`` and ``fault`` wherever the tables disagree about an app.
+
+    What each table knows is brought together by a single aggregation, where a join per check would shuffle the
+    same tables again and again.
+    """
+    facts = {
+        "queue": tables["app_queue"].select("app_id", (F.col("status") == "done").alias("done"), "source_count"),
+        "signals": tables["discovery_signals"].select("app_id"),
+        "apps": tables["apps"].select("app_id"),
+        "stats": tables["app_country_stats"].select("app_id", "country"),
+    }
+    queued, signals, saved, stats = (F.count_if(F.col("table") == name) for name in facts)
+    done = is_true(F.max("done"))
+    in_market = [is_true(F.max(F.col("country") == country)) for country in countries]
+    faults = {
+        "signal_not_queued": (signals > 0) & (queued == 0),
+        "stats_without_app": (stats > 0) & (saved == 0),
+        "saved_not_done": (saved > 0) & ~done,
+        "saved_missing_market": (saved > 0) & ~reduce(operator.and_, in_market, F.lit(True)),
+        "count_below_signals": F.max("source_count") < signals,
+        "done_not_saved": done & (saved == 0),
+    }
+    per_app = stack("table", facts).groupBy("app_id").agg(labels_met(faults).alias("faults"))
+    return per_app.select("app_id", F.explode("faults").alias("fault"))
+
+
+def integrity_checks(
+    tables: Mapping[str, DataFrame], countries: Sequence[str], stage: Callable[[DataFrame], DataFrame]
+) -> dict[str, Check]:
     """The keys and foreign keys that a database would enforce, and the traces that stopped runs leave."""
     queue, signals, tasks = tables["app_queue"], tables["discovery_signals"], tables["discovery_tasks"]
-    apps, stats = tables["apps"].select("app_id"), tables["app_country_stats"]
-    done = queue.where(F.col("status") == "done").select("app_id")
+    apps, stats = tables["apps"], tables["app_country_stats"]
+    faults = stage(app_faults(tables, countries))
+    # Orphans are rare. Staged on their own they are seen to be, and their rows are then found without a shuffle.
+    orphans = stage(faults.where(F.col("fault").isin("signal_not_queued", "stats_without_app")))
+
+    def apps_with(fault: str) -> DataFrame:
+        return faults.where(F.col("fault") == fault).select("app_id")
+
+    def orphaned(rows: DataFrame, fault: str) -> DataFrame:
+        return rows.join(orphans.where(F.col("fault") == fault), "app_id", "left_semi")
+
     stats_key = pipe_key("app_id", "country", "scrape_date")
-    in_market = F.col("country").isin(list(countries))
-    markets_per_app = stats.where(in_market).groupBy("app_id").agg(F.countDistinct("country").alias("markets"))
-    incomplete = apps.join(markets_per_app, "app_id", "left").where(or_zero("markets") < len(countries))
-    undercounted = queue.join(signals.groupBy("app_id").count(), "app_id").where("source_count < count")
     return {
-        "signal_not_queued": Check(signals, signals.join(queue, "app_id", "left_anti").select("signal_key")),
+        "signal_not_queued": Check(signals, orphaned(signals, "signal_not_queued").select("signal_key")),
         "signal_key_mismatch": Check(signals, signals.where(F.col("signal_key") != signal_key()).select("signal_key")),
         "task_key_mismatch": Check(tasks, tasks.where(F.col("task_key") != pipe_key(*TASK_FIELDS)).select("task_key")),
-        "stats_without_app": Check(stats, stats.join(apps, "app_id", "left_anti").select(stats_key)),
-        "stats_unknown_market": Check(stats, stats.where(~in_market).select(stats_key)),
-        "saved_not_done": Check(apps, apps.join(done, "app_id", "left_anti")),
-        "saved_missing_market": Check(apps, incomplete.select("app_id")),
-        "count_below_signals": Check(queue, undercounted.select("app_id")),
-        "done_not_saved": Check(done, done.join(apps, "app_id", "left_anti")),
+        "stats_without_app": Check(stats, orphaned(stats, "stats_without_app").select(stats_key)),
+        "stats_unknown_market": Check(stats, stats.where(~F.col("country").isin(list(countries))).select(stats_key)),
+        "saved_not_done": Check(apps, apps_with("saved_not_done")),
+        "saved_missing_market": Check(apps, apps_with("saved_missing_market")),
+        "count_below_signals": Check(queue, apps_with("count_below_signals")),
+        "done_not_saved": Check(queue.where(F.col("status") == "done"), apps_with("done_not_saved")),
     }
 
 

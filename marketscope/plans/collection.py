@@ -195,7 +195,8 @@ def run_audit(spark: SparkSession, input_dir: str, output_dir: str) -> Store:
     """Check the collected tables against each other, and store the offending keys and a count per check."""
     source, store = Store(spark, input_dir), Store(spark, output_dir)
     countries = [entry.country for entry in planning.load_markets(source.read("markets"))]
-    checks = health.integrity_checks(source.read_all(COLLECTED), countries)
-    store.commit(replace={"offending_keys": health.offending_keys(checks)})
+    with staging(spark) as stage:
+        checks = health.integrity_checks(source.read_all(COLLECTED), countries, stage)
+        store.commit(replace={"offending_keys": health.offending_keys(checks)})
     store.commit(replace={"audit_summary": health.audit_summary(checks, store.read("offending_keys"))})
     return store

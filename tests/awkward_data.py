@@ -209,7 +209,7 @@ def _collected(dice: _Dice) -> dict[str, list[dict]]:
         {
             "app_id": app_id,
             "status": "pending" if app_id == APP_IDS[0] else dice.choice(statuses),
-            "source_count": dice.randrange(4),
+            "source_count": dice.choice([-1, 1, 2, 3]),
             **{
                 name: dice.maybe([dice.instant()])
                 for name in ("first_discovered_at", "last_discovered_at", "processed_at")
