@@ -11,8 +11,7 @@ from pyspark.sql import functions as F
 from marketscope.analysis.catalog import loose_clean, strict_clean, with_genre
 from marketscope.functions.labels import fan_out
 from marketscope.functions.numeric import is_true, or_zero, percent, total
-from marketscope.functions.text import WORD_CHARACTER, any_literal_pattern
-from marketscope.operators.joins import lookup
+from marketscope.functions.text import any_literal_pattern
 from marketscope.operators.ranking import largest_first, place
 
 SCOPES = ("all", "indie")
@@ -20,44 +19,21 @@ _MATCHES = ("word_match", "substring_match")
 
 
 class Brands:
-    """Finds the brands of a one-column table in developer names, ignoring case.
+    """Finds the brands of a one-column settings table in developer names, ignoring case, by one constant pattern."""
 
-    Up to ``inline_limit`` brands become one constant pattern, which needs no join. A longer list stays
-    distributed and is joined to the distinct names instead.
-    """
-
-    def __init__(self, brands: DataFrame, inline_limit: int = 1000) -> None:
-        self._table = brands.select(F.lower(brands.columns[0]).alias("brand")).where("brand != ''")
-        head = self._table.limit(inline_limit + 1).collect()
-        self._inline = [row.brand for row in head] if len(head) <= inline_limit else None
+    def __init__(self, brands: DataFrame) -> None:
+        self._brands = [brand for brand, in brands.select(F.lower(brands.columns[0])).collect() if brand]
 
     def match(self, df: DataFrame) -> DataFrame:
         """Add ``word_match`` and ``substring_match`` for ``developer``. Both are false for a null name."""
-        if self._inline is None:
-            return lookup(df, self._matching_names(df), ["developer"], "left").fillna(False, list(_MATCHES))
         name = F.lower("developer")
         return df.withColumns(
             {
-                "word_match": is_true(name.rlike(any_literal_pattern(self._inline, whole_word=True))),
-                "substring_match": is_true(name.rlike(any_literal_pattern(self._inline))),
+                "word_match": is_true(name.rlike(any_literal_pattern(self._brands, whole_word=True))),
+                "substring_match": is_true(name.rlike(any_literal_pattern(self._brands))),
             }
         )
 
-    def _matching_names(self, df: DataFrame) -> DataFrame:
-        """Join each position of each name to the brands that start with the text found there."""
-        width = self._table.agg(F.min(F.length("brand"))).first()[0]
-        names = df.select("developer").distinct().withColumn("name", F.lower("developer"))
-        positions = names.where(F.length("name") >= width).selectExpr(
-            "*", f"explode(sequence(1, length(name) - {width} + 1)) AS start"
-        )
-        found = positions.join(self._table, F.expr(f"substr(name, start, {width}) = left(brand, {width})"))
-        neighbours = F.expr("concat(right(left(name, start - 1), 1), substr(name, start + length(brand), 1))")
-        return (
-            found.where("startswith(substr(name, start), brand)")
-            .groupBy("developer")
-            .agg(F.max(~neighbours.rlike(WORD_CHARACTER)).alias("word_match"), F.lit(True).alias("substring_match"))
-        )
-
 
 def flag_big_tech(catalog: DataFrame, brands: Brands) -> DataFrame:
     """Add ``is_big_tech`` and ``is_indie`` by the whole-word rule.

@@ -1,8 +1,6 @@
 """Progress and consistency of the collected tables."""
 
-import operator
-from collections.abc import Callable, Mapping, Sequence
-from functools import reduce
+from collections.abc import Callable, Mapping
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Window
@@ -63,26 +61,26 @@ def funnel(signals: DataFrame, queue: DataFrame, apps: DataFrame, country_stats:
     )
 
 
-def app_faults(tables: Mapping[str, DataFrame], countries: Sequence[str]) -> DataFrame:
+def app_faults(tables: Mapping[str, DataFrame], markets: DataFrame) -> DataFrame:
     """``app_id`` and ``fault`` wherever the tables disagree about an app.
 
     What each table knows is brought together by a single aggregation, where a join per check would shuffle the
     same tables again and again.
     """
+    crawled = markets.select("country", F.lit(True).alias("crawled"))
     facts = {
         "queue": tables["app_queue"].select("app_id", (F.col("status") == "done").alias("done"), "source_count"),
         "signals": tables["discovery_signals"].select("app_id"),
         "apps": tables["apps"].select("app_id"),
-        "stats": tables["app_country_stats"].select("app_id", "country"),
+        "stats": tables["app_country_stats"].select("app_id", "country").distinct().join(crawled, "country", "left"),
     }
     queued, signals, saved, stats = (F.count_if(F.col("table") == name) for name in facts)
     done = is_true(F.max("done"))
-    in_market = [is_true(F.max(F.col("country") == country)) for country in countries]
     faults = {
         "signal_not_queued": (signals > 0) & (queued == 0),
         "stats_without_app": (stats > 0) & (saved == 0),
         "saved_not_done": (saved > 0) & ~done,
-        "saved_missing_market": (saved > 0) & ~reduce(operator.and_, in_market, F.lit(True)),
+        "saved_missing_market": (saved > 0) & (F.count("crawled") < markets.count()),
         "count_below_signals": F.max("source_count") < signals,
         "done_not_saved": done & (saved == 0),
     }
@@ -91,12 +89,12 @@ def app_faults(tables: Mapping[str, DataFrame], countries: Sequence[str]) -> Dat
 
 
 def integrity_checks(
-    tables: Mapping[str, DataFrame], countries: Sequence[str], stage: Callable[[DataFrame], DataFrame]
+    tables: Mapping[str, DataFrame], markets: DataFrame, stage: Callable[[DataFrame], DataFrame]
 ) -> dict[str, Check]:
     """The keys and foreign keys that a database would enforce, and the traces that stopped runs leave."""
     queue, signals, tasks = tables["app_queue"], tables["discovery_signals"], tables["discovery_tasks"]
     apps, stats = tables["apps"], tables["app_country_stats"]
-    faults = stage(app_faults(tables, countries))
+    faults = stage(app_faults(tables, markets))
     # Orphans are rare. Staged on their own they are seen to be, and their rows are then found without a shuffle.
     orphans = stage(faults.where(F.col("fault").isin("signal_not_queued", "stats_without_app")))
 
@@ -112,7 +110,7 @@ def integrity_checks(
         "signal_key_mismatch": Check(signals, signals.where(F.col("signal_key") != signal_key()).select("signal_key")),
         "task_key_mismatch": Check(tasks, tasks.where(F.col("task_key") != pipe_key(*TASK_FIELDS)).select("task_key")),
         "stats_without_app": Check(stats, orphaned(stats, "stats_without_app").select(stats_key)),
-        "stats_unknown_market": Check(stats, stats.where(~F.col("country").isin(list(countries))).select(stats_key)),
+        "stats_unknown_market": Check(stats, stats.join(markets, "country", "left_anti").select(stats_key)),
         "saved_not_done": Check(apps, apps_with("saved_not_done")),
         "saved_missing_market": Check(apps, apps_with("saved_missing_market")),
         "count_below_signals": Check(queue, apps_with("count_below_signals")),

@@ -17,8 +17,6 @@ CHART_COLLECTIONS = ("topselling_free", "topselling_paid", "topgrossing")
 DEFAULT_MODIFIERS = ("free",)
 # Kinds of keyword, in the order in which a market searches them.
 KEYWORD_KINDS = ("common", "local", "core")
-# There are no more two-letter country codes than this.
-MAX_MARKETS = 26 * 26
 
 
 class Market(NamedTuple):
@@ -30,9 +28,7 @@ class Market(NamedTuple):
 
 def load_markets(markets: DataFrame) -> list[Market]:
     """The market settings as plain values, so that plans can hold them as constants."""
-    rows = markets.select("country", "modifiers").limit(MAX_MARKETS + 1).collect()
-    if len(rows) > MAX_MARKETS:
-        raise ValueError(f"more than {MAX_MARKETS} markets: expected one row per country")
+    rows = markets.select("country", "modifiers").collect()
     return [
         Market(country, DEFAULT_MODIFIERS if modifiers is None else tuple(m for m in modifiers if m is not None))
         for country, modifiers in rows

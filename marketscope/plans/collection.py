@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from marketscope.analysis import big_tech, market, opportunity
 from marketscope.analysis.catalog import live_catalog, with_genre
-from marketscope.ingest import details, discovery, health, planning
+from marketscope.ingest import details, discovery, health
 from marketscope.ingest.payloads import parse_payloads
 from marketscope.ingest.sightings import ListLengths, distinct_fetches, parse_fetches, sightings
 from marketscope.operators.joins import unseen
@@ -194,9 +194,8 @@ def run_normalization(spark: SparkSession, input_dir: str, output_dir: str) -> S
 def run_audit(spark: SparkSession, input_dir: str, output_dir: str) -> Store:
     """Check the collected tables against each other, and store the offending keys and a count per check."""
     source, store = Store(spark, input_dir), Store(spark, output_dir)
-    countries = [entry.country for entry in planning.load_markets(source.read("markets"))]
     with staging(spark) as stage:
-        checks = health.integrity_checks(source.read_all(COLLECTED), countries, stage)
+        checks = health.integrity_checks(source.read_all(COLLECTED), source.read("markets"), stage)
         store.commit(replace={"offending_keys": health.offending_keys(checks)})
     store.commit(replace={"audit_summary": health.audit_summary(checks, store.read("offending_keys"))})
     return store

@@ -1,6 +1,7 @@
 """Intermediate results in the cluster's shared folder, where they survive the loss of any executor."""
 
-import tempfile
+import os
+import re
 import threading
 import uuid
 from collections.abc import Callable, Iterator
@@ -12,21 +13,25 @@ from pyspark.sql import DataFrame, SparkSession
 from marketscope.sources.files import Files
 
 _SETTING = "spark.checkpoint.dir"
+# Names the scratch folder of sessions that run on one machine and leave the setting out.
+LOCAL_VARIABLE = "MARKETSCOPE_LOCAL_SCRATCH"
 _setup = threading.Lock()
 
 
+def _fallback(spark: SparkSession) -> str:
+    on_one_machine = re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master)
+    return (on_one_machine and os.environ.get(LOCAL_VARIABLE)) or f"{spark.conf.get('spark.sql.warehouse.dir')}/scratch"
+
+
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``.
 
-    Only a session on a single machine may leave the setting out; it then gets a temporary folder.
+    Without that setting it lies in the session's warehouse, which every executor can reach as well.
     """
     context = spark.sparkContext
     with _setup:
         if context.getCheckpointDir() is None:
-            configured = spark.conf.get(_SETTING, None)
-            if not configured and not context.master.startswith("local"):
-                raise RuntimeError(f"set {_SETTING} to a folder that every executor can reach")
-            context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="marketscope-"))
+            context.setCheckpointDir(spark.conf.get(_SETTING, None) or _fallback(spark))
     return context.getCheckpointDir()
 
 

@@ -22,12 +22,12 @@ def archive(spark, *rows: dict):
     return archive_catalog(table(spark, "archive_apps", [{"app_id": f"app.n{n}", **row} for n, row in enumerate(rows)]))
 
 
-def brands(spark, names=awkward_data.BRANDS, **options):
-    return big_tech.Brands(frame(spark, "brand string", [(name,) for name in names]), **options)
+def brands(spark, names=awkward_data.BRANDS):
+    return big_tech.Brands(frame(spark, "brand string", [(name,) for name in names]))
 
 
-@pytest.mark.parametrize("inline_limit", [1000, 2], ids=["pattern", "join"])
-def test_brands_match_as_words_and_as_substrings(spark, inline_limit):
+@pytest.mark.parametrize("further_brands", [0, 2000])
+def test_brands_match_as_words_and_as_substrings(spark, further_brands):
     verdicts = {
         **dict.fromkeys(
             ["Olvra LLC", "OLVRA", "the Q Corp.", "dormo.vo", "C++ [Lab]", "Olvrações olvra"], (True, True)
@@ -36,7 +36,7 @@ def test_brands_match_as_words_and_as_substrings(spark, inline_limit):
         **dict.fromkeys(["dormoxvo", "q  corp", "ólvra", "olv", "", None], (False, False)),
     }
     names = frame(spark, "developer string", [(name,) for name in [*verdicts, "OLVRA"]])
-    matched = records(brands(spark, inline_limit=inline_limit).match(names))
+    matched = records(brands(spark, [*awkward_data.BRANDS, *map("brand {}".format, range(further_brands))]).match(names))
     assert len(matched) == len(verdicts) + 1
     assert {name: (word, substring) for name, word, substring in matched} == verdicts
 

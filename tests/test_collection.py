@@ -10,6 +10,7 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from marketscope.ingest.payloads import parse_payloads
+from marketscope.ingest.planning import load_markets
 from marketscope.plans import collection
 from marketscope.sources.schemas import COLLECTED, TASK_FIELDS
 from marketscope.sources.store import Store
@@ -256,3 +257,8 @@ def test_the_audit_names_the_offending_keys(spark, data_dirs, tmp_path):
     )
     offenders = collection.run_audit(spark, data_dirs["awkward"], tmp_path).read("offending_keys")
     assert lost and records(offenders.where("check_name = 'done_not_saved'"), "key") == lost
+
+
+def test_any_number_of_markets_is_planned_for(spark):
+    markets = table(spark, "markets", [{"country": f"region-{number}"} for number in range(700)])
+    assert len(load_markets(markets)) == 700

@@ -100,10 +100,16 @@ def test_scratch_data_lies_in_the_configured_folder_and_staging_cleans_up(spark)
     assert not any(file.exists() for file in files)
 
 
-def test_a_cluster_must_name_a_shared_folder():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
-    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        scratch.shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+@pytest.mark.parametrize(
+    ("master", "folder"),
+    [("yarn", "hdfs:///tables/scratch"), ("local-cluster[2,1,999]", "hdfs:///tables/scratch"), ("local[2]", "/here")],
+)
+def test_without_the_setting_a_cluster_never_gets_a_machine_local_folder(monkeypatch, master, folder):
+    monkeypatch.setenv(scratch.LOCAL_VARIABLE, "/here")
+    chosen = [None]
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: chosen[-1], setCheckpointDir=chosen.append)
+    session = SimpleNamespace(sparkContext=context, conf={"spark.sql.warehouse.dir": "hdfs:///tables"})
+    assert scratch.shared_folder(session) == folder
 
 
 def test_an_export_returns_every_column_unchanged_and_a_rerun_replaces_it(spark, data_dirs, tmp_path):
