@@ -24,8 +24,11 @@ from pyspark.sql import functions as F
 from marketscope.functions.numeric import ColumnOrName, as_column, or_zero
 from marketscope.sources.scratch import checkpoint
 
-# Bands per factor of e. A band is about 0.4% wide, and all 64-bit integers fit in fewer than 23,000 of them.
-_BAND_RESOLUTION = 256
+# Bands per factor of e. A band is 0.05% as wide as its values are large, for tiny probabilities as for install counts.
+# All positive 64-bit integers fit in fewer than 90,000 of them.
+_BAND_RESOLUTION = 2048
+# Lifts the logarithm of the smallest double above zero, which keeps the bands of both signs in order.
+_LOG_OFFSET = 746
 
 
 def value_counts(df: DataFrame, keys: Sequence[str], value: ColumnOrName, **carried: Column) -> DataFrame:
@@ -61,7 +64,7 @@ def sorted_runs(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
     Values are cut into narrow logarithmic bands. One window orders the runs within a band, another orders a
     group's band totals, and their sum is the position. Neither sees a whole group.
     """
-    band = f"nvl(floor(signum(value) * log1p(abs(double(value))) * {_BAND_RESOLUTION}), 0)"
+    band = f"nvl(floor(signum(value) * (ln(abs(double(value))) + {_LOG_OFFSET}) * {_BAND_RESOLUTION}), 0)"
     banded = counts.selectExpr("*", "value * run_rows AS run_sum", f"{band} AS band")
     totals = banded.groupBy(*keys, "band").agg(F.sum("run_rows").alias("run_rows"), F.sum("run_sum").alias("run_sum"))
     bands = _positioned(totals, keys, "band").selectExpr(

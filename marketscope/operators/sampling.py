@@ -5,16 +5,20 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from marketscope.operators.profiling import row_fingerprint
+from marketscope.sources.scratch import checkpoint
+
 _MANTISSA_BITS = 52
+_FINGERPRINT = ["_high", "_low"]
 
 
-def _deadline(df: DataFrame, size: int) -> Column:
+def _deadline(copies: DataFrame, size: int) -> Column:
     """A waiting time by which ``size`` rows have arrived, except with a probability below 1e-30.
 
     It is null, meaning never, if the table has too few rows to spare any.
     """
     expected = size + 12 * math.sqrt(size) + 144
-    return -F.log(1 - F.try_divide(F.lit(expected), df.agg(F.count("*")).scalar()))
+    return -F.log(1 - F.try_divide(F.lit(expected), copies.agg(F.sum("_copies")).scalar()))
 
 
 def repeatable_sample(df: DataFrame, size: int, seed: int) -> DataFrame:
@@ -22,19 +26,24 @@ def repeatable_sample(df: DataFrame, size: int, seed: int) -> DataFrame:
 
     Every row gets an exponential waiting time from a hash of its content, and the earliest win. Identical rows
     would hash alike and be drawn as a block, so they are counted instead, and their times generated in ascending
-    order from independent gaps (Rényi's representation). Rows that cannot win are left behind before the final
-    sort, which therefore sees little more than ``size`` rows however many partitions there are.
+    order from independent gaps (Rényi's representation). Only 16 bytes of each row are shuffled for that. Rows that
+    cannot win are left behind before the final sort, and a second scan fetches the winners.
     """
-    columns, deadline = df.columns, _deadline(df, size)
+    marked = df.withColumns(dict(zip(_FINGERPRINT, row_fingerprint(df))))
+    counted = checkpoint(marked.groupBy(_FINGERPRINT).agg(F.count("*").alias("_copies")))
+    deadline = _deadline(counted, size)
 
     def gap(copy: Column) -> Column:
-        bits = F.shiftrightunsigned(F.xxhash64(F.lit(seed), *columns, copy.cast("bigint")), 64 - _MANTISSA_BITS)
+        bits = F.shiftrightunsigned(F.xxhash64(F.lit(seed), *_FINGERPRINT, copy.cast("bigint")), 64 - _MANTISSA_BITS)
         return -F.log((bits + 0.5) / 2.0**_MANTISSA_BITS) / (F.col("_copies") - copy + 1)
 
     def in_time(time: Column) -> Column:
         return F.coalesce(time <= deadline, F.lit(True))
 
-    contenders = df.groupBy(columns).agg(F.count("*").alias("_copies")).where(in_time(gap(F.lit(1))))
+    contenders = counted.where(in_time(gap(F.lit(1))))
     copies = contenders.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.least("_copies", F.lit(size)))))
-    timed = copies.withColumn("_time", F.sum(gap(F.col("_copy"))).over(Window.partitionBy(columns).orderBy("_copy")))
-    return timed.where(in_time(F.col("_time"))).orderBy("_time", *columns).limit(size).select(columns)
+    in_turn = Window.partitionBy(_FINGERPRINT).orderBy("_copy")
+    timed = copies.withColumn("_time", F.sum(gap(F.col("_copy"))).over(in_turn))
+    earliest = timed.where(in_time(F.col("_time"))).orderBy("_time", *_FINGERPRINT).limit(size)
+    winners = F.broadcast(checkpoint(earliest.select(_FINGERPRINT)))
+    return marked.join(winners, _FINGERPRINT, "left_semi").distinct().join(winners, _FINGERPRINT).select(df.columns)

@@ -219,10 +219,18 @@ def test_a_value_of_the_wrong_type_costs_only_its_own_column(spark):
     assert found == [(None, None, None, None, None, None, 2.0, "é")]
 
 
+def test_numbers_follow_one_rule_in_lists_and_whatever_else_the_payload_holds(spark):
+    payloads = ['{"histogram": ["1", 2, true, 1.7, 3.0, null]}', '{"score": 1e999}', '{"score": 1e999, "free": 1}']
+    assert records(parsed(spark, *payloads), "fetch_id", "listing.histogram", "listing.score") == [
+        (0, [None, 2, None, None, 3, None], None), (1, None, None), (2, None, None)
+    ]
+
+
 def test_only_one_complete_json_object_is_a_good_payload(spark):
     broken = [
         None, "", "null", "[{}]", "{} x", "{}}", "{},{}", "{}{}", '{"title": "cut', "{'a': 1}", '{"a": 1,}', '"{}"'
     ]
+    broken += ['{"minInstalls":200000},{}]}<html>', '{},{}],"other":[{}']
     failures = [failure for _, failure in records(parsed(spark, " {}\n", *broken), "fetch_id", "failure")]
     assert failures == [None] + ["bad payload"] * len(broken)
 

@@ -166,6 +166,14 @@ def test_correlations_use_the_rows_that_each_pair_has(spark):
     assert found["void", "x"] == (0, None)
 
 
+@pytest.mark.parametrize("offset", [10**8, 10**10])
+def test_a_large_offset_does_not_hide_a_small_spread(spark, offset):
+    df = spark.range(5000).selectExpr(f"{offset} + id % 10 AS a", "id % 10 AS b", "if(id % 10 < 3, NULL, id) AS gappy")
+    (r,), = records(moments.correlations(df, df.columns).where("feature_a = 'a' AND feature_b = 'b'"), "r")
+    assert r == pytest.approx(1, abs=1e-6)
+    assert records(moments.least_squares(df, "b", ["a"]), "term", "coefficient")[0] == ("a", pytest.approx(1, abs=1e-5))
+
+
 def test_least_squares_fits_despite_constant_and_duplicate_terms(spark):
     rows = [(3 + 2 * a - b, a, b, a, 0.1) for a in range(9) for b in range(7)] + [(99, None, 1, 1, 0.1)]
     df = frame(spark, "y int, a int, b int, twin int, flat double", rows).repartition(5)
