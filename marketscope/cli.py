@@ -24,6 +24,7 @@ from marketscope.streaming.runner import Pace
 JOBS = {
     "discover": collection.run_discovery,
     "extract": collection.run_extraction,
+    "cycle": collection.run_cycle,
     "merge-signals": collection.run_signal_merge,
     "merge-queue": collection.run_queue_merge,
     "normalize-payloads": collection.run_normalization,

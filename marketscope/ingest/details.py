@@ -6,7 +6,7 @@ per country that points back to it through ``baseline_id``.
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketscope.functions.numeric import or_zero
@@ -25,9 +25,14 @@ COUNTRY_STATS_KEY = ("app_id", "country", "scrape_date")
 OUTCOME = ("status", "min_installs", "processed_at", "last_error")
 
 
+def is_waiting() -> Column:
+    """Whether a queue row still needs a visit."""
+    return F.col("status").isin("pending", "failed")
+
+
 def waiting_apps(queue: DataFrame) -> DataFrame:
     """Queue rows that still need a visit."""
-    return queue.where(F.col("status").isin("pending", "failed"))
+    return queue.where(is_waiting())
 
 
 def backlog(queue: DataFrame, limit: int | None = None) -> DataFrame:
@@ -137,6 +142,27 @@ def daily_figures(figures: DataFrame, visits: DataFrame) -> DataFrame:
     return earliest_figures(of_visits(figures, visits).drop("baseline_id"))
 
 
+def _within(rows: DataFrame, column: str, ids: DataFrame) -> DataFrame:
+    """The rows whose ``column`` is among one column of fetch ids. Ids rise over time, so their range skips old files."""
+    ids = ids.toDF(column)
+    low, high = ids.agg(F.min(column), F.max(column)).first()
+    return rows.where(F.col(column).between(low, high)).join(ids.distinct(), column, "left_semi")
+
+
+def pair_figures(
+    baselines: DataFrame, figures: DataFrame, judged: DataFrame, waiting: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    """Bring market fetches and their baselines together, whichever landed first.
+
+    Takes a batch's triaged ``baselines`` and ``market_figures``, the baselines ``judged`` before, and the figures
+    that had to wait. Returns the ``daily_figures`` that the batch completes, and its figures that now have to wait.
+    """
+    verdicts = baselines.select("fetch_id", "status")
+    known = _within(judged.select("fetch_id", "status"), "fetch_id", figures.select("baseline_id")).union(verdicts)
+    released = _within(waiting, "baseline_id", accepted(verdicts).select("fetch_id"))
+    return daily_figures(figures.unionByName(released), accepted(known)), of_visits(figures, known, "left_anti")
+
+
 def earliest_figures(figures: DataFrame) -> DataFrame:
     """Reduce rows of ``daily_figures`` from any number of batches to the earliest per key."""
     return first_per_key(figures, COUNTRY_STATS_KEY, ["scraped_at", "fetch_id"])

@@ -1,48 +1,80 @@
 """Jobs that apply landed fetches to the collected tables.
 
 On its first run an output folder starts from the input folder's tables, or from empty ones. Every job ends in a
-single commit, so a stopped run leaves no trace, and running it again on the same fetches changes nothing.
+single commit, so a stopped run leaves no trace. A job reads only the files that have landed since its last run, and
+rewrites no table that they do not change.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketscope.analysis import big_tech, market, opportunity
 from marketscope.analysis.catalog import live_catalog, with_genre
 from marketscope.ingest import details, discovery, health
+from marketscope.ingest.fetches import FETCH_ORDER, not_overtaken, turn_if_failed
 from marketscope.ingest.payloads import parse_payloads
 from marketscope.ingest.sightings import ListLengths, distinct_fetches, parse_fetches, sightings
 from marketscope.operators.joins import unseen
+from marketscope.plans.overview import summary_sections
+from marketscope.sources.landing import Landed, unread
 from marketscope.sources.schemas import COLLECTED, LISTING
 from marketscope.sources.scratch import staging
-from marketscope.sources.store import Store
+from marketscope.sources.store import SLICE, Derived, Rows, Store
 
 # Fetches whose sightings are in the queue's counts. Counting is the one write that cannot simply be repeated.
 COUNTED_FETCHES = "counted_fetches"
-# Baselines whose listing was saved, so that their market fetches are still taken when they land a run later.
-SAVED_VISITS = "saved_visits"
-
-
-def _open(spark: SparkSession, input_dir: str, output_dir: str, landed: str) -> tuple[Store, DataFrame]:
-    """The output store, ready for a run, and the input's table of landed fetches."""
+# Fetches that discovery has applied to signals and ledger, with their turn.
+APPLIED_FETCHES = "applied_fetches"
+# Baselines that extraction is through with. Those that decided their app have its status.
+SETTLED_BASELINES = "settled_baselines"
+# Payloads that extraction could not settle when they landed: their app was not due, or their baseline not there.
+HELD_PAYLOADS = "held_payloads"
+# The last fetch of each app in each upsert of listings.
+UPSERTED_FETCHES = "upserted_fetches"
+# The baselines that the market backfill has seen, and the market figures that landed ahead of theirs.
+JUDGED_BASELINES = "judged_baselines"
+UNPAIRED_FIGURES = "unpaired_figures"
+# The note that says which apps and brands the genre statistics were built from.
+_GENRE_INPUTS = "genre_inputs"
+
+_Stage = Callable[[DataFrame], DataFrame]
+
+
+def _open(spark: SparkSession, input_dir: str, output_dir: str, table: str, job: str) -> tuple[Store, Landed]:
+    """The output store, ready for a run, and the fetches of the input's table that the job has not read yet."""
     source, store = Store(spark, input_dir), Store(spark, output_dir)
-    fetches = source.read_spread(landed)  # Fails on a mistyped folder before the output is started from it.
+    landed = unread(source, table, store, f"{job}_files")  # Fails on a mistyped folder before the output is started.
     store.start_from(source, create=COLLECTED)
-    return store, fetches
+    return store, landed
+
+
+def _merged(merge: Callable[[DataFrame, DataFrame], DataFrame], stored: DataFrame, batch: DataFrame) -> DataFrame | None:
+    """The table with a staged batch merged in, or None if there is nothing to merge."""
+    return None if batch.isEmpty() else merge(stored, batch)
 
 
-def _uncounted(store: Store, parsed: DataFrame) -> DataFrame:
-    return parsed.join(store.read_or(COUNTED_FETCHES, parsed.select("fetch_id")), "fetch_id", "left_anti")
+def _counting(store: Store, fetches: DataFrame, stage: _Stage) -> tuple[dict[str, Rows], dict[str, Rows]]:
+    """What to replace and what to append in order to count staged fetches into the queue, each once."""
+    uncounted = unseen(fetches, store.read_or(COUNTED_FETCHES, fetches), ["fetch_id"])
+    counts = discovery.sighting_counts(sightings(uncounted))
+    return (
+        {"app_queue": lambda: _merged(discovery.merge_queue, store.read("app_queue"), stage(counts))},
+        {COUNTED_FETCHES: uncounted.select("fetch_id")},
+    )
 
 
 def _new_signals(store: Store, signals: DataFrame) -> DataFrame:
     return unseen(signals, store.read("discovery_signals"), ["signal_key"]).drop("fetch_id")
 
 
-def _new_figures(store: Store, figures: DataFrame) -> DataFrame:
-    # Earlier days cannot clash, and Parquet's statistics let the scan skip their files.
-    recent = store.read("app_country_stats").where(F.col("scrape_date") >= figures.agg(F.min("scrape_date")).scalar())
-    return unseen(figures, recent, details.COUNTRY_STATS_KEY).drop("fetch_id")
+def _new_figures(store: Store, figures: DataFrame) -> DataFrame | None:
+    """The staged figures that are not stored yet, sliced by day. Only their own days are looked at."""
+    days = figures.agg(F.collect_set("scrape_date")).first()[0]
+    stored = store.read_slices("app_country_stats", days).where(F.col("scrape_date").isin(days))
+    new = unseen(figures, stored, details.COUNTRY_STATS_KEY).drop("fetch_id")
+    return new.withColumn(SLICE, F.col("scrape_date")) if days else None
 
 
 def run_discovery(
@@ -53,23 +85,27 @@ def run_discovery(
     chart_length: int = ListLengths.chart,
     search_length: int = ListLengths.search,
 ) -> Store:
-    """Apply chart and search fetches to the signals, the app queue and the task ledger, skipping finished tasks."""
-    store, fetches = _open(spark, input_dir, output_dir, "discovery_fetches")
+    """Apply chart and search fetches to the signals, the app queue and the task ledger, skipping finished tasks.
+
+    The ledger's outcomes do not depend on the order in which fetches land. Sightings are never taken back, though:
+    if a task's first success lands late, those of its later attempts that were applied meanwhile stay.
+    """
+    store, landed = _open(spark, input_dir, output_dir, "discovery_fetches", "discovery")
+    if not landed.receipt:
+        return store
     ledger = store.read("discovery_tasks")
     with staging(spark) as stage:
-        parsed = stage(_uncounted(store, distinct_fetches(fetches, ListLengths(chart_length, search_length))))
-        applied = stage(discovery.applicable_fetches(parsed, ledger))
-        seen = sightings(applied)
+        parsed = stage(distinct_fetches(landed.rows, ListLengths(chart_length, search_length)))
+        applied = store.read_or(APPLIED_FETCHES, discovery.attempts(parsed))
+        fetches = stage(discovery.applicable_fetches(parsed, ledger, applied))
+        outcomes, (queue, counted) = discovery.task_outcomes(fetches, applied), _counting(store, fetches, stage)
         store.commit(
-            replace={
-                "discovery_tasks": lambda: discovery.merge_ledger(ledger, stage(discovery.task_outcomes(applied))),
-                "app_queue": lambda: discovery.merge_queue(
-                    store.read("app_queue"), stage(discovery.sighting_counts(seen))
-                ),
-            },
+            replace={"discovery_tasks": lambda: _merged(discovery.merge_ledger, ledger, stage(outcomes)), **queue},
             append={
-                "discovery_signals": lambda: _new_signals(store, stage(discovery.first_signals(seen))),
-                COUNTED_FETCHES: applied.select("fetch_id"),
+                "discovery_signals": lambda: _new_signals(store, stage(discovery.first_signals(sightings(fetches)))),
+                APPLIED_FETCHES: discovery.attempts(fetches),
+                **counted,
+                **landed.receipt,
             },
         )
     return store
@@ -77,23 +113,41 @@ def run_discovery(
 
 def run_signal_merge(spark: SparkSession, input_dir: str, output_dir: str) -> Store:
     """Append the new signals in all landed fetches, whatever the state of their tasks."""
-    store, fetches = _open(spark, input_dir, output_dir, "discovery_fetches")
-    with staging(spark) as stage:
-        signals = stage(discovery.first_signals(sightings(parse_fetches(fetches))))
-        store.commit(append={"discovery_signals": _new_signals(store, signals)})
+    store, landed = _open(spark, input_dir, output_dir, "discovery_fetches", "signal_merge")
+    if landed.receipt:
+        with staging(spark) as stage:
+            signals = stage(discovery.first_signals(sightings(parse_fetches(landed.rows))))
+            store.commit(append={"discovery_signals": _new_signals(store, signals), **landed.receipt})
     return store
 
 
 def run_queue_merge(spark: SparkSession, input_dir: str, output_dir: str) -> Store:
     """Count the sightings in all landed fetches into the queue, whatever the state of their tasks."""
-    store, fetches = _open(spark, input_dir, output_dir, "discovery_fetches")
-    with staging(spark) as stage:
-        parsed = stage(_uncounted(store, distinct_fetches(fetches)))
-        queue = discovery.merge_queue(store.read("app_queue"), stage(discovery.sighting_counts(sightings(parsed))))
-        store.commit(replace={"app_queue": queue}, append={COUNTED_FETCHES: parsed.select("fetch_id")})
+    store, landed = _open(spark, input_dir, output_dir, "discovery_fetches", "queue_merge")
+    if landed.receipt:
+        with staging(spark) as stage:
+            queue, counted = _counting(store, stage(distinct_fetches(landed.rows)), stage)
+            store.commit(replace=queue, append={**counted, **landed.receipt})
     return store
 
 
+def _turns(payloads: DataFrame, settled: DataFrame, queue: DataFrame, backlog_limit: int, stage: _Stage) -> DataFrame:
+    """What this run does with each visit that the payloads belong to, found from their ids alone.
+
+    A visit has ``was_settled`` and its earlier ``status``, or is settled now: by parsing if it ``is_due``, and unread
+    if its app needs no visit. Visits without a row have to be held.
+    """
+    visits = payloads.select(F.coalesce("baseline_id", "fetch_id").alias("fetch_id")).distinct()
+    before = settled.join(stage(visits), "fetch_id", "left_semi") if settled.inputFiles() else settled
+    due = details.backlog(queue, backlog_limit) if backlog_limit else details.waiting_apps(queue)
+    apps = due.select("app_id", F.lit(True).alias("is_due")).union(
+        queue.where(~details.is_waiting()).select("app_id", F.lit(False))
+    )
+    baselines = payloads.where("baseline_id IS NULL").select("app_id", *FETCH_ORDER).distinct()
+    now = baselines.join(before, "fetch_id", "left_anti").join(apps, "app_id").withColumn("was_settled", F.lit(False))
+    return stage(before.withColumn("was_settled", F.lit(True)).unionByName(now, allowMissingColumns=True))
+
+
 def run_extraction(
     spark: SparkSession,
     input_dir: str,
@@ -104,40 +158,85 @@ def run_extraction(
 ) -> Store:
     """Settle waiting apps with their detail payloads, saving listings and market figures of those large enough.
 
-    A ``backlog_limit`` above 0 handles only that many apps from the head of the backlog.
+    A ``backlog_limit`` above 0 handles only that many apps from the head of the backlog. Payloads of apps that are
+    not queued or not due yet, and market fetches ahead of their baseline, are held unparsed until their time comes.
     """
-    store, payloads = _open(spark, input_dir, output_dir, "detail_payloads")
-    queue = store.read("app_queue")
-    due = details.backlog(queue, backlog_limit) if backlog_limit else details.waiting_apps(queue)
+    store, landed = _open(spark, input_dir, output_dir, "detail_payloads", "extraction")
+    queue, held = store.read("app_queue"), store.read_or(HELD_PAYLOADS, landed.rows)
+    record = ["app_id", *FETCH_ORDER, "status"]
+    store.declare({SETTLED_BASELINES: landed.rows.withColumn("status", F.lit("")).select(record)})
+    payloads, settled = landed.rows.unionByName(held), store.read(SETTLED_BASELINES)
+
+    def of_visits(rows: DataFrame, visits: DataFrame, how: str = "left_semi") -> DataFrame:
+        return rows.join(visits.selectExpr("fetch_id AS visit"), F.expr("nvl(baseline_id, fetch_id) = visit"), how)
+
     with staging(spark) as stage:
-        baselines = details.deciding_baselines(details.triage_baselines(payloads, install_floor))
-        decided = stage(baselines.join(due, "app_id", "left_semi"))
-        visits = details.accepted(decided)
-        visit_ids = visits.select("fetch_id")
-        all_visits = visit_ids.union(store.read_or(SAVED_VISITS, visit_ids))
-        figures = details.daily_figures(details.market_figures(payloads), all_visits)
+        turns = _turns(payloads, settled, queue, backlog_limit, stage)
+        if not landed.receipt and turns.where("is_due").isEmpty():
+            return store
+        # Baselines compete on their install figure alone, and only the winners are parsed in full.
+        triaged = details.triage_baselines(of_visits(payloads, turns.where("is_due")), install_floor, ["min_installs"])
+        deciding = details.deciding_baselines(triaged.drop("listing"))
+        decided = stage(not_overtaken(deciding, settled.where("status = 'failed'"), "app_id", turn_if_failed()))
+        saved = details.accepted(decided).select("fetch_id")
+        listings = details.fetched_listings(details.triage_baselines(of_visits(payloads, saved), install_floor))
+        ever_saved = saved.union(details.accepted(turns).select("fetch_id"))
+        markets = details.market_figures(of_visits(landed.rows, ever_saved).unionByName(of_visits(held, saved)))
+        figures = details.earliest_figures(markets.drop("baseline_id"))
+        settling = turns.where("NOT was_settled").drop("status")
         store.commit(
             replace={
-                "app_queue": details.record_outcomes(queue, decided),
-                "apps": lambda: details.upsert_listings(store.read("apps"), stage(details.fetched_listings(visits))),
+                "app_queue": lambda: _merged(details.record_outcomes, queue, decided),
+                "apps": lambda: _merged(details.upsert_listings, store.read("apps"), stage(listings)),
+            },
+            append={
+                "app_country_stats": lambda: _new_figures(store, stage(figures)),
+                SETTLED_BASELINES: settling.join(decided.select("fetch_id", "status"), "fetch_id", "left").select(record),
+                HELD_PAYLOADS: of_visits(landed.rows, turns, "left_anti"),
+                **landed.receipt,
             },
-            append={"app_country_stats": lambda: _new_figures(store, stage(figures)), SAVED_VISITS: visit_ids},
         )
     return store
 
 
-def _accepted_listings(payloads: DataFrame, install_floor: int) -> DataFrame:
-    return details.fetched_listings(details.accepted(details.triage_baselines(payloads, install_floor)))
+def run_cycle(
+    spark: SparkSession, input_dir: str, output_dir: str, *, install_floor: int = details.INSTALL_FLOOR
+) -> Store:
+    """Discover apps, extract the queue that this leaves, and store the status and summary of the result.
+
+    Each step commits on its own and skips what it has done, so a run that stopped anywhere is simply started again.
+    """
+    run_discovery(spark, input_dir, output_dir)
+    store = run_extraction(spark, input_dir, output_dir, install_floor=install_floor)
+    summary, inputs = summary_sections(spark, output_dir), store.fingerprint(*COLLECTED)
+    store.materialize(
+        {
+            "collection_status": Derived(lambda: health.status_counts(store.read_all(COLLECTED)), inputs),
+            "top_apps": Derived(lambda: summary["top_apps"], inputs),
+            "largest_genres": Derived(lambda: summary["genres"], inputs),
+        }
+    )
+    return store
+
+
+def _newer_listings(store: Store, landed: Landed, install_floor: int, stage: _Stage) -> tuple[DataFrame, dict]:
+    """The staged listings of the landed baselines, unless a newer fetch was upserted before, and what to append."""
+    listings = details.fetched_listings(details.accepted(details.triage_baselines(landed.rows, install_floor)))
+    if store.has(UPSERTED_FETCHES):
+        listings = not_overtaken(stage(listings), store.read(UPSERTED_FETCHES), "app_id", F.col("last_fetch"))
+    listings = stage(listings)
+    return listings, {UPSERTED_FETCHES: listings.select("app_id", "last_fetch.*"), **landed.receipt}
 
 
 def run_app_upsert(
     spark: SparkSession, input_dir: str, output_dir: str, *, install_floor: int = details.INSTALL_FLOOR
 ) -> Store:
     """Insert or refresh a listing for every large enough baseline, whatever the queue says."""
-    store, payloads = _open(spark, input_dir, output_dir, "detail_payloads")
-    with staging(spark) as stage:
-        listings = stage(_accepted_listings(payloads, install_floor))
-        store.commit(replace={"apps": details.upsert_listings(store.read("apps"), listings)})
+    store, landed = _open(spark, input_dir, output_dir, "detail_payloads", "app_upsert")
+    if landed.receipt:
+        with staging(spark) as stage:
+            listings, progress = _newer_listings(store, landed, install_floor, stage)
+            store.commit({"apps": lambda: _merged(details.upsert_listings, store.read("apps"), listings)}, progress)
     return store
 
 
@@ -145,11 +244,22 @@ def run_country_append(
     spark: SparkSession, input_dir: str, output_dir: str, *, install_floor: int = details.INSTALL_FLOOR
 ) -> Store:
     """Append the market figures of every visit with a large enough baseline, whatever the queue says."""
-    store, payloads = _open(spark, input_dir, output_dir, "detail_payloads")
-    visits = details.accepted(details.triage_baselines(payloads, install_floor, ["min_installs"]))
+    store, landed = _open(spark, input_dir, output_dir, "detail_payloads", "country_append")
+    if not landed.receipt:
+        return store
     with staging(spark) as stage:
-        figures = stage(details.daily_figures(details.market_figures(payloads), visits))
-        store.commit(append={"app_country_stats": _new_figures(store, figures)})
+        triaged = details.triage_baselines(landed.rows, install_floor, ["min_installs"])
+        baselines, figures = stage(triaged.select("fetch_id", "status")), stage(details.market_figures(landed.rows))
+        judged, waiting = store.read_or(JUDGED_BASELINES, baselines), store.read_or(UNPAIRED_FIGURES, figures)
+        complete, unpaired = details.pair_figures(baselines, figures, judged, waiting)
+        store.commit(
+            append={
+                "app_country_stats": lambda: _new_figures(store, stage(complete)),
+                JUDGED_BASELINES: baselines,
+                UNPAIRED_FIGURES: unpaired,
+                **landed.receipt,
+            }
+        )
     return store
 
 
@@ -160,10 +270,12 @@ def run_genre_refresh(
 
     All three tables change in one commit, so the statistics can never lag behind the apps.
     """
-    store, payloads = _open(spark, input_dir, output_dir, "detail_payloads")
+    store, landed = _open(spark, input_dir, output_dir, "detail_payloads", "genre_refresh")
+    if not landed.receipt and store.note(_GENRE_INPUTS) == store.fingerprint("apps", "big_tech_names"):
+        return store
     stored, brands = store.read("apps"), big_tech.Brands(store.read("big_tech_names"))
     with staging(spark) as stage:
-        listings = stage(_accepted_listings(payloads, install_floor))
+        listings, progress = _newer_listings(store, landed, install_floor, stage)
         apps = details.upsert_listings(stored, listings)
         indies = with_genre(big_tech.indie_only(big_tech.flag_big_tech(live_catalog(apps), brands)))
         touched = details.touched_apps(stored, listings).join(indies.select("app_id", "genre"), "app_id")
@@ -171,23 +283,30 @@ def run_genre_refresh(
             F.count_if("is_new").alias("new_apps"), F.count_if(~F.col("is_new")).alias("refreshed_apps")
         )
         stats = stage(market.genre_stats(indies).join(changes, "genre", "left").fillna(0, changes.columns[1:]))
-        store.commit(
-            replace={"apps": apps, "live_genre_stats_indie": stats, "live_opportunity": opportunity.rank_genres(stats)}
-        )
+        tables = {
+            "apps": lambda: None if listings.isEmpty() else apps,
+            "live_genre_stats_indie": stats,
+            "live_opportunity": opportunity.rank_genres(stats),
+        }
+        store.commit(tables, progress)
+    store.commit(notes={_GENRE_INPUTS: store.fingerprint("apps", "big_tech_names")})
     return store
 
 
 def run_normalization(spark: SparkSession, input_dir: str, output_dir: str) -> Store:
     """Store every good detail fetch as a typed listing, and the others with the reason they are unusable."""
-    parsed = parse_payloads(Store(spark, input_dir).read("detail_payloads").dropDuplicates(["fetch_id"]))
+    payloads, store = Store(spark, input_dir).read("detail_payloads"), Store(spark, output_dir)
     fetch = ["fetch_id", "country", "fetched_at"]
-    rows = parsed.selectExpr(*fetch, "app_id AS requested_app_id", "failure AS reason", "listing.*")
-    store = Store(spark, output_dir)
-    store.commit_routed(
-        rows,
-        F.when(F.col("reason").isNull(), "fetched_listings").otherwise("unusable_fetches"),
-        {"fetched_listings": [*fetch, *LISTING], "unusable_fetches": [*fetch, "requested_app_id", "reason"]},
-    )
+    with staging(spark) as stage:
+        # Few fetches land twice. They are found on the id column, so that only their payloads are sorted.
+        repeated = stage(payloads.groupBy("fetch_id").count().where("count > 1").select("fetch_id"))
+        copies = payloads.join(repeated, "fetch_id", "left_semi").dropDuplicates(["fetch_id"])
+        parsed = parse_payloads(payloads.join(repeated, "fetch_id", "left_anti").unionByName(copies))
+        store.commit_routed(
+            parsed.selectExpr(*fetch, "app_id AS requested_app_id", "failure AS reason", "listing.*"),
+            F.when(F.col("reason").isNull(), "fetched_listings").otherwise("unusable_fetches"),
+            {"fetched_listings": [*fetch, *LISTING], "unusable_fetches": [*fetch, "requested_app_id", "reason"]},
+        )
     return store
 
 

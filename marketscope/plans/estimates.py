@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from marketscope.analysis import hit_model, visibility
 from marketscope.analysis.inputs import MarketData
+from marketscope.sources.landing import unread
 from marketscope.sources.store import Store
 
 _MODEL_FOLDER = "hit_model"
@@ -38,15 +39,11 @@ def run_keyword_reach(spark: SparkSession, input_dir: str, output_dir: str) -> S
     and the sketches start over.
     """
     source, store = Store(spark, input_dir), Store(spark, output_dir)
-    files, summarized = set(source.files("discovery_signals")), set(store.note(_SUMMARIZED_FILES, ()))
-    progress = {_SUMMARIZED_FILES: sorted(files)}
-
-    def sketches(signal_files: set[str]) -> dict[str, DataFrame]:
-        return {"daily_reach": visibility.daily_reach(source.read("discovery_signals", signal_files))}
-
-    if not summarized or summarized - files:
-        store.commit(replace=sketches(files), notes=progress)
-    elif files - summarized:
-        store.commit(append=sketches(files - summarized), notes=progress)
+    files = source.listing("discovery_signals")
+    if not store.has(_SUMMARIZED_FILES) or not store.read(_SUMMARIZED_FILES).subtract(files).isEmpty():
+        sketches = visibility.daily_reach(source.read("discovery_signals"))
+        store.commit(replace={"daily_reach": sketches, _SUMMARIZED_FILES: files})
+    elif (landed := unread(source, "discovery_signals", store, _SUMMARIZED_FILES)).receipt:
+        store.commit(append={"daily_reach": visibility.daily_reach(landed.rows), **landed.receipt})
     store.commit(replace={"reach": visibility.combined_reach(store.read("daily_reach"))})
     return store

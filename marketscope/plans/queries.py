@@ -28,11 +28,11 @@ def _trial(job: Callable[[SparkSession, str, str], Store], spark: SparkSession,
     return job(spark, data_dir, fresh_folder(spark, job.__name__))
 
 
-def _marking_last_append(store: Store, name: str) -> DataFrame:
-    """A table in which the rows of the latest append have ``is_new`` set."""
-    *earlier, latest = store.folders(name)
+def _marking_appended(store: Store, name: str, data_dir: str) -> DataFrame:
+    """A table in which the rows that the data folder does not have are marked ``is_new``."""
+    earlier = Store(store.spark, data_dir).folders(name)
     return store.read(name, earlier).withColumn("is_new", F.lit(False)).union(
-        store.read(name, [latest]).withColumn("is_new", F.lit(True))
+        store.read(name, set(store.folders(name)) - set(earlier)).withColumn("is_new", F.lit(True))
     )
 
 
@@ -46,15 +46,25 @@ def detail_extraction_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return _trial(collection.run_extraction, spark, data_dir).read("app_queue")
 
 
+def collection_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every app's place in the queue after discovery and then extraction, and whether it is new and is saved."""
+    store = _trial(collection.run_cycle, spark, data_dir)
+    known = Store(spark, data_dir).read("app_queue").select("app_id", F.lit(False).alias("is_new"))
+    saved = store.read("apps").select("app_id", F.lit(True).alias("is_saved"))
+    queue = store.read("app_queue").selectExpr("app_id", "status", "bigint(source_count) AS source_count")
+    return queue.join(known, "app_id", "left").join(saved, "app_id", "left").fillna({"is_new": True, "is_saved": False})
+
+
 def merge_discovery_signals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The signal table once the landed sightings are in it, with the added signals marked."""
-    signals = _marking_last_append(_trial(collection.run_signal_merge, spark, data_dir), "discovery_signals")
+    signals = _marking_appended(_trial(collection.run_signal_merge, spark, data_dir), "discovery_signals", data_dir)
     return signals.select("signal_key", "app_id", *TASK_FIELDS, "chart_rank", "discovered_at", "is_new")
 
 
 def merge_app_queue(spark: SparkSession, data_dir: str) -> DataFrame:
     """The app queue once the landed sightings are counted into it."""
-    return _trial(collection.run_queue_merge, spark, data_dir).read("app_queue")
+    queue = _trial(collection.run_queue_merge, spark, data_dir).read("app_queue")
+    return queue.withColumn("source_count", F.col("source_count").cast("bigint"))
 
 
 def normalize_detail_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,7 +79,7 @@ def upsert_apps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def append_country_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily market figures once the landed ones are appended, with the added rows marked."""
-    stats = _marking_last_append(_trial(collection.run_country_append, spark, data_dir), "app_country_stats")
+    stats = _marking_appended(_trial(collection.run_country_append, spark, data_dir), "app_country_stats", data_dir)
     return stats.select(*COUNTRY_STATS_KEY, *MARKET_FIGURES, "scraped_at", "is_new")
 
 

@@ -7,9 +7,14 @@ from urllib.parse import unquote
 from pyspark.sql import SparkSession
 
 
+def literal_path(path: str) -> str:
+    """A path that Spark's readers will not take for a pattern."""
+    return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
+
+
 def exact_path(url: str) -> str:
-    """A file's URL, as Spark lists it, as a path that its readers will not take for a pattern."""
-    return re.sub(r"([\\*?\[\]{}])", r"\\\1", unquote(url))
+    """The ``literal_path`` of a file's URL as Spark lists it."""
+    return literal_path(unquote(url))
 
 
 class Files:
@@ -33,11 +38,6 @@ class Files:
         system, path = self._resolve(location)
         return system.exists(path)
 
-    def modified(self, location: str) -> int:
-        """When a file, or a folder's list of files, last changed, in epoch milliseconds."""
-        system, path = self._resolve(location)
-        return system.getFileStatus(path).getModificationTime()
-
     def size(self, location: str) -> int:
         """Bytes in a file or under a folder; 0 if it is not there."""
         system, path = self._resolve(location)

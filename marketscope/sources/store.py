@@ -7,24 +7,25 @@ file exists readers see the earlier state, which makes a restart safe even when
 ::
 
     <root>/<table>.parquet          a table delivered from outside
-    <root>/<table>/<write id>/      data written by a job
+    <root>/<table>/<write id>/      data written by a job, in a ``slice=<value>`` folder each if the table is sliced
     <root>/_commits/00000007.json   the current folders and schema of each written table
 
 Nothing is ever deleted here; ``superseded`` lists what can be. A store takes one writing job at a time.
 """
 
-import hashlib
 import json
 import logging
 import threading
 import uuid
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from functools import partial
+from functools import partial, reduce
 from typing import Any, NamedTuple, TypeVar
+from urllib.parse import unquote
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from marketscope.sources.files import Files, exact_path
 from marketscope.sources.schemas import TABLES, ddl
@@ -35,8 +36,11 @@ _CONCURRENT_WRITES = 8
 _SMALLEST_TASK_BYTES = 128 * 1024
 _ROW_GROUP_BYTES = 128 * 1024 * 1024
 _Result = TypeVar("_Result")
-# Rows to write. Given as a function, they are also built alongside the other writes.
-Rows = DataFrame | Callable[[], DataFrame]
+# Rows with a column of this name are stored in a folder per value, which ``read_slices`` can choose from. The column
+# itself is not stored. Its values should be few and plain, such as days or numbers.
+SLICE = "slice"
+# Rows to write. Given as a function, they are also built alongside the other writes, and None leaves the table alone.
+Rows = DataFrame | Callable[[], DataFrame | None]
 
 
 class Derived(NamedTuple):
@@ -76,6 +80,15 @@ class Store:
         """The data files in the table's folders."""
         return [exact_path(file) for file in self.read(name).inputFiles()]
 
+    def listing(self, name: str) -> DataFrame:
+        """The ``path``, ``length`` and ``modified`` time of the table's files, as a table. Their content is not read."""
+        reader = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
+        return reader.load(self.folders(name)).selectExpr("path", "length", "modificationTime AS modified")
+
+    def writes(self, name: str) -> int:
+        """How many separate writes the table's current rows come from."""
+        return len({part.partition(f"/{SLICE}=")[0] for part in self._entry(name)["parts"]})
+
     def read(self, name: str, folders: Iterable[str] | None = None) -> DataFrame:
         """The table's rows, or those in some of its past or present folders. Later commits do not affect them."""
         columns = self._entry(name)["columns"]
@@ -84,19 +97,25 @@ class Store:
             return self.spark.range(0).selectExpr(*[f"CAST(NULL AS {kind}) AS `{c}`" for c, kind in columns.items()])
         return self._read_files(folders, columns)
 
-    def read_spread(self, name: str) -> DataFrame:
+    def read_slices(self, name: str, values: Iterable[Any]) -> DataFrame:
+        """The rows of some slices, together with any that were stored unsliced."""
+        wanted = {str(value) for value in values}
+        split = [(folder, *folder.rpartition(f"/{SLICE}=")[1:]) for folder in self.folders(name)]
+        return self.read(name, [folder for folder, sliced, value in split if not sliced or value in wanted])
+
+    def read_spread(self, name: str, folders: Iterable[str] | None = None) -> DataFrame:
         """``read``, for work that costs far more per row than a shuffle does.
 
         A modest table in a few files would keep only a few cores busy, so it is dealt out to more. A large one is
         left as it is.
         """
-        rows, cores = self.read(name), self.spark.sparkContext.defaultParallelism
-        files = len(rows.inputFiles())
-        if files >= cores:
+        rows, cores = self.read(name, folders), self.spark.sparkContext.defaultParallelism
+        files = rows.inputFiles()
+        if len(files) >= cores:
             return rows
-        size = sum(map(self._files.size, self.folders(name)))
+        size = sum(self._files.size(unquote(file)) for file in files)
         tasks = min(cores, size // _SMALLEST_TASK_BYTES)
-        return rows.repartition(tasks) if files < tasks and size < cores * _ROW_GROUP_BYTES else rows
+        return rows.repartition(tasks) if len(files) < tasks and size < cores * _ROW_GROUP_BYTES else rows
 
     def read_all(self, names: Iterable[str]) -> dict[str, DataFrame]:
         """Several tables by name."""
@@ -110,11 +129,15 @@ class Store:
         """A small value that a job committed along with its tables."""
         return self._state["notes"].get(key, default)
 
+    def fingerprints(self, *names: str) -> dict[str, str]:
+        """For each table, text that changes whenever the path, length or time of one of its files does."""
+        files = reduce(DataFrame.union, [self.listing(name).withColumn("table", F.lit(name)) for name in names])
+        digests = dict(files.groupBy("table").agg(F.hex(F.bit_xor(F.xxhash64("path", "length", "modified")))).collect())
+        return {name: digests.get(name, "empty") for name in names}
+
     def fingerprint(self, *names: str) -> str:
         """Text that changes whenever one of the tables does."""
-        folders = [folder for name in names for folder in self.folders(name)]
-        facts = [(folder, self._files.modified(folder), self._files.size(folder)) for folder in folders]
-        return hashlib.sha256(json.dumps(facts).encode()).hexdigest()
+        return " ".join(self.fingerprints(*names).values())
 
     def new_folder(self, name: str) -> str:
         """An unused location under the root."""
@@ -159,8 +182,8 @@ class Store:
         """Replace some tables and append to others, all or nothing. Appended rows may leave columns out."""
         replace, append = replace or {}, append or {}
         writes = {name: partial(self._write, name, df) for name, df in {**replace, **append}.items()}
-        entries = self._concurrently(writes)
-        for name in filter(self.has, append):
+        entries = {name: entry for name, entry in self._concurrently(writes).items() if entry}
+        for name in filter(self.has, append.keys() & entries.keys()):
             earlier, added = self._entry(name), entries[name]
             if not added["columns"].items() <= earlier["columns"].items():
                 raise ValueError(f"rows with columns {added['columns']} do not fit table {name}")
@@ -217,11 +240,18 @@ class Store:
         """Parts under the root are listed relative to it, so the store can be moved."""
         return [part if ":" in part else f"{self.root}/{part}" for part in entry["parts"]]
 
-    def _write(self, name: str, rows: Rows) -> dict[str, Any]:
+    def _write(self, name: str, rows: Rows) -> dict[str, Any] | None:
         df = rows if isinstance(rows, DataFrame) else rows()
-        folder = self.new_folder(name)
-        self._write_files(df, folder)
-        return {"columns": dict(df.dtypes), "parts": [folder.removeprefix(f"{self.root}/")]}
+        if df is None:
+            return None
+        folders = [self.new_folder(name)]
+        if SLICE in df.columns:
+            df.write.partitionBy(SLICE).parquet(folders[0])
+            folders = self._files.matches(f"{folders[0]}/{SLICE}=*")
+        else:
+            self._write_files(df, folders[0])
+        columns = {column: kind for column, kind in df.dtypes if column != SLICE}
+        return {"columns": columns, "parts": [folder.removeprefix(f"{self.root}/") for folder in folders]}
 
     def _publish(self, entries: Mapping[str, Any], notes: Mapping[str, Any] | None = None) -> None:
         with self._lock:

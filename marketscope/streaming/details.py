@@ -13,21 +13,17 @@ LISTINGS = ChangeLog("listings", details.combine_listings)
 DAILY_FIGURES = ChangeLog("daily_figures", details.earliest_figures)
 # Every baseline seen: saved, skipped or failed.
 OUTCOMES = ChangeLog("baseline_outcomes", lambda outcomes: outcomes.distinct())
-CHANGE_LOGS = (LISTINGS, DAILY_FIGURES, OUTCOMES)
-# Market fetches that have landed ahead of their baseline.
-WAITING_FIGURES = "waiting_figures"
+# Market fetches that landed ahead of their baseline. They stay in the log when it arrives; see ``still_waiting``.
+EARLY_FIGURES = ChangeLog("waiting_figures", lambda figures: figures.distinct())
+CHANGE_LOGS = (LISTINGS, DAILY_FIGURES, OUTCOMES, EARLY_FIGURES)
 
 
-def _outcomes(baselines: DataFrame) -> DataFrame:
-    return baselines.select("fetch_id", "app_id", *details.OUTCOME)
-
-
-def _changes(baselines: DataFrame, figures: DataFrame, known: DataFrame) -> dict[ChangeLog, DataFrame]:
-    """What a batch adds to each table, given the ``known`` outcomes of its own and earlier baselines."""
+def _changes(baselines: DataFrame, complete: DataFrame, early: DataFrame) -> dict[ChangeLog, DataFrame]:
     return {
-        OUTCOMES: _outcomes(baselines).distinct(),
+        OUTCOMES: baselines.select("fetch_id", "app_id", *details.OUTCOME).distinct(),
         LISTINGS: details.fetched_listings(details.accepted(baselines)),
-        DAILY_FIGURES: details.daily_figures(figures, details.accepted(known)),
+        DAILY_FIGURES: complete,
+        EARLY_FIGURES: early.distinct(),
     }
 
 
@@ -35,12 +31,14 @@ def record_payloads(store: Store, payloads: DataFrame, install_floor: int = deta
     """Apply one batch. A market fetch waits until its baseline is known, and is then taken or let go for good."""
     with staging(store.spark) as stage:
         baselines = stage(details.triage_baselines(payloads, install_floor))
-        landed = details.market_figures(payloads)
-        figures = stage(landed.unionByName(store.read_or(WAITING_FIGURES, landed)))
-        wanted = figures.selectExpr("baseline_id AS fetch_id").distinct()
-        known = store.read(OUTCOMES.name).join(wanted, "fetch_id", "left_semi").unionByName(_outcomes(baselines))
-        waiting = details.of_visits(figures, known, "left_anti").distinct()
-        publish(store, _changes(baselines, figures, known), **{WAITING_FIGURES: waiting})
+        figures = stage(details.market_figures(payloads))
+        paired = details.pair_figures(baselines, figures, store.read(OUTCOMES.name), store.read(EARLY_FIGURES.name))
+        publish(store, _changes(baselines, *paired))
+
+
+def still_waiting(store: Store) -> DataFrame:
+    """The market fetches whose baseline has not landed yet."""
+    return details.of_visits(EARLY_FIGURES.read(store), store.read(OUTCOMES.name), "left_anti")
 
 
 def start_details(
@@ -54,8 +52,8 @@ def start_details(
     """Keep listings and daily market figures of all apps with enough installs, whatever order payloads land in."""
     store = Store(spark, output_dir)
     payloads = arriving(spark, input_dir, "detail_payloads", pace)
-    baselines = details.triage_baselines(payloads)
-    shapes = _changes(baselines, details.market_figures(payloads), known=baselines)
+    baselines, figures = details.triage_baselines(payloads), details.market_figures(payloads)
+    shapes = _changes(baselines, details.daily_figures(figures, baselines), figures)
     store.declare({log.name: rows for log, rows in shapes.items()})
     return start(payloads, store, LISTINGS.name, lambda batch: record_payloads(store, batch, install_floor), pace)
 

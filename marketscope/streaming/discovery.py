@@ -9,7 +9,7 @@ from marketscope.ingest.sightings import parse_fetches, sightings
 from marketscope.operators.joins import unseen
 from marketscope.sources.schemas import TASK_FIELDS
 from marketscope.sources.scratch import staging
-from marketscope.sources.store import Store
+from marketscope.sources.store import Derived, Store
 from marketscope.streaming.runner import ChangeLog, Pace, arriving, once_each, publish, start
 
 
@@ -28,19 +28,26 @@ def _latest_attempts(tasks: DataFrame) -> DataFrame:
     return tasks.groupBy(*TASK_FIELDS).agg(*[F.max(name).alias(name) for name in running])
 
 
-NEW_SIGNALS = ChangeLog("new_signals", earliest_signals)
+# Signals and tasks are laid out by source and market. Those of a signal are taken from its key, which alone identifies it.
+NEW_SIGNALS = ChangeLog(
+    "new_signals", earliest_signals, sliced_by="hash(split_part(signal_key, '|', 2), split_part(signal_key, '|', 3))"
+)
 SIGHTING_COUNTS = ChangeLog("sighting_counts", _latest_counts)
-TASK_ATTEMPTS = ChangeLog("task_attempts", _latest_attempts)
+TASK_ATTEMPTS = ChangeLog("task_attempts", _latest_attempts, sliced_by="hash(source, country)")
 CHANGE_LOGS = (NEW_SIGNALS, SIGHTING_COUNTS, TASK_ATTEMPTS)
 TASK_STATUS = "task_status"
+# The keys of the input's stored signals, in the layout of the new ones.
+KNOWN_KEYS = "known_signal_keys"
 
 
-def record_signals(store: Store, known: DataFrame, fetches: DataFrame) -> None:
-    """Append a batch's signals that are not ``known``. One that was recorded before returns only if now earlier."""
+def record_signals(store: Store, fetches: DataFrame) -> None:
+    """Append a batch's signals that are not known. One that was recorded before returns only if now earlier."""
     with staging(store.spark) as stage:
         signals = stage(first_signals(sightings(parse_fetches(fetches))))
         turn = F.struct("discovered_at", "fetch_id")
-        recorded = store.read_or(NEW_SIGNALS.name, signals).join(signals, "signal_key", "left_semi")
+        touched = NEW_SIGNALS.slices_of(signals)
+        known = store.read_slices(KNOWN_KEYS, touched)
+        recorded = store.read_slices(NEW_SIGNALS.name, touched).join(signals, "signal_key", "left_semi")
         rivals = recorded.select(F.col("signal_key").alias("rival_key"), turn.alias("rival_turn"))
         beaten = (F.col("signal_key") == F.col("rival_key")) & (F.col("rival_turn") <= turn)
         publish(store, {NEW_SIGNALS: unseen(signals, known, ["signal_key"]).join(rivals, beaten, "left_anti")})
@@ -52,10 +59,13 @@ def start_signals(spark: SparkSession, input_dir: str, output_dir: str, pace: Pa
     The keys live in the table itself and not in stream state, because they never expire.
     """
     store, source = Store(spark, output_dir), Store(spark, input_dir)
-    known = source.read("discovery_signals", None if source.has("discovery_signals") else [])
+    if source.has("discovery_signals"):
+        keys = NEW_SIGNALS.laid_out(source.read("discovery_signals").select("signal_key"))
+        store.materialize({KNOWN_KEYS: Derived(lambda: keys, source.fingerprint("discovery_signals"))})
     fetches = arriving(spark, input_dir, "discovery_fetches", pace)
-    store.declare({NEW_SIGNALS.name: first_signals(sightings(parse_fetches(fetches)))})
-    return start(fetches, store, NEW_SIGNALS.name, lambda batch: record_signals(store, known, batch), pace)
+    signals = first_signals(sightings(parse_fetches(fetches)))
+    store.declare({NEW_SIGNALS.name: signals, KNOWN_KEYS: signals.select("signal_key")})
+    return start(fetches, store, NEW_SIGNALS.name, lambda batch: record_signals(store, batch), pace)
 
 
 def new_signals(store: Store) -> DataFrame:
@@ -95,14 +105,19 @@ def task_status(attempts: DataFrame) -> DataFrame:
     )
 
 
+def record_attempts(store: Store, changed: DataFrame) -> None:
+    """Log a batch's changed ``task_attempts``, and count anew the sources and markets that they belong to."""
+    with staging(store.spark) as stage:
+        changed = stage(changed)
+        touched = TASK_ATTEMPTS.slices_of(changed)
+        recounted = task_status(TASK_ATTEMPTS.fold(store.read_slices(TASK_ATTEMPTS.name, touched).unionByName(changed)))
+        untouched = store.read(TASK_STATUS).where(~F.expr(TASK_ATTEMPTS.sliced_by).isin(touched))
+        publish(store, {TASK_ATTEMPTS: changed}, **{TASK_STATUS: untouched.unionByName(recounted)})
+
+
 def start_task_status(spark: SparkSession, input_dir: str, output_dir: str, pace: Pace = Pace()) -> StreamingQuery:
     """Keep the number of done and still failing tasks per source and market."""
     store = Store(spark, output_dir)
     attempts = task_attempts(arriving(spark, input_dir, "discovery_fetches", pace))
     store.declare({TASK_ATTEMPTS.name: attempts, TASK_STATUS: task_status(attempts)})
-
-    def on_batch(changed: DataFrame) -> None:
-        publish(store, {TASK_ATTEMPTS: changed})
-        store.commit(replace={TASK_STATUS: task_status(TASK_ATTEMPTS.read(store))})
-
-    return start(attempts, store, TASK_STATUS, on_batch, pace)
+    return start(attempts, store, TASK_STATUS, lambda changed: record_attempts(store, changed), pace)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from marketscope.sources.schemas import TABLES, ddl
-from marketscope.sources.store import Store
+from marketscope.sources.store import SLICE, Store
 
 
 @dataclass(frozen=True)
@@ -25,26 +25,36 @@ class ChangeLog:
 
     ``fold`` must not depend on order or repeats. A batch that is replayed after a failure then changes nothing,
     with no need to remember batch ids. After ``compact_after`` batches the log is rewritten in folded form.
+    ``sliced_by`` is an SQL expression that lays the rows out so that a batch need read only the slices it touches.
     """
 
     name: str
     fold: Callable[[DataFrame], DataFrame]
     compact_after: int = 32
+    sliced_by: str | None = None
 
     def read(self, store: Store) -> DataFrame:
         """The table's current rows."""
         rows = store.read(self.name)
-        return rows if len(store.folders(self.name)) <= 1 else self.fold(rows)
+        return rows if store.writes(self.name) <= 1 else self.fold(rows)
+
+    def laid_out(self, rows: DataFrame) -> DataFrame:
+        """Rows as they are to be stored."""
+        return rows.withColumn(SLICE, F.expr(self.sliced_by)) if self.sliced_by else rows
+
+    def slices_of(self, rows: DataFrame) -> list[int]:
+        """The slices that a batch touches."""
+        return rows.agg(F.collect_set(F.expr(self.sliced_by))).first()[0]
 
 
 def publish(store: Store, changes: Mapping[ChangeLog, DataFrame], **replace: DataFrame) -> None:
     """Commit one batch: its changes, each already folded, and any small tables that it replaces."""
     append = {}
     for log, rows in changes.items():
-        if store.has(log.name) and len(store.folders(log.name)) >= log.compact_after:
-            replace[log.name] = log.fold(store.read(log.name).unionByName(rows))
+        if store.has(log.name) and store.writes(log.name) >= log.compact_after:
+            replace[log.name] = log.laid_out(log.fold(store.read(log.name).unionByName(rows)))
         else:
-            append[log.name] = rows
+            append[log.name] = log.laid_out(rows)
     store.commit(replace, append)
 
 

@@ -15,7 +15,7 @@ from marketscope.plans import collection
 from marketscope.sources.schemas import COLLECTED, TASK_FIELDS
 from marketscope.sources.store import Store
 from tests import awkward_data
-from tests.support import at, land, records, table
+from tests.support import at, land, records, sample_data, table
 
 ROWS = awkward_data.tables()
 
@@ -126,6 +126,8 @@ def test_extraction_equals_handling_the_visits_one_by_one(spark, data_dirs, tmp_
         collection.run_queue_merge,
         collection.run_app_upsert,
         collection.run_country_append,
+        collection.run_genre_refresh,
+        collection.run_cycle,
     ],
 )
 def test_a_stopped_run_leaves_no_trace_and_a_repeated_one_changes_nothing(spark, data_dirs, tmp_path, monkeypatch, job):
@@ -141,8 +143,60 @@ def test_a_stopped_run_leaves_no_trace_and_a_repeated_one_changes_nothing(spark,
         patch.setattr(Store, "_publish", stop)
         job(spark, source, tmp_path / "stopped")
     assert snapshot(Store(spark, tmp_path / "stopped")) == original
-    for _ in range(2):
-        assert snapshot(job(spark, source, tmp_path / "stopped")) == expected
+    assert snapshot(job(spark, source, tmp_path / "stopped")) == expected
+
+    written = sorted((tmp_path / "stopped").rglob("*"))
+    for parser in ("ingest.details.parse_payloads", "plans.collection.parse_fetches", "ingest.sightings.parse_fetches"):
+        monkeypatch.setattr(f"marketscope.{parser}", stop)
+    assert snapshot(job(spark, source, tmp_path / "stopped")) == expected
+    assert sorted((tmp_path / "stopped").rglob("*")) == written
+
+
+def test_discovery_after_a_queue_merge_loses_no_signal_and_counts_nothing_twice(spark, tmp_path):
+    source = sample_data("sf0.001")
+    alone = snapshot(collection.run_discovery(spark, source, tmp_path / "alone"))
+    counted = snapshot(collection.run_queue_merge(spark, source, tmp_path / "both"))
+    assert snapshot(collection.run_discovery(spark, source, tmp_path / "both")) == alone | {"app_queue": counted["app_queue"]}
+
+
+def test_the_ledger_does_not_depend_on_which_run_a_fetch_lands_for(spark, tmp_path):
+    def fetches(first_id: int, hours: int, *errors: str | None) -> list[dict]:
+        search = {"source": "search", "country": "us", "fetched_at": at(hours), "app_ids": [f"at.h{hours}"]}
+        return [{**search, "fetch_id": first_id + n, "keyword": f"k{n}", "error": error} for n, error in enumerate(errors)]
+
+    for batch in (fetches(0, 10, "newer", "newer", None, None), fetches(4, 5, "older", None, "older", None)):
+        land(tmp_path, "discovery_fetches", batch + batch[:1])
+        resumed = collection.run_discovery(spark, tmp_path, tmp_path / "resumed").read("discovery_tasks")
+    assert records(resumed, "keyword", "status", "last_error", "completed_at") == [
+        ("k0", "failed", "newer", at(10)), ("k1", "done", None, at(5)), ("k2", "done", None, at(10)), ("k3", "done", None, at(5))
+    ]
+    assert records(resumed) == records(collection.run_discovery(spark, tmp_path, tmp_path / "once").read("discovery_tasks"))
+
+
+def test_payloads_wait_for_their_app_to_be_queued_and_a_late_failure_undoes_nothing(spark, tmp_path):
+    def cycle(payloads: list[dict], *found: str) -> Store:
+        land(tmp_path, "detail_payloads", payloads)
+        search = {"source": "search", "country": "us", "keyword": str(found), "fetched_at": at(0)}
+        land(tmp_path, "discovery_fetches", [{**search, "fetch_id": len(found), "app_ids": found}])
+        return collection.run_cycle(spark, tmp_path, tmp_path / "out")
+
+    cycle([visit(2, "a.b", 2, 1, ratings=7), {**visit(3, "c.d", 10), "error": "newer"}], "c.d")
+    assert cycle([visit(1, "a.b", 1), {**visit(4, "c.d", 5), "error": "older"}]).read("apps").isEmpty()
+    store = cycle([], "a.b", "c.d")
+    assert records(store.read("app_queue"), "app_id", "status", "last_error") == [("a.b", "done", None), ("c.d", "failed", "newer")]
+    assert records(store.read("app_country_stats"), "app_id", "ratings") == [("a.b", 7)]
+    assert records(store.read("top_apps"), "app_id") == [("a.b",)]
+
+
+def test_backfills_pair_fetches_across_runs_and_keep_the_newest_listing(spark, tmp_path):
+    first = [visit(1, "a.b", 30, title="newer"), visit(3, "a.b", 2, 2, ratings=3)]
+    for batch in (first, [visit(2, "a.b", 1, title="older"), visit(4, "a.b", 31, 1, ratings=4)]):
+        land(tmp_path, "detail_payloads", batch)
+        collection.run_app_upsert(spark, tmp_path, tmp_path / "out")
+        store = collection.run_country_append(spark, tmp_path, tmp_path / "out")
+    assert records(store.read("apps"), "title") == [("newer",)]
+    assert records(store.read("app_country_stats"), "ratings") == [(3,), (4,)]
+    assert records(store.read_slices("app_country_stats", [at(31).date()]), "ratings") == [(4,)]
 
 
 def test_a_first_run_needs_nothing_but_fetches_and_can_work_in_place(spark, tmp_path):

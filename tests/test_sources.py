@@ -84,6 +84,14 @@ def test_results_are_rebuilt_only_when_missing_outdated_damaged_or_asked_for(spa
     assert store.materialize({"b": good}) == []
 
 
+def test_a_file_overwritten_at_the_same_length_changes_the_fingerprint(spark, tmp_path):
+    land(tmp_path, "big_tech_names", [{"brand": "aaaa"}])
+    before, (file,) = Store(spark, tmp_path).fingerprint("big_tech_names"), tmp_path.glob("*/*.parquet")
+    assert Store(spark, tmp_path).fingerprint("big_tech_names") == before
+    file.write_bytes(file.read_bytes().replace(b"aaaa", b"bbbb"))
+    assert Store(spark, tmp_path).fingerprint("big_tech_names") != before
+
+
 def test_only_a_sizeable_table_in_few_files_is_spread(spark, data_dirs):
     def tasks(folder: str, name: str) -> int:
         return Store(spark, folder).read_spread(name).select(F.spark_partition_id()).distinct().count()

@@ -64,17 +64,46 @@ def test_a_market_fetch_waits_for_its_baseline_and_no_longer(spark, tmp_path):
 
     # Made-up payloads.
     store = batch((2, 1, '{"ratings": 2}'), (4, 3, '{"ratings": 4}'), (9, 8, "{}"))
-    assert records(store.read(details.WAITING_FIGURES), "fetch_id") == [(2,), (4,), (9,)]
+    assert records(details.still_waiting(store), "fetch_id") == [(2,), (4,), (9,)]
     assert details.current_country_stats(store).isEmpty()
+    early = store.folders(details.EARLY_FIGURES.name)
 
     store = batch((1, None, '{"minInstalls": 5}'), (3, None, '{"minInstalls": 100000}'), (5, None, "<html>"))
-    assert records(store.read(details.WAITING_FIGURES), "fetch_id") == [(9,)]
+    assert records(details.still_waiting(store), "fetch_id") == [(9,)]
+    assert store.folders(details.EARLY_FIGURES.name)[:1] == early, "waiting figures are not rewritten"
     assert records(details.current_country_stats(store), "ratings") == [(4,)]
     assert records(details.OUTCOMES.read(store), "fetch_id", "status") == [
         (1, "skipped_low_installs"), (3, "done"), (5, "failed")
     ]
 
 
+@pytest.mark.parametrize("name", ["stream_discovery_signals", "stream_task_status"])
+def test_a_batch_of_one_market_reads_only_that_markets_stored_rows(spark, tmp_path, monkeypatch, name):
+    start, _, result = STREAMS[name]
+
+    def catch_up(**fetch_ids: int) -> None:
+        search = {"source": "search", "keyword": "k", "app_ids": ["a.b", "c.d"]}
+        rows = [{**search, "country": code, "fetch_id": n, "fetched_at": at(-n)} for code, n in fetch_ids.items()]
+        land(tmp_path, "discovery_fetches", rows)
+        start(spark, str(tmp_path), str(tmp_path / "out")).awaitTermination()
+
+    land(tmp_path, "discovery_signals", [{"signal_key": f"a.b|search|{code}||k||1"} for code in ("us", "jp")])
+    catch_up(us=1, jp=2)
+    opened, read_files = [], Store._read_files
+
+    def recording(store, folders, columns):
+        rows = read_files(store, folders, columns)
+        if "/out/" in folders[0] and f"/{discovery.TASK_STATUS}/" not in folders[0]:
+            opened.extend(records(rows))
+        return rows
+
+    with monkeypatch.context() as patch:
+        patch.setattr(Store, "_read_files", recording)
+        catch_up(us=3)
+    assert "us" in repr(opened) and "jp" not in repr(opened)
+    assert_same(result(Store(spark, tmp_path / "out")), run_sql(tmp_path, specifications()[name]))
+
+
 def test_a_stream_with_an_interval_picks_up_files_while_it_runs(spark, tmp_path):
     search = {"source": "search", "country": "us", "app_ids": ["a.b"], "fetched_at": at(0)}
     land(tmp_path, "discovery_fetches", [])
