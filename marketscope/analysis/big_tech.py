@@ -8,13 +8,15 @@ wrongly dropping an independent app costs less there than recommending a giant's
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketscope.analysis.catalog import loose_clean, strict_clean, with_genre
+from marketscope.analysis.catalog import with_genre
+from marketscope.analysis.condensed import Weighted
 from marketscope.functions.labels import fan_out
-from marketscope.functions.numeric import is_true, or_zero, percent, total
+from marketscope.functions.numeric import is_true, or_zero, percent
 from marketscope.functions.text import any_literal_pattern
 from marketscope.operators.ranking import largest_first, place
 
 SCOPES = ("all", "indie")
+FLAGS = ("is_big_tech", "is_indie")
 _MATCHES = ("word_match", "substring_match")
 
 
@@ -67,12 +69,13 @@ def classify_names(catalog: DataFrame, brands: Brands) -> DataFrame:
 
 
 def _weight(flagged: DataFrame, *keys: str) -> DataFrame:
-    big_installs = total(F.when(F.col("is_big_tech"), F.col("min_installs")))
+    apps = Weighted(flagged)
+    big_installs = apps.total(F.when(F.col("is_big_tech"), F.col("min_installs")))
     return flagged.groupBy(*keys).agg(
-        F.count("*").alias("app_count"),
-        F.count_if("is_big_tech").alias("big_tech_apps"),
-        percent(F.count_if("is_big_tech"), F.count("*")).alias("pct_apps"),
-        or_zero(percent(big_installs, total("min_installs"))).alias("pct_installs"),
+        apps.count().alias("app_count"),
+        apps.count("is_big_tech").alias("big_tech_apps"),
+        percent(apps.count("is_big_tech"), apps.count()).alias("pct_apps"),
+        or_zero(percent(big_installs, apps.total("min_installs"))).alias("pct_installs"),
     )
 
 
@@ -87,16 +90,20 @@ def totals(flagged: DataFrame) -> DataFrame:
     return _weight(flagged, "snapshot").withColumn("other_apps", F.col("app_count") - F.col("big_tech_apps"))
 
 
-def cleaning_funnel(flagged: DataFrame) -> DataFrame:
-    """Per snapshot and cleaning: the rows it keeps, and how many of those are big tech and independent."""
+def cleaning_funnel(marked: DataFrame) -> DataFrame:
+    """Per snapshot and cleaning: the rows it keeps, and how many of those are big tech and independent.
+
+    Takes a flagged catalog after ``mark_clean``.
+    """
+    apps = Weighted(marked)
     stages = [
         {
             "cleaning": name,
-            "input_rows": F.count("*"),
-            "kept_rows": F.count_if(kept),
-            "big_tech_rows": F.count_if(kept & F.col("is_big_tech")),
-            "indie_rows": F.count_if(kept & F.col("is_indie")),
+            "input_rows": apps.count(),
+            "kept_rows": apps.count(kept),
+            "big_tech_rows": apps.count(kept & F.col("is_big_tech")),
+            "indie_rows": apps.count(kept & F.col("is_indie")),
         }
-        for name, kept in (("strict", strict_clean()), ("loose", loose_clean()))
+        for name, kept in (("strict", F.col("strict_clean")), ("loose", F.col("loose_clean")))
     ]
-    return flagged.groupBy("snapshot").agg(fan_out(stages)).withColumn("pct_kept", percent("kept_rows", "input_rows"))
+    return marked.groupBy("snapshot").agg(fan_out(stages)).withColumn("pct_kept", percent("kept_rows", "input_rows"))

@@ -4,13 +4,14 @@ The *archive* is the large historical delivery and *live* is what the collector
 ``min_installs``, the floor of the store's install bucket. A ``score`` of 0 means unrated.
 """
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketscope.functions.numeric import clip, is_true
-from marketscope.functions.parsing import parse_date
+from marketscope.functions.parsing import DATE_FORMATS, ISO_ONLY, parse_date
 from marketscope.functions.temporal import elapsed_days, from_epoch, utc_date, utc_midnight
 
 SNAPSHOTS = ("archive", "live")
@@ -47,9 +48,11 @@ _COLUMNS = {
 }
 
 
-def archive_catalog(archive_apps: DataFrame) -> DataFrame:
+def archive_catalog(archive_apps: DataFrame, date_formats: Sequence[str] = ISO_ONLY) -> DataFrame:
     """The archive as a catalog. Takes the delivered table as well as the typed output of the CSV loader."""
-    dated = archive_apps.withColumn("updated_at", utc_midnight(F.expr(parse_date("string(date_updated)"))))
+    typed = dict(archive_apps.dtypes)["date_updated"] == "date"
+    updated_on = F.expr("date_updated" if typed else parse_date("date_updated", date_formats))
+    dated = archive_apps.withColumn("updated_at", utc_midnight(updated_on))
     return dated.selectExpr(*[f"{archive} AS {name}" for name, (archive, _) in _COLUMNS.items()])
 
 
@@ -96,3 +99,23 @@ def with_update_age(catalog: DataFrame, as_of: date | None = None) -> DataFrame:
             "updated_year": F.year(utc_date("updated_at")),
         }
     )
+
+
+def normalize_dates(
+    archive_apps: DataFrame, formats: Sequence[str] = tuple(DATE_FORMATS), as_of: date = ARCHIVE_DATE
+) -> DataFrame:
+    """Each archive row's update and release dates, its ``months_stale``, and how its update date was written.
+
+    ``updated_format`` is the format that fitted, 'missing' for null or empty text, or else 'unreadable'.
+    """
+    texts = archive_apps.selectExpr("app_id", *[f"string({name}) AS {name}" for name in ("date_updated", "date_released")])
+    fitted = " ".join(f"WHEN {parse_date('date_updated', [name])} IS NOT NULL THEN '{name}'" for name in formats)
+    dated = texts.selectExpr(
+        "app_id",
+        "date_updated",
+        f"CASE {fitted} WHEN nvl(date_updated, '') = '' THEN 'missing' ELSE 'unreadable' END AS updated_format",
+        f"{parse_date('date_updated', formats)} AS updated_on",
+        f"{parse_date('date_released', formats)} AS released_on",
+    )
+    aged = with_update_age(dated.withColumn("updated_at", utc_midnight("updated_on")), as_of)
+    return aged.select(*dated.columns, "months_stale")

@@ -15,7 +15,6 @@ from marketscope.analysis.catalog import SNAPSHOTS
 from marketscope.functions.labels import Buckets
 from marketscope.functions.numeric import across, is_true, log_count, pearson, percent, positive, total
 from marketscope.operators.components import connected_components
-from marketscope.operators.distributions import frequency
 from marketscope.operators.inequality import inequality, lorenz_curve
 from marketscope.operators.joins import fill_grid, lookup, salted_lookup
 from marketscope.operators.order_stats import quantiles, value_counts
@@ -124,6 +123,15 @@ def by_name(catalog: DataFrame, rated_only: bool = True) -> DataFrame:
     )
 
 
+def quality_points(catalog: DataFrame) -> DataFrame:
+    """Per developer name: its apps, the mean score of the rated ones, and its installs."""
+    return catalog.dropna(subset="developer").groupBy("developer").agg(
+        F.count("*").alias("app_count"),
+        F.avg(positive("score")).alias("avg_score"),
+        total("min_installs").alias("total_installs"),
+    )
+
+
 def most_published(names: DataFrame, k: int = 20) -> DataFrame:
     """The developers of ``by_name`` with most apps."""
     return top_k(names, largest_first("app_count", "developer"), k)
@@ -153,9 +161,9 @@ def prolific(names: DataFrame, min_apps: int = 50, poor_score: float = 3.0) -> D
     return ranked.withColumns({"rank": F.col("rank").cast("int"), "low_quality": poor})
 
 
-def type_comparison(catalog: DataFrame, types: Buckets = DEVELOPER_TYPES) -> DataFrame:
-    """Quartiles of apps' scores and log installs by the size of their developer."""
-    sizes = checkpoint(frequency(catalog, "developer")).select("*", types.label_of("row_count"))
+def type_comparison(catalog: DataFrame, names: DataFrame, types: Buckets = DEVELOPER_TYPES) -> DataFrame:
+    """Quartiles of apps' scores and log installs by the size of their developer, given a checkpoint of ``by_name``."""
+    sizes = names.select("developer", F.col("app_count").alias("row_count"), types.label_of("app_count"))
     counts = sizes.groupBy("bucket").agg(F.count("*").alias("developer_count"), F.sum("row_count").alias("app_count"))
     apps = catalog.select(
         "developer", positive("score").alias("score"), log_count("min_installs").alias("log_installs")

@@ -36,13 +36,17 @@ def country_scores(country_stats: DataFrame, markets: DataFrame) -> DataFrame:
 def country_summary(country_stats: DataFrame, markets: DataFrame) -> DataFrame:
     """``country_scores`` with the distinct apps of each storefront and the totals of the whole table."""
     scores = country_scores(country_stats, markets)
-    apps = country_stats.groupBy("country").agg(F.countDistinct("app_id").alias("app_count"))
+    # One shuffle on the app serves both distinct counts: an app is counted overall in the first of its markets.
+    listed_in = country_stats.groupBy("app_id").agg(F.collect_set("country").alias("countries"))
+    apps = listed_in.select(F.posexplode("countries").alias("position", "country")).groupBy("country").agg(
+        F.count("*").alias("app_count"), F.count_if(F.col("position") == 0).alias("first_seen")
+    )
     return scores.join(apps, "country").select(
         *scores.columns[:3],
         "app_count",
         *scores.columns[3:],
         F.sum("row_count").over(across()).alias("total_rows"),
-        country_stats.agg(F.countDistinct("app_id")).scalar().alias("total_apps"),
+        F.sum("first_seen").over(across()).alias("total_apps"),
     )
 
 

@@ -1,11 +1,13 @@
 """The catalogs and settings of one data folder, in the forms that the analyses start from."""
 
+from collections.abc import Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
 from marketscope.analysis.big_tech import Brands, flag_big_tech, flag_big_tech_substring, indie_only
 from marketscope.analysis.catalog import archive_catalog, live_catalog, strict_clean
+from marketscope.functions.parsing import ISO_ONLY
 from marketscope.sources.schemas import ARCHIVE_APPS
 from marketscope.sources.store import Store
 
@@ -13,8 +15,8 @@ from marketscope.sources.store import Store
 class MarketData:
     """Lazy views of a data folder. A table that is never asked for need not exist."""
 
-    def __init__(self, spark: SparkSession, data_dir: str) -> None:
-        self.store = Store(spark, data_dir)
+    def __init__(self, spark: SparkSession, data_dir: str, date_formats: Sequence[str] = ISO_ONLY) -> None:
+        self.store, self._date_formats = Store(spark, data_dir), date_formats
 
     @cached_property
     def delivered_archive(self) -> DataFrame:
@@ -24,7 +26,7 @@ class MarketData:
     @cached_property
     def archive(self) -> DataFrame:
         """The archive as a catalog."""
-        return archive_catalog(self.store.read("archive_apps"))
+        return archive_catalog(self.store.read("archive_apps"), self._date_formats)
 
     @cached_property
     def live(self) -> DataFrame:

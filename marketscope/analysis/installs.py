@@ -10,6 +10,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from marketscope.analysis.condensed import Weighted
 from marketscope.functions.labels import Buckets
 from marketscope.functions.numeric import across, or_zero, percent, share_of_total, total
 from marketscope.operators.order_stats import run_quantile, run_top_sum
@@ -23,15 +24,13 @@ INSTALL_TIERS = Buckets(
 HIT_INSTALLS = 10_000_000
 
 
-def install_buckets(
-    df: DataFrame, keys: Sequence[str], means: Mapping[str, Column] | None = None, weight: str | None = None
-) -> DataFrame:
+def install_buckets(df: DataFrame, keys: Sequence[str], means: Mapping[str, Column] | None = None) -> DataFrame:
     """Per group and install bucket: the number of rows, and the partial sums of each of the named ``means``.
 
-    ``weight`` names a column that says how many rows each input row stands for.
+    A ``weight`` column, if there is one, says how many rows each input row stands for.
     """
     means = means or {}
-    rows = F.col(weight) if weight else F.lit(1)
+    rows = Weighted(df).weight
     return df.groupBy(*keys, F.col("min_installs").alias("value")).agg(
         F.sum(rows).alias("run_rows"),
         *[F.sum(value.cast("double") * rows).alias(f"{name}_sum") for name, value in means.items()],
@@ -63,11 +62,9 @@ def profile_buckets(buckets: DataFrame, keys: Sequence[str], top: int = 3) -> Da
     )
 
 
-def install_profile(
-    df: DataFrame, keys: Sequence[str], means: Mapping[str, Column] | None = None, weight: str | None = None
-) -> DataFrame:
+def install_profile(df: DataFrame, keys: Sequence[str], means: Mapping[str, Column] | None = None) -> DataFrame:
     """``profile_buckets`` straight from rows."""
-    return profile_buckets(install_buckets(df, keys, means, weight), keys)
+    return profile_buckets(install_buckets(df, keys, means), keys)
 
 
 def install_distribution(catalog: DataFrame, floor: int = 100_000) -> DataFrame:
@@ -77,7 +74,8 @@ def install_distribution(catalog: DataFrame, floor: int = 100_000) -> DataFrame:
     from_the_top = across("snapshot").orderBy(installs.desc_nulls_last())
     at_least = percent(F.sum("app_count").over(from_the_top), F.sum("app_count").over(across("snapshot")))
     coverage = F.when(missing, "missing").when(installs >= floor, "at_or_above").otherwise("below")
-    counts = catalog.groupBy("snapshot", installs).agg(F.count("*").alias("app_count"), coverage.alias("coverage"))
+    app_count = Weighted(catalog).count().alias("app_count")
+    counts = catalog.groupBy("snapshot", installs).agg(app_count, coverage.alias("coverage"))
     return counts.select(
         "snapshot",
         F.coalesce(installs.cast("string"), F.lit("missing")).alias("bucket"),

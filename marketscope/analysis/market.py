@@ -1,48 +1,67 @@
 """Market structure: how large, crowded and concentrated the store and its genres are, and how that has moved."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketscope.analysis.big_tech import in_both_scopes
 from marketscope.analysis.catalog import SNAPSHOTS, with_genre
+from marketscope.analysis.condensed import BUSINESS_MODEL, Weighted, condense
 from marketscope.analysis.installs import install_buckets, install_profile, profile_buckets
-from marketscope.functions.numeric import across, positive, share_of_total, total, yes_percent
+from marketscope.functions.numeric import across, positive, share_of_total, total
 from marketscope.operators.distributions import frequency
 from marketscope.operators.joins import fill_grid
-from marketscope.operators.order_stats import summarize
+from marketscope.operators.order_stats import run_quantile, sorted_runs
 from marketscope.operators.ranking import first_per_key, largest_first, place, top_k
 
 # 2^14 registers estimate a distinct count with a standard error of 0.8%.
 SKETCH_BITS = 14
+# The condensed catalogs that the headline figures are computed from.
+HEADLINE_VIEWS = {
+    "genres": ["genre", "min_installs", *BUSINESS_MODEL],
+    "years": ["released_year", "min_installs", *BUSINESS_MODEL],
+    "scores": ["score"],
+}
 
 
 def headline(catalog: DataFrame, snapshots: Sequence[str] = SNAPSHOTS) -> DataFrame:
     """One row per snapshot: its size, business models, ratings, installs and release years."""
-    figures = summarize(
-        catalog,
-        ["snapshot"],
-        app_count=F.count("*"),
-        genre_count=F.countDistinct("genre"),
-        pct_free=yes_percent("free"),
-        pct_paid=100 - yes_percent("free"),
-        pct_ads=yes_percent("contains_ads"),
-        pct_iap=yes_percent("in_app_purchases"),
-        avg_score=F.avg("score"),
-        median_score=("score", 0.5),
-        rated_avg_score=F.avg(positive("score")),
-        median_installs=("min_installs", 0.5),
-        total_installs=total("min_installs"),
-        first_year=F.min("released_year"),
-        last_year=F.max("released_year"),
+    # Counted apart, the developers' shuffle carries their ids alone and not every partial sum.
+    accounts = catalog.select("snapshot", "developer_id").distinct()
+    return headline_from(condense(catalog, **HEADLINE_VIEWS), accounts, snapshots)
+
+
+def headline_from(views: Mapping[str, DataFrame], accounts: DataFrame, snapshots: Sequence[str]) -> DataFrame:
+    """The ``headline`` from the ``HEADLINE_VIEWS`` and a table with a row per snapshot and ``developer_id``."""
+    years, apps = views["years"], Weighted(views["years"])
+    scores = views["scores"].dropna(subset="score").groupBy("snapshot", F.col("score").alias("value"))
+    score_runs = sorted_runs(scores.agg(apps.count().alias("run_rows")), ["snapshot"])
+    parts = [
+        accounts.groupBy("snapshot").agg(F.count("developer_id").alias("developer_count")),
+        views["genres"].groupBy("snapshot").agg(F.countDistinct("genre").alias("genre_count")),
+        score_runs.groupBy("snapshot").agg(run_quantile(0.5).alias("median_score")),
+        years.groupBy("snapshot").agg(
+            apps.yes_percent("free").alias("pct_free"),
+            apps.yes_percent("contains_ads").alias("pct_ads"),
+            apps.yes_percent("in_app_purchases").alias("pct_iap"),
+            apps.mean("score").alias("avg_score"),
+            apps.mean(positive("score")).alias("rated_avg_score"),
+            F.min("released_year").alias("first_year"),
+            F.max("released_year").alias("last_year"),
+        ),
+    ]
+    figures = reduce(lambda left, right: left.join(right, "snapshot", "left"), parts, install_profile(years, ["snapshot"]))
+    sizes = ["app_count", "developer_count", "genre_count"]
+    complete = fill_grid(figures, [{"snapshot": name} for name in snapshots], ["snapshot"], [*sizes, "total_installs"])
+    return complete.selectExpr(
+        "snapshot",
+        *sizes,
+        *["pct_free", "100 - pct_free AS pct_paid", "pct_ads", "pct_iap"],
+        *["avg_score", "median_score", "rated_avg_score"],
+        *["median_installs", "total_installs", "first_year", "last_year"],
     )
-    # Counted apart, the developers' shuffle carries their ids alone and not every partial sum above.
-    developers = catalog.groupBy("snapshot").agg(F.countDistinct("developer_id").alias("developer_count"))
-    zeros = ["app_count", "developer_count", "genre_count", "total_installs"]
-    grid = [{"snapshot": name} for name in snapshots]
-    complete = fill_grid(figures.join(developers, "snapshot"), grid, ["snapshot"], zeros)
-    return complete.select("snapshot", "app_count", "developer_count", *figures.columns[2:])
 
 
 def compare_snapshots(headlines: DataFrame) -> DataFrame:
@@ -138,14 +157,15 @@ def saturation(catalog: DataFrame, min_rated: int = 100) -> DataFrame:
 
     ``benchmark_score`` is the plain mean of the genre scores that rest on at least ``min_rated`` rated apps.
     """
+    apps = Weighted(catalog)
     genres = with_genre(catalog).groupBy("genre").agg(
-        F.count("*").alias("app_count"),
-        total("min_installs").alias("total_installs"),
-        F.avg("min_installs").alias("avg_installs"),
-        F.avg(positive("score")).alias("avg_score"),
-        yes_percent("free").alias("pct_free"),
-        yes_percent("in_app_purchases").alias("pct_iap"),
-        F.count(positive("score")).alias("rated"),
+        apps.count().alias("app_count"),
+        apps.total("min_installs").alias("total_installs"),
+        apps.mean("min_installs").alias("avg_installs"),
+        apps.mean(positive("score")).alias("avg_score"),
+        apps.yes_percent("free").alias("pct_free"),
+        apps.yes_percent("in_app_purchases").alias("pct_iap"),
+        apps.count(F.col("score") > 0).alias("rated"),
     )
     crowded, wanted = (F.col(name) >= F.median(name).over(across()) for name in ("app_count", "avg_installs"))
     quadrant = (
@@ -192,15 +212,16 @@ def content_rating_mix(catalog: DataFrame) -> DataFrame:
 
 def audience_segments(catalog: DataFrame) -> DataFrame:
     """Size, rating and installs of each content rating (level 'rating') and of its genres (level 'genre')."""
+    apps = Weighted(catalog)
     segments = (
         catalog.where(F.col("content_rating").isNotNull())
         .groupingSets([["content_rating"], ["content_rating", "genre"]], "content_rating", "genre")
         .agg(
             F.when(F.grouping("genre") == 1, "rating").otherwise("genre").alias("level"),
-            F.count("*").alias("app_count"),
-            F.avg(positive("score")).alias("avg_score"),
-            total("min_installs").alias("total_installs"),
-            F.avg("min_installs").alias("avg_installs"),
+            apps.count().alias("app_count"),
+            apps.mean(positive("score")).alias("avg_score"),
+            apps.total("min_installs").alias("total_installs"),
+            apps.mean("min_installs").alias("avg_installs"),
         )
     )
     whole_rating = F.col("level") == "rating"

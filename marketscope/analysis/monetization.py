@@ -6,9 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketscope.analysis.catalog import SNAPSHOTS
+from marketscope.analysis.condensed import Weighted
 from marketscope.analysis.installs import INSTALL_TIERS, install_profile
 from marketscope.functions.labels import Buckets, fan_out
-from marketscope.functions.numeric import across, or_zero, percent, positive, share_of_total, total, yes_percent
+from marketscope.functions.numeric import across, log_count, or_zero, percent, positive, share_of_total, total
 from marketscope.operators.distributions import histogram
 from marketscope.operators.joins import fill_grid
 from marketscope.operators.order_stats import run_quantile, sorted_runs, value_counts
@@ -69,6 +70,13 @@ def paid_prices(catalog: DataFrame, ceiling: float = 100.0) -> DataFrame:
     return catalog.where(priced).select("snapshot", "price")
 
 
+def price_points(catalog: DataFrame) -> DataFrame:
+    """A point per paid app with a price and known installs."""
+    paid = catalog.where("marked_paid AND price > 0 AND min_installs >= 0")
+    log_installs = log_count("min_installs").alias("log_installs")
+    return paid.select("app_id", "title", "price", "score", "min_installs", log_installs)
+
+
 def price_histogram(prices: DataFrame, bins: int = 40) -> DataFrame:
     """Histogram and exact median of ``paid_prices`` per snapshot."""
     counts = value_counts(prices, ["snapshot"], "price")
@@ -79,7 +87,7 @@ def price_histogram(prices: DataFrame, bins: int = 40) -> DataFrame:
 
 def price_brackets(catalog: DataFrame, brackets: Buckets = PRICE_BRACKETS) -> DataFrame:
     """Number of paid apps and their median installs in every price bracket."""
-    paid = catalog.where("marked_paid").select(brackets.order_of("price"), "min_installs")
+    paid = catalog.where("marked_paid").withColumn("bucket_order", brackets.order_of("price"))
     complete = fill_grid(install_profile(paid, ["bucket_order"]), brackets.rows(), ["bucket_order"], ["app_count"])
     return complete.selectExpr(
         "bucket_order AS bracket_order", "low AS price_above", "high AS price_up_to", "app_count", "median_installs"
@@ -94,14 +102,15 @@ def performance(catalog: DataFrame) -> DataFrame:
             {"dimension": "model", "label": revenue_model("ad_supported", ARCHIVE_MODELS)},
         ]
     )
+    apps = Weighted(catalog)
     groups = (
         catalog.where(F.col("free").isNotNull())
-        .select("min_installs", "score", dimensions)
+        .select("*", dimensions)
         .groupBy("dimension", "label")
         .agg(
-            F.count("*").alias("app_count"),
-            F.avg("min_installs").alias("avg_installs"),
-            F.avg(positive("score")).alias("avg_score"),
+            apps.count().alias("app_count"),
+            apps.mean("min_installs").alias("avg_installs"),
+            apps.mean(positive("score")).alias("avg_score"),
         )
     )
     share = (share_of_total("app_count", "dimension") * 100).alias("pct")
@@ -111,15 +120,15 @@ def performance(catalog: DataFrame) -> DataFrame:
 def tier_profile(catalog: DataFrame, tiers: Buckets = INSTALL_TIERS) -> DataFrame:
     """Per install tier: the percent of apps under each revenue model, and of votes for each number of stars."""
     votes = [total(F.get("histogram", star)) for star in range(5)]
-    all_votes = sum(votes)
+    all_votes, apps = sum(votes), Weighted(catalog)
     figures = [
-        *[yes_percent(F.col("model") == name).alias(name) for name in _MODEL_COLUMNS],
+        *[apps.yes_percent(F.col("model") == name).alias(name) for name in _MODEL_COLUMNS],
         *[percent(count, all_votes).alias(f"pct_star{stars}") for stars, count in enumerate(votes, start=1)],
     ]
     profile = (
         catalog.withColumn("model", revenue_model("ad_supported", _MODEL_COLUMNS))
         .groupBy(tiers.order_of("min_installs"))
-        .agg(F.count("*").alias("app_count"), *figures)
+        .agg(apps.count().alias("app_count"), *figures)
     )
     complete = fill_grid(profile, tiers.rows(), ["bucket_order"], ["app_count"])
     return complete.select(F.col("low").cast("bigint").alias("tier_floor"), *profile.columns[1:])

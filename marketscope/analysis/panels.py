@@ -3,12 +3,12 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketscope.analysis import developers
 from marketscope.analysis.installs import INSTALL_TIERS
-from marketscope.functions.labels import Buckets
-from marketscope.functions.numeric import yes_percent
-from marketscope.operators.distributions import bucket_counts, frequency
+from marketscope.functions.labels import Buckets, fan_out
+from marketscope.functions.numeric import percent, total
+from marketscope.operators.joins import fill_grid
 from marketscope.operators.ranking import largest_first
+from marketscope.sources.scratch import checkpoint
 
 SCORE_BANDS = Buckets(
     edges=(0.0, 1.0, 2.0, 3.0, 3.5, 4.0, 4.5, 5.0),
@@ -19,17 +19,34 @@ SCORE_BANDS = Buckets(
 _TILE_WIDTH = 40
 
 
-def _key_figures(df: DataFrame, **figures: Column) -> DataFrame:
-    wide = df.agg(*[figure.alias(label) for label, figure in figures.items()])
+def _label_counts(df: DataFrame, labels: dict[str, Column], **figures: Column) -> DataFrame:
+    """The rows, as ``value``, and other figures of every label of every ``panel``, null included, from one scan."""
+    labelled = df.select("*", fan_out({"panel": name, "label": label.cast("string")} for name, label in labels.items()))
+    aggregates = [figure.alias(name) for name, figure in {"value": F.count("*"), **figures}.items()]
+    return checkpoint(labelled.groupBy("panel", "label").agg(*aggregates))
+
+
+def _in_panel(panel: str, label: str | None = None) -> Column:
+    return (F.col("panel") == panel) & (F.col("label").isNotNull() if label is None else F.col("label") == label)
+
+
+def _rows(panel: str, label: str | None = None) -> Column:
+    return total(F.when(_in_panel(panel, label), F.col("value")))
+
+
+def _key_figures(counts: DataFrame, **figures: Column) -> DataFrame:
+    wide = counts.agg(*[figure.alias(label) for label, figure in figures.items()])
     return wide.unpivot([], list(figures), "label", "value")
 
 
-def _most_frequent(df: DataFrame, column: str, k: int | None = None) -> DataFrame:
-    return frequency(df, column, k).toDF("label", "value")
+def _most_frequent(counts: DataFrame, panel: str, k: int | None = None, *figures: str) -> DataFrame:
+    rows = counts.where(_in_panel(panel)).select("label", "value", *figures)
+    return rows if k is None else rows.orderBy(largest_first("value", "label")).limit(k)
 
 
-def _ranges(df: DataFrame, column: str, buckets: Buckets) -> DataFrame:
-    return bucket_counts(df, column, buckets).selectExpr("bucket AS label", "row_count AS value", "bucket_order")
+def _ranges(counts: DataFrame, panel: str, buckets: Buckets) -> DataFrame:
+    filled = fill_grid(_most_frequent(counts, panel).toDF("bucket", "value"), buckets.rows(), ["bucket"], ["value"])
+    return filled.selectExpr("bucket AS label", "value", "bucket_order")
 
 
 def _leader(panel: DataFrame) -> DataFrame:
@@ -40,49 +57,57 @@ def _leader(panel: DataFrame) -> DataFrame:
 def app_panels(catalog: DataFrame) -> dict[str, DataFrame]:
     """Key figures and frequency tables of the saved listings."""
     most_installed = catalog.where("min_installs IS NOT NULL").orderBy(largest_first("min_installs", "app_id")).limit(1)
-    pricing = catalog.selectExpr("CASE WHEN free THEN 'Free' WHEN NOT free THEN 'Paid' END AS pricing")
-    publishers = developers.most_published(developers.by_name(catalog, rated_only=False), 15)
-    genres = _most_frequent(catalog, "genre", 20)
+    labels = {
+        "all": F.lit(""),
+        **{name: F.col(name) for name in ("genre", "developer", "content_rating", "ad_supported", "in_app_purchases")},
+        "pricing": F.expr("CASE WHEN free THEN 'Free' WHEN NOT free THEN 'Paid' END"),
+        "installs": INSTALL_TIERS.label_of("min_installs"),
+        "score": SCORE_BANDS.label_of("score"),
+    }
+    counts = _label_counts(catalog, labels, avg_score=F.avg("score"), avg_installs=F.avg("min_installs"))
+    genres = _most_frequent(counts, "genre", 20)
     return {
         "kpi": _key_figures(
-            catalog,
-            total_apps=F.count("*"),
-            unique_genres=F.countDistinct("genre"),
-            unique_developers=F.countDistinct("developer"),
-            avg_score=F.avg("score"),
-            free_apps=F.count_if("free"),
-            free_pct=yes_percent("free"),
-            ad_supported_apps=F.count_if("ad_supported"),
-            iap_apps=F.count_if("in_app_purchases"),
+            counts,
+            total_apps=_rows("all"),
+            unique_genres=F.count_if(_in_panel("genre")),
+            unique_developers=F.count_if(_in_panel("developer")),
+            avg_score=F.max(F.when(_in_panel("all"), F.col("avg_score"))),
+            free_apps=_rows("pricing", "Free"),
+            free_pct=percent(_rows("pricing", "Free"), _rows("pricing")),
+            ad_supported_apps=_rows("ad_supported", "true"),
+            iap_apps=_rows("in_app_purchases", "true"),
         ),
         "top_app": most_installed.selectExpr(f"nvl(left(title, {_TILE_WIDTH}), '') AS label", "min_installs AS value"),
         "top_genre": _leader(genres),
         "genre": genres,
-        "content_rating": _most_frequent(catalog, "content_rating"),
-        "pricing": _most_frequent(pricing, "pricing"),
-        "installs": _ranges(catalog, "min_installs", INSTALL_TIERS),
-        "score": _ranges(catalog, "score", SCORE_BANDS),
-        "developer": publishers.selectExpr("developer AS label", "app_count AS value", "avg_score", "avg_installs"),
+        "content_rating": _most_frequent(counts, "content_rating"),
+        "pricing": _most_frequent(counts, "pricing"),
+        "installs": _ranges(counts, "installs", INSTALL_TIERS),
+        "score": _ranges(counts, "score", SCORE_BANDS),
+        "developer": _most_frequent(counts, "developer", 15, "avg_score", "avg_installs"),
     }
 
 
 def signal_panels(signals: DataFrame) -> dict[str, DataFrame]:
     """Key figures and frequency tables of the discovery signals."""
-    keywords = _most_frequent(signals, "keyword", 30)
+    columns = ("app_id", "keyword", "category", "country", "source")
+    counts = _label_counts(signals, {"all": F.lit(""), **{name: F.col(name) for name in columns}})
+    keywords = _most_frequent(counts, "keyword", 30)
     return {
         "kpi": _key_figures(
-            signals,
-            total_signals=F.count("*"),
-            unique_apps=F.countDistinct("app_id"),
-            unique_keywords=F.countDistinct("keyword"),
-            unique_countries=F.countDistinct("country"),
-            unique_sources=F.countDistinct("source"),
+            counts,
+            total_signals=_rows("all"),
+            unique_apps=F.count_if(_in_panel("app_id")),
+            unique_keywords=F.count_if(_in_panel("keyword")),
+            unique_countries=F.count_if(_in_panel("country")),
+            unique_sources=F.count_if(_in_panel("source")),
         ),
         "keyword": keywords,
         "top_keyword": _leader(keywords),
-        "category": _most_frequent(signals, "category", 20),
-        "country": _most_frequent(signals, "country", 20),
-        "source": _most_frequent(signals, "source"),
+        "category": _most_frequent(counts, "category", 20),
+        "country": _most_frequent(counts, "country", 20),
+        "source": _most_frequent(counts, "source"),
     }
 
 

@@ -11,15 +11,18 @@ from marketscope.analysis import (
     monetization,
     opportunity,
     ratings,
+    rivals,
     screens,
     statistics,
+    storefronts,
     timeline,
     visibility,
 )
-from marketscope.analysis.catalog import with_update_age
+from marketscope.analysis.catalog import mark_clean, with_update_age
 from marketscope.analysis.inputs import MarketData
 from marketscope.operators import profiling
 from marketscope.operators.joins import stack
+from marketscope.sources.scratch import checkpoint
 
 # Data quality
 
@@ -39,7 +42,7 @@ def duplicate_listings(spark: SparkSession, data_dir: str) -> DataFrame:
 def cleaning_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many rows of each catalog the two research cleanings keep, split into big tech and independents."""
     data = MarketData(spark, data_dir)
-    return big_tech.cleaning_funnel(data.flagged_by_substring(data.both))
+    return big_tech.cleaning_funnel(mark_clean(data.flagged_by_substring(data.both)))
 
 
 # Dominant publishers
@@ -192,6 +195,11 @@ def price_brackets(spark: SparkSession, data_dir: str) -> DataFrame:
     return monetization.price_brackets(MarketData(spark, data_dir).archive)
 
 
+def price_install_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every paid archive app's price against its installs."""
+    return monetization.price_points(MarketData(spark, data_dir).archive)
+
+
 # Developers
 
 
@@ -238,6 +246,11 @@ def developer_size_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return developers.size_profile(developers.by_name(MarketData(spark, data_dir).archive))
 
 
+def developer_quality_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every archive developer's size, mean rating and installs, for finding good publishers that few know."""
+    return developers.quality_points(MarketData(spark, data_dir).archive)
+
+
 def most_published_developers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twenty archive developers with most apps, and how those apps fare."""
     return developers.most_published(developers.by_name(MarketData(spark, data_dir).archive))
@@ -250,7 +263,8 @@ def prolific_developers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def developer_type_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the archive apps of solo developers, boutiques, studios or factories do best."""
-    return developers.type_comparison(MarketData(spark, data_dir).archive)
+    archive = MarketData(spark, data_dir).archive
+    return developers.type_comparison(archive, checkpoint(developers.by_name(archive).select("developer", "app_count")))
 
 
 # Time
@@ -303,6 +317,24 @@ def country_discovery_lift(spark: SparkSession, data_dir: str) -> DataFrame:
     return geography.discovery_lift(data.signals, data.live)
 
 
+def market_price_spread(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each paid app costs in dollars in every market, and how far those prices lie apart."""
+    data = MarketData(spark, data_dir)
+    return storefronts.price_spread(data.country_stats, data.store.read("exchange_rates"))
+
+
+def app_competitors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten apps that most often turn up in the same searches and charts as each discovered app."""
+    data = MarketData(spark, data_dir)
+    return rivals.competitors(data.signals, data.live)
+
+
+def keyword_rank_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How every app's rank in each search and chart moved from one crawl to the next."""
+    data = MarketData(spark, data_dir)
+    return rivals.rank_history(data.store.read_spread("discovery_fetches"), data.signals)
+
+
 def chart_visibility(spark: SparkSession, data_dir: str) -> DataFrame:
     """Categories ranked by how much room they get in the store's charts."""
     return visibility.chart_visibility(MarketData(spark, data_dir).signals)
@@ -324,22 +356,39 @@ def keyword_landscape(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def metric_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact percentiles of the archive's scores, review counts and in-app prices."""
-    return statistics.metric_quantiles(MarketData(spark, data_dir).archive)
+    return statistics.metric_quantiles(statistics.distributions(MarketData(spark, data_dir).archive, "metrics"))
 
 
 def metric_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Histograms of the archive's scores, review counts and portfolio sizes."""
-    return statistics.metric_histograms(MarketData(spark, data_dir).archive)
+    archive = MarketData(spark, data_dir).archive
+    return statistics.metric_histograms(statistics.distributions(archive, "metrics"), developers.by_name(archive))
+
+
+def metric_densities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Smooth curves to draw over the histograms of the archive's scores, review counts and portfolio sizes."""
+    archive = MarketData(spark, data_dir).archive
+    return statistics.metric_densities(statistics.distributions(archive, "metrics"), developers.by_name(archive))
+
+
+def engagement_install_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every archive app's reviews and ratings against its installs, for spotting those that are out of line."""
+    return statistics.engagement_points(MarketData(spark, data_dir).archive)
+
+
+def app_genre_standing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each app of either catalog stands within its own genre by rating, installs and reviews."""
+    return statistics.genre_standing(MarketData(spark, data_dir).both)
 
 
 def box_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Box plots that compare archive apps with and without a price, ads and purchases."""
-    return statistics.box_statistics(MarketData(spark, data_dir).archive)
+    return statistics.box_statistics(statistics.distributions(MarketData(spark, data_dir).archive, "boxes"))
 
 
 def success_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the archive's ten-million-install apps have that the others do not."""
-    return statistics.success_profile(MarketData(spark, data_dir).archive)
+    return statistics.success_profile(statistics.distributions(MarketData(spark, data_dir).archive, "success"))
 
 
 def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -413,12 +462,12 @@ def _screenable_archive(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clone_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """All independent archive apps that many people use but few like, best target first."""
-    return screens.rank_poorly_rated(screens.poorly_rated_apps(_screenable_archive(spark, data_dir)))
+    return screens.rank_poorly_rated(checkpoint(screens.poorly_rated_apps(_screenable_archive(spark, data_dir))))
 
 
 def stale_apps(spark: SparkSession, data_dir: str) -> DataFrame:
     """All popular independent archive apps left without an update for two years, best target first."""
-    return screens.rank_abandoned(screens.abandoned_apps(_screenable_archive(spark, data_dir)))
+    return screens.rank_abandoned(checkpoint(screens.abandoned_apps(_screenable_archive(spark, data_dir))))
 
 
 def screens_by_genre(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -30,6 +30,9 @@ SIMPLE_GENRES = tuple(genre for genres in EFFORT_GENRES.values() for genre in ge
 # Genres whose titles are mined, and words that say nothing about what an app does.
 KEYWORD_GENRES = ("Tools", "Productivity", "Finance", "Health & Fitness", "Photography", "Shopping")
 STOP_WORDS = ("best", "easy", "free", "from", "lite", "with", "your")
+# The fewest installs of an app in the sample, and of one whose title is mined. No other screen of their jobs asks less.
+SAMPLED_INSTALLS = 10_000
+POPULAR_INSTALLS = 500_000
 # How many genres the summary of each screen shows; the others show all.
 SUMMARY_GENRES = {"clone": 15, "stale": 12}
 # Listings whose figures do not fit together, as SQL conditions on the catalog.
@@ -204,7 +207,7 @@ def title_keywords(
     A genre without such apps falls back on all of its popular, well rated ones, big tech's included. Both pools
     are counted in the same scan, and the choice is made on their top words.
     """
-    popular = flagged.where(F.col("genre").isin(*genres) & F.col("title").isNotNull() & _at_least(500_000, 4.0))
+    popular = flagged.where(F.col("genre").isin(*genres) & F.col("title").isNotNull() & _at_least(POPULAR_INSTALLS, 4.0))
     proven = is_true(is_proven(genres=genres) & F.col("is_indie"))
     # A title without words leaves a null word behind, which still shows that its pool is not empty.
     counts = (
@@ -227,7 +230,9 @@ def big_tech_benchmark(flagged: DataFrame, min_installs: int = 50_000_000, k: in
     return top_k(giants.select(*_APP), largest_first("min_installs", *_APP), k)
 
 
-def sample_apps(catalog: DataFrame, size: int = 10_000, seed: int = 42, min_installs: int = 10_000) -> DataFrame:
+def sample_apps(
+    catalog: DataFrame, size: int = 10_000, seed: int = 42, min_installs: int = SAMPLED_INSTALLS
+) -> DataFrame:
     """A repeatable sample of established apps, small enough for a scatter plot."""
     eligible = catalog.where(loose_clean() & (F.col("min_installs") >= min_installs))
     return repeatable_sample(eligible.select("app_id", "title", "genre", "min_installs", "score"), size, seed)

@@ -1,38 +1,92 @@
-"""Distributions of the catalog's measures, and how they relate to installs."""
+"""Distributions of the catalog's measures, and how they relate to installs.
+
+An argument named ``counts`` takes the result of ``distributions``, so that several statistics can share one scan.
+"""
+
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketscope.analysis.catalog import app_age
+from marketscope.analysis.catalog import app_age, with_genre
+from marketscope.analysis.condensed import Weighted
 from marketscope.analysis.installs import HIT_INSTALLS
 from marketscope.functions.labels import fan_out
-from marketscope.functions.numeric import log_count, pearson, positive, yes_percent
-from marketscope.operators.distributions import box_stats, frequency, histogram
-from marketscope.operators.joins import fill_grid
+from marketscope.functions.numeric import log_count, pearson, positive
+from marketscope.operators.distributions import box_stats, density_curves, histogram, tallies
+from marketscope.operators.joins import fill_grid, lookup
 from marketscope.operators.moments import correlations, least_squares
-from marketscope.operators.order_stats import run_mean, run_quantile, sorted_runs, summarize, value_counts
+from marketscope.operators.order_stats import run_mean, run_quantile, sorted_runs, value_counts
 from marketscope.operators.ranking import largest_first, place
+from marketscope.sources.scratch import checkpoint
 
 HISTOGRAM_BINS = {"score": 50, "log_reviews": 60, "log_portfolio": 50}
 
 
-def _stacked(catalog: DataFrame, metrics: dict[str, Column]) -> DataFrame:
-    """The metrics of each row as ``metric`` and ``value`` rows."""
-    wide = catalog.select(*[value.cast("double").alias(name) for name, value in metrics.items()])
-    return wide.unpivot([], list(metrics), "metric", "value")
-
-
-def metric_quantiles(catalog: DataFrame) -> DataFrame:
-    """Mean, exact percentiles and threshold shares of scores, review counts and the dearest in-app purchase."""
-    metrics = {
+def _quantile_metrics() -> dict[str, Column]:
+    return {
         "score": positive("score"),
         "reviews": positive("reviews"),
         "log_reviews": F.log10("reviews"),
         "max_iap_price": F.when(F.col("in_app_purchases"), F.col("iap_max_price")),
     }
+
+
+def _segment(hit_installs: int) -> Column:
+    installs = F.col("min_installs")
+    return F.when(installs >= hit_installs, "hit").when(installs.isNotNull(), "other")
+
+
+def _measures(hit_installs: int) -> dict[str, list[tuple[str, Column | str, Column]]]:
+    """What each statistic needs the distribution of: a series, the label of an app's group in it, and its value."""
+
+    def either(flag: str, yes: str, no: str) -> Column:
+        return F.when(F.col(flag), yes).when(~F.col(flag), no)
+
+    def purchase(price: str) -> Column:
+        return F.when(F.col("in_app_purchases"), positive(price))
+
+    score, installs = positive("score"), log_count("min_installs")
+    traits = {
+        "free": F.col("free"),
+        "iap": F.col("in_app_purchases"),
+        "score": score,
+        "reviews": F.col("reviews"),
+        "age": app_age(),
+        "screenshots": F.col("screenshot_count"),
+        "app": F.lit(1),
+    }
+    return {
+        "metrics": [(name, "All", value) for name, value in _quantile_metrics().items()],
+        "boxes": [
+            ("score", "All", score),
+            ("score_by_iap", either("in_app_purchases", "Has IAP", "No IAP"), score),
+            ("installs_by_pricing", either("free", "Free", "Paid"), installs),
+            ("installs_by_ads", either("ad_supported", "Ads", "No Ads"), installs),
+            ("iap_price", "minprice", purchase("iap_min_price")),
+            ("iap_price", "maxprice", purchase("iap_max_price")),
+        ],
+        "success": [(name, _segment(hit_installs), value) for name, value in traits.items()],
+    }
+
+
+def distributions(catalog: DataFrame, *uses: str, hit_installs: int = HIT_INSTALLS) -> dict[str, DataFrame]:
+    """The value counts behind any of the 'metrics', 'boxes' and 'success' statistics, all from one scan."""
+    measures = _measures(hit_installs)
+    values = fan_out(
+        {"use": use, "series": series, "label": label, "value": value.cast("double")}
+        for use in uses
+        for series, label, value in measures[use]
+    )
+    counts = value_counts(catalog.select(values), ["use", "series", "label"], "value")
+    return {use: counts.where(F.col("use") == use).drop("use") for use in uses}
+
+
+def metric_quantiles(counts: Mapping[str, DataFrame]) -> DataFrame:
+    """Mean, exact percentiles and threshold shares of scores, review counts and the dearest in-app purchase."""
     high = "CASE metric WHEN 'score' THEN value >= 4 WHEN 'max_iap_price' THEN value > 99.99D END"
     low = "CASE metric WHEN 'score' THEN value < 3 END"
-    runs = sorted_runs(value_counts(_stacked(catalog, metrics), ["metric"], "value"), ["metric"])
+    runs = sorted_runs(counts["metrics"].withColumnRenamed("series", "metric"), ["metric"])
     summary = runs.groupBy("metric").agg(
         F.sum("run_rows").alias("value_count"),
         run_mean().alias("mean"),
@@ -40,57 +94,78 @@ def metric_quantiles(catalog: DataFrame) -> DataFrame:
         (run_mean(high) * 100).alias("pct_high"),
         (run_mean(low) * 100).alias("pct_low"),
     )
-    return fill_grid(summary, [{"metric": name} for name in metrics], ["metric"], ["value_count"])
+    return fill_grid(summary, [{"metric": name} for name in _quantile_metrics()], ["metric"], ["value_count"])
 
 
-def metric_histograms(catalog: DataFrame) -> DataFrame:
-    """Histograms of scores, log review counts and the log number of apps per developer name."""
-    per_app = _stacked(catalog, {"score": positive("score"), "log_reviews": F.log10("reviews")})
-    per_developer = _stacked(frequency(catalog, "developer"), {"log_portfolio": F.log10("row_count")})
-    return histogram(value_counts(per_app.union(per_developer), ["metric"], "value"), "metric", HISTOGRAM_BINS)
+def _charted_metrics(counts: Mapping[str, DataFrame], names: DataFrame) -> DataFrame:
+    per_app = counts["metrics"].selectExpr("series AS metric", "value", "run_rows")
+    sizes = names.select(F.lit("log_portfolio").alias("metric"), F.log10("app_count").alias("value"))
+    return per_app.unionByName(value_counts(sizes, ["metric"], "value"))
 
 
-def box_statistics(catalog: DataFrame) -> DataFrame:
-    """Box plots of scores, log installs and in-app prices, split by business model."""
+def metric_histograms(counts: Mapping[str, DataFrame], names: DataFrame) -> DataFrame:
+    """Histograms of scores, log review counts and the log ``app_count`` of the developer names."""
+    return histogram(_charted_metrics(counts, names), "metric", HISTOGRAM_BINS)
 
-    def either(flag: str, yes: str, no: str) -> Column:
-        return F.when(F.col(flag), yes).when(~F.col(flag), no)
 
-    def purchase(price: str) -> Column:
-        return F.when(F.col("in_app_purchases"), positive(price))
+def metric_densities(counts: Mapping[str, DataFrame], names: DataFrame) -> DataFrame:
+    """The smooth curves that lie over the ``metric_histograms``."""
+    return density_curves(_charted_metrics(counts, names), "metric", HISTOGRAM_BINS)
 
-    score, installs = positive("score"), log_count("min_installs")
-    boxes = [
-        ("score", "All", score),
-        ("score_by_iap", either("in_app_purchases", "Has IAP", "No IAP"), score),
-        ("installs_by_pricing", either("free", "Free", "Paid"), installs),
-        ("installs_by_ads", either("ad_supported", "Ads", "No Ads"), installs),
-        ("iap_price", "minprice", purchase("iap_min_price")),
-        ("iap_price", "maxprice", purchase("iap_max_price")),
-    ]
-    values = catalog.select(fan_out(dict(zip(("series", "label", "value"), box)) for box in boxes))
-    return box_stats(values, ["series", "label"], "value")
-
-
-def success_profile(catalog: DataFrame, hit_installs: int = HIT_INSTALLS) -> DataFrame:
+
+def box_statistics(counts: Mapping[str, DataFrame]) -> DataFrame:
+    """Box plots of scores, log installs and in-app prices, split by business model."""
+    return box_stats(counts["boxes"], ["series", "label"])
+
+
+def success_profile(counts: Mapping[str, DataFrame]) -> DataFrame:
     """The typical hit next to the typical other app."""
-    segment = F.when(F.col("min_installs") >= hit_installs, "hit").otherwise("other")
-    apps = catalog.where(F.col("min_installs").isNotNull()).withColumns(
-        {"segment": segment, "score": positive("score"), "age": app_age()}
+
+    def of(trait: str, figure: str) -> str:
+        return f"if(series = '{trait}', {figure}, NULL)"
+
+    runs = sorted_runs(counts["success"], ["series", "label"])
+    return runs.groupBy(F.col("label").alias("segment")).agg(
+        F.expr(f"max({of('app', 'group_rows')}) AS app_count"),
+        *[F.expr(f"max({of(flag, 'group_sum / group_rows')}) * 100 AS pct_{flag}") for flag in ("free", "iap")],
+        *[
+            run_quantile(0.5, of(trait, "value")).alias(f"median_{trait}")
+            for trait in ("score", "reviews", "age", "screenshots")
+        ],
     )
-    return summarize(
-        apps,
-        ["segment"],
-        app_count=F.count("*"),
-        pct_free=yes_percent("free"),
-        pct_iap=yes_percent("in_app_purchases"),
-        median_score=("score", 0.5),
-        median_reviews=("reviews", 0.5),
-        median_age=("age", 0.5),
-        median_screenshots=("screenshot_count", 0.5),
+
+
+def engagement_points(catalog: DataFrame) -> DataFrame:
+    """A point per app with known installs and a review or rating count, on logarithmic scales."""
+    counts = {"installs": "min_installs", "reviews": "reviews", "ratings": "ratings"}
+    return catalog.where("min_installs >= 0 AND (reviews >= 0 OR ratings >= 0)").select(
+        "app_id",
+        "title",
+        F.coalesce("genre", F.lit("Unknown")).alias("genre"),
+        "score",
+        *counts.values(),
+        *[log_count(column).alias(f"log_{name}") for name, column in counts.items()],
     )
 
 
+def genre_standing(catalog: DataFrame) -> DataFrame:
+    """Each app's percentile by rating, installs and reviews among the apps of its snapshot and genre.
+
+    Equal values share the middle of their places, and unrated apps have no rating percentile. Percentiles are
+    worked out once per distinct value and then looked up, so no genre's apps are ever sorted.
+    """
+    peers, measures = ["snapshot", "genre"], {"score": "score", "installs": "min_installs", "reviews": "reviews"}
+    apps = with_genre(catalog).select("snapshot", "app_id", "genre", *measures.values())
+    counts = tallies(apps, {name: [*peers, column] for name, column in measures.items()}, {"run_rows": F.count("*")})
+    for name, column in measures.items():
+        usable = counts[name].where("score > 0" if name == "score" else f"{column} IS NOT NULL")
+        percentiles = sorted_runs(usable.withColumnRenamed(column, "value"), peers).selectExpr(
+            *peers, f"value AS {column}", f"100 * (rows_below + run_rows / 2) / group_rows AS {name}_percentile"
+        )
+        apps = lookup(apps, percentiles, [*peers, column], "left")
+    return apps
+
+
 def correlation_matrix(catalog: DataFrame, strongest: int = 8) -> DataFrame:
     """Pairwise correlations of the numeric signals, marking the strongest correlates of installs."""
     features = catalog.select(
@@ -113,19 +188,14 @@ def correlation_matrix(catalog: DataFrame, strongest: int = 8) -> DataFrame:
 def screenshot_trend(catalog: DataFrame) -> DataFrame:
     """Mean installs per number of screenshots, with the straight line through those means, each weighing the same."""
     x, y = "len_screenshots", "avg_installs"
-    means = (
+    apps = Weighted(catalog)
+    means = checkpoint(
         catalog.where("screenshot_count IS NOT NULL AND min_installs IS NOT NULL")
         .groupBy(F.col("screenshot_count").alias(x))
-        .agg(F.count("*").alias("app_count"), F.avg("min_installs").alias(y))
-    )
-    # The store allows a few dozen screenshots, so the means fit in one row.
-    fitted = means.agg(
-        F.collect_list(F.struct("*")).alias("means"),
-        F.regr_slope(y, x).alias("slope"),
-        F.regr_intercept(y, x).alias("intercept"),
-        pearson(x, y).alias("r"),
+        .agg(apps.count().alias("app_count"), apps.mean("min_installs").alias(y))
     )
-    return fitted.select(F.inline("means"), "slope", "intercept", "r")
+    line = F.struct(F.regr_slope(y, x).alias("slope"), F.regr_intercept(y, x).alias("intercept"), pearson(x, y).alias("r"))
+    return means.withColumn("line", means.agg(line).scalar()).select(*means.columns, "line.*")
 
 
 def install_regression(catalog: DataFrame) -> DataFrame:

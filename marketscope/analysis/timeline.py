@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketscope.analysis.catalog import ARCHIVE_DATE, app_age, with_update_age
+from marketscope.analysis.condensed import Weighted
 from marketscope.analysis.installs import install_profile
 from marketscope.functions.labels import Buckets
-from marketscope.functions.numeric import across, or_zero, positive, share_of_total, yes_percent
+from marketscope.functions.numeric import across, or_zero, positive, share_of_total
 from marketscope.operators.distributions import bucket_counts
 from marketscope.operators.joins import fill_grid
 from marketscope.operators.order_stats import quantiles
@@ -46,13 +47,14 @@ def release_trend(
 
 def yearly_change(catalog: DataFrame, years: tuple[int, int] = (2012, 2023)) -> DataFrame:
     """Figures per release year, each with its change from the calendar year before if that has any releases."""
+    apps = Weighted(catalog)
     figures = {
-        "app_count": F.count("*"),
-        "avg_score": F.avg(positive("score")),
-        "avg_installs": F.avg("min_installs"),
-        "pct_paid": yes_percent(~F.col("free")),
-        "pct_iap": yes_percent("in_app_purchases"),
-        "pct_ads": yes_percent("ad_supported"),
+        "app_count": apps.count(),
+        "avg_score": apps.mean(positive("score")),
+        "avg_installs": apps.mean("min_installs"),
+        "pct_paid": apps.yes_percent(~F.col("free")),
+        "pct_iap": apps.yes_percent("in_app_purchases"),
+        "pct_ads": apps.yes_percent("ad_supported"),
     }
     per_year = (
         catalog.where(F.col("released_year").between(*years))
@@ -65,9 +67,9 @@ def yearly_change(catalog: DataFrame, years: tuple[int, int] = (2012, 2023)) ->
 
 def installs_by_age(catalog: DataFrame, as_of_year: int = ARCHIVE_DATE.year, first_year: int = 2008) -> DataFrame:
     """Number of apps and mean installs by years since release. Years before the store opened are placeholders."""
-    dated = catalog.where(F.col("released_year").between(first_year, as_of_year))
+    dated, apps = catalog.where(F.col("released_year").between(first_year, as_of_year)), Weighted(catalog)
     return dated.groupBy(app_age(as_of_year)).agg(
-        F.count("*").alias("app_count"), F.avg("min_installs").alias("avg_installs")
+        apps.count().alias("app_count"), apps.mean("min_installs").alias("avg_installs")
     )
 
 

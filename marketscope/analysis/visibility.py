@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marketscope.analysis.condensed import WEIGHT
 from marketscope.analysis.installs import install_profile
 from marketscope.analysis.market import SKETCH_BITS
 from marketscope.functions.numeric import is_true, squash
@@ -36,9 +37,9 @@ def keyword_landscape(signals: DataFrame, catalog: DataFrame, min_signals: int =
     ``quality_score`` averages the three on a 0..1 scale. A keyword scores 0.5 with a median of about 100,000
     installs, four stars and 50 signals.
     """
-    seen = signals.where(F.col("keyword").isNotNull()).groupBy("app_id", "keyword").count()
+    seen = signals.where(F.col("keyword").isNotNull()).groupBy("app_id", "keyword").agg(F.count("*").alias(WEIGHT))
     matched = seen.join(catalog.select("app_id", "min_installs", "score"), "app_id")
-    profile = install_profile(matched, ["keyword"], {"avg_score": F.col("score")}, weight="count")
+    profile = install_profile(matched, ["keyword"], {"avg_score": F.col("score")})
     keywords = checkpoint(
         profile.where(F.col("app_count") >= min_signals).selectExpr(
             "keyword", "app_count AS signal_count", "median_installs", "avg_score"

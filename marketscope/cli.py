@@ -35,6 +35,7 @@ JOBS = {
     "audit": collection.run_audit,
     "load-archive": exchange.run_archive_load,
     "load-archive-files": exchange.run_archive_file_load,
+    "normalize-dates": exchange.run_date_normalization,
     "export-csv": exchange.run_csv_export,
     "import-csv": exchange.run_csv_import,
     "catalog": exchange.run_catalog,
@@ -47,6 +48,7 @@ JOBS = {
     "dashboard-discovery": dashboards.run_discovery_dashboard,
     "study-archive": exploration.run_archive_study,
     "study-live": exploration.run_live_study,
+    "study-storefronts": exploration.run_storefront_study,
     "hit-model": estimates.run_hit_model,
     "keyword-reach": estimates.run_keyword_reach,
 }
@@ -65,6 +67,13 @@ def _settings(function: Callable) -> dict[str, object]:
     return {parameter.name: parameter.default for parameter in parameters if parameter.kind is parameter.KEYWORD_ONLY}
 
 
+def _option(default: object) -> dict[str, object]:
+    """How a setting is given on the command line, going by its default: as a switch, a list or one value."""
+    if default is False:
+        return {"action": "store_true"}
+    return {"default": default, **({"nargs": "+"} if isinstance(default, tuple) else {"type": type(default)})}
+
+
 def _chosen(function: Callable, args: argparse.Namespace) -> dict[str, object]:
     return {name: getattr(args, name) for name in _settings(function)}
 
@@ -153,8 +162,7 @@ def build_parser() -> argparse.ArgumentParser:
         run = partial(_run_job if name in JOBS else _run_stream, job)
         command = add(name, inspect.getdoc(job), run, "input", "output")
         for setting, default in _settings(job).items():
-            kind = {"action": "store_true"} if default is False else {"type": type(default), "default": default}
-            command.add_argument(f"--{setting.replace('_', '-')}", help=f"default: {default}", **kind)
+            command.add_argument(f"--{setting.replace('_', '-')}", help=f"default: {default}", **_option(default))
         if name in STREAMS:
             command.add_argument("--interval", help="keep running, with a batch this often, such as '5 minutes'")
             command.add_argument("--files-per-batch", type=int, help="most files to take into one batch")

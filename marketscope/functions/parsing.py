@@ -4,8 +4,12 @@ These functions take and return SQL expression text. They are applied to dozens
 ``selectExpr`` call is far quicker to build than as many column trees.
 """
 
+from collections.abc import Sequence
+
 _NUMBER = r"\A *[+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d+)? *\z"
 _ISO_DATE = r"\A(?!0000)\d{4}-\d\d-\d\d\z"
+_MONTHS = ("Jan", "Feb", "Mar", "Apr", "May", "Jun", "Jul", "Aug", "Sep", "Oct", "Nov", "Dec")
+_MONTH_NAME_DATE = rf"\A(?:{'|'.join(_MONTHS)}) (\d\d?), (?!0000)\d{{4}}\z"
 # Spellings of "yes" in a delivered flag, after lower-casing.
 TRUE_WORDS = ("true", "1", "yes")
 
@@ -46,11 +50,28 @@ def parse_flag(text: str) -> str:
     return f"coalesce(lower({text}) IN {TRUE_WORDS}, false)"
 
 
-def parse_date(text: str) -> str:
-    """A real ``yyyy-MM-dd`` date."""
+def _iso_date(text: str) -> str:
     return f"CASE WHEN {text} RLIKE r'{_ISO_DATE}' THEN try_cast({text} AS date) END"
 
 
+def _month_name_date(text: str) -> str:
+    month, day = f"array_position(array{_MONTHS}, left({text}, 3))", f"regexp_extract({text}, r'{_MONTH_NAME_DATE}')"
+    spelt = f"concat_ws('-', right({text}, 4), string({month}), {day})"
+    return f"CASE WHEN {text} RLIKE r'{_MONTH_NAME_DATE}' THEN try_cast({spelt} AS date) END"
+
+
+# The ways of writing a date that can be read: ``2019-03-03`` and ``Mar 3, 2019``.
+DATE_FORMATS = {"iso": _iso_date, "month_name": _month_name_date}
+ISO_ONLY = ("iso",)
+
+
+def parse_date(text: str, formats: Sequence[str] = ISO_ONLY) -> str:
+    """A real date, from year 1 on, whose whole text is in one of the named ``DATE_FORMATS``."""
+    if not formats or not set(formats) <= DATE_FORMATS.keys():
+        raise ValueError(f"date formats must be some of {', '.join(DATE_FORMATS)}")
+    return f"coalesce({', '.join(DATE_FORMATS[name](text) for name in formats)})"
+
+
 def parse_as(text: str, data_type: str) -> str:
     """Convert text to a number by the rules above, or to any other type by Spark's own."""
     if data_type in ("int", "bigint"):

@@ -3,20 +3,36 @@
 import math
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketscope.functions.labels import Buckets
 from marketscope.functions.numeric import ColumnOrName, or_zero
 from marketscope.operators.joins import fill_grid, lookup
-from marketscope.operators.order_stats import run_quantile, sorted_runs, value_counts
+from marketscope.operators.order_stats import run_mean, run_quantile, sorted_runs, value_counts
 from marketscope.operators.ranking import largest_first
+from marketscope.sources.scratch import checkpoint
 
 _WHISKER_REACH = 1.5
 _FENCE_TOLERANCE = 1e-9
 _SMALLEST_DENSITY = 1e-12
 
 
+def tallies(
+    df: DataFrame, groupings: Mapping[str, Sequence[str]], figures: Mapping[str, Column]
+) -> dict[str, DataFrame]:
+    """The same aggregates under several named groupings, all from one scan, which is checkpointed."""
+    keys = list(dict.fromkeys(key for grouping in groupings.values() for key in grouping))
+    named = [figure.alias(name) for name, figure in figures.items()]
+    cube = checkpoint(df.groupingSets(list(groupings.values()), *keys).agg(F.grouping_id().alias("_grouping"), *named))
+
+    def part(grouping: Sequence[str]) -> DataFrame:
+        left_out = sum(1 << bit for bit, key in enumerate(reversed(keys)) if key not in grouping)
+        return cube.where(F.col("_grouping") == left_out).select(*grouping, *figures).toDF(*grouping, *figures)
+
+    return {name: part(grouping) for name, grouping in groupings.items()}
+
+
 def frequency(df: DataFrame, column: str, k: int | None = None) -> DataFrame:
     """``row_count`` per non-null value of a column; with ``k``, only the most frequent, ties by value."""
     counts = df.where(F.col(column).isNotNull()).groupBy(column).agg(F.count("*").alias("row_count"))
@@ -58,9 +74,8 @@ def histogram(counts: DataFrame, series: str, bins: Mapping[str, int]) -> DataFr
     )
 
 
-def box_stats(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """Per group: exact quartiles, whiskers at the last values within 1.5 IQR, and the count beyond them."""
-    counts = value_counts(df, keys, value)
+def box_stats(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per group of ``value_counts``: exact quartiles, whiskers at the last values within 1.5 IQR, and the outliers."""
     quartiles = (
         sorted_runs(counts, keys)
         .groupBy(*keys)
@@ -81,6 +96,41 @@ def box_stats(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     )
 
 
+def _density_at(position: str) -> Column:
+    """Aggregate over value counts: the Gaussian kernel ``density``, given ``bandwidth`` and ``value_count``."""
+    distance = (F.col(position) - F.col("value")) / F.col("bandwidth")
+    kernel_sum = F.sum(F.col("run_rows") * F.exp(-0.5 * distance * distance))
+    density = kernel_sum / (F.col("value_count") * F.col("bandwidth") * math.sqrt(2 * math.pi))
+    return F.when(density < _SMALLEST_DENSITY, 0.0).otherwise(density).alias("density")
+
+
+def density_curves(counts: DataFrame, series: str, bins: Mapping[str, int], points: int = 200) -> DataFrame:
+    """Kernel densities of ``value_counts`` at even steps over each series' range, with Scott's bandwidth.
+
+    ``curve_count`` is the height over a ``histogram`` with the given bins. A constant series has no curve.
+    """
+    counts = counts.where(F.col(series).isin(list(bins)))
+    ranges = counts.groupBy(series).agg(
+        F.sum("run_rows").alias("value_count"),
+        F.min("value").alias("low"),
+        (F.max("value") - F.min("value")).alias("width"),
+        run_mean().alias("mean"),
+    )
+    scott = "sqrt(sum(run_rows * pow(value - mean, 2)) / (value_count - 1)) * pow(value_count, -0.2) AS bandwidth"
+    # Both broadcasts have at most one row per entry of ``bins``.
+    shapes = counts.join(F.broadcast(ranges.where("width > 0")), series).groupBy(ranges.columns).agg(F.expr(scott))
+    bin_width = F.col("width") / F.map_from_arrays(F.lit(list(bins)), F.lit(list(bins.values())))[F.col(series)]
+    return (
+        counts.join(F.broadcast(shapes), series)
+        .withColumn("point", F.explode(F.sequence(F.lit(0), F.lit(points - 1))))
+        .withColumn("x", F.expr(f"low + point * width / {points - 1}"))
+        .groupBy(series, "point", "x", "value_count", "bandwidth", "width")
+        .agg(_density_at("x"))
+        .withColumn("curve_count", F.col("density") * F.col("value_count") * bin_width)
+        .drop("width")
+    )
+
+
 def kernel_density(df: DataFrame, key: str, value: str, grid: Sequence[float], groups: int) -> DataFrame:
     """Gaussian kernel density at each grid ``point`` for the ``groups`` largest groups, with Scott's bandwidth.
 
@@ -99,9 +149,6 @@ def kernel_density(df: DataFrame, key: str, value: str, grid: Sequence[float], g
         .limit(groups)
         .where("varies")
     )
-    distance = (F.col("position") - F.col("value")) / F.col("bandwidth")
-    kernel_sum = F.sum(F.col("run_rows") * F.exp(-0.5 * distance * distance))
-    density = kernel_sum / (F.col("value_count") * F.col("bandwidth") * math.sqrt(2 * math.pi))
     positions = ", ".join(f"{float(position)}D" for position in grid)
     return (
         rows.groupBy(key, F.col(value).alias("value"))
@@ -109,5 +156,5 @@ def kernel_density(df: DataFrame, key: str, value: str, grid: Sequence[float], g
         .join(F.broadcast(largest), key)  # At most ``groups`` rows.
         .selectExpr("*", f"posexplode(array({positions})) AS (point, position)")
         .groupBy(key, "point", "position", "value_count", "bandwidth")
-        .agg(F.when(density < _SMALLEST_DENSITY, 0.0).otherwise(density).alias("density"))
+        .agg(_density_at("position"))
     )

@@ -120,10 +120,3 @@ def quantiles(df: DataFrame, keys: Sequence[str], wanted: Mapping[str, tuple[str
     return runs.groupBy(*keys).agg(
         *[run_quantile(p, f"if(_metric = '{column}', value, NULL)").alias(name) for name, (column, p) in wanted.items()]
     )
-
-
-def summarize(df: DataFrame, keys: Sequence[str], **figures: Column | tuple[str, float]) -> DataFrame:
-    """Aggregate per group, where a figure is an aggregate column or a ``(column, p)`` exact quantile."""
-    ordered = {name: figure for name, figure in figures.items() if isinstance(figure, tuple)}
-    plain = df.groupBy(*keys).agg(*[figure.alias(name) for name, figure in figures.items() if name not in ordered])
-    return plain.join(quantiles(df, keys, ordered), list(keys), "left").select(*keys, *figures)

@@ -1,6 +1,9 @@
 """Broad studies of one catalog each. A rerun keeps the tables that are complete, unless the inputs have changed."""
 
-from pyspark.sql import SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from marketscope.analysis import (
     developers,
@@ -12,14 +15,16 @@ from marketscope.analysis import (
     ratings,
     screens,
     statistics,
+    storefronts,
     timeline,
     visibility,
 )
+from marketscope.analysis.condensed import BUSINESS_MODEL, condense
 from marketscope.analysis.inputs import MarketData
 from marketscope.operators import profiling
 from marketscope.operators.joins import stack
-from marketscope.sources.scratch import shared
-from marketscope.sources.snapshot_csv import SNAPSHOT_TABLES
+from marketscope.sources.scratch import checkpoint, once, shared, staging
+from marketscope.sources.snapshot_csv import SNAPSHOT_TABLES, CsvStore
 from marketscope.sources.store import Derived, Store
 
 
@@ -27,60 +32,102 @@ def run_archive_study(spark: SparkSession, input_dir: str, output_dir: str, *, r
     """Study the archive: data quality, distributions, monetization, correlations, outliers, developers, genres."""
     data, store = MarketData(spark, input_dir), Store(spark, output_dir)
     delivered, archive = data.delivered_archive, data.archive
+    # Eight scans in all: these three, and one each for the tables that need single rows.
     names = shared(lambda: developers.by_name(archive))
+    counts = once(lambda: statistics.distributions(archive, "metrics", "boxes", "success"))
+    views = once(
+        lambda: condense(
+            archive.withColumn("paid_price", F.when(F.col("marked_paid"), F.col("price"))),
+            genres=["genre", "min_installs", "free", "in_app_purchases"],
+            years=["released_year", "min_installs", *BUSINESS_MODEL],
+            screenshots=["screenshot_count", "min_installs"],
+            prices=["marked_paid", "paid_price", "min_installs"],
+        )
+    )
     tables = {
         "missing_values": lambda: profiling.missing_values(delivered),
         "duplicate_listings": lambda: profiling.duplicate_keys(delivered, "app_id"),
-        "metric_quantiles": lambda: statistics.metric_quantiles(archive),
-        "metric_histograms": lambda: statistics.metric_histograms(archive),
-        "box_statistics": lambda: statistics.box_statistics(archive),
-        "install_distribution": lambda: installs.install_distribution(archive),
-        "release_trend": lambda: timeline.release_trend(archive),
-        "yearly_change": lambda: timeline.yearly_change(archive),
-        "installs_by_age": lambda: timeline.installs_by_age(archive),
-        "monetization_performance": lambda: monetization.performance(archive),
-        "install_tier_profile": lambda: monetization.tier_profile(archive),
-        "price_brackets": lambda: monetization.price_brackets(archive),
         "correlation_matrix": lambda: statistics.correlation_matrix(archive),
-        "screenshot_trend": lambda: statistics.screenshot_trend(archive),
         "listing_outliers": lambda: screens.outliers(archive),
+        "developer_type_comparison": lambda: developers.type_comparison(archive, names()),
+        "install_distribution": lambda: installs.install_distribution(views()["years"]),
+        "metric_quantiles": lambda: statistics.metric_quantiles(counts()),
+        "metric_histograms": lambda: statistics.metric_histograms(counts(), names()),
+        "metric_densities": lambda: statistics.metric_densities(counts(), names()),
+        "box_statistics": lambda: statistics.box_statistics(counts()),
+        "success_profile": lambda: statistics.success_profile(counts()),
+        "release_trend": lambda: timeline.release_trend(views()["years"]),
+        "yearly_change": lambda: timeline.yearly_change(views()["years"]),
+        "installs_by_age": lambda: timeline.installs_by_age(views()["years"]),
+        "monetization_performance": lambda: monetization.performance(views()["years"]),
+        "install_tier_profile": lambda: monetization.tier_profile(views()["years"]),
+        "price_brackets": lambda: monetization.price_brackets(views()["prices"].withColumn("price", F.col("paid_price"))),
+        "screenshot_trend": lambda: statistics.screenshot_trend(views()["screenshots"]),
+        "genre_saturation": lambda: market.saturation(views()["genres"]),
         "developer_size_profile": lambda: developers.size_profile(names()),
         "most_published_developers": lambda: developers.most_published(names()),
         "prolific_developers": lambda: developers.prolific(names()),
-        "developer_type_comparison": lambda: developers.type_comparison(archive),
-        "genre_saturation": lambda: market.saturation(archive),
-        "success_profile": lambda: statistics.success_profile(archive),
     }
     inputs = data.store.fingerprint("archive_apps")
     store.materialize({name: Derived(build, inputs) for name, build in tables.items()}, refresh)
     return store
 
 
-def run_live_study(spark: SparkSession, input_dir: str, output_dir: str, *, refresh: bool = False) -> Store:
-    """Study the collected tables: markets, audiences, publishers, regions, keywords, freshness, opportunities."""
-    data, store = MarketData(spark, input_dir), Store(spark, output_dir)
-    collected, live, signals = data.store.read_all(SNAPSHOT_TABLES), data.live, data.signals
-    flagged = data.flagged(live)
-    genres = shared(lambda: market.scoped_genre_stats(flagged))
-    totals = shared(lambda: developers.install_counts(developers.portfolios(flagged, named=False)))
-    tables = {
+def _live_tables(data: MarketData, live: Callable[[], DataFrame]) -> dict[str, Callable[[], DataFrame]]:
+    collected, signals = data.store.read_all(SNAPSHOT_TABLES), data.signals
+    views = once(
+        lambda: condense(
+            live(),
+            genres=["genre", "min_installs", "is_indie", *BUSINESS_MODEL],
+            audiences=["content_rating", "genre", "min_installs"],
+        )
+    )
+    genres = shared(lambda: market.scoped_genre_stats(views()["genres"]))
+    totals = once(lambda: developers.install_counts(developers.portfolios(live(), named=False)))
+    return {
         "missing_values": lambda: stack("table_name", {n: profiling.missing_values(df) for n, df in collected.items()}),
         "duplicate_listings": lambda: profiling.duplicate_keys(collected["apps"], "app_id"),
-        "install_distribution": lambda: installs.install_distribution(live),
+        "install_distribution": lambda: installs.install_distribution(views()["audiences"]),
         "opportunity_matrix": lambda: market.opportunity_matrix(genres()),
-        "rating_density": lambda: ratings.rating_density(live),
-        "audience_segments": lambda: market.audience_segments(live),
-        "monetization_mix": lambda: monetization.monetization_mix(live),
+        "rating_density": lambda: ratings.rating_density(live()),
+        "audience_segments": lambda: market.audience_segments(views()["audiences"]),
+        "monetization_mix": lambda: monetization.monetization_mix(live()),
         "developer_concentration": lambda: developers.concentration(totals(), ["live"]),
         "lorenz_curves": lambda: developers.lorenz_curves(totals()),
-        "publisher_landscape": lambda: developers.publisher_landscape(flagged),
-        "regional_demand": lambda: geography.regional_demand(data.country_stats, live),
-        "country_discovery_lift": lambda: geography.discovery_lift(signals, live),
-        "keyword_landscape": lambda: visibility.keyword_landscape(signals, live),
-        "freshness_tiers": lambda: timeline.freshness_tiers(live, signals),
+        "publisher_landscape": lambda: developers.publisher_landscape(live()),
+        "regional_demand": lambda: geography.regional_demand(data.country_stats, live()),
+        "country_discovery_lift": lambda: geography.discovery_lift(signals, live()),
+        "keyword_landscape": lambda: visibility.keyword_landscape(signals, live()),
+        "freshness_tiers": lambda: timeline.freshness_tiers(live(), signals),
         "genre_opportunity": lambda: opportunity.rank_genres(genres().where("scope = 'indie'")),
-        "master_opportunity": lambda: opportunity.master_opportunity(live, signals),
+        "master_opportunity": lambda: opportunity.master_opportunity(live(), signals),
     }
+
+
+def run_live_study(spark: SparkSession, input_dir: str, output_dir: str, *, refresh: bool = False) -> Store:
+    """Study the collected tables: markets, audiences, publishers, regions, keywords, freshness, opportunities."""
+    data, store = MarketData(spark, input_dir), Store(spark, output_dir)
     inputs = data.store.fingerprint(*SNAPSHOT_TABLES, "big_tech_names")
-    store.materialize({name: Derived(build, inputs) for name, build in tables.items()}, refresh)
+    with staging(spark) as stage:
+        # Most tables join or rank single apps. They read their few columns from a copy that is flagged once.
+        tables = _live_tables(data, once(lambda: stage(data.flagged(data.live))))
+        store.materialize({name: Derived(build, inputs) for name, build in tables.items()}, refresh)
+    return store
+
+
+def run_storefront_study(spark: SparkSession, input_dir: str, output_dir: str, *, csv: bool = False) -> Store:
+    """Study how much kinder or harsher each market rates the same apps, per app, per genre and overall.
+
+    With ``csv`` the input is a CSV snapshot, which needs only the columns that the study reads.
+    """
+    source = CsvStore(spark, input_dir, storefronts.RATING_COLUMNS) if csv else Store(spark, input_dir)
+    gaps = checkpoint(storefronts.rating_gaps(source.read("app_country_stats"), source.read("apps")))
+    summary, store = shared(lambda: storefronts.gap_summary(gaps)), Store(spark, output_dir)
+    store.commit(
+        replace={
+            "app_gaps": gaps,
+            "market_gaps": lambda: summary().where("level = 'country'"),
+            "genre_gaps": lambda: summary().where("level = 'genre'"),
+        }
+    )
     return store

@@ -108,6 +108,11 @@ def load_archive_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     return loaded.unionByName(store.read("archive_quarantine").select("record_id", "outcome"), allowMissingColumns=True)
 
 
+def normalize_archive_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each archive row's date texts as real dates and an update age, showing which could not be read."""
+    return _trial(exchange.run_date_normalization, spark, data_dir).read("archive_dates")
+
+
 def snapshot_csv_exchange(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each app as it comes back from a CSV export, with its number of exported market and signal rows."""
     export = _trial(exchange.run_csv_export, spark, data_dir)
@@ -172,6 +177,12 @@ def live_exploration(spark: SparkSession, data_dir: str) -> DataFrame:
     return row_counts(store.read_all(store.written()))
 
 
+def storefront_rating_study(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each market rates apps compared with how the other markets rate the same ones, overall and by genre."""
+    store = _trial(exploration.run_storefront_study, spark, data_dir)
+    return store.read("market_gaps").union(store.read("genre_gaps"))
+
+
 def approx_keyword_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """About how many different apps each keyword, each market and all searches have surfaced."""
     return _trial(estimates.run_keyword_reach, spark, data_dir).read("reach")

@@ -22,8 +22,9 @@ from marketscope.analysis import (
     visibility,
 )
 from marketscope.analysis.catalog import SNAPSHOTS
+from marketscope.analysis.condensed import condense
 from marketscope.analysis.inputs import MarketData
-from marketscope.sources.scratch import shared
+from marketscope.sources.scratch import once, shared
 from marketscope.sources.store import Derived, Store
 
 _Builders = dict[str, Callable[[], DataFrame]]
@@ -47,26 +48,29 @@ _COMPARED_FIGURES = ("pct_free", "pct_paid", "pct_ads", "pct_iap", "avg_score",
 
 
 def _snapshot_tables(snapshot: str, flagged: DataFrame) -> _Builders:
-    """The base tables that both catalogs have. Those for all and for independent apps come from the same scan."""
-    genres = shared(lambda: market.scoped_genre_stats(flagged))
+    """The summaries of one catalog, from one scan by developer and one for all the rest."""
+    columns = market.HEADLINE_VIEWS | {"genres": [*market.HEADLINE_VIEWS["genres"], *big_tech.FLAGS]}
+    views = once(lambda: condense(flagged, **columns))
+    genres = shared(lambda: market.scoped_genre_stats(views()["genres"]))
     accounts = shared(lambda: developers.portfolios(flagged))
-    return {
-        f"{snapshot}_headline": lambda: market.headline(flagged, [snapshot]),
-        f"{snapshot}_genre_stats": lambda: genres().where("scope = 'all'"),
-        f"{snapshot}_developer_portfolio": lambda: accounts().where("scope = 'all'"),
-        f"{snapshot}_big_tech_share": lambda: big_tech.share_by_genre(flagged),
-        f"{snapshot}_genre_stats_indie": lambda: genres().where("scope = 'indie'"),
-        f"{snapshot}_developer_portfolio_indie": lambda: accounts().where("scope = 'indie'"),
+    tables = {
+        "developer_portfolio": lambda: accounts().where("scope = 'all'"),
+        "headline": lambda: market.headline_from(views(), accounts().where("scope = 'all'"), [snapshot]),
+        "genre_stats": lambda: genres().where("scope = 'all'"),
+        "big_tech_share": lambda: big_tech.share_by_genre(views()["genres"]),
+        "genre_stats_indie": lambda: genres().where("scope = 'indie'"),
+        "developer_portfolio_indie": lambda: accounts().where("scope = 'indie'"),
     }
+    if snapshot == "archive":
+        tables["score_histogram"] = lambda: ratings.score_histogram(views()["scores"])
+        tables["release_trend"] = lambda: timeline.release_trend(views()["years"])
+    return {f"{snapshot}_{name}": build for name, build in tables.items()}
 
 
 def _archive_tables(data: MarketData) -> _Builders:
-    archive = data.archive
     return {
-        **_snapshot_tables("archive", data.flagged(archive)),
-        "archive_score_histogram": lambda: ratings.score_histogram(archive),
-        "archive_release_trend": lambda: timeline.release_trend(archive),
-        "archive_paid_prices": lambda: monetization.paid_prices(archive.where("marked_paid")),
+        **_snapshot_tables("archive", data.flagged(data.archive)),
+        "archive_paid_prices": lambda: monetization.paid_prices(data.archive.where("marked_paid")),
     }
 
 
@@ -141,9 +145,11 @@ def _section_tables(store: Store, markets: DataFrame) -> _Builders:
 def run_report(spark: SparkSession, input_dir: str, output_dir: str, *, refresh: bool = False) -> Store:
     """Store every table of the market report, reusing the current ones unless ``refresh`` is set."""
     data, store = MarketData(spark, input_dir), Store(spark, output_dir)
+    everything = ("archive_apps", "apps", "discovery_signals", "app_country_stats", "big_tech_names", "markets")
+    fingerprints = data.store.fingerprints(*everything)
 
     def derived(builders: _Builders, *inputs: str) -> dict[str, Derived]:
-        fingerprint = data.store.fingerprint(*inputs)
+        fingerprint = " ".join(map(fingerprints.get, inputs))
         return {name: Derived(build, fingerprint) for name, build in builders.items()}
 
     base = {
@@ -153,6 +159,5 @@ def run_report(spark: SparkSession, input_dir: str, output_dir: str, *, refresh:
         **derived({"live_country_stats": lambda: data.country_stats}, "app_country_stats"),
     }
     store.materialize(base, refresh)
-    everything = ("archive_apps", "apps", "discovery_signals", "app_country_stats", "big_tech_names", "markets")
     store.materialize(derived(_section_tables(store, data.markets), *everything), refresh)
     return store

@@ -1,26 +1,40 @@
 """Three ways to choose what to build: an original app, a better version of a weak one, or a copy of a proven one."""
 
+from collections.abc import Callable, Sequence
 from datetime import date
 
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from marketscope.analysis import big_tech, opportunity, screens
-from marketscope.analysis.catalog import ARCHIVE_DATE, loose_clean, strict_clean
+from marketscope.analysis.catalog import ARCHIVE_DATE, loose_clean, mark_clean
+from marketscope.analysis.condensed import WEIGHT
 from marketscope.analysis.inputs import MarketData
+from marketscope.functions.parsing import ISO_ONLY
 from marketscope.operators.joins import stack
 from marketscope.sources.scratch import shared
 from marketscope.sources.store import Rows, Store
 
+_SCREENED_COLUMNS = ["app_id", "title", "developer", "genre", "min_installs", "score", "reviews", "free", "updated_at"]
 
-def _cleaning_tables(data: MarketData, cleaning: Column) -> dict[str, Rows]:
-    """What the research sets aside: rows lost to cleaning, and big tech's share of the rest per genre."""
-    flagged = data.flagged_by_substring(data.both)
+
+def _cleaning_tables(data: MarketData, cleaning: str) -> dict[str, Rows]:
+    """What the research sets aside, from one scan: rows lost to cleaning, and big tech's share of the rest per genre."""
+    marked = mark_clean(data.flagged_by_substring(data.both))
+    cells = marked.groupBy("snapshot", "genre", "min_installs", "strict_clean", "loose_clean", *big_tech.FLAGS)
+    counted = shared(lambda: cells.count().withColumnRenamed("count", WEIGHT))
     return {
-        "cleaning_funnel": big_tech.cleaning_funnel(flagged),
-        "big_tech_share": big_tech.share_by_genre(flagged.where(cleaning)).where("big_tech_apps > 0"),
+        "cleaning_funnel": lambda: big_tech.cleaning_funnel(counted()),
+        "big_tech_share": lambda: big_tech.share_by_genre(counted().where(cleaning)).where("big_tech_apps > 0"),
     }
 
 
+def _screenable(data: MarketData, min_installs: int) -> Callable[[], DataFrame]:
+    """The clean archive apps from some size up, flagged once for all the screens of a job."""
+    large = data.archive.where(loose_clean() & (F.col("min_installs") >= min_installs))
+    return shared(lambda: data.flagged_by_substring(large.select(_SCREENED_COLUMNS)))
+
+
 def run_original_ideas(spark: SparkSession, input_dir: str, output_dir: str, *, min_apps: int = 200) -> Store:
     """Recommend genres for an original app, and store each of the signals behind the recommendation.
 
@@ -33,7 +47,7 @@ def run_original_ideas(spark: SparkSession, input_dir: str, output_dir: str, *,
     quality = shared(lambda: opportunity.underserved_genres(archive(), min_apps))
     store.commit(
         replace={
-            **_cleaning_tables(data, strict_clean()),
+            **_cleaning_tables(data, "strict_clean"),
             "genre_quality": quality,
             "underserved_genres": lambda: quality().where("underserved"),
             "niche_genres": lambda: quality().where("niche_rank <= 20"),
@@ -46,25 +60,29 @@ def run_original_ideas(spark: SparkSession, input_dir: str, output_dir: str, *,
 
 
 def run_clone_improve(
-    spark: SparkSession, input_dir: str, output_dir: str, *, as_of: str = ARCHIVE_DATE.isoformat()
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str,
+    *,
+    as_of: str = ARCHIVE_DATE.isoformat(),
+    date_formats: Sequence[str] = ISO_ONLY,
 ) -> Store:
     """Shortlist popular apps that are poorly rated or abandoned, and store where such apps cluster.
 
     Time without an update is counted up to ``as_of``, which should be the day on which the archive was taken.
     """
-    data, store = MarketData(spark, input_dir), Store(spark, output_dir)
-    flagged = data.flagged_by_substring(data.archive)
-    # Both screens keep a small part of the archive, so everything after them is cheap.
-    poor = shared(lambda: screens.poorly_rated_apps(flagged))
-    abandoned = shared(lambda: screens.abandoned_apps(flagged, date.fromisoformat(as_of)))
+    data, store = MarketData(spark, input_dir, date_formats), Store(spark, output_dir)
+    flagged = _screenable(data, screens.SAMPLED_INSTALLS)
+    poor = shared(lambda: screens.poorly_rated_apps(flagged()))
+    abandoned = shared(lambda: screens.abandoned_apps(flagged(), date.fromisoformat(as_of)))
     store.commit(
         replace={
-            **_cleaning_tables(data, loose_clean()),
+            **_cleaning_tables(data, "loose_clean"),
             "clone_candidates": lambda: screens.rank_poorly_rated(poor()),
             "stale_apps": lambda: screens.rank_abandoned(abandoned()),
             "genre_leaders": lambda: screens.genre_leaders(data.flagged_by_substring(data.live)),
-            "unhappy_demand": lambda: screens.unhappy_demand(data.archive),
-            "scatter_sample": lambda: screens.sample_apps(data.archive),
+            "unhappy_demand": lambda: screens.unhappy_demand(flagged()),
+            "scatter_sample": lambda: screens.sample_apps(flagged()),
             "screens_by_genre": lambda: screens.screens_by_genre(
                 stack("screen", {"clone": poor(), "stale": abandoned()})
             ),
@@ -77,16 +95,16 @@ def run_clone_improve(
 def run_direct_clone(spark: SparkSession, input_dir: str, output_dir: str) -> Store:
     """Shortlist simple, proven independent apps to replicate, and store what they have in common."""
     data, store = MarketData(spark, input_dir), Store(spark, output_dir)
-    flagged = data.flagged_by_substring(data.archive)
-    proven = shared(lambda: screens.proven_apps(flagged))
+    flagged = _screenable(data, screens.POPULAR_INSTALLS)
+    proven = shared(lambda: screens.proven_apps(flagged()))
     store.commit(
         replace={
-            "big_tech_benchmark": lambda: screens.big_tech_benchmark(flagged),
+            "big_tech_benchmark": lambda: screens.big_tech_benchmark(flagged()),
             "candidates": proven,
             "candidates_by_genre": lambda: screens.genre_summary(proven()),
             "candidates_by_effort": lambda: screens.effort_summary(proven()),
-            "validated_genres": lambda: screens.validated_genres(flagged),
-            "title_keywords": lambda: screens.title_keywords(flagged),
+            "validated_genres": lambda: screens.validated_genres(flagged()),
+            "title_keywords": lambda: screens.title_keywords(flagged()),
             "shortlist": lambda: screens.replication_shortlist(proven()),
         }
     )

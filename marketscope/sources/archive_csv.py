@@ -4,17 +4,15 @@ Both readers return every record with its ``outcome`` (loaded, header or rejecte
 ``csv_text`` of rejected ones, and the typed archive columns of loaded ones.
 """
 
-import csv
-from functools import reduce
-from urllib.parse import urlsplit
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketscope.functions.numeric import is_true
-from marketscope.functions.parsing import parse_as, parse_date, parse_flag
-from marketscope.sources.files import exact_path
-from marketscope.sources.schemas import ARCHIVE_APPS, ddl
+from marketscope.functions.parsing import ISO_ONLY, parse_as, parse_date, parse_flag
+from marketscope.sources.csv_records import fields_of, frame_records, is_well_formed, read_lines, without_line_end
+from marketscope.sources.schemas import ARCHIVE_APPS
 
 # Header names in the delivered files, where they differ from the column names.
 _RENAMED = {
@@ -35,86 +33,47 @@ _RENAMED = {
 HEADER = tuple(_RENAMED.get(name, name) for name in ARCHIVE_APPS)
 FLAGS = ("free", "offers_iap", "ad_supported", "contains_ads")
 
-# One RFC 4180 field: quoted with its quotes doubled, or free of quotes, commas and line breaks.
-_FIELD = r'(?:"(?:[^"]++|"")*+"|[^",\r\n]*+)'
 
+def _split(records: DataFrame, width: Column) -> DataFrame:
+    """Add the ``fields`` of each ``csv_text``, and its ``flaw`` if it is not ``width`` well-formed ones."""
+    text = F.col("csv_text")
+    flaw = F.when(~is_well_formed(text), "malformed field").when(F.size("fields") != width, "wrong field count")
+    return records.withColumn("fields", fields_of(text)).withColumn("flaw", flaw)
 
-def parse_records(records: DataFrame) -> DataFrame:
+
+def parse_records(records: DataFrame, date_formats: Sequence[str] = ISO_ONLY) -> DataFrame:
     """Parse a table that holds one CSV record per row in ``csv_text``, its fields in archive order."""
-    # With a comma after the last field too, fields are matched back to back until the first malformed one.
-    text = F.concat(F.regexp_replace("csv_text", r"\r?\n\z", ""), F.lit(","))
-    written = F.regexp_extract_all(text, F.lit(rf"\G({_FIELD}),"), 1)
-    unquoted = F.transform(
-        written,
-        lambda field: F.when(
-            field.startswith('"'), F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-        ).otherwise(field),
-    )
-    # Most records quote nothing, and need no more than a plain split.
-    plain = ~F.col("csv_text").rlike(r'["\r\n]')
-    split = records.withColumns(
-        {
-            "fields": F.when(plain, F.split("csv_text", ",")).otherwise(unquoted),
-            "well_formed": plain | text.rlike(rf"\A(?:{_FIELD},)++\z"),
-        }
-    )
-    flaw = F.when(~F.col("well_formed"), "malformed field").when(F.size("fields") != len(HEADER), "wrong field count")
-    return _typed(split.withColumn("flaw", flaw).drop("well_formed"))
+    return _typed(_split(records, F.lit(len(HEADER))), date_formats)
 
 
-def read_files(spark: SparkSession, location: str, line_breaks_in_fields: bool = True) -> DataFrame:
-    """Parse a file or folder of CSV files, choosing columns by each file's own header.
+def read_files(spark: SparkSession, location: str, date_formats: Sequence[str] = ISO_ONLY) -> DataFrame:
+    """Parse a file or folder of CSV files by the rules of ``parse_records``, choosing columns by each file's header.
 
-    Columns that a header lacks are empty, and a file without a header is taken to be in archive order.
-    A file with quoted line breaks can only be read by one task. Turn ``line_breaks_in_fields`` off for deliveries
-    known to have none, and large files are split across the cluster.
+    Columns that a header lacks are empty, and a file without a header is taken to be in archive order. A large file
+    is read by many tasks, quoted line breaks or not.
     """
-    lines = spark.read.text(location)
-    headers = lines.where(F.col("value").rlike(rf'(?:^\ufeff?|,)"?{HEADER[0]}"?(?:,|$)')).select(
-        F.col("_metadata.file_path").alias("file"),
-        F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("position"),
-        "value",
-    )
-    # One row per file, which is no more than the listing that Spark already holds.
-    first_headers = headers.groupBy("file").agg(F.min_by("value", "position").alias("header")).collect()
-    header_of = {urlsplit(row.file): row.header for row in first_headers}
-    layouts: dict[str, list[str]] = {}
-    for file in lines.inputFiles():
-        layouts.setdefault(header_of.get(urlsplit(file), ",".join(HEADER)), []).append(exact_path(file))
-    if not layouts:
-        raise FileNotFoundError(f"{location} holds no files")
-    parts = [_read_layout(spark, header, files, line_breaks_in_fields) for header, files in layouts.items()]
-    return _typed(reduce(DataFrame.union, parts))
-
-
-def _read_layout(spark: SparkSession, header: str, files: list[str], multi_line: bool) -> DataFrame:
-    """Read files that share a header line, with their ``fields`` in archive order."""
-    names = next(csv.reader([header.removeprefix("\ufeff")]))
-    slots = [f"field_{position}" for position in range(len(names))]
-    # Without pruning the parser sees every field, and so notices records with too few or too many.
-    records = spark.read.option("columnPruning", False).csv(
-        files,
-        schema=ddl(dict.fromkeys([*slots, "broken_text"], "string")),
-        escape='"',
-        charToEscapeQuoteEscaping='"',
-        multiLine=multi_line,
-        columnNameOfCorruptRecord="broken_text",
-    )
-    as_written = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
-    # The parser keeps the text only of records it finds broken. One without an id has to be put together again.
-    without_id = F.when(F.col(slots[names.index(HEADER[0])]).isNull(), F.to_csv(F.struct(*slots), as_written))
-    split = records.select(
-        F.col("_metadata.file_path").alias("file"),
-        F.coalesce("broken_text", without_id).alias("csv_text"),
-        F.array(*[slots[names.index(name)] if name in names else F.lit("") for name in HEADER]).alias("fields"),
-        F.when(F.col("broken_text").isNotNull(), "wrong field count").alias("flaw"),
-    )
-    # Only the splitting is tied to one task per file. Converting costs more and can use every core.
-    cores = spark.sparkContext.defaultParallelism
-    return split.repartition(cores) if multi_line and len(files) < cores else split
+    lines = read_lines(spark, location)
+    split = _split(frame_records(lines, _layouts(lines)), F.col("width"))
+    in_archive_order = F.transform("positions", lambda position: F.get("fields", position))
+    return _typed(split.withColumn("fields", in_archive_order).drop("width", "positions"), date_formats)
+
+
+def _layouts(lines: DataFrame) -> DataFrame:
+    """Per file, its ``width`` and the ``positions`` of the archive's columns, from its first header.
+
+    A header starts with the id column, or names it and another column of the archive.
+    """
+    known, names = F.lit(list(HEADER)), fields_of(without_line_end("line"))
+    names_more = F.array_contains(names, HEADER[0]) & (F.size(F.array_intersect(names, known)) > 1)
+    is_header = F.col("line").contains(HEADER[0]) & ((F.get(names, 0) == HEADER[0]) | names_more)
+    headers = lines.where(is_header).groupBy("file").agg(F.min_by(names, "place").alias("header"))
+    header = F.coalesce("header", known)
+    positions = F.transform(known, lambda name: (F.array_position(header, name) - 1).cast("int"))
+    files = lines.select("file").distinct().join(headers, "file", "left")
+    return files.select("file", F.size(header).alias("width"), positions.alias("positions"))
 
 
-def _typed(records: DataFrame) -> DataFrame:
+def _typed(records: DataFrame, date_formats: Sequence[str]) -> DataFrame:
     """Sort records out by their ``fields`` and ``flaw``, and convert the fields of the sound ones."""
     origin = [name for name in records.columns if name not in ("csv_text", "fields", "flaw")]
     app_id = F.get("fields", 0)
@@ -128,13 +87,13 @@ def _typed(records: DataFrame) -> DataFrame:
             "fields": F.when(loaded, F.col("fields")),
         }
     )
-    typed = [f"{_converted(name, position)} AS {name}" for position, name in enumerate(ARCHIVE_APPS)]
+    typed = [f"{_converted(name, position, date_formats)} AS {name}" for position, name in enumerate(ARCHIVE_APPS)]
     return judged.selectExpr(*origin, "outcome", "reason", "csv_text", *typed)
 
 
-def _converted(name: str, position: int) -> str:
+def _converted(name: str, position: int, date_formats: Sequence[str]) -> str:
     """SQL for an archive column from its place in ``fields``."""
     text = f"nullif(get(fields, {position}), '')"
     if name in FLAGS:
         return f"if(fields IS NULL, NULL, {parse_flag(text)})"
-    return parse_date(text) if name == "date_updated" else parse_as(text, ARCHIVE_APPS[name])
+    return parse_date(text, date_formats) if name == "date_updated" else parse_as(text, ARCHIVE_APPS[name])

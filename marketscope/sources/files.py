@@ -63,14 +63,19 @@ class Files:
         finally:
             stream.close()
 
-    def create_text(self, location: str, text: str) -> None:
-        """Create a file that appears whole or not at all. An existing file is an error, never replaced."""
+    def write_text(self, location: str, text: str) -> None:
+        """Set the content of a small file."""
         system, path = self._resolve(location)
-        draft = self._new_path(f"{location}.{uuid.uuid4().hex}.draft")
-        stream = system.create(draft, False)
+        stream = system.create(path)
         try:
             stream.write(bytearray(text.encode()))
         finally:
             stream.close()
-        if system.exists(path) or not system.rename(draft, path):
+
+    def create_text(self, location: str, text: str) -> None:
+        """Create a file that appears whole or not at all. An existing file is an error, never replaced."""
+        system, path = self._resolve(location)
+        draft = f"{location}.{uuid.uuid4().hex}.draft"
+        self.write_text(draft, text)
+        if system.exists(path) or not system.rename(self._new_path(draft), path):
             raise FileExistsError(f"another job has written {location}")

@@ -149,6 +149,9 @@ TABLES: dict[str, dict[str, str]] = {
     "crawl_terms": {"term_id": "bigint", "kind": "string", "country": "string", "term": "string"},
     "markets": {"country": "string", "country_name": "string", "modifiers": "array<string>"},
     "big_tech_names": {"brand": "string"},
+    "exchange_rates": {
+        "rate_id": "bigint", "country": "string", "currency": "string", "rate_date": "date", "units_per_usd": "double"
+    },
 }
 
 # The tables that collection maintains, each after the ones it refers to.

@@ -7,6 +7,7 @@ import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from functools import cache
+from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,6 +16,7 @@ from marketscope.sources.files import Files
 _SETTING = "spark.checkpoint.dir"
 # Names the scratch folder of sessions that run on one machine and leave the setting out.
 LOCAL_VARIABLE = "MARKETSCOPE_LOCAL_SCRATCH"
+_Result = TypeVar("_Result")
 _setup = threading.Lock()
 
 
@@ -47,17 +49,22 @@ def checkpoint(df: DataFrame) -> DataFrame:
     return df.toDF(*df.columns).checkpoint()
 
 
-def shared(build: Callable[[], DataFrame]) -> Callable[[], DataFrame]:
-    """A step that several concurrent writes depend on: checkpointed when first asked for, and never if not."""
-    result, lock = cache(lambda: checkpoint(build())), threading.Lock()
+def once(build: Callable[[], _Result]) -> Callable[[], _Result]:
+    """A step that several concurrent writes depend on: run when first asked for, and never if not."""
+    result, lock = cache(build), threading.Lock()
 
-    def get() -> DataFrame:
+    def get() -> _Result:
         with lock:
             return result()
 
     return get
 
 
+def shared(build: Callable[[], DataFrame]) -> Callable[[], DataFrame]:
+    """A table that is checkpointed ``once``."""
+    return once(lambda: checkpoint(build()))
+
+
 @contextmanager
 def staging(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
     """Give a function that computes a result now and reads it back from Parquet, valid until the block ends.

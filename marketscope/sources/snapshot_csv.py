@@ -1,39 +1,60 @@
 """CSV snapshots of the collected tables, for exchange with tools outside Spark. Nothing changes on the way."""
 
 import uuid
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
+from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketscope.functions.parsing import parse_integer
-from marketscope.sources.schemas import ddl, lists_as_json, restore_types
+from marketscope.sources.schemas import lists_as_json, restore_types
 from marketscope.sources.store import Store
 
 SNAPSHOT_TABLES = ("apps", "app_country_stats", "discovery_signals")
 
 # RFC 4180 quoting with no trimming. A null is an empty field and empty text is a pair of quotes.
 _DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+_NUMBER = "[0-9]" * 6
 _TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
 
 class CsvStore(Store):
     """A store whose tables are CSV files with headers, and lists as JSON text.
 
-    It also reads delivered ``<table>.csv`` files whose header matches the declared columns. Quoted line breaks
-    make a file unsplittable, so a table is read with one task per file and should come in many.
+    Every commit goes to a new numbered folder, ``<root>/<number>/<table>/``, which other tools can read as it is. The
+    text file ``<root>/CURRENT`` holds the number of the latest complete one.
+
+    Delivered ``<table>.csv`` files or folders are read too. Columns are chosen by header name, in any order. Unknown
+    ones are ignored, and absent ones are null unless ``required`` lists them for their table. The files of one folder
+    must share their header. Quoted line breaks make a file unsplittable, so a table should come in many.
     """
 
     suffix = ".csv"
+    written_folders = f"{_NUMBER}/*"
+
+    def __init__(self, spark: SparkSession, root: str, required: Mapping[str, Collection[str]] | None = None) -> None:
+        super().__init__(spark, root)
+        self._required, self._number = required or {}, 0
+
+    def commit(self, *tables: Any, **changes: Any) -> None:
+        """Commit into the next numbered folder, and point ``CURRENT`` at it."""
+        latest = self._files.matches(f"{self.root}/{_NUMBER}", last=1)
+        self._number = 1 + max((int(folder.rpartition("/")[2]) for folder in latest), default=0)
+        super().commit(*tables, **changes)
+        self._files.write_text(f"{self.root}/CURRENT", f"{self._number:06}\n")
+
+    def new_folder(self, name: str) -> str:
+        """The table's folder in the export that is being written."""
+        return f"{self.root}/{self._number:06}/{name}"
 
     def _write_files(self, df: DataFrame, folder: str) -> None:
         lists_as_json(df).write.csv(folder, timestampFormat=_TIMESTAMP_FORMAT, **_DIALECT)
 
-    def _read_files(self, folders: list[str], columns: Mapping[str, str]) -> DataFrame:
+    def _read_files(self, name: str, folders: list[str], columns: Mapping[str, str]) -> DataFrame:
         # Spark also reads text equal to ``nullValue`` as null. A random one keeps empty text, and any other.
         text = self.spark.read.csv(
             folders,
-            schema=ddl(dict.fromkeys(columns, "string")),
             multiLine=True,
             charToEscapeQuoteEscaping='"',  # The default, NUL, would vanish from quoted text.
             enforceSchema=False,
@@ -41,8 +62,10 @@ class CsvStore(Store):
             nullValue=uuid.uuid4().hex,
             **_DIALECT,
         )
+        absent = columns.keys() - set(text.columns)
+        if needed := absent & set(self._required.get(name, ())):
+            raise ValueError(f"the CSV files of {name} lack the columns {', '.join(sorted(needed))}")
+        complete = text.withColumns(dict.fromkeys(absent, F.lit(None).cast("string")))
         # Other tools write whole numbers as ``1000.0`` in a column that has gaps.
-        whole = {
-            name: F.expr(parse_integer(f"`{name}`")) for name, kind in columns.items() if kind in ("int", "bigint")
-        }
-        return restore_types(text.withColumns(whole), columns)
+        whole = {c: F.expr(parse_integer(f"`{c}`")) for c, kind in columns.items() if kind in ("int", "bigint")}
+        return restore_types(complete.withColumns(whole), columns)

@@ -54,6 +54,8 @@ class Store:
     """The tables under one root, as of the latest commit when this object was made or last committed."""
 
     suffix = ".parquet"
+    # Matches what ``new_folder`` makes, under the root.
+    written_folders = f"[^_]*/{'[0-9a-f]' * 32}"
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = spark
@@ -95,7 +97,7 @@ class Store:
         folders = self.folders(name) if folders is None else sorted(folders)
         if not folders:
             return self.spark.range(0).selectExpr(*[f"CAST(NULL AS {kind}) AS `{c}`" for c, kind in columns.items()])
-        return self._read_files(folders, columns)
+        return self._read_files(name, folders, columns)
 
     def read_slices(self, name: str, values: Iterable[Any]) -> DataFrame:
         """The rows of some slices, together with any that were stored unsliced."""
@@ -146,8 +148,8 @@ class Store:
     def superseded(self) -> list[str]:
         """Written folders that the latest commit does not use. They can go once no job or other store reads them."""
         in_use = json.dumps(self._state)
-        written = self._files.matches(f"{self.root}/[^_]*/{'[0-9a-f]' * 32}")
-        return [folder for folder in written if folder.rpartition("/")[2] not in in_use]
+        written = self._files.matches(f"{self.root}/{self.written_folders}")
+        return [folder for folder in written if folder.removeprefix(f"{self.root}/") not in in_use]
 
     def start_from(self, source: "Store", create: Iterable[str] = ()) -> None:
         """Take over the source's known tables that are missing here, by location and without copying them.
@@ -223,7 +225,7 @@ class Store:
         self._concurrently({name: partial(build, name) for name in due})
         return due
 
-    def _read_files(self, folders: list[str], columns: Mapping[str, str]) -> DataFrame:
+    def _read_files(self, name: str, folders: list[str], columns: Mapping[str, str]) -> DataFrame:
         return self.spark.read.schema(ddl(columns)).parquet(*folders)
 
     def _write_files(self, df: DataFrame, folder: str) -> None:

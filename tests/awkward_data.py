@@ -244,6 +244,9 @@ def _collected(dice: _Dice) -> dict[str, list[dict]]:
         }
         for number in range(1500)
     ]
+    prices = _Dice(len(stats))
+    for row in stats:
+        row.update(free=prices.maybe([True, False, False]), price=prices.maybe([0.0, NAN, 0.5, 2.0, 300.0]))
     return {"app_queue": queue, "discovery_tasks": ledger, "discovery_signals": signals, "app_country_stats": stats}
 
 
@@ -274,4 +277,13 @@ def tables(seed: int = 7) -> dict[str, list[dict]]:
             {"country": "jp", "country_name": "Japan", "modifiers": None},
         ],
         "big_tech_names": [{"brand": brand} for brand in BRANDS],
+        "exchange_rates": [
+            {
+                "rate_id": number,
+                "country": dice.choice(COUNTRIES[:-1]),
+                "rate_date": date(2026, 4, dice.choice([11, 11, 13, 14])),
+                "units_per_usd": dice.maybe([0.0, -1.0, NAN, 0.5, 1.0, 150.0]),
+            }
+            for number in range(30)
+        ],
     }

@@ -150,8 +150,8 @@ def test_histogram_closes_the_last_bin_and_widens_a_constant(spark):
 
 
 def test_whiskers_stop_at_the_last_value_inside_the_fences(spark):
-    rows = grouped(spark, {"a": [-9.0, 1.0, 2.0, 3.0, 4.0, 5.0, 6.0, 12.0, 12.5]})
-    assert records(distributions.box_stats(rows, ["name"], "x")) == [("a", 9, 2.0, 4.0, 6.0, 1.0, 12.0, 2)]
+    rows = counted(spark, {"a": [-9.0, 1.0, 2.0, 3.0, 4.0, 5.0, 6.0, 12.0, 12.5]}, "double")
+    assert records(distributions.box_stats(rows, ["name"])) == [("a", 9, 2.0, 4.0, 6.0, 1.0, 12.0, 2)]
 
 
 def test_correlations_use_the_rows_that_each_pair_has(spark):

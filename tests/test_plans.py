@@ -1,9 +1,10 @@
 """Properties of the physical plans that decide whether a query survives a large, skewed input."""
 
 import re
+from collections import Counter
 
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
 from marketscope.operators import joins
@@ -14,13 +15,13 @@ READ_ONLY = [name for name, query in QUERIES.items() if query.__module__.split("
 
 
 def plan_of(df: DataFrame) -> str:
-    return df._jdf.queryExecution().executedPlan().toString()
+    return df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
 def final_plan_of(df: DataFrame) -> str:
     """The plan as it really ran, after adaptive execution."""
     df.collect()
-    return plan_of(df).split("== Initial Plan ==")[0]
+    return plan_of(df)
 
 
 def nodes(plan) -> list:
@@ -49,6 +50,15 @@ def steps_of(spark, data_dirs, monkeypatch):
     return lambda name: [QUERIES[name](spark, data_dirs["sample"]), *steps]
 
 
+@pytest.fixture
+def plans_of_job(steps_of, settings, monkeypatch):
+    """The plan of everything that a job checkpoints or writes."""
+    settings({"spark.sql.maxMetadataStringLength": 1000})
+    plans, write = [], DataFrameWriter.parquet
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda to, path: plans.append(plan_of(to._df)) or write(to, path))
+    return lambda name: [*map(plan_of, steps_of(name)), *plans]
+
+
 @pytest.mark.parametrize("name", READ_ONLY)
 def test_no_python_no_cross_join_and_no_window_over_raw_rows(steps_of, name):
     for step in steps_of(name):
@@ -87,7 +97,9 @@ def test_a_screen_pushes_its_filters_into_the_scan(spark, data_dirs, settings):
         ("no_clear_winner_genres", 1),
         ("screens_by_genre", 1),
         ("title_keywords", 1),
-        ("success_profile", 2),
+        ("success_profile", 1),
+        ("clone_candidates", 1),
+        ("snapshot_comparison", 2),
         ("metric_histograms", 2),
         ("developer_type_comparison", 2),
         ("publisher_groups", 2),
@@ -98,6 +110,39 @@ def test_how_often_the_archive_is_scanned(steps_of, settings, name, scans):
     assert sum(len(re.findall(r"FileScan .*archive_apps", final_plan_of(step))) for step in steps_of(name)) == scans
 
 
+@pytest.mark.parametrize(
+    ("name", "most_scans"),
+    [
+        ("apps_dashboard", 2),
+        ("country_dashboard", 2),
+        ("discovery_dashboard", 1),
+        ("original_idea_research", 2),
+        ("clone_improve_research", 2),
+        ("direct_clone_research", 1),
+        ("market_report", 3),
+        ("archive_exploration", 8),
+        ("live_exploration", 6),
+    ],
+)
+def test_how_often_a_job_scans_each_input(plans_of_job, name, most_scans):
+    plans = "".join(plans_of_job(name))
+    scans = Counter(re.findall(r"FileScan parquet .*sf0\.01/(\w+)\.parquet", plans))
+    assert 0 < max(scans.values()) <= most_scans, scans
+    assert not re.search("EvalPython|InPandas|InArrow|CartesianProduct|NestedLoopJoin", plans)
+
+
+def test_a_sample_shuffles_fingerprints_and_only_the_winning_titles(steps_of):
+    result, counting, _ = map(plan_of, steps_of("sample_apps"))
+    assert re.search(r"Exchange hashpartitioning\(_high#\w+, _low#\w+, \d", counting)
+    assert re.search(r"Exchange hashpartitioning.*BroadcastHashJoin [^\n]*LeftSemi.*FileScan", result, re.DOTALL)
+
+
+def test_only_payloads_that_landed_twice_are_shuffled_to_drop_their_copies(plans_of_job):
+    (parsing,) = (plan for plan in plans_of_job("normalize_detail_payloads") if "from_json" in plan)
+    unique, _, repeated = parsing.partition("SortAggregate")
+    assert "LeftAnti" in unique and "Exchange hashpartitioning" not in unique and "LeftSemi" in repeated
+
+
 def test_a_filter_on_a_listing_does_not_repeat_the_parse(spark, data_dirs):
     saved = QUERIES["baseline_outcomes"](spark, data_dirs["sample"]).where("status = 'done'")
     assert sum("from_json" in node for node in plan_of(saved).splitlines()) == 1

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from marketscope.analysis import queries
 from marketscope.plans import exchange
-from marketscope.sources import archive_csv, scratch
+from marketscope.sources import archive_csv, csv_records, scratch
 from marketscope.sources.schemas import ARCHIVE_APPS, TABLES
 from marketscope.sources.snapshot_csv import SNAPSHOT_TABLES, CsvStore
 from marketscope.sources.store import Derived, Store
@@ -127,6 +127,18 @@ def test_an_export_returns_every_column_unchanged_and_a_rerun_replaces_it(spark,
     for name in SNAPSHOT_TABLES:
         assert records(imported.read(name)) == records(Store(spark, data_dirs["sample"]).read(name))
 
+    current = tmp_path / "csv" / (tmp_path / "csv/CURRENT").read_text().strip()
+    seen = [row["app_id"] for file in current.glob("apps/**/*.csv") for row in csv.DictReader(file.open(newline=""))]
+    assert sorted(seen) == [app_id for app_id, in records(imported.read("apps"), "app_id")]
+    assert [folder.split("/")[-2] for folder in CsvStore(spark, tmp_path / "csv").superseded()] == ["000001"] * 3
+
+
+def test_snapshot_columns_are_chosen_by_name(spark, tmp_path):
+    (tmp_path / "apps.csv").write_text("score,unknown,app_id\n4.5,x,a.b\n")
+    assert records(CsvStore(spark, tmp_path).read("apps"), "app_id", "genre", "score") == [("a.b", None, 4.5)]
+    with pytest.raises(ValueError, match="genre"):
+        CsvStore(spark, tmp_path, required={"apps": ["app_id", "genre"]}).read("apps")
+
 
 def test_any_text_survives_csv(spark, tmp_path):
     # Made-up text, deliberately built from the characters that CSV parsers treat specially.
@@ -197,14 +209,13 @@ def test_rejected_records_keep_their_text_and_a_reason(spark, tmp_path):
     ]
 
 
-@pytest.mark.parametrize("split_files", [False, True])
-def test_archive_files_are_read_by_their_own_headers(spark, tmp_path, split_files):
+def test_archive_files_are_read_by_their_own_headers(spark, tmp_path):
     delivery = tmp_path / "new delivery"
     delivery.mkdir()
     (delivery / "one.csv").write_text('\ufeffappId,extra,score,minInstalls\r\na.b,"x,y",4.5,1e3\r\nc.d,short\r\n')
     (delivery / "two [copy].csv").write_text('score,"len screenshots",appId\n3,7,e.f\n2,1,\n1,1,g.h,long\n')
     (delivery / "three.csv").write_text("i.j,No header" + "," * 26 + "\n")
-    store = exchange.run_archive_file_load(spark, str(delivery), tmp_path / "out", split_files=split_files)
+    store = exchange.run_archive_file_load(spark, str(delivery), tmp_path / "out")
     assert records(store.read("archive_apps"), "app_id", "title", "score", "min_installs", "len_screenshots") == [
         ("a.b", None, 4.5, 1000, None),
         ("e.f", None, 3.0, None, 7),
@@ -218,6 +229,28 @@ def test_archive_files_are_read_by_their_own_headers(spark, tmp_path, split_file
     ]
 
 
+def test_one_file_is_framed_by_many_tasks_and_a_stray_quote_costs_one_record(spark, tmp_path, settings):
+    # Made-up titles, deliberately built from troublesome characters, and three deliberately broken records.
+    dice, text = random.Random(3), io.StringIO()
+    titles = ["".join(dice.choices(['"', ",", "\r\n", "\n", "\n", "word"], k=dice.randrange(1, 7))) for _ in range(600)]
+    titles[5], titles[6] = "a long text\n" * 500, "\n"
+    broken = {100: 'a.b,"open,1', 200: 'a.b,a"b,1', 300: 'a.b,"a"b,1'}
+    for number, title in enumerate(titles):
+        text.write(broken[number] + "\r\n" if number in broken else "")
+        csv.writer(text).writerow(["a.b", title, number])
+    (tmp_path / "archive.csv").write_text("appId,title,ratings\r\n" + text.getvalue(), newline="")
+    # Each lone quote could close one record or open the next.
+    (tmp_path / "lone quotes.csv").write_text('appId\n"first\n"\nplain\n"\nlast"\n"never closed\nafter\n')
+
+    settings({"spark.sql.files.maxPartitionBytes": 2000, "spark.sql.files.openCostInBytes": 0})
+    assert csv_records.read_lines(spark, str(tmp_path / "archive.csv")).select("split").distinct().count() > 5
+    found = scratch.checkpoint(archive_csv.read_files(spark, str(tmp_path)))
+    assert records(found.where("app_id = 'a.b'"), "ratings", "title") == list(enumerate(titles))
+    assert records(found.where("app_id != 'a.b'"), "app_id") == [("\nlast",), ("after",), ("first\n",), ("plain",)]
+    rejected = records(found.where("outcome = 'rejected'"), "csv_text", "reason")
+    assert rejected == [(line, "malformed field") for line in sorted([*broken.values(), '"never closed'])]
+
+
 def test_files_and_records_load_alike_and_feed_the_analyses(spark, data_dirs, tmp_path):
     texts = run_sql(
         data_dirs["sample"], "SELECT csv_text FROM archive_records ORDER BY record_id"

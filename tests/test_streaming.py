@@ -91,9 +91,9 @@ def test_a_batch_of_one_market_reads_only_that_markets_stored_rows(spark, tmp_pa
     catch_up(us=1, jp=2)
     opened, read_files = [], Store._read_files
 
-    def recording(store, folders, columns):
-        rows = read_files(store, folders, columns)
-        if "/out/" in folders[0] and f"/{discovery.TASK_STATUS}/" not in folders[0]:
+    def recording(store, table, *where):
+        rows = read_files(store, table, *where)
+        if store.root.endswith("/out") and table != discovery.TASK_STATUS:
             opened.extend(records(rows))
         return rows
 
