@@ -5,10 +5,13 @@ Each stage takes a session, the documents that the stage before it kept, and the
 and repeated input is handled as the operator behind each stage describes, and no documents give no rows.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from marketscope.llm import decontamination, mixing, near_dedup, quality, queries
 from marketscope.llm.tables import keep, read_table
+from marketscope.session import get_session
 from marketscope.sources.scratch import fresh_folder, staging
 
 
@@ -58,3 +61,17 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
         for _, step in filters:
             docs = stage(step(spark, docs, sf_dir))
         return keep(last(spark, docs, sf_dir, output), last_name)
+
+
+def main() -> None:
+    """Run the pipeline from the command line, and print how much it wrote."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("corpus", help="folder with the documents, labels and benchmark tables")
+    parser.add_argument("output", help="new folder for the token shards")
+    args = parser.parse_args()
+    written = run(get_session("corpus pipeline"), args.corpus, args.output)
+    written.selectExpr("count(*) AS documents", "sum(n_tokens) AS tokens").show()
+
+
+if __name__ == "__main__":
+    main()
