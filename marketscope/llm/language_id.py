@@ -39,16 +39,16 @@ def train_language_model(
     docs: DataFrame,
     max_examples: int = 8000,
     example_bytes: int = 1024,
-    units: int = 16,
+    units: int | None = None,
     window: int = 64,
-    steps: int = 150,
+    steps: int | None = None,
     seed: int = 0,
 ) -> LanguageModel:
     """Learn from the ``text`` and ``lang`` of documents; those without a language or a letter teach nothing.
 
     Training sees at most ``max_examples`` documents, about equally many per language, and of each a stretch of
     ``example_bytes`` at a random place. The draws are hashes of the text, so a rerun gives the same model.
-    More languages call for more ``units`` and ``steps``.
+    Unless given, the ``units`` of each direction and the training ``steps`` follow the number of languages.
     """
     labelled = docs.where(F.col("lang").isNotNull() & F.col("text").rlike(_LETTER))
     slack = F.greatest(F.octet_length("text") - example_bytes, F.lit(0))
@@ -62,6 +62,7 @@ def train_language_model(
     languages = sorted({row.lang for row in sample})
     if not languages:
         return LanguageModel([], None, window)
+    units, steps = units or 8 * round(len(languages) ** 0.5 + 0.25), steps or 30 + 30 * len(languages)
     labels = np.array([languages.index(row.lang) for row in sample])
     return LanguageModel(languages, train([row.example for row in sample], labels, units, window, steps, seed), window)
 

@@ -68,7 +68,9 @@ def tree_likeness(left: Column, right: Column) -> Column:
 
     def signed(tree: Column, sign: int) -> Column:
         leaves = F.flatten(tree["sections"]["paragraphs"])
-        return F.transform(leaves, lambda leaf: F.struct(leaf["hash"].alias("hash"), (leaf["size"] * sign).alias("size")))
+        return F.transform(
+            leaves, lambda leaf: F.struct(leaf["hash"].alias("hash"), (leaf["size"] * sign).alias("size"))
+        )
 
     def tally(last: Column, unmatched: Column, shared: Column, total: Column) -> Column:
         sums = {"unmatched": unmatched, "shared": shared, "total": total}
@@ -78,7 +80,9 @@ def tree_likeness(left: Column, right: Column) -> Column:
         # Among equal hashes the left tree's leaves sort first, and each of the right tree's uses one of them up.
         unmatched = F.when(state["hash"] == leaf["hash"], state["unmatched"]).otherwise(0)
         gain = F.when((leaf["size"] > 0) & (unmatched > 0), leaf["size"]).otherwise(0)
-        return tally(leaf["hash"], unmatched - leaf["size"], state["shared"] + gain, state["total"] + F.abs(leaf["size"]))
+        return tally(
+            leaf["hash"], unmatched - leaf["size"], state["shared"] + gain, state["total"] + F.abs(leaf["size"])
+        )
 
     leaves = F.sort_array(F.concat(signed(left, -1), signed(right, 1)))
     share = F.aggregate(leaves, tally(*map(F.lit, ("", 0, 0, 0))), merge, lambda end: 2 * end["shared"] / end["total"])

@@ -67,7 +67,7 @@ def _targets(sources: DataFrame, mix: Mix) -> tuple[DataFrame, float]:
 
 
 def _schedule(docs: DataFrame, mix: Mix, stage: Stage) -> tuple[DataFrame, DataFrame]:
-    """The measured documents, numbered by ``row``, and the mix: a row per use of one, with the words up to its ``end``."""
+    """The documents, numbered by ``row``, and each use of one in the mix, with the words up to its ``end``."""
     weights = list(mix.weights.values() if isinstance(mix.weights, Mapping) else mix.weights)
     if not weights or min(weights) < 0 or mix.budget < 0 or mix.max_epochs < 1:
         raise ValueError("a mix needs weights and a budget that are not negative, and at least one epoch")

@@ -135,7 +135,8 @@ def _classified(docs: DataFrame, likeness: Likeness) -> DataFrame:
         members = stage(banded.join(broadcast_if_small(shared), "band"))
         members = stage(lookup(members, members.groupBy("band").agg(F.min("bag").alias("pivot")), ["band"]))
         wanted = stage(bags.select("bag", *ROW_KEY).join(members.select("bag").distinct(), "bag", "left_semi"))
-        texts = stage(docs.select(*row_key(docs), "text").join(broadcast_if_small(wanted), ROW_KEY).drop(*ROW_KEY))
+        texts = docs.select(*row_key(docs), "text").join(broadcast_if_small(wanted), ROW_KEY)
+        texts = stage(texts.select("bag", "text").distinct())
 
         is_pivot = F.col("bag") == F.col("pivot")
         stars = members.select(F.col("pivot").alias("group"), "bag", "load", is_pivot.alias("probe")).distinct()

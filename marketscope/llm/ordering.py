@@ -46,13 +46,17 @@ def id_ranges(docs: DataFrame, range_bytes: int) -> list[int]:
     return sorted({ids[index * len(ids) // ranges] for index in range(ranges)})
 
 
+def _constant(ids: Sequence[int]) -> Column:
+    """A long list as one constant, which is far quicker to build than a literal per element."""
+    return F.split(F.lit(",".join(map(str, ids))), ",").cast("array<bigint>")
+
+
 def range_of(doc_id: Column, starts: Sequence[int]) -> Column:
     """The number of the range that holds an id, found by binary search. Null belongs to the last range."""
-    bounds = F.split(F.lit(",".join(map(str, starts))), ",").cast("array<bigint>")
     strides = F.lit([1 << bit for bit in reversed(range(len(starts).bit_length()))])
 
     def advance(at: Column, stride: Column) -> Column:
-        return F.when(F.get(bounds, at + stride) <= doc_id, at + stride).otherwise(at)
+        return F.when(F.get(_constant(starts), at + stride) <= doc_id, at + stride).otherwise(at)
 
     return F.when(doc_id.isNull(), len(starts) - 1).otherwise(F.aggregate(strides, F.lit(0), advance))
 
@@ -66,9 +70,8 @@ def with_next_text(docs: DataFrame, range_bytes: int = 64 * 1024 * 1024) -> Data
     docs = docs.select("doc_id", "text")
     starts = id_ranges(docs, range_bytes)
     doc_id, home = F.col("doc_id"), F.col("home")
-    first_ids = F.split(F.lit(",".join(map(str, starts))), ",").cast("array<bigint>")
     all_null = len(starts) == 1 and docs.select("doc_id").dropna().isEmpty()
-    opens_range = (F.get(first_ids, home) == doc_id) | F.lit(all_null)
+    opens_range = (F.get(_constant(starts), home) == doc_id) | F.lit(all_null)
     placed = (
         docs.withColumn("home", range_of(doc_id, starts))
         .withColumn("lent", F.explode(F.when(opens_range, F.lit([0, 1])).otherwise(F.lit([0]))))

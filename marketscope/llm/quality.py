@@ -9,7 +9,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from marketscope.llm.quality_features import as_matrix, describe
@@ -35,7 +35,10 @@ class CoTraining(NamedTuple):
 
 
 class QualityModel(NamedTuple):
-    """Each view's weights for calibrated log odds, intercept last; the prior log odds; and what each view was taught."""
+    """Each view's weights for calibrated log odds, intercept last, and the log odds of the labels alone.
+
+    ``pseudo_labels`` says how many documents each view was taught by the other.
+    """
 
     weights: dict[str, np.ndarray]
     prior: float
@@ -144,7 +147,8 @@ def co_train(features: DataFrame, labels: DataFrame, settings: CoTraining = CoTr
         for row in bounded_sample(offered, quota, draw, F.concat("pupil", F.col("good").cast("string"))):
             taught[row.pupil][row.version] = row
         weights = fit()
-    return QualityModel(weights, float(np.log(good / (len(drawn) - good))), {view: len(taught[view]) for view in _VIEWS})
+    prior = float(np.log(good / (len(drawn) - good)))
+    return QualityModel(weights, prior, {view: len(taught[view]) for view in _VIEWS})
 
 
 def apply_model(features: DataFrame, model: QualityModel | None, threshold: float = 0.5) -> DataFrame:

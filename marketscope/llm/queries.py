@@ -23,8 +23,8 @@ BENCHMARK_OVERLAP_SQL = (_SQL / "benchmark_overlap.sql").read_text(encoding="utf
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The predicted language of every document. A quarter of them is ``held_out`` of training, to measure accuracy."""
-    quarter = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4
-    docs = read_table(spark, data_dir, "documents").select("doc_id", "text", "lang", quarter.eqNullSafe(2).alias("held_out"))
+    held_out = (F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4).eqNullSafe(2)
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text", "lang", held_out.alias("held_out"))
     model = language_id.train_language_model(docs.where("NOT held_out"))
     return language_id.identify_languages(docs, model).select("doc_id", "held_out", "lang_pred", "score")
 

@@ -32,7 +32,7 @@ class ChatRules(NamedTuple):
 
 
 class Message(NamedTuple):
-    """A repaired message made of ``count`` turns from ``first``. One that ``continues`` was opened in an earlier part."""
+    """A message of ``count`` turns from ``first``. One that ``continues`` was opened in an earlier part."""
 
     role: str
     first: int
@@ -119,8 +119,9 @@ class RoleRepairer:
         return min(opening, (self._rules.merge, [])) if role == state else opening
 
     def _closing(self, state: str) -> list[str]:
-        paths = self._paths[state]
-        return [] if state in self._rules.final else min((paths[end] for end in self._rules.final if end in paths), key=len)
+        if state in self._rules.final:
+            return []
+        return min((path for end, path in self._paths[state].items() if end in self._rules.final), key=len)
 
     def _best_end(self, costs: Mapping[str, float]) -> str:
         return min(costs, key=lambda state: costs[state] + len(self._closing(state)) * self._rules.insert)

@@ -2,10 +2,15 @@ WITH texts AS MATERIALIZED (
     SELECT row_number() OVER () AS row, is_item, id,
            regexp_extract_all(translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
                               '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+') AS words
-    FROM (SELECT false AS is_item, doc_id AS id, text FROM documents UNION ALL SELECT true, item_id, text FROM benchmark)),
+    FROM (SELECT false AS is_item, doc_id AS id, text FROM documents
+          UNION ALL SELECT true, item_id, text FROM benchmark)),
 widths AS (SELECT DISTINCT least(len(words), 10) AS width FROM texts WHERE is_item AND len(words) > 0),
-placed AS (SELECT row, is_item, id, len(words) AS size, unnest(words) AS word, generate_subscripts(words, 1) AS first FROM texts),
-ahead AS (SELECT *, list(word) OVER (PARTITION BY row ORDER BY first ROWS BETWEEN CURRENT ROW AND 9 FOLLOWING) AS run FROM placed),
+placed AS (
+    SELECT row, is_item, id, len(words) AS size, unnest(words) AS word, generate_subscripts(words, 1) AS first
+    FROM texts),
+ahead AS (
+    SELECT *, list(word) OVER (PARTITION BY row ORDER BY first ROWS BETWEEN CURRENT ROW AND 9 FOLLOWING) AS run
+    FROM placed),
 runs AS (
     SELECT row, is_item, id, first, width, array_to_string(run[:width], ' ') AS phrase
     FROM ahead JOIN widths ON len(run) >= width AND (NOT is_item OR width = least(size, 10))),

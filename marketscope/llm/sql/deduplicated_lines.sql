@@ -8,7 +8,9 @@ keyed AS (
 repeated AS (
     SELECT key, max(doc_id) AS keeper FROM (SELECT DISTINCT key, doc_id FROM keyed WHERE length(key) >= 20)
     GROUP BY key HAVING count(*) >= 3),
-judged AS (SELECT *, keeper IS NOT NULL AND doc_id IS DISTINCT FROM keeper AS dropped FROM keyed LEFT JOIN repeated USING (key))
+judged AS (
+    SELECT *, keeper IS NOT NULL AND doc_id IS DISTINCT FROM keeper AS dropped
+    FROM keyed LEFT JOIN repeated USING (key))
 SELECT doc_id, count(*) AS n_lines, count(*) FILTER (dropped) AS n_dropped,
        sha256(coalesce(string_agg(line, chr(10) ORDER BY number) FILTER (NOT dropped), '')) AS kept_sha256
 FROM judged GROUP BY row, doc_id

@@ -1,6 +1,7 @@
 """Binary files that tasks stream to and from shared storage: a mounted folder, HDFS or an object store."""
 
 import io
+import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -11,10 +12,10 @@ from pyarrow import fs
 
 
 def _locate(location: str) -> tuple[fs.FileSystem, str]:
-    """Spark spells locations without escaping, and local ones with one slash or three."""
+    """Spark spells locations without escaping, local ones with one slash or three, and S3 as ``s3a``."""
     if location.startswith(("/", "file:")):
         return fs.LocalFileSystem(), "/" + location.removeprefix("file:").lstrip("/")
-    return fs.FileSystem.from_uri(quote(location, safe=":/@"))
+    return fs.FileSystem.from_uri(quote(re.sub("^s3a:", "s3:", location), safe=":/@"))
 
 
 @contextmanager

@@ -87,8 +87,8 @@ def convert_arc_files(
             for record in read_arc(stream):
                 head, payload = split_http(record.block)
                 if head and record.url and not record.truncated and len(payload) >= min_revisit_bytes:
-                    identity = record.record_id(path.rpartition("/")[2])
-                    yield path, record.offset, identity, record.url, record.date, head.decode("latin-1"), digest(payload)
+                    identity = record.record_id(path.rpartition("/")[2]), record.url, record.date
+                    yield path, record.offset, *identity, head.decode("latin-1"), digest(payload)
 
     def convert(path: str, revisits: list[dict] | None) -> Iterator[tuple]:
         name, originals = path.rpartition("/")[2], {one["offset"]: one["original"] for one in revisits or ()}

@@ -97,11 +97,11 @@ def read_arc(stream: BinaryIO) -> Iterator[ArcRecord]:
         if header is None:
             yield ArcRecord(start, None, "-", _UNKNOWN_DATE, "application/octet-stream", line)
             continue
-        block = _read_up_to(stream, int(header["length"]))
+        block = _read_up_to(stream, declared := int(header["length"]))
         offset += len(block)
         url = _NOT_IN_URI.sub(lambda found: quote(found[0]).encode(), header["url"]).decode()
         address, date, content_type = (header[name].decode("latin-1") for name in ("address", "date", "content_type"))
-        record = ArcRecord(start, url, address, _iso_date(date), content_type, block, len(block) < int(header["length"]))
+        record = ArcRecord(start, url, address, _iso_date(date), content_type, block, len(block) < declared)
         if record.kind() == "warcinfo":
             version = int(block[:1]) if block[:1].isdigit() else None
         yield record

@@ -78,4 +78,6 @@ def test_a_long_conversation_in_parts_costs_no_more_than_in_one_piece(spark):
         messages = [tuple(one.removeprefix("<|im_start|>").split("\n", 1)) for one in text.split("<|im_end|>\n")[:-1]]
         assert sum(part[4] for part in own) == cost and text == chatml(*messages)
         assert all(b in ChatRules().follows[a] for a, b in pairwise([START, *(role for role, _ in messages)]))
-        assert " ".join(content for _, content in messages).split() == [f"[{n}]" for n in range(1 if conv == 2 else 120)]
+        assert " ".join(content for _, content in messages).split() == [
+            f"[{n}]" for n in range(1 if conv == 2 else 120)
+        ]

@@ -40,7 +40,10 @@ def planted(spark, tmp_path_factory) -> str:
 
 @pytest.mark.parametrize(
     ("query", "statement"),
-    [(queries.deduplicated_lines, queries.DEDUPLICATED_LINES_SQL), (queries.benchmark_overlap, queries.BENCHMARK_OVERLAP_SQL)],
+    [
+        (queries.deduplicated_lines, queries.DEDUPLICATED_LINES_SQL),
+        (queries.benchmark_overlap, queries.BENCHMARK_OVERLAP_SQL),
+    ],
     ids=["lines", "benchmark"],
 )
 @pytest.mark.parametrize("data", ["sample", "planted"])

@@ -64,7 +64,9 @@ def test_exact_windows_short_items_and_odd_rows(spark, stored_plans):
 @pytest.mark.parametrize("slop", [0, 2])
 def test_texts_made_only_of_frequent_words(spark, slop):
     dice = random.Random(2)
-    rows, items = ([(n, " ".join(dice.choices("aaabbcde", k=size))) for n in range(count)] for size, count in [(40, 40), (8, 4)])
+    rows, items = (
+        [(n, " ".join(dice.choices("aaabbcde", k=size))) for n in range(count)] for size, count in [(40, 40), (8, 4)]
+    )
     expected = brute_force(rows, items, 5, slop)
     assert any(0 < n_hit < n_words for _, n_words, n_hit, *_ in expected)
     assert measured(spark, rows, items, 5, slop) == expected

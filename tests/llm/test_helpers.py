@@ -46,7 +46,9 @@ def test_each_text_meets_the_next_and_the_last_meets_the_first(spark, rows):
 def test_a_sample_is_bounded_balanced_and_independent_of_layout(spark):
     rows = spark.range(20_000).withColumn("kind", F.when(F.col("id") % 50 == 0, "rare").otherwise("common"))
     samples = [
-        tables.bounded_sample(layout, 400, tables.uniform("id"), F.col("kind")) for layout in (rows, rows.repartition(5))
+        tables.bounded_sample(
+            layout, 400, tables.uniform("id"), F.col("kind")
+        ) for layout in (rows, rows.repartition(5))
     ]
     assert samples[0] == samples[1] and len(samples[0]) <= 400
     assert all(160 < count < 240 for count in Counter(row.kind for row in samples[0]).values())

@@ -65,7 +65,9 @@ def test_the_order_of_bytes_and_the_whole_text_decide(spark, model):
 
 def test_spans_cover_a_mixed_text_and_find_its_seam(spark, model):
     first, second = speak(random.Random(3), "up", 50), speak(random.Random(4), "greek", 50)
-    found = dict(records(language_spans(documents(spark, [(0, None), (1, first + second)], 1), model), "doc_id", "spans"))
+    found = dict(
+        records(language_spans(documents(spark, [(0, None), (1, first + second)], 1), model), "doc_id", "spans")
+    )
     labels = [span["lang"] for span in found[1] for _ in range(span["start"], span["end"])]
     truth = ["up"] * len(first) + ["greek"] * len(second.encode())
     assert found[0] == []

@@ -71,7 +71,9 @@ def test_keys_thresholds_and_odd_rows(spark, tmp_path):
     index.insert(documents(spark, rows))
     found = deduplicated(spark, index, rows)
     assert found == brute_force(rows, rows)
-    assert {row[0]: row[2:] for row in found if row[0] in (1, 2, 3, 9000)} == {1: (5, 1), 2: (6, 2), 3: (5, 0), 9000: (1, 0)}
+    assert {
+        row[0]: row[2:] for row in found if row[0] in (1, 2, 3, 9000)
+    } == {1: (5, 1), 2: (6, 2), 3: (5, 0), 9000: (1, 0)}
 
 
 @pytest.mark.usefixtures("nothing_is_small")

@@ -56,5 +56,7 @@ def test_differing_branches_lead_to_the_edited_paragraphs(spark):
     assert records(locate_edits(old, new), "doc_id", "change", "paragraph") == [
         (1, "added", 20), (1, "added", 151), (1, "removed", 150), (3, "removed", 0)
     ]
-    old_sections, new_sections = (set(side.where("doc_id = 1").select("tree.sections.hash").first()[0]) for side in (old, new))
+    old_sections, new_sections = (
+        set(side.where("doc_id = 1").select("tree.sections.hash").first()[0]) for side in (old, new)
+    )
     assert len(old_sections) > 15 and len(old_sections - new_sections) <= 3

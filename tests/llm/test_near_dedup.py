@@ -63,7 +63,9 @@ def test_a_signature_does_not_depend_on_its_batch():
 
 def test_overlap_counts_repeats():
     dice = np.random.default_rng(0)
-    bags = [np.sort(dice.integers(limit, size=size, dtype=np.uint64)) for limit in (3, 9000) for size in (1, 40, 9000, 9001)]
+    bags = [
+        np.sort(dice.integers(limit, size=size, dtype=np.uint64)) for limit in (3, 9000) for size in (1, 40, 9000, 9001)
+    ]
     counted = [Counter(bag.tolist()) for bag in bags]
     assert bag_minhash.similarities(bags).tolist() == [[jaccard(a, b) for b in counted] for a in counted]
 

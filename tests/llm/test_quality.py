@@ -18,7 +18,9 @@ LABELS = "doc_id bigint, quality int"
 def test_documents_with_hidden_labels_are_scored_well(spark):
     docs, labels = (read_table(spark, sample_data("sf0.01"), name) for name in ("documents", "labels"))
     scores = quality.score_quality(docs, labels.where("doc_id % 2 = 0"))
-    truth, kept, score = np.array(records(scores.join(labels.where("doc_id % 2 = 1"), "doc_id"), "quality", "keep", "score")).T
+    truth, kept, score = np.array(
+        records(scores.join(labels.where("doc_id % 2 = 1"), "doc_id"), "quality", "keep", "score")
+    ).T
     assert scores.count() == docs.count()
     assert kept[truth == 1].mean() > 0.97 and kept[truth == 0].mean() < 0.15
     assert np.mean((score - truth) ** 2) < 0.03 and score.mean() == pytest.approx(truth.mean(), abs=0.04)
@@ -66,4 +68,6 @@ def test_with_nothing_to_learn_nothing_is_rejected(spark, labels):
 
 def test_one_label_of_each_class_is_enough_to_finish(spark):
     docs, labels = documents(spark, [(1, "a"), (2, None)]), frame(spark, LABELS, [(1, 1), (2, 0)])
-    assert quality.score_quality(docs, labels, settings=CoTraining(rounds=1)).where("score BETWEEN 0 AND 1").count() == 2
+    assert quality.score_quality(
+        docs, labels, settings=CoTraining(rounds=1)
+    ).where("score BETWEEN 0 AND 1").count() == 2
