@@ -108,7 +108,9 @@ def normalize_dates(
 
     ``updated_format`` is the format that fitted, 'missing' for null or empty text, or else 'unreadable'.
     """
-    texts = archive_apps.selectExpr("app_id", *[f"string({name}) AS {name}" for name in ("date_updated", "date_released")])
+    texts = archive_apps.selectExpr(
+        "app_id", *[f"string({name}) AS {name}" for name in ("date_updated", "date_released")]
+    )
     fitted = " ".join(f"WHEN {parse_date('date_updated', [name])} IS NOT NULL THEN '{name}'" for name in formats)
     dated = texts.selectExpr(
         "app_id",

@@ -1,7 +1,6 @@
 """Market structure: how large, crowded and concentrated the store and its genres are, and how that has moved."""
 
 from collections.abc import Mapping, Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -52,7 +51,9 @@ def headline_from(views: Mapping[str, DataFrame], accounts: DataFrame, snapshots
             F.max("released_year").alias("last_year"),
         ),
     ]
-    figures = reduce(lambda left, right: left.join(right, "snapshot", "left"), parts, install_profile(years, ["snapshot"]))
+    figures = install_profile(years, ["snapshot"])
+    for part in parts:
+        figures = figures.join(part, "snapshot", "left")
     sizes = ["app_count", "developer_count", "genre_count"]
     complete = fill_grid(figures, [{"snapshot": name} for name in snapshots], ["snapshot"], [*sizes, "total_installs"])
     return complete.selectExpr(

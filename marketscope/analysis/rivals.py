@@ -42,7 +42,9 @@ def closest_rivals(signals: DataFrame, k: int = 10, long_list: int = 500) -> Dat
         .join(apps, "app_id")
         .join(apps.toDF("rival_id", "rival_lists", "rival_long_lists"), "rival_id")
         .withColumn("shared_lists", F.expr("shared_short + size(array_intersect(long_lists, rival_long_lists))"))
-        .selectExpr("app_id", "rival_id", "shared_lists", "shared_lists / (lists + rival_lists - shared_lists) AS similarity")
+        .selectExpr(
+            "app_id", "rival_id", "shared_lists", "shared_lists / (lists + rival_lists - shared_lists) AS similarity"
+        )
     )
     return top_k(pairs, [F.desc("similarity"), *largest_first("shared_lists", "rival_id")], k, by=["app_id"])
 
@@ -72,7 +74,9 @@ def rank_history(fetches: DataFrame, signals: DataFrame) -> DataFrame:
     stored = signals.dropna(subset="chart_rank").select(_list(), "app_id", F.col("chart_rank").alias("previous_rank"))
     initial = lookup(stored, linked.where("previous_id IS NULL"), ["list"])
     both = ranks.unionByName(carried.unionByName(initial), allowMissingColumns=True)
-    best = both.groupBy("fetch_id", "app_id").agg(*[F.min(name).alias(name) for name in ("chart_rank", "previous_rank")])
+    best = both.groupBy("fetch_id", "app_id").agg(
+        *[F.min(name).alias(name) for name in ("chart_rank", "previous_rank")]
+    )
     return best.join(crawls, "fetch_id").selectExpr(
         "fetch_id",
         "app_id",

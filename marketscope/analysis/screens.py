@@ -207,7 +207,9 @@ def title_keywords(
     A genre without such apps falls back on all of its popular, well rated ones, big tech's included. Both pools
     are counted in the same scan, and the choice is made on their top words.
     """
-    popular = flagged.where(F.col("genre").isin(*genres) & F.col("title").isNotNull() & _at_least(POPULAR_INSTALLS, 4.0))
+    popular = flagged.where(
+        F.col("genre").isin(*genres) & F.col("title").isNotNull() & _at_least(POPULAR_INSTALLS, 4.0)
+    )
     proven = is_true(is_proven(genres=genres) & F.col("is_indie"))
     # A title without words leaves a null word behind, which still shows that its pool is not empty.
     counts = (

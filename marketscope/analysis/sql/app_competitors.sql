@@ -1,9 +1,11 @@
 WITH members AS (
     SELECT *, count(*) OVER (PARTITION BY app_id) AS lists
-    FROM (SELECT DISTINCT app_id, [coalesce(part, '') FOR part IN [source, country, category, keyword, collection]] AS list
+    FROM (SELECT DISTINCT app_id,
+                 [coalesce(part, '') FOR part IN [source, country, category, keyword, collection]] AS list
           FROM discovery_signals WHERE category IS NOT NULL OR keyword IS NOT NULL)
 ), pairs AS (
-    SELECT a.app_id, b.app_id AS rival_id, count(*) AS shared_lists, count(*) / (a.lists + b.lists - count(*)) AS similarity
+    SELECT a.app_id, b.app_id AS rival_id, count(*) AS shared_lists,
+           count(*) / (a.lists + b.lists - count(*)) AS similarity
     FROM members a JOIN members b ON a.list = b.list AND a.app_id <> b.app_id GROUP BY 1, 2, a.lists, b.lists
 )
 SELECT p.app_id, row_number() OVER w::INTEGER AS rank, rival_id, shared_lists, similarity,

@@ -8,7 +8,8 @@ WITH crawls AS (
     SELECT c.fetch_id, app_id, chart_rank AS previous_rank FROM crawls c JOIN ranks r ON r.fetch_id = c.previous_id
     UNION ALL
     SELECT fetch_id, app_id, min(chart_rank) FROM crawls JOIN (
-        SELECT app_id, chart_rank, [coalesce(part, '') FOR part IN [source, country, category, keyword, collection]] AS task
+        SELECT app_id, chart_rank,
+               [coalesce(part, '') FOR part IN [source, country, category, keyword, collection]] AS task
         FROM discovery_signals WHERE chart_rank IS NOT NULL) USING (task)
     WHERE previous_id IS NULL GROUP BY ALL
 )

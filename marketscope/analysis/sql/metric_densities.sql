@@ -7,7 +7,8 @@ WITH measured AS (
            stddev_samp(value) * pow(count(*), -0.2) AS bandwidth, unnest(range(200))::INTEGER AS point
     FROM measured GROUP BY metric HAVING low < high
 ), curves AS (
-    SELECT metric, point, low + point * (high - low) / 199 AS x, value_count, bandwidth, (high - low) / bins AS bin_width,
+    SELECT metric, point, low + point * (high - low) / 199 AS x, value_count, bandwidth,
+           (high - low) / bins AS bin_width,
            avg(exp(-pow((low + point * (high - low) / 199 - value) / bandwidth, 2) / 2) / (bandwidth * sqrt(2 * pi())))
                AS height
     FROM measured JOIN shapes USING (metric) GROUP BY ALL

@@ -194,7 +194,9 @@ def screenshot_trend(catalog: DataFrame) -> DataFrame:
         .groupBy(F.col("screenshot_count").alias(x))
         .agg(apps.count().alias("app_count"), apps.mean("min_installs").alias(y))
     )
-    line = F.struct(F.regr_slope(y, x).alias("slope"), F.regr_intercept(y, x).alias("intercept"), pearson(x, y).alias("r"))
+    line = F.struct(
+        F.regr_slope(y, x).alias("slope"), F.regr_intercept(y, x).alias("intercept"), pearson(x, y).alias("r")
+    )
     return means.withColumn("line", means.agg(line).scalar()).select(*means.columns, "line.*")
 
 

@@ -28,7 +28,9 @@ def quotes_in_force(days: DataFrame, rates: DataFrame) -> DataFrame:
     forward, so the rows that need a rate can join it on equality.
     """
     usable = rates.where(without_nan("units_per_usd") > 0)
-    quotes = usable.selectExpr("country", "rate_date AS scrape_date", "struct(rate_date, rate_id, units_per_usd) AS quote")
+    quotes = usable.selectExpr(
+        "country", "rate_date AS scrape_date", "struct(rate_date, rate_id, units_per_usd) AS quote"
+    )
     entries = days.select("country", "scrape_date").distinct().unionByName(quotes, allowMissingColumns=True)
     calendar = entries.groupBy("country", "scrape_date").agg(F.max("quote").alias("quote"))
     carried = calendar.withColumn("quote", F.max("quote").over(Window.partitionBy("country").orderBy("scrape_date")))
@@ -62,7 +64,8 @@ def rating_gaps(country_stats: DataFrame, apps: DataFrame) -> DataFrame:
     app = Window.partitionBy("app_id")
     elsewhere = F.try_divide(F.sum("score").over(app) - F.col("score"), F.count("*").over(app) - 1)
     compared = rated.withColumn("elsewhere", elsewhere).dropna(subset="elsewhere")
-    return compared.withColumn("gap", F.expr("score - elsewhere")).join(apps.select("app_id", "genre"), "app_id", "left")
+    gaps = compared.withColumn("gap", F.col("score") - F.col("elsewhere"))
+    return gaps.join(apps.select("app_id", "genre"), "app_id", "left")
 
 
 def gap_summary(gaps: DataFrame) -> DataFrame:

@@ -143,7 +143,7 @@ def daily_figures(figures: DataFrame, visits: DataFrame) -> DataFrame:
 
 
 def _within(rows: DataFrame, column: str, ids: DataFrame) -> DataFrame:
-    """The rows whose ``column`` is among one column of fetch ids. Ids rise over time, so their range skips old files."""
+    """The rows whose ``column`` is among some fetch ids. Ids rise over time, so their range skips old files."""
     ids = ids.toDF(column)
     low, high = ids.agg(F.min(column), F.max(column)).first()
     return rows.where(F.col(column).between(low, high)).join(ids.distinct(), column, "left_semi")

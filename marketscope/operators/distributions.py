@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from marketscope.functions.labels import Buckets
 from marketscope.functions.numeric import ColumnOrName, or_zero
 from marketscope.operators.joins import fill_grid, lookup
-from marketscope.operators.order_stats import run_mean, run_quantile, sorted_runs, value_counts
+from marketscope.operators.order_stats import run_mean, run_quantile, sorted_runs
 from marketscope.operators.ranking import largest_first
 from marketscope.sources.scratch import checkpoint
 

@@ -50,7 +50,9 @@ def _open(spark: SparkSession, input_dir: str, output_dir: str, table: str, job:
     return store, landed
 
 
-def _merged(merge: Callable[[DataFrame, DataFrame], DataFrame], stored: DataFrame, batch: DataFrame) -> DataFrame | None:
+def _merged(
+    merge: Callable[[DataFrame, DataFrame], DataFrame], stored: DataFrame, batch: DataFrame
+) -> DataFrame | None:
     """The table with a staged batch merged in, or None if there is nothing to merge."""
     return None if batch.isEmpty() else merge(stored, batch)
 
@@ -191,7 +193,9 @@ def run_extraction(
             },
             append={
                 "app_country_stats": lambda: _new_figures(store, stage(figures)),
-                SETTLED_BASELINES: settling.join(decided.select("fetch_id", "status"), "fetch_id", "left").select(record),
+                SETTLED_BASELINES: settling.join(
+                    decided.select("fetch_id", "status"), "fetch_id", "left"
+                ).select(record),
                 HELD_PAYLOADS: of_visits(landed.rows, turns, "left_anti"),
                 **landed.receipt,
             },

@@ -61,7 +61,9 @@ def run_archive_study(spark: SparkSession, input_dir: str, output_dir: str, *, r
         "installs_by_age": lambda: timeline.installs_by_age(views()["years"]),
         "monetization_performance": lambda: monetization.performance(views()["years"]),
         "install_tier_profile": lambda: monetization.tier_profile(views()["years"]),
-        "price_brackets": lambda: monetization.price_brackets(views()["prices"].withColumn("price", F.col("paid_price"))),
+        "price_brackets": lambda: monetization.price_brackets(
+            views()["prices"].withColumn("price", F.col("paid_price"))
+        ),
         "screenshot_trend": lambda: statistics.screenshot_trend(views()["screenshots"]),
         "genre_saturation": lambda: market.saturation(views()["genres"]),
         "developer_size_profile": lambda: developers.size_profile(names()),

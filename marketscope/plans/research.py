@@ -19,7 +19,7 @@ _SCREENED_COLUMNS = ["app_id", "title", "developer", "genre", "min_installs", "s
 
 
 def _cleaning_tables(data: MarketData, cleaning: str) -> dict[str, Rows]:
-    """What the research sets aside, from one scan: rows lost to cleaning, and big tech's share of the rest per genre."""
+    """From one scan, the rows lost to cleaning and big tech's share of the rest per genre."""
     marked = mark_clean(data.flagged_by_substring(data.both))
     cells = marked.groupBy("snapshot", "genre", "min_installs", "strict_clean", "loose_clean", *big_tech.FLAGS)
     counted = shared(lambda: cells.count().withColumnRenamed("count", WEIGHT))

@@ -8,9 +8,11 @@ WITH attempts AS (
     SELECT app_id, coalesce(status, 'pending') AS queued_as, status IS NULL AS is_new,
            coalesce(source_count, 0) + coalesce(seen, 0) AS source_count
     FROM app_queue
-    FULL JOIN (SELECT app_id, count(*) AS seen FROM _sightings JOIN applied USING (fetch_id) GROUP BY ALL) USING (app_id)
+    FULL JOIN (SELECT app_id, count(*) AS seen FROM _sightings JOIN applied USING (fetch_id) GROUP BY ALL)
+        USING (app_id)
 ), decided AS (
-    SELECT app_id, coalesce(first(status ORDER BY processed_at, fetch_id) FILTER (status <> 'failed'), 'failed') AS outcome
+    SELECT app_id,
+           coalesce(first(status ORDER BY processed_at, fetch_id) FILTER (status <> 'failed'), 'failed') AS outcome
     FROM _outcomes JOIN queue USING (app_id) WHERE queued_as IN ('pending', 'failed') GROUP BY app_id
 )
 SELECT app_id, coalesce(outcome, queued_as) AS status, source_count, is_new,

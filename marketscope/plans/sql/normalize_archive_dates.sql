@@ -1,5 +1,6 @@
 WITH readable AS (
-    SELECT text, if(text LIKE '%-%', 'iso', 'month_name') AS format, try_strptime(text, ['%Y-%m-%d', '%b %d, %Y'])::DATE AS day
+    SELECT text, if(text LIKE '%-%', 'iso', 'month_name') AS format,
+           try_strptime(text, ['%Y-%m-%d', '%b %d, %Y'])::DATE AS day
     FROM (SELECT date_updated AS text FROM archive_apps UNION SELECT date_released FROM archive_apps)
     WHERE regexp_full_match(text, '\d{4}-\d\d-\d\d|[A-Z][a-z]{2} \d\d?, \d{4}') AND year(day) >= 1
 )

@@ -10,4 +10,5 @@ WITH gaps AS (
            avg(score - elsewhere) AS avg_gap, stddev_samp(score - elsewhere) AS gap_std
     FROM levels GROUP BY ALL
 )
-SELECT * REPLACE (if(abs(avg_gap) <= 1e-9, 0, avg_gap) AS avg_gap, if(gap_std <= 1e-9, 0, gap_std) AS gap_std) FROM summary
+SELECT * REPLACE (if(abs(avg_gap) <= 1e-9, 0, avg_gap) AS avg_gap, if(gap_std <= 1e-9, 0, gap_std) AS gap_std)
+FROM summary

@@ -83,7 +83,7 @@ class Store:
         return [exact_path(file) for file in self.read(name).inputFiles()]
 
     def listing(self, name: str) -> DataFrame:
-        """The ``path``, ``length`` and ``modified`` time of the table's files, as a table. Their content is not read."""
+        """The ``path``, ``length`` and ``modified`` time of each of the table's files. No content is read."""
         reader = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
         return reader.load(self.folders(name)).selectExpr("path", "length", "modificationTime AS modified")
 

@@ -28,7 +28,7 @@ def _latest_attempts(tasks: DataFrame) -> DataFrame:
     return tasks.groupBy(*TASK_FIELDS).agg(*[F.max(name).alias(name) for name in running])
 
 
-# Signals and tasks are laid out by source and market. Those of a signal are taken from its key, which alone identifies it.
+# Signals and tasks are laid out by source and market. A signal's are taken from its key, which alone identifies it.
 NEW_SIGNALS = ChangeLog(
     "new_signals", earliest_signals, sliced_by="hash(split_part(signal_key, '|', 2), split_part(signal_key, '|', 3))"
 )

@@ -36,7 +36,9 @@ def test_brands_match_as_words_and_as_substrings(spark, further_brands):
         **dict.fromkeys(["dormoxvo", "q  corp", "ólvra", "olv", "", None], (False, False)),
     }
     names = frame(spark, "developer string", [(name,) for name in [*verdicts, "OLVRA"]])
-    matched = records(brands(spark, [*awkward_data.BRANDS, *map("brand {}".format, range(further_brands))]).match(names))
+    matched = records(
+        brands(spark, [*awkward_data.BRANDS, *map("brand {}".format, range(further_brands))]).match(names)
+    )
     assert len(matched) == len(verdicts) + 1
     assert {name: (word, substring) for name, word, substring in matched} == verdicts
 

@@ -156,21 +156,30 @@ def test_discovery_after_a_queue_merge_loses_no_signal_and_counts_nothing_twice(
     source = sample_data("sf0.001")
     alone = snapshot(collection.run_discovery(spark, source, tmp_path / "alone"))
     counted = snapshot(collection.run_queue_merge(spark, source, tmp_path / "both"))
-    assert snapshot(collection.run_discovery(spark, source, tmp_path / "both")) == alone | {"app_queue": counted["app_queue"]}
+    assert snapshot(
+        collection.run_discovery(spark, source, tmp_path / "both")
+    ) == alone | {"app_queue": counted["app_queue"]}
 
 
 def test_the_ledger_does_not_depend_on_which_run_a_fetch_lands_for(spark, tmp_path):
     def fetches(first_id: int, hours: int, *errors: str | None) -> list[dict]:
         search = {"source": "search", "country": "us", "fetched_at": at(hours), "app_ids": [f"at.h{hours}"]}
-        return [{**search, "fetch_id": first_id + n, "keyword": f"k{n}", "error": error} for n, error in enumerate(errors)]
+        return [
+            {**search, "fetch_id": first_id + n, "keyword": f"k{n}", "error": error} for n, error in enumerate(errors)
+        ]
 
     for batch in (fetches(0, 10, "newer", "newer", None, None), fetches(4, 5, "older", None, "older", None)):
         land(tmp_path, "discovery_fetches", batch + batch[:1])
         resumed = collection.run_discovery(spark, tmp_path, tmp_path / "resumed").read("discovery_tasks")
     assert records(resumed, "keyword", "status", "last_error", "completed_at") == [
-        ("k0", "failed", "newer", at(10)), ("k1", "done", None, at(5)), ("k2", "done", None, at(10)), ("k3", "done", None, at(5))
+        ("k0", "failed", "newer", at(10)),
+        ("k1", "done", None, at(5)),
+        ("k2", "done", None, at(10)),
+        ("k3", "done", None, at(5)),
     ]
-    assert records(resumed) == records(collection.run_discovery(spark, tmp_path, tmp_path / "once").read("discovery_tasks"))
+    assert records(resumed) == records(
+        collection.run_discovery(spark, tmp_path, tmp_path / "once").read("discovery_tasks")
+    )
 
 
 def test_payloads_wait_for_their_app_to_be_queued_and_a_late_failure_undoes_nothing(spark, tmp_path):
@@ -183,7 +192,9 @@ def test_payloads_wait_for_their_app_to_be_queued_and_a_late_failure_undoes_noth
     cycle([visit(2, "a.b", 2, 1, ratings=7), {**visit(3, "c.d", 10), "error": "newer"}], "c.d")
     assert cycle([visit(1, "a.b", 1), {**visit(4, "c.d", 5), "error": "older"}]).read("apps").isEmpty()
     store = cycle([], "a.b", "c.d")
-    assert records(store.read("app_queue"), "app_id", "status", "last_error") == [("a.b", "done", None), ("c.d", "failed", "newer")]
+    assert records(
+        store.read("app_queue"), "app_id", "status", "last_error"
+    ) == [("a.b", "done", None), ("c.d", "failed", "newer")]
     assert records(store.read("app_country_stats"), "app_id", "ratings") == [("a.b", 7)]
     assert records(store.read("top_apps"), "app_id") == [("a.b",)]
 

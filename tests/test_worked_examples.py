@@ -26,7 +26,9 @@ def query(spark, tmp_path):
     """Run a query over the given tables, with empty catalogs and one dominant brand by default."""
 
     def run(name: str, *columns: str, **tables: list[dict]) -> list[tuple]:
-        for table, content in {"archive_apps": [], "apps": [], "big_tech_names": [{"brand": "olvra"}], **tables}.items():
+        for table, content in {
+            "archive_apps": [], "apps": [], "big_tech_names": [{"brand": "olvra"}], **tables
+        }.items():
             land(tmp_path, table, content)
         found = records(QUERIES[name](spark, str(tmp_path)), *columns)
         return [tuple(round(value, 9) if isinstance(value, float) else value for value in row) for row in found]
@@ -35,19 +37,38 @@ def query(spark, tmp_path):
 
 
 def test_crawl_coverage(query):
-    terms = rows("term_id kind term", (1, "common", "a"), (2, "common", "a"), (3, "common", "b"), (4, "core", "c"), (5, "common", "d"))
+    terms = rows(
+        "term_id kind term",
+        (1, "common", "a"),
+        (2, "common", "a"),
+        (3, "common", "b"),
+        (4, "core", "c"),
+        (5, "common", "d"),
+    )
     ledger = rows(
         "task_key status app_count",
-        ("search|us||a|", "done", 7), ("search|us||c free|", "done", 0), ("search|us||b|", "failed", 3), ("search|zz||a|", "done", 9),
+        ("search|us||a|", "done", 7),
+        ("search|us||c free|", "done", 0),
+        ("search|us||b|", "failed", 3),
+        ("search|zz||a|", "done", 9),
+    )
+    found = query(
+        "crawl_coverage", crawl_terms=terms, discovery_tasks=ledger, markets=[{"country": "us", "modifiers": None}]
     )
-    found = query("crawl_coverage", crawl_terms=terms, discovery_tasks=ledger, markets=[{"country": "us", "modifiers": None}])
     assert found == [("search", "us", 4, 2, 1, 1, 7, 50.0)]
 
 
 def test_baseline_outcomes(query):
     installs = [json.dumps({"minInstalls": value}) for value in (100_000, 99_999, None)]
-    fetches = rows("fetch_id payload error", *[(n, text, None) for n, text in enumerate(installs)], (3, installs[0], ""), (4, None, None))
-    assert query("baseline_outcomes", "fetch_id", "status", "min_installs", "last_error", detail_payloads=fetches * 2) == [
+    fetches = rows(
+        "fetch_id payload error",
+        *[(n, text, None) for n, text in enumerate(installs)],
+        (3, installs[0], ""),
+        (4, None, None),
+    )
+    assert query(
+        "baseline_outcomes", "fetch_id", "status", "min_installs", "last_error", detail_payloads=fetches * 2
+    ) == [
         (0, "done", 100_000, None),
         (1, "skipped_low_installs", 99_999, None),
         (2, "skipped_low_installs", 0, None),
@@ -59,7 +80,11 @@ def test_baseline_outcomes(query):
 def test_cleaning_funnel(query):
     archive = rows(
         "min_installs score title developer",
-        (1000, 4.0, "t", "Olvrações"), (1000, 4.0, None, None), (999, 4.0, "t", "x"), (1, 4.0, "t", "x"), (5000, 0.0, "t", "x"),
+        (1000, 4.0, "t", "Olvrações"),
+        (1000, 4.0, None, None),
+        (999, 4.0, "t", "x"),
+        (1, 4.0, "t", "x"),
+        (5000, 0.0, "t", "x"),
         genre="Tools",
     )
     assert query("cleaning_funnel", archive_apps=archive) == [
@@ -106,25 +131,41 @@ def test_revenue_models(query):
     found = query("revenue_models", "genre", "app_id", "model_by_contains_ads", "model_by_ad_supported", apps=apps)
     assert "".join(row[0] for row in found) == "abcdefghizzzz"
     assert [row[2:] for row in found[-4:]] == [
-        ("Paid Premium", "Paid Premium"), ("Hybrid (Ads + IAP)", "IAP Only"), ("Purely Free", "Ad-Supported Only"), (None, None)
+        ("Paid Premium", "Paid Premium"),
+        ("Hybrid (Ads + IAP)", "IAP Only"),
+        ("Purely Free", "Ad-Supported Only"),
+        (None, None),
     ]
 
 
 def test_most_published_developers(query):
     archive = rows(
-        "developer score min_installs reviews", ("b", 4.0, 10, 1), ("b", 0.0, 30, None), ("a", None, None, None), ("a", 0.0, 5, 2), *[(None,)] * 3
+        "developer score min_installs reviews",
+        ("b", 4.0, 10, 1),
+        ("b", 0.0, 30, None),
+        ("a", None, None, None),
+        ("a", 0.0, 5, 2),
+        *[(None,)] * 3,
     )
-    assert query("most_published_developers", archive_apps=archive) == [(1, "a", 2, None, 5.0, 2), (2, "b", 2, 4.0, 20.0, 1)]
+    assert query("most_published_developers", archive_apps=archive) == [
+        (1, "a", 2, None, 5.0, 2), (2, "b", 2, 4.0, 20.0, 1)
+    ]
 
 
 def test_installs_by_age(query):
-    archive = rows("released_year min_installs", (2008, 10), (2008, 10), (2008, 40), (2024, None), (2007, 1), (2025, 1), (None, 1))
+    archive = rows(
+        "released_year min_installs", (2008, 10), (2008, 10), (2008, 40), (2024, None), (2007, 1), (2025, 1), (None, 1)
+    )
     assert query("installs_by_age", archive_apps=archive) == [(0, 1, None), (16, 3, 20.0)]
 
 
 def test_update_ages(query):
-    apps = rows("updated", *[(NEWEST - age,) for age in (0, 0, 30 * DAY - 1, 30 * DAY, 1801 * DAY)], (NEWEST * 1000,), (None,))
-    assert [row[1:] for row in query("update_ages", "app_id", "updated_year", "days_stale", "months_stale", apps=apps)] == [
+    apps = rows(
+        "updated", *[(NEWEST - age,) for age in (0, 0, 30 * DAY - 1, 30 * DAY, 1801 * DAY)], (NEWEST * 1000,), (None,)
+    )
+    assert [
+        row[1:] for row in query("update_ages", "app_id", "updated_year", "days_stale", "months_stale", apps=apps)
+    ] == [
         *[(2026, 0, 0.0)] * 2, (2026, 29, 0.966666667), (2026, 30, 1.0), (2021, 1801, 60.0), *[(None, None, None)] * 2
     ]
 
@@ -137,7 +178,16 @@ def test_update_recency(query):
 
 
 def test_promising_small_apps(query):
-    apps = rows("score ratings min_installs", (4.3, 99, 0), (4.3, 99, 0), (5.0, 50, 99_999), (4.29, 99, 0), (5.0, 49, 0), (5.0, 99, 100_000), (5.0, 99, None))
+    apps = rows(
+        "score ratings min_installs",
+        (4.3, 99, 0),
+        (4.3, 99, 0),
+        (5.0, 50, 99_999),
+        (4.29, 99, 0),
+        (5.0, 49, 0),
+        (5.0, 99, 100_000),
+        (5.0, 99, None),
+    )
     assert query("promising_small_apps", "app_id", "promise_score", apps=apps) == [
         ("app.n0", 8.6), ("app.n1", 8.6), ("app.n2", round(5 * math.log10(51), 9))
     ]
@@ -188,27 +238,59 @@ def test_direct_clone_research(query):
 
 
 def test_app_genre_standing(query):
-    apps = rows("genre score min_installs", ("A", 0.0, 10), ("A", 3.0, 10), ("A", 5.0, 50), ("A", None, 0), ("B", 1.0, None), (None, 1.0, 1))
-    assert [row[1:] for row in query("app_genre_standing", "app_id", "score_percentile", "installs_percentile", apps=apps)] == [
+    apps = rows(
+        "genre score min_installs",
+        ("A", 0.0, 10),
+        ("A", 3.0, 10),
+        ("A", 5.0, 50),
+        ("A", None, 0),
+        ("B", 1.0, None),
+        (None, 1.0, 1),
+    )
+    assert [
+        row[1:] for row in query("app_genre_standing", "app_id", "score_percentile", "installs_percentile", apps=apps)
+    ] == [
         (None, 50.0), (25.0, 50.0), (75.0, 87.5), (None, 12.5), (50.0, None)
     ]
 
 
 def test_market_price_spread(query):
     friday, sunday, monday = (date(2026, 4, day) for day in (10, 12, 13))
-    stats = rows("id country price", (1, "us", 2.0), (2, "jp", 9.0), (3, "jp", 600.0), (4, "de", 1.0), (5, "br", 5.0), (6, "br", 0.0), app_id="a.b", free=False, scrape_date=sunday)
+    stats = rows(
+        "id country price",
+        (1, "us", 2.0),
+        (2, "jp", 9.0),
+        (3, "jp", 600.0),
+        (4, "de", 1.0),
+        (5, "br", 5.0),
+        (6, "br", 0.0),
+        app_id="a.b",
+        free=False,
+        scrape_date=sunday,
+    )
     rates = rows(
         "rate_id country rate_date units_per_usd",
-        (1, "us", sunday, 1.0), (2, "jp", friday, 150.0), (3, "jp", sunday, 0.0), (4, "de", monday, 0.9), (5, "jp", friday, 100.0),
+        (1, "us", sunday, 1.0),
+        (2, "jp", friday, 150.0),
+        (3, "jp", sunday, 0.0),
+        (4, "de", monday, 0.9),
+        (5, "jp", friday, 100.0),
     )
     shown = ("country", "rate_date", "usd_price", "market_count", "median_usd", "spread_ratio", "us_ratio")
     assert query("market_price_spread", *shown, app_country_stats=stats, exchange_rates=rates) == [
-        ("de", None, None, 2, 4.0, 3.0, None), ("jp", friday, 6.0, 2, 4.0, 3.0, 3.0), ("us", sunday, 2.0, 2, 4.0, 3.0, 1.0)
+        ("de", None, None, 2, 4.0, 3.0, None),
+        ("jp", friday, 6.0, 2, 4.0, 3.0, 3.0),
+        ("us", sunday, 2.0, 2, 4.0, 3.0, 1.0),
     ]
 
 
 def test_dates_in_either_format(spark, query, tmp_path):
-    readable = {"2023-12-02": ("iso", 1.0), "Dec 2, 2023": ("month_name", 1.0), "Feb 29, 0004": ("month_name", 60.0), "2024-03-01": ("iso", 0.0)}
+    readable = {
+        "2023-12-02": ("iso", 1.0),
+        "Dec 2, 2023": ("month_name", 1.0),
+        "Feb 29, 0004": ("month_name", 60.0),
+        "2024-03-01": ("iso", 0.0),
+    }
     unreadable = ["dec 2, 2023", "Feb 29, 2023", "Dec 2, 2023 ", "Jan 1, 0000", "Dec 002, 2023", "2023-12-2"]
     expected = readable | dict.fromkeys(unreadable, ("unreadable", None)) | dict.fromkeys(["", None], ("missing", None))
     archive = rows("date_updated", *zip(expected), title="t", genre="Tools", score=4.0, min_installs=500_000)
@@ -225,7 +307,9 @@ def test_the_storefront_study_takes_a_narrow_csv_snapshot(spark, tmp_path):
     (tmp_path / "app_country_stats.csv").write_text("score,country,app_id,id,scrape_date\n" + "".join(lines))
     store = exploration.run_storefront_study(spark, tmp_path, tmp_path / "out", csv=True)
     gaps = [("de", 0.0), ("jp", -1.5), ("us", 1.5)]
-    assert records(store.read("app_gaps"), "country", "gap") == records(store.read("genre_gaps"), "country", "avg_gap") == gaps
+    assert records(store.read("app_gaps"), "country", "gap") == records(
+        store.read("genre_gaps"), "country", "avg_gap"
+    ) == gaps
 
 
 @pytest.mark.parametrize("long_list", [0, 8])
