@@ -2,7 +2,7 @@
 
 One logistic model reads a document's content and another its page metadata. Both start from the labelled documents.
 In each round both score every other document, and a sample of those that one is sure about becomes training data for
-the other. Each is then calibrated on labels it was not fitted to, and their evidence is added.
+the other. Each is then calibrated on labels it was not fitted to, and a weighted sum of the two decides.
 """
 
 from typing import NamedTuple
@@ -35,13 +35,13 @@ class CoTraining(NamedTuple):
 
 
 class QualityModel(NamedTuple):
-    """Each view's weights for calibrated log odds, intercept last, and the log odds of the labels alone.
+    """Each view's weights for calibrated log odds, and the ``blend`` that combines those; intercepts last.
 
     ``pseudo_labels`` says how many documents each view was taught by the other.
     """
 
     weights: dict[str, np.ndarray]
-    prior: float
+    blend: np.ndarray
     pseudo_labels: dict[str, int]
 
 
@@ -72,8 +72,17 @@ def _fit_logistic(features: np.ndarray, targets: np.ndarray, ridge: float) -> np
     return weights
 
 
-def _fit_view(view: str, labelled: list[Row], taught: list[Row], ridge: float) -> np.ndarray:
-    """Fit one view and rescale it by Platt's method on the out-of-fold margins of the true labels."""
+def _calibrate(margins: np.ndarray, known: np.ndarray, ridge: float) -> np.ndarray:
+    """Platt's method over columns of margins. One that would count against its own verdict gets no weight."""
+    good, bad = known.sum(), len(known) - known.sum()
+    softened = np.where(known, (good + 1) / (good + 2), 1 / (bad + 2))
+    while ((weights := _fit_logistic(margins, softened, ridge))[:-1] < 0).any():
+        margins = margins * (weights[:-1] >= 0)
+    return weights
+
+
+def _fit_view(view: str, labelled: list[Row], taught: list[Row], ridge: float) -> tuple[np.ndarray, np.ndarray]:
+    """One view's calibrated weights, and its log odds for each labelled document from a fit that did not see it."""
     rows = labelled + taught
     features, targets = as_matrix(pa.array([row[view] for row in rows])), np.array([row.good for row in rows], float)
     known = targets[: len(labelled)]
@@ -81,13 +90,10 @@ def _fit_view(view: str, labelled: list[Row], taught: list[Row], ridge: float) -
     fold = np.append(np.argsort(np.argsort(known, kind="stable")) % _FOLDS, np.full(len(taught), -1))
     fits = [_fit_logistic(features[fold != held], targets[fold != held], ridge) for held in range(_FOLDS)]
     unseen = np.choose(fold[: len(known)], [_margins(features[: len(known)], fit) for fit in fits])
-    good, bad = known.sum(), len(known) - known.sum()
-    scale, shift = _fit_logistic(unseen[:, None], np.where(known, (good + 1) / (good + 2), 1 / (bad + 2)), ridge)
-    if scale <= 0:
-        scale, shift = 0.0, np.log(good / bad)
+    scale, shift = _calibrate(unseen[:, None], known, ridge)
     weights = np.mean(fits, axis=0) * scale
     weights[-1] += shift
-    return weights
+    return weights, unseen * scale + shift
 
 
 def _with_log_odds(features: DataFrame, weights: dict[str, np.ndarray]) -> DataFrame:
@@ -127,42 +133,39 @@ def co_train(features: DataFrame, labels: DataFrame, settings: CoTraining = CoTr
     votes = labels.groupBy("doc_id").agg((F.avg(F.col("quality").cast("double")) >= 0.5).alias("good")).dropna()
     eligible = features.select("doc_id", *ROW_KEY).distinct().join(votes, "doc_id").select(*ROW_KEY, "good")
     drawn = bounded_sample(eligible, settings.max_labelled, uniform("version", F.lit(settings.seed)))
-    good = sum(row.good for row in drawn)
-    if good in (0, len(drawn)):
+    if len({row.good for row in drawn}) < 2:
         return None
     chosen = F.broadcast(features.sparkSession.createDataFrame(pa.Table.from_pylist([row.asDict() for row in drawn])))
     labelled = sorted(features.join(chosen, ROW_KEY).dropDuplicates(ROW_KEY).collect(), key=lambda row: row.version)
     pool = features.join(chosen, ROW_KEY, "left_anti")
 
     taught: dict[str, dict[int, Row]] = {view: {} for view in _VIEWS}
-
-    def fit() -> dict[str, np.ndarray]:
-        return {view: _fit_view(view, labelled, list(taught[view].values()), settings.ridge) for view in _VIEWS}
-
-    weights = fit()
-    for number in range(settings.rounds):
-        offered = _pseudo_labels(pool, weights, settings.confidence)
-        draw = uniform("version", "pupil", F.lit(settings.seed), F.lit(number))
-        quota = min(settings.max_exchanged, len(labelled) // 2)
-        for row in bounded_sample(offered, quota, draw, F.concat("pupil", F.col("good").cast("string"))):
-            taught[row.pupil][row.version] = row
-        weights = fit()
-    prior = float(np.log(good / (len(drawn) - good)))
-    return QualityModel(weights, prior, {view: len(taught[view]) for view in _VIEWS})
+    for number in range(settings.rounds + 1):
+        fits, unseen = zip(*(_fit_view(view, labelled, list(taught[view].values()), settings.ridge) for view in _VIEWS))
+        weights = dict(zip(_VIEWS, fits))
+        if number < settings.rounds:
+            offered = _pseudo_labels(pool, weights, settings.confidence)
+            draw = uniform("version", "pupil", F.lit(settings.seed), F.lit(number))
+            quota = min(settings.max_exchanged, len(labelled) // 2)
+            for row in bounded_sample(offered, quota, draw, F.concat("pupil", F.col("good").cast("string"))):
+                taught[row.pupil][row.version] = row
+    # The views partly see the same flaws, so their log odds cannot simply be added.
+    blend = _calibrate(np.column_stack(unseen), np.array([row.good for row in labelled]), settings.ridge)
+    return QualityModel(weights, blend, {view: len(taught[view]) for view in _VIEWS})
 
 
 def apply_model(features: DataFrame, model: QualityModel | None, threshold: float = 0.5) -> DataFrame:
     """Replace the views by probabilities of being good: ``score``, ``content_score`` and ``metadata_score``.
 
-    ``keep`` says whether the score reaches the threshold. The views are taken as independent given the class, so
-    their log odds add and the prior counts once. Without a model all three probabilities are 0.5.
+    ``keep`` says whether the score reaches the threshold. Without a model all three probabilities are 0.5.
     """
     if model is None:
-        scored, prior = features.withColumn("odds", F.struct(*[F.lit(0.0).alias(view) for view in _VIEWS])), 0.0
+        scored, blend = features.withColumn("odds", F.struct(*[F.lit(0.0).alias(view) for view in _VIEWS])), [0.0] * 3
     else:
-        scored, prior = _with_log_odds(features, model.weights), model.prior
+        scored, blend = _with_log_odds(features, model.weights), model.blend.tolist()
     content, metadata = F.col("odds.content"), F.col("odds.metadata")
-    odds = {"score": content + metadata - prior, "content_score": content, "metadata_score": metadata}
+    combined = content * blend[0] + metadata * blend[1] + blend[2]
+    odds = {"score": combined, "content_score": content, "metadata_score": metadata}
     scored = scored.withColumns({name: (1 + F.tanh(value / 2)) / 2 for name, value in odds.items()})
     return scored.drop("odds", *_VIEWS).withColumn("keep", F.col("score") >= threshold)
 

@@ -45,6 +45,14 @@ def test_the_content_view_teaches_the_metadata_view_about_unlabelled_sources(spa
     assert alone < 0.9 and taught > 0.99
 
 
+def test_views_are_blended_by_what_each_adds():
+    dice = np.random.default_rng(0)
+    good = dice.random(5000) < 0.5
+    first, second = 2 * dice.normal(np.where(good, 1, -1), size=(2, len(good)))
+    for views, expected in [([first, second], [1, 1]), ([first, first], [0.5, 0.5]), ([first, -second], [1, 0])]:
+        assert quality._calibrate(np.column_stack(views), good, 0.3) == pytest.approx([*expected, 0], abs=0.1)
+
+
 def test_odd_rows_and_labels_are_scored_and_rejected_rows_go(spark):
     dice = random.Random(2)
     rows = [(n, prose(dice, 60) + "." if n % 3 else "$$$ BUY !!! " * 30, "en", "web") for n in range(90)] + odd_rows()
