@@ -87,12 +87,18 @@ def app_age(as_of_year: int = ARCHIVE_DATE.year) -> Column:
     return (as_of_year - F.col("released_year")).alias("app_age")
 
 
-def with_update_age(catalog: DataFrame, as_of: date | None = None) -> DataFrame:
+def newest_update(catalog: DataFrame) -> Column:
+    """The time of the latest update in a catalog."""
+    return catalog.agg(F.max("updated_at")).scalar()
+
+
+def with_update_age(catalog: DataFrame, as_of: date | Column | None = None) -> DataFrame:
     """Add ``updated_year``, whole ``days_stale`` and ``months_stale`` (30-day months, from 0 to 60).
 
-    Ages run up to ``as_of``, by default the newest update in the catalog. Undated rows get nulls.
+    Ages run up to ``as_of``, a day or an instant, by default the newest update. Undated rows get nulls.
     """
-    newest = utc_midnight(F.lit(as_of)) if as_of else catalog.agg(F.max("updated_at")).scalar()
+    as_of = newest_update(catalog) if as_of is None else as_of
+    newest = utc_midnight(F.lit(as_of)) if isinstance(as_of, date) else as_of
     return catalog.withColumn("days_stale", elapsed_days("updated_at", newest)).withColumns(
         {
             "months_stale": clip(F.col("days_stale") / 30, 0.0, MAX_MONTHS_STALE),

@@ -5,7 +5,7 @@ in those columns can be one row with a ``weight``. An analysis that aggregates t
 result for such a *condensed* catalog as for the whole one.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,16 +18,15 @@ WEIGHT = "weight"
 BUSINESS_MODEL = ("free", "contains_ads", "ad_supported", "in_app_purchases")
 
 
-def condense(catalog: DataFrame, **views: Sequence[str]) -> dict[str, DataFrame]:
+def condense(catalog: DataFrame, views: Mapping[str, Sequence[str]], **carried: Column) -> dict[str, DataFrame]:
     """Several condensed catalogs from one scan, each with the listed columns and ``snapshot``.
 
-    A row also has the mean ``score`` and ``price`` of its apps and the sum of their ``histogram`` votes. Rated,
-    unrated and unscored apps never share a row, nor do those with and without a price. A view that lists ``score``
-    has a row for each exact score instead.
+    A row also has the mean ``score`` and ``price`` of its apps, and any ``carried`` aggregates. Rated, unrated and
+    unscored apps never share a row, nor do those with and without a price. A view that lists ``score`` has a row for
+    each exact score instead.
     """
     marks = {"is_rated": F.col("score") > 0, "has_price": F.col("price").isNotNull()}
-    votes = F.array(*[F.sum(F.get("histogram", star)) for star in range(5)])
-    figures = {WEIGHT: F.count("*"), "mean_score": F.avg("own_score"), "price": F.avg("price"), "histogram": votes}
+    figures = {WEIGHT: F.count("*"), "mean_score": F.avg("own_score"), "price": F.avg("price"), **carried}
     groupings = {name: ["snapshot", *marks, *columns] for name, columns in views.items()}
     cells = tallies(catalog.withColumns({**marks, "own_score": F.col("score")}), groupings, figures)
     return {

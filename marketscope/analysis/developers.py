@@ -92,21 +92,21 @@ def top_developers(accounts: DataFrame, k: int = 15) -> DataFrame:
     return top_k(accounts.drop("snapshot"), largest_first("total_installs", "developer_id"), k, by=["scope"])
 
 
-def publisher_landscape(flagged: DataFrame) -> DataFrame:
-    """Accounts with a score and any installs, as giants, multi-app independents or solo independents."""
-    segment = F.when(F.max("is_big_tech"), "giant").when(F.count("*") > 1, "multi_app_indie").otherwise("solo_indie")
-    return (
-        flagged.where(F.col("developer_id").isNotNull())
-        .groupBy("developer_id")
-        .agg(
-            F.min("developer").alias("developer"),
-            F.count("*").alias("app_count"),
-            F.sum("min_installs").alias("total_installs"),
-            F.avg("score").alias("avg_score"),
-            segment.alias("segment"),
-        )
-        .where("avg_score IS NOT NULL AND total_installs > 0")
+def publisher_landscape(accounts: DataFrame) -> DataFrame:
+    """The live ``portfolios`` with a score and any installs, as giants, multi-app independents or solo independents.
+
+    A giant is an account that has any app which is not independent.
+    """
+    everything = F.max(
+        F.when(F.col("scope") == "all", F.struct("developer", "app_count", "total_installs", "avg_score"))
+    )
+    merged = accounts.groupBy("snapshot", "developer_id").agg(
+        everything.alias("everything"), total(F.when(F.col("scope") == "indie", F.col("app_count"))).alias("indie_apps")
     )
+    apps = F.col("everything.app_count")
+    segment = F.when(apps > F.col("indie_apps"), "giant").when(apps > 1, "multi_app_indie").otherwise("solo_indie")
+    landscape = merged.select("developer_id", "everything.*", segment.alias("segment"))
+    return landscape.where("avg_score IS NOT NULL AND total_installs > 0")
 
 
 def by_name(catalog: DataFrame, rated_only: bool = True) -> DataFrame:

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketscope.analysis.catalog import with_genre
+from marketscope.analysis.condensed import WEIGHT
 from marketscope.analysis.installs import install_profile
 from marketscope.analysis.market import largest_genres
 from marketscope.functions.numeric import across, log_count, or_zero, share_of_total, total, without_nan
@@ -50,9 +51,12 @@ def country_summary(country_stats: DataFrame, markets: DataFrame) -> DataFrame:
     )
 
 
-def regional_demand(country_stats: DataFrame, catalog: DataFrame, genres: int = 15) -> DataFrame:
-    """Median installs in every market for each of the largest genres. Cells without data hold 0."""
-    shown = largest_genres(catalog, genres).select("genre", F.col("genre").alias("shown"))
+def regional_demand(country_stats: DataFrame, catalog: DataFrame, by_genre: DataFrame, genres: int = 15) -> DataFrame:
+    """Median installs in every market for each of the largest genres. Cells without data hold 0.
+
+    ``by_genre`` is the catalog again, or a condensed form of it that is enough to find the largest genres.
+    """
+    shown = largest_genres(by_genre, genres).select("genre", F.col("genre").alias("shown"))
     # The other genres stay in, under a null name, because they still tell which markets exist.
     apps = with_genre(catalog).join(F.broadcast(shown), "genre", "left").select("app_id", "shown")
     rows = country_stats.where(F.col("min_installs").isNotNull()).join(apps, "app_id")
@@ -73,14 +77,15 @@ def regional_demand(country_stats: DataFrame, catalog: DataFrame, genres: int =
     )
 
 
-def discovery_lift(signals: DataFrame, catalog: DataFrame) -> DataFrame:
-    """A genre's share of a market's signals over its share of all signals. Above 1 it is over-represented there."""
-    # Counting first leaves even the most famous app with one row per market.
-    seen = signals.where(F.col("country").isNotNull()).groupBy("app_id", "country").count()
+def discovery_lift(seen: DataFrame) -> DataFrame:
+    """A genre's share of a market's signals over its share of all signals, from the apps ``surfaced`` by country.
+
+    Above 1 the genre is over-represented there.
+    """
     cells = (
-        seen.join(with_genre(catalog).select("app_id", "genre"), "app_id")
+        seen.dropna(subset=["country", "genre"])
         .groupBy("country", "genre")
-        .agg(F.sum("count").alias("signal_count"))
+        .agg(F.sum(WEIGHT).alias("signal_count"))
         .withColumn("all_signals", F.sum("signal_count").over(across()))
     )
     shares = {

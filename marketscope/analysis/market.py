@@ -29,7 +29,7 @@ def headline(catalog: DataFrame, snapshots: Sequence[str] = SNAPSHOTS) -> DataFr
     """One row per snapshot: its size, business models, ratings, installs and release years."""
     # Counted apart, the developers' shuffle carries their ids alone and not every partial sum.
     accounts = catalog.select("snapshot", "developer_id").distinct()
-    return headline_from(condense(catalog, **HEADLINE_VIEWS), accounts, snapshots)
+    return headline_from(condense(catalog, HEADLINE_VIEWS), accounts, snapshots)
 
 
 def headline_from(views: Mapping[str, DataFrame], accounts: DataFrame, snapshots: Sequence[str]) -> DataFrame:
@@ -111,7 +111,8 @@ def opportunity_matrix(stats: DataFrame, archive_min_apps: int = 3000, live_genr
 
 def largest_genres(catalog: DataFrame, k: int) -> DataFrame:
     """The ``k`` genres with most rows, ties by name."""
-    return frequency(catalog, "genre", k).withColumnRenamed("row_count", "app_count")
+    sizes = with_genre(catalog).groupBy("genre").agg(Weighted(catalog).count().alias("app_count"))
+    return sizes.orderBy(largest_first("app_count", "genre")).limit(k)
 
 
 def in_largest_genres(catalog: DataFrame, k: int) -> DataFrame:

@@ -37,22 +37,26 @@ def revenue_model(ads_flag: str = "contains_ads", names: Sequence[str] = LIVE_MO
     return F.when(F.col("free"), when_free).when(~F.col("free"), paid)
 
 
+def _models_by_flag() -> list[Column]:
+    return [revenue_model(flag).alias(f"model_by_{flag}") for flag in AD_FLAGS]
+
+
 def label_models(catalog: DataFrame) -> DataFrame:
     """Each app's ``revenue_model`` as ``model_by_<flag>``, for both ad flags."""
-    return catalog.select("app_id", "genre", *[revenue_model(flag).alias(f"model_by_{flag}") for flag in AD_FLAGS])
+    return catalog.select("app_id", "genre", *_models_by_flag())
 
 
 def monetization_mix(catalog: DataFrame, genres: int = 10) -> DataFrame:
     """Percent of each revenue model within the largest genres and overall, once for each ad flag."""
     counts = ", ".join(
-        f"struct('{flag}' AS ads_flag, '{model}' AS model, count_if(model_by_{flag} = '{model}') AS app_count)"
+        f"struct('{flag}' AS ads_flag, '{model}' AS model, sum(if(model_by_{flag} = '{model}', apps, 0)) AS app_count)"
         for flag in AD_FLAGS
         for model in LIVE_MODELS
     )
     cells = (
-        label_models(catalog)
+        catalog.select("genre", Weighted(catalog).weight.alias("apps"), *_models_by_flag())
         .groupBy("genre")
-        .agg(F.count("genre").alias("size"), F.expr(f"array({counts}) AS cells"))
+        .agg(F.expr("sum(if(genre IS NULL, 0, apps)) AS size"), F.expr(f"array({counts}) AS cells"))
         .withColumn("size_rank", place(largest_first("size", "genre")))
         .select("genre", "size_rank", F.inline("cells"))
     )

@@ -233,7 +233,7 @@ def top_developers(spark: SparkSession, data_dir: str) -> DataFrame:
 def publisher_landscape(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live accounts by reach and rating, as giants, independent studios and one-app independents."""
     data = MarketData(spark, data_dir)
-    return developers.publisher_landscape(data.flagged(data.live))
+    return developers.publisher_landscape(developers.portfolios(data.flagged(data.live)))
 
 
 def publisher_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -308,13 +308,13 @@ def freshness_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
 def regional_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """A heat map of typical installs by market for the fifteen largest live genres."""
     data = MarketData(spark, data_dir)
-    return geography.regional_demand(data.country_stats, data.live)
+    return geography.regional_demand(data.country_stats, data.live, by_genre=data.live)
 
 
 def country_discovery_lift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The genres that each market's charts and searches favour more than the others do."""
     data = MarketData(spark, data_dir)
-    return geography.discovery_lift(data.signals, data.live)
+    return geography.discovery_lift(visibility.surfaced(data.signals, data.live, "country"))
 
 
 def market_price_spread(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -348,7 +348,7 @@ def keyword_competition(spark: SparkSession, data_dir: str) -> DataFrame:
 def keyword_landscape(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keywords scored by the demand and quality of the apps they surface, less their crowding."""
     data = MarketData(spark, data_dir)
-    return visibility.keyword_landscape(data.signals, data.live)
+    return visibility.keyword_landscape(visibility.surfaced(data.signals, data.live, "keyword"))
 
 
 # Statistics
@@ -433,7 +433,7 @@ def promising_small_apps(spark: SparkSession, data_dir: str) -> DataFrame:
 def master_opportunity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Small, well liked live apps, ranked by every sign that their idea could grow."""
     data = MarketData(spark, data_dir)
-    return opportunity.master_opportunity(data.live, data.signals)
+    return opportunity.master_opportunity(data.live, data.live, data.signals)
 
 
 def underserved_genres(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,16 +1,16 @@
 """Time: releases per year, installs by age, and how recently apps were updated."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketscope.analysis.catalog import ARCHIVE_DATE, app_age, with_update_age
 from marketscope.analysis.condensed import Weighted
 from marketscope.analysis.installs import install_profile
 from marketscope.functions.labels import Buckets
-from marketscope.functions.numeric import across, or_zero, positive, share_of_total
-from marketscope.operators.distributions import bucket_counts
+from marketscope.functions.numeric import across, positive, share_of_total, total
+from marketscope.operators.distributions import bucket_counts, tallies
 from marketscope.operators.joins import fill_grid
-from marketscope.operators.order_stats import quantiles
+from marketscope.operators.order_stats import run_quantile, sorted_runs
 from marketscope.operators.ranking import largest_first, place
 
 # Days since the last update. The newest apps, at age 0, fall outside the recency buckets but inside the tiers.
@@ -82,21 +82,28 @@ def update_recency(catalog: DataFrame, buckets: Buckets = RECENCY_BUCKETS) -> Da
     return shares.withColumns({name: F.sum(F.when(end, F.col("pct"))).over(across()) for name, end in ends.items()})
 
 
-def freshness_tiers(catalog: DataFrame, signals: DataFrame, tiers: Buckets = FRESHNESS_TIERS) -> DataFrame:
-    """Ratings, installs and discovery presence of apps by time since their last update."""
-    apps = with_update_age(catalog).withColumn("bucket_order", tiers.order_of("days_stale"))
-    presence = signals.groupBy("app_id").agg(F.count("*").alias("signals"))
-    means = (
-        apps.join(presence, "app_id", "left")
-        .groupBy("bucket_order")
-        .agg(
-            F.count("*").alias("app_count"),
-            F.avg(positive("score")).alias("avg_score"),
-            F.avg(or_zero("signals")).alias("avg_signals"),
-        )
+def freshness_tiers(
+    catalog: DataFrame, signals: DataFrame, as_of: Column | None = None, tiers: Buckets = FRESHNESS_TIERS
+) -> DataFrame:
+    """Ratings, installs and discovery presence of apps by time since their last update; see ``with_update_age``."""
+    aged = with_update_age(catalog, as_of).withColumn("bucket_order", tiers.order_of("days_stale"))
+    apps = aged.join(signals.groupBy("app_id").agg(F.count("*").alias("signals")), "app_id", "left")
+    measures = {"median_ratings": "ratings", "median_installs": "min_installs"}
+    sums = {
+        "run_rows": F.count("*"),
+        "stars": F.sum(positive("score")),
+        "rated": F.count(positive("score")),
+        "signals": total("signals"),
+    }
+    counts = tallies(apps, {name: ["bucket_order", column] for name, column in measures.items()}, sums)
+    figures = counts["median_installs"].groupBy("bucket_order").agg(
+        F.sum("run_rows").alias("app_count"),
+        F.expr("try_divide(sum(stars), sum(rated)) AS avg_score"),
+        F.expr("sum(signals) / sum(run_rows) AS avg_signals"),
     )
-    wanted = {"median_ratings": ("ratings", 0.5), "median_installs": ("min_installs", 0.5)}
-    figures = means.join(quantiles(apps, ["bucket_order"], wanted), "bucket_order", "left")
+    for name, column in measures.items():
+        runs = sorted_runs(counts[name].withColumnRenamed(column, "value").dropna(subset="value"), ["bucket_order"])
+        figures = figures.join(runs.groupBy("bucket_order").agg(run_quantile(0.5).alias(name)), "bucket_order", "left")
     return fill_grid(figures, tiers.rows(), ["bucket_order"], ["app_count"]).selectExpr(
-        "bucket_order AS tier_order", "bucket AS tier", "app_count", "avg_score", *wanted, "avg_signals"
+        "bucket_order AS tier_order", "bucket AS tier", "app_count", "avg_score", *measures, "avg_signals"
     )

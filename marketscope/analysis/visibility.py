@@ -31,15 +31,23 @@ def keyword_competition(signals: DataFrame, k: int = 25, quiet: int = 5) -> Data
     return crowded.withColumn("is_quiet", place(["app_count", "keyword"]) <= quiet)
 
 
-def keyword_landscape(signals: DataFrame, catalog: DataFrame, min_signals: int = 5, k: int = 20) -> DataFrame:
-    """Demand, quality and crowding of the saved apps behind each keyword. An app seen twice weighs twice.
+def surfaced(signals: DataFrame, catalog: DataFrame, *by: str) -> DataFrame:
+    """The saved apps behind each value of each of the ``by`` columns, with their signals there as ``weight``.
+
+    A row has one of those columns set and the others null. Counting comes first, which leaves even the most famous
+    app with one row per market.
+    """
+    seen = signals.groupingSets([["app_id", column] for column in by], "app_id", *by).agg(F.count("*").alias(WEIGHT))
+    return seen.dropna("all", subset=by).join(catalog.select("app_id", "genre", "min_installs", "score"), "app_id")
+
+
+def keyword_landscape(seen: DataFrame, min_signals: int = 5, k: int = 20) -> DataFrame:
+    """Demand, quality and crowding of the apps ``surfaced`` by each keyword. An app seen twice weighs twice.
 
     ``quality_score`` averages the three on a 0..1 scale. A keyword scores 0.5 with a median of about 100,000
     installs, four stars and 50 signals.
     """
-    seen = signals.where(F.col("keyword").isNotNull()).groupBy("app_id", "keyword").agg(F.count("*").alias(WEIGHT))
-    matched = seen.join(catalog.select("app_id", "min_installs", "score"), "app_id")
-    profile = install_profile(matched, ["keyword"], {"avg_score": F.col("score")})
+    profile = install_profile(seen.dropna(subset="keyword"), ["keyword"], {"avg_score": F.col("score")})
     keywords = checkpoint(
         profile.where(F.col("app_count") >= min_signals).selectExpr(
             "keyword", "app_count AS signal_count", "median_installs", "avg_score"

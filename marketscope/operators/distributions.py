@@ -28,7 +28,7 @@ def tallies(
 
     def part(grouping: Sequence[str]) -> DataFrame:
         left_out = sum(1 << bit for bit, key in enumerate(reversed(keys)) if key not in grouping)
-        return cube.where(F.col("_grouping") == left_out).select(*grouping, *figures).toDF(*grouping, *figures)
+        return cube.where(F.col("_grouping") == left_out).select(*grouping, *figures)
 
     return {name: part(grouping) for name, grouping in groupings.items()}
 
@@ -104,24 +104,27 @@ def _density_at(position: str) -> Column:
     return F.when(density < _SMALLEST_DENSITY, 0.0).otherwise(density).alias("density")
 
 
-def density_curves(counts: DataFrame, series: str, bins: Mapping[str, int], points: int = 200) -> DataFrame:
-    """Kernel densities of ``value_counts`` at even steps over each series' range, with Scott's bandwidth.
-
-    ``curve_count`` is the height over a ``histogram`` with the given bins. A constant series has no curve.
-    """
-    counts = counts.where(F.col(series).isin(list(bins)))
-    ranges = counts.groupBy(series).agg(
+def _kernels(counts: DataFrame, key: str) -> DataFrame:
+    """Per group with two distinct values or more: ``value_count``, ``low``, ``width`` and Scott's ``bandwidth``."""
+    ranges = counts.groupBy(key).agg(
         F.sum("run_rows").alias("value_count"),
         F.min("value").alias("low"),
         (F.max("value") - F.min("value")).alias("width"),
         run_mean().alias("mean"),
     )
     scott = "sqrt(sum(run_rows * pow(value - mean, 2)) / (value_count - 1)) * pow(value_count, -0.2) AS bandwidth"
-    # Both broadcasts have at most one row per entry of ``bins``.
-    shapes = counts.join(F.broadcast(ranges.where("width > 0")), series).groupBy(ranges.columns).agg(F.expr(scott))
+    return lookup(counts, ranges.where("width > 0"), [key]).groupBy(ranges.columns).agg(F.expr(scott))
+
+
+def density_curves(counts: DataFrame, series: str, bins: Mapping[str, int], points: int = 200) -> DataFrame:
+    """Gaussian kernel densities of ``value_counts`` at even steps over each series' range.
+
+    ``curve_count`` is the height over a ``histogram`` with the given bins. A constant series has no curve.
+    """
+    counts = counts.where(F.col(series).isin(list(bins)))
     bin_width = F.col("width") / F.map_from_arrays(F.lit(list(bins)), F.lit(list(bins.values())))[F.col(series)]
     return (
-        counts.join(F.broadcast(shapes), series)
+        counts.join(F.broadcast(_kernels(counts, series)), series)  # At most one row per entry of ``bins``.
         .withColumn("point", F.explode(F.sequence(F.lit(0), F.lit(points - 1))))
         .withColumn("x", F.expr(f"low + point * width / {points - 1}"))
         .groupBy(series, "point", "x", "value_count", "bandwidth", "width")
@@ -131,29 +134,14 @@ def density_curves(counts: DataFrame, series: str, bins: Mapping[str, int], poin
     )
 
 
-def kernel_density(df: DataFrame, key: str, value: str, grid: Sequence[float], groups: int) -> DataFrame:
-    """Gaussian kernel density at each grid ``point`` for the ``groups`` largest groups, with Scott's bandwidth.
+def kernel_density(counts: DataFrame, key: str, grid: Sequence[float]) -> DataFrame:
+    """Gaussian kernel density of each group of ``value_counts`` at each ``point`` of a fixed grid.
 
     The kernel is evaluated once per distinct value. A group without two distinct values has no curve.
     """
-    rows = df.where(F.col(key).isNotNull())
-    largest = (
-        rows.groupBy(key)
-        .agg(
-            F.count("*").alias("rows"),
-            F.count(value).alias("value_count"),
-            (F.stddev_samp(value) * F.pow(F.count(value), -0.2)).alias("bandwidth"),
-            (F.min(value) < F.max(value)).alias("varies"),
-        )
-        .orderBy(largest_first("rows", key))
-        .limit(groups)
-        .where("varies")
-    )
     positions = ", ".join(f"{float(position)}D" for position in grid)
     return (
-        rows.groupBy(key, F.col(value).alias("value"))
-        .agg(F.count("*").alias("run_rows"))
-        .join(F.broadcast(largest), key)  # At most ``groups`` rows.
+        lookup(counts, _kernels(counts, key), [key])
         .selectExpr("*", f"posexplode(array({positions})) AS (point, position)")
         .groupBy(key, "point", "position", "value_count", "bandwidth")
         .agg(_density_at("position"))

@@ -1,8 +1,6 @@
 """Broad studies of one catalog each. A rerun keeps the tables that are complete, unless the inputs have changed."""
 
-from collections.abc import Callable
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from marketscope.analysis import (
@@ -19,14 +17,28 @@ from marketscope.analysis import (
     timeline,
     visibility,
 )
+from marketscope.analysis.catalog import newest_update
 from marketscope.analysis.condensed import BUSINESS_MODEL, condense
 from marketscope.analysis.inputs import MarketData
 from marketscope.operators import profiling
 from marketscope.operators.joins import stack
-from marketscope.sources.scratch import checkpoint, once, shared, staging
+from marketscope.sources.scratch import checkpoint, once, shared
 from marketscope.sources.snapshot_csv import SNAPSHOT_TABLES, CsvStore
 from marketscope.sources.store import Derived, Store
 
+# The condensed catalogs that each study takes its summaries from.
+_ARCHIVE_VIEWS = {
+    "genres": ["genre", "min_installs", "free", "in_app_purchases"],
+    "years": ["released_year", "min_installs", *BUSINESS_MODEL],
+    "screenshots": ["screenshot_count", "min_installs"],
+    "prices": ["marked_paid", "paid_price", "min_installs"],
+}
+_LIVE_VIEWS = {
+    "genres": ["genre", "min_installs", "is_indie", *BUSINESS_MODEL],
+    "audiences": ["content_rating", "genre", "min_installs"],
+    "scores": ["genre", "score"],
+}
+
 
 def run_archive_study(spark: SparkSession, input_dir: str, output_dir: str, *, refresh: bool = False) -> Store:
     """Study the archive: data quality, distributions, monetization, correlations, outliers, developers, genres."""
@@ -35,15 +47,9 @@ def run_archive_study(spark: SparkSession, input_dir: str, output_dir: str, *, r
     # Eight scans in all: these three, and one each for the tables that need single rows.
     names = shared(lambda: developers.by_name(archive))
     counts = once(lambda: statistics.distributions(archive, "metrics", "boxes", "success"))
-    views = once(
-        lambda: condense(
-            archive.withColumn("paid_price", F.when(F.col("marked_paid"), F.col("price"))),
-            genres=["genre", "min_installs", "free", "in_app_purchases"],
-            years=["released_year", "min_installs", *BUSINESS_MODEL],
-            screenshots=["screenshot_count", "min_installs"],
-            prices=["marked_paid", "paid_price", "min_installs"],
-        )
-    )
+    priced = archive.withColumn("paid_price", F.when(F.col("marked_paid"), F.col("price")))
+    votes = F.array(*[F.sum(F.get("histogram", star)) for star in range(5)])
+    views = once(lambda: condense(priced, _ARCHIVE_VIEWS, histogram=votes))
     tables = {
         "missing_values": lambda: profiling.missing_values(delivered),
         "duplicate_listings": lambda: profiling.duplicate_keys(delivered, "app_id"),
@@ -75,45 +81,36 @@ def run_archive_study(spark: SparkSession, input_dir: str, output_dir: str, *, r
     return store
 
 
-def _live_tables(data: MarketData, live: Callable[[], DataFrame]) -> dict[str, Callable[[], DataFrame]]:
-    collected, signals = data.store.read_all(SNAPSHOT_TABLES), data.signals
-    views = once(
-        lambda: condense(
-            live(),
-            genres=["genre", "min_installs", "is_indie", *BUSINESS_MODEL],
-            audiences=["content_rating", "genre", "min_installs"],
-        )
-    )
+def run_live_study(spark: SparkSession, input_dir: str, output_dir: str, *, refresh: bool = False) -> Store:
+    """Study the collected tables: markets, audiences, publishers, regions, keywords, freshness, opportunities."""
+    data, store = MarketData(spark, input_dir), Store(spark, output_dir)
+    collected, live, signals = data.store.read_all(SNAPSHOT_TABLES), data.live, data.signals
+    # Eight scans of the apps in all: these three, and one each for the tables that need single rows.
+    accounts = shared(lambda: developers.portfolios(data.flagged(live)))
+    seen = shared(lambda: visibility.surfaced(signals, live, "country", "keyword").drop("app_id"))
+    views = once(lambda: condense(data.flagged(live), _LIVE_VIEWS, updated_at=F.max("updated_at")))
     genres = shared(lambda: market.scoped_genre_stats(views()["genres"]))
-    totals = once(lambda: developers.install_counts(developers.portfolios(live(), named=False)))
-    return {
+    totals = once(lambda: developers.install_counts(accounts()))
+    tables = {
         "missing_values": lambda: stack("table_name", {n: profiling.missing_values(df) for n, df in collected.items()}),
         "duplicate_listings": lambda: profiling.duplicate_keys(collected["apps"], "app_id"),
-        "install_distribution": lambda: installs.install_distribution(views()["audiences"]),
-        "opportunity_matrix": lambda: market.opportunity_matrix(genres()),
-        "rating_density": lambda: ratings.rating_density(live()),
-        "audience_segments": lambda: market.audience_segments(views()["audiences"]),
-        "monetization_mix": lambda: monetization.monetization_mix(live()),
+        "country_discovery_lift": lambda: geography.discovery_lift(seen()),
+        "keyword_landscape": lambda: visibility.keyword_landscape(seen()),
+        "publisher_landscape": lambda: developers.publisher_landscape(accounts()),
         "developer_concentration": lambda: developers.concentration(totals(), ["live"]),
         "lorenz_curves": lambda: developers.lorenz_curves(totals()),
-        "publisher_landscape": lambda: developers.publisher_landscape(live()),
-        "regional_demand": lambda: geography.regional_demand(data.country_stats, live()),
-        "country_discovery_lift": lambda: geography.discovery_lift(signals, live()),
-        "keyword_landscape": lambda: visibility.keyword_landscape(signals, live()),
-        "freshness_tiers": lambda: timeline.freshness_tiers(live(), signals),
+        "regional_demand": lambda: geography.regional_demand(data.country_stats, live, views()["genres"]),
+        "freshness_tiers": lambda: timeline.freshness_tiers(live, signals, newest_update(views()["genres"])),
+        "master_opportunity": lambda: opportunity.master_opportunity(live, views()["genres"], signals),
+        "install_distribution": lambda: installs.install_distribution(views()["genres"]),
+        "monetization_mix": lambda: monetization.monetization_mix(views()["genres"]),
+        "audience_segments": lambda: market.audience_segments(views()["audiences"]),
+        "rating_density": lambda: ratings.rating_density(views()["scores"]),
+        "opportunity_matrix": lambda: market.opportunity_matrix(genres()),
         "genre_opportunity": lambda: opportunity.rank_genres(genres().where("scope = 'indie'")),
-        "master_opportunity": lambda: opportunity.master_opportunity(live(), signals),
     }
-
-
-def run_live_study(spark: SparkSession, input_dir: str, output_dir: str, *, refresh: bool = False) -> Store:
-    """Study the collected tables: markets, audiences, publishers, regions, keywords, freshness, opportunities."""
-    data, store = MarketData(spark, input_dir), Store(spark, output_dir)
     inputs = data.store.fingerprint(*SNAPSHOT_TABLES, "big_tech_names")
-    with staging(spark) as stage:
-        # Most tables join or rank single apps. They read their few columns from a copy that is flagged once.
-        tables = _live_tables(data, once(lambda: stage(data.flagged(data.live))))
-        store.materialize({name: Derived(build, inputs) for name, build in tables.items()}, refresh)
+    store.materialize({name: Derived(build, inputs) for name, build in tables.items()}, refresh)
     return store
 
 

@@ -50,7 +50,7 @@ _COMPARED_FIGURES = ("pct_free", "pct_paid", "pct_ads", "pct_iap", "avg_score",
 def _snapshot_tables(snapshot: str, flagged: DataFrame) -> _Builders:
     """The summaries of one catalog, from one scan by developer and one for all the rest."""
     columns = market.HEADLINE_VIEWS | {"genres": [*market.HEADLINE_VIEWS["genres"], *big_tech.FLAGS]}
-    views = once(lambda: condense(flagged, **columns))
+    views = once(lambda: condense(flagged, columns))
     genres = shared(lambda: market.scoped_genre_stats(views()["genres"]))
     accounts = shared(lambda: developers.portfolios(flagged))
     tables = {

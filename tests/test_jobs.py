@@ -165,6 +165,7 @@ def test_reach_reads_only_new_signals_and_starts_over_for_another_table(spark, d
         if batch:
             latest = store.read("daily_reach", store.folders("daily_reach")[-1:]).where("level = 'all'")
             assert records(latest.groupBy().sum("signal_count")) == [(sum(row["source"] == "search" for row in batch),)]
+    assert not any("part-0000" in commit.read_text() for commit in tmp_path.glob("out/_commits/*.json"))
     assert_reach_is_close(
         estimates.run_keyword_reach(spark, data_dirs["sample"], tmp_path / "out"), data_dirs["sample"]
     )

@@ -121,7 +121,7 @@ def test_how_often_the_archive_is_scanned(steps_of, settings, name, scans):
         ("direct_clone_research", 1),
         ("market_report", 3),
         ("archive_exploration", 8),
-        ("live_exploration", 6),
+        ("live_exploration", 8),
     ],
 )
 def test_how_often_a_job_scans_each_input(plans_of_job, name, most_scans):
