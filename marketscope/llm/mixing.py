@@ -8,6 +8,7 @@ Every running sum is range-partitioned, so neither a dominant source nor a very
 task.
 """
 
+import json
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
@@ -39,10 +40,10 @@ class Mix(NamedTuple):
 
 def _weighted(sources: DataFrame, weights: Mapping[str | None, float] | Sequence[float], stage: Stage) -> DataFrame:
     if isinstance(weights, Mapping):
-        weight = F.when(F.col("source").isNull(), float(weights.get(None, 0)))
-        for source in filter(lambda name: name is not None, weights):
-            weight = weight.when(F.col("source") == source, float(weights[source]))
-        return sources.withColumn("weight", weight.otherwise(0.0))
+        named = {source: float(weight) for source, weight in weights.items() if source is not None}
+        by_name = F.from_json(F.lit(json.dumps(named)), "map<string, double>")[F.col("source")]
+        weight = F.when(F.col("source").isNull(), float(weights.get(None, 0))).otherwise(by_name)
+        return sources.withColumn("weight", weight).fillna(0.0, "weight")
     numbered = running_total(sources, F.lit(1), [F.asc_nulls_last("source")], "place", stage)
     turn = ((F.col("place") - 1) % len(weights)).cast("int")
     return stage(numbered.withColumn("weight", F.lit(list(map(float, weights)))[turn]).drop("place"))

@@ -32,7 +32,7 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many lines each document loses because three or more documents have them, and a digest of what stays."""
     docs = read_table(spark, data_dir, "documents")
-    index = LineIndex(spark, fresh_folder(spark, "line-index"))
+    index = LineIndex(spark, fresh_folder(spark, "line-index"), shards=64 + docs.count() // 1_000_000)
     index.insert(docs)
     return index.dedup(docs).select(
         "doc_id", "n_lines", F.size("dropped").cast("long").alias("n_dropped"), F.sha2("text", 256).alias("kept_sha256")

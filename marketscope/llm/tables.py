@@ -5,6 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from marketscope.sources.files import Files, literal_path
 from marketscope.sources.scratch import fresh_folder
 
 # Computes a result now and reads it back from the shared folder; see ``scratch.staging``.
@@ -28,6 +29,14 @@ def keep(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
+def unused_folder(spark: SparkSession, folder: str) -> str:
+    """The full location of an output folder, which must be new or empty so that no file of anyone's is replaced."""
+    files = Files(spark)
+    if files.matches(f"{literal_path(str(folder))}/*", last=1):
+        raise FileExistsError(f"{folder} is not empty")
+    return files.absolute(str(folder))
+
+
 def row_key(docs: DataFrame) -> list[Column]:
     """Two non-null columns that tell documents apart even where ``doc_id`` is null or recurs with another text.
 

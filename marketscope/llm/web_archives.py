@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from marketscope.llm.tables import unused_folder
 from marketscope.llm.task_files import open_stream, publish
 from marketscope.llm.web_records import digest, gzip_member, read_arc, read_warc, split_http, to_warc
 from marketscope.operators.joins import lookup
-from marketscope.sources.files import Files
 from marketscope.sources.scratch import staging
 
 _BATCH_ROWS = 2000
@@ -78,9 +78,7 @@ def convert_arc_files(
     date becomes 1970-01-01. Returns the manifest, which is written last, to ``<target>/manifest``: per file its
     numbers of ``records``, ``revisits`` and ``damaged`` ones.
     """
-    target = Files(spark).absolute(target)
-    if Files(spark).exists(f"{target}/manifest"):
-        raise FileExistsError(f"{target} already holds converted archives")
+    target = unused_folder(spark, target)
 
     def list_captures(path: str) -> Iterator[tuple]:
         with open_stream(path) as stream:
