@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from marketscope.llm.batches import pieces
 from marketscope.llm.elias_fano import EliasFano, encode
 from marketscope.llm.ordering import id_ranges, range_of
+from marketscope.llm.tables import unused_folder
 from marketscope.llm.task_files import open_seekable, publish
 from marketscope.llm.tokenizing import TextEncoder
 from marketscope.sources.files import Files
@@ -33,6 +34,7 @@ _MAGIC = b"TOKENEF1"
 _FOOTER = "<QIIqB8s"
 _PIECE_BYTES = 8 * 1024 * 1024
 _DOCUMENTS_PER_READ = 1024
+_TOKENS_PER_READ = 2_000_000
 _MANIFEST = "file string, documents bigint, tokens bigint, boundary_bytes bigint"
 
 
@@ -52,6 +54,15 @@ class TokenShard:
     def __len__(self) -> int:
         return len(self._boundaries) - 1
 
+    def runs(self) -> Iterator[tuple[int, int]]:
+        """All documents as consecutive runs from ``first`` up to ``end``, each small enough to read at once."""
+        first = 0
+        while first < len(self):
+            starts = self._boundaries.take(np.arange(first, min(first + _DOCUMENTS_PER_READ, len(self))))
+            end = first + int(np.searchsorted(starts, starts[0] + _TOKENS_PER_READ))
+            yield first, end
+            first = end
+
     def doc_ids(self, first: int, end: int) -> pa.Array:
         """The ids of documents ``first`` up to ``end``. Documents without an id are the last of a shard."""
         named = self._names.take(np.arange(first, min(end, len(self._names)))).view(np.int64) + self._first_id
@@ -91,10 +102,7 @@ def write_token_shards(
     last, equal ids are ordered by text, and repeated rows are each written. Other columns are ignored. The
     vocabulary file is read here and sent to the executors.
     """
-    spark, files = docs.sparkSession, Files(docs.sparkSession)
-    folder = files.absolute(folder)
-    if files.exists(f"{folder}/manifest"):
-        raise FileExistsError(f"{folder} already holds token shards")
+    spark, folder = docs.sparkSession, unused_folder(docs.sparkSession, folder)
     definition = spark.sparkContext.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -130,8 +138,7 @@ def read_token_shards(spark: SparkSession, folder: str) -> DataFrame:
         for entry in (entry for batch in batches for entry in batch.to_pylist()):
             with open_seekable(f"{folder}/{entry['file']}") as file:
                 shard = TokenShard(file)
-                for first in range(0, len(shard), _DOCUMENTS_PER_READ):
-                    end = min(first + _DOCUMENTS_PER_READ, len(shard))
+                for first, end in shard.runs():
                     ids, bounds = shard.tokens(first, end)
                     buffers = [None, pa.py_buffer((bounds - bounds[0]) * 4), pa.py_buffer(ids.astype("<u4"))]
                     packed = pa.Array.from_buffers(pa.large_binary(), end - first, buffers).cast(pa.binary())

@@ -61,7 +61,8 @@ def test_batch_encoding_equals_encoding_each_text(name):
     assert [own.tolist() for own in np.split(ids, offsets[1:-1])] == plain_ids(texts, name)
 
 
-def test_shards_hold_all_documents_in_id_order(spark, tmp_path):
+def test_shards_hold_all_documents_in_id_order(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("marketscope.llm.token_shards._TOKENS_PER_READ", 2000)
     dice = random.Random(2)
     ids = [-(2**63), 2**63 - 1, *dice.sample(range(-500, 500), 200)]
     rows = in_id_order([*[(n, prose(dice, dice.randrange(200))) for n in ids], *odd_rows()])
