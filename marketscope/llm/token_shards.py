@@ -32,7 +32,7 @@ from marketscope.sources.files import Files
 _MAGIC = b"TOKENEF1"
 # Bytes of the ids, of the boundaries and of the document ids; the first document id; bytes per id; the magic.
 _FOOTER = "<QIIqB8s"
-_PIECE_BYTES = 8 * 1024 * 1024
+_PIECE_BYTES = 4 * 1024 * 1024
 _DOCUMENTS_PER_READ = 1024
 _TOKENS_PER_READ = 2_000_000
 _MANIFEST = "file string, documents bigint, tokens bigint, boundary_bytes bigint"
@@ -103,14 +103,20 @@ def write_token_shards(
     vocabulary file is read here and sent to the executors.
     """
     spark, folder = docs.sparkSession, unused_folder(docs.sparkSession, folder)
-    definition = spark.sparkContext.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
+    vocabulary = spark.sparkContext.broadcast({"definition": Path(tokenizer_file).read_text(encoding="utf-8")})
+
+    def encoder() -> TextEncoder:
+        """A Python worker keeps a broadcast value between tasks, and with it the words that its encoder has met."""
+        if "encoder" not in vocabulary.value:
+            vocabulary.value["encoder"] = TextEncoder(vocabulary.value["definition"])
+        return vocabulary.value["encoder"]
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if (first := next(batches, None)) is not None:
             # A task that is run again gets the same range in the same order, and so publishes the same file.
             name = f"shard-{TaskContext.get().partitionId():06}.tokens"
             with publish(f"{folder}/{name}") as file:
-                figures = _write_shard(chain([first], batches), file, TextEncoder(definition.value), end_id)
+                figures = _write_shard(chain([first], batches), file, encoder(), end_id)
             yield pa.RecordBatch.from_pylist([{"file": name, **figures}])
 
     docs = docs.select(F.col("doc_id").cast("long"), "text")

@@ -10,20 +10,32 @@ from tokenizers import Tokenizer, models, pre_tokenizers
 
 from marketscope.llm.batches import cut, utf8
 
-_WORDS_PER_CALL = 4096
-_SPACE, _PUNCTUATION, _ALPHANUMERIC, _OTHER = range(4)
+_REMEMBERED_WORDS = 500_000
+_WORDS_PER_RUN = 128
+_TEXTS_PER_CALL = 32
+_SPACES, _CLAUSE_ENDS = " \n", ",."
+# Kinds of bytes. From ``_VISIBLE`` on, a byte ends a character that is certainly not white space.
+_OTHER, _SPACE, _VISIBLE, _CLAUSE_END, _ALPHANUMERIC = range(5)
 _KIND_OF = np.full(256, _OTHER, np.uint8)
-_KIND_OF[list(b" \n")] = _SPACE
-_KIND_OF[list(string.punctuation.encode())] = _PUNCTUATION
+_KIND_OF[list(_SPACES.encode())] = _SPACE
+_KIND_OF[list(string.punctuation.encode())] = _VISIBLE
+_KIND_OF[list(_CLAUSE_ENDS.encode())] = _CLAUSE_END
 _KIND_OF[list((string.ascii_letters + string.digits).encode())] = _ALPHANUMERIC
-_CLAUSE_ENDS = ",."
+
+
+def _kinds(data: np.ndarray) -> np.ndarray:
+    kinds = np.frombuffer(bytearray(data).translate(_KIND_OF), np.uint8)
+    # No character from U+00C0 to U+07FF is white space.
+    kinds[1:][(data[:-1] >= 0xC3) & (data[:-1] <= 0xDF)] = _VISIBLE
+    return kinds
 
 
 class TextEncoder:
     """Encodes whole texts exactly as ``Tokenizer.encode(text, add_special_tokens=False)`` does.
 
     Byte-level BPE never merges across the end of a word. So for such a vocabulary the texts are cut at word ends and
-    each distinct word of a batch is encoded once, which is several times faster. Other vocabularies get whole texts.
+    each distinct word is encoded once, which is several times faster. The first half million are kept for later
+    batches, and the frequent words are among them. Other vocabularies get whole texts.
     """
 
     def __init__(self, definition: str) -> None:
@@ -33,17 +45,21 @@ class TextEncoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self.vocabulary_size = self._tokenizer.get_vocab_size()
-        self._by_word = self._stops_at_word_ends()
+        self._token_bytes = self._token_lengths() if self._stops_at_word_ends() else None
+        self._known = pa.array([], pa.large_string())
+        self._known_ids = self._encode_each(self._known)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and the offsets between texts from 0 to the end. Null is empty."""
         data, offsets = utf8(texts)
-        if not self._by_word:
+        if self._token_bytes is None:
             whole = self._encode_each(cut(data, offsets))
             return whole.values.to_numpy(), whole.offsets.to_numpy()
-        bounds = self._word_bounds(data, offsets)
-        words = cut(data, bounds).dictionary_encode()
-        encoded = self._encode_each(words.dictionary).take(words.indices)
+        bounds, known = self._word_bounds(data, offsets), len(self._known)
+        words = pa.concat_arrays([self._known, cut(data, bounds)]).dictionary_encode()
+        ids = pa.concat_arrays([self._known_ids, self._encode_words(words.dictionary[known:])])
+        self._known, self._known_ids = words.dictionary[:_REMEMBERED_WORDS], ids[:_REMEMBERED_WORDS]
+        encoded = ids.take(words.indices[known:])
         return encoded.values.to_numpy(), encoded.offsets.to_numpy()[np.searchsorted(bounds, offsets)]
 
     def _stops_at_word_ends(self) -> bool:
@@ -55,29 +71,46 @@ class TextEncoder:
             and not splitter.add_prefix_space
             and isinstance(model, models.BPE)
             and not model.dropout
+            and not (model.continuing_subword_prefix or model.end_of_word_suffix)
+            and None not in map(model.token_to_id, splitter.alphabet())
             and not any(
-                token.lstrip or token.rstrip or token.single_word or set(token.content) & set(" \n" + _CLAUSE_ENDS)
+                token.lstrip or token.rstrip or token.single_word or set(token.content) & set(_SPACES + _CLAUSE_ENDS)
                 for token in self._tokenizer.get_added_tokens_decoder().values()
             )
         )
 
+    def _token_lengths(self) -> np.ndarray:
+        """The bytes of text that each id stands for. A byte-level token has one character per byte."""
+        lengths = {number: len(token) for token, number in self._tokenizer.get_vocab().items()}
+        lengths |= {n: len(token.content.encode()) for n, token in self._tokenizer.get_added_tokens_decoder().items()}
+        return np.bincount(list(lengths), list(lengths.values())).astype(np.int64)
+
     @staticmethod
     def _word_bounds(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """Places where the byte-level pattern is certain to split, whatever stands before and after."""
-        kinds = _KIND_OF[data]
-        visible = (kinds == _PUNCTUATION) | (kinds == _ALPHANUMERIC)
-        # No character from U+00C0 to U+07FF is white space.
-        visible[1:] |= (data[:-1] >= 0xC3) & (data[:-1] <= 0xDF)
-        closes = np.logical_or.reduce([data == mark for mark in _CLAUSE_ENDS.encode()])
+        kinds = _kinds(data)
+        before, after = kinds[:-1], kinds[1:]
         splits = np.zeros(len(data) + 1, bool)
-        splits[1:-1] = visible[:-1] & (kinds[1:] == _SPACE) | (kinds[:-1] == _ALPHANUMERIC) & closes[1:]
+        splits[1:-1] = (before >= _VISIBLE) & (after == _SPACE) | (before == _ALPHANUMERIC) & (after == _CLAUSE_END)
         splits[offsets] = True
         return np.flatnonzero(splits)
 
+    def _encode_words(self, words: pa.Array) -> pa.LargeListArray:
+        """Words that begin with a space and end visibly are encoded in runs, since they still split at every joint."""
+        data, offsets = utf8(words)
+        kinds = _kinds(data)
+        joinable = (kinds[offsets[:-1]] == _SPACE) & (kinds[offsets[1:] - 1] >= _VISIBLE)
+        data, offsets = utf8(words.filter(joinable))
+        ids = self._encode_each(cut(data, np.append(offsets[::_WORDS_PER_RUN], offsets[-1]))).values
+        token_ends = np.cumsum(self._token_bytes[ids.to_numpy()])
+        joined = pa.LargeListArray.from_arrays(np.searchsorted(token_ends, offsets, side="right"), ids)
+        places = np.where(joinable, np.cumsum(joinable), len(joined) + np.cumsum(~joinable)) - 1
+        return pa.concat_arrays([joined, self._encode_each(words.filter(~joinable))]).take(places)
+
     def _encode_each(self, strings: pa.Array) -> pa.LargeListArray:
         values, ids, counts = strings.to_numpy(zero_copy_only=False), [np.empty(0, np.uint32)], [0]
-        for first in range(0, len(values), _WORDS_PER_CALL):
-            some = values[first : first + _WORDS_PER_CALL].tolist()
+        for first in range(0, len(values), _TEXTS_PER_CALL):
+            some = values[first : first + _TEXTS_PER_CALL].tolist()
             lists = [one.ids for one in self._tokenizer.encode_batch_fast(some, add_special_tokens=False)]
             ids.append(np.fromiter(chain.from_iterable(lists), np.uint32))
             counts += map(len, lists)

@@ -52,13 +52,16 @@ def test_boundaries_take_nearly_the_least_possible_space():
 
 
 @pytest.mark.parametrize("name", [TOKENIZER_FILE, "word_bpe_49k.json"])
-def test_batch_encoding_equals_encoding_each_text(name):
+def test_batch_encoding_equals_encoding_each_text(monkeypatch, name):
     # Made-up text, deliberately built from what sits on the edges of the split pattern.
     dice = random.Random(1)
     parts = [*" " * 6, *"\n\r\t.,'-0aZéßж\xa0\x85 　\x1c中🌱́\0", "'s", "'ll", "the", "\n\n", "<|endoftext|>"]
     texts = [None, *["".join(dice.choices(parts, k=dice.randrange(30))) for _ in range(3000)]]
-    ids, offsets = TextEncoder(Path(vocabulary(name)).read_text(encoding="utf-8")).encode(pa.array(texts))
-    assert [own.tolist() for own in np.split(ids, offsets[1:-1])] == plain_ids(texts, name)
+    monkeypatch.setattr("marketscope.llm.tokenizing._REMEMBERED_WORDS", 1500)
+    encoder, expected = TextEncoder(Path(vocabulary(name)).read_text(encoding="utf-8")), plain_ids(texts, name)
+    for batch in (slice(1), slice(300), slice(300), slice(200, 2000), slice(None)):
+        ids, offsets = encoder.encode(pa.array(texts)[batch])
+        assert [own.tolist() for own in np.split(ids, offsets[1:-1])] == expected[batch]
 
 
 def test_shards_hold_all_documents_in_id_order(spark, tmp_path, monkeypatch):
@@ -90,4 +93,6 @@ def test_next_to_nothing_and_wide_ids_come_back(spark, tmp_path, rows):
     with pytest.raises(FileNotFoundError):
         read_token_shards(spark, str(tmp_path))
     write_token_shards(documents(spark, rows), str(tmp_path), vocabulary(), end_id=70_000)
-    assert records(read_token_shards(spark, str(tmp_path))) == [(None, 0, 1, (70_000).to_bytes(4, "little"))] * len(rows)
+    assert records(read_token_shards(spark, str(tmp_path))) == [
+        (None, 0, 1, (70_000).to_bytes(4, "little"))
+    ] * len(rows)
