@@ -185,7 +185,8 @@ def run_extraction(
         ever_saved = saved.union(details.accepted(turns).select("fetch_id"))
         markets = details.market_figures(of_visits(landed.rows, ever_saved).unionByName(of_visits(held, saved)))
         figures = details.earliest_figures(markets.drop("baseline_id"))
-        settling = turns.where("NOT was_settled").drop("status")
+        outcomes = decided.select("fetch_id", "status")
+        settling = turns.where("NOT was_settled").drop("status").join(outcomes, "fetch_id", "left")
         store.commit(
             replace={
                 "app_queue": lambda: _merged(details.record_outcomes, queue, decided),
@@ -193,9 +194,7 @@ def run_extraction(
             },
             append={
                 "app_country_stats": lambda: _new_figures(store, stage(figures)),
-                SETTLED_BASELINES: settling.join(
-                    decided.select("fetch_id", "status"), "fetch_id", "left"
-                ).select(record),
+                SETTLED_BASELINES: settling.select(record),
                 HELD_PAYLOADS: of_visits(landed.rows, turns, "left_anti"),
                 **landed.receipt,
             },
