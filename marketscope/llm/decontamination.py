@@ -4,6 +4,9 @@ The index is partitioned by document and ordered by term within each file. Build
 frequent term's postings are spread over all files. A phrase is looked up from its rarest term: those postings, less
 the term's offset in the phrase, are the only places where it can start. The second rarest term's list removes nearly
 all of them, and the lists of the common terms are consulted only for the documents that are left.
+
+A term is the 64-bit hash of its word. Postings then have a fixed width, sort by radix and are scanned without decoding
+text. Ten billion distinct words against a benchmark of a million have one chance in 2,000 of a single clash.
 """
 
 import string
@@ -28,16 +31,16 @@ def words(text: Column) -> Column:
 def postings(docs: DataFrame) -> DataFrame:
     """The index: ``term``, row key and ``position`` from 0 of every word. Store it, then search it many times."""
     keyed = docs.select(*row_key(docs), "text")
-    listed = keyed.select(*ROW_KEY, F.posexplode(words(F.col("text"))).alias("position", "term"))
-    # Ordering by one integer brings a term's postings together with a radix sort instead of string comparisons.
-    return listed.sortWithinPartitions(F.hash("term"))
+    listed = keyed.select(*ROW_KEY, F.posexplode(words(F.col("text"))).alias("position", "word"))
+    return listed.select(F.xxhash64("word").alias("term"), *ROW_KEY, "position").sortWithinPartitions("term")
 
 
 def benchmark_windows(benchmark: DataFrame, width: int) -> DataFrame:
-    """``item_id`` and the ``terms`` of each run of ``width`` words. A shorter item with any word is one window."""
+    """``item_id`` and the ``words`` of each run of ``width`` words. A shorter item with any word is one window."""
     items = benchmark.select("item_id", words(F.col("text")).alias("words")).where(F.size("words") > 0)
     firsts = F.sequence(F.lit(1), F.greatest(F.size("words") - width + 1, F.lit(1)))
-    return items.withColumn("first", F.explode(firsts)).select("item_id", F.slice("words", "first", width).alias("terms"))
+    placed = items.withColumn("first", F.explode(firsts))
+    return placed.select("item_id", F.slice("words", "first", width).alias("words"))
 
 
 def _lists(index: DataFrame, wanted: DataFrame, stage: Stage, slop: int = 0) -> DataFrame:
@@ -50,7 +53,8 @@ def _lists(index: DataFrame, wanted: DataFrame, stage: Stage, slop: int = 0) ->
 
 def _search_plans(index: DataFrame, phrases: DataFrame, stage: Stage) -> DataFrame:
     """Each phrase's terms by rising frequency: ``first``, ``second`` and the ``rest``, unless one never occurs."""
-    slots = phrases.select("phrase", F.size("terms").alias("length"), F.posexplode("terms").alias("offset", "term"))
+    terms = F.posexplode(F.transform("words", lambda word: F.xxhash64(word))).alias("offset", "term")
+    slots = phrases.select("phrase", F.size("words").alias("length"), terms)
     frequencies = _lists(index, slots, stage).groupBy("term").agg(F.count("*").alias("frequency"))
     by_rarity = F.sort_array(F.collect_list(F.struct("frequency", "offset", "term"))).alias("slots")
     ranked = slots.join(frequencies, "term").groupBy("phrase", "length").agg(by_rarity)
@@ -63,7 +67,7 @@ def _search_plans(index: DataFrame, phrases: DataFrame, stage: Stage) -> DataFra
 
 
 def find_phrases(index: DataFrame, phrases: DataFrame, slop: int = 0) -> DataFrame:
-    """Every occurrence of ``phrases`` (a unique ``phrase`` id and its ``terms``) in stored ``postings``.
+    """Every occurrence of ``phrases`` (a unique ``phrase`` id and its ``words``) in stored ``postings``.
 
     Returns the row key, ``phrase`` and ``start``. With ``slop`` 0 the phrase stands there word for word. Otherwise
     it is a proximity match: word i stands between ``start + i`` and ``start + i + slop``, so inserted words and
@@ -100,9 +104,9 @@ def _merged_spans(occurrences: DataFrame) -> DataFrame:
 def _occurrences(index: DataFrame, benchmark: DataFrame, width: int, slop: int, stage: Stage) -> list[DataFrame]:
     """Where each distinct window occurs, and which items have it."""
     windows = stage(benchmark_windows(benchmark, width))
-    phrases = stage(windows.select("terms").distinct().withColumn("phrase", F.monotonically_increasing_id()))
-    lengths = phrases.select("phrase", F.size("terms").alias("length"))
-    owners = windows.join(phrases, "terms").select("phrase", "item_id").distinct()
+    phrases = stage(windows.select("words").distinct().withColumn("phrase", F.monotonically_increasing_id()))
+    lengths = phrases.select("phrase", F.size("words").alias("length"))
+    owners = windows.join(phrases, "words").select("phrase", "item_id").distinct()
     return [find_phrases(index, phrases, slop).join(lengths, "phrase"), owners]
 
 
@@ -124,7 +128,9 @@ def contamination(docs: DataFrame, benchmark: DataFrame, width: int = 10, slop:
         measured = keep(sizes.join(spans, ROW_KEY, "left").join(items, ROW_KEY, "left"), "contamination")
 
     def clipped(span: Column) -> Column:
-        return F.struct(F.greatest(span["start"], F.lit(0)).alias("start"), F.least(span["end"], "n_words").alias("end"))
+        return F.struct(
+            F.greatest(span["start"], F.lit(0)).alias("start"), F.least(span["end"], "n_words").alias("end")
+        )
 
     rows = docs.select("doc_id", *row_key(docs)).join(measured, ROW_KEY, "left")
     hit = F.aggregate("spans", F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"])
