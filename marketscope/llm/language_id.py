@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from marketscope.llm.batches import pieces, utf8
 from marketscope.llm.gru import PAD, Network, label_probabilities, train
-from marketscope.llm.tables import bounded_sample, uniform
+from marketscope.llm.tables import bounded_sample, send_small_batches, uniform
 
 UNDETERMINED = "und"
 
@@ -109,6 +109,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
         columns = [pa.array(model.languages).take(shares.argmax(axis=1)), pa.array(shares.max(axis=1).round(5))]
         return pa.StructArray.from_arrays(columns, ["lang", "score"])
 
+    send_small_batches(docs.sparkSession)
     best, has_letter = likeliest("text"), F.col("text").rlike(_LETTER)
     return docs.withColumns(
         {
@@ -141,4 +142,5 @@ def language_spans(docs: DataFrame, model: LanguageModel) -> DataFrame:
             return pa.array([[]] * len(texts), _SPANS)
         return pa.array([own for piece in pieces(texts, _PIECE_BYTES) for own in _spans(model, texts[piece])], _SPANS)
 
+    send_small_batches(docs.sparkSession)
     return docs.withColumn("spans", spans("text"))

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from marketscope.llm.bag_minhash import band_keys, shingle_bags, similarities
 from marketscope.llm.batches import pieces
-from marketscope.llm.tables import ROW_KEY, Stage, broadcast_if_small, keep, match_rows, row_key
+from marketscope.llm.tables import ROW_KEY, Stage, broadcast_if_small, keep, match_rows, row_key, send_small_batches
 from marketscope.operators.components import connected_components
 from marketscope.operators.joins import lookup
 from marketscope.sources.scratch import staging
@@ -59,6 +59,7 @@ def _signed(docs: DataFrame, likeness: Likeness) -> DataFrame:
         bands = pa.FixedSizeListArray.from_arrays(np.concatenate(keys).ravel(), likeness.bands)
         return pa.StructArray.from_arrays([pa.array(digests), bands.cast(pa.list_(pa.int64()))], ["bag", "bands"])
 
+    send_small_batches(docs.sparkSession)
     load = (F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + _MEMBER_BYTES).alias("load")
     signed = docs.select("doc_id", *row_key(docs), load, sign("text").alias("signed"))
     return signed.select("doc_id", *ROW_KEY, "load", "signed.*")

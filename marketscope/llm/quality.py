@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from marketscope.llm.quality_features import as_matrix, describe
-from marketscope.llm.tables import ROW_KEY, bounded_sample, keep, match_rows, row_key, uniform
+from marketscope.llm.tables import ROW_KEY, bounded_sample, keep, match_rows, row_key, send_small_batches, uniform
 from marketscope.sources.scratch import staging
 
 _VIEWS = ("content", "metadata")
@@ -120,6 +120,7 @@ def _pseudo_labels(pool: DataFrame, weights: dict[str, np.ndarray], confidence:
 
 def document_features(docs: DataFrame) -> DataFrame:
     """``doc_id``, row key and both views of each row. Training reads them in every round, so store them."""
+    send_small_batches(docs.sparkSession)
     views = F.arrow_udf(describe, "content binary, metadata binary")("text", "lang", "source")
     return docs.select("doc_id", *row_key(docs), views.alias("views")).select("doc_id", *ROW_KEY, "views.*")
 

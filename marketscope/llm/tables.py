@@ -13,6 +13,7 @@ Stage = Callable[[DataFrame], DataFrame]
 
 ROW_KEY = ["doc", "version"]
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _BROADCAST_ROWS = 500_000
 _BROADCAST_BYTES = 48 * 1024 * 1024
 
@@ -22,6 +23,16 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def send_small_batches(spark: SparkSession) -> None:
+    """Have the session hand rows to Python in batches of 2 MB, unless it has chosen a size of its own.
+
+    With Spark's 64 MB, the executor and each Python worker hold on to several times that much memory outside the
+    heap, also through later steps that need all of it themselves.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, "2m")
+
+
 def keep(df: DataFrame, purpose: str) -> DataFrame:
     """Compute a result now and store it in the shared folder, so that it outlives the tables it was built from."""
     folder = fresh_folder(df.sparkSession, purpose)

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from marketscope.llm.batches import pieces
 from marketscope.llm.elias_fano import EliasFano, encode
 from marketscope.llm.ordering import id_ranges, range_of
-from marketscope.llm.tables import unused_folder
+from marketscope.llm.tables import send_small_batches, unused_folder
 from marketscope.llm.task_files import open_seekable, publish
 from marketscope.llm.tokenizing import TextEncoder
 from marketscope.sources.files import Files
@@ -85,6 +85,7 @@ def _write_shard(batches: Iterator[pa.RecordBatch], file: pa.NativeFile, encoder
             ids, offsets = encoder.encode(batch["text"][piece])
             file.write(np.insert(ids.astype(f"<u{width}"), offsets[1:], end_id).data)
             lengths.append(np.diff(offsets) + 1)
+            pa.default_memory_pool().release_unused()
     bounds, names = np.cumsum(np.concatenate(lengths)), np.concatenate(names)
     first_id = int(names[0]) if len(names) else 0
     boundaries, relative_ids = encode(bounds), encode((names - first_id).view(np.uint64))
@@ -123,6 +124,7 @@ def write_token_shards(
     starts = id_ranges(docs, shard_bytes)
     ranged = docs.repartitionById(len(starts), range_of(F.col("doc_id"), starts))
     ordered = ranged.sortWithinPartitions(F.asc_nulls_last("doc_id"), "text")
+    send_small_batches(spark)
     ordered.mapInArrow(write, _MANIFEST).write.parquet(f"{folder}/manifest")
     return read_manifest(spark, folder)
 

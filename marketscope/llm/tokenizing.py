@@ -10,7 +10,7 @@ from tokenizers import Tokenizer, models, pre_tokenizers
 
 from marketscope.llm.batches import cut, utf8
 
-_REMEMBERED_WORDS = 500_000
+_REMEMBERED_WORDS = 250_000
 _WORDS_PER_RUN = 128
 _TEXTS_PER_CALL = 32
 _SPACES, _CLAUSE_ENDS = " \n", ",."
@@ -34,7 +34,7 @@ class TextEncoder:
     """Encodes whole texts exactly as ``Tokenizer.encode(text, add_special_tokens=False)`` does.
 
     Byte-level BPE never merges across the end of a word. So for such a vocabulary the texts are cut at word ends and
-    each distinct word is encoded once, which is several times faster. The first half million are kept for later
+    each distinct word is encoded once, which is several times faster. The first 250,000 are kept for later
     batches, and the frequent words are among them. Other vocabularies get whole texts.
     """
 

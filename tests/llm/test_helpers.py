@@ -61,6 +61,15 @@ def test_only_a_table_measured_as_small_is_broadcast(spark, monkeypatch):
     assert [tables.broadcast_if_small(df) is df for df in (small, long, wide)] == [False, True, True]
 
 
+def test_a_sessions_own_batch_size_is_respected(spark):
+    for own, expected in [(None, "2m"), ("9m", "9m")]:
+        session = spark.newSession()
+        if own:
+            session.conf.set(tables._BATCH_SETTING, own)
+        tables.send_small_batches(session)
+        assert session.conf.get(tables._BATCH_SETTING) == expected
+
+
 def test_word_hashes_agree_with_the_word_pattern_on_any_slice():
     texts = ["skipped", " Lead, trail ", None, "", "É é_É", "a\0b", "?!", "LEAD"]
     hashed = batches.word_hashes(pa.array(texts)[1:])
