@@ -1,9 +1,9 @@
-"""Correlations and least squares from moments gathered in a single scan."""
+"""Correlations and least squares from sums gathered in a single scan."""
 
 from collections.abc import Sequence
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketscope.functions.labels import fan_out
@@ -11,38 +11,47 @@ from marketscope.functions.numeric import clip, or_zero
 
 # Directions of the correlation matrix that are weaker than this are treated as exact collinearity.
 _COLLINEARITY = 1e-11
+_ORIGIN_ROWS = 100
+
+
+def _origins(df: DataFrame, columns: Sequence[str]) -> list[float]:
+    """A value from the middle of each column's first rows. Only if those have none is the table searched for one."""
+    numbers = df.selectExpr(*[f"double(`{name}`) AS `{name}`" for name in columns])
+    head = [sorted(set(column) - {None}) for column in zip(*numbers.take(_ORIGIN_ROWS))]
+    if head and all(head):
+        return [values[len(values) // 2] for values in head]
+    return [mean or 0.0 for mean in numbers.groupBy().avg().first()]
 
 
 def pairwise_moments(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """For each ordered pair of columns, over the rows where both are known: count, mean, spreads and covariance.
 
-    Rows are reduced once per pattern of missing columns, and the handful of patterns is then combined for each pair.
-    Both steps work on deviations from a mean, so a column that varies little around a large value keeps its spread.
+    Rows are summed once per pattern of missing columns, which takes one multiplication per pair and row. The
+    handful of patterns is then combined for each pair. Values are measured from an origin within their column's
+    range, so one that varies little around a large value keeps its spread.
     """
     if len(columns) > 63:
         raise ValueError("the pattern of missing columns has to fit in a 64-bit integer")
-    values = [f"double(`{name}`)" for name in columns]
+    origins = [f"double('{origin}')" for origin in _origins(df, columns)]
+    values = [f"`{name}`" for name in columns]
+    centred = df.selectExpr(*[f"double({value}) - {origin} AS {value}" for value, origin in zip(values, origins)])
     pattern = " + ".join(f"if({value} IS NULL, {1 << bit}L, 0L)" for bit, value in enumerate(values))
 
-    def per_column(aggregate: str) -> str:
-        return f"array({', '.join(f'{aggregate}({value})' for value in values)})"
+    def per_column(template: str) -> str:
+        return f"array({', '.join(template.format(value) for value in values)})"
 
-    # With its arguments in order, Spark computes each pair once for both sides of the diagonal.
-    rows = [", ".join(f"covar_pop({min(a, b)}, {max(a, b)})" for b in values) for a in values]
-    patterns = df.groupBy(F.expr(f"{pattern} AS pattern")).agg(
+    # With its factors in order, Spark sums each product once for both sides of the diagonal.
+    products = [f"array({', '.join(f'sum({min(a, b)} * {max(a, b)})' for b in values)})" for a in values]
+    patterns = centred.groupBy(F.expr(f"{pattern} AS pattern")).agg(
         F.count("*").alias("n"),
-        F.expr(f"{per_column('avg')} AS means"),
-        F.expr(f"{per_column('min')} AS lows"),
-        F.expr(f"{per_column('max')} AS highs"),
-        F.expr(f"array({', '.join(f'array({row})' for row in rows)}) AS within"),
+        F.expr(f"{per_column('sum({})')} AS sums"),
+        F.expr(f"{per_column('min({})')} AS lows"),
+        F.expr(f"{per_column('max({})')} AS highs"),
+        F.expr(f"array({', '.join(products)}) AS products"),
     )
 
-    def deviation(i: str) -> Column:
-        pair = "OVER (PARTITION BY feature_a, feature_b)"
-        return F.expr(f"means[{i}] - sum(n * means[{i}]) {pair} / sum(n) {pair}")
-
     def covariance(i: str, j: str) -> str:
-        return f"sum(n * (within[{i}][{j}] + deviation_{i} * deviation_{j})) / sum(n)"
+        return f"(sum(products[{i}][{j}]) - sum(sums[{i}]) * sum(sums[{j}]) / sum(n)) / sum(n)"
 
     def spread(i: str) -> str:
         return f"if(min(lows[{i}]) < max(highs[{i}]), sqrt(greatest({covariance(i, i)}, 0)), 0)"
@@ -51,12 +60,11 @@ def pairwise_moments(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return (
         patterns.select("*", F.posexplode(names).alias("a", "feature_a"))
         .select("*", F.posexplode(names).alias("b", "feature_b"))
-        .where("within[a][b] IS NOT NULL")
-        .withColumns({"deviation_a": deviation("a"), "deviation_b": deviation("b")})
+        .where("products[a][b] IS NOT NULL")
         .groupBy("feature_a", "feature_b")
         .agg(
             F.sum("n").alias("pair_count"),
-            F.expr("sum(n * means[a]) / sum(n) AS mean_a"),
+            F.expr(f"array({', '.join(origins)})[max(a)] + sum(sums[a]) / sum(n) AS mean_a"),
             F.expr(f"{spread('a')} AS spread_a"),
             F.expr(f"{spread('b')} AS spread_b"),
             F.expr(f"{covariance('a', 'b')} AS covariance"),
