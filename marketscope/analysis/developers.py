@@ -16,7 +16,7 @@ from marketscope.functions.labels import Buckets
 from marketscope.functions.numeric import across, is_true, log_count, pearson, percent, positive, total
 from marketscope.operators.components import connected_components
 from marketscope.operators.inequality import inequality, lorenz_curve
-from marketscope.operators.joins import fill_grid, lookup, salted_lookup
+from marketscope.operators.joins import fill_grid, salted_lookup, spread_lookup
 from marketscope.operators.order_stats import quantiles, value_counts
 from marketscope.operators.ranking import largest_first, rank_all, top_k
 from marketscope.sources.scratch import checkpoint
@@ -187,8 +187,8 @@ def publisher_groups(catalog: DataFrame) -> DataFrame:
     names = aliases.where("developer != ''")
     # Linking each account to the name's smallest gives as many links as accounts, where pairs would be quadratic.
     anchors = names.groupBy("developer").agg(F.min("developer_id").alias("anchor"), F.count("*").alias("accounts"))
-    links = lookup(names, anchors.where("accounts > 1"), ["developer"]).select("developer_id", "anchor")
-    linked = connected_components(links).toDF("developer_id", "component")
+    links = spread_lookup(names, anchors.where("accounts > 1"), ["developer"], ["developer_id"])
+    linked = connected_components(links.select("developer_id", "anchor")).toDF("developer_id", "component")
 
     accounts = aliases.groupBy("developer_id").agg(F.sum("count").alias("rows")).join(linked, "developer_id", "left")
     members = checkpoint(accounts.selectExpr("developer_id", "nvl(component, developer_id) AS group_id", "rows"))
@@ -200,4 +200,4 @@ def publisher_groups(catalog: DataFrame) -> DataFrame:
         .groupBy("group_id")
         .agg(F.count("developer_id").alias("group_accounts"), F.count("app_id").alias("group_apps"))
     )
-    return lookup(members.drop("rows"), sizes, ["group_id"])
+    return spread_lookup(members.drop("rows"), sizes, ["group_id"], ["developer_id"])

@@ -59,7 +59,9 @@ def regional_demand(country_stats: DataFrame, catalog: DataFrame, by_genre: Data
     shown = largest_genres(by_genre, genres).select("genre", F.col("genre").alias("shown"))
     # The other genres stay in, under a null name, because they still tell which markets exist.
     apps = with_genre(catalog).join(F.broadcast(shown), "genre", "left").select("app_id", "shown")
-    rows = country_stats.where(F.col("min_installs").isNotNull()).join(apps, "app_id")
+    # However often an app was visited, it meets its genre with one row per market and install bucket.
+    known = country_stats.where(F.col("min_installs").isNotNull())
+    rows = known.groupBy("app_id", "country", "min_installs").agg(F.count("*").alias(WEIGHT)).join(apps, "app_id")
     cell = F.when(F.col("shown").isNotNull(), F.struct("shown", F.struct("app_count", "median_installs")))
     by_market = (
         install_profile(rows, ["shown", "country"])

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketscope.functions.numeric import without_nan
-from marketscope.operators.joins import lookup
+from marketscope.operators.joins import spread_lookup
 from marketscope.sources.scratch import checkpoint
 
 # The columns that the rating study reads.
@@ -44,7 +44,7 @@ def price_spread(country_stats: DataFrame, rates: DataFrame, home: str = "us") -
     """
     latest = latest_figures(country_stats, "scrape_date", "free", without_nan("price").alias("price"))
     paid = checkpoint(latest.where("NOT free AND price > 0").drop("free"))
-    quoted = lookup(paid, quotes_in_force(paid, rates), ["country", "scrape_date"])
+    quoted = spread_lookup(paid, quotes_in_force(paid, rates), ["country", "scrape_date"], ["app_id"])
     dollars, app = F.col("usd_price"), Window.partitionBy("app_id")
     return quoted.withColumn("usd_price", F.col("price") / F.col("units_per_usd")).withColumns(
         {

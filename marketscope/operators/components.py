@@ -2,21 +2,23 @@
 
 In each pass every node merges into the neighbour with the smallest hash. The graph shrinks by a constant factor
 whatever its shape, so a chain of a million links takes about twenty passes, each cheaper than the one before.
-Neighbourhoods are only ever reduced by an aggregate, never listed, so a hub needs no special care.
+Neighbourhoods are only ever reduced by an aggregate, never listed, and the joins are salted, so neither a hub nor a
+giant component meets in one task.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketscope.operators.joins import lookup
+from marketscope.operators.joins import lookup, salt_of, spread_lookup
 from marketscope.sources.scratch import checkpoint
 
 
 def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
-    """For each ``node``, the ``target`` that hashes lowest among itself and its neighbours."""
+    """Per ``node`` and ``salt`` of its edges, the ``target`` that hashes lowest among it and all its neighbours."""
     ends = [F.struct(F.xxhash64(F.lit(seed), end).alias("hash"), F.col(end).alias("node")) for end in ("a", "b")]
-    offers = edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(*ends).alias("offer"))
-    return offers.groupBy("node").agg(F.min("offer")["node"].alias("target"))
+    offers = edges.select(F.explode(F.array("a", "b")).alias("node"), "salt", F.least(*ends).alias("offer"))
+    best = offers.groupBy("node", "salt").agg(F.min("offer").alias("offer"))
+    return best.select("node", "salt", F.min("offer").over(Window.partitionBy("node"))["node"].alias("target"))
 
 
 def _simple(edges: DataFrame) -> DataFrame:
@@ -24,25 +26,27 @@ def _simple(edges: DataFrame) -> DataFrame:
     return edges.where("a != b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, task_edges: int = 100_000) -> DataFrame:
     """Label each ``node`` of a two-column edge table with the smallest node of its ``component``.
 
-    Nodes that link only to themselves are left out.
+    Nodes that link only to themselves are left out. A pass over at most ``task_edges`` edges cannot crowd a task,
+    so it is traced back without salts. That saves stages and changes no label.
     """
     edges = checkpoint(_simple(edges.toDF("a", "b")))
     passes = []
-    while not passes or not edges.isEmpty():
+    while (size := edges.count()) or not passes:
+        edges = edges.withColumn("salt", salt_of("a", "b"))
         targets = _merge_targets(edges, seed=len(passes))
-        passes.append(targets)
+        passes.append((targets.drop("salt").distinct(), ["node"] if size > task_edges else []))
         for end in ("a", "b"):
-            edges = lookup(edges, targets.toDF(end, f"new_{end}"), [end])
+            edges = lookup(edges, targets.toDF(end, "salt", f"new_{end}"), [end, "salt"])
         edges = checkpoint(_simple(edges.select("new_a", "new_b").toDF("a", "b")))
 
     # Follow the merges from the last pass back to the first, so that the joins grow as the graph once shrank.
-    roots = passes.pop()
-    for targets in reversed(passes):
-        merged = lookup(targets, roots.toDF("target", "root"), ["target"], "left")
+    roots, spread_by = passes.pop()
+    for targets, spread_by in reversed(passes):
+        merged = spread_lookup(targets, roots.toDF("target", "root"), ["target"], spread_by, "left")
         roots = merged.select("node", F.coalesce("root", "target").alias("target"))
     roots = checkpoint(roots)
     smallest = roots.groupBy("target").agg(F.min("node").alias("component"))
-    return lookup(roots, smallest, ["target"]).select("node", "component")
+    return spread_lookup(roots, smallest, ["target"], spread_by).select("node", "component")

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from marketscope.functions.labels import fan_out
 
+_SALTS = 1024
+
 
 def stack(label: str, tables: Mapping[str, DataFrame]) -> DataFrame:
     """The tables below one another, with each one's name in a first column. Columns that one lacks are null."""
@@ -28,6 +30,28 @@ def lookup(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str =
     return rows.join(per_key.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
 
 
+def salt_of(*columns: str) -> Column:
+    """One of a fixed number of salts, drawn from the columns' values, so a task that is run again draws the same."""
+    return F.pmod(F.xxhash64(*columns), F.lit(_SALTS)).cast("short")
+
+
+def spread_lookup(
+    rows: DataFrame, per_key: DataFrame, keys: Sequence[str], spread_by: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """A ``lookup`` that splits every crowded key over many tasks, also without adaptive execution.
+
+    Rows are salted by the ``spread_by`` columns, which should differ within a key. A key's row is repeated for just
+    the salts that occur with it, so nothing has to know which keys are crowded and nothing is broadcast. The key and
+    ``spread_by`` columns of ``rows`` are read twice, so they should be cheap to compute. Without such columns this is
+    the plain ``lookup``.
+    """
+    if not spread_by:
+        return lookup(rows, per_key, keys, how)
+    salted = rows.withColumn("_salt", salt_of(*spread_by))
+    per_salt = lookup(salted.select(*keys, "_salt").distinct(), per_key, keys)
+    return lookup(salted, per_salt, [*keys, "_salt"], how).drop("_salt")
+
+
 def salted_lookup(
     rows: DataFrame, per_key: DataFrame, key: str, size: str, hot_keys: int = 200, salts: int = 256
 ) -> DataFrame:

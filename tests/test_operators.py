@@ -205,3 +205,9 @@ def test_upsert_overwrites_with_null_and_leaves_other_columns(spark):
     batch = frame(spark, "key string, kept int, changed int", [("known", 9, None), ("new", 3, 3)])
     merged = joins.upsert(stored, batch, "key", joins.overwrite("changed"))
     assert records(merged) == [("known", 1, None), ("new", 3, 3), ("untouched", 2, 2)]
+
+
+def test_salted_passes_give_the_same_components(spark, settings):
+    settings({"spark.sql.adaptive.enabled": False})
+    two_hubs = spark.range(2, 3000).selectExpr("id", "id % 2 AS hub")
+    assert records(connected_components(two_hubs, task_edges=0)) == [(node, node % 2) for node in range(3000)]

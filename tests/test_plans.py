@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from marketscope.operators import joins
 from marketscope.registry import QUERIES
 from marketscope.sources.scratch import staging
+from tests.support import assert_same
 
 READ_ONLY = [name for name, query in QUERIES.items() if query.__module__.split(".")[1] in ("analysis", "ingest")]
 
@@ -166,6 +167,22 @@ def test_a_lookup_splits_a_hot_key_where_a_plain_join_does_not(spark, settings):
     assert "skew=true" not in final_plan_of(rows.join(sizes, "key"))
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_spread_lookup_splits_hot_keys_without_adaptive_execution(spark, settings, how):
+    settings({"spark.sql.adaptive.enabled": False, "spark.sql.autoBroadcastJoinThreshold": -1})
+
+    def largest_share(df: DataFrame) -> float:
+        sizes = Counter(df.select(F.spark_partition_id()).collect())
+        return max(sizes.values()) / sizes.total()
+
+    # Two crowded keys: null, which has a partner, and -1, which has none.
+    rows = spark.range(6000).selectExpr("id", "CASE id % 3 WHEN 0 THEN id WHEN 1 THEN -1 END AS key")
+    per_key = spark.range(0, 6000, 2).selectExpr("nullif(id, 0) AS key", "id * 2 AS value")
+    plain, spread = joins.lookup(rows, per_key, ["key"], how), joins.spread_lookup(rows, per_key, ["key"], ["id"], how)
+    assert_same(spread, plain)
+    assert largest_share(spread) < 0.2 and largest_share(plain) > 0.3
+
+
 def test_a_small_upsert_does_not_shuffle_the_stored_rows(spark, settings):
     settings({"spark.sql.autoBroadcastJoinThreshold": "50k"})
     with staging(spark) as stage:
