@@ -1,7 +1,8 @@
 """Document fingerprints as Merkle trees, built from Spark's own functions.
 
-The leaves are paragraphs, the texts between line feeds. They are grouped into sections, and the sections under one
-root. Equal roots mean equal texts, and where roots differ only the differing sections need to be opened.
+Paragraphs, the texts between line feeds, are grouped into sections, and the sections under one root. Equal roots mean
+equal texts, and where roots differ only the differing sections need to be opened. The leaves are a paragraph's
+sentences, so a text of one long paragraph still resembles its edited self.
 
 A section ends at an empty paragraph, or at one whose checksum is divisible by the wanted section length. Boundaries
 thus follow content: an inserted paragraph changes its own section and leaves the later ones as they were.
@@ -12,6 +13,9 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# The one space that follows the end of a sentence.
+_SENTENCE_GAP = " (?<=[.!?] )"
+
 
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:
     """Evaluate ``value`` once for all its uses in ``body``. Inside a lambda it would be computed per element."""
@@ -26,48 +30,55 @@ def _digest(kind: str, content: Column) -> Column:
 def merkle_tree(text: Column, section_paragraphs: int = 8) -> Column:
     """A text's tree: its ``root`` and ``sections``, each with a ``hash`` and ``paragraphs``.
 
-    A paragraph has a ``hash``, its ``number`` from 0 and its ``size`` in code points, counting one for its end.
-    Null is the empty text, which is one empty paragraph.
+    A paragraph has a ``hash``, its ``number`` from 0, its ``size`` in code points, counting one for its end, and
+    ``sentences`` with a ``hash`` and ``size`` of their own. Null is the empty text, which is one empty paragraph.
     """
 
-    def leaf(paragraph: Column, number: Column) -> Column:
-        return F.struct(
-            _digest("paragraph", paragraph).alias("hash"),
-            number.alias("number"),
-            (F.length(paragraph) + 1).alias("size"),
-            (F.crc32(paragraph.cast("binary")) % section_paragraphs == 0).alias("closes"),
-        )
+    def leaf(sentence: Column) -> Column:
+        return F.struct(_digest("sentence", sentence).alias("hash"), (F.length(sentence) + 1).alias("size"))
+
+    def twig(paragraph: Column, number: Column) -> Column:
+        def over(leaves: Column) -> Column:
+            return F.struct(
+                _digest("paragraph", leaves["hash"]).alias("hash"),
+                number.alias("number"),
+                (F.length(paragraph) + 1).alias("size"),
+                (F.crc32(paragraph.cast("binary")) % section_paragraphs == 0).alias("closes"),
+                leaves.alias("sentences"),
+            )
+
+        return _let(F.transform(F.split(paragraph, _SENTENCE_GAP), leaf), over)
 
-    def grouped(leaves: Column) -> Column:
-        ends = F.filter(leaves, lambda one: one["closes"] | (one["number"] == F.size(leaves) - 1))["number"]
+    def grouped(twigs: Column) -> Column:
+        ends = F.filter(twigs, lambda one: one["closes"] | (one["number"] == F.size(twigs) - 1))["number"]
 
         def between(bounds: Column) -> Column:
             def section(end: Column, index: Column) -> Column:
                 before = F.coalesce(F.get(bounds, index - 1), F.lit(-1))
-                return F.transform(F.sequence(before + 1, end), lambda number: leaves[number])
+                return F.transform(F.sequence(before + 1, end), lambda number: twigs[number])
 
             return F.transform(bounds, section)
 
         return _let(ends, between)
 
-    def branch(leaves: Column) -> Column:
-        return F.struct(_digest("section", leaves["hash"]).alias("hash"), leaves.alias("paragraphs"))
+    def branch(twigs: Column) -> Column:
+        return F.struct(_digest("section", twigs["hash"]).alias("hash"), twigs.alias("paragraphs"))
 
     def crown(sections: Column) -> Column:
         return F.struct(_digest("root", sections["hash"]).alias("root"), sections.alias("sections"))
 
-    paragraphs = F.transform(F.split(F.coalesce(text, F.lit("")), "\\n"), leaf)
+    paragraphs = F.transform(F.split(F.coalesce(text, F.lit("")), "\\n"), twig)
     return _let(F.transform(_let(paragraphs, grouped), branch), crown)
 
 
 def tree_likeness(left: Column, right: Column) -> Column:
-    """The share of two trees' text that lies in paragraphs which both have, from 0 to 1.
+    """The share of two trees' text that lies in sentences which both have, from 0 to 1.
 
-    A paragraph counts as often as both hold it, wherever it stands. Equal roots give 1 without a look at the leaves.
+    A sentence counts as often as both hold it, wherever it stands. Equal roots give 1 without a look at the leaves.
     """
 
     def signed(tree: Column, sign: int) -> Column:
-        leaves = F.flatten(tree["sections"]["paragraphs"])
+        leaves = F.flatten(F.flatten(tree["sections"]["paragraphs"])["sentences"])
         return F.transform(
             leaves, lambda leaf: F.struct(leaf["hash"].alias("hash"), (leaf["size"] * sign).alias("size"))
         )

@@ -2,6 +2,7 @@
 
 import hashlib
 import random
+import re
 import zlib
 from collections import Counter
 from itertools import product
@@ -14,20 +15,25 @@ from tests.llm.support import documents, odd_rows, prose
 from tests.support import frame, records
 
 
+def sentences(text: str | None) -> list[str]:
+    return re.split(r"\n|(?<=[.!?]) ", text or "")
+
+
 def root_of(text: str | None) -> str:
     def digest(*parts: str) -> str:
         return hashlib.sha256(":".join(parts).encode()).hexdigest()
 
     sections = [[]]
     for paragraph in (text or "").split("\n"):
-        sections[-1].append(digest("paragraph", paragraph))
+        sections[-1].append(digest("paragraph", *[digest("sentence", one) for one in sentences(paragraph)]))
         if zlib.crc32(paragraph.encode()) % 8 == 0:
             sections.append([])
     return digest("root", *[digest("section", *leaves) for leaves in sections if leaves])
 
 
 def test_roots_are_equal_exactly_for_equal_texts(spark):
-    rows = [*enumerate(["a\nb", "b\na", "a\nb\n", "a\n\nb", "a\nb ", "A\nb", "a\nb", "\n" * 50_000]), *odd_rows()]
+    lines = ["a\nb", "b\na", "a\nb\n", "a\n\nb", "a\nb ", "A\nb", "a\nb", "\n" * 50_000]
+    rows = [*enumerate([*lines, "a. b", "a.  b", "a.b", "a.\nb", "a. ", "a.", "a? " * 50_000]), *odd_rows()]
     fingerprints = fingerprint_documents(documents(spark, rows))
     assert Counter(records(fingerprints, "doc_id", "fingerprint")) == Counter((n, root_of(text)) for n, text in rows)
     assert len({root_of(text) for _, text in rows}) == len({text or "" for _, text in rows})
@@ -35,12 +41,14 @@ def test_roots_are_equal_exactly_for_equal_texts(spark):
     assert fingerprint_documents(documents(spark, [])).isEmpty()
 
 
-def test_likeness_is_the_share_of_text_in_common_paragraphs(spark):
+def test_likeness_is_the_share_of_text_in_common_sentences(spark):
     def expected(left: str | None, right: str | None) -> float:
-        a, b = (Counter((text or "").split("\n")) for text in (left, right))
+        a, b = (Counter(sentences(text)) for text in (left, right))
         return 2 * sum(len(line) + 1 for line in (a & b).elements()) / sum(len(line) + 1 for line in (a + b).elements())
 
-    pairs = list(product([None, "", "aaa\nb", "b\naaa", "aaa\naaa\naaa\né🌱", "aaa\naaa", "other"], repeat=2))
+    lines = [None, "", "aaa\nb", "b\naaa", "aaa\naaa\naaa\né🌱", "aaa\naaa", "other"]
+    pairs = list(product([*lines, "One. Two! aaa", "One. Six? aaa", "Two!\nOne. One."], repeat=2))
+    assert expected("One. Two! aaa", "One. Six? aaa") == 9 / 14
     texts = frame(spark, "left string, right string", pairs)
     found = texts.select("left", "right", tree_likeness(merkle_tree(F.col("left")), merkle_tree(F.col("right"))))
     assert {row[:2]: row[2] for row in records(found)} == pytest.approx({pair: expected(*pair) for pair in pairs})
