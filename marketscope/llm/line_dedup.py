@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from marketscope.llm.cuckoo import CuckooFilter
 from marketscope.llm.tables import ROW_KEY, Stage, broadcast_if_small, keep, row_key
-from marketscope.operators.joins import lookup
+from marketscope.operators.joins import lookup, spread_lookup
 from marketscope.sources.scratch import staging
 from marketscope.sources.store import Store
 
@@ -111,7 +111,7 @@ class LineIndex:
             suspects = stage(self._passing_filters(self._keyed_lines(docs), salts))
             counts = self._in_force(self._store.read("counts").join(suspects.select(_KEY).distinct(), _KEY, "semi"))
             repeated = counts.where(F.col("documents") >= self._min_documents).select(*_KEY, "keeper")
-            surplus = lookup(suspects, repeated, _KEY).where("holder != keeper")
+            surplus = spread_lookup(suspects, repeated, _KEY, ["doc", "position"]).where("holder != keeper")
             drops = keep(surplus.groupBy(ROW_KEY).agg(F.collect_set("position").alias("dropped")), "dropped-lines")
 
         lines, dropped = F.col("lines"), F.col("dropped")

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from marketscope.llm.ordering import running_total
 from marketscope.llm.tables import ROW_KEY, Stage, keep, row_key
-from marketscope.operators.joins import lookup
+from marketscope.operators.joins import spread_lookup
 from marketscope.sources.scratch import staging
 
 _WORD = r"[^\x20\x09-\x0D]+"
@@ -76,7 +76,7 @@ def _schedule(docs: DataFrame, mix: Mix, stage: Stage) -> tuple[DataFrame, DataF
     sized = stage(docs.select("doc_id", *row_key(docs), "source", size, F.monotonically_increasing_id().alias("row")))
     sources = stage(sized.groupBy("source").agg(F.sum("size").alias("source_size")))
     targets, budget = _targets(_weighted(sources, mix.weights, stage), mix)
-    rows = stage(lookup(sized, targets, ["source"]))
+    rows = stage(spread_lookup(sized, targets, ["source"], ["row"]))
 
     epochs = F.explode(F.sequence(F.lit(0), F.lit(mix.max_epochs - 1))).alias("epoch")
     queued = rows.where("size > 0 AND target > 0").select("row", "doc_id", *_IDENTITY, "size", "target", epochs)

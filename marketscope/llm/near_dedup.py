@@ -22,7 +22,7 @@ from marketscope.llm.bag_minhash import band_keys, shingle_bags, similarities
 from marketscope.llm.batches import pieces
 from marketscope.llm.tables import ROW_KEY, Stage, broadcast_if_small, keep, match_rows, row_key, send_small_batches
 from marketscope.operators.components import connected_components
-from marketscope.operators.joins import lookup
+from marketscope.operators.joins import lookup, spread_lookup
 from marketscope.sources.scratch import staging
 
 _PIECE_BYTES = 1024 * 1024
@@ -134,7 +134,8 @@ def _classified(docs: DataFrame, likeness: Likeness) -> DataFrame:
         banded = bags.select("bag", "load", F.explode("bands").alias("band"))
         shared = stage(banded.groupBy("band").agg(F.count("*").alias("members")).where("members > 1"))
         members = stage(banded.join(broadcast_if_small(shared), "band"))
-        members = stage(lookup(members, members.groupBy("band").agg(F.min("bag").alias("pivot")), ["band"]))
+        pivots = members.groupBy("band").agg(F.min("bag").alias("pivot"))
+        members = stage(spread_lookup(members, pivots, ["band"], ["bag"]))
         wanted = stage(bags.select("bag", *ROW_KEY).join(members.select("bag").distinct(), "bag", "left_semi"))
         texts = docs.select(*row_key(docs), "text").join(broadcast_if_small(wanted), ROW_KEY)
         texts = stage(texts.select("bag", "text").distinct())
@@ -155,7 +156,8 @@ def _classified(docs: DataFrame, likeness: Likeness) -> DataFrame:
         classes = rows.groupBy("class").agg(
             F.min("doc_id").alias("class_id"), F.sum("copies").alias("class_size"), F.min(seniority).alias("senior")
         )
-        described = lookup(rows, classes, ["class"]).withColumn("is_representative", seniority == F.col("senior"))
+        described = spread_lookup(rows, classes, ["class"], ROW_KEY)
+        described = described.withColumn("is_representative", seniority == F.col("senior"))
         return keep(described.drop("bag", "class", "senior"), "near-duplicates")
 
 

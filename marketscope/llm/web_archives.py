@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 from marketscope.llm.tables import unused_folder
 from marketscope.llm.task_files import open_stream, publish
 from marketscope.llm.web_records import digest, gzip_member, read_arc, read_warc, split_http, to_warc
-from marketscope.operators.joins import lookup
+from marketscope.operators.joins import spread_lookup
 from marketscope.sources.scratch import staging
 
 _BATCH_ROWS = 2000
@@ -55,7 +55,8 @@ def _revisits(captures: DataFrame, precedence: Sequence[Column | str]) -> DataFr
     """Per file, the ``revisits`` among its captures: each one's offset, and the original it refers to."""
     rank, original = F.struct(*precedence, "path", "offset"), F.struct("record_id", "url", "date")
     payloads = captures.groupBy("digest").agg(F.count("*").alias("copies"), F.min_by(original, rank).alias("original"))
-    copies = lookup(captures.select("path", "offset", "record_id", "digest"), payloads.where("copies > 1"), ["digest"])
+    places = captures.select("path", "offset", "record_id", "digest")
+    copies = spread_lookup(places, payloads.where("copies > 1"), ["digest"], ["path", "offset"])
     later = copies.where(F.col("record_id") != F.col("original.record_id"))
     return later.groupBy("path").agg(F.collect_list(F.struct("offset", "original")).alias("revisits"))
 
