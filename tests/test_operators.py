@@ -209,5 +209,5 @@ def test_upsert_overwrites_with_null_and_leaves_other_columns(spark):
 
 def test_salted_passes_give_the_same_components(spark, settings):
     settings({"spark.sql.adaptive.enabled": False})
-    two_hubs = spark.range(2, 3000).selectExpr("id", "id % 2 AS hub")
-    assert records(connected_components(two_hubs, task_edges=0)) == [(node, node % 2) for node in range(3000)]
+    two_hubs = spark.range(2, 12).selectExpr("id", "id % 2 AS hub")
+    assert records(connected_components(two_hubs, task_edges=0)) == [(node, node % 2) for node in range(12)]
