@@ -6,7 +6,7 @@ from importlib import resources
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketscope.llm import chat, decontamination, language_id, mixing, near_dedup, quality, token_shards
+from marketscope.llm import chat, decontamination, language_id, mixing, near_dedup, quality, simhash, token_shards
 from marketscope.llm.line_dedup import LineIndex
 from marketscope.llm.tables import read_table
 from marketscope.sources.scratch import fresh_folder
@@ -44,6 +44,11 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_dedup.near_duplicate_classes(read_table(spark, data_dir, "documents"))
 
 
+def simhash_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's SimHash over four-word shingles, and its group of fingerprints that link within four bits."""
+    return simhash.simhash_components(read_table(spark, data_dir, "documents"))
+
+
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's probability of being good, learned from the labelled ones, and whether to keep it."""
     return quality.score_quality(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
