@@ -56,10 +56,10 @@ def archive_catalog(archive_apps: DataFrame, date_formats: Sequence[str] = ISO_O
     return dated.selectExpr(*[f"{archive} AS {name}" for name, (archive, _) in _COLUMNS.items()])
 
 
-def live_catalog(apps: DataFrame) -> DataFrame:
-    """The saved listings as a catalog."""
+def live_catalog(apps: DataFrame, *carried: str) -> DataFrame:
+    """The saved listings as a catalog, with any further columns that are to be ``carried`` along."""
     dated = apps.withColumn("updated_at", from_epoch("updated"))
-    return dated.selectExpr(*[f"{live} AS {name}" for name, (_, live) in _COLUMNS.items()])
+    return dated.selectExpr(*[f"{live} AS {name}" for name, (_, live) in _COLUMNS.items()], *carried)
 
 
 def strict_clean() -> Column:

@@ -72,7 +72,8 @@ def compare_snapshots(headlines: DataFrame) -> DataFrame:
     return headlines.withColumn("score_direction", F.when(F.col("snapshot") == "live", direction))
 
 
-def _genre_means(rated_only: bool) -> dict[str, Column]:
+def genre_means(rated_only: bool = False) -> dict[str, Column]:
+    """The values that ``genre_stats`` averages, by the name of their mean."""
     return {
         "avg_score": positive("score") if rated_only else F.col("score"),
         "free_share": F.col("free"),
@@ -87,12 +88,12 @@ def genre_stats(catalog: DataFrame, rated_only: bool = False) -> DataFrame:
 
     The mean score counts unrated apps as 0 unless ``rated_only`` is set.
     """
-    return install_profile(with_genre(catalog), ["genre"], _genre_means(rated_only))
+    return install_profile(with_genre(catalog), ["genre"], genre_means(rated_only))
 
 
 def scoped_genre_stats(flagged: DataFrame, rated_only: bool = False) -> DataFrame:
     """``genre_stats`` per snapshot and scope. The scopes part ways only after the one scan has been aggregated."""
-    buckets = install_buckets(with_genre(flagged), ["snapshot", "is_indie", "genre"], _genre_means(rated_only))
+    buckets = install_buckets(with_genre(flagged), ["snapshot", "is_indie", "genre"], genre_means(rated_only))
     return profile_buckets(in_both_scopes(buckets), ["snapshot", "scope", "genre"])
 
 

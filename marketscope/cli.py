@@ -10,7 +10,6 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from marketscope.ingest.queries import collection_status
-from marketscope.operators.profiling import row_counts
 from marketscope.plans import collection, dashboards, estimates, exchange, exploration, overview, report, research
 from marketscope.registry import QUERIES
 from marketscope.session import get_session
@@ -24,12 +23,14 @@ from marketscope.streaming.runner import Pace
 JOBS = {
     "discover": collection.run_discovery,
     "extract": collection.run_extraction,
+    "catch-up": collection.run_catch_up,
     "cycle": collection.run_cycle,
     "merge-signals": collection.run_signal_merge,
     "merge-queue": collection.run_queue_merge,
     "normalize-payloads": collection.run_normalization,
     "upsert-apps": collection.run_app_upsert,
     "append-country-stats": collection.run_country_append,
+    "append-with-ids": collection.run_serial_append,
     "refresh-genres": collection.run_genre_refresh,
     "stream-snapshot": snapshot.run_snapshot,
     "audit": collection.run_audit,
@@ -87,7 +88,8 @@ def _show(df: DataFrame, rows: int = 100) -> None:
 def _run_job(job: Callable, spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a job and report the row counts of its output folder."""
     store = job(spark, args.input, args.output, **_chosen(job, args))
-    _show(row_counts(store.read_all({*store.written(), *filter(store.has, COLLECTED)})))
+    for name in sorted({*store.written(), *filter(store.has, COLLECTED)}):
+        print(f"{name:40}{store.row_count(name):>16,}")
 
 
 def _run_stream(job: Callable, spark: SparkSession, args: argparse.Namespace) -> None:

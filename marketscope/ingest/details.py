@@ -13,7 +13,8 @@ from marketscope.functions.numeric import or_zero
 from marketscope.functions.temporal import utc_date
 from marketscope.ingest.fetches import ERROR_LENGTH, FETCH_ORDER
 from marketscope.ingest.payloads import parse_payloads
-from marketscope.operators.joins import lookup, overwrite, update, upsert
+from marketscope.operators.changes import paired, revised
+from marketscope.operators.joins import lookup
 from marketscope.operators.ranking import first_per_key, largest_first, rank_all
 from marketscope.sources.schemas import LISTING, MARKET_FIGURES
 
@@ -75,22 +76,22 @@ def deciding_baselines(baselines: DataFrame) -> DataFrame:
     return baselines.groupBy("app_id").agg(deciding.alias("deciding")).select("app_id", "deciding.*")
 
 
-def record_outcomes(queue: DataFrame, decided: DataFrame) -> DataFrame:
-    """Write each app's outcome to its queue row. Apps that were never queued are ignored."""
-    return update(queue, decided.select("app_id", *OUTCOME), "app_id", overwrite(*OUTCOME))
-
-
-def fetched_listings(visits: DataFrame) -> DataFrame:
-    """An ``apps`` row per app from its accepted baselines, with the order of its ``first_fetch`` and ``last_fetch``."""
+def visit_listings(visits: DataFrame, *carried: str) -> DataFrame:
+    """An ``apps`` row per accepted baseline, whose order is both its ``first_fetch`` and its ``last_fetch``."""
     order = f"struct({', '.join(FETCH_ORDER)})"
-    rows = visits.selectExpr(
+    return visits.selectExpr(
         "app_id",
         *[f"listing.{name}" for name in visits.schema["listing"].dataType.names if name != "app_id"],
         "fetched_at AS scraped_at",
         f"{order} AS first_fetch",
         f"{order} AS last_fetch",
+        *carried,
     )
-    return combine_listings(rows)
+
+
+def fetched_listings(visits: DataFrame) -> DataFrame:
+    """An ``apps`` row per app from its accepted baselines, with the order of its ``first_fetch`` and ``last_fetch``."""
+    return combine_listings(visit_listings(visits))
 
 
 def combine_listings(listings: DataFrame) -> DataFrame:
@@ -107,15 +108,29 @@ def combine_listings(listings: DataFrame) -> DataFrame:
     return ends.select("app_id", "early.*", "late.*").selectExpr(*listings.columns)
 
 
-def upsert_listings(apps: DataFrame, listings: DataFrame) -> DataFrame:
-    """Insert the new ``fetched_listings`` into ``apps`` and refresh the known ones."""
-    return upsert(apps, listings.drop("first_fetch", "last_fetch"), "app_id", overwrite(*REFRESHED))
+def listing_changes(apps: DataFrame, listings: DataFrame) -> DataFrame:
+    """The changes that insert the new ``fetched_listings`` into ``apps`` and refresh the known ones.
 
-
-def touched_apps(apps: DataFrame, listings: DataFrame) -> DataFrame:
-    """The ``app_id`` of each of the ``fetched_listings``, and whether it ``is_new`` to ``apps``."""
-    known = apps.select("app_id", F.lit(False).alias("is_new")).join(listings, "app_id", "left_semi")
-    return listings.select("app_id").join(known, "app_id", "left").fillna(True, ["is_new"])
+    Stored rows track their first and last fetch, so one that lands late supplies just what its turn entitles it to.
+    A ``withdrawn`` visit is undone first, unless another has been upserted beside it: an app that it inserted goes, and
+    one that was there before all fetches gets back the figures it was ``given`` with.
+    """
+    pairs = paired(apps, listings, ["app_id"]).where("new IS NOT NULL")
+    steps = {
+        "undone": "old.last_fetch.fetch_id = new.withdrawn AND nvl(old.first_fetch, old.last_fetch) = old.last_fetch",
+        "stands": "old IS NOT NULL AND NOT (undone AND old.first_fetch IS NOT NULL)",
+        "offered": "new.scraped_at IS NOT NULL",
+        "is_first": "offered AND (NOT stands OR new.first_fetch < old.first_fetch)",
+        "is_last": "offered AND (undone OR old.last_fetch IS NULL OR new.last_fetch > old.last_fetch)",
+    }
+    pairs = pairs.selectExpr("*", *[f"({condition}) IS TRUE AS {name}" for name, condition in steps.items()])
+    values = {
+        **{name: f"if(is_first, new.{name}, old.{name})" for name in (*LISTING, "first_fetch")},
+        **{name: f"if(is_last, new.{name}, if(undone, old.given.{name}, old.{name}))" for name in REFRESHED},
+        "last_fetch": "if(is_last, new.last_fetch, if(undone, NULL, old.last_fetch))",
+        "given": f"if(stands AND old.last_fetch IS NULL, ({', '.join(f'old.{c}' for c in REFRESHED)}), old.given)",
+    }
+    return revised(pairs, values, "stands OR offered")
 
 
 def market_figures(payloads: DataFrame) -> DataFrame:

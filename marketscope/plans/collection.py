@@ -2,44 +2,33 @@
 
 On its first run an output folder starts from the input folder's tables, or from empty ones. Every job ends in a
 single commit, so a stopped run leaves no trace. A job reads only the files that have landed since its last run, and
-rewrites no table that they do not change.
+after the first run rewrites only the buckets that they change. However the fetches are split over its runs, and in
+whatever order they land, it ends with the tables of a single run, serial ids aside.
 """
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketscope.analysis import big_tech, market, opportunity
-from marketscope.analysis.catalog import live_catalog, with_genre
+from marketscope.analysis import big_tech, genre_view, opportunity
+from marketscope.analysis.catalog import live_catalog
 from marketscope.ingest import details, discovery, health
-from marketscope.ingest.fetches import FETCH_ORDER, not_overtaken, turn_if_failed
 from marketscope.ingest.payloads import parse_payloads
 from marketscope.ingest.sightings import ListLengths, distinct_fetches, parse_fetches, sightings
-from marketscope.operators.joins import unseen
+from marketscope.ingest.tables import CollectionTables
+from marketscope.operators.changes import signed_rows
+from marketscope.plans import replay
 from marketscope.plans.overview import summary_sections
 from marketscope.sources.landing import Landed, unread
 from marketscope.sources.schemas import COLLECTED, LISTING
 from marketscope.sources.scratch import staging
-from marketscope.sources.store import SLICE, Derived, Rows, Store
-
-# Fetches whose sightings are in the queue's counts. Counting is the one write that cannot simply be repeated.
-COUNTED_FETCHES = "counted_fetches"
-# Fetches that discovery has applied to signals and ledger, with their turn.
-APPLIED_FETCHES = "applied_fetches"
-# Baselines that extraction is through with. Those that decided their app have its status.
-SETTLED_BASELINES = "settled_baselines"
-# Payloads that extraction could not settle when they landed: their app was not due, or their baseline not there.
-HELD_PAYLOADS = "held_payloads"
-# The last fetch of each app in each upsert of listings.
-UPSERTED_FETCHES = "upserted_fetches"
+from marketscope.sources.store import Derived, Store
+
 # The baselines that the market backfill has seen, and the market figures that landed ahead of theirs.
 JUDGED_BASELINES = "judged_baselines"
 UNPAIRED_FIGURES = "unpaired_figures"
-# The note that says which apps and brands the genre statistics were built from.
-_GENRE_INPUTS = "genre_inputs"
-
-_Stage = Callable[[DataFrame], DataFrame]
+# The sums behind the genre statistics, and the note that says which folders of apps and which brands they reflect.
+GENRE_CELLS = "genre_cells"
+_GENRE_INPUTS = "genre_cell_inputs"
 
 
 def _open(spark: SparkSession, input_dir: str, output_dir: str, table: str, job: str) -> tuple[Store, Landed]:
@@ -50,33 +39,9 @@ def _open(spark: SparkSession, input_dir: str, output_dir: str, table: str, job:
     return store, landed
 
 
-def _merged(
-    merge: Callable[[DataFrame, DataFrame], DataFrame], stored: DataFrame, batch: DataFrame
-) -> DataFrame | None:
-    """The table with a staged batch merged in, or None if there is nothing to merge."""
-    return None if batch.isEmpty() else merge(stored, batch)
-
-
-def _counting(store: Store, fetches: DataFrame, stage: _Stage) -> tuple[dict[str, Rows], dict[str, Rows]]:
-    """What to replace and what to append in order to count staged fetches into the queue, each once."""
-    uncounted = unseen(fetches, store.read_or(COUNTED_FETCHES, fetches), ["fetch_id"])
-    counts = discovery.sighting_counts(sightings(uncounted))
-    return (
-        {"app_queue": lambda: _merged(discovery.merge_queue, store.read("app_queue"), stage(counts))},
-        {COUNTED_FETCHES: uncounted.select("fetch_id")},
-    )
-
-
-def _new_signals(store: Store, signals: DataFrame) -> DataFrame:
-    return unseen(signals, store.read("discovery_signals"), ["signal_key"]).drop("fetch_id")
-
-
-def _new_figures(store: Store, figures: DataFrame) -> DataFrame | None:
-    """The staged figures that are not stored yet, sliced by day. Only their own days are looked at."""
-    days = figures.agg(F.collect_set("scrape_date")).first()[0]
-    stored = store.read_slices("app_country_stats", days).where(F.col("scrape_date").isin(days))
-    new = unseen(figures, stored, details.COUNTRY_STATS_KEY).drop("fetch_id")
-    return new.withColumn(SLICE, F.col("scrape_date")) if days else None
+def _offered(rows: DataFrame) -> DataFrame:
+    """A backfill takes nothing back."""
+    return rows.withColumn("weight", F.lit(1))
 
 
 def run_discovery(
@@ -89,37 +54,26 @@ def run_discovery(
 ) -> Store:
     """Apply chart and search fetches to the signals, the app queue and the task ledger, skipping finished tasks.
 
-    The ledger's outcomes do not depend on the order in which fetches land. Sightings are never taken back, though:
-    if a task's first success lands late, those of its later attempts that were applied meanwhile stay.
+    If a task's first success lands late, the attempts after it that were applied meanwhile are taken back, with their
+    signals and sightings, and listed in ``overturned_attempts``. An app that only they had found leaves the queue.
     """
     store, landed = _open(spark, input_dir, output_dir, "discovery_fetches", "discovery")
-    if not landed.receipt:
-        return store
-    ledger = store.read("discovery_tasks")
-    with staging(spark) as stage:
-        parsed = stage(distinct_fetches(landed.rows, ListLengths(chart_length, search_length)))
-        applied = store.read_or(APPLIED_FETCHES, discovery.attempts(parsed))
-        fetches = stage(discovery.applicable_fetches(parsed, ledger, applied))
-        outcomes, (queue, counted) = discovery.task_outcomes(fetches, applied), _counting(store, fetches, stage)
-        store.commit(
-            replace={"discovery_tasks": lambda: _merged(discovery.merge_ledger, ledger, stage(outcomes)), **queue},
-            append={
-                "discovery_signals": lambda: _new_signals(store, stage(discovery.first_signals(sightings(fetches)))),
-                APPLIED_FETCHES: discovery.attempts(fetches),
-                **counted,
-                **landed.receipt,
-            },
-        )
+    if landed.receipt:
+        run, lengths = store.note("discovery_runs", 0), ListLengths(chart_length, search_length)
+        with staging(spark) as stage:
+            writes, log = replay.discover(CollectionTables(store, stage), landed.rows, lengths, run)
+            store.commit(writes, {**log, **landed.receipt}, {"discovery_runs": run + 1})
     return store
 
 
 def run_signal_merge(spark: SparkSession, input_dir: str, output_dir: str) -> Store:
-    """Append the new signals in all landed fetches, whatever the state of their tasks."""
+    """Append the new signals in all landed fetches under new serial ids, whatever the state of their tasks."""
     store, landed = _open(spark, input_dir, output_dir, "discovery_fetches", "signal_merge")
     if landed.receipt:
         with staging(spark) as stage:
-            signals = stage(discovery.first_signals(sightings(parse_fetches(landed.rows))))
-            store.commit(append={"discovery_signals": _new_signals(store, signals), **landed.receipt})
+            tables = CollectionTables(store, stage)
+            offers = _offered(discovery.as_signals(sightings(stage(parse_fetches(landed.rows)))))
+            store.commit({tables.signals.name: lambda: replay.add_signals(tables, offers)}, landed.receipt)
     return store
 
 
@@ -128,28 +82,11 @@ def run_queue_merge(spark: SparkSession, input_dir: str, output_dir: str) -> Sto
     store, landed = _open(spark, input_dir, output_dir, "discovery_fetches", "queue_merge")
     if landed.receipt:
         with staging(spark) as stage:
-            queue, counted = _counting(store, stage(distinct_fetches(landed.rows)), stage)
-            store.commit(replace=queue, append={**counted, **landed.receipt})
+            fetches = _offered(stage(distinct_fetches(landed.rows)))
+            store.commit(replay.count_sightings(CollectionTables(store, stage), fetches), landed.receipt)
     return store
 
 
-def _turns(payloads: DataFrame, settled: DataFrame, queue: DataFrame, backlog_limit: int, stage: _Stage) -> DataFrame:
-    """What this run does with each visit that the payloads belong to, found from their ids alone.
-
-    A visit has ``was_settled`` and its earlier ``status``, or is settled now: by parsing if it ``is_due``, and unread
-    if its app needs no visit. Visits without a row have to be held.
-    """
-    visits = payloads.select(F.coalesce("baseline_id", "fetch_id").alias("fetch_id")).distinct()
-    before = settled.join(stage(visits), "fetch_id", "left_semi") if settled.inputFiles() else settled
-    due = details.backlog(queue, backlog_limit) if backlog_limit else details.waiting_apps(queue)
-    apps = due.select("app_id", F.lit(True).alias("is_due")).union(
-        queue.where(~details.is_waiting()).select("app_id", F.lit(False))
-    )
-    baselines = payloads.where("baseline_id IS NULL").select("app_id", *FETCH_ORDER).distinct()
-    now = baselines.join(before, "fetch_id", "left_anti").join(apps, "app_id").withColumn("was_settled", F.lit(False))
-    return stage(before.withColumn("was_settled", F.lit(True)).unionByName(now, allowMissingColumns=True))
-
-
 def run_extraction(
     spark: SparkSession,
     input_dir: str,
@@ -161,47 +98,27 @@ def run_extraction(
     """Settle waiting apps with their detail payloads, saving listings and market figures of those large enough.
 
     A ``backlog_limit`` above 0 handles only that many apps from the head of the backlog. Payloads of apps that are
-    not queued or not due yet, and market fetches ahead of their baseline, are held unparsed until their time comes.
+    not queued or not due yet, and market fetches ahead of their baseline, are kept until their time comes. A baseline
+    that lands late can overturn the one that decided its app, whose listing and market rows are then taken back.
+    ``app_changes`` says what each run has done to each app.
     """
     store, landed = _open(spark, input_dir, output_dir, "detail_payloads", "extraction")
-    queue, held = store.read("app_queue"), store.read_or(HELD_PAYLOADS, landed.rows)
-    record = ["app_id", *FETCH_ORDER, "status"]
-    store.declare({SETTLED_BASELINES: landed.rows.withColumn("status", F.lit("")).select(record)})
-    payloads, settled = landed.rows.unionByName(held), store.read(SETTLED_BASELINES)
-
-    def of_visits(rows: DataFrame, visits: DataFrame, how: str = "left_semi") -> DataFrame:
-        return rows.join(visits.selectExpr("fetch_id AS visit"), F.expr("nvl(baseline_id, fetch_id) = visit"), how)
-
     with staging(spark) as stage:
-        turns = _turns(payloads, settled, queue, backlog_limit, stage)
-        if not landed.receipt and turns.where("is_due").isEmpty():
-            return store
-        # Baselines compete on their install figure alone, and only the winners are parsed in full.
-        triaged = details.triage_baselines(of_visits(payloads, turns.where("is_due")), install_floor, ["min_installs"])
-        deciding = details.deciding_baselines(triaged.drop("listing"))
-        decided = stage(not_overtaken(deciding, settled.where("status = 'failed'"), "app_id", turn_if_failed()))
-        saved = details.accepted(decided).select("fetch_id")
-        listings = details.fetched_listings(details.triage_baselines(of_visits(payloads, saved), install_floor))
-        ever_saved = saved.union(details.accepted(turns).select("fetch_id"))
-        markets = details.market_figures(of_visits(landed.rows, ever_saved).unionByName(of_visits(held, saved)))
-        figures = details.earliest_figures(markets.drop("baseline_id"))
-        outcomes = decided.select("fetch_id", "status")
-        settling = turns.where("NOT was_settled").drop("status").join(outcomes, "fetch_id", "left")
-        store.commit(
-            replace={
-                "app_queue": lambda: _merged(details.record_outcomes, queue, decided),
-                "apps": lambda: _merged(details.upsert_listings, store.read("apps"), stage(listings)),
-            },
-            append={
-                "app_country_stats": lambda: _new_figures(store, stage(figures)),
-                SETTLED_BASELINES: settling.select(record),
-                HELD_PAYLOADS: of_visits(landed.rows, turns, "left_anti"),
-                **landed.receipt,
-            },
-        )
+        tables, run = CollectionTables(store, stage), store.note("extraction_runs", 0)
+        if landed.receipt or replay.has_unsettled_apps(tables):
+            writes, log = replay.extract(tables, landed.rows, install_floor, backlog_limit, run)
+            store.commit(writes, {**log, **landed.receipt}, {"extraction_runs": run + 1})
     return store
 
 
+def run_catch_up(
+    spark: SparkSession, input_dir: str, output_dir: str, *, install_floor: int = details.INSTALL_FLOOR
+) -> Store:
+    """Apply all that has landed, however late: first the charts and searches, and then the detail payloads."""
+    run_discovery(spark, input_dir, output_dir)
+    return run_extraction(spark, input_dir, output_dir, install_floor=install_floor)
+
+
 def run_cycle(
     spark: SparkSession, input_dir: str, output_dir: str, *, install_floor: int = details.INSTALL_FLOOR
 ) -> Store:
@@ -209,8 +126,7 @@ def run_cycle(
 
     Each step commits on its own and skips what it has done, so a run that stopped anywhere is simply started again.
     """
-    run_discovery(spark, input_dir, output_dir)
-    store = run_extraction(spark, input_dir, output_dir, install_floor=install_floor)
+    store = run_catch_up(spark, input_dir, output_dir, install_floor=install_floor)
     summary, inputs = summary_sections(spark, output_dir), store.fingerprint(*COLLECTED)
     store.materialize(
         {
@@ -222,13 +138,9 @@ def run_cycle(
     return store
 
 
-def _newer_listings(store: Store, landed: Landed, install_floor: int, stage: _Stage) -> tuple[DataFrame, dict]:
-    """The staged listings of the landed baselines, unless a newer fetch was upserted before, and what to append."""
-    listings = details.fetched_listings(details.accepted(details.triage_baselines(landed.rows, install_floor)))
-    if store.has(UPSERTED_FETCHES):
-        listings = not_overtaken(stage(listings), store.read(UPSERTED_FETCHES), "app_id", F.col("last_fetch"))
-    listings = stage(listings)
-    return listings, {UPSERTED_FETCHES: listings.select("app_id", "last_fetch.*"), **landed.receipt}
+def _listing_changes(tables: CollectionTables, landed: Landed, install_floor: int) -> DataFrame:
+    accepted = details.accepted(details.triage_baselines(landed.rows, install_floor))
+    return replay.upsert_changes(tables, details.fetched_listings(accepted))
 
 
 def run_app_upsert(
@@ -238,8 +150,9 @@ def run_app_upsert(
     store, landed = _open(spark, input_dir, output_dir, "detail_payloads", "app_upsert")
     if landed.receipt:
         with staging(spark) as stage:
-            listings, progress = _newer_listings(store, landed, install_floor, stage)
-            store.commit({"apps": lambda: _merged(details.upsert_listings, store.read("apps"), listings)}, progress)
+            tables = CollectionTables(store, stage)
+            changes = _listing_changes(tables, landed, install_floor)
+            store.commit({tables.apps.name: lambda: tables.apps.patch(changes)}, landed.receipt)
     return store
 
 
@@ -251,48 +164,74 @@ def run_country_append(
     if not landed.receipt:
         return store
     with staging(spark) as stage:
+        tables = CollectionTables(store, stage)
         triaged = details.triage_baselines(landed.rows, install_floor, ["min_installs"])
         baselines, figures = stage(triaged.select("fetch_id", "status")), stage(details.market_figures(landed.rows))
         judged, waiting = store.read_or(JUDGED_BASELINES, baselines), store.read_or(UNPAIRED_FIGURES, figures)
         complete, unpaired = details.pair_figures(baselines, figures, judged, waiting)
+        changes = replay.figure_changes(tables, _offered(stage(complete)))
         store.commit(
-            append={
-                "app_country_stats": lambda: _new_figures(store, stage(complete)),
-                JUDGED_BASELINES: baselines,
-                UNPAIRED_FIGURES: unpaired,
-                **landed.receipt,
-            }
+            replace={tables.country_stats.name: lambda: tables.country_stats.patch(changes)},
+            append={JUDGED_BASELINES: baselines, UNPAIRED_FIGURES: unpaired, **landed.receipt},
         )
     return store
 
 
+def run_serial_append(
+    spark: SparkSession, input_dir: str, output_dir: str, *, install_floor: int = details.INSTALL_FLOOR
+) -> Store:
+    """Append new signals and market figures, numbered as the collector's database would number them.
+
+    Stored rows keep their ids. New ones continue above every id that their table has had, in order of their time.
+    """
+    run_signal_merge(spark, input_dir, output_dir)
+    return run_country_append(spark, input_dir, output_dir, install_floor=install_floor)
+
+
 def run_genre_refresh(
     spark: SparkSession, input_dir: str, output_dir: str, *, install_floor: int = details.INSTALL_FLOOR
 ) -> Store:
-    """Upsert listings and rebuild the independent genre statistics and the ranking that rests on them.
+    """Upsert listings and refresh the independent genre statistics and the ranking that rests on them.
 
-    All three tables change in one commit, so the statistics can never lag behind the apps.
+    All three tables change in one commit, so the statistics can never lag behind the apps. Only the upserted apps are
+    aggregated, and those in buckets that other jobs have rewritten since. A change of brands starts the sums anew.
     """
     store, landed = _open(spark, input_dir, output_dir, "detail_payloads", "genre_refresh")
-    if not landed.receipt and store.note(_GENRE_INPUTS) == store.fingerprint("apps", "big_tech_names"):
+    inputs = {"brands": store.fingerprint("big_tech_names"), "apps": store.folders("apps")}
+    reflected = store.note(_GENRE_INPUTS, {})
+    if not landed.receipt and reflected == inputs:
         return store
-    stored, brands = store.read("apps"), big_tech.Brands(store.read("big_tech_names"))
+    brands = big_tech.Brands(store.read("big_tech_names"))
+
+    def indies(apps: DataFrame, *carried: str) -> DataFrame:
+        return big_tech.indie_only(big_tech.flag_big_tech(live_catalog(apps, *carried), brands))
+
+    def weighted(folders: set[str], weight: int) -> DataFrame:
+        return indies(store.read("apps", folders).withColumn("weight", F.lit(weight)), "weight")
+
     with staging(spark) as stage:
-        listings, progress = _newer_listings(store, landed, install_floor, stage)
-        apps = details.upsert_listings(stored, listings)
-        indies = with_genre(big_tech.indie_only(big_tech.flag_big_tech(live_catalog(apps), brands)))
-        touched = details.touched_apps(stored, listings).join(indies.select("app_id", "genre"), "app_id")
-        changes = touched.groupBy("genre").agg(
+        tables = CollectionTables(store, stage)
+        changes = _listing_changes(tables, landed, install_floor)
+        patched = tables.apps.patch(changes)
+
+        resumes = reflected.get("brands") == inputs["brands"]
+        summed, stored = set(reflected["apps"] if resumes else ()), set(inputs["apps"])
+        by_others = weighted(stored - summed, 1).union(weighted(summed - stored, -1))
+        change = genre_view.cells_of(indies(signed_rows(changes), "weight").union(by_others))
+        cells = stage(genre_view.adjusted(store.read(GENRE_CELLS) if resumes else change.limit(0), change))
+
+        upserted = indies(changes.selectExpr("after.*", "before IS NULL AS is_new"), "is_new").groupBy("genre").agg(
             F.count_if("is_new").alias("new_apps"), F.count_if(~F.col("is_new")).alias("refreshed_apps")
         )
-        stats = stage(market.genre_stats(indies).join(changes, "genre", "left").fillna(0, changes.columns[1:]))
-        tables = {
-            "apps": lambda: None if listings.isEmpty() else apps,
-            "live_genre_stats_indie": stats,
+        stats = genre_view.stats_of(cells)
+        results = {
+            tables.apps.name: lambda: patched,
+            GENRE_CELLS: cells,
+            "live_genre_stats_indie": stats.join(upserted, "genre", "left").fillna(0, upserted.columns[1:]),
             "live_opportunity": opportunity.rank_genres(stats),
         }
-        store.commit(tables, progress)
-    store.commit(notes={_GENRE_INPUTS: store.fingerprint("apps", "big_tech_names")})
+        folders = patched.folders if patched else inputs["apps"]
+        store.commit(results, landed.receipt, {_GENRE_INPUTS: {**inputs, "apps": folders}})
     return store
 
 

@@ -10,11 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketscope.ingest.details import COUNTRY_STATS_KEY
+from marketscope.ingest.tables import CollectionTables
 from marketscope.operators.joins import stack
 from marketscope.operators.profiling import row_counts
 from marketscope.plans import collection, dashboards, estimates, exchange, exploration, overview, report, research
 from marketscope.sources.schemas import ARCHIVE_APPS, MARKET_FIGURES, TASK_FIELDS
-from marketscope.sources.scratch import fresh_folder
+from marketscope.sources.scratch import checkpoint, fresh_folder
 from marketscope.sources.store import Store
 
 # The listing columns that the analyses use, followed by the two free texts that are hardest to carry through CSV.
@@ -28,12 +29,10 @@ def _trial(job: Callable[[SparkSession, str, str], Store], spark: SparkSession,
     return job(spark, data_dir, fresh_folder(spark, job.__name__))
 
 
-def _marking_appended(store: Store, name: str, data_dir: str) -> DataFrame:
-    """A table in which the rows that the data folder does not have are marked ``is_new``."""
-    earlier = Store(store.spark, data_dir).folders(name)
-    return store.read(name, earlier).withColumn("is_new", F.lit(False)).union(
-        store.read(name, set(store.folders(name)) - set(earlier)).withColumn("is_new", F.lit(True))
-    )
+def _marking_appended(store: Store) -> tuple[DataFrame, DataFrame]:
+    """The signals and the market figures, in which the rows that came from fetches are marked ``is_new``."""
+    tables, is_new = CollectionTables(store, checkpoint), F.col("fetch_id").isNotNull()
+    return tables.signals.read().withColumn("is_new", is_new), tables.country_stats.read().withColumn("is_new", is_new)
 
 
 def discovery_run(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,7 +42,9 @@ def discovery_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def detail_extraction_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The app queue after the extraction job has applied the landed detail payloads."""
-    return _trial(collection.run_extraction, spark, data_dir).read("app_queue")
+    queue = _trial(collection.run_extraction, spark, data_dir).read("app_queue")
+    given_type = Store(spark, data_dir).read("app_queue", []).schema["source_count"].dataType
+    return queue.withColumn("source_count", F.col("source_count").cast(given_type))
 
 
 def collection_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,20 +52,19 @@ def collection_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
     store = _trial(collection.run_cycle, spark, data_dir)
     known = Store(spark, data_dir).read("app_queue").select("app_id", F.lit(False).alias("is_new"))
     saved = store.read("apps").select("app_id", F.lit(True).alias("is_saved"))
-    queue = store.read("app_queue").selectExpr("app_id", "status", "bigint(source_count) AS source_count")
+    queue = store.read("app_queue").select("app_id", "status", "source_count")
     return queue.join(known, "app_id", "left").join(saved, "app_id", "left").fillna({"is_new": True, "is_saved": False})
 
 
 def merge_discovery_signals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The signal table once the landed sightings are in it, with the added signals marked."""
-    signals = _marking_appended(_trial(collection.run_signal_merge, spark, data_dir), "discovery_signals", data_dir)
+    signals, _ = _marking_appended(_trial(collection.run_signal_merge, spark, data_dir))
     return signals.select("signal_key", "app_id", *TASK_FIELDS, "chart_rank", "discovered_at", "is_new")
 
 
 def merge_app_queue(spark: SparkSession, data_dir: str) -> DataFrame:
     """The app queue once the landed sightings are counted into it."""
-    queue = _trial(collection.run_queue_merge, spark, data_dir).read("app_queue")
-    return queue.withColumn("source_count", F.col("source_count").cast("bigint"))
+    return _trial(collection.run_queue_merge, spark, data_dir).read("app_queue")
 
 
 def normalize_detail_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,10 +79,20 @@ def upsert_apps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def append_country_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily market figures once the landed ones are appended, with the added rows marked."""
-    stats = _marking_appended(_trial(collection.run_country_append, spark, data_dir), "app_country_stats", data_dir)
+    _, stats = _marking_appended(_trial(collection.run_country_append, spark, data_dir))
     return stats.select(*COUNTRY_STATS_KEY, *MARKET_FIGURES, "scraped_at", "is_new")
 
 
+def assign_serial_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The serial id that each signal and market row from the landed fetches is stored under."""
+    signals, stats = _marking_appended(_trial(collection.run_serial_append, spark, data_dir))
+    keyed = {
+        "discovery_signals": signals.where("is_new").select("signal_key", "discovered_at", "id"),
+        "app_country_stats": stats.where("is_new").select(F.concat_ws("|", *COUNTRY_STATS_KEY), "scraped_at", "id"),
+    }
+    return stack("table_name", {name: rows.toDF("row_key", "first_seen", "serial_id") for name, rows in keyed.items()})
+
+
 def refresh_genre_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The independent genre statistics after the landed listings, with how many apps they added and refreshed."""
     stats = _trial(collection.run_genre_refresh, spark, data_dir).read("live_genre_stats_indie")

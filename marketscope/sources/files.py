@@ -4,7 +4,7 @@ import re
 import uuid
 from urllib.parse import unquote
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def literal_path(path: str) -> str:
@@ -43,6 +43,10 @@ class Files:
         system, path = self._resolve(location)
         return system.getContentSummary(path).getLength() if system.exists(path) else 0
 
+    def size_of(self, stored: DataFrame) -> int:
+        """Bytes in the folders that a table is read from."""
+        return sum(self.size(unquote(folder)) for folder in {file.rpartition("/")[0] for file in stored.inputFiles()})
+
     def matches(self, pattern: str, last: int | None = None) -> list[str]:
         """The locations that match a glob, in name order; all of them or only the ``last`` few."""
         system, path = self._resolve(pattern)

@@ -90,7 +90,7 @@ MARKET_FIGURES = ("installs", "min_installs", "score", "ratings", "reviews", "pr
 TASK_FIELDS = ("source", "country", "category", "keyword", "collection")
 _TASK = dict.fromkeys(TASK_FIELDS, "string")
 
-# ``id`` is the serial number from the collector's database. It is null in rows that were appended here.
+# ``id`` is a serial number. Rows that are appended here continue above those from the collector's database.
 TABLES: dict[str, dict[str, str]] = {
     "archive_apps": ARCHIVE_APPS,
     "archive_records": {"record_id": "bigint", "csv_text": "string"},

@@ -8,13 +8,14 @@ file exists readers see the earlier state, which makes a restart safe even when
 
     <root>/<table>.parquet          a table delivered from outside
     <root>/<table>/<write id>/      data written by a job, in a ``slice=<value>`` folder each if the table is sliced
-    <root>/_commits/00000007.json   the current folders and schema of each written table
+    <root>/_commits/00000007.json   the current folders, schema and row count of each written table
 
 Nothing is ever deleted here; ``superseded`` lists what can be. A store takes one writing job at a time.
 """
 
 import json
 import logging
+import re
 import threading
 import uuid
 from collections.abc import Callable, Iterable, Mapping
@@ -24,7 +25,7 @@ from typing import Any, NamedTuple, TypeVar
 from urllib.parse import unquote
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from marketscope.sources.files import Files, exact_path
@@ -39,8 +40,19 @@ _Result = TypeVar("_Result")
 # Rows with a column of this name are stored in a folder per value, which ``read_slices`` can choose from. The column
 # itself is not stored. Its values should be few and plain, such as days or numbers.
 SLICE = "slice"
+
+
+class Written(NamedTuple):
+    """A table that a job has written itself: all its folders, and what the job has to know of its layout next time."""
+
+    columns: Mapping[str, str]
+    folders: list[str]
+    rows: int
+    layout: Mapping[str, Any] | None = None
+
+
 # Rows to write. Given as a function, they are also built alongside the other writes, and None leaves the table alone.
-Rows = DataFrame | Callable[[], DataFrame | None]
+Rows = DataFrame | Callable[[], DataFrame | Written | None]
 
 
 class Derived(NamedTuple):
@@ -91,12 +103,24 @@ class Store:
         """How many separate writes the table's current rows come from."""
         return len({part.partition(f"/{SLICE}=")[0] for part in self._entry(name)["parts"]})
 
-    def read(self, name: str, folders: Iterable[str] | None = None) -> DataFrame:
+    def row_count(self, name: str) -> int:
+        """The table's number of rows, as observed while they were written. Only a delivered table has to be counted."""
+        rows = self._entry(name).get("rows")
+        return self.read(name).count() if rows is None else rows
+
+    def layout(self, name: str) -> Mapping[str, Any] | None:
+        """The layout that the table was last ``Written`` with. Any other write ends it."""
+        return self._state["tables"].get(name, {}).get("layout")
+
+    def read(
+        self, name: str, folders: Iterable[str] | None = None, columns: Mapping[str, str] | None = None
+    ) -> DataFrame:
         """The table's rows, or those in some of its past or present folders. Later commits do not affect them."""
-        columns = self._entry(name)["columns"]
+        columns = columns or self._entry(name)["columns"]
         folders = self.folders(name) if folders is None else sorted(folders)
         if not folders:
-            return self.spark.range(0).selectExpr(*[f"CAST(NULL AS {kind}) AS `{c}`" for c, kind in columns.items()])
+            nulls = [f"CAST(NULL AS {kind}) AS `{column}`" for column, kind in columns.items()]
+            return self.spark.range(0).selectExpr(*nulls).limit(0)
         return self._read_files(name, folders, columns)
 
     def read_slices(self, name: str, values: Iterable[Any]) -> DataFrame:
@@ -147,9 +171,11 @@ class Store:
 
     def superseded(self) -> list[str]:
         """Written folders that the latest commit does not use. They can go once no job or other store reads them."""
-        in_use = json.dumps(self._state)
-        written = self._files.matches(f"{self.root}/{self.written_folders}")
-        return [folder for folder in written if folder.removeprefix(f"{self.root}/") not in in_use]
+        in_use = set(self._located({"parts": re.findall('"(.*?)"', json.dumps(self._state, ensure_ascii=False))}))
+        partly_used, unused = {folder.rpartition("/")[0] for folder in in_use}, []
+        for folder in self._files.matches(f"{self.root}/{self.written_folders}"):
+            unused += self._files.matches(f"{folder}/*=*") if folder in partly_used else [folder]
+        return [folder for folder in unused if folder not in in_use]
 
     def start_from(self, source: "Store", create: Iterable[str] = ()) -> None:
         """Take over the source's known tables that are missing here, by location and without copying them.
@@ -161,19 +187,18 @@ class Store:
             if self.has(name):
                 continue
             if source.has(name):
-                entries[name] = {**source._entry(name), "parts": source.folders(name), "taken_over": True}
+                located = {"parts": source.folders(name), "taken_over": True, "layout": None}
+                entries[name] = {**source._entry(name), **located}
             elif name in create:
-                entries[name] = {"columns": TABLES[name], "parts": []}
+                entries[name] = {"columns": TABLES[name], "parts": [], "rows": 0}
         if entries:
             self._publish(entries)
 
     def declare(self, templates: Mapping[str, DataFrame]) -> None:
         """Create the tables that do not exist yet, empty and with the columns of their template."""
-        entries = {
-            name: {"columns": dict(df.dtypes), "parts": []} for name, df in templates.items() if not self.has(name)
-        }
-        if entries:
-            self._publish(entries)
+        missing = {name: dict(df.dtypes) for name, df in templates.items() if not self.has(name)}
+        if missing:
+            self._publish({name: {"columns": columns, "parts": [], "rows": 0} for name, columns in missing.items()})
 
     def commit(
         self,
@@ -184,23 +209,25 @@ class Store:
         """Replace some tables and append to others, all or nothing. Appended rows may leave columns out."""
         replace, append = replace or {}, append or {}
         writes = {name: partial(self._write, name, df) for name, df in {**replace, **append}.items()}
-        entries = {name: entry for name, entry in self._concurrently(writes).items() if entry}
+        entries = {name: entry for name, entry in self.concurrently(writes).items() if entry}
         for name in filter(self.has, append.keys() & entries.keys()):
             earlier, added = self._entry(name), entries[name]
             if not added["columns"].items() <= earlier["columns"].items():
                 raise ValueError(f"rows with columns {added['columns']} do not fit table {name}")
-            entries[name] = {"columns": earlier["columns"], "parts": earlier["parts"] + added["parts"]}
+            rows = {"rows": earlier["rows"] + added["rows"]} if "rows" in earlier else {}
+            entries[name] = {"columns": earlier["columns"], "parts": earlier["parts"] + added["parts"], **rows}
         self._publish(entries, notes)
 
     def commit_routed(self, df: DataFrame, route: Column, columns: Mapping[str, Iterable[str]]) -> None:
         """Replace several Parquet tables from one pass: ``route`` names each row's table, which keeps its columns."""
         folder, types = self.new_folder(next(iter(columns))), dict(df.dtypes)
-        df.withColumn("table", route).write.partitionBy("table").parquet(folder)
+        seen, counts = Observation(), [F.count_if(F.col("table") == name).alias(name) for name in columns]
+        df.withColumn("table", route).observe(seen, *counts).write.partitionBy("table").parquet(folder)
         entries = {}
         for name, kept in columns.items():
             part = f"{folder}/table={name}"
             parts = [part.removeprefix(f"{self.root}/")] if self._files.exists(part) else []
-            entries[name] = {"columns": {column: types[column] for column in kept}, "parts": parts}
+            entries[name] = {"columns": {c: types[c] for c in kept}, "parts": parts, "rows": seen.get[name]}
         self._publish(entries)
 
     def materialize(self, results: Mapping[str, Derived], refresh: bool = False) -> list[str]:
@@ -222,9 +249,15 @@ class Store:
 
         due = [name for name in results if refresh or not is_current(name)]
         _log.info("%s: building %d results and reusing %d", self.root, len(due), len(results) - len(due))
-        self._concurrently({name: partial(build, name) for name in due})
+        self.concurrently({name: partial(build, name) for name in due})
         return due
 
+    def concurrently(self, actions: Mapping[str, Callable[[], _Result]]) -> dict[str, _Result]:
+        """Submit independent Spark jobs together, so that the short last stages of one overlap with the others."""
+        with ThreadPoolExecutor(_CONCURRENT_WRITES) as pool:
+            running = {name: pool.submit(inheritable_thread_target(self.spark)(run)) for name, run in actions.items()}
+        return {name: future.result() for name, future in running.items()}
+
     def _read_files(self, name: str, folders: list[str], columns: Mapping[str, str]) -> DataFrame:
         return self.spark.read.schema(ddl(columns)).parquet(*folders)
 
@@ -243,17 +276,22 @@ class Store:
         return [part if ":" in part else f"{self.root}/{part}" for part in entry["parts"]]
 
     def _write(self, name: str, rows: Rows) -> dict[str, Any] | None:
-        df = rows if isinstance(rows, DataFrame) else rows()
-        if df is None:
+        built = rows if isinstance(rows, DataFrame) else rows()
+        if built is None:
             return None
-        folders = [self.new_folder(name)]
+        columns, folders, count, layout = built if isinstance(built, Written) else self._write_rows(name, built)
+        parts = [folder.removeprefix(f"{self.root}/") for folder in folders]
+        return {"columns": dict(columns), "parts": parts, "rows": count, "layout": layout}
+
+    def _write_rows(self, name: str, df: DataFrame) -> Written:
+        folders, seen = [self.new_folder(name)], Observation()
+        df = df.observe(seen, F.count("*").alias("rows"))
         if SLICE in df.columns:
             df.write.partitionBy(SLICE).parquet(folders[0])
             folders = self._files.matches(f"{folders[0]}/{SLICE}=*")
         else:
             self._write_files(df, folders[0])
-        columns = {column: kind for column, kind in df.dtypes if column != SLICE}
-        return {"columns": columns, "parts": [folder.removeprefix(f"{self.root}/") for folder in folders]}
+        return Written({column: kind for column, kind in df.dtypes if column != SLICE}, folders, seen.get["rows"])
 
     def _publish(self, entries: Mapping[str, Any], notes: Mapping[str, Any] | None = None) -> None:
         with self._lock:
@@ -265,9 +303,3 @@ class Store:
             self._files.create_text(f"{self.root}/_commits/{state['version']:08}.json", json.dumps(state, indent=1))
             self._state = state
         _log.info("%s, commit %d: %s", self.root, state["version"], ", ".join([*entries, *(notes or ())]))
-
-    def _concurrently(self, actions: Mapping[str, Callable[[], _Result]]) -> dict[str, _Result]:
-        """Submit independent Spark jobs together, so that the short last stages of one overlap with the others."""
-        with ThreadPoolExecutor(_CONCURRENT_WRITES) as pool:
-            running = {name: pool.submit(inheritable_thread_target(self.spark)(run)) for name, run in actions.items()}
-        return {name: future.result() for name, future in running.items()}

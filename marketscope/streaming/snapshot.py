@@ -1,9 +1,10 @@
 """Handing what a stream has collected to the batch analyses."""
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
-from marketscope.ingest.details import COUNTRY_STATS_KEY, upsert_listings
-from marketscope.operators.joins import unseen
+from marketscope.ingest.tables import CollectionTables
+from marketscope.plans import replay
 from marketscope.sources.schemas import COLLECTED
 from marketscope.sources.scratch import staging
 from marketscope.sources.store import Store
@@ -20,14 +21,16 @@ def run_snapshot(spark: SparkSession, input_dir: str, output_dir: str) -> Store:
     if not (has_signals or has_details):
         raise FileNotFoundError(f"{stream.root} holds neither streamed signals nor streamed listings")
     store.start_from(stream, create=COLLECTED)
-    replace, append = {}, {}
     with staging(spark) as stage:
+        tables, writes = CollectionTables(store, stage), {}
         if has_signals:
-            signals = stage(discovery.new_signals(stream))
-            append["discovery_signals"] = unseen(signals, store.read("discovery_signals"), ["signal_key"])
+            signals = stage(discovery.NEW_SIGNALS.read(stream)).withColumn("weight", F.lit(1))
+            writes[tables.signals.name] = lambda: replay.add_signals(tables, signals)
         if has_details:
-            listings, figures = stage(details.current_apps(stream)), stage(details.current_country_stats(stream))
-            replace["apps"] = upsert_listings(store.read("apps"), listings)
-            append["app_country_stats"] = unseen(figures, store.read("app_country_stats"), COUNTRY_STATS_KEY)
-        store.commit(replace, append)
+            listings = details.LISTINGS.read(stream)
+            figures = stage(details.DAILY_FIGURES.read(stream)).withColumn("weight", F.lit(1))
+            writes[tables.apps.name] = lambda: tables.apps.patch(replay.upsert_changes(tables, listings))
+            stats = tables.country_stats
+            writes[stats.name] = lambda: stats.patch(replay.figure_changes(tables, figures))
+        store.commit(writes)
     return store

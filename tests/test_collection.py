@@ -8,6 +8,8 @@ import re
 
 import pytest
 from pyspark.errors import AnalysisException
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 from marketscope.ingest.payloads import parse_payloads
 from marketscope.ingest.planning import load_markets
@@ -54,6 +56,10 @@ def snapshot(store: Store) -> dict[str, str]:
     return {name: repr(records(rows)) for name, rows in store.read_all(COLLECTED).items()}
 
 
+def is_appended(name: str) -> Column:
+    return F.col("id") > max(row["id"] for row in ROWS[name])
+
+
 def visit(fetch_id: int, app_id: str, hours: float, baseline_id: int | None = None, **payload) -> dict:
     fetch = {
         "fetch_id": fetch_id, "app_id": app_id, "country": "us", "fetched_at": at(hours), "baseline_id": baseline_id
@@ -84,8 +90,9 @@ def test_discovery_equals_handling_the_fetches_one_by_one(spark, data_dirs, tmp_
     store = collection.run_discovery(spark, data_dirs["awkward"], tmp_path, chart_length=7, search_length=5)
     signals = store.read("discovery_signals")
     assert records(store.read("app_queue"), "app_id", "source_count") == sorted(counts.items())
-    assert records(signals.where("id IS NULL"), "signal_key", "discovered_at") == sorted(added.items())
-    assert signals.where("id IS NOT NULL").count() == len(ROWS["discovery_signals"])
+    appended = signals.where(is_appended("discovery_signals"))
+    assert records(appended, "signal_key", "discovered_at") == sorted(added.items())
+    assert signals.where(~is_appended("discovery_signals")).count() == len(ROWS["discovery_signals"])
     assert {key for key, in records(store.read("discovery_tasks").where("status = 'done'"), "task_key")} == done
 
 
@@ -109,7 +116,7 @@ def test_extraction_equals_handling_the_visits_one_by_one(spark, data_dirs, tmp_
             added.setdefault(day, document.get("ratings"))
 
     store = collection.run_extraction(spark, data_dirs["awkward"], tmp_path, install_floor=500_000)
-    appended = store.read("app_country_stats").where("id IS NULL")
+    appended = store.read("app_country_stats").where(is_appended("app_country_stats"))
     assert added and len(apps) > len(ROWS["apps"])
     assert records(store.read("apps"), "app_id", "title", "genre") == [(key, *apps[key]) for key in sorted(apps)]
     assert records(appended, "app_id", "country", "scrape_date", "ratings") == [

@@ -180,7 +180,7 @@ def test_the_command_line_runs_a_job_with_its_settings_and_shows_the_result(spar
     assert "app_queue" in run(
         "discover", "--input", source, "--output", tmp_path, "--chart-length", 2, "--search-length", 1
     )
-    added = Store(spark, tmp_path).read("discovery_signals").where("id IS NULL")
+    added = Store(spark, tmp_path).read("discovery_signals").subtract(Store(spark, source).read("discovery_signals"))
     assert records(added.groupBy("source").max("chart_rank")) == [("chart_page", 2), ("search", 1)]
     assert all(word in run("summary", "--input", tmp_path) for word in ("queue_status", "top_apps"))
     assert "opportunity_score" in run("query", "genre_opportunity_score", "--input", tmp_path)
