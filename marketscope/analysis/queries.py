@@ -6,6 +6,7 @@ from marketscope.analysis import (
     big_tech,
     developers,
     geography,
+    history,
     installs,
     market,
     monetization,
@@ -329,6 +330,12 @@ def app_competitors(spark: SparkSession, data_dir: str) -> DataFrame:
     return rivals.competitors(data.signals, data.live)
 
 
+def app_momentum(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How fast each app gains ratings and installs in each market, with the risers ranked."""
+    data = MarketData(spark, data_dir)
+    return history.momentum(data.country_stats, data.live)
+
+
 def keyword_rank_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """How every app's rank in each search and chart moved from one crawl to the next."""
     data = MarketData(spark, data_dir)

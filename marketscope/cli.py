@@ -17,7 +17,7 @@ from marketscope.sources.database import Database
 from marketscope.sources.schemas import COLLECTED
 from marketscope.sources.snapshot_csv import CsvStore
 from marketscope.sources.store import Store
-from marketscope.streaming import details, discovery, snapshot
+from marketscope.streaming import details, discovery, snapshot, visits
 from marketscope.streaming.runner import Pace
 
 JOBS = {
@@ -32,10 +32,12 @@ JOBS = {
     "append-country-stats": collection.run_country_append,
     "append-with-ids": collection.run_serial_append,
     "refresh-genres": collection.run_genre_refresh,
+    "listing-history": collection.run_listing_history,
     "stream-snapshot": snapshot.run_snapshot,
     "audit": collection.run_audit,
     "load-archive": exchange.run_archive_load,
     "load-archive-files": exchange.run_archive_file_load,
+    "load-csv": exchange.run_csv_load,
     "normalize-dates": exchange.run_date_normalization,
     "export-csv": exchange.run_csv_export,
     "import-csv": exchange.run_csv_import,
@@ -44,6 +46,7 @@ JOBS = {
     "research-original": research.run_original_ideas,
     "research-improve": research.run_clone_improve,
     "research-clone": research.run_direct_clone,
+    "research-niches": research.run_keyword_niches,
     "dashboard-apps": dashboards.run_apps_dashboard,
     "dashboard-countries": dashboards.run_country_dashboard,
     "dashboard-discovery": dashboards.run_discovery_dashboard,
@@ -58,6 +61,7 @@ STREAMS = {
     "stream-counts": discovery.start_sighting_counts,
     "stream-tasks": discovery.start_task_status,
     "stream-details": details.start_details,
+    "stream-visits": visits.start_visits,
 }
 PASSWORD_VARIABLE = "MARKETSCOPE_DB_PASSWORD"
 
@@ -121,7 +125,7 @@ def _show_table(spark: SparkSession, args: argparse.Namespace) -> None:
     store = (CsvStore if args.csv else Store)(spark, args.input)
     if not store.has(args.table):
         raise SystemExit(f"{args.input} has no table {args.table}; it has: {', '.join(store.written())}")
-    logs = {log.name: log for log in (*discovery.CHANGE_LOGS, *details.CHANGE_LOGS)}
+    logs = {log.name: log for log in (*discovery.CHANGE_LOGS, *details.CHANGE_LOGS, visits.PAIRED_FIGURES)}
     print("\n".join(store.folders(args.table)))
     _show(logs[args.table].read(store) if args.table in logs else store.read(args.table), args.rows)
 

@@ -1,6 +1,6 @@
 """Arithmetic and aggregates that give null, never an error, where a result is undefined."""
 
-from pyspark.sql import Column, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 ColumnOrName = Column | str
@@ -81,11 +81,19 @@ def across(*keys: str) -> WindowSpec:
     return Window.partitionBy(*keys)
 
 
+def _scaled(value: Column, low: Column, high: Column) -> Column:
+    return F.when(value.isNotNull(), or_zero(F.try_divide(value - low, high - low)))
+
+
 def min_max(value: ColumnOrName, *keys: str) -> Column:
     """Scale a summary's column from its minimum (0) to its maximum (1); a constant column gives 0."""
     value = as_column(value)
-    low, high = F.min(value).over(across(*keys)), F.max(value).over(across(*keys))
-    return F.when(value.isNotNull(), or_zero(F.try_divide(value - low, high - low)))
+    return _scaled(value, F.min(value).over(across(*keys)), F.max(value).over(across(*keys)))
+
+
+def min_max_over(stored: DataFrame, value: Column) -> Column:
+    """``min_max`` for a stored table that is too large for one window. Its extremes are looked up at once."""
+    return _scaled(value, *(F.lit(end).cast("double") for end in stored.agg(F.min(value), F.max(value)).first()))
 
 
 def share_of_max(value: ColumnOrName, *keys: str) -> Column:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from marketscope.functions.numeric import is_true, percent, total
 from marketscope.functions.text import pipe_key
 from marketscope.operators.ranking import rank_all
+from marketscope.operators.set_cover import small_cover
 from marketscope.sources.schemas import TASK_FIELDS
 
 # The store's chart collections; each category is crawled in all of them.
@@ -108,3 +109,12 @@ def coverage(grid: DataFrame, ledger: DataFrame) -> DataFrame:
         )
         .withColumn("pct_done", percent("done_tasks", "planned_tasks"))
     )
+
+
+def shortened_crawl(signals: DataFrame) -> DataFrame:
+    """Per task with signals: the apps it finds, those that no other does, and whether it ``is_kept`` in the plan.
+
+    The kept tasks find every app, and none of them could be left out.
+    """
+    tasks = small_cover(signals.select(pipe_key(*TASK_FIELDS), "app_id"))
+    return tasks.toDF("task_key", "app_count", "exclusive_apps", "is_kept")

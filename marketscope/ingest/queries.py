@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketscope.ingest import details, health, planning
+from marketscope.ingest import details, forecast, health, planning
 from marketscope.ingest.sightings import distinct_fetches, sightings
 from marketscope.sources.schemas import COLLECTED
 from marketscope.sources.store import Store
@@ -30,6 +30,11 @@ def crawl_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return planning.coverage(_task_grid(store), store.read("discovery_tasks"))
 
 
+def minimal_crawl_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A small choice of charts and searches that together still find every discovered app."""
+    return planning.shortened_crawl(Store(spark, data_dir).read("discovery_signals"))
+
+
 def extract_sightings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which app stood at which rank in every landed chart and search."""
     return sightings(distinct_fetches(Store(spark, data_dir).read_spread("discovery_fetches")))
@@ -40,6 +45,12 @@ def extraction_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     return details.backlog(Store(spark, data_dir).read("app_queue"))
 
 
+def backlog_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Day by day, how long the extraction backlog would still take, and how often requests failed or were throttled."""
+    store = Store(spark, data_dir)
+    return forecast.backlog_forecast(store.read("detail_payloads"), store.read("app_queue"), store.row_count("markets"))
+
+
 def baseline_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each landed baseline would do to its app: fail, skip it for too few installs, or save it."""
     payloads = Store(spark, data_dir).read_spread("detail_payloads")

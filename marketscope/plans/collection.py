@@ -9,7 +9,7 @@ whatever order they land, it ends with the tables of a single run, serial ids as
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketscope.analysis import big_tech, genre_view, opportunity
+from marketscope.analysis import big_tech, genre_view, history, opportunity
 from marketscope.analysis.catalog import live_catalog
 from marketscope.ingest import details, discovery, health
 from marketscope.ingest.payloads import parse_payloads
@@ -235,6 +235,14 @@ def run_genre_refresh(
     return store
 
 
+def run_listing_history(spark: SparkSession, input_dir: str, output_dir: str) -> Store:
+    """Store what the upsert overwrites or ignores: the periods in which each app's listing stayed the same."""
+    source, store = Store(spark, input_dir), Store(spark, output_dir)
+    periods = history.listing_periods(source.read("apps"), source.read("detail_payloads"))
+    store.commit(replace={"listing_history": periods})
+    return store
+
+
 def run_normalization(spark: SparkSession, input_dir: str, output_dir: str) -> Store:
     """Store every good detail fetch as a typed listing, and the others with the reason they are unusable."""
     payloads, store = Store(spark, input_dir).read("detail_payloads"), Store(spark, output_dir)

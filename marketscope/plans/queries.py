@@ -14,6 +14,7 @@ from marketscope.ingest.tables import CollectionTables
 from marketscope.operators.joins import stack
 from marketscope.operators.profiling import row_counts
 from marketscope.plans import collection, dashboards, estimates, exchange, exploration, overview, report, research
+from marketscope.plans.transforms import MANIFEST
 from marketscope.sources.schemas import ARCHIVE_APPS, MARKET_FIGURES, TASK_FIELDS
 from marketscope.sources.scratch import checkpoint, fresh_folder
 from marketscope.sources.store import Store
@@ -100,6 +101,11 @@ def refresh_genre_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return stats.select("genre", *counts, "median_installs", "total_installs", "avg_score", "cr3_share")
 
 
+def listing_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each app's successive titles, developers, genres, prices and install levels, with the time that each held."""
+    return _trial(collection.run_listing_history, spark, data_dir).read("listing_history")
+
+
 def store_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The two lists of the quick summary: the 25 most installed apps and the 25 largest genres."""
     sections = overview.summary_sections(spark, data_dir)
@@ -139,7 +145,8 @@ def unified_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def market_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size of each base table after the whole report has been built."""
-    return row_counts(_trial(report.run_report, spark, data_dir).read_all(report.BASE_TABLES))
+    manifest = _trial(report.run_report, spark, data_dir).read(MANIFEST)
+    return manifest.where(F.col("table_name").isin(*report.BASE_TABLES)).select("table_name", "row_count")
 
 
 def original_idea_research(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -157,6 +164,11 @@ def direct_clone_research(spark: SparkSession, data_dir: str) -> DataFrame:
     return _trial(research.run_direct_clone, spark, data_dir).read("shortlist")
 
 
+def keyword_niche_research(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of search keywords that surface the same independent apps, each scored as an opportunity."""
+    return _trial(research.run_keyword_niches, spark, data_dir).read("niches")
+
+
 def apps_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """The listings dashboard as one table. The top genre is left out, being the head of the genre panel."""
     store = _trial(dashboards.run_apps_dashboard, spark, data_dir)

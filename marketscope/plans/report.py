@@ -1,11 +1,13 @@
-"""The market report: base tables from the inputs, then the tables of its nine sections from those.
+"""The market report: base tables from the inputs, then the tables of its nine sections, and of any that are added.
 
-Each table is stored with a fingerprint of its inputs. A later run reuses what is complete and still current, so a
-new live snapshot does not cost another pass over the archive, and a stopped run carries on where it was.
+Every table names its inputs. A later run reuses what is complete and still current, so new market figures rebuild only
+the tables about markets, and a stopped run carries on where it was.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping, Sequence
 from functools import reduce
+from pkgutil import resolve_name
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,10 +26,13 @@ from marketscope.analysis import (
 from marketscope.analysis.catalog import SNAPSHOTS
 from marketscope.analysis.condensed import condense
 from marketscope.analysis.inputs import MarketData
+from marketscope.plans.transforms import Transform, keep_current
+from marketscope.sources.schemas import TABLES
 from marketscope.sources.scratch import once, shared
-from marketscope.sources.store import Derived, Store
+from marketscope.sources.store import Store
 
 _Builders = dict[str, Callable[[], DataFrame]]
+_Step = Callable[[DataFrame], DataFrame]
 
 _PER_SNAPSHOT = (
     "genre_stats", "genre_stats_indie", "big_tech_share", "developer_portfolio", "developer_portfolio_indie"
@@ -47,6 +52,13 @@ BASE_TABLES = (
 _COMPARED_FIGURES = ("pct_free", "pct_paid", "pct_ads", "pct_iap", "avg_score", "rated_avg_score")
 
 
+class Section(NamedTuple):
+    """A part of the report. Its ``tables`` are stored, and known to other transforms, as ``<name>_<table>``."""
+
+    name: str
+    tables: Mapping[str, Transform]
+
+
 def _snapshot_tables(snapshot: str, flagged: DataFrame) -> _Builders:
     """The summaries of one catalog, from one scan by developer and one for all the rest."""
     columns = market.HEADLINE_VIEWS | {"genres": [*market.HEADLINE_VIEWS["genres"], *big_tech.FLAGS]}
@@ -84,80 +96,107 @@ def _live_tables(data: MarketData) -> _Builders:
     }
 
 
-def _section_tables(store: Store, markets: DataFrame) -> _Builders:
-    """The headline figures, and each section's tables as ``<section>_<table>``. All come from base tables."""
-    read, live = store.read, store.read("live_apps")
-
-    def of_both(*names: str) -> DataFrame:
-        return reduce(DataFrame.unionByName, [read(f"{snapshot}_{name}") for snapshot in SNAPSHOTS for name in names])
-
-    def with_live(name: str, compute: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        return read(f"archive_{name}").unionByName(compute(live))
-
-    accounts = of_both("developer_portfolio", "developer_portfolio_indie")
-    installs = shared(lambda: developers.install_counts(accounts))
-    charted = F.col("released_year").between(*timeline.CHARTED_YEARS)
-    sections: dict[str, _Builders] = {
-        "market": {
-            "largest_genres": lambda: market.most_crowded(of_both("genre_stats")),
-            "big_tech_genres": lambda: read("archive_big_tech_share").where("rank <= 15"),
-            "opportunity_matrix": lambda: market.opportunity_matrix(of_both("genre_stats", "genre_stats_indie")),
-            "share_shift": lambda: market.share_shift(of_both("genre_stats_indie")),
-        },
-        "evolution": {
-            "figures": lambda: of_both("headline").unpivot("snapshot", _COMPARED_FIGURES, "figure", "value"),
-            "ratings": lambda: ratings.rating_shift(with_live("score_histogram", ratings.score_histogram)),
-        },
-        "explorer": {
-            "points": lambda: ratings.explorer_points(live),
-            "big_tech": lambda: big_tech.totals(live.dropna(subset=["score", "min_installs"])),
-        },
-        "quality": {
-            "content_ratings": lambda: market.content_rating_mix(live),
-            "best_worst_genres": lambda: ratings.best_and_worst_genres(live),
-        },
-        "monetization": {
-            "mix": lambda: monetization.monetization_mix(live),
-            "prices": lambda: monetization.price_histogram(with_live("paid_prices", monetization.paid_prices)),
-        },
-        "developers": {
-            "concentration": lambda: developers.concentration(installs()),
-            "lorenz_curves": lambda: developers.lorenz_curves(installs()),
-            "top": lambda: developers.top_developers(accounts.where("snapshot = 'live'")),
-        },
-        "freshness": {
-            "releases": lambda: read("archive_release_trend").where(charted),
-            "updates": lambda: timeline.update_recency(live),
-        },
-        "geography": {
-            "countries": lambda: geography.country_scores(read("live_country_stats"), markets),
-            "charts": lambda: visibility.chart_visibility(read("live_signals")),
-            "keywords": lambda: visibility.keyword_competition(read("live_signals")),
-        },
-        "opportunity": {"ranking": lambda: read("live_opportunity").selectExpr("*", "cr3_share * 100 AS cr3_pct")},
-    }
+def _base_tables(data: MarketData) -> dict[str, Transform]:
+    """The tables of one catalog share their scans, so they take their inputs from ``data``."""
+
+    def reading(inputs: Sequence[str], builders: _Builders) -> dict[str, Transform]:
+        return {name: Transform(inputs, lambda *_, build=build: build()) for name, build in builders.items()}
+
     return {
-        "headline": lambda: market.compare_snapshots(of_both("headline")),
-        **{f"{section}_{name}": build for section, tables in sections.items() for name, build in tables.items()},
+        **reading(["archive_apps", "big_tech_names"], _archive_tables(data)),
+        **reading(["apps", "big_tech_names"], _live_tables(data)),
+        "live_signals": Transform(["discovery_signals"], lambda signals: signals),
+        "live_country_stats": Transform(["app_country_stats"], lambda stats: stats),
     }
 
 
-def run_report(spark: SparkSession, input_dir: str, output_dir: str, *, refresh: bool = False) -> Store:
-    """Store every table of the market report, reusing the current ones unless ``refresh`` is set."""
+def _of_both(build: _Step, *names: str) -> Transform:
+    """A table from the named base tables of both snapshots, below one another."""
+    inputs = [f"{snapshot}_{name}" for snapshot in SNAPSHOTS for name in names]
+    return Transform(inputs, lambda *tables: build(reduce(DataFrame.unionByName, tables)))
+
+
+def _with_live(build: _Step, name: str, compute: _Step) -> Transform:
+    """A table from one of the archive's base tables, and the same computed for the live apps."""
+    return Transform([f"archive_{name}", "live_apps"], lambda archive, live: build(archive.unionByName(compute(live))))
+
+
+def _of(name: str, build: _Step) -> Transform:
+    return Transform([name], build)
+
+
+def _compared_figures(headlines: DataFrame) -> DataFrame:
+    return headlines.unpivot("snapshot", _COMPARED_FIGURES, "figure", "value")
+
+
+def _charted(trend: DataFrame) -> DataFrame:
+    return trend.where(F.col("released_year").between(*timeline.CHARTED_YEARS))
+
+
+_ACCOUNTS = ("developer_portfolio", "developer_portfolio_indie")
+_STANDARD_TABLES = {
+    "market": {
+        "largest_genres": _of_both(market.most_crowded, "genre_stats"),
+        "big_tech_genres": _of("archive_big_tech_share", lambda genres: genres.where("rank <= 15")),
+        "opportunity_matrix": _of_both(market.opportunity_matrix, "genre_stats", "genre_stats_indie"),
+        "share_shift": _of_both(market.share_shift, "genre_stats_indie"),
+    },
+    "evolution": {
+        "figures": _of_both(_compared_figures, "headline"),
+        "ratings": _with_live(ratings.rating_shift, "score_histogram", ratings.score_histogram),
+    },
+    "explorer": {
+        "points": _of("live_apps", ratings.explorer_points),
+        "big_tech": _of("live_apps", lambda live: big_tech.totals(live.dropna(subset=["score", "min_installs"]))),
+    },
+    "quality": {
+        "content_ratings": _of("live_apps", market.content_rating_mix),
+        "best_worst_genres": _of("live_apps", ratings.best_and_worst_genres),
+    },
+    "monetization": {
+        "mix": _of("live_apps", monetization.monetization_mix),
+        "prices": _with_live(monetization.price_histogram, "paid_prices", monetization.paid_prices),
+    },
+    "developers": {
+        "install_counts": _of_both(developers.install_counts, *_ACCOUNTS),
+        "concentration": _of("developers_install_counts", developers.concentration),
+        "lorenz_curves": _of("developers_install_counts", developers.lorenz_curves),
+        "top": Transform(
+            [f"live_{name}" for name in _ACCOUNTS], lambda every, indie: developers.top_developers(every.union(indie))
+        ),
+    },
+    "freshness": {
+        "releases": _of("archive_release_trend", _charted),
+        "updates": _of("live_apps", timeline.update_recency),
+    },
+    "geography": {
+        "countries": Transform(["live_country_stats", "markets"], geography.country_scores),
+        "charts": _of("live_signals", visibility.chart_visibility),
+        "keywords": _of("live_signals", visibility.keyword_competition),
+    },
+    "opportunity": {"ranking": _of("live_opportunity", lambda top: top.selectExpr("*", "cr3_share * 100 AS cr3_pct"))},
+}
+STANDARD_SECTIONS = tuple(Section(name, tables) for name, tables in _STANDARD_TABLES.items())
+
+
+def run_report(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str,
+    *,
+    refresh: bool = False,
+    sections: Sequence[Section | str] = (),
+) -> Store:
+    """Store every table of the market report and a manifest, reusing the current ones unless ``refresh`` is set.
+
+    ``sections`` are added to the standard ones, each as a ``Section`` or as the ``module:name`` of one.
+    """
     data, store = MarketData(spark, input_dir), Store(spark, output_dir)
-    everything = ("archive_apps", "apps", "discovery_signals", "app_country_stats", "big_tech_names", "markets")
-    fingerprints = data.store.fingerprints(*everything)
-
-    def derived(builders: _Builders, *inputs: str) -> dict[str, Derived]:
-        fingerprint = " ".join(map(fingerprints.get, inputs))
-        return {name: Derived(build, fingerprint) for name, build in builders.items()}
-
-    base = {
-        **derived(_archive_tables(data), "archive_apps", "big_tech_names"),
-        **derived(_live_tables(data), "apps", "big_tech_names"),
-        **derived({"live_signals": lambda: data.signals}, "discovery_signals"),
-        **derived({"live_country_stats": lambda: data.country_stats}, "app_country_stats"),
-    }
-    store.materialize(base, refresh)
-    store.materialize(derived(_section_tables(store, data.markets), *everything), refresh)
+    transforms = {**_base_tables(data), "headline": _of_both(market.compare_snapshots, "headline")}
+    for section in (*STANDARD_SECTIONS, *[resolve_name(one) if isinstance(one, str) else one for one in sections]):
+        tables = {f"{section.name}_{name}": transform for name, transform in section.tables.items()}
+        if taken := tables.keys() & {*transforms, *TABLES}:
+            raise ValueError(f"the names {', '.join(sorted(taken))} are taken")
+        transforms |= tables
+    keep_current(data.store, store, transforms, refresh)
     return store

@@ -1,4 +1,4 @@
-"""Three ways to choose what to build: an original app, a better version of a weak one, or a copy of a proven one."""
+"""Ways to choose what to build: an original app, a better version or a copy of another, or an app for a niche."""
 
 from collections.abc import Callable, Sequence
 from datetime import date
@@ -6,13 +6,13 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketscope.analysis import big_tech, opportunity, screens
+from marketscope.analysis import big_tech, niches, opportunity, screens
 from marketscope.analysis.catalog import ARCHIVE_DATE, loose_clean, mark_clean
 from marketscope.analysis.condensed import WEIGHT
 from marketscope.analysis.inputs import MarketData
 from marketscope.functions.parsing import ISO_ONLY
 from marketscope.operators.joins import stack
-from marketscope.sources.scratch import shared
+from marketscope.sources.scratch import shared, staging
 from marketscope.sources.store import Rows, Store
 
 _SCREENED_COLUMNS = ["app_id", "title", "developer", "genre", "min_installs", "score", "reviews", "free", "updated_at"]
@@ -109,3 +109,21 @@ def run_direct_clone(spark: SparkSession, input_dir: str, output_dir: str) -> St
         }
     )
     return store
+
+
+def run_keyword_niches(
+    spark: SparkSession, input_dir: str, output_dir: str, *, min_overlap: float = 0.1, min_apps: int = 20
+) -> Store:
+    """Group search keywords into niches by the independent apps they share, and score the niches as opportunities.
+
+    Keywords link if ``min_overlap`` of their apps are common to both. A niche is scored if it has ``min_apps``.
+    """
+    data, store = MarketData(spark, input_dir), Store(spark, output_dir)
+    with staging(spark) as stage:
+        indies = stage(big_tech.indie_only(data.flagged(data.live)).select("app_id", "min_installs", "score"))
+        members = stage(niches.keyword_apps(data.signals, indies))
+        keywords = stage(niches.keyword_niches(members, min_overlap))
+        apps = stage(niches.niche_apps(members, keywords))
+        scored = niches.score_niches(stage(niches.niche_stats(keywords, apps, indies, min_apps)))
+        store.commit(replace={"keyword_niches": keywords, "niche_apps": apps, "niches": scored})
+    return store

@@ -6,13 +6,15 @@ Both readers return every record with its ``outcome`` (loaded, header or rejecte
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketscope.functions.numeric import is_true
 from marketscope.functions.parsing import ISO_ONLY, parse_as, parse_date, parse_flag
-from marketscope.sources.csv_records import fields_of, frame_records, is_well_formed, read_lines, without_line_end
+from marketscope.sources.csv_dialects import detect_dialects
+from marketscope.sources.csv_records import fields_of, frame_records, read_lines, with_fields, without_line_end
 from marketscope.sources.schemas import ARCHIVE_APPS
+from marketscope.sources.scratch import checkpoint
 
 # Header names in the delivered files, where they differ from the column names.
 _RENAMED = {
@@ -34,43 +36,38 @@ HEADER = tuple(_RENAMED.get(name, name) for name in ARCHIVE_APPS)
 FLAGS = ("free", "offers_iap", "ad_supported", "contains_ads")
 
 
-def _split(records: DataFrame, width: Column) -> DataFrame:
-    """Add the ``fields`` of each ``csv_text``, and its ``flaw`` if it is not ``width`` well-formed ones."""
-    text = F.col("csv_text")
-    flaw = F.when(~is_well_formed(text), "malformed field").when(F.size("fields") != width, "wrong field count")
-    return records.withColumn("fields", fields_of(text)).withColumn("flaw", flaw)
-
-
 def parse_records(records: DataFrame, date_formats: Sequence[str] = ISO_ONLY) -> DataFrame:
     """Parse a table that holds one CSV record per row in ``csv_text``, its fields in archive order."""
-    return _typed(_split(records, F.lit(len(HEADER))), date_formats)
+    return _typed(with_fields(records, F.lit(len(HEADER))), date_formats)
 
 
 def read_files(spark: SparkSession, location: str, date_formats: Sequence[str] = ISO_ONLY) -> DataFrame:
     """Parse a file or folder of CSV files by the rules of ``parse_records``, choosing columns by each file's header.
 
     Columns that a header lacks are empty, and a file without a header is taken to be in archive order. A large file
-    is read by many tasks, quoted line breaks or not.
+    is read by many tasks, quoted line breaks or not. Each file's delimiter is found from its content.
     """
     lines = read_lines(spark, location)
-    split = _split(frame_records(lines, _layouts(lines)), F.col("width"))
+    split = with_fields(frame_records(lines, checkpoint(_layouts(lines))), F.col("width"), F.col("delimiter"))
     in_archive_order = F.transform("positions", lambda position: F.get("fields", position))
-    return _typed(split.withColumn("fields", in_archive_order).drop("width", "positions"), date_formats)
+    return _typed(split.withColumn("fields", in_archive_order).drop("delimiter", "width", "positions"), date_formats)
 
 
 def _layouts(lines: DataFrame) -> DataFrame:
-    """Per file, its ``width`` and the ``positions`` of the archive's columns, from its first header.
+    """Per file, its ``delimiter``, ``width`` and the ``positions`` of the archive's columns, from its first header.
 
     A header starts with the id column, or names it and another column of the archive.
     """
-    known, names = F.lit(list(HEADER)), fields_of(without_line_end("line"))
+    known, names = F.lit(list(HEADER)), fields_of(without_line_end("line"), F.col("delimiter"))
     names_more = F.array_contains(names, HEADER[0]) & (F.size(F.array_intersect(names, known)) > 1)
-    is_header = F.col("line").contains(HEADER[0]) & ((F.get(names, 0) == HEADER[0]) | names_more)
-    headers = lines.where(is_header).groupBy("file").agg(F.min_by(names, "place").alias("header"))
+    is_header = (F.get(names, 0) == HEADER[0]) | names_more
+    delimiters = checkpoint(detect_dialects(lines).select("file", "delimiter"))
+    candidates = lines.where(F.col("line").contains(HEADER[0])).join(delimiters, "file")
+    headers = candidates.where(is_header).groupBy("file").agg(F.min_by(names, "place").alias("header"))
     header = F.coalesce("header", known)
     positions = F.transform(known, lambda name: (F.array_position(header, name) - 1).cast("int"))
-    files = lines.select("file").distinct().join(headers, "file", "left")
-    return files.select("file", F.size(header).alias("width"), positions.alias("positions"))
+    files = delimiters.join(headers, "file", "left")
+    return files.select("file", "delimiter", F.size(header).alias("width"), positions.alias("positions"))
 
 
 def _typed(records: DataFrame, date_formats: Sequence[str]) -> DataFrame:

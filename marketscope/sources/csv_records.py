@@ -3,6 +3,8 @@
 Spark's own reader takes a file with quoted line breaks in one task, accepts stray quotes, and after an unclosed one
 swallows the rest of the file. Here every line says for itself what it does to a quoted field, whichever split it lies
 in. A record over several lines then runs from a line that *opens* a field to the next line that *stops* it.
+
+A line that is a whole record by itself stays where it is read. Only the others are shuffled and put together.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -22,9 +24,9 @@ def _is_plain(record: Column) -> Column:
     return ~record.rlike(r'["\r\n]')
 
 
-def _terminated(record: Column) -> Column:
-    """With a comma after the last field too, fields can be matched back to back."""
-    return F.concat(F.regexp_replace(record, r"\r?\n\z", ""), F.lit(","))
+def _terminated(record: Column, delimiter: Column | str = ",") -> Column:
+    """With a delimiter after the last field too, fields can be matched back to back."""
+    return F.concat(F.regexp_replace(record, r"\r?\n\z", ""), F.lit(delimiter))
 
 
 def is_well_formed(record: Column) -> Column:
@@ -32,15 +34,36 @@ def is_well_formed(record: Column) -> Column:
     return _is_plain(record) | _terminated(record).rlike(rf"\A(?:{_FIELD},)++\z")
 
 
-def fields_of(record: Column) -> Column:
-    """A record's unquoted fields, up to the first malformed one."""
+def _swapped(text: Column, delimiter: Column | None) -> Column:
+    """Text in which a delimiter and the comma have changed places, so that the patterns for commas serve for any."""
+    if delimiter is None:
+        return text
+    comma = F.lit(",")
+    swap = F.call_function("translate", text, F.concat(comma, delimiter), F.concat(delimiter, comma))
+    one_way = F.replace(text, delimiter, comma)
+    return F.when(delimiter == ",", text).when(text.contains(","), swap).otherwise(one_way)
+
+
+def fields_of(record: Column, delimiter: Column | None = None) -> Column:
+    """A record's unquoted fields, up to the first malformed one. An empty field is null unless it is quoted."""
 
-    def unquoted(field: Column) -> Column:
+    def value(field: Column) -> Column:
         inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-        return F.when(field.startswith('"'), inner).otherwise(field)
+        return F.when(field.startswith('"'), inner).when(field != "", field)
 
-    written = F.regexp_extract_all(_terminated(record), F.lit(rf"\G({_FIELD}),"), 1)
-    return F.when(_is_plain(record), F.split(record, ",")).otherwise(F.transform(written, unquoted))
+    delimiter = F.lit(",") if delimiter is None else delimiter
+    literally = F.concat(F.lit("\\"), delimiter)
+    pattern = F.replace(F.lit(rf"\G({_FIELD})[,]"), F.lit(","), delimiter)
+    written = F.regexp_extract_all(_terminated(record, delimiter), pattern, 1)
+    return F.transform(F.when(_is_plain(record), F.split(record, literally)).otherwise(written), value)
+
+
+def with_fields(records: DataFrame, width: Column, delimiter: Column | None = None) -> DataFrame:
+    """Add the ``fields`` of each ``csv_text``, and its ``flaw`` if it is not ``width`` well-formed ones."""
+    text = F.col("csv_text")
+    malformed = F.when(~is_well_formed(_swapped(text, delimiter)), "malformed field")
+    flaw = malformed.when(F.size("fields") != width, "wrong field count")
+    return records.withColumn("fields", fields_of(text, delimiter)).withColumn("flaw", flaw)
 
 
 def without_line_end(line: Column | str) -> Column:
@@ -48,13 +71,16 @@ def without_line_end(line: Column | str) -> Column:
     return F.regexp_replace(line, r"\r\z", "")
 
 
-def read_lines(spark: SparkSession, location: str) -> DataFrame:
-    """Each ``line`` of a file or folder with its ``file``, ``split`` and a ``place`` that orders it within the file."""
+def read_lines(spark: SparkSession, location: str | list[str]) -> DataFrame:
+    """Each ``line`` of a file or folder with its ``file``, ``split`` and a ``place`` that orders it within the file.
+
+    Splits and places hold within one scan only.
+    """
     text = spark.read.text(location, lineSep="\n")
     if not text.inputFiles():
         raise FileNotFoundError(f"{location} holds no files")
     lines = text.selectExpr("_metadata.file_path AS file", "_metadata.file_block_start AS split", "value AS line")
-    return checkpoint(lines.withColumn("place", F.struct("split", F.monotonically_increasing_id().alias("number"))))
+    return lines.withColumn("place", F.struct("split", F.monotonically_increasing_id().alias("number")))
 
 
 def _ends_in_quotes(text: Column) -> Column:
@@ -70,51 +96,94 @@ def _as_continuation() -> Column:
     return F.concat(F.lit('"'), without_line_end("line"))
 
 
-def _after_stops(lines: DataFrame, layouts: DataFrame) -> DataFrame:
-    """Add whether each line ``stops``, and the last such line before it as ``previous``, looking across splits."""
-    line = F.col("line")
-    stop = F.struct("place", F.when(_ends_in_quotes(line), _commas(line)).alias("opened_field"))
-    marked = lines.withColumn("stop", F.when(line.contains('"') & ~_ends_in_quotes(_as_continuation()), stop))
+def _is_whole() -> Column:
+    line = without_line_end("line")
+    commas = F.octet_length(line) - F.octet_length(F.replace(line, F.lit(",")))
+    return F.when(_is_plain(line), commas).when(is_well_formed(line), _commas(line)).eqNullSafe(F.col("width") - 1)
+
+
+def _pieces(lines: DataFrame, is_whole: Column) -> DataFrame:
+    """The lines that are not whole, each with whether it ``stops`` and the last such line before it as ``previous``.
+
+    The whole lines of a split leave a row without a line at their first and their last place. That and the numbering
+    tell which rows come ``after_gap``, also across splits.
+    """
+    own_number = F.when(~is_whole, F.struct("place.number", "line"))
+    runs = lines.groupBy(*_SPLIT, own_number.alias("piece")).agg(
+        F.array_distinct(F.array(F.min("place.number"), F.max("place.number"))).alias("ends")
+    )
+    rows = runs.select(*_SPLIT, "piece.line", F.explode("ends").alias("number"))
+    line, place = F.col("line"), F.struct("split", "number").alias("place")
+    stop = F.struct(place, F.when(_ends_in_quotes(line), _commas(line)).alias("opened_field"))
+    stops = line.contains('"') & ~_ends_in_quotes(_as_continuation())
+    marked = checkpoint(rows.withColumn("stop", F.when(stops, stop)))
+
     earlier_splits = Window.partitionBy("file").orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
-    earlier_lines = Window.partitionBy(_SPLIT).orderBy("place.number").rowsBetween(Window.unboundedPreceding, -1)
+    in_split = Window.partitionBy(_SPLIT).orderBy("number")
     splits = marked.groupBy(_SPLIT).agg(F.max("stop").alias("stop"))
-    carried = splits.select(*_SPLIT, F.max("stop").over(earlier_splits).alias("carried")).join(layouts, "file")
-    previous = F.coalesce(F.max("stop").over(earlier_lines), "carried").alias("previous")
-    return marked.join(carried, _SPLIT).select(
-        *layouts.columns, "place", "line", F.col("stop").isNotNull().alias("stops"), previous
-    )
+    carried = splits.select(*_SPLIT, F.max("stop").over(earlier_splits).alias("carried"))
+    previous = F.coalesce(F.max("stop").over(in_split.rowsBetween(Window.unboundedPreceding, -1)), "carried")
+    after_gap = line.isNull() | is_true(F.col("number") - F.lag("number").over(in_split) > 1)
+    marks = [F.col("stop").isNotNull().alias("stops"), previous.alias("previous"), after_gap.alias("after_gap")]
+    return checkpoint(marked.join(carried, _SPLIT).select("file", place, "line", *marks))
 
 
-def _spanned_lines(lines: DataFrame) -> DataFrame:
-    """``file``, ``place`` and the ``first`` line's place for every line of a sound record with line breaks."""
-    inside = lines.where("previous.opened_field IS NOT NULL").withColumn("first", F.col("previous.place"))
-    spans = inside.groupBy("file", "first").agg(
+def _inside(pieces: DataFrame) -> DataFrame:
+    """The pieces that follow a line which opens a field, with that ``first`` line's place."""
+    return pieces.where("previous.opened_field IS NOT NULL").withColumn("first", F.col("previous.place"))
+
+
+def _closed_spans(pieces: DataFrame) -> DataFrame:
+    """Each run of pieces from a line that opens a field to one that closes it, with its ``fields``."""
+    spans = _inside(pieces).groupBy("file", "first").agg(
         F.max("place").alias("last"),
         F.max(F.col("stops") & is_well_formed(_as_continuation())).alias("closed"),
-        (F.max("previous.opened_field") + F.sum(_commas(_as_continuation())) + 1 == F.max("width")).alias("fits"),
+        (F.max("previous.opened_field") + F.sum(_commas(_as_continuation())) + 1).alias("fields"),
+        F.max("after_gap").alias("has_gap"),
     )
+    return spans.where("closed")
+
+
+def _spanned_lines(pieces: DataFrame, layouts: DataFrame) -> DataFrame:
+    """``file``, ``place`` and the ``first`` line's place for every line of a sound record with line breaks."""
     # A line such as a lone quote can close one record and also seem to open the next. In a chain of spans that share
-    # their ends, every other one is real. The window holds two places for each record with line breaks.
+    # their ends, every other one is real. Only spans that are in such a chain go through the window.
+    sound = _closed_spans(pieces).join(layouts, "file").where("fields = width")
+    spans = checkpoint(sound.select("file", "first", "last"))
+    shared_ends = spans.select("file", "first").intersect(spans.select("file", "last"))
+    free = spans.join(shared_ends, ["file", "first"], "left_anti")
     in_order = Window.partitionBy("file").orderBy("first")
-    numbered = spans.where("closed AND fits").withColumns(
+    numbered = spans.join(shared_ends, ["file", "first"], "left_semi").withColumns(
         {"number": F.row_number().over(in_order), "chained": is_true(F.lag("last").over(in_order) == F.col("first"))}
     )
-    depth = F.col("number") - F.max(F.when(~F.col("chained"), F.col("number"))).over(in_order)
-    real = numbered.withColumn("depth", depth).where("depth % 2 = 0").select("file", "first")
-    later_lines = inside.select("file", "first", "place").join(real, ["file", "first"], "left_semi")
+    depth = F.col("number") - F.max(F.when(~F.col("chained"), F.col("number"))).over(in_order) + 1
+    chained = numbered.withColumn("depth", depth).where("depth % 2 = 0")
+    real = free.select("file", "first").union(chained.select("file", "first"))
+    later_lines = _inside(pieces).select("file", "first", "place").join(real, ["file", "first"], "left_semi")
     return real.withColumn("place", F.col("first")).unionByName(later_lines)
 
 
 def frame_records(lines: DataFrame, layouts: DataFrame) -> DataFrame:
     """The ``csv_text`` of each record of ``read_lines``, with the columns of its file's row in ``layouts``.
 
-    ``layouts`` gives each ``file`` its ``width`` in fields. Lines are joined only if they make a well-formed record
-    of that width. Otherwise the first stands alone and reading resumes at the next, so a stray quote costs one
-    record. Empty lines between records are skipped.
+    ``layouts`` is a materialized table that gives each ``file`` its ``delimiter`` and its ``width`` in fields. Lines
+    are joined only if they make a well-formed record of that width. Otherwise the first stands alone and reading
+    resumes at the next, so a stray quote costs one record. Empty lines between records are skipped.
+
+    A quoted field may hold a line that looks like a whole record. A file where that can be so is framed from all lines.
     """
-    lines = checkpoint(_after_stops(lines, layouts))
-    placed = lines.drop("stops", "previous").join(checkpoint(_spanned_lines(lines)), ["file", "place"], "left")
+    layouts = F.broadcast(layouts)  # One row per file, like the list that the scan itself is planned from.
+    known = lines.join(layouts, "file").withColumn("line", _swapped(F.col("line"), F.col("delimiter")))
+    pieces, whole = _pieces(known, _is_whole()), known.where(_is_whole())
+    doubtful = F.broadcast(checkpoint(_closed_spans(pieces).where("has_gap").select("file").distinct()))
+    if not doubtful.isEmpty():
+        all_lines = _pieces(known.join(doubtful, "file", "left_semi"), F.lit(False))
+        pieces = pieces.join(doubtful, "file", "left_anti").union(all_lines)
+        whole = whole.join(doubtful, "file", "left_anti")
+
+    placed = pieces.dropna(subset="line").join(_spanned_lines(pieces, layouts), ["file", "place"], "left")
     joined = F.array_join(F.sort_array(F.collect_list(F.struct("place", "line")))["line"], "\n").alias("line")
-    several = placed.where("first IS NOT NULL").groupBy(*layouts.columns, "first").agg(joined)
-    records = several.unionByName(placed.where("first IS NULL").drop("place"))
-    return records.select(*layouts.columns, without_line_end("line").alias("csv_text")).where("csv_text != ''")
+    others = checkpoint(placed.groupBy("file", F.coalesce("first", "place")).agg(joined).select("file", "line"))
+    records = whole.select(*layouts.columns, "line").unionByName(others.join(layouts, "file"))
+    text = _swapped(without_line_end("line"), F.col("delimiter")).alias("csv_text")
+    return records.where(~F.col("line").isin("", "\r")).select(*layouts.columns, text)

@@ -7,7 +7,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketscope.functions.parsing import parse_integer
+from marketscope.sources.csv_tables import Delivery, positions_of
 from marketscope.sources.schemas import lists_as_json, restore_types
 from marketscope.sources.store import Store
 
@@ -26,8 +26,8 @@ class CsvStore(Store):
     text file ``<root>/CURRENT`` holds the number of the latest complete one.
 
     Delivered ``<table>.csv`` files or folders are read too. Columns are chosen by header name, in any order. Unknown
-    ones are ignored, and absent ones are null unless ``required`` lists them for their table. The files of one folder
-    must share their header. Quoted line breaks make a file unsplittable, so a table should come in many.
+    ones are ignored, and absent ones are null unless ``required`` lists them for their table. Each file may have its
+    own header and delimiter, and a large one is read by many tasks. A broken record is an error.
     """
 
     suffix = ".csv"
@@ -52,7 +52,10 @@ class CsvStore(Store):
         lists_as_json(df).write.csv(folder, timestampFormat=_TIMESTAMP_FORMAT, **_DIALECT)
 
     def _read_files(self, name: str, folders: list[str], columns: Mapping[str, str]) -> DataFrame:
-        # Spark also reads text equal to ``nullValue`` as null. A random one keeps empty text, and any other.
+        if all(folder.endswith(f"/{name}{self.suffix}") for folder in folders):
+            return self._read_delivered(name, folders, columns)
+        # An export has a file for each task that wrote it, and one dialect, so Spark's own reader will do.
+        # It also reads text equal to ``nullValue`` as null. A random one keeps empty text, and any other.
         text = self.spark.read.csv(
             folders,
             multiLine=True,
@@ -62,10 +65,12 @@ class CsvStore(Store):
             nullValue=uuid.uuid4().hex,
             **_DIALECT,
         )
-        absent = columns.keys() - set(text.columns)
-        if needed := absent & set(self._required.get(name, ())):
-            raise ValueError(f"the CSV files of {name} lack the columns {', '.join(sorted(needed))}")
-        complete = text.withColumns(dict.fromkeys(absent, F.lit(None).cast("string")))
-        # Other tools write whole numbers as ``1000.0`` in a column that has gaps.
-        whole = {c: F.expr(parse_integer(f"`{c}`")) for c, kind in columns.items() if kind in ("int", "bigint")}
-        return restore_types(complete.withColumns(whole), columns)
+        return restore_types(text, columns)
+
+    def _read_delivered(self, name: str, folders: list[str], columns: Mapping[str, str]) -> DataFrame:
+        delivery = Delivery(self.spark, folders)
+        for column in self._required.get(name, ()):
+            for (file,) in delivery.files.where(positions_of([column])[0] < 0).select("file").take(1):
+                raise ValueError(f"{file} lacks the column {column}")
+        complaint = F.raise_error(F.concat_ws(": ", "file", "flaw", "csv_text"))
+        return delivery.records(columns).where(F.col("flaw").isNull() | complaint.cast("boolean")).select(*columns)

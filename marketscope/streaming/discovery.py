@@ -5,36 +5,40 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from marketscope.ingest.discovery import earliest_signals, first_signals, sighting_counts
-from marketscope.ingest.sightings import parse_fetches, sightings
+from marketscope.ingest.sightings import distinct_fetches, parse_fetches, sightings
 from marketscope.operators.joins import unseen
 from marketscope.sources.schemas import TASK_FIELDS
 from marketscope.sources.scratch import staging
 from marketscope.sources.store import Derived, Store
-from marketscope.streaming.runner import ChangeLog, Pace, arriving, once_each, publish, start
+from marketscope.streaming.runner import ChangeLog, Pace, arriving, publish, start
+from marketscope.streaming.seen import SeenFetches
 
 
-def _latest_counts(counts: DataFrame) -> DataFrame:
-    """Running counts only move one way, so the extremes are the current values."""
+def _total_counts(counts: DataFrame) -> DataFrame:
     return counts.groupBy("app_id").agg(
-        F.max("sighting_count").alias("sighting_count"),
-        F.max("chart_sightings").alias("chart_sightings"),
+        F.sum("sighting_count").alias("sighting_count"),
+        F.sum("chart_sightings").alias("chart_sightings"),
         F.min("first_discovered_at").alias("first_discovered_at"),
         F.max("last_discovered_at").alias("last_discovered_at"),
     )
 
 
-def _latest_attempts(tasks: DataFrame) -> DataFrame:
-    running = ("fetch_count", "error_count", "last_fetched_at")
-    return tasks.groupBy(*TASK_FIELDS).agg(*[F.max(name).alias(name) for name in running])
+def _total_attempts(tasks: DataFrame) -> DataFrame:
+    return tasks.groupBy(*TASK_FIELDS).agg(
+        F.sum("fetch_count").alias("fetch_count"),
+        F.sum("error_count").alias("error_count"),
+        F.max("last_fetched_at").alias("last_fetched_at"),
+    )
 
 
 # Signals and tasks are laid out by source and market. A signal's are taken from its key, which alone identifies it.
 NEW_SIGNALS = ChangeLog(
     "new_signals", earliest_signals, sliced_by="hash(split_part(signal_key, '|', 2), split_part(signal_key, '|', 3))"
 )
-SIGHTING_COUNTS = ChangeLog("sighting_counts", _latest_counts)
-TASK_ATTEMPTS = ChangeLog("task_attempts", _latest_attempts, sliced_by="hash(source, country)")
+SIGHTING_COUNTS = ChangeLog("sighting_counts", _total_counts)
+TASK_ATTEMPTS = ChangeLog("task_attempts", _total_attempts, sliced_by="hash(source, country)")
 CHANGE_LOGS = (NEW_SIGNALS, SIGHTING_COUNTS, TASK_ATTEMPTS)
+COUNTED_FETCHES, MONITORED_FETCHES = SeenFetches("counted_fetch_ids"), SeenFetches("monitored_fetch_ids")
 TASK_STATUS = "task_status"
 # The keys of the input's stored signals, in the layout of the new ones.
 KNOWN_KEYS = "known_signal_keys"
@@ -73,24 +77,26 @@ def new_signals(store: Store) -> DataFrame:
     return NEW_SIGNALS.read(store).drop("fetch_id")
 
 
+def record_sightings(store: Store, fetches: DataFrame) -> None:
+    """Add the sightings of a batch's unseen fetches to the counts."""
+    with staging(store.spark) as stage:
+        new = COUNTED_FETCHES.unseen(store, stage(distinct_fetches(fetches)))
+        counts, seen = sighting_counts(sightings(new)), COUNTED_FETCHES.bitmap(new)
+        publish(store, {SIGHTING_COUNTS: counts, COUNTED_FETCHES.log: seen})
+
+
 def start_sighting_counts(spark: SparkSession, input_dir: str, output_dir: str, pace: Pace = Pace()) -> StreamingQuery:
     """Keep each app's number of sightings and its first and last one. A fetch counts once however often it lands."""
-    store = Store(spark, output_dir)
-    fetches = once_each(parse_fetches(arriving(spark, input_dir, "discovery_fetches", pace)))
-    counts = sighting_counts(sightings(fetches))
-    store.declare({SIGHTING_COUNTS.name: counts})
-    return start(counts, store, SIGHTING_COUNTS.name, lambda changed: publish(store, {SIGHTING_COUNTS: changed}), pace)
-
-
-def task_attempts(fetches: DataFrame) -> DataFrame:
-    """Per task: its distinct fetches, those with an error, and the time of the latest."""
-    task = [F.coalesce(name, F.lit("")).alias(name) for name in TASK_FIELDS]
-    attempts = fetches.select("fetch_id", "fetched_at", *task, F.col("error").isNotNull().alias("failed"))
-    return once_each(attempts).groupBy(*TASK_FIELDS).agg(
-        F.count("*").alias("fetch_count"),
-        F.count_if("failed").alias("error_count"),
-        F.max("fetched_at").alias("last_fetched_at"),
-    )
+    store, fetches = Store(spark, output_dir), arriving(spark, input_dir, "discovery_fetches", pace)
+    store.declare({SIGHTING_COUNTS.name: sighting_counts(sightings(parse_fetches(fetches)))})
+    return start(fetches, store, SIGHTING_COUNTS.name, lambda batch: record_sightings(store, batch), pace)
+
+
+def single_attempts(fetches: DataFrame) -> DataFrame:
+    """Each fetch as a row of ``task_attempts``, with its ``fetch_id``."""
+    task = [f"coalesce({name}, '') AS {name}" for name in TASK_FIELDS]
+    counts = ["1L AS fetch_count", "bigint(error IS NOT NULL) AS error_count"]
+    return fetches.selectExpr("fetch_id", *task, *counts, "fetched_at AS last_fetched_at")
 
 
 def task_status(attempts: DataFrame) -> DataFrame:
@@ -105,19 +111,21 @@ def task_status(attempts: DataFrame) -> DataFrame:
     )
 
 
-def record_attempts(store: Store, changed: DataFrame) -> None:
-    """Log a batch's changed ``task_attempts``, and count anew the sources and markets that they belong to."""
+def record_attempts(store: Store, fetches: DataFrame) -> None:
+    """Add a batch's unseen fetches to their tasks, and count anew the sources and markets that these belong to."""
     with staging(store.spark) as stage:
-        changed = stage(changed)
-        touched = TASK_ATTEMPTS.slices_of(changed)
-        recounted = task_status(TASK_ATTEMPTS.fold(store.read_slices(TASK_ATTEMPTS.name, touched).unionByName(changed)))
+        new = MONITORED_FETCHES.unseen(store, stage(single_attempts(fetches).distinct()))
+        added = stage(TASK_ATTEMPTS.fold(new))
+        touched = TASK_ATTEMPTS.slices_of(added)
+        recounted = task_status(TASK_ATTEMPTS.fold(store.read_slices(TASK_ATTEMPTS.name, touched).unionByName(added)))
         untouched = store.read(TASK_STATUS).where(~F.expr(TASK_ATTEMPTS.sliced_by).isin(touched))
-        publish(store, {TASK_ATTEMPTS: changed}, **{TASK_STATUS: untouched.unionByName(recounted)})
+        changes = {TASK_ATTEMPTS: added, MONITORED_FETCHES.log: MONITORED_FETCHES.bitmap(new)}
+        publish(store, changes, **{TASK_STATUS: untouched.unionByName(recounted)})
 
 
 def start_task_status(spark: SparkSession, input_dir: str, output_dir: str, pace: Pace = Pace()) -> StreamingQuery:
     """Keep the number of done and still failing tasks per source and market."""
-    store = Store(spark, output_dir)
-    attempts = task_attempts(arriving(spark, input_dir, "discovery_fetches", pace))
+    store, fetches = Store(spark, output_dir), arriving(spark, input_dir, "discovery_fetches", pace)
+    attempts = TASK_ATTEMPTS.fold(single_attempts(fetches))
     store.declare({TASK_ATTEMPTS.name: attempts, TASK_STATUS: task_status(attempts)})
-    return start(attempts, store, TASK_STATUS, lambda changed: record_attempts(store, changed), pace)
+    return start(fetches, store, TASK_STATUS, lambda batch: record_attempts(store, batch), pace)

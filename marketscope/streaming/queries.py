@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from marketscope.sources.scratch import fresh_folder
 from marketscope.sources.store import Store
-from marketscope.streaming import details, discovery
+from marketscope.streaming import details, discovery, visits
 
 
 def _caught_up(job: Callable[[SparkSession, str, str], StreamingQuery], spark: SparkSession, data_dir: str) -> Store:
@@ -34,3 +34,8 @@ def stream_task_status(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_app_details(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main figures of each app saved from the arriving payloads, with its number of daily market rows."""
     return details.app_overview(_caught_up(details.start_details, spark, data_dir))
+
+
+def stream_visit_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each visit in the arriving payloads with its outcome, showing lost baselines and the markets that it missed."""
+    return visits.current_visits(_caught_up(visits.start_visits, spark, data_dir))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from marketscope.sources.schemas import TABLES, ddl
-from marketscope.sources.store import SLICE, Store
+from marketscope.sources.store import SLICE, Rows, Store
 
 
 @dataclass(frozen=True)
@@ -23,8 +23,8 @@ class Pace:
 class ChangeLog:
     """A table to which each batch appends only the rows it changes, and which ``fold`` reduces to its current rows.
 
-    ``fold`` must not depend on order or repeats. A batch that is replayed after a failure then changes nothing,
-    with no need to remember batch ids. After ``compact_after`` batches the log is rewritten in folded form.
+    ``fold`` must not depend on order, nor on repeats unless the stream keeps ``SeenFetches``. A batch that is replayed
+    after a failure then changes nothing. After ``compact_after`` batches the log is rewritten in folded form.
     ``sliced_by`` is an SQL expression that lays the rows out so that a batch need read only the slices it touches.
     """
 
@@ -47,8 +47,8 @@ class ChangeLog:
         return rows.agg(F.collect_set(F.expr(self.sliced_by))).first()[0]
 
 
-def publish(store: Store, changes: Mapping[ChangeLog, DataFrame], **replace: DataFrame) -> None:
-    """Commit one batch: its changes, each already folded, and any small tables that it replaces."""
+def publish(store: Store, changes: Mapping[ChangeLog, DataFrame], **replace: Rows) -> None:
+    """Commit one batch: its changes, each already folded, and any other tables that it writes."""
     append = {}
     for log, rows in changes.items():
         if store.has(log.name) and store.writes(log.name) >= log.compact_after:
@@ -68,23 +68,13 @@ def arriving(spark: SparkSession, input_dir: str, table: str, pace: Pace) -> Dat
     return reader.option("maxFileAge", "36500d").parquet(f"{input_dir}/{{{table}.parquet}}")
 
 
-def once_each(fetches: DataFrame, salts: int = 64) -> DataFrame:
-    """A stream of fetches in which each appears once, however often and however late it lands again.
-
-    Unlike its batch form, streaming deduplication does not combine before the shuffle. A first step that is salted
-    by source partition keeps a mass of copies of one fetch from all going to the same task.
-    """
-    thinned = fetches.withColumn("_salt", F.spark_partition_id() % salts).dropDuplicates(["fetch_id", "_salt"])
-    return thinned.drop("_salt").dropDuplicates(["fetch_id"])
-
-
 def start(
     stream: DataFrame, store: Store, name: str, on_batch: Callable[[DataFrame], None], pace: Pace
 ) -> StreamingQuery:
-    """Hand each batch's new or changed rows to ``on_batch``. Progress is kept in the store, so a restart resumes."""
+    """Hand each batch's new rows to ``on_batch``. Progress is kept in the store, so a restart resumes."""
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
     return (
-        stream.writeStream.outputMode("update")
+        stream.writeStream.outputMode("append")
         .option("checkpointLocation", f"{store.root}/_streams/{name}")
         .foreachBatch(lambda batch, _: on_batch(batch))
         .trigger(**trigger)

@@ -247,6 +247,8 @@ def _collected(dice: _Dice) -> dict[str, list[dict]]:
     prices = _Dice(len(stats))
     for row in stats:
         row.update(free=prices.maybe([True, False, False]), price=prices.maybe([0.0, NAN, 0.5, 2.0, 300.0]))
+    for row in stats:
+        row["ratings"] = prices.maybe([0, 5, 5, 70, 900])
     return {"app_queue": queue, "discovery_tasks": ledger, "discovery_signals": signals, "app_country_stats": stats}
 
 

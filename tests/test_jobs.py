@@ -6,6 +6,7 @@ import pytest
 
 from marketscope import cli
 from marketscope.plans import dashboards, estimates, exploration, report, research
+from marketscope.plans.transforms import MANIFEST
 from marketscope.registry import QUERIES, specifications
 from marketscope.sources.store import Store
 from tests import awkward_data
@@ -22,7 +23,7 @@ def assert_stored(store: Store, folder: str, **queries: str) -> None:
 
 
 def locations(store: Store) -> dict[str, list[str]]:
-    return {name: store.folders(name) for name in store.written()}
+    return {name: store.folders(name) for name in store.written() if name != MANIFEST}
 
 
 def test_the_report_is_right_is_reused_and_follows_new_listings(spark, data_dirs, tmp_path):
@@ -37,7 +38,8 @@ def test_the_report_is_right_is_reused_and_follows_new_listings(spark, data_dirs
     )
     store = report.run_report(spark, folder, tmp_path / "report")
     kept = {name for name, folders in locations(store).items() if folders == first[name]}
-    assert kept == {name for name in first if name.startswith("archive_")} | {"live_signals", "live_country_stats"}
+    without_apps = {"live_signals", "live_country_stats", "market_big_tech_genres", "freshness_releases"}
+    assert kept == {name for name in first if name.startswith(("archive_", "geography_"))} | without_apps
     assert_stored(
         store,
         folder,

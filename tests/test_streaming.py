@@ -8,10 +8,11 @@ from pyspark.errors import StreamingQueryException
 
 from marketscope.registry import specifications
 from marketscope.sources.store import Store
-from marketscope.streaming import details, discovery, snapshot
+from marketscope.streaming import details, discovery, snapshot, visits
 from marketscope.streaming.runner import ChangeLog, Pace, publish
+from marketscope.streaming.seen import SeenFetches
 from tests import awkward_data
-from tests.support import assert_same, at, land, records, run_sql
+from tests.support import assert_same, at, frame, land, records, run_sql
 
 ROWS = awkward_data.tables()
 STREAMS = {
@@ -19,6 +20,7 @@ STREAMS = {
     "stream_sighting_counts": (discovery.start_sighting_counts, "discovery_fetches", discovery.SIGHTING_COUNTS.read),
     "stream_task_status": (discovery.start_task_status, "discovery_fetches", lambda s: s.read(discovery.TASK_STATUS)),
     "stream_app_details": (details.start_details, "detail_payloads", details.app_overview),
+    "stream_visit_completeness": (visits.start_visits, "detail_payloads", visits.current_visits),
 }
 
 
@@ -27,6 +29,7 @@ def test_shuffled_batches_a_restart_and_a_replay_do_not_change_the_result(spark,
     start, source, result = STREAMS[name]
     fetches = random.Random(8).sample(ROWS[source], len(ROWS[source]))
     land(tmp_path, "discovery_signals", ROWS["discovery_signals"])
+    land(tmp_path, "markets", ROWS["markets"])
 
     def catch_up() -> None:
         start(spark, str(tmp_path), str(tmp_path / "out"), Pace(files_per_batch=1)).awaitTermination()
@@ -51,6 +54,35 @@ def test_shuffled_batches_a_restart_and_a_replay_do_not_change_the_result(spark,
     catch_up()
 
 
+def test_the_joined_streams_give_the_figures_of_the_batch_job_whichever_side_comes_first(spark, tmp_path):
+    land(tmp_path, "markets", ROWS["markets"])
+    land(tmp_path, "app_country_stats", [])
+    markets = [fetch for fetch in ROWS["detail_payloads"] if fetch["baseline_id"] is not None]
+    baselines = [fetch for fetch in ROWS["detail_payloads"] if fetch["baseline_id"] is None]
+    outcomes = []
+    for batch in (markets[::2], baselines, markets[1::2]):
+        land(tmp_path, "detail_payloads", batch)
+        visits.start_visits(spark, str(tmp_path), str(tmp_path / "out")).awaitTermination()
+        store = Store(spark, tmp_path / "out")
+        outcomes.append({outcome for outcome, in records(visits.current_visits(store), "outcome")})
+    assert outcomes[:2] == [{"lost"}, {"lost", "failed", "skipped", "accepted"}]
+    figures = visits.PAIRED_FIGURES.read(store).drop("fetch_id")
+    assert_same(figures, run_sql(tmp_path, specifications()["append_country_stats"]).select(figures.columns))
+    assert figures.count() > 10
+
+
+def test_seen_fetches_are_exact_and_take_a_row_per_64_ids(spark, tmp_path):
+    store, seen = Store(spark, tmp_path), SeenFetches("seen")
+    ids = spark.range(-640, 63_360).toDF("fetch_id")
+    for batch in (ids.where("fetch_id % 7 != 0"), ids.where("fetch_id % 14 = 0")):
+        publish(store, {seen.log: seen.bitmap(seen.unseen(store, batch))})
+    assert records(seen.unseen(store, ids)) == [(n,) for n in range(-640, 63_360) if n % 14 == 7]
+    assert seen.log.read(store).count() == 1000
+    extremes = frame(spark, "fetch_id bigint", [(-(2**63),), (2**63 - 1,)])
+    publish(store, {seen.log: seen.bitmap(extremes.where("fetch_id > 0"))})
+    assert records(seen.unseen(store, extremes)) == [(-(2**63),)]
+
+
 def test_a_market_fetch_waits_for_its_baseline_and_no_longer(spark, tmp_path):
     def batch(*fetches: tuple[int, int | None, str]) -> Store:
         common = {"app_id": "a.b", "country": "us"}
