@@ -2,7 +2,7 @@
 
 Only the roles go to Python; the texts are merged and rendered by Spark. A conversation of more than ``part_turns``
 turns is worked in parts: each reports its cost from every state to every state, these small tables choose the states
-at the seams, and the parts are then repaired separately. The result is as cheap as a repair in one piece.
+at the seams, and the parts are then repaired separately. The result is that of a repair in one piece.
 """
 
 from collections.abc import Mapping
@@ -10,7 +10,7 @@ from functools import cache
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
@@ -27,6 +27,7 @@ _ORDER = ["unnumbered", "turn", "precedence", "role", "text"]
 _MESSAGE = pa.struct({"role": pa.string(), "first": pa.int32(), "count": pa.int32(), "continues": pa.bool_()})
 _FIGURES = {"repair_cost": pa.float64(), "n_merged": pa.int32(), "n_relabelled": pa.int32(), "n_inserted": pa.int32()}
 _REPAIR = pa.struct({"messages": pa.list_(_MESSAGE), **_FIGURES})
+_TRANSFERS = pa.list_(pa.list_(pa.list_(pa.float64())))
 
 
 class ChatTemplate(NamedTuple):
@@ -56,9 +57,9 @@ def _gathered(turns: DataFrame, *keys: Column | str) -> DataFrame:
 def _long_parts(turns: DataFrame, repairer: RoleRepairer, part_turns: int) -> DataFrame:
     """Long conversations in parts, each with the state in which the best repair should ``enter`` and ``leave`` it."""
 
-    @F.arrow_udf("array<array<double>>")
+    @F.arrow_udf(from_arrow_type(_TRANSFERS))
     def transfer_costs(roles: pa.Array) -> pa.Array:
-        return pa.array(map(repairer.transfer_costs, roles.to_pylist()), pa.list_(pa.list_(pa.float64())))
+        return pa.array(map(repairer.transfer_costs, roles.to_pylist()), _TRANSFERS)
 
     def seams(parts: pa.Table) -> pa.Table:
         parts = parts.sort_by("part")
@@ -76,7 +77,7 @@ def _long_parts(turns: DataFrame, repairer: RoleRepairer, part_turns: int) -> Da
         return keep(lookup(parts, chosen, ["conv_id", "part"]), "long-conversations")
 
 
-def _rendered(parts: DataFrame, repairer: RoleRepairer, template: ChatTemplate) -> DataFrame:
+def _repaired(parts: DataFrame, repairer: RoleRepairer, template: ChatTemplate) -> DataFrame:
     @F.arrow_udf(from_arrow_type(_REPAIR))
     def repair(roles: pa.Array, entries: pa.Array, leaves: pa.Array) -> pa.Array:
         solve = cache(repairer.repair)
@@ -91,24 +92,34 @@ def _rendered(parts: DataFrame, repairer: RoleRepairer, template: ChatTemplate)
             step["continues"].alias("continues"),
         )
 
+    repaired = parts.withColumn("repair", repair("turns.role", "enter", "leave"))
+    described = {"messages": F.transform("repair.messages", message), "n_turns": F.size("turns")}
+    return repaired.withColumns(described).drop("turns")
+
+
+def _across_seams(parts: DataFrame) -> DataFrame:
+    """Mark the stored parts that come ``after_text``: the message that is open before them is not empty so far."""
+    last = F.element_at("messages", -1)
+    has_text = F.when(last["content"] != "", True).when(~last["continues"], False)
+    earlier = Window.partitionBy("conv_id").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    marks = parts.select("conv_id", "part", has_text.alias("has_text"))
+    seams = marks.select("conv_id", "part", F.last("has_text", ignorenulls=True).over(earlier).alias("after_text"))
+    return lookup(parts, seams, ["conv_id", "part"])
+
+
+def _rendered(parts: DataFrame, template: ChatTemplate) -> DataFrame:
     # A message is closed by whatever follows it, since the next part may yet continue it.
     closer = F.lit(template.closer + "\n")
 
     def printed(one: Column, index: Column) -> Column:
         earlier = F.when((index > 0) | (F.col("part") > 0), closer)
         opening = F.concat_ws("", earlier, F.lit(template.opener), one["role"], F.lit("\n"))
-        return F.concat(F.when(one["continues"], template.between_turns).otherwise(opening), one["content"])
+        joint = F.when(F.col("after_text") & (one["content"] != ""), template.between_turns).otherwise("")
+        return F.concat(F.when(one["continues"], joint).otherwise(opening), one["content"])
 
-    repaired = parts.withColumn("repair", repair("turns.role", "enter", "leave"))
     text = F.concat_ws("", F.transform("messages", printed), F.when(F.col("leave").isNull(), closer))
-    return repaired.withColumn("messages", F.transform("repair.messages", message)).select(
-        "conv_id",
-        "part",
-        text.alias("text"),
-        "messages",
-        F.size("turns").alias("n_turns"),
-        *[f"repair.{name}" for name in _FIGURES],
-    )
+    figures = [f"repair.{name}" for name in _FIGURES]
+    return parts.select("conv_id", "part", text.alias("text"), "messages", "n_turns", *figures)
 
 
 def format_chats(
@@ -127,16 +138,18 @@ def format_chats(
     Turns are ordered by number, nulls last, then by role in the order of the rules, then by text. A repeated row
     counts once. Roles ignore case and outer spaces; a null or unknown one is assigned. A null text is empty, and a
     null ``conv_id`` is a conversation like any other. A template marker inside a text is broken by a space, so no
-    text can forge a message. Other columns are ignored.
+    text can forge a message. Other columns are ignored, and no turns give no rows.
     """
     repairer, turns = RoleRepairer(rules), _clean_turns(turns, rules, template, aliases)
     long_ones = keep(turns.groupBy("conv_id").count().where(F.col("count") > part_turns).drop("count"), "long-ids")
 
     def whole(short: DataFrame) -> DataFrame:
         ends = {"part": F.lit(0), "enter": F.lit(START), "leave": F.lit(None).cast("string")}
-        return _gathered(short, "conv_id").withColumns(ends)
+        repaired = _repaired(_gathered(short, "conv_id").withColumns(ends), repairer, template)
+        return repaired.withColumn("after_text", F.lit(False))
 
     if long_ones.isEmpty():
-        return _rendered(whole(turns), repairer, template)
-    split = _long_parts(lookup(turns, long_ones, ["conv_id"], "left_semi"), repairer, part_turns)
-    return _rendered(whole(lookup(turns, long_ones, ["conv_id"], "left_anti")).unionByName(split), repairer, template)
+        return _rendered(whole(turns), template)
+    long, short = (lookup(turns, long_ones, ["conv_id"], how) for how in ("left_semi", "left_anti"))
+    split = keep(_repaired(_long_parts(long, repairer, part_turns), repairer, template), "repaired-parts")
+    return _rendered(whole(short).unionByName(_across_seams(split)), template)

@@ -50,6 +50,14 @@ class Repair(NamedTuple):
     n_inserted: int
 
 
+def _back_from(last: str, trail: Sequence[Mapping[str, str]]) -> list[str]:
+    """The states of the best way to ``last``, from there back."""
+    states = [last]
+    for came_from in reversed(trail):
+        states.append(came_from.get(states[-1], START))
+    return states
+
+
 class RoleRepairer:
     """Solves repairs under fixed rules. Of equally cheap ones it takes the roles that the rules list first."""
 
@@ -59,18 +67,25 @@ class RoleRepairer:
         self._paths = {state: self._shortest_paths(state) for state in self.states}
         self._moves = {(state, role): self._move(state, role) for state in self.states for role in self._roles}
 
-    def transfer_costs(self, roles: Sequence[str | None]) -> list[list[float]]:
-        """For a run of turns, the least cost of getting from each state to each state."""
-        reached = [self._forward(roles, entry)[0] for entry in self.states]
-        return [[costs.get(state, math.inf) for state in self.states] for costs in reached]
+    def transfer_costs(self, roles: Sequence[str | None]) -> list[list[list[float]]]:
+        """For a run of turns, the least cost of getting from each state to each state, and that way's place in ties.
 
-    def join_states(self, transfers: Sequence[Sequence[Sequence[float]]]) -> list[str]:
+        The place is the one that a repair in one piece would give it, which compares states from the last turn back.
+        """
+        reached, table = [self._forward(roles, entry) for entry in self.states], [[] for _ in self.states]
+        for last in self.states:
+            ways = [list(map(self.states.index, _back_from(last, trail))) for _, trail in reached]
+            for row, (costs, _), way in zip(table, reached, ways):
+                row.append([costs.get(last, math.inf), sorted(ways).index(way)])
+        return table
+
+    def join_states(self, transfers: Sequence[list[list[list[float]]]]) -> list[str]:
         """The state in which the cheapest repair of a whole conversation enters each of its parts."""
         costs, trail = [0.0 if state == START else math.inf for state in self.states], []
-        for matrix in transfers:
-            best = [min((costs[at] + row[to], at) for at, row in enumerate(matrix)) for to in range(len(costs))]
-            costs = [cost for cost, _ in best]
-            trail.append([at for _, at in best])
+        for table in transfers:
+            best = [min((costs[at] + cost, place, at) for at, (cost, place) in enumerate(ways)) for ways in zip(*table)]
+            costs = [cost for cost, *_ in best]
+            trail.append([at for *_, at in best])
         at, entries = self.states.index(self._best_end(dict(zip(self.states, costs)))), []
         for came_from in reversed(trail):
             at = came_from[at]
@@ -80,10 +95,8 @@ class RoleRepairer:
     def repair(self, roles: Sequence[str | None], entry: str = START, leave: str | None = None) -> Repair:
         """Repair a run of turns that begins in state ``entry`` and ends in ``leave``, or else ends its conversation."""
         costs, trail = self._forward(roles, entry)
-        chosen = [last := self._best_end(costs) if leave is None else leave]
-        for came_from in reversed(trail):
-            chosen.append(came_from[chosen[-1]])
-        chosen.reverse()
+        last = self._best_end(costs) if leave is None else leave
+        chosen = _back_from(last, trail)[::-1]
 
         messages, merged = [], 0
         for turn, (state, role) in enumerate(zip(chosen, chosen[1:])):

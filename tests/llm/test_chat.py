@@ -81,3 +81,13 @@ def test_a_long_conversation_in_parts_costs_no_more_than_in_one_piece(spark):
         assert " ".join(content for _, content in messages).split() == [
             f"[{n}]" for n in range(1 if conv == 2 else 120)
         ]
+
+
+@pytest.mark.parametrize("part_turns", [1, 5])
+def test_the_joined_text_does_not_depend_on_the_size_of_the_parts(spark, part_turns):
+    dice, roles = random.Random(part_turns), [*ROLES, "user", "user", None]
+    rows = [(conv, n, dice.choice(roles), dice.choice([None, "", f"[{n}]"])) for conv in range(30) for n in range(40)]
+    turns, joined = frame(spark, TURNS, rows), dict.fromkeys(range(30), "")
+    for conv, _, text in records(format_chats(turns, part_turns=part_turns), "conv_id", "part", "text"):
+        joined[conv] += text
+    assert joined == dict(records(format_chats(turns), "conv_id", "text"))
