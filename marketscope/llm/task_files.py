@@ -3,13 +3,17 @@
 import io
 import re
 import uuid
+import zlib
 from collections.abc import Iterator
 from contextlib import contextmanager
+from typing import BinaryIO
 from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow import fs
 
+_PACKED_BYTES = 1 << 14
+
 
 def _locate(location: str) -> tuple[fs.FileSystem, str]:
     """Spark spells locations without escaping, local ones with one slash or three, and S3 as ``s3a``."""
@@ -40,7 +44,48 @@ def open_seekable(location: str) -> pa.NativeFile:
     return system.open_input_file(path)
 
 
+class _GzipMembers(io.RawIOBase):
+    """The content of a file's gzip members, as far as it can be read. ``damaged`` says whether that was not all."""
+
+    def __init__(self, packed: pa.NativeFile) -> None:
+        self._packed, self._pending, self._member, self.damaged = packed, b"", None, False
+
+    def readable(self) -> bool:
+        return True
+
+    def readinto(self, buffer: memoryview) -> int:
+        content = b""
+        while not content and not self.damaged:
+            packed = self._pending or self._packed.read(_PACKED_BYTES)
+            if not packed and not self._member:
+                break
+            self._member = self._member or zlib.decompressobj(wbits=31)
+            try:
+                content = self._member.decompress(packed, len(buffer))
+                self.damaged = not (packed or content or self._member.eof)
+            except zlib.error:
+                self.damaged = True
+            self._pending = self._member.unconsumed_tail
+            if self._member.eof:
+                self._pending, self._member = self._member.unused_data, None
+        buffer[: len(content)] = content
+        return len(content)
+
+    def close(self) -> None:
+        self._packed.close()
+        super().close()
+
+
 def open_stream(location: str) -> io.BufferedReader:
-    """Open a file for reading from start to end, decompressing it if its name ends in ``.gz``."""
+    """Open a file for reading from start to end, decompressing it if its name ends in ``.gz``.
+
+    Where the compression is cut off or corrupt the stream just ends, and ``breaks_off`` then says so.
+    """
     system, path = _locate(location)
-    return io.BufferedReader(system.open_input_stream(path), 1 << 20)
+    file = system.open_input_stream(path, compression=None, buffer_size=1 << 20)
+    return io.BufferedReader(_GzipMembers(file) if path.endswith(".gz") else file, 1 << 20)
+
+
+def breaks_off(stream: BinaryIO) -> bool:
+    """Whether a stream that has been read to its end was ended early by damage."""
+    return getattr(getattr(stream, "raw", None), "damaged", False)

@@ -77,7 +77,8 @@ def convert_arc_files(
 
     Nothing is lost: a cut-off record is marked as truncated, and stray bytes become metadata records. An unreadable
     date becomes 1970-01-01. Returns the manifest, which is written last, to ``<target>/manifest``: per file its
-    numbers of ``records``, ``revisits`` and ``damaged`` ones.
+    numbers of ``records``, ``revisits`` and ``damaged`` ones. A file whose compression breaks off is converted up to
+    there. Header lines may have any length, and a folder without ARC files gives an empty manifest.
     """
     target = unused_folder(spark, target)
 

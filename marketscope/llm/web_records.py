@@ -10,7 +10,8 @@ from datetime import datetime
 from typing import BinaryIO, NamedTuple
 from urllib.parse import quote
 
-_LONGEST_HEADER = 1 << 16
+from marketscope.llm.task_files import breaks_off
+
 _READ_BYTES = 1 << 24
 # Header lines by ARC version. Old crawlers left spaces in URLs and content types, so the other fields anchor the match.
 _SHARED_FIELDS = rb"(?P<url>.+?) (?P<address>\S+) (?P<date>\d{8,17}) (?P<content_type>.+?)"
@@ -85,15 +86,17 @@ def read_arc(stream: BinaryIO) -> Iterator[ArcRecord]:
 
     Each ``filedesc:`` record sets the version of the header lines after it. A line that is no header is returned as
     a record without URL, and reading resumes at the next one. A record that the file ends within is ``truncated``.
+    So is an empty last one that stands for the loss where compression breaks off between two records.
     """
-    offset, version = 0, None
-    while line := stream.readline(_LONGEST_HEADER):
+    offset, version, truncated = 0, None, False
+    while line := stream.readline():
         start, offset = offset, offset + len(line)
         if not line.strip():
             continue
         known = version in _ARC_HEADERS and not line.startswith(b"filedesc:")
         patterns = [_ARC_HEADERS[version]] if known else _ARC_HEADERS.values()
-        header = next(filter(None, (pattern.fullmatch(line) for pattern in patterns)), None)
+        matches = (pattern.fullmatch(line) for pattern in patterns if line.rstrip()[-1:].isdigit())
+        header = next(filter(None, matches), None)
         if header is None:
             yield ArcRecord(start, None, "-", _UNKNOWN_DATE, "application/octet-stream", line)
             continue
@@ -101,10 +104,13 @@ def read_arc(stream: BinaryIO) -> Iterator[ArcRecord]:
         offset += len(block)
         url = _NOT_IN_URI.sub(lambda found: quote(found[0]).encode(), header["url"]).decode()
         address, date, content_type = (header[name].decode("latin-1") for name in ("address", "date", "content_type"))
-        record = ArcRecord(start, url, address, _iso_date(date), content_type, block, len(block) < declared)
+        truncated = len(block) < declared
+        record = ArcRecord(start, url, address, _iso_date(date), content_type, block, truncated)
         if record.kind() == "warcinfo":
             version = int(block[:1]) if block[:1].isdigit() else None
         yield record
+    if breaks_off(stream) and not truncated:
+        yield ArcRecord(offset, None, "-", _UNKNOWN_DATE, "application/octet-stream", b"", True)
 
 
 def gzip_member(content: bytes, level: int) -> bytes:
@@ -156,3 +162,5 @@ def read_warc(stream: BinaryIO) -> Iterator[tuple[dict[str, str], bytes]]:
         if len(block) < int(fields["content-length"]):
             raise ValueError(f"record {fields.get('warc-record-id')} is cut off")
         yield fields, block
+    if breaks_off(stream):
+        raise ValueError("the file's compression is cut off")
