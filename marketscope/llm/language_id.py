@@ -9,7 +9,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketscope.llm.batches import pieces, utf8
@@ -35,10 +35,21 @@ class LanguageModel(NamedTuple):
     window: int
 
 
+def _drawn_windows(count: int, window: int) -> Column:
+    """A window of bytes from each of ``count`` equal stretches of the ``text``, placed in it by the row's ``draw``."""
+    starts = F.greatest(F.octet_length("text") - window, F.lit(0)) + 1
+
+    def excerpt(stretch: Column) -> Column:
+        start = ((stretch + uniform("draw", stretch)) / count * starts).cast("int")
+        return F.col("text").cast("binary").substr(start + 1, F.lit(window))
+
+    return F.transform(F.sequence(F.lit(0), F.lit(count - 1)), excerpt)
+
+
 def train_language_model(
     docs: DataFrame,
     max_examples: int = 8000,
-    example_bytes: int = 1024,
+    windows_per_example: int = 16,
     units: int | None = None,
     window: int = 64,
     steps: int | None = None,
@@ -46,25 +57,22 @@ def train_language_model(
 ) -> LanguageModel:
     """Learn from the ``text`` and ``lang`` of documents; those without a language or a letter teach nothing.
 
-    Training sees at most ``max_examples`` documents, about equally many per language, and of each a stretch of
-    ``example_bytes`` at a random place. The draws are hashes of the text, so a rerun gives the same model.
+    Training sees at most ``max_examples`` documents, about equally many per language, and of each
+    ``windows_per_example`` windows that are drawn from all over its whole text. The draws are hashes of the text, so a
+    rerun gives the same model. No usable documents give a model without languages.
     Unless given, the ``units`` of each direction and the training ``steps`` follow the number of languages.
     """
     labelled = docs.where(F.col("lang").isNotNull() & F.col("text").rlike(_LETTER))
-    slack = F.greatest(F.octet_length("text") - example_bytes, F.lit(0))
-    start = (uniform("text", F.lit(seed)) * (slack + 1)).cast("int") + 1
-    examples = labelled.select(
-        "lang",
-        F.col("text").cast("binary").substr(start, F.lit(example_bytes)).alias("example"),
-        uniform(F.lit(seed), "text", "lang", "doc_id").alias("draw"),
-    )
+    drawn = labelled.select("lang", "text", uniform(F.lit(seed), "text", "lang", "doc_id").alias("draw"))
+    examples = drawn.select("lang", "draw", _drawn_windows(windows_per_example, window).alias("windows"))
     sample = bounded_sample(examples, max_examples, F.col("draw"), F.col("lang"))
     languages = sorted({row.lang for row in sample})
     if not languages:
         return LanguageModel([], None, window)
     units, steps = units or 8 * round(len(languages) ** 0.5 + 0.25), steps or 30 + 30 * len(languages)
-    labels = np.array([languages.index(row.lang) for row in sample])
-    return LanguageModel(languages, train([row.example for row in sample], labels, units, window, steps, seed), window)
+    labels = np.repeat([languages.index(row.lang) for row in sample], windows_per_example)
+    windows = [excerpt for row in sample for excerpt in row.windows]
+    return LanguageModel(languages, train(windows, labels, units, window, steps, seed), window)
 
 
 def _windows(texts: pa.Array, window: int) -> tuple[np.ndarray, np.ndarray]:

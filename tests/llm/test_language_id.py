@@ -95,3 +95,10 @@ def test_held_out_documents_are_identified(spark):
     held_out = queries.document_languages(spark, sample_data("sf0.01")).where("held_out").join(truth, "doc_id")
     count, accuracy = held_out.agg(F.count("*"), F.avg((F.col("lang") == F.col("lang_pred")).cast("int"))).first()
     assert count > 200 and accuracy > 0.98
+
+
+def test_training_windows_come_from_all_over_a_long_text(spark, monkeypatch):
+    seen = []
+    monkeypatch.setattr("marketscope.llm.language_id.train", lambda windows, *_: seen.extend(windows))
+    train_language_model(documents(spark, [(1, "".join(letter * 50_000 for letter in "abcdefgh"), "xx")]))
+    assert set(map(len, seen)) == {64} and set(b"".join(seen)) == set(b"abcdefgh")
