@@ -30,12 +30,16 @@ class Mix(NamedTuple):
     ``weights`` maps sources to weights, where one that is not named gets none. Or it is a sequence that is dealt out
     in turn to the sources in code point order, null last. The ``budget`` is a multiple of all words. No source is
     read more than ``max_epochs`` times; what it cannot supply is shared among the others by weight.
+
+    When the budget ends, each source is in the middle of a document. With ``whole_documents`` that one is left out
+    unless it fits, so a source can miss its target by a document. Without, the words served so far are taken.
     """
 
     weights: Mapping[str | None, float] | Sequence[float]
     budget: float = 1.0
     max_epochs: int = 3
     seed: int = 0
+    whole_documents: bool = True
 
 
 def _weighted(sources: DataFrame, weights: Mapping[str | None, float] | Sequence[float], stage: Stage) -> DataFrame:
@@ -83,6 +87,11 @@ def _schedule(docs: DataFrame, mix: Mix, stage: Stage) -> tuple[DataFrame, DataF
     # Only rows that are equal in id, text and source tie on the draw, so ``row`` decides nothing that could be seen.
     queued = queued.withColumn("draw", F.xxhash64(F.lit(mix.seed), "epoch", *ROW_KEY))
     served = running_total(queued, F.col("size"), ["epoch", "draw", "row"], "served", stage, by=["source"])
+    if not mix.whole_documents:
+        # A target is the result of a division, and may lie just below the whole number that it stands for.
+        by_cutoff = F.least("served", F.floor(F.col("target") * (1 + 1e-15)))
+        served = served.withColumns({"size": F.col("size") - F.col("served") + by_cutoff, "served": by_cutoff})
+        served = served.where("size > 0")
     timed = stage(served.withColumn("finish", F.col("served") / F.col("target")).drop("draw", "target"))
     merged = running_total(timed, F.col("size"), ["finish", "source", "served"], "end", stage)
     return rows, merged.where(F.col("end") <= budget)
@@ -99,23 +108,26 @@ def mix_schedule(docs: DataFrame, mix: Mix) -> DataFrame:
 def mix_shares(docs: DataFrame, mix: Mix) -> DataFrame:
     """For each row: ``doc_id``, ``size``, ``source_size``, ``target``, the words ``taken``, ``source`` and ``repeats``.
 
-    Sizes count runs between ASCII white space. Documents are taken whole, so the mix falls short of the budget by
-    less than one, and each source is within one document of its share at the moment the mix ends. A null or empty
-    text has size 0 and is never taken. Null is a source like any other, repeated rows are documents of their own,
-    and other columns are ignored. The same seed gives the same mix, however the table is partitioned.
+    Sizes count runs between ASCII white space. Each source ends within one document of its share if documents are taken
+    whole, and otherwise within one word; a use that is cut short counts among the ``repeats``. A null or empty text has
+    size 0 and is never taken. Null is a source like any other, repeated rows are documents of their own, other columns
+    are ignored, and no rows give none. The same seed gives the same mix, however the table is partitioned.
     """
     with staging(docs.sparkSession) as stage:
         rows, uses = _schedule(docs, mix, stage)
-        counted = rows.join(uses.groupBy("row").agg(F.count("*").alias("repeats")), "row", "left").fillna(0, "repeats")
-        taken = (F.col("repeats") * F.col("size")).alias("taken")
-        return keep(counted.select("doc_id", "size", "source_size", "target", taken, "source", "repeats"), "mix")
+        used = uses.groupBy("row").agg(F.count("*").alias("repeats"), F.sum("size").alias("taken"))
+        counted = rows.join(used, "row", "left").fillna(0, ["repeats", "taken"])
+        return keep(counted.select("doc_id", "size", "source_size", "target", "taken", "source", "repeats"), "mix")
 
 
 def mix_documents(docs: DataFrame, mix: Mix) -> DataFrame:
     """The rows that ``mix_shares`` takes, with all their columns and once for each time they are taken.
 
-    Among rows that are equal in id, text and source, one stands in for the others.
+    Among rows that are equal in id, text and source, one stands in for the others. No text is ever cut, so the mix must
+    be one of ``whole_documents``; ``mix_schedule`` says how much to read of each document in any mix.
     """
+    if not mix.whole_documents:
+        raise ValueError("rows can only be returned for a mix of whole documents")
     with staging(docs.sparkSession) as stage:
         uses = keep(_schedule(docs, mix, stage)[1].select(F.struct(*_IDENTITY).alias("identity")), "mix-uses")
     whole_row = F.struct(docs["*"]).alias("document")

@@ -90,4 +90,4 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words a mix takes from each document when the sources weigh 5, 2 and 1 in turn."""
-    return mixing.mix_shares(read_table(spark, data_dir, "documents"), MIX)
+    return mixing.mix_shares(read_table(spark, data_dir, "documents"), MIX._replace(whole_documents=False))

@@ -6,10 +6,13 @@ from collections import Counter
 from itertools import accumulate
 
 import pytest
+from pyspark.sql import functions as F
 
+from marketscope.llm import queries
 from marketscope.llm.mixing import Mix, mix_documents, mix_schedule, mix_shares
+from marketscope.llm.tables import read_table, row_key
 from tests.llm.support import documents, odd_rows
-from tests.support import records
+from tests.support import records, sample_data
 
 
 def corpus(counts: dict[str | None, int], longest: int) -> list[tuple]:
@@ -69,3 +72,18 @@ def test_no_documents_give_no_mix_and_bad_settings_are_refused(spark):
     assert mix_shares(documents(spark, []), Mix((1,))).isEmpty()
     with pytest.raises(ValueError):
         mix_shares(documents(spark, []), Mix((1, -1)))
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01"])
+def test_the_query_takes_what_a_plain_queue_does_and_meets_every_target(spark, scale):
+    shares = records(queries.source_mix(spark, sample_data(scale)), "doc_id", "source", "size", "target", "taken")
+    docs = read_table(spark, sample_data(scale), "documents")
+    draws = dict(records(docs, "doc_id", F.array(*[F.xxhash64(F.lit(0), F.lit(n), *row_key(docs)) for n in range(3)])))
+    served, taken = Counter(), Counter()
+    for epoch in range(3):
+        for doc_id, source, size, target, _ in sorted(shares, key=lambda share: draws[share[0]][epoch]):
+            words = min(size, int(target + 1e-9) - served[source])
+            served[source] += words
+            taken[doc_id] += words
+    assert all(words == taken[doc_id] for doc_id, *_, words in shares)
+    assert all(abs(served[source] - target) < 1 for _, source, _, target, _ in shares)
