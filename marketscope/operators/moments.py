@@ -1,6 +1,7 @@
-"""Correlations and least squares from sums gathered in a single scan."""
+"""Correlations and least squares from moments gathered in a single scan."""
 
 from collections.abc import Sequence
+from itertools import combinations_with_replacement
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -11,65 +12,37 @@ from marketscope.functions.numeric import clip, or_zero
 
 # Directions of the correlation matrix that are weaker than this are treated as exact collinearity.
 _COLLINEARITY = 1e-11
-_ORIGIN_ROWS = 100
-
-
-def _origins(df: DataFrame, columns: Sequence[str]) -> list[float]:
-    """A value from the middle of each column's first rows. Only if those have none is the table searched for one."""
-    numbers = df.selectExpr(*[f"double(`{name}`) AS `{name}`" for name in columns])
-    head = [sorted(set(column) - {None}) for column in zip(*numbers.take(_ORIGIN_ROWS))]
-    if head and all(head):
-        return [values[len(values) // 2] for values in head]
-    return [mean or 0.0 for mean in numbers.groupBy().avg().first()]
 
 
 def pairwise_moments(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """For each ordered pair of columns, over the rows where both are known: count, mean, spreads and covariance.
 
-    Rows are summed once per pattern of missing columns, which takes one multiplication per pair and row. The
-    handful of patterns is then combined for each pair. Values are measured from an origin within their column's
-    range, so one that varies little around a large value keeps its spread.
+    Spark's moments are centred as they go, so a value that varies little around a large one keeps its spread, in any
+    order of rows. Each row is dealt out to its pairs, which keeps the aggregate small enough to be compiled.
     """
-    if len(columns) > 63:
-        raise ValueError("the pattern of missing columns has to fit in a 64-bit integer")
-    origins = [f"double('{origin}')" for origin in _origins(df, columns)]
-    values = [f"`{name}`" for name in columns]
-    centred = df.selectExpr(*[f"double({value}) - {origin} AS {value}" for value, origin in zip(values, origins)])
-    pattern = " + ".join(f"if({value} IS NULL, {1 << bit}L, 0L)" for bit, value in enumerate(values))
-
-    def per_column(template: str) -> str:
-        return f"array({', '.join(template.format(value) for value in values)})"
-
-    # With its factors in order, Spark sums each product once for both sides of the diagonal.
-    products = [f"array({', '.join(f'sum({min(a, b)} * {max(a, b)})' for b in values)})" for a in values]
-    patterns = centred.groupBy(F.expr(f"{pattern} AS pattern")).agg(
-        F.count("*").alias("n"),
-        F.expr(f"{per_column('sum({})')} AS sums"),
-        F.expr(f"{per_column('min({})')} AS lows"),
-        F.expr(f"{per_column('max({})')} AS highs"),
-        F.expr(f"array({', '.join(products)}) AS products"),
+    pairs = ", ".join(f"({a} AS a, {b} AS b)" for a, b in combinations_with_replacement(range(len(columns)), 2))
+    values = df.selectExpr(f"array({', '.join(f'double(`{name}`)' for name in columns)}) AS values")
+    known = values.selectExpr("values", f"inline(array({pairs}))").selectExpr("a", "b", "values[a] x", "values[b] y")
+    moments = known.where("x IS NOT NULL AND y IS NOT NULL").groupBy("a", "b").agg(
+        F.count("*").alias("pair_count"),
+        *[F.avg(side).alias(f"mean_{side}") for side in "xy"],
+        *[F.expr(f"if(min({side}) < max({side}), stddev_pop({side}), 0) AS spread_{side}") for side in "xy"],
+        F.covar_pop("x", "y").alias("covariance"),
     )
-
-    def covariance(i: str, j: str) -> str:
-        return f"(sum(products[{i}][{j}]) - sum(sums[{i}]) * sum(sums[{j}]) / sum(n)) / sum(n)"
-
-    def spread(i: str) -> str:
-        return f"if(min(lows[{i}]) < max(highs[{i}]), sqrt(greatest({covariance(i, i)}, 0)), 0)"
-
-    names = F.lit(list(columns))
-    return (
-        patterns.select("*", F.posexplode(names).alias("a", "feature_a"))
-        .select("*", F.posexplode(names).alias("b", "feature_b"))
-        .where("products[a][b] IS NOT NULL")
-        .groupBy("feature_a", "feature_b")
-        .agg(
-            F.sum("n").alias("pair_count"),
-            F.expr(f"array({', '.join(origins)})[max(a)] + sum(sums[a]) / sum(n) AS mean_a"),
-            F.expr(f"{spread('a')} AS spread_a"),
-            F.expr(f"{spread('b')} AS spread_b"),
-            F.expr(f"{covariance('a', 'b')} AS covariance"),
-        )
-        .withColumn("r", clip(F.expr("try_divide(covariance, spread_a * spread_b)"), -1.0, 1.0))
+    mirrored = moments.selectExpr(
+        "pair_count",
+        "covariance",
+        """stack(2, a, b, mean_x, spread_x, spread_y, nullif(b, a), a, mean_y, spread_y, spread_x)
+           AS (a, b, mean_a, spread_a, spread_b)""",
+    )
+    return mirrored.dropna(subset="a").select(
+        *[F.lit(list(columns))[F.col(side)].alias(f"feature_{side}") for side in "ab"],
+        "pair_count",
+        "mean_a",
+        "spread_a",
+        "spread_b",
+        "covariance",
+        clip(F.expr("try_divide(covariance, spread_a * spread_b)"), -1.0, 1.0).alias("r"),
     )
 
 

@@ -174,6 +174,14 @@ def test_a_large_offset_does_not_hide_a_small_spread(spark, offset):
     assert records(moments.least_squares(df, "b", ["a"]), "term", "coefficient")[0] == ("a", pytest.approx(1, abs=1e-5))
 
 
+@pytest.mark.parametrize("distant_first", [True, False])
+def test_a_correlation_does_not_depend_on_which_rows_come_first(spark, distant_first):
+    paired = spark.range(5000).selectExpr("1e10 + id % 10 AS a", "id % 10 AS b")
+    distant = spark.range(100).selectExpr("0D AS a", "bigint(NULL) AS b")
+    df = distant.union(paired) if distant_first else paired.union(distant)
+    assert records(moments.correlations(df, df.columns), "r") == [(pytest.approx(1, abs=1e-6),)] * 2
+
+
 def test_least_squares_fits_despite_constant_and_duplicate_terms(spark):
     rows = [(3 + 2 * a - b, a, b, a, 0.1) for a in range(9) for b in range(7)] + [(99, None, 1, 1, 0.1)]
     df = frame(spark, "y int, a int, b int, twin int, flat double", rows).repartition(5)
