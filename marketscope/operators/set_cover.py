@@ -1,8 +1,10 @@
-"""A small choice of sets that still holds every item, made in a few parallel passes.
+"""A small choice of sets that still holds every item, made in parallel passes.
 
 Sets that are some item's only holder are taken first, which usually leaves little. The rest is chosen greedily, many at
 a time: a set that offers more than every rival for any of its open items would keep that lead until its turn came, so
 all such sets are taken together. Last, sets that later choices have made needless are given up.
+
+There are as many passes as the longest chain of sets that each have to wait for the one before.
 """
 
 from functools import reduce
@@ -18,9 +20,9 @@ def _of_sets(members: DataFrame, sets: DataFrame, how: str = "inner") -> DataFra
     return spread_lookup(members, sets, ["name"], ["item"], how)
 
 
-def _votes(members: DataFrame, sets: DataFrame, *merit: Column | str) -> DataFrame:
-    """Each item votes for its holder with the greatest ``merit``. A hash breaks ties, so that no long chains form."""
-    favourite = F.max_by(F.struct(*sets.columns), F.struct(*merit, F.xxhash64("name"), "name")).alias("favourite")
+def _votes(members: DataFrame, sets: DataFrame, *order: Column) -> DataFrame:
+    """Each item votes for its first holder in ``order``, and then by name."""
+    favourite = F.min_by(F.struct(*sets.columns), F.struct(*order, "name")).alias("favourite")
     cast = _of_sets(members, sets).groupBy("item").agg(favourite)
     return cast.select("favourite.*").groupBy(sets.columns).agg(F.count("*").alias("votes"))
 
@@ -40,7 +42,7 @@ def _greedy(members: DataFrame, forced: DataFrame) -> DataFrame:
         if members.isEmpty():
             return reduce(DataFrame.union, chosen)
         gains = members.groupBy("name").agg(F.count("*").alias("gain"))
-        chosen.append(checkpoint(_votes(members, gains, "gain").where("votes = gain").select("name")))
+        chosen.append(checkpoint(_votes(members, gains, -F.col("gain")).where("votes = gain").select("name")))
 
 
 def _without_needless(members: DataFrame) -> DataFrame:
@@ -50,13 +52,13 @@ def _without_needless(members: DataFrame) -> DataFrame:
         sets = checkpoint(set_sizes(members))
         if sets.where("alone = 0").isEmpty():
             return sets.select("name")
-        members = _of_sets(members, _votes(members, sets, F.col("alone") > 0, "items").select("name"))
+        members = _of_sets(members, _votes(members, sets, F.col("alone") == 0, -F.col("items")).select("name"))
 
 
 def small_cover(members: DataFrame) -> DataFrame:
-    """``set_sizes`` of a two-column table of sets and items, marking the sets that the cover ``is_kept`` to.
+    """``set_sizes`` of a two-column table of sets and items, and whether each set ``is_kept`` in the cover.
 
-    Together they hold every item, and each holds one that no other of them does. Repeats and order do not matter.
+    The kept sets hold every item, and each holds one that no other of them does. Repeats and order do not matter.
     """
     members = checkpoint(members.toDF("name", "item").distinct())
     sets = checkpoint(set_sizes(members))
