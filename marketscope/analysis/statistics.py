@@ -14,7 +14,7 @@ from marketscope.analysis.installs import HIT_INSTALLS
 from marketscope.functions.labels import fan_out
 from marketscope.functions.numeric import log_count, pearson, positive
 from marketscope.operators.distributions import box_stats, density_curves, histogram, tallies
-from marketscope.operators.joins import fill_grid, lookup
+from marketscope.operators.joins import fill_grid, spread_lookup
 from marketscope.operators.moments import correlations, least_squares
 from marketscope.operators.order_stats import run_mean, run_quantile, sorted_runs, value_counts
 from marketscope.operators.ranking import largest_first, place
@@ -155,14 +155,14 @@ def genre_standing(catalog: DataFrame) -> DataFrame:
     worked out once per distinct value and then looked up, so no genre's apps are ever sorted.
     """
     peers, measures = ["snapshot", "genre"], {"score": "score", "installs": "min_installs", "reviews": "reviews"}
-    apps = with_genre(catalog).select("snapshot", "app_id", "genre", *measures.values())
+    apps = rows = with_genre(catalog).select("snapshot", "app_id", "genre", *measures.values())
     counts = tallies(apps, {name: [*peers, column] for name, column in measures.items()}, {"run_rows": F.count("*")})
     for name, column in measures.items():
         usable = counts[name].where("score > 0" if name == "score" else f"{column} IS NOT NULL")
         percentiles = sorted_runs(usable.withColumnRenamed(column, "value"), peers).selectExpr(
             *peers, f"value AS {column}", f"100 * (rows_below + run_rows / 2) / group_rows AS {name}_percentile"
         )
-        apps = lookup(apps, percentiles, [*peers, column], "left")
+        apps = spread_lookup(apps, percentiles, [*peers, column], ["app_id"], "left", salts_from=rows)
     return apps
 
 

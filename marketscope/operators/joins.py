@@ -36,19 +36,25 @@ def salt_of(*columns: str) -> Column:
 
 
 def spread_lookup(
-    rows: DataFrame, per_key: DataFrame, keys: Sequence[str], spread_by: Sequence[str], how: str = "inner"
+    rows: DataFrame,
+    per_key: DataFrame,
+    keys: Sequence[str],
+    spread_by: Sequence[str],
+    how: str = "inner",
+    salts_from: DataFrame | None = None,
 ) -> DataFrame:
     """A ``lookup`` that splits every crowded key over many tasks, also without adaptive execution.
 
     Rows are salted by the ``spread_by`` columns, which should differ within a key. A key's row is repeated for just
     the salts that occur with it, so nothing has to know which keys are crowded and nothing is broadcast. The key and
-    ``spread_by`` columns of ``rows`` are read twice, so they should be cheap to compute. Without such columns this is
-    the plain ``lookup``.
+    ``spread_by`` columns of ``rows`` are read twice, so they should be cheap to compute, or else be given again as
+    ``salts_from``. Without such columns this is the plain ``lookup``.
     """
     if not spread_by:
         return lookup(rows, per_key, keys, how)
     salted = rows.withColumn("_salt", salt_of(*spread_by))
-    per_salt = lookup(salted.select(*keys, "_salt").distinct(), per_key, keys)
+    salts = (rows if salts_from is None else salts_from).select(*keys, salt_of(*spread_by).alias("_salt"))
+    per_salt = lookup(salts.distinct(), per_key, keys)
     return lookup(salted, per_salt, [*keys, "_salt"], how).drop("_salt")
 
 

@@ -108,7 +108,9 @@ def test_a_late_baseline_replaces_restores_or_removes_what_the_overturned_one_sa
         land(tmp_path, "detail_payloads", baselines + markets)
         store = collection.run_extraction(spark, tmp_path, tmp_path / "out")
     assert records(store.read("apps"), "app_id", "title", "genre", "scraped_at") == [
-        ("grows.app", "at 5", "at 5", at(5)), ("known.app", "given", "given", None), ("replaced.app", "at 5", "at 5", at(5))
+        ("grows.app", "at 5", "at 5", at(5)),
+        ("known.app", "given", "given", None),
+        ("replaced.app", "at 5", "at 5", at(5)),
     ]
     assert records(store.read("app_country_stats"), "app_id", "ratings") == [("grows.app", 5), ("replaced.app", 5)]
     assert records(store.read(replay.APP_CHANGES).where("run = 1").drop("run")) == [

@@ -69,9 +69,9 @@ def test_an_unworkable_section_is_refused_before_any_write(spark, data_dirs, tmp
 def test_an_app_counts_once_per_tag_with_its_latest_figures(spark):
     tags = {"a.b": ["Puzzle", "Puzzle", None], "c.d": ["Puzzle", "Word"]}
     apps = [{"app_id": app_id, "categories": [{"name": name} for name in names]} for app_id, names in tags.items()]
-    figures = [("a.b", 2, 100, 4.0), ("a.b", 1, 999, 1.0), ("c.d", 1, 999, 1.0), ("c.d", 1, 50, 0.0), ("e.f", 1, 1, 1.0)]
+    figures = [("a.b", 2, 100, 4), ("a.b", 1, 999, 1), ("c.d", 1, 999, 1), ("c.d", 1, 50, 0), ("e.f", 1, 1, 1)]
     stats = [
-        {"id": n, "app_id": app, "country": "us", "scrape_date": date(2026, 4, day), "min_installs": floor, "score": score}
+        dict(id=n, app_id=app, country="us", scrape_date=date(2026, 4, day), min_installs=floor, score=score)
         for n, (app, day, floor, score) in enumerate(figures)
     ]
     assert records(tags_by_market(table(spark, "apps", apps), table(spark, "app_country_stats", stats))) == [
@@ -83,7 +83,8 @@ def test_row_counts_are_known_without_reading_any_table_again(spark, tmp_path, m
     store = Store(spark, tmp_path)
     store.commit({"plain": spark.range(5), "none": spark.range(5).where("false"), "grows": spark.range(2)})
     store.commit(append={"grows": spark.range(4).withColumn(SLICE, F.col("id") % 2)})
-    store.commit_routed(spark.range(9), F.expr("if(id < 2, 'low', 'high')"), dict.fromkeys(["low", "high", "no"], ["id"]))
+    routes = dict.fromkeys(["low", "high", "no"], ["id"])
+    store.commit_routed(spark.range(9), F.expr("if(id < 2, 'low', 'high')"), routes)
     monkeypatch.delattr(Store, "read")
     counts = {name: Store(spark, tmp_path).row_count(name) for name in store.written()}
     assert counts == {"plain": 5, "none": 0, "grows": 6, "low": 2, "high": 7, "no": 0}
