@@ -4,9 +4,13 @@ Sets that are some item's only holder are taken first, which usually leaves litt
 a time: a set that offers more than every rival for any of its open items would keep that lead until its turn came, so
 all such sets are taken together. Last, sets that later choices have made needless are given up.
 
-There are as many passes as the longest chain of sets that each have to wait for the one before.
+There are as many passes as the longest chain of sets that each have to wait for the one before. If a dozen leave only
+such chains, and those are small, the same choice is finished in one process.
 """
 
+import heapq
+import json
+from collections import defaultdict
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -15,6 +19,9 @@ from pyspark.sql import functions as F
 from marketscope.operators.joins import spread_lookup
 from marketscope.sources.scratch import checkpoint
 
+_PARALLEL_PASSES = 12
+_LOCAL_MEMBERS = 200_000
+
 
 def _of_sets(members: DataFrame, sets: DataFrame, how: str = "inner") -> DataFrame:
     return spread_lookup(members, sets, ["name"], ["item"], how)
@@ -34,13 +41,32 @@ def set_sizes(members: DataFrame) -> DataFrame:
     return marks.groupBy("name").agg(F.count_if(~F.col("alone")).alias("items"), F.count_if("alone").alias("alone"))
 
 
+def _greedy_in_turn(members: DataFrame) -> DataFrame:
+    """The greedy choice, one set after the other, for at most ``_LOCAL_MEMBERS`` rows."""
+    sets, covered, chosen = defaultdict(set), set(), []
+    for name, item in members.collect():
+        sets[name].add(item)
+    queue = sorted((-len(items), name) for name, items in sets.items())
+    while queue:
+        promised, name = heapq.heappop(queue)
+        if len(gain := sets[name] - covered) == -promised:
+            covered |= gain
+            chosen.append(name)
+        elif gain:
+            heapq.heappush(queue, (-len(gain), name))
+    names = F.from_json(F.lit(json.dumps(chosen)), f"array<{dict(members.dtypes)['name']}>")
+    return members.sparkSession.range(1, numPartitions=1).select(F.explode(names).alias("name"))
+
+
 def _greedy(members: DataFrame, forced: DataFrame) -> DataFrame:
     chosen = [forced]
     while True:
         covered = _of_sets(members, chosen[-1]).select("item").distinct()
         members = checkpoint(spread_lookup(members, covered, ["item"], ["name"], "left_anti"))
-        if members.isEmpty():
+        if not (left := members.count()):
             return reduce(DataFrame.union, chosen)
+        if len(chosen) > _PARALLEL_PASSES and left <= _LOCAL_MEMBERS:
+            return reduce(DataFrame.union, chosen, _greedy_in_turn(members))
         gains = members.groupBy("name").agg(F.count("*").alias("gain"))
         chosen.append(checkpoint(_votes(members, gains, -F.col("gain")).where("votes = gain").select("name")))
 

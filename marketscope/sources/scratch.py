@@ -22,7 +22,11 @@ _setup = threading.Lock()
 
 def _fallback(spark: SparkSession) -> str:
     on_one_machine = re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master)
-    return (on_one_machine and os.environ.get(LOCAL_VARIABLE)) or f"{spark.conf.get('spark.sql.warehouse.dir')}/scratch"
+    warehouse = spark.conf.get("spark.sql.warehouse.dir")
+    # Unless it is set, the warehouse is this folder in the working directory of Spark's driver.
+    if not on_one_machine and re.fullmatch("file:.*/spark-warehouse/?", warehouse):
+        raise ValueError(f"set {_SETTING} or spark.sql.warehouse.dir to a folder that all executors can reach")
+    return (on_one_machine and os.environ.get(LOCAL_VARIABLE)) or f"{warehouse}/scratch"
 
 
 def shared_folder(spark: SparkSession) -> str:

@@ -15,7 +15,6 @@ Nothing is ever deleted here; ``superseded`` lists what can be. A store takes on
 
 import json
 import logging
-import re
 import threading
 import uuid
 from collections.abc import Callable, Iterable, Mapping
@@ -62,6 +61,13 @@ class Derived(NamedTuple):
     inputs: str
 
 
+def _texts(value: Any) -> list[str]:
+    """Every string among the values of nested lists and dictionaries."""
+    if isinstance(value, (list, tuple, dict)):
+        return [text for inner in (value.values() if isinstance(value, dict) else value) for text in _texts(inner)]
+    return [value] if isinstance(value, str) else []
+
+
 class Store:
     """The tables under one root, as of the latest commit when this object was made or last committed."""
 
@@ -171,7 +177,7 @@ class Store:
 
     def superseded(self) -> list[str]:
         """Written folders that the latest commit does not use. They can go once no job or other store reads them."""
-        in_use = set(self._located({"parts": re.findall('"(.*?)"', json.dumps(self._state, ensure_ascii=False))}))
+        in_use = set(self._located({"parts": _texts(self._state)}))
         partly_used, unused = {folder.rpartition("/")[0] for folder in in_use}, []
         for folder in self._files.matches(f"{self.root}/{self.written_folders}"):
             unused += self._files.matches(f"{folder}/*=*") if folder in partly_used else [folder]

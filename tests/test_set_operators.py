@@ -7,7 +7,7 @@ from itertools import combinations
 import pytest
 
 from marketscope.ingest.queries import minimal_crawl_plan
-from marketscope.operators import overlap
+from marketscope.operators import overlap, set_cover
 from marketscope.operators.set_cover import small_cover
 from marketscope.sources.schemas import TASK_FIELDS
 from marketscope.sources.store import Store
@@ -72,10 +72,11 @@ def test_the_shortened_crawl_finds_every_app_with_hardly_more_tasks_than_greedy(
     assert_small_cover(records(minimal_crawl_plan(spark, folder)), sets)
 
 
-def test_a_cover_without_forced_sets_is_small_and_independent_of_row_order(spark):
+def test_a_cover_without_forced_sets_is_small_and_independent_of_row_order_and_passes(spark, monkeypatch):
     ring = {name: {name, (name + 1) % 120, (name + 2 + name % 5) % 120} for name in range(120)}
     sets = ring | {name: {-1, -2} for name in range(200, 300)}
     found = records(small_cover(members_of(spark, sets)))
     assert_small_cover(found, sets)
+    monkeypatch.setattr(set_cover, "_PARALLEL_PASSES", 0)
     again = members_of(spark, dict(reversed(sets.items())))
     assert records(small_cover(again.union(again).repartition(5))) == found

@@ -120,6 +120,13 @@ def test_without_the_setting_a_cluster_never_gets_a_machine_local_folder(monkeyp
     assert scratch.shared_folder(session) == folder
 
 
+def test_a_cluster_without_any_shared_folder_is_refused():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None, setCheckpointDir=print)
+    session = SimpleNamespace(sparkContext=context, conf={"spark.sql.warehouse.dir": "file:/home/me/spark-warehouse"})
+    with pytest.raises(ValueError, match="all executors"):
+        scratch.shared_folder(session)
+
+
 def test_an_export_returns_every_column_unchanged_and_a_rerun_replaces_it(spark, data_dirs, tmp_path):
     exchange.run_csv_export(spark, data_dirs["awkward"], tmp_path / "csv")
     exchange.run_csv_export(spark, data_dirs["sample"], tmp_path / "csv")
