@@ -116,7 +116,7 @@ def contamination(docs: DataFrame, benchmark: DataFrame, width: int = 10, slop:
     Returns ``doc_id``, ``n_words``, ``n_hit``, the ``spans`` of hit words from ``start`` up to ``end``, and the
     sorted distinct ``item_ids`` as strings. Under ``slop`` (see ``find_phrases``) a span includes the slack.
     A null text has no words, on either side. An item with a null id marks words but is not listed. Repeated rows
-    each get the same answer, and other columns are ignored.
+    each get the same answer, no rows give none, and other columns are ignored.
     """
     with staging(docs.sparkSession) as stage:
         index = stage(postings(docs))

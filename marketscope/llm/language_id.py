@@ -107,6 +107,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     A text that is null or has no letter, and any text if the model knows no language, is ``und`` with score 0.
     Ties go to the language that sorts first. Each row is judged alone, and columns of these names are replaced.
+    No rows give none.
     """
     if not model.languages:
         return docs.withColumns({"lang_pred": F.lit(UNDETERMINED), "score": F.lit(0.0)})

@@ -106,6 +106,7 @@ class LineIndex:
         Returns, for each row, ``doc_id``, the remaining ``text``, ``n_lines`` before dropping and the ``dropped``
         line numbers from 0. A null or empty text is one empty line. Other columns are ignored. The lines of a
         shard are probed in ``salts`` tasks, so a line that is everywhere does not crowd one of them.
+        No rows give none.
         """
         with staging(docs.sparkSession) as stage:
             suspects = stage(self._passing_filters(self._keyed_lines(docs), salts))

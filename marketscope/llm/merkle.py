@@ -92,7 +92,7 @@ def tree_likeness(left: Column, right: Column) -> Column:
 def fingerprint_documents(docs: DataFrame, section_paragraphs: int = 8) -> DataFrame:
     """For each row ``doc_id``, the ``tree`` of its text and that tree's root as ``fingerprint``.
 
-    Nothing is shuffled. Repeated rows each appear, and other columns are ignored.
+    Nothing is shuffled. Repeated rows each appear, no rows give none, and other columns are ignored.
     """
     trees = docs.select("doc_id", merkle_tree(F.col("text"), section_paragraphs).alias("tree"))
     return trees.select("doc_id", F.col("tree.root").alias("fingerprint"), "tree")

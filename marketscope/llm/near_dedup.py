@@ -167,6 +167,7 @@ def near_duplicate_classes(docs: DataFrame, likeness: Likeness = Likeness()) ->
     Words are compared without ASCII case and punctuation. A text shorter than a shingle matches only the same words,
     and one without words only the same text; null equals empty. The representative has the smallest id, nulls
     last, with ties broken by a hash of the text. Repeated rows get the same answer. Other columns are ignored.
+    No rows give none.
     """
     rows = _classified(docs, likeness).drop("doc_id", "copies")
     return docs.select("doc_id", *row_key(docs)).join(rows, ROW_KEY).drop(*ROW_KEY)

@@ -183,7 +183,7 @@ def score_quality(
     """Co-train on ``docs`` and score each row: ``doc_id`` and the columns of ``apply_model``.
 
     The texts are read once, whole. Null is the empty text, repeated rows each appear, and columns other than
-    ``doc_id``, ``text``, ``lang`` and ``source`` are ignored.
+    ``doc_id``, ``text``, ``lang`` and ``source`` are ignored. No rows give none.
     """
     return _scored(docs, labels, threshold, settings).drop(*ROW_KEY)
 

@@ -101,7 +101,7 @@ def write_token_shards(
 
     Returns the manifest. A shard takes about ``shard_bytes`` of text or less. Null is the empty text, null ids come
     last, equal ids are ordered by text, and repeated rows are each written. Other columns are ignored. The
-    vocabulary file is read here and sent to the executors.
+    vocabulary file is read here and sent to the executors. No rows give an empty manifest.
     """
     spark, folder = docs.sparkSession, unused_folder(docs.sparkSession, folder)
     vocabulary = spark.sparkContext.broadcast({"definition": Path(tokenizer_file).read_text(encoding="utf-8")})
