@@ -121,6 +121,16 @@ def test_a_late_baseline_replaces_restores_or_removes_what_the_overturned_one_sa
     ]
 
 
+def test_fetches_that_land_again_change_no_table_and_log_no_change(spark, tmp_path):
+    stores = []
+    for _ in range(2):
+        land(tmp_path, "discovery_fetches", [search(1, 0, "a.b", error="cut short"), search(2, 1, "c.d", "a.b")])
+        land(tmp_path, "detail_payloads", [visit(1, "a.b", 2), visit(2, "a.b", 3, 1)])
+        stores.append(collection.run_catch_up(spark, tmp_path, tmp_path / "out"))
+    assert all(stores[0].folders(name) == stores[1].folders(name) for name in COLLECTED)
+    assert records(stores[1].read(replay.APP_CHANGES)) == [(0, "a.b", "pending", "done", 1, True, 1)]
+
+
 def test_a_run_for_one_app_rewrites_one_bucket_of_each_table(spark, tmp_path):
     names = [f"app.n{number}" for number in range(300)]
     land(tmp_path, "app_queue", map(queued, names))

@@ -316,3 +316,41 @@ def test_the_storefront_study_takes_a_narrow_csv_snapshot(spark, tmp_path):
 def test_rivals_are_exact_when_long_lists_are_not_paired_off(spark, data_dirs, long_list):
     found = rivals.closest_rivals(Store(spark, data_dirs["awkward"]).read("discovery_signals"), long_list=long_list)
     assert_same(found, run_sql(data_dirs["awkward"], specifications()["app_competitors"]).select(found.columns))
+
+
+def test_rank_history_starts_from_the_signals_and_skips_failed_crawls(query):
+    task = {"source": "search", "country": "us", "keyword": "k"}
+    crawls = [(3, at(1), ["c.d", "a.b", "a.b"]), (2, at(2), ["e.f"], "timeout"), (1, at(3), ["a.b"])]
+    assert query(
+        "keyword_rank_history",
+        *("fetch_id", "app_id", "chart_rank", "previous_rank", "rank_change"),
+        discovery_fetches=rows("fetch_id fetched_at app_ids error", *crawls, **task),
+        discovery_signals=rows("app_id chart_rank", ("a.b", 9), ("a.b", 5), ("c.d", None), **task),
+    ) == [(1, "a.b", 1, 2, 1), (1, "c.d", None, 1, None), (3, "a.b", 2, 5, 3), (3, "c.d", 1, None, None)]
+
+
+def test_the_density_of_two_scores_at_its_ends(query):
+    archive = rows("score reviews", (2.0, 10), (4.0, 10), (0.0, None))
+    found = query("metric_densities", "metric", "point", "x", "density", "curve_count", archive_apps=archive)
+    width = math.sqrt(2) * 2**-0.2
+    density = (1 + math.exp(-2 / width**2)) / (2 * width * math.sqrt(2 * math.pi))
+    heights = pytest.approx(density), pytest.approx(density * 2 * 2 / 50)
+    assert len(found) == 200 and [found[0], found[-1]] == [("score", 0, 2.0, *heights), ("score", 199, 4.0, *heights)]
+
+
+def test_developer_points_count_unrated_apps_but_do_not_average_them(query):
+    archive = rows("developer score min_installs", ("A", 4.0, 10), ("A", 0.0, 5), ("a", None, None), (None, 5.0, 1))
+    assert query("developer_quality_points", archive_apps=archive) == [("A", 2, 4.0, 15), ("a", 1, None, 0)]
+
+
+def test_engagement_points_need_installs_and_one_count(query):
+    archive = rows("min_installs reviews ratings genre", (99, 9, -1), (0, None, 0, "Word"), (5, -1, None), (None, 1, 1))
+    shown = ("genre", "log_installs", "log_reviews", "log_ratings")
+    assert query("engagement_install_points", *shown, archive_apps=archive) == [
+        ("Unknown", 2.0, 1.0, None), ("Word", 0.0, None, 0.0)
+    ]
+
+
+def test_price_points_are_the_apps_marked_paid_that_have_a_price(query):
+    archive = rows("free price min_installs", (0, 400.0, 0), (0, 1.0, 999), (2, 1.0, 9), (0, 0.0, 9), (0, math.nan, 9))
+    assert query("price_install_points", "price", "log_installs", archive_apps=archive) == [(1.0, 3.0), (400.0, 0.0)]
