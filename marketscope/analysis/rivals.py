@@ -1,11 +1,13 @@
 """Apps that meet in the same charts and searches: who competes with whom, and how their ranks move."""
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketscope.ingest.fetches import FETCH_ORDER
 from marketscope.ingest.sightings import distinct_fetches, sightings
-from marketscope.operators.joins import lookup
+from marketscope.operators.joins import lookup, spread_lookup
 from marketscope.operators.ranking import largest_first, rank_all, top_k
 from marketscope.sources.schemas import TASK_FIELDS
 from marketscope.sources.scratch import checkpoint
@@ -16,12 +18,35 @@ def _list() -> Column:
     return F.struct(*[F.coalesce(name, F.lit("")).alias(name) for name in TASK_FIELDS]).alias("list")
 
 
-def closest_rivals(signals: DataFrame, k: int = 10, long_list: int = 500) -> DataFrame:
+def _with_subsets(apps: DataFrame) -> DataFrame:
+    """Each row once for every non-empty ``subset`` of its ``long_lists``."""
+    masks = apps.withColumn("mask", F.expr("explode(sequence(1, shiftleft(1, size(long_lists)) - 1))"))
+    return masks.withColumn("subset", F.expr("filter(long_lists, (list, bit) -> bit_get(mask, bit) = 1)"))
+
+
+def _met_on_long_lists(apps: DataFrame, k: int, few_lists: int) -> DataFrame:
+    """Each ``app_id`` with every ``rival_id`` that could be among its ``k`` closest without sharing a short list.
+
+    Of the apps that are on some given long lists, only the ``k + 1`` with the fewest lists overall can be. An app on at
+    most ``few_lists`` long ones meets those leaders for each subset of its own, which is a bounded number. For one on
+    more there would be too many subsets, so it is paired through its lists, with the leaders of each exact set.
+    """
+    apps, on_few = apps.where("size(long_lists) > 0"), F.size("long_lists") <= few_lists
+    front_runners = checkpoint(top_k(apps, ["lists", "app_id"], k + 1, by=["long_lists"]).drop("rank"))
+    leaders = top_k(_with_subsets(front_runners.where(on_few)), ["lists", "app_id"], k + 1, by=["subset"])
+    leaders = leaders.selectExpr("subset", "app_id AS rival_id")
+    met = [spread_lookup(_with_subsets(apps.where(on_few)), leaders, ["subset"], ["app_id"])]
+    for own, others in ((apps.where(~on_few), front_runners), (apps.where(on_few), front_runners.where(~on_few))):
+        own, others = (side.select("app_id", F.explode("long_lists").alias("list_id")) for side in (own, others))
+        met.append(spread_lookup(own, others.toDF("rival_id", "list_id"), ["list_id"], ["app_id"]))
+    return reduce(DataFrame.union, [pairs.select("app_id", "rival_id") for pairs in met])
+
+
+def closest_rivals(signals: DataFrame, k: int = 10, long_list: int = 500, few_lists: int = 6) -> DataFrame:
     """Each app's ``k`` closest rivals, exactly, by the Jaccard ``similarity`` of the lists that they are on.
 
-    Apps are paired off only within lists of at most ``long_list`` apps. For longer ones that would be quadratic, and
-    it is not needed: of the apps that are on the very same long lists, only the ``k + 1`` with the fewest lists overall
-    can be among anyone's closest without also sharing a short list. So members meet only those front-runners.
+    Apps are paired off only within lists of at most ``long_list`` apps. For longer ones that would be quadratic, so
+    their members meet only the leaders there. Neither that setting nor ``few_lists`` changes the result.
     """
     listed = signals.where("category IS NOT NULL OR keyword IS NOT NULL").select("app_id", _list()).distinct()
     lengths = listed.groupBy("list").agg((F.count("*") > long_list).alias("is_long"))
@@ -30,17 +55,17 @@ def closest_rivals(signals: DataFrame, k: int = 10, long_list: int = 500) -> Dat
     long_lists = F.sort_array(F.collect_list(F.when(F.col("is_long"), F.col("list_id")))).alias("long_lists")
     apps = checkpoint(members.groupBy("app_id").agg(F.count("*").alias("lists"), long_lists))
 
-    front_runners = top_k(apps.where("size(long_lists) > 0"), ["lists", "app_id"], k + 1, by=["long_lists"])
-    contenders = members.where("NOT is_long").select("app_id", "list_id").union(
-        front_runners.select("app_id", F.explode("long_lists"))
-    )
-    pairs = (
-        members.join(contenders.toDF("rival_id", "list_id"), "list_id")
+    short = members.where("NOT is_long").select("app_id", "list_id")
+    met = checkpoint(
+        short.join(short.toDF("rival_id", "list_id"), "list_id")
+        .unionByName(_met_on_long_lists(apps, k, few_lists), allowMissingColumns=True)
         .where("app_id != rival_id")
         .groupBy("app_id", "rival_id")
-        .agg(F.count_if(~F.col("is_long")).alias("shared_short"))
-        .join(apps, "app_id")
-        .join(apps.toDF("rival_id", "rival_lists", "rival_long_lists"), "rival_id")
+        .agg(F.count("list_id").alias("shared_short"))
+    )
+    own, as_rivals = spread_lookup(met, apps, ["app_id"], ["rival_id"]), ("rival_id", "rival_lists", "rival_long_lists")
+    pairs = (
+        spread_lookup(own, apps.toDF(*as_rivals), ["rival_id"], ["app_id"], salts_from=met)
         .withColumn("shared_lists", F.expr("shared_short + size(array_intersect(long_lists, rival_long_lists))"))
         .selectExpr(
             "app_id", "rival_id", "shared_lists", "shared_lists / (lists + rival_lists - shared_lists) AS similarity"

@@ -2,6 +2,7 @@
 
 import json
 import math
+import random
 from datetime import date
 
 import pytest
@@ -354,3 +355,16 @@ def test_engagement_points_need_installs_and_one_count(query):
 def test_price_points_are_the_apps_marked_paid_that_have_a_price(query):
     archive = rows("free price min_installs", (0, 400.0, 0), (0, 1.0, 999), (2, 1.0, 9), (0, 0.0, 9), (0, math.nan, 9))
     assert query("price_install_points", "price", "log_installs", archive_apps=archive) == [(1.0, 3.0), (400.0, 0.0)]
+
+
+@pytest.mark.parametrize("few_lists", [3, 6])
+def test_apps_on_many_mixes_of_long_lists_meet_few_rivals_and_miss_none(spark, tmp_path, monkeypatch, few_lists):
+    dice, met, meet = random.Random(1), [], rivals._met_on_long_lists
+    monkeypatch.setattr(rivals, "_met_on_long_lists", lambda *arguments: met.append(meet(*arguments)) or met[-1])
+    seen = [(f"app.n{n}", f"k{keyword}") for n in range(800) for keyword in dice.sample(range(16), 1 + n % 4)]
+    land(tmp_path, "discovery_signals", rows("app_id keyword", *seen, source="search"))
+    for catalog in ("apps", "archive_apps"):
+        land(tmp_path, catalog, [])
+    found = rivals.closest_rivals(Store(spark, tmp_path).read("discovery_signals"), long_list=115, few_lists=few_lists)
+    assert_same(found, run_sql(tmp_path, specifications()["app_competitors"]).select(found.columns))
+    assert few_lists < 4 or 0 < met[0].count() <= 11 * sum(2 ** (1 + n % 4) - 1 for n in range(800))
