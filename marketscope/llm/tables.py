@@ -1,10 +1,13 @@
 """What the corpus operators share on the Spark side: row identity, stored results and bounded samples."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from marketscope.operators.joins import spread_lookup
 from marketscope.sources.files import Files, literal_path
 from marketscope.sources.scratch import fresh_folder
 
@@ -16,6 +19,7 @@ ROW_KEY = ["doc", "version"]
 _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _BROADCAST_ROWS = 500_000
 _BROADCAST_BYTES = 48 * 1024 * 1024
+_kept_in_scope: ContextVar[list[str]] = ContextVar("kept_in_scope")
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -33,9 +37,29 @@ def send_small_batches(spark: SparkSession) -> None:
         spark.conf.set(_BATCH_SETTING, "2m")
 
 
+@contextmanager
+def corpus_scope(spark: SparkSession) -> Iterator[None]:
+    """A block after which the operators that this thread called in it have left nothing behind.
+
+    The tables that their results rest on are removed, so write or collect those within the block. The session's Arrow
+    batch size is as it was before. Outputs such as token shards, and results from before the block, stay.
+    """
+    made: list[str] = []
+    was_unset, token = spark.conf.get(_BATCH_SETTING, None) is None, _kept_in_scope.set(made)
+    try:
+        yield
+    finally:
+        _kept_in_scope.reset(token)
+        if was_unset:
+            spark.conf.unset(_BATCH_SETTING)
+        for folder in made:
+            Files(spark).remove(folder)
+
+
 def keep(df: DataFrame, purpose: str) -> DataFrame:
     """Compute a result now and store it in the shared folder, so that it outlives the tables it was built from."""
     folder = fresh_folder(df.sparkSession, purpose)
+    _kept_in_scope.get([]).append(folder)
     df.write.parquet(folder)
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
@@ -68,6 +92,15 @@ def broadcast_if_small(stored: DataFrame) -> DataFrame:
     return F.broadcast(stored) if size <= _BROADCAST_BYTES else stored
 
 
+def join_stored(rows: DataFrame, stored: DataFrame, keys: list[str], spread_by: list[str]) -> DataFrame:
+    """Inner-join rows that may crowd on one non-null key to a stored table, without bringing a key into one task.
+
+    A table that is measured to be small is broadcast. Otherwise the join is salted by the ``spread_by`` columns.
+    """
+    marked = broadcast_if_small(stored)
+    return spread_lookup(rows, stored, keys, spread_by) if marked is stored else rows.join(marked, keys)
+
+
 def match_rows(docs: DataFrame, keys: DataFrame, how: str) -> DataFrame:
     """The documents whose row key is (``left_semi``) or is not (``left_anti``) in a stored table, unchanged."""
     keys = broadcast_if_small(keys.select(ROW_KEY))

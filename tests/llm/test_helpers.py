@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from marketscope.llm import batches, ordering, tables
 from marketscope.llm.task_files import open_stream, publish
+from marketscope.sources.files import Files
 from marketscope.sources.scratch import staging
 from tests.llm.support import documents, in_id_order, odd_rows, words_of
 from tests.support import frame, records
@@ -93,3 +94,14 @@ def test_task_code_runs_where_the_library_is_not_installed(tmp_path):
     script = "import pickle, sys; sys.modules['marketscope'] = None; f, x = pickle.load(sys.stdin.buffer); f(x)"
     task = cloudpickle.dumps((batches.word_hashes, pa.array(["a b"])), pickle.HIGHEST_PROTOCOL)
     subprocess.run([sys.executable, "-c", script], input=task, cwd=tmp_path, check=True, timeout=60)
+
+
+def test_a_scope_takes_back_its_own_tables_and_setting_even_after_an_error(spark):
+    session = spark.newSession()
+    earlier = tables.keep(session.range(3), "earlier")
+    with pytest.raises(InterruptedError), tables.corpus_scope(session):
+        tables.send_small_batches(session)
+        files = tables.keep(session.range(3), "inner").inputFiles()
+        raise InterruptedError
+    assert files and not any(map(Files(session).exists, files))
+    assert earlier.count() == 3 and session.conf.get(tables._BATCH_SETTING, None) is None
