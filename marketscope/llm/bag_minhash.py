@@ -151,16 +151,24 @@ def band_keys(bags: list[np.ndarray], bands: int, rows: int) -> np.ndarray:
     return keys.view(np.int64)
 
 
+def as_sets(bags: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted bags as bag numbers and members, where each repeat of an element is a member of its own.
+
+    Two of these sets overlap by exactly as much as their bags.
+    """
+    bag, elements, counts = _runs(bags)
+    repeat = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
+    return np.repeat(bag, counts), np.repeat(elements, counts) + repeat.view(np.uint64) * _SPLIT
+
+
 def similarities(bags: list[np.ndarray]) -> np.ndarray:
     """The exact weighted Jaccard similarity between each two of a bounded number of sorted bags.
 
     With the repeats of an element numbered, a bag is a set, and all overlaps are one product of 0/1 matrices.
     """
-    bag, elements, counts = _runs(bags)
-    repeat = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
-    members = np.repeat(elements, counts) + repeat.view(np.uint64) * _SPLIT
+    bag, members = as_sets(bags)
     order = np.argsort(members)
-    members, bag = members[order], np.repeat(bag, counts)[order]
+    members, bag = members[order], bag[order]
     follows = np.append(False, members[1:] == members[:-1])
     shared = follows | np.append(follows[1:], False)
     bag, column = bag[shared], np.cumsum(~follows[shared]) - 1

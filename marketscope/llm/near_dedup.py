@@ -4,8 +4,9 @@ Two documents are linked if they share a band and their bags of word shingles ar
 connected set of links. No bucket is capped, and none is expanded into its pairs:
 
 1. Documents with equal bags collapse into one before anything is compared.
-2. Every bucket compares its members with one pivot. That settles groups of copies in linear time.
-3. Where the rest of a bucket is still in several classes, each member outside the largest one meets all others.
+2. Every bucket compares its members with its most central one. That settles groups of copies in linear time.
+3. A crowded bucket loses the members that the prefix filter proves unlike all other classes, such as template pages.
+4. Where the rest of a bucket is still in several classes, each member outside the largest one meets all others.
 
 Comparisons run in tiles of bounded size, and a tile returns only a spanning forest of its links.
 """
@@ -15,12 +16,22 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketscope.llm.bag_minhash import band_keys, shingle_bags, similarities
 from marketscope.llm.batches import pieces
-from marketscope.llm.tables import ROW_KEY, Stage, broadcast_if_small, keep, match_rows, row_key, send_small_batches
+from marketscope.llm.prefix_filter import linkable_bags
+from marketscope.llm.tables import (
+    ROW_KEY,
+    Stage,
+    broadcast_if_small,
+    join_stored,
+    keep,
+    match_rows,
+    row_key,
+    send_small_batches,
+)
 from marketscope.operators.components import connected_components
 from marketscope.operators.joins import lookup, spread_lookup
 from marketscope.sources.scratch import staging
@@ -78,7 +89,7 @@ def _tiles(groups: DataFrame, block_bytes: int) -> DataFrame:
     probe, probing, passive, own = map(F.col, ("probe", "probing", "passive", "own"))
     shapes = groups.groupBy("group").agg(blocks(probe).alias("probing"), blocks(~probe).alias("passive"))
     draw = F.xxhash64("bag")
-    placed = lookup(groups, shapes, ["group"]).withColumn(
+    placed = spread_lookup(groups, shapes, ["group"], ["bag"]).withColumn(
         "own", F.when(probe, F.pmod(draw, probing)).otherwise(probing + F.pmod(draw, passive))
     )
     partners = F.sequence(F.lit(0).cast("long"), F.when(probe, probing + passive).otherwise(probing) - 1)
@@ -114,14 +125,42 @@ def _with_class(rows: DataFrame, classes: DataFrame, node: str, name: str) -> Da
     return found.withColumn(name, F.coalesce("component", node)).drop("component")
 
 
-def _unsettled(members: DataFrame, classes: DataFrame, stage: Stage) -> DataFrame:
-    """The buckets whose members lie in several classes. All outside the largest class are probes."""
-    classed = stage(_with_class(members, classes, "bag", "class"))
-    shares = classed.groupBy("band", "class").agg(F.sum("load").alias("share"))
-    mixed = shares.groupBy("band").agg(F.count("*").alias("classes"), F.max(F.struct("share", "class")).alias("top"))
-    return lookup(classed, mixed.where("classes > 1"), ["band"]).select(
-        F.col("band").alias("group"), "bag", "load", (F.col("class") != F.col("top.class")).alias("probe")
+def _with_pivots(members: DataFrame, stage: Stage) -> DataFrame:
+    """Add each bucket's ``pivot``: the member that has the most company over all its buckets.
+
+    That is the original among edited copies and the barest page of a template, which links to the most others. It is
+    also the pivot of most of its buckets, so they need only one comparison with it between them.
+    """
+    members = stage(members.withColumn("company", F.sum("members").over(Window.partitionBy("bag"))))
+    pivots = members.groupBy("band").agg(F.max(F.struct("company", "bag"))["bag"].alias("pivot"))
+    return join_stored(members.drop("company"), stage(pivots), ["band"], ["bag"])
+
+
+def _mixed(classed: DataFrame, stage: Stage) -> DataFrame:
+    """The groups whose members lie in several classes. Those outside the largest are probes, of ``probe_load``."""
+    shares = classed.groupBy("group", "class").agg(F.sum("load").alias("share"))
+    groups = shares.groupBy("group").agg(
+        (F.sum("share") - F.max("share")).alias("probe_load"), F.max(F.struct("share", "class"))["class"].alias("top")
     )
+    mixed = join_stored(classed, stage(groups.where("probe_load > 0")), ["group"], ["bag"])
+    return mixed.withColumn("probe", F.col("class") != F.col("top")).drop("top")
+
+
+def _unsettled(members: DataFrame, classes: DataFrame, texts: DataFrame, likeness: Likeness, stage: Stage) -> DataFrame:
+    """The stored members of each ``group`` between which a link could still join two classes.
+
+    Tiling is linear while a group's probes fit in one block. Groups with more go through the prefix filter first.
+    """
+    classed = stage(_with_class(members, classes, "bag", "class"))
+    mixed = stage(_mixed(classed, stage))
+    is_crowded = F.col("probe_load") > likeness.block_bytes
+    crowded = mixed.where(is_crowded).select(classed.columns)
+    if crowded.isEmpty():
+        return mixed
+    crowd = crowded.select("bag", "class").distinct().join(texts, "bag")
+    linkable = linkable_bags(crowd, likeness.shingle_words, likeness.threshold, stage)
+    thinned = _mixed(stage(crowded.join(linkable, "bag", "left_semi")), stage)
+    return stage(mixed.where(~is_crowded).unionByName(thinned))
 
 
 def _classified(docs: DataFrame, likeness: Likeness) -> DataFrame:
@@ -133,9 +172,7 @@ def _classified(docs: DataFrame, likeness: Likeness) -> DataFrame:
 
         banded = bags.select("bag", "load", F.explode("bands").alias("band"))
         shared = stage(banded.groupBy("band").agg(F.count("*").alias("members")).where("members > 1"))
-        members = stage(banded.join(broadcast_if_small(shared), "band"))
-        pivots = members.groupBy("band").agg(F.min("bag").alias("pivot"))
-        members = stage(spread_lookup(members, pivots, ["band"], ["bag"]))
+        members = stage(_with_pivots(join_stored(banded, shared, ["band"], ["bag"]), stage))
         wanted = stage(bags.select("bag", *ROW_KEY).join(members.select("bag").distinct(), "bag", "left_semi"))
         texts = docs.select(*row_key(docs), "text").join(broadcast_if_small(wanted), ROW_KEY)
         texts = stage(texts.select("bag", "text").distinct())
@@ -144,8 +181,8 @@ def _classified(docs: DataFrame, likeness: Likeness) -> DataFrame:
         stars = members.select(F.col("pivot").alias("group"), "bag", "load", is_pivot.alias("probe")).distinct()
         first_classes = stage(connected_components(_links(stage(stars), texts, likeness)))
 
-        rest = members.where(~is_pivot & (F.col("members") > 2)).select("band", "bag", "load")
-        bridges = _links(stage(_unsettled(rest, first_classes, stage)), texts, likeness)
+        rest = members.where(~is_pivot & (F.col("members") > 2)).select(F.col("band").alias("group"), "bag", "load")
+        bridges = _links(_unsettled(rest, first_classes, texts, likeness, stage), texts, likeness)
         for end in ("a", "b"):
             bridges = _with_class(bridges, first_classes, end, end)
         merges = connected_components(bridges)

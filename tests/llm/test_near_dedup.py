@@ -5,10 +5,13 @@ from collections import Counter
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from marketscope.llm import bag_minhash, near_dedup
 from marketscope.llm.near_dedup import Likeness, drop_near_duplicates, near_duplicate_classes
+from marketscope.llm.prefix_filter import linkable_bags
+from marketscope.sources.scratch import staging
 from tests.llm.support import documents, odd_rows, prose, words_of
 from tests.support import frame, records
 
@@ -31,8 +34,9 @@ def brute_force(rows: list[tuple], threshold: float = 0.8) -> Counter:
         return Counter(tuple(words[at : at + 5]) for at in range(max(1, len(words) - 4)))
 
     bags, classes = [bag(text) for _, text in rows], [{n} for n in range(len(rows))]
+    totals = [counted.total() for counted in bags]
     for a, b in combinations(range(len(rows)), 2):
-        sizes = sorted([bags[a].total(), bags[b].total()]) if len(bags[a]) + len(bags[b]) < 9999 else [0, 1]
+        sizes = sorted([totals[a], totals[b]])
         if classes[a] is not classes[b] and sizes[0] >= threshold * sizes[1] and jaccard(bags[a], bags[b]) >= threshold:
             classes[a] |= classes[b]
             for member in classes[b]:
@@ -114,3 +118,41 @@ def test_exactly_one_row_of_each_class_stays_with_its_columns(spark):
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
     assert [doc_id for doc_id, in records(kept, "doc_id")] == [9000, *range(9002, 9008), 9007, None]
+
+
+@pytest.mark.parametrize("threshold", [0.5, 0.8])
+def test_the_prefix_filter_keeps_both_ends_of_every_link_between_classes(spark, threshold):
+    dice = random.Random(3)
+    template = prose(dice, 44).split()
+    texts = [
+        *[" ".join(dice.choices("ab", k=dice.randint(1, 30))) for _ in range(120)],  # Few shingles, often repeated.
+        *[" ".join([*template, prose(dice, dice.randint(11, 60))]) for _ in range(40)],
+        " ".join(template),
+        " ".join(template[:36]),  # Exactly 0.8 of the one before.
+        None,
+    ]
+    rows = [(n, n // 2 if n < 120 else n, text) for n, text in enumerate(texts)]
+    similar = bag_minhash.similarities(bag_minhash.shingle_bags(pa.array(texts), 5)) >= threshold
+    linked = {a for a, b in np.argwhere(similar).tolist() if rows[a][1] != rows[b][1]}
+    with staging(spark) as stage:
+        found = records(linkable_bags(frame(spark, "bag int, class int, text string", rows), 5, threshold, stage))
+    assert {160, 161} <= linked <= {bag for bag, in found} < set(range(len(texts) - 1))
+
+
+def test_pages_of_one_template_are_not_compared_with_each_other(spark, monkeypatch):
+    placed, tiles = [], near_dedup._tiles
+
+    def counting(groups, block_bytes):
+        placed.append(tiles(groups, block_bytes).count())
+        return tiles(groups, block_bytes)
+
+    monkeypatch.setattr(near_dedup, "_tiles", counting)
+    dice = random.Random(4)
+    template = prose(dice, 144)
+    # Any two pages have a similarity of 0.7, but for the twins of the first ten.
+    pages = [f"{template} {prose(dice, 30)}" for _ in range(600)]
+    rows = list(enumerate(pages + [f"{page} again" for page in pages[:10]]))
+    found = near_duplicate_classes(documents(spark, rows), Likeness(block_bytes=50_000))
+    assert records(found, "doc_id", "class_id") == [(n, n % 600) for n, _ in rows]
+    with_pivots, with_each_other = placed
+    assert with_pivots < 8 * len(rows) and with_each_other < len(rows)
