@@ -5,6 +5,9 @@ frequent term's postings are spread over all files. A phrase is looked up from i
 the term's offset in the phrase, are the only places where it can start. The second rarest term's list removes nearly
 all of them, and the lists of the common terms are consulted only for the documents that are left.
 
+Lists are picked out of the index by a Bloom filter of bounded size, so however large the benchmark, postings of other
+terms are all but never shuffled. Joins on a term or a phrase are broadcast if small and salted by document if not.
+
 A term is the 64-bit hash of its word. Postings then have a fixed width, sort by radix and are scanned without decoding
 text. Ten billion distinct words against a benchmark of a million have one chance in 2,000 of a single clash.
 """
@@ -15,11 +18,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketscope.llm.batches import SEPARATORS
-from marketscope.llm.tables import ROW_KEY, Stage, broadcast_if_small, keep, match_rows, row_key
+from marketscope.llm.tables import ROW_KEY, Stage, broadcast_if_small, join_stored, keep, match_rows, row_key
 from marketscope.sources.scratch import staging
 
-_MATCH = [*ROW_KEY, "phrase", "start"]
+_MATCH = [*ROW_KEY, "phrase", "start", "length"]
 _POSTING = [*ROW_KEY, "position", "term"]
+# The most 64-bit blocks that a Bloom filter has. With ten million terms in it, one other term in twenty passes.
+_FILTER_BLOCKS = 1 << 20
 
 
 def words(text: Column) -> Column:
@@ -44,8 +49,15 @@ def benchmark_windows(benchmark: DataFrame, width: int) -> DataFrame:
 
 
 def _lists(index: DataFrame, wanted: DataFrame, stage: Stage, slop: int = 0) -> DataFrame:
-    """The postings of the ``wanted`` terms. Under slop each also stands in for the positions just before it."""
-    found = index.join(broadcast_if_small(stage(wanted.select("term").distinct())), "term", "left_semi")
+    """The postings of the ``wanted`` terms, and of the few others that pass their Bloom filter.
+
+    Under slop each also stands in for the positions just before it.
+    """
+    block = F.col("term").bitwiseAND(_FILTER_BLOCKS - 1)
+    mask = F.expr(" | ".join(f"shiftleft(1L, int(shiftright(term, {shift}) & 63))" for shift in (32, 40, 48)))
+    blocks = stage(wanted.groupBy(block.alias("block")).agg(F.bit_or(mask).alias("bits")))
+    passes = (block == F.col("block")) & (F.col("bits").bitwiseAND(mask) == mask)
+    found = index.join(F.broadcast(blocks), passes, "left_semi")
     if not slop:
         return found
     return found.withColumn("position", F.explode(F.sequence(F.col("position") - slop, "position")))
@@ -55,11 +67,12 @@ def _search_plans(index: DataFrame, phrases: DataFrame, stage: Stage) -> DataFra
     """Each phrase's terms by rising frequency: ``first``, ``second`` and the ``rest``, unless one never occurs."""
     terms = F.posexplode(F.transform("words", lambda word: F.xxhash64(word))).alias("offset", "term")
     slots = phrases.select("phrase", F.size("words").alias("length"), terms)
-    frequencies = _lists(index, slots, stage).groupBy("term").agg(F.count("*").alias("frequency"))
+    frequencies = stage(_lists(index, slots, stage).groupBy("term").agg(F.count("*").alias("frequency")))
     by_rarity = F.sort_array(F.collect_list(F.struct("frequency", "offset", "term"))).alias("slots")
-    ranked = slots.join(frequencies, "term").groupBy("phrase", "length").agg(by_rarity)
+    ranked = join_stored(slots, frequencies, ["term"], ["phrase"]).groupBy("phrase", "length").agg(by_rarity)
     return ranked.where(F.size("slots") == F.col("length")).select(
         "phrase",
+        "length",
         F.get("slots", 0).alias("first"),
         F.coalesce(F.get("slots", 1), F.get("slots", 0)).alias("second"),
         F.slice("slots", 3, F.col("length")).alias("rest"),
@@ -69,16 +82,16 @@ def _search_plans(index: DataFrame, phrases: DataFrame, stage: Stage) -> DataFra
 def find_phrases(index: DataFrame, phrases: DataFrame, slop: int = 0) -> DataFrame:
     """Every occurrence of ``phrases`` (a unique ``phrase`` id and its ``words``) in stored ``postings``.
 
-    Returns the row key, ``phrase`` and ``start``. With ``slop`` 0 the phrase stands there word for word. Otherwise
-    it is a proximity match: word i stands between ``start + i`` and ``start + i + slop``, so inserted words and
-    small swaps are tolerated. Every such start is returned, and it may lie up to ``slop`` before the text.
+    Returns the row key, ``phrase``, ``start`` and ``length``. With ``slop`` 0 the phrase stands there word for word.
+    Otherwise it is a proximity match: word i stands between ``start + i`` and ``start + i + slop``, so inserted words
+    and small swaps are tolerated. Every such start is returned, and it may lie up to ``slop`` before the text.
     """
     with staging(index.sparkSession) as stage:
         plans = stage(_search_plans(index, phrases, stage))
-        anchors = plans.select("phrase", "first.term", "first.offset", "second")
+        anchors = plans.select("phrase", "length", "first.term", "first.offset", "second")
         latest = F.col("position") - F.col("offset")
-        anchored = index.join(broadcast_if_small(anchors), "term").select(
-            *ROW_KEY, "phrase", "second", F.explode(F.sequence(latest - slop, latest)).alias("start")
+        anchored = join_stored(_lists(index, anchors, stage), anchors, ["term"], ROW_KEY).select(
+            *ROW_KEY, "phrase", "length", "second", F.explode(F.sequence(latest - slop, latest)).alias("start")
         )
         expected = anchored.select(*_MATCH, "second.term", (F.col("start") + F.col("second.offset")).alias("position"))
         paired = expected.join(_lists(index, plans.select("second.term"), stage, slop), _POSTING, "left_semi")
@@ -87,7 +100,8 @@ def find_phrases(index: DataFrame, phrases: DataFrame, slop: int = 0) -> DataFra
         rest = plans.select("phrase", F.inline("rest"))
         suspects = broadcast_if_small(stage(candidates.select(ROW_KEY).distinct()))
         present = _lists(index.join(suspects, ROW_KEY, "left_semi"), rest, stage, slop)
-        needed = candidates.join(rest, "phrase").withColumn("position", F.col("start") + F.col("offset"))
+        needed = join_stored(candidates, rest, ["phrase"], ROW_KEY)
+        needed = needed.withColumn("position", F.col("start") + F.col("offset"))
         return keep(candidates.join(needed.join(present, _POSTING, "left_anti"), _MATCH, "left_anti"), "matches")
 
 
@@ -105,9 +119,8 @@ def _occurrences(index: DataFrame, benchmark: DataFrame, width: int, slop: int,
     """Where each distinct window occurs, and which items have it."""
     windows = stage(benchmark_windows(benchmark, width))
     phrases = stage(windows.select("words").distinct().withColumn("phrase", F.monotonically_increasing_id()))
-    lengths = phrases.select("phrase", F.size("words").alias("length"))
     owners = windows.join(phrases, "words").select("phrase", "item_id").distinct()
-    return [find_phrases(index, phrases, slop).join(lengths, "phrase"), owners]
+    return [find_phrases(index, phrases, slop), owners]
 
 
 def contamination(docs: DataFrame, benchmark: DataFrame, width: int = 10, slop: int = 0) -> DataFrame:
@@ -124,7 +137,8 @@ def contamination(docs: DataFrame, benchmark: DataFrame, width: int = 10, slop:
         sizes = index.groupBy(ROW_KEY).agg((F.max("position") + 1).alias("n_words"))
         spans = _merged_spans(found.select(*ROW_KEY, "start", (F.col("start") + F.col("length") + slop).alias("end")))
         listed = F.sort_array(F.collect_set(F.col("item_id").cast("string"))).alias("item_ids")
-        items = found.select(*ROW_KEY, "phrase").distinct().join(owners, "phrase").groupBy(ROW_KEY).agg(listed)
+        owned = join_stored(found.select(*ROW_KEY, "phrase").distinct(), stage(owners), ["phrase"], ROW_KEY)
+        items = owned.groupBy(ROW_KEY).agg(listed)
         measured = keep(sizes.join(spans, ROW_KEY, "left").join(items, ROW_KEY, "left"), "contamination")
 
     def clipped(span: Column) -> Column:

@@ -6,6 +6,7 @@ from collections import Counter
 
 import pytest
 
+from marketscope.llm import decontamination
 from marketscope.llm.decontamination import contamination, drop_contaminated
 from tests.llm.support import documents, odd_rows, prose, words_of
 from tests.support import frame, records
@@ -82,3 +83,18 @@ def test_an_inserted_word_hides_a_passage_only_from_exact_search(spark):
 
 def test_an_empty_benchmark_hits_nothing(spark):
     assert measured(spark, [(1, "a b")], [], 10) == Counter([(1, 2, 0, (), ())])
+
+
+@pytest.mark.usefixtures("nothing_is_small")
+def test_a_benchmark_too_large_to_broadcast_is_joined_with_salts(spark, settings, stored_plans, monkeypatch):
+    settings({"spark.sql.adaptive.enabled": False})
+    # So full a Bloom filter lets many other terms pass, which must change nothing.
+    monkeypatch.setattr(decontamination, "_FILTER_BLOCKS", 1)
+    dice = random.Random(3)
+    items = [(n, f"the {prose(dice, 12)}") for n in range(6)]
+    rows = [(n, f"the {prose(dice, 20)} {items[0][1] if n % 3 else ''}") for n in range(60)]
+    assert measured(spark, rows, items, 10) == brute_force(rows, items, 10)
+    shuffled_on = re.findall(r"(?:SortMerge|ShuffledHash)Join \[(.*?)\]", "".join(stored_plans))
+    salted = ["_salt#" in keys for keys in shuffled_on if re.search("term#|phrase#", keys) and "doc#" not in keys]
+    # Below each salted join lies the one that deals a key's row to its bounded number of salts.
+    assert salted == [True, False] * 4
