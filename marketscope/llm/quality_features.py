@@ -1,7 +1,8 @@
 """The two views of a document that the quality classifiers learn from, as vectors of 16-bit floats.
 
-*Content* is what the text says: its words, how they repeat, and which kinds of characters follow one another.
-*Metadata* describes the page without reading its words: source, language, size, layout and packed size.
+*Content* is what the text says: its words, how words and lines repeat, how well it packs, whether its sentences end,
+and which kinds of characters follow one another.
+*Metadata* describes the page without reading it: source, language, size and the lengths of its lines.
 """
 
 import string
@@ -26,26 +27,29 @@ _KIND_OF = bytes(
 _SENTENCE_ENDS = (b".", b"?", b"!", b'"')
 
 
-def _content(text: bytes, words: np.ndarray) -> np.ndarray:
+def _style(text: bytes, packer: zstandard.ZstdCompressor) -> list[float]:
+    """The share of the text in lines that end a sentence, the share of distinct lines, and the packed size."""
+    lines, size = text.split(b"\n"), len(text) + 1
+    finished = sum(len(line) + 1 for line in lines if line.endswith(_SENTENCE_ENDS))
+    return [finished / size, len(set(lines)) / len(lines), 4 * min(1.0, len(packer.compress(text)) / size)]
+
+
+def _content(text: bytes, words: np.ndarray, packer: zstandard.ZstdCompressor) -> np.ndarray:
     kinds = np.frombuffer(text.translate(_KIND_OF), np.uint8)
     pairs = np.bincount(kinds[:-1] * _KIND_COUNT + kinds[1:], minlength=_KIND_COUNT**2) / max(1, len(kinds) - 1)
     count = max(1, len(words))
     vocabulary = np.bincount(words.view(np.int64) & (_WORD_BUCKETS - 1), minlength=_WORD_BUCKETS) / count
     phrases = words[:-2] * np.uint64(961) + words[1:-1] * np.uint64(31) + words[2:]
     repeats = [np.count_nonzero(run[1:] == run[:-1]) / count for run in (words, np.sort(words), np.sort(phrases))]
-    return np.concatenate([3 * np.sqrt(pairs), np.sqrt(vocabulary), np.multiply(repeats, 3)])
+    return np.concatenate([3 * np.sqrt(pairs), np.sqrt(vocabulary), np.multiply(repeats, 3), _style(text, packer)])
 
 
-def _metadata(text: bytes, tags: list[str], packer: zstandard.ZstdCompressor) -> np.ndarray:
+def _metadata(text: bytes, tags: list[str]) -> np.ndarray:
     lines, size = text.split(b"\n"), len(text) + 1
     longest = max(map(len, lines)) + 1
-    finished = sum(len(line) + 1 for line in lines if line.endswith(_SENTENCE_ENDS))
-    packed = min(1.0, len(packer.compress(text)) / size)
-    features = np.zeros(_TAG_BUCKETS + 8)
-    features[[zlib.crc32(tag.encode()) % _TAG_BUCKETS for tag in tags]] = 0.5
-    features[-8:-4] = np.log10([size, len(lines), size / len(lines), longest])
-    features[-4:] = longest / size, finished / size, len(set(lines)) / len(lines), 4 * packed
-    return features
+    tagged = np.zeros(_TAG_BUCKETS)
+    tagged[[zlib.crc32(tag.encode()) % _TAG_BUCKETS for tag in tags]] = 0.5
+    return np.concatenate([tagged, np.log10([size, len(lines), size / len(lines), longest]), [longest / size]])
 
 
 def describe(texts: pa.Array, languages: pa.Array, sources: pa.Array) -> pa.Array:
@@ -55,8 +59,8 @@ def describe(texts: pa.Array, languages: pa.Array, sources: pa.Array) -> pa.Arra
         raw = texts[piece].cast(pa.large_binary()).fill_null(b"").to_pylist()
         rows = zip(raw, word_hashes(texts[piece]), languages[piece].to_pylist(), sources[piece].to_pylist())
         for text, words, language, source in rows:
-            content.append(_content(text, words).astype("<f2").tobytes())
-            metadata.append(_metadata(text, [f"lang {language}", f"source {source}"], packer).astype("<f2").tobytes())
+            content.append(_content(text, words, packer).astype("<f2").tobytes())
+            metadata.append(_metadata(text, [f"lang {language}", f"source {source}"]).astype("<f2").tobytes())
     return pa.StructArray.from_arrays([pa.array(content), pa.array(metadata)], ["content", "metadata"])
 
 

@@ -3,11 +3,13 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from marketscope.llm import quality
 from marketscope.llm.quality import CoTraining
+from marketscope.llm.quality_features import as_matrix, describe
 from marketscope.llm.tables import keep, read_table
 from tests.llm.support import documents, odd_rows, prose
 from tests.support import frame, records, sample_data
@@ -79,3 +81,37 @@ def test_one_label_of_each_class_is_enough_to_finish(spark):
     assert quality.score_quality(
         docs, labels, settings=CoTraining(rounds=1)
     ).where("score BETWEEN 0 AND 1").count() == 2
+
+
+def views_of(text: str | None, language: str | None = None, source: str | None = None) -> dict[str, np.ndarray]:
+    views = describe(*(pa.array([value], pa.string()) for value in (text, language, source)))
+    return {view: np.append(as_matrix(views.field(view))[0], 1) for view in ("content", "metadata")}
+
+
+def test_the_metadata_view_cannot_tell_texts_of_one_layout_apart():
+    fluent, junk = views_of("It rained all day.\nNobody went out.  "), views_of("$" * 18 + "\n" + "$" * 18)
+    assert np.array_equal(fluent["metadata"], junk["metadata"])
+    assert not np.array_equal(fluent["content"], junk["content"])
+
+
+def test_the_fit_is_the_one_that_plain_gradient_descent_reaches():
+    dice = np.random.default_rng(1)
+    features = dice.normal(size=(200, 4))
+    targets = (features @ [2, -1, 0, 0.5] + dice.logistic(size=200) > 0.5).astype(float)
+    design, weights = np.column_stack([features, np.ones(200)]), np.zeros(5)
+    for _ in range(5000):
+        weights -= 0.01 * (design.T @ (1 / (1 + np.exp(-design @ weights)) - targets) + [*[0.3] * 4, 1e-3] * weights)
+    assert quality._fit_logistic(features, targets, 0.3) == pytest.approx(weights, abs=0.01)
+
+
+def test_scores_equal_those_of_judging_one_document_at_a_time(spark):
+    dice = random.Random(3)
+    rows = [(n, prose(dice, 5 + n) + "." * (n % 2), "en", f"source {n % 5}") for n in range(60)] + [(60, None)]
+    features = keep(quality.document_features(documents(spark, rows)), "features")
+    model = quality.co_train(features, frame(spark, LABELS, [(n, n % 2) for n in range(40)]), CoTraining(rounds=1))
+    expected = []
+    for views in (views_of(*row[1:]) for row in rows):
+        odds = model.blend @ [*(vector @ model.weights[view] for view, vector in views.items()), 1]
+        expected.append(1 / (1 + np.exp(-odds)))
+    found = records(quality.apply_model(features, model), "doc_id", "score")
+    assert [score for _, score in found] == pytest.approx(expected, abs=1e-5)
