@@ -89,6 +89,25 @@ def tree_likeness(left: Column, right: Column) -> Column:
     return F.when(left["root"] == right["root"], 1.0).otherwise(share)
 
 
+def first_difference(left: Column, right: Column) -> Column:
+    """The ``section`` and the ``paragraph``, both numbered from 0, at which two trees part; null for equal roots.
+
+    Only the first differing section is opened. Where one text merely goes on, it is the first paragraph it has more.
+    """
+
+    def first_unequal(hashes: list[Column]) -> Column:
+        return (F.array_position(F.zip_with(*hashes, lambda a, b: a.eqNullSafe(b)), False) - 1).cast("int")
+
+    def descend(section: Column) -> Column:
+        opened = [F.get(tree["sections"], section)["paragraphs"]["hash"] for tree in (left, right)]
+        before = F.size(F.flatten(F.slice(left["sections"]["paragraphs"], 1, section)))
+        paragraph = before + first_unequal([F.coalesce(leaves, F.array()) for leaves in opened])
+        return F.struct(section.alias("section"), paragraph.alias("paragraph"))
+
+    sections = [tree["sections"]["hash"] for tree in (left, right)]
+    return F.when(left["root"] != right["root"], _let(first_unequal(sections), descend))
+
+
 def fingerprint_documents(docs: DataFrame, section_paragraphs: int = 8) -> DataFrame:
     """For each row ``doc_id``, the ``tree`` of its text and that tree's root as ``fingerprint``.
 

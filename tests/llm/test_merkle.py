@@ -4,12 +4,12 @@ import hashlib
 import random
 import zlib
 from collections import Counter
-from itertools import product
+from itertools import product, zip_longest
 
 import pytest
 from pyspark.sql import functions as F
 
-from marketscope.llm.merkle import fingerprint_documents, locate_edits, merkle_tree, tree_likeness
+from marketscope.llm.merkle import fingerprint_documents, first_difference, locate_edits, merkle_tree, tree_likeness
 from tests.llm.support import documents, odd_rows, prose
 from tests.support import frame, records
 
@@ -60,3 +60,20 @@ def test_differing_branches_lead_to_the_edited_paragraphs(spark):
         set(side.where("doc_id = 1").select("tree.sections.hash").first()[0]) for side in (old, new)
     )
     assert len(old_sections) > 15 and len(old_sections - new_sections) <= 3
+
+
+def test_the_first_difference_is_where_reading_both_texts_finds_it(spark):
+    def expected(left: str | None, right: str | None) -> dict | None:
+        section = 0
+        for number, (a, b) in enumerate(zip_longest(*((text or "").split("\n") for text in (left, right)))):
+            if a != b:
+                return {"section": section, "paragraph": number}
+            section += zlib.crc32(a.encode()) % 8 == 0
+        return None
+
+    lines = prose(random.Random(2), 60).split()
+    versions = [lines, lines[:41], [*lines[:33], "changed", *lines[34:]], [*lines, ""], [*lines, "", "more"]]
+    pairs = list(product([None, "", *map("\n".join, versions)], repeat=2))
+    texts = frame(spark, "left string, right string", pairs)
+    found = texts.select("left", "right", first_difference(merkle_tree(F.col("left")), merkle_tree(F.col("right"))))
+    assert {row[:2]: row[2] for row in records(found)} == {pair: expected(*pair) for pair in pairs}
