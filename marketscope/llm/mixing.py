@@ -12,11 +12,11 @@ import json
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketscope.llm.ordering import running_total
-from marketscope.llm.tables import ROW_KEY, Stage, keep, row_key
+from marketscope.llm.tables import ROW_KEY, Stage, join_stored, keep, row_key
 from marketscope.operators.joins import spread_lookup
 from marketscope.sources.scratch import staging
 
@@ -42,6 +42,21 @@ class Mix(NamedTuple):
     whole_documents: bool = True
 
 
+def _size() -> Column:
+    return F.coalesce(F.regexp_count("text", F.lit(_WORD)), F.lit(0)).cast("long").alias("size")
+
+
+def _draw(seed: int) -> Column:
+    """A document's place in its source's queue for the ``epoch``."""
+    return F.xxhash64(F.lit(seed), "epoch", *ROW_KEY)
+
+
+def _by_identity(docs: DataFrame) -> DataFrame:
+    """One whole row as ``document`` for each ``identity`` of id, text and source."""
+    identity = F.struct(*row_key(docs), docs["source"].alias("source")).alias("identity")
+    return docs.select(identity, F.struct(docs["*"]).alias("document")).dropDuplicates(["identity"])
+
+
 def _weighted(sources: DataFrame, weights: Mapping[str | None, float] | Sequence[float], stage: Stage) -> DataFrame:
     if isinstance(weights, Mapping):
         named = {source: float(weight) for source, weight in weights.items() if source is not None}
@@ -76,8 +91,8 @@ def _schedule(docs: DataFrame, mix: Mix, stage: Stage) -> tuple[DataFrame, DataF
     weights = list(mix.weights.values() if isinstance(mix.weights, Mapping) else mix.weights)
     if not weights or min(weights) < 0 or mix.budget < 0 or mix.max_epochs < 1:
         raise ValueError("a mix needs weights and a budget that are not negative, and at least one epoch")
-    size = F.coalesce(F.regexp_count("text", F.lit(_WORD)), F.lit(0)).cast("long").alias("size")
-    sized = stage(docs.select("doc_id", *row_key(docs), "source", size, F.monotonically_increasing_id().alias("row")))
+    row = F.monotonically_increasing_id().alias("row")
+    sized = stage(docs.select("doc_id", *row_key(docs), "source", _size(), row))
     sources = stage(sized.groupBy("source").agg(F.sum("size").alias("source_size")))
     targets, budget = _targets(_weighted(sources, mix.weights, stage), mix)
     rows = stage(spread_lookup(sized, targets, ["source"], ["row"]))
@@ -85,7 +100,7 @@ def _schedule(docs: DataFrame, mix: Mix, stage: Stage) -> tuple[DataFrame, DataF
     epochs = F.explode(F.sequence(F.lit(0), F.lit(mix.max_epochs - 1))).alias("epoch")
     queued = rows.where("size > 0 AND target > 0").select("row", "doc_id", *_IDENTITY, "size", "target", epochs)
     # Only rows that are equal in id, text and source tie on the draw, so ``row`` decides nothing that could be seen.
-    queued = queued.withColumn("draw", F.xxhash64(F.lit(mix.seed), "epoch", *ROW_KEY))
+    queued = queued.withColumn("draw", _draw(mix.seed))
     served = running_total(queued, F.col("size"), ["epoch", "draw", "row"], "served", stage, by=["source"])
     if not mix.whole_documents:
         # A target is the result of a division, and may lie just below the whole number that it stands for.
@@ -130,6 +145,27 @@ def mix_documents(docs: DataFrame, mix: Mix) -> DataFrame:
         raise ValueError("rows can only be returned for a mix of whole documents")
     with staging(docs.sparkSession) as stage:
         uses = keep(_schedule(docs, mix, stage)[1].select(F.struct(*_IDENTITY).alias("identity")), "mix-uses")
-    whole_row = F.struct(docs["*"]).alias("document")
-    packed = docs.select(F.struct(*row_key(docs), docs["source"].alias("source")).alias("identity"), whole_row)
-    return packed.dropDuplicates(["identity"]).join(uses, "identity").select("document.*")
+    return _by_identity(docs).join(uses, "identity").select("document.*")
+
+
+def reading_order(mixed: DataFrame, seed: int = 0) -> DataFrame:
+    """Every row of a stored mix as ``position`` from 0, ``doc_id``, ``text`` and ``source``, in fair-queue order.
+
+    A table has no order, so the queues are formed again from the rows: the n-th copy of a document belongs to its
+    source's n-th epoch, and a source weighs what it has in the mix. With the mix's ``seed``, each source is read as in
+    ``mix_schedule``. A null or empty text takes no time but has its place, null is a source like any other, ties go by
+    source, other columns are ignored, and no rows give none.
+    """
+    mixed, in_queue = mixed.select("doc_id", "text", "source"), ["epoch", "draw", *ROW_KEY]
+    with staging(mixed.sparkSession) as stage:
+        counted = stage(mixed.select(*row_key(mixed), "source", _size()).groupBy(*_IDENTITY, "size").count())
+        weights = stage(counted.groupBy(F.struct("source").alias("queue")).agg(F.expr("sum(size * count) AS weight")))
+        weighted = join_stored(counted.withColumn("queue", F.struct("source")), weights, ["queue"], ROW_KEY)
+        epochs = F.explode(F.sequence(F.lit(0), F.col("count").cast("int") - 1)).alias("epoch")
+        queued = weighted.select(*_IDENTITY, "size", "weight", epochs).withColumn("draw", _draw(seed))
+        served = running_total(queued, F.col("size"), in_queue, "served", stage, by=["source"])
+        timed = stage(served.withColumn("finish", F.col("served") / F.greatest("weight", F.lit(1))))
+        merged = running_total(timed, F.lit(1), ["finish", "source", *in_queue], "rank", stage)
+        places = merged.select(F.struct(*_IDENTITY).alias("identity"), (F.col("rank") - 1).alias("position"))
+        places = keep(places, "reading-order")
+    return _by_identity(mixed).join(places, "identity").select("position", "document.*")

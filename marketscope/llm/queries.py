@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from marketscope.llm import chat, decontamination, language_id, mixing, near_dedup, quality, simhash, token_shards
 from marketscope.llm.line_dedup import LineIndex
 from marketscope.llm.tables import read_table
-from marketscope.sources.scratch import fresh_folder
+from marketscope.sources.scratch import fresh_folder, staging
 
 MIX = mixing.Mix(weights=(5, 2, 1), budget=1.0, max_epochs=3)
 TOKENIZER_FILE = "byte_bpe_50k.json"
@@ -54,15 +54,26 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.score_quality(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
 
 
-def tokenize_and_verify(docs: DataFrame, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
+def tokenize_and_verify(
+    docs: DataFrame, folder: str, tokenizer_dir: str | None = None, by_position: bool = False
+) -> DataFrame:
     """Write token shards, then list from the files each document's place, length and checksum.
 
     The vocabulary is taken from ``tokenizer_dir``, or else from the folder that TOKENIZER_DIR names.
     """
     vocabulary = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
-    token_shards.write_token_shards(docs, folder, vocabulary, END_OF_DOCUMENT)
+    token_shards.write_token_shards(docs, folder, vocabulary, END_OF_DOCUMENT, by_position=by_position)
     stored = token_shards.read_token_shards(docs.sparkSession, folder)
-    return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+    return stored.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+
+
+def tokenize_mix(mixed: DataFrame, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """``tokenize_and_verify`` for the rows of a mix, in its reading order and with each row's ``position`` in it."""
+    with staging(mixed.sparkSession) as stage:
+        ordered = stage(mixing.reading_order(mixed, MIX.seed))
+        listed = tokenize_and_verify(ordered, folder, tokenizer_dir, by_position=True)
+    named = listed.join(token_shards.read_positions(mixed.sparkSession, folder), "position")
+    return named.select("doc_id", "start", "n_tokens", "ids_crc32", "position")
 
 
 def tokenized_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,11 +3,13 @@
 ::
 
     <folder>/shard-000000.tokens    ids | boundaries | document ids | footer
+    <folder>/positions/             Parquet, the document at each position; only if an order was given
     <folder>/manifest/              Parquet, a row per shard; written last, so it marks the corpus as complete
 
 The ids are little-endian and start at byte 0, so a trainer can map them into memory. They take two bytes each if the
 vocabulary allows and four otherwise. Boundaries take about 13 bits a document instead of the 64 of an offset table.
-Shards in name order hold the documents in ascending id order.
+Shards in name order hold the documents in ascending id order. If they were written in a given order, such as that of
+a mix, they know each document by its position instead.
 """
 
 import struct
@@ -95,13 +97,20 @@ def _write_shard(batches: Iterator[pa.RecordBatch], file: pa.NativeFile, encoder
 
 
 def write_token_shards(
-    docs: DataFrame, folder: str, tokenizer_file: str, end_id: int, shard_bytes: int = 256 * 1024 * 1024
+    docs: DataFrame,
+    folder: str,
+    tokenizer_file: str,
+    end_id: int,
+    shard_bytes: int = 256 * 1024 * 1024,
+    by_position: bool = False,
 ) -> DataFrame:
     """Tokenize every whole text, append ``end_id`` to each, and write the shards to a new folder.
 
     Returns the manifest. A shard takes about ``shard_bytes`` of text or less. Null is the empty text, null ids come
     last, equal ids are ordered by text, and repeated rows are each written. Other columns are ignored. The
     vocabulary file is read here and sent to the executors. No rows give an empty manifest.
+
+    ``by_position`` orders the rows by their distinct integer ``position`` instead, and stores the id at each.
     """
     spark, folder = docs.sparkSession, unused_folder(docs.sparkSession, folder)
     vocabulary = spark.sparkContext.broadcast({"definition": Path(tokenizer_file).read_text(encoding="utf-8")})
@@ -120,7 +129,9 @@ def write_token_shards(
                 figures = _write_shard(chain([first], batches), file, encoder(), end_id)
             yield pa.RecordBatch.from_pylist([{"file": name, **figures}])
 
-    docs = docs.select(F.col("doc_id").cast("long"), "text")
+    if by_position:
+        docs.select(F.col("position").cast("long"), F.col("doc_id").cast("long")).write.parquet(f"{folder}/positions")
+    docs = docs.select(F.col("position" if by_position else "doc_id").cast("long").alias("doc_id"), "text")
     starts = id_ranges(docs, shard_bytes)
     ranged = docs.repartitionById(len(starts), range_of(F.col("doc_id"), starts))
     ordered = ranged.sortWithinPartitions(F.asc_nulls_last("doc_id"), "text")
@@ -138,8 +149,16 @@ def read_manifest(spark: SparkSession, folder: str) -> DataFrame:
     return shards.withColumn("start", F.sum("tokens").over(in_order) - F.col("tokens"))
 
 
+def read_positions(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``doc_id`` at each ``position`` of shards that were written by position."""
+    return spark.read.schema("position bigint, doc_id bigint").parquet(f"{folder}/positions")
+
+
 def read_token_shards(spark: SparkSession, folder: str) -> DataFrame:
-    """Per document ``doc_id``, ``start`` (ids before it), ``n_tokens`` and its ``ids`` as little-endian uint32."""
+    """Per document ``doc_id``, ``start`` (ids before it), ``n_tokens`` and its ``ids`` as little-endian uint32.
+
+    Shards that were written by position give ``position`` in place of ``doc_id``; see ``read_positions``.
+    """
     folder = Files(spark).absolute(folder)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -155,4 +174,5 @@ def read_token_shards(spark: SparkSession, folder: str) -> DataFrame:
 
     manifest = read_manifest(spark, folder)
     one_each = manifest.repartition(max(1, manifest.count()))
-    return one_each.mapInArrow(read, "doc_id bigint, start bigint, n_tokens bigint, ids binary")
+    stored = one_each.mapInArrow(read, "doc_id bigint, start bigint, n_tokens bigint, ids binary")
+    return stored.withColumnRenamed("doc_id", "position") if Files(spark).exists(f"{folder}/positions") else stored

@@ -9,8 +9,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from marketscope.llm import queries
-from marketscope.llm.mixing import Mix, mix_documents, mix_schedule, mix_shares
-from marketscope.llm.tables import read_table, row_key
+from marketscope.llm.mixing import Mix, mix_documents, mix_schedule, mix_shares, reading_order
+from marketscope.llm.tables import keep, read_table, row_key
 from tests.llm.support import documents, odd_rows
 from tests.support import records, sample_data
 
@@ -87,3 +87,17 @@ def test_the_query_takes_what_a_plain_queue_does_and_meets_every_target(spark, s
             taken[doc_id] += words
     assert all(words == taken[doc_id] for doc_id, *_, words in shares)
     assert all(abs(served[source] - target) < 1 for _, source, _, target, _ in shares)
+
+
+def test_a_stored_mix_is_read_in_the_order_of_its_queues(spark):
+    docs = documents(spark, corpus({"hot": 200, "mid": 40, None: 30}, longest=60))
+    mix = Mix({"hot": 1, "mid": 1, None: 1}, seed=4)
+    uses = records(mix_schedule(docs, mix), "start", "size", "source", "doc_id")
+    served, timed = Counter(), []
+    for _, size, source, doc_id in uses:
+        served[source] += size
+        timed.append((served[source], source, doc_id))
+    timed.sort(key=lambda use: (use[0] / served[use[1]], use[1] or ""))
+    found = records(reading_order(keep(mix_documents(docs, mix), "mix"), mix.seed), "position", "doc_id")
+    assert found == list(enumerate(doc_id for *_, doc_id in timed))
+    assert len(found) > len({doc_id for _, doc_id in found})
