@@ -10,7 +10,7 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 
 from marketscope.llm import decontamination, mixing, near_dedup, quality, queries
-from marketscope.llm.tables import keep, read_table
+from marketscope.llm.tables import corpus_scope, keep, read_table
 from marketscope.session import get_session
 from marketscope.sources.scratch import fresh_folder, staging
 
@@ -36,8 +36,11 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str, output: str | None = None) -> DataFrame:
-    """Write the token shards, by default to the shared folder, and return each row's place, length and checksum."""
-    return queries.tokenize_and_verify(docs, output or fresh_folder(spark, "token-shards"))
+    """Write the token shards, by default to the shared folder, and return each row's place, length and checksum.
+
+    The shards follow the fair queue, so any stretch of them has the mix's proportions and repeats lie an epoch apart.
+    """
+    return queries.tokenize_mix(docs, output or fresh_folder(spark, "token-shards"))
 
 
 STAGES = [
@@ -53,14 +56,16 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
     """Apply all stages to the ``documents`` of a data folder, and write the shards to ``output`` if it is given.
 
     Each stage reads its predecessor's result from Parquet in the shared folder, so a lost executor costs at most a
-    part of one stage.
+    part of one stage. Only the shards and the returned listing outlive the run.
     """
     docs = read_table(spark, sf_dir, "documents")
     *filters, (last_name, last) = STAGES
     with staging(spark) as stage:
-        for _, step in filters:
-            docs = stage(step(spark, docs, sf_dir))
-        return keep(last(spark, docs, sf_dir, output), last_name)
+        with corpus_scope(spark):
+            for _, step in filters:
+                docs = stage(step(spark, docs, sf_dir))
+            listing = stage(last(spark, docs, sf_dir, output))
+        return keep(listing, last_name)
 
 
 def main() -> None:
