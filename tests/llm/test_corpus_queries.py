@@ -1,6 +1,7 @@
 """The ready corpus queries against their SQL, and the pipeline from documents to token shards."""
 
 import random
+from collections import Counter
 from pathlib import Path
 
 import duckdb
@@ -9,8 +10,9 @@ import pytest
 
 import corpus_pipeline
 from marketscope.llm import queries
+from marketscope.llm.mixing import reading_order
 from marketscope.llm.tables import keep, read_table
-from marketscope.llm.token_shards import read_token_shards
+from marketscope.llm.token_shards import read_positions, read_token_shards
 from tests.llm.support import documents, odd_rows, prose
 from tests.support import assert_same, frame, records, sample_data
 
@@ -72,8 +74,17 @@ def test_each_stage_removes_what_was_planted_for_it(spark, planted):
 def test_a_run_ends_in_gapless_shards_that_outlive_its_scratch_tables(spark, tmp_path):
     listed = records(corpus_pipeline.run(spark, sample_data("sf0.001"), str(tmp_path)), "start", "n_tokens", "doc_id")
     assert [start for start, *_ in listed] == [0, *[start + size for start, size, _ in listed[:-1]]]
-    assert len(listed) > 100 and [row[2] for row in listed] == sorted(row[2] for row in listed)
-    assert records(read_token_shards(spark, str(tmp_path)), "start", "n_tokens", "doc_id") == listed
+    stored = read_token_shards(spark, str(tmp_path)).join(read_positions(spark, str(tmp_path)), "position")
+    assert len(listed) > 100 and records(stored, "start", "n_tokens", "doc_id") == listed
+    mixed = read_positions(spark, str(tmp_path)).join(read_table(spark, sample_data("sf0.001"), "documents"), "doc_id")
+    assert records(reading_order(mixed), "position", "doc_id") == list(enumerate(row[2] for row in listed))
+
+
+def test_the_last_stage_writes_odd_rows_with_the_tokens_they_have_in_id_order(spark, planted, tmp_path):
+    docs, columns = documents(spark, odd_rows()), ("doc_id", "n_tokens", "ids_crc32")
+    written = corpus_pipeline.write_tokens(spark, docs, planted)
+    in_id_order = queries.tokenize_and_verify(docs, str(tmp_path))
+    assert Counter(records(written, *columns)) == Counter(records(in_id_order, *columns))
 
 
 @pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)

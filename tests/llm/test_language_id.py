@@ -102,3 +102,33 @@ def test_training_windows_come_from_all_over_a_long_text(spark, monkeypatch):
     monkeypatch.setattr("marketscope.llm.language_id.train", lambda windows, *_: seen.extend(windows))
     train_language_model(documents(spark, [(1, "".join(letter * 50_000 for letter in "abcdefgh"), "xx")]))
     assert set(map(len, seen)) == {64} and set(b"".join(seen)) == set(b"abcdefgh")
+
+
+def plain_shares(model, text: str) -> np.ndarray:
+    """The pooled probabilities from the textbook equations, one byte at a time."""
+    data, network, total = text.encode(), model.network, 0
+    for start in range(0, len(data), model.window):
+        window = list(enumerate(data[start : start + model.window]))
+        logits = np.tile(network.bias.T.astype(float), (len(window), 1))
+        for inputs, recurrent, readout, steps in zip(*network[:3], (window, window[::-1])):
+            state = np.zeros(recurrent.shape[-1])
+            for time, byte in steps:
+                reset, update = (1 / (1 + np.exp(-inputs[gate, byte] - state @ recurrent[gate])) for gate in (0, 1))
+                state = update * state + (1 - update) * np.tanh(inputs[2, byte] + reset * (state @ recurrent[2]))
+                logits[time] += readout @ state
+        odds = np.exp(logits[[byte > 127 or chr(byte).isalpha() for _, byte in window]])
+        total = total + (odds / odds.sum(axis=1, keepdims=True)).sum(axis=0)
+    return total / total.sum()
+
+
+def test_predictions_equal_those_of_a_plain_network(spark, model):
+    dice = random.Random(5)
+    texts = [", 12 ".join(speak(dice, language, dice.randint(1, 25)) for language in SYLLABLES) for _ in range(20)]
+    found = records(identify_languages(documents(spark, enumerate(texts)), model), "doc_id", "lang_pred", "score")
+    for (_, language, score), shares in zip(found, (plain_shares(model, text) for text in texts), strict=True):
+        assert language == model.languages[shares.argmax()] and score == pytest.approx(shares.max(), abs=1e-4)
+
+
+def test_a_tie_goes_to_the_language_that_sorts_first(spark, model):
+    undecided = model._replace(network=gru.Network(*map(np.zeros_like, model.network)))
+    assert records(identify_languages(documents(spark, [(1, "abc")]), undecided), "lang_pred") == [("down",)]
