@@ -31,7 +31,8 @@ def test_documents_with_hidden_labels_are_scored_well(spark):
 def test_the_content_view_teaches_the_metadata_view_about_unlabelled_sources(spark):
     # Made-up pages that differ only in their words and source. Two sources have no labels at all.
     dice = random.Random(1)
-    vocabularies = [prose(dice, 40).split() for _ in range(2)]
+    # Words of one length, or else the size of a page would give its label away.
+    vocabularies = [[word.ljust(7, "e") for word in prose(dice, 40).split()] for _ in range(2)]
     sources = ["known spam", "known press", "new spam", "new press"]
     rows = [(n, " ".join(dice.choices(vocabularies[n % 2], k=80)), "en", sources[n % 4]) for n in range(800)]
     features = keep(quality.document_features(documents(spark, rows)), "features")
