@@ -111,12 +111,28 @@ def run_extraction(
     return store
 
 
+def compact_logs(store: Store) -> Store:
+    """Rewrite the replay logs in one commit, without what has been taken back. No later run's result changes."""
+    with staging(store.spark) as stage:
+        store.commit(replay.compact(CollectionTables(store, stage)))
+    return store
+
+
 def run_catch_up(
-    spark: SparkSession, input_dir: str, output_dir: str, *, install_floor: int = details.INSTALL_FLOOR
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str,
+    *,
+    install_floor: int = details.INSTALL_FLOOR,
+    compact: bool = False,
 ) -> Store:
-    """Apply all that has landed, however late: first the charts and searches, and then the detail payloads."""
+    """Apply all that has landed, however late: first the charts and searches, and then the detail payloads.
+
+    With ``compact`` the run ends with ``compact_logs``, which reads the logs whole and so suits an occasional run.
+    """
     run_discovery(spark, input_dir, output_dir)
-    return run_extraction(spark, input_dir, output_dir, install_floor=install_floor)
+    store = run_extraction(spark, input_dir, output_dir, install_floor=install_floor)
+    return compact_logs(store) if compact else store
 
 
 def run_cycle(
