@@ -10,7 +10,7 @@ from marketscope.functions.labels import labels_met
 from marketscope.functions.numeric import is_true
 from marketscope.functions.text import pipe_key
 from marketscope.ingest.sightings import signal_key
-from marketscope.operators.joins import stack
+from marketscope.operators.joins import spread_lookup, stack
 from marketscope.operators.profiling import row_counts
 from marketscope.sources.schemas import TASK_FIELDS
 
@@ -21,6 +21,9 @@ _STATUS_COLUMNS = {
     "skipped_low_installs": "skipped_apps",
     "done": "done_apps",
 }
+# Orphaned ids are broadcast up to this size, each counting its text and the overhead of a row.
+_BROADCAST_BYTES = 32 * 1024 * 1024
+_ROW_BYTES = 64
 
 
 class Check(NamedTuple):
@@ -95,14 +98,18 @@ def integrity_checks(
     queue, signals, tasks = tables["app_queue"], tables["discovery_signals"], tables["discovery_tasks"]
     apps, stats = tables["apps"], tables["app_country_stats"]
     faults = stage(app_faults(tables, markets))
-    # Orphans are rare. Staged on their own they are seen to be, and their rows are then found without a shuffle.
+    # While orphans are measured to be few, their rows are found without a shuffle. Beyond that the join is salted.
     orphans = stage(faults.where(F.col("fault").isin("signal_not_queued", "stats_without_app")))
+    orphan_bytes = orphans.agg(F.sum(F.octet_length("app_id") + _ROW_BYTES)).first()[0] or 0
 
     def apps_with(fault: str) -> DataFrame:
         return faults.where(F.col("fault") == fault).select("app_id")
 
     def orphaned(rows: DataFrame, fault: str) -> DataFrame:
-        return rows.join(orphans.where(F.col("fault") == fault), "app_id", "left_semi")
+        ids = orphans.where(F.col("fault") == fault).select("app_id")
+        if orphan_bytes <= _BROADCAST_BYTES:
+            return rows.join(F.broadcast(ids), "app_id", "left_semi")
+        return spread_lookup(rows, ids, ["app_id"], ["id"])
 
     stats_key = pipe_key("app_id", "country", "scrape_date")
     return {
