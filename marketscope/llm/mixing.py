@@ -51,10 +51,14 @@ def _draw(seed: int) -> Column:
     return F.xxhash64(F.lit(seed), "epoch", *ROW_KEY)
 
 
-def _by_identity(docs: DataFrame) -> DataFrame:
-    """One whole row as ``document`` for each ``identity`` of id, text and source."""
-    identity = F.struct(*row_key(docs), docs["source"].alias("source")).alias("identity")
-    return docs.select(identity, F.struct(docs["*"]).alias("document")).dropDuplicates(["identity"])
+def _with_documents(uses: DataFrame, docs: DataFrame) -> DataFrame:
+    """Add to each use, as ``document``, one whole row that has its id, text and source.
+
+    The keys are plain and never null, so the join finds the texts where dropping repeated rows has left them.
+    """
+    keys, origin = [*ROW_KEY, "origin"], F.to_json(F.struct("source")).alias("origin")
+    distinct = docs.select(*row_key(docs), origin, F.struct(docs["*"]).alias("document")).dropDuplicates(keys)
+    return distinct.join(uses.select("*", origin), keys)
 
 
 def _weighted(sources: DataFrame, weights: Mapping[str | None, float] | Sequence[float], stage: Stage) -> DataFrame:
@@ -144,8 +148,8 @@ def mix_documents(docs: DataFrame, mix: Mix) -> DataFrame:
     if not mix.whole_documents:
         raise ValueError("rows can only be returned for a mix of whole documents")
     with staging(docs.sparkSession) as stage:
-        uses = keep(_schedule(docs, mix, stage)[1].select(F.struct(*_IDENTITY).alias("identity")), "mix-uses")
-    return _by_identity(docs).join(uses, "identity").select("document.*")
+        uses = keep(_schedule(docs, mix, stage)[1].select(_IDENTITY), "mix-uses")
+    return _with_documents(uses, docs).select("document.*")
 
 
 def reading_order(mixed: DataFrame, seed: int = 0) -> DataFrame:
@@ -166,6 +170,5 @@ def reading_order(mixed: DataFrame, seed: int = 0) -> DataFrame:
         served = running_total(queued, F.col("size"), in_queue, "served", stage, by=["source"])
         timed = stage(served.withColumn("finish", F.col("served") / F.greatest("weight", F.lit(1))))
         merged = running_total(timed, F.lit(1), ["finish", "source", *in_queue], "rank", stage)
-        places = merged.select(F.struct(*_IDENTITY).alias("identity"), (F.col("rank") - 1).alias("position"))
-        places = keep(places, "reading-order")
-    return _by_identity(mixed).join(places, "identity").select("position", "document.*")
+        places = keep(merged.select(*_IDENTITY, (F.col("rank") - 1).alias("position")), "reading-order")
+    return _with_documents(places, mixed).select("position", "document.*")
