@@ -12,6 +12,10 @@ from marketscope.operators.ranking import largest_first, rank_all, top_k
 from marketscope.sources.schemas import TASK_FIELDS
 from marketscope.sources.scratch import checkpoint
 
+# An app, the number of its lists, and the ids of those that it carries along.
+_PROFILE = ("app_id", "lists", "carried")
+_RIVAL_PROFILE = ("rival_id", "rival_lists", "rival_carried")
+
 
 def _list() -> Column:
     """The chart or search that a row is about. A null part equals an empty one."""
@@ -42,36 +46,91 @@ def _met_on_long_lists(apps: DataFrame, k: int, few_lists: int) -> DataFrame:
     return reduce(DataFrame.union, [pairs.select("app_id", "rival_id") for pairs in met])
 
 
-def closest_rivals(signals: DataFrame, k: int = 10, long_list: int = 500, few_lists: int = 6) -> DataFrame:
-    """Each app's ``k`` closest rivals, exactly, by the Jaccard ``similarity`` of the lists that they are on.
+def _contender(rival_id: str, shared: str, total: str) -> str:
+    """SQL for a rival as a struct that sorts the closest first. ``total`` adds up the lists of both apps."""
+    shared = f"bigint({shared})"
+    return f"struct(-{shared} / ({total} - {shared}) AS similarity, -{shared} AS shared_lists, {rival_id} AS rival_id)"
 
-    Apps are paired off only within lists of at most ``long_list`` apps. For longer ones that would be quadratic, so
-    their members meet only the leaders there. Neither that setting nor ``few_lists`` changes the result.
+
+def _closest_per_list(seats: DataFrame, k: int) -> DataFrame:
+    """For each seat on a short list, its ``app_id`` and the ``k`` closest ``contenders`` among the other seats there.
+
+    Both apps carry all their lists, so a pair is scored and nearly always dropped within the row of its list.
     """
-    listed = signals.where("category IS NOT NULL OR keyword IS NOT NULL").select("app_id", _list()).distinct()
+    rosters = seats.groupBy("list_id").agg(F.collect_list(F.struct(*_PROFILE)).alias("roster"))
+    others = "filter(roster, other -> other.app_id != own.app_id)"
+    shared = "size(array_intersect(own.carried, other.carried))"
+    compared = f"transform({others}, other -> struct(other.app_id AS id, other.lists AS lists, {shared} AS shared))"
+    scored = f"transform({compared}, rival -> {_contender('rival.id', 'rival.shared', 'own.lists + rival.lists')})"
+    each = rosters.where("size(roster) > 1").select("roster", F.explode("roster").alias("own"))
+    return each.selectExpr("own.app_id", f"slice(sort_array({scored}), 1, {k}) AS contenders")
+
+
+def _closest_of_pairs(pairs: DataFrame, k: int) -> DataFrame:
+    """Each ``app_id`` with its ``k`` closest ``contenders`` among pairs of profiles, which count in both directions.
+
+    A pair has one row with a ``list_id`` for each shared list that not both carry, and any number without.
+    """
+    ends = F.least("app_id", "rival_id").alias("a"), F.greatest("app_id", "rival_id").alias("b")
+    counted = pairs.groupBy(*ends).agg(
+        F.expr("count(list_id) + max(size(array_intersect(carried, rival_carried))) AS shared"),
+        F.expr("max(lists + rival_lists) AS total"),
+    )
+    both_ways = counted.selectExpr("stack(2, a, b, b, a) AS (app_id, rival_id)", "shared", "total")
+    order = [F.expr("shared / (total - shared)").desc(), *largest_first("shared", "rival_id")]
+    closest = top_k(both_ways, order, k, by=["app_id"])
+    return closest.selectExpr("app_id", f"array({_contender('rival_id', 'shared', 'total')}) AS contenders")
+
+
+def _members(signals: DataFrame, long_list: int, many_lists: int) -> DataFrame:
+    """Each ``app_id`` once per ``list_id``, with whether the list ``is_long`` and whether the app ``is_common``."""
+    usable = signals.where("app_id IS NOT NULL AND (category IS NOT NULL OR keyword IS NOT NULL)")
+    listed = usable.select("app_id", _list()).distinct()
     lengths = listed.groupBy("list").agg((F.count("*") > long_list).alias("is_long"))
     numbered = checkpoint(lengths.withColumn("list_id", F.monotonically_increasing_id()))
-    members = checkpoint(lookup(listed, numbered, ["list"]).drop("list"))
-    long_lists = F.sort_array(F.collect_list(F.when(F.col("is_long"), F.col("list_id")))).alias("long_lists")
-    apps = checkpoint(members.groupBy("app_id").agg(F.count("*").alias("lists"), long_lists))
-
-    short = members.where("NOT is_long").select("app_id", "list_id")
-    met = checkpoint(
-        short.join(short.toDF("rival_id", "list_id"), "list_id")
-        .unionByName(_met_on_long_lists(apps, k, few_lists), allowMissingColumns=True)
-        .where("app_id != rival_id")
-        .groupBy("app_id", "rival_id")
-        .agg(F.count("list_id").alias("shared_short"))
-    )
-    own, as_rivals = spread_lookup(met, apps, ["app_id"], ["rival_id"]), ("rival_id", "rival_lists", "rival_long_lists")
-    pairs = (
-        spread_lookup(own, apps.toDF(*as_rivals), ["rival_id"], ["app_id"], salts_from=met)
-        .withColumn("shared_lists", F.expr("shared_short + size(array_intersect(long_lists, rival_long_lists))"))
-        .selectExpr(
-            "app_id", "rival_id", "shared_lists", "shared_lists / (lists + rival_lists - shared_lists) AS similarity"
+    common = listed.groupBy("app_id").agg((F.count("list") > many_lists).alias("is_common")).where("is_common")
+    members = lookup(lookup(listed, numbered, ["list"]).drop("list"), common, ["app_id"], "left")
+    return checkpoint(members.fillna(False, "is_common"))
+
+
+def closest_rivals(
+    signals: DataFrame, k: int = 10, long_list: int = 500, few_lists: int = 6, many_lists: int = 64
+) -> DataFrame:
+    """Each app's ``k`` closest rivals, exactly, by the Jaccard ``similarity`` of the lists that they are on.
+
+    Apps are paired off only within lists of at most ``long_list`` apps. For longer ones that would be quadratic, so
+    their members meet only the leaders there. Apps carry the ids of their lists along, so only ``k`` rivals per member
+    ever leave a list. A common app, one on more than ``many_lists``, carries just its long lists, and the short ones
+    that it shares are counted pair by pair. None of these settings, nor ``few_lists``, changes the result.
+    """
+    members = _members(signals, long_list, many_lists)
+    apps = checkpoint(
+        members.groupBy("app_id").agg(
+            F.count("*").alias("lists"),
+            F.expr("sort_array(collect_list(if(is_long, list_id, NULL))) AS long_lists"),
+            F.expr("collect_list(if(is_long OR is_common, NULL, list_id)) AS short_lists"),
         )
+    ).withColumn("carried", F.concat("long_lists", "short_lists"))
+    profiles = apps.select(*_PROFILE)
+
+    seats = apps.select(*_PROFILE, F.explode("short_lists").alias("list_id"))
+    common = members.where("is_common AND NOT is_long").select("app_id", "list_id")
+    common = spread_lookup(common, profiles.where(F.col("lists") > many_lists), ["app_id"], ["list_id"])
+    with_common = common.join(seats.unionByName(common).toDF(*_RIVAL_PROFILE, "list_id"), "list_id")
+    with_common = with_common.where(f"rival_lists <= {many_lists} OR app_id < rival_id")
+
+    met = _met_on_long_lists(apps.select("app_id", "lists", "long_lists"), k, few_lists)
+    met = checkpoint(met.where("app_id != rival_id").distinct())
+    own = spread_lookup(met, profiles, ["app_id"], ["rival_id"])
+    with_leaders = spread_lookup(own, profiles.toDF(*_RIVAL_PROFILE), ["rival_id"], ["app_id"], salts_from=met)
+
+    paired = with_common.unionByName(with_leaders, allowMissingColumns=True)
+    contenders = _closest_per_list(seats, k).union(_closest_of_pairs(paired, k))
+    closest = F.slice(F.sort_array(F.array_distinct(F.flatten(F.collect_list("contenders")))), 1, k)
+    ranked = contenders.groupBy("app_id").agg(closest.alias("closest")).select("app_id", F.posexplode("closest"))
+    return ranked.selectExpr(
+        "app_id", "pos + 1 AS rank", "col.rival_id", *[f"-col.{x} AS {x}" for x in ("shared_lists", "similarity")]
     )
-    return top_k(pairs, [F.desc("similarity"), *largest_first("shared_lists", "rival_id")], k, by=["app_id"])
 
 
 def competitors(signals: DataFrame, catalog: DataFrame, k: int = 10) -> DataFrame:

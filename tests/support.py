@@ -2,7 +2,9 @@
 
 import math
 import os
-from collections.abc import Iterable, Mapping
+import uuid
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from datetime import datetime, timedelta, timezone
 from pathlib import Path
 from typing import Any
@@ -104,3 +106,18 @@ def assert_same(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) ->
     assert actual.num_rows == expected.num_rows, f"{actual.num_rows} rows instead of {expected.num_rows}"
     for got, wanted in zip(_sorted(actual), _sorted(expected)):
         assert all(map(_same, got, wanted)), f"{got} != {wanted}"
+
+
+@contextmanager
+def stages_run(spark: SparkSession) -> Iterator[list]:
+    """Give a list that holds, once the block has ended, Spark's figures for each stage of the block's jobs."""
+    context, stages, tag = spark.sparkContext, [], uuid.uuid4().hex
+    context.addJobTag(tag)
+    try:
+        yield stages
+    finally:
+        context.removeJobTag(tag)
+    engine, tracker = context._jsc.sc(), context.statusTracker()
+    engine.listenerBus().waitUntilEmpty()
+    ids = {stage for job in engine.statusTracker().getJobIdsForTag(tag) for stage in tracker.getJobInfo(job).stageIds}
+    stages += [engine.statusStore().lastStageAttempt(stage) for stage in ids if tracker.getStageInfo(stage)]
