@@ -2,23 +2,32 @@
 
 In each pass every node merges into the neighbour with the smallest hash. The graph shrinks by a constant factor
 whatever its shape, so a chain of a million links takes about twenty passes, each cheaper than the one before.
+A node that hashes lower than its neighbours stays as it is, so a hub would lose only half its spokes in a pass. In
+every second pass no node may stay, which merges all spokes at once.
+
 Neighbourhoods are only ever reduced by an aggregate, never listed, and the joins are salted, so neither a hub nor a
-giant component meets in one task.
+giant component meets in one task. Every step is stored, so no plan grows with the number of passes.
 """
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketscope.operators.joins import lookup, salt_of, spread_lookup
-from marketscope.sources.scratch import checkpoint
+from marketscope.sources.scratch import checkpoint, staging
+
 
+def _merge_targets(edges: DataFrame, seed: int, may_stay: bool) -> DataFrame:
+    """Per ``node`` and ``salt`` of its edges, the ``target`` that hashes lowest among all its neighbours.
 
-def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
-    """Per ``node`` and ``salt`` of its edges, the ``target`` that hashes lowest among it and all its neighbours."""
-    ends = [F.struct(F.xxhash64(F.lit(seed), end).alias("hash"), F.col(end).alias("node")) for end in ("a", "b")]
-    offers = edges.select(F.explode(F.array("a", "b")).alias("node"), "salt", F.least(*ends).alias("offer"))
-    best = offers.groupBy("node", "salt").agg(F.min("offer").alias("offer"))
-    return best.select("node", "salt", F.min("offer").over(Window.partitionBy("node"))["node"].alias("target"))
+    The node itself counts among them if it ``may_stay``. One row of each node is marked as its ``first``.
+    """
+    a, b = [F.struct(F.xxhash64(F.lit(seed), end).alias("hash"), F.col(end).alias("node")) for end in ("a", "b")]
+    offered = {"a": F.least(a, b), "b": F.least(a, b)} if may_stay else {"a": b, "b": a}
+    ends = [F.struct(F.col(end).alias("node"), offer.alias("offer")) for end, offer in offered.items()]
+    best = edges.select("salt", F.inline(F.array(*ends))).groupBy("node", "salt").agg(F.min("offer").alias("offer"))
+    of_node = Window.partitionBy("node")
+    first = F.col("salt") == F.min("salt").over(of_node)
+    return best.select("node", "salt", F.min("offer").over(of_node)["node"].alias("target"), first.alias("first"))
 
 
 def _simple(edges: DataFrame) -> DataFrame:
@@ -32,21 +41,22 @@ def connected_components(edges: DataFrame, task_edges: int = 100_000) -> DataFra
     Nodes that link only to themselves are left out. A pass over at most ``task_edges`` edges cannot crowd a task,
     so it is traced back without salts. That saves stages and changes no label.
     """
-    edges = checkpoint(_simple(edges.toDF("a", "b")))
-    passes = []
-    while (size := edges.count()) or not passes:
-        edges = edges.withColumn("salt", salt_of("a", "b"))
-        targets = _merge_targets(edges, seed=len(passes))
-        passes.append((targets.drop("salt").distinct(), ["node"] if size > task_edges else []))
-        for end in ("a", "b"):
-            edges = lookup(edges, targets.toDF(end, "salt", f"new_{end}"), [end, "salt"])
-        edges = checkpoint(_simple(edges.select("new_a", "new_b").toDF("a", "b")))
-
-    # Follow the merges from the last pass back to the first, so that the joins grow as the graph once shrank.
-    roots, spread_by = passes.pop()
-    for targets, spread_by in reversed(passes):
-        merged = spread_lookup(targets, roots.toDF("target", "root"), ["target"], spread_by, "left")
-        roots = merged.select("node", F.coalesce("root", "target").alias("target"))
-    roots = checkpoint(roots)
+    with staging(edges.sparkSession) as stage:
+        edges = stage(_simple(edges.toDF("a", "b")))
+        passes = []
+        while (size := edges.count()) or not passes:
+            edges = edges.withColumn("salt", salt_of("a", "b"))
+            targets = stage(_merge_targets(edges, seed=len(passes), may_stay=len(passes) % 2 == 0))
+            passes.append((targets.where("first").select("node", "target"), ["node"] if size > task_edges else []))
+            for end in ("a", "b"):
+                edges = lookup(edges, targets.drop("first").toDF(end, "salt", f"new_{end}"), [end, "salt"])
+            edges = stage(_simple(edges.select("new_a", "new_b").toDF("a", "b")))
+
+        # Follow the merges from the last pass back to the first, so that the joins grow as the graph once shrank.
+        roots, spread_by = passes.pop()
+        for targets, spread_by in reversed(passes):
+            merged = spread_lookup(targets, stage(roots).toDF("target", "root"), ["target"], spread_by, "left")
+            roots = merged.select("node", F.coalesce("root", "target").alias("target"))
+        roots = checkpoint(roots)
     smallest = roots.groupBy("target").agg(F.min("node").alias("component"))
     return spread_lookup(roots, smallest, ["target"], spread_by).select("node", "component")

@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from marketscope.operators import distributions, joins, moments, order_stats, profiling, ranking
+from marketscope.operators import components, distributions, joins, moments, order_stats, profiling, ranking
 from marketscope.operators.components import connected_components
 from marketscope.operators.inequality import inequality, lorenz_curve
 from marketscope.operators.sampling import repeatable_sample
@@ -123,6 +123,31 @@ def test_components_of_a_long_chain_a_hub_and_a_cycle(spark):
     assert records(connected_components(edges)) == sorted(expected.items())
 
 
+def test_a_large_hub_takes_no_more_passes_than_a_small_one(spark, monkeypatch):
+    passes, merge_targets = [], components._merge_targets
+
+    def counting(edges, **options):
+        passes.append(options["seed"])
+        return merge_targets(edges, **options)
+
+    monkeypatch.setattr(components, "_merge_targets", counting)
+    hubs = spark.range(5, 5000).selectExpr("id", "id % 5 AS hub")
+    assert records(connected_components(hubs)) == [(node, node % 5) for node in range(5000)]
+    assert len(passes) <= 3
+
+
+def test_no_job_of_the_components_grows_with_the_passes(spark, settings):
+    settings({"spark.sql.adaptive.enabled": False, "spark.sql.autoBroadcastJoinThreshold": -1})
+    context, chain = spark.sparkContext, spark.range(60).selectExpr("id", "id + 1 AS next")
+    context.addJobTag("chain")
+    try:
+        assert records(connected_components(chain)) == [(node, 0) for node in range(61)]
+    finally:
+        context.removeJobTag("chain")
+    jobs = context._jsc.sc().statusTracker().getJobIdsForTag("chain")
+    assert max(len(context.statusTracker().getJobInfo(job).stageIds) for job in jobs) <= 8
+
+
 def test_sample_is_uniform_over_copies_and_independent_of_layout(spark):
     rows = spark.range(60_000).select(
         F.when(F.col("id") % 3 > 0, F.col("id")).alias("x"), (F.col("id") % 3).alias("kind")
