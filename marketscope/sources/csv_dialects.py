load_csv_dialects: scan a CSV file twice instead of four times

Symptom: Every file was scanned for its header, for its dialect, for records that span lines and for its rows, the last two once per table in the folder.
Evidence: Loading 110,500 records read 773,520 rows (80.3 MB) in 37 stages, four of them full scans of the text.
Fix: The dialect scan also finds the header and whether any line leaves a quote open; further scans open only the files that need them, and each table reads only its own files.
Effect: at 1 GB of input CPU 2090 -> 1400 s, shuffle 2.67 -> 2.67 GB, spill 0.00 -> 0.00 GB, read 9.14 -> 6.74 GB, longest task 67 -> 48 s, peak JVM execution memory of a task 453 -> 453 MB; at 6 GB of input CPU 9771 -> 6432 s, shuffle 15.99 -> 15.99 GB, spill 0.00 -> 0.00 GB, read 54.86 -> 30.81 GB, longest task 70 -> 48 s, peak JVM execution memory of a task 537 -> 537 MB; with hot keys, at 1 GB of input CPU 1898 -> 1519 s, shuffle 2.66 -> 2.66 GB, spill 0.00 -> 0.00 GB, read 9.10 -> 6.70 GB, longest task 63 -> 48 s, peak JVM execution memory of a task 453 -> 453 MB.

@@ -5,43 +5,61 @@ descriptions come and go, but the delimiter occurs equally often line after line
 in one aggregate that sends only the counts.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marketscope.sources.csv_records import opens_task
+
 # The delimiters that are told apart, by the name of their dialect. A tie goes to the earlier one.
 DELIMITERS = {"comma": ",", "semicolon": ";", "tab": "\t", "pipe": "|"}
 
 
+def _occurrences(column: str, character: str) -> Column:
+    return F.octet_length(column) - F.octet_length(F.replace(column, F.lit(character)))
+
+
 def detect_dialects(lines: DataFrame) -> DataFrame:
     """Per ``file`` of ``csv_records.read_lines``: its ``dialect``, that ``delimiter``, and its ``line_end``.
 
     The winner separates most fields in lines that are as wide as the first. If the first line has no delimiter at all,
     as when it is a title, a width that most lines share counts instead. Failing that it is the comma.
+
+    The same scan finds whether the file ``has_open_quotes`` at the end of any line, and its ``first_line``. That is
+    null for a small file that a task reads after another.
     """
-    counts = [
-        (F.octet_length("unquoted") - F.octet_length(F.replace("unquoted", F.lit(delimiter)))).alias(name)
-        for name, delimiter in DELIMITERS.items()
-    ]
+    counts = [_occurrences("unquoted", delimiter).alias(name) for name, delimiter in DELIMITERS.items()]
+    # As a key, the text leaves this a hash aggregate. As an aggregated value it would have all lines sorted.
+    first_line = F.when((F.col("split") == 0) & opens_task(), F.col("line")).alias("first_line")
     stripped = lines.withColumn("unquoted", F.regexp_replace("line", '"[^"]*+"?', ""))
-    counted = stripped.groupBy("file", *counts, F.col("line").endswith("\r").alias("is_crlf"))
+    counted = stripped.groupBy("file", *counts, F.col("line").endswith("\r").alias("is_crlf"), first_line)
     first_line_end = F.min_by("is_crlf", "first").alias("is_crlf")
-    shapes = counted.agg(F.count("*").alias("lines"), F.expr("min(if(split = 0, place.number, NULL)) AS first"))
+    of_file = [F.max(name).alias(name) for name in ("first_line", "has_open_quotes")]
+    shapes = counted.agg(
+        F.count("*").alias("lines"),
+        F.expr("min(if(split = 0, place.number, NULL)) AS first"),
+        F.max(_occurrences("line", '"') % 2 == 1).alias("has_open_quotes"),
+    )
     widths = (
         shapes.select("*", F.posexplode(F.array(*DELIMITERS)).alias("candidate", "delimiters"))
         .groupBy("file", "candidate", "delimiters")
-        .agg(F.sum("lines").alias("lines"), F.min("first").alias("first"), first_line_end)
+        .agg(F.sum("lines").alias("lines"), F.min("first").alias("first"), first_line_end, *of_file)
     )
     candidates = widths.groupBy("file", "candidate").agg(
         F.expr("min_by(lines * delimiters, first) AS like_first"),
         F.expr("if(2 * max(lines) > sum(lines), max_by(lines * delimiters, lines), 0) AS like_most"),
         first_line_end,
+        *of_file,
     )
     chosen = candidates.groupBy("file").agg(
-        F.expr("max_by(candidate, (like_first, like_most, -candidate)) AS candidate"), F.max("is_crlf").alias("is_crlf")
+        F.expr("max_by(candidate, (like_first, like_most, -candidate)) AS candidate"),
+        F.max("is_crlf").alias("is_crlf"),
+        *of_file,
     )
     return chosen.select(
         "file",
         F.lit(list(DELIMITERS))[F.col("candidate")].alias("dialect"),
         F.lit(list(DELIMITERS.values()))[F.col("candidate")].alias("delimiter"),
         F.expr("if(is_crlf, 'CRLF', 'LF') AS line_end"),
+        "first_line",
+        "has_open_quotes",
     )

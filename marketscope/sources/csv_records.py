@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketscope.functions.numeric import is_true
+from marketscope.sources.files import exact_path
 from marketscope.sources.scratch import checkpoint
 
 _QUOTED = r'"(?:[^"]++|"")*+'
@@ -83,6 +84,20 @@ def read_lines(spark: SparkSession, location: str | list[str]) -> DataFrame:
     return lines.withColumn("place", F.struct("split", F.monotonically_increasing_id().alias("number")))
 
 
+def lines_of(lines: DataFrame, files: DataFrame) -> DataFrame:
+    """``read_lines`` for just the ``files`` of a materialized table, so that the others are not opened."""
+    # Spark's readers take a list of paths. This one is a part of the list that ``lines`` is planned from.
+    paths = [exact_path(row.file) for row in files.select("file").collect()]
+    if len(paths) == len(lines.inputFiles()):
+        return lines
+    return read_lines(lines.sparkSession, paths) if paths else lines.limit(0)
+
+
+def opens_task() -> Column:
+    """Whether a line is the first that its task reads, and so the first of its split. Each task numbers from 0."""
+    return F.col("place.number") % 2**33 == 0
+
+
 def _ends_in_quotes(text: Column) -> Column:
     return text.rlike(rf"\A(?:{_FIELD},)*+{_QUOTED}\z")
 
@@ -171,13 +186,17 @@ def frame_records(lines: DataFrame, layouts: DataFrame) -> DataFrame:
     resumes at the next, so a stray quote costs one record. Empty lines between records are skipped.
 
     A quoted field may hold a line that looks like a whole record. A file where that can be so is framed from all lines.
+    If ``layouts`` says that a file ``has_open_quotes`` in no line, its lines are its records, and it is read only once.
     """
+    may_span = F.col("has_open_quotes") if "has_open_quotes" in layouts.columns else F.lit(True)
+    spanning = lines_of(lines, layouts.where(may_span))
     layouts = F.broadcast(layouts)  # One row per file, like the list that the scan itself is planned from.
-    known = lines.join(layouts, "file").withColumn("line", _swapped(F.col("line"), F.col("delimiter")))
-    pieces, whole = _pieces(known, _is_whole()), known.where(_is_whole())
+    with_commas = _swapped(F.col("line"), F.col("delimiter"))
+    known, spanning = (side.join(layouts, "file").withColumn("line", with_commas) for side in (lines, spanning))
+    pieces, whole = _pieces(spanning, _is_whole()), known.where(~may_span | _is_whole())
     doubtful = F.broadcast(checkpoint(_closed_spans(pieces).where("has_gap").select("file").distinct()))
     if not doubtful.isEmpty():
-        all_lines = _pieces(known.join(doubtful, "file", "left_semi"), F.lit(False))
+        all_lines = _pieces(spanning.join(doubtful, "file", "left_semi"), F.lit(False))
         pieces = pieces.join(doubtful, "file", "left_anti").union(all_lines)
         whole = whole.join(doubtful, "file", "left_anti")
 

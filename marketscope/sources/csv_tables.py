@@ -9,7 +9,14 @@ from pyspark.sql import functions as F
 from marketscope.functions.parsing import parse_as, parse_flag
 from marketscope.sources.archive_csv import FLAGS, HEADER
 from marketscope.sources.csv_dialects import detect_dialects
-from marketscope.sources.csv_records import fields_of, frame_records, read_lines, with_fields, without_line_end
+from marketscope.sources.csv_records import (
+    fields_of,
+    frame_records,
+    lines_of,
+    read_lines,
+    with_fields,
+    without_line_end,
+)
 from marketscope.sources.schemas import ARCHIVE_APPS
 from marketscope.sources.scratch import checkpoint
 
@@ -43,11 +50,13 @@ class Delivery:
 
     def __init__(self, spark: SparkSession, location: str | list[str]) -> None:
         self._lines = read_lines(spark, location)
-        first_lines = self._lines.where("split = 0").groupBy("file").agg(F.min_by("line", "place").alias("line"))
-        names = fields_of(without_line_end("line"), F.col("delimiter"))
+        dialects = checkpoint(detect_dialects(self._lines))
+        others = lines_of(self._lines, dialects.where("first_line IS NULL")).where("split = 0")
+        first_lines = others.groupBy("file").agg(F.min_by("line", "place").alias("line"))
+        names = fields_of(without_line_end(F.coalesce("first_line", "line")), F.col("delimiter"))
         header = F.transform(names, lambda name: F.regexp_replace(F.lower(name), _NOT_IN_NAME, ""))
-        files = detect_dialects(self._lines).join(first_lines, "file").withColumn("header", header)
-        self.files = checkpoint(files.drop("line"))
+        files = dialects.join(first_lines, "file", "left").withColumn("header", header)
+        self.files = checkpoint(files.drop("first_line", "line"))
 
     def records(self, columns: Mapping[str, str], of_files: Column | None = None) -> DataFrame:
         """The ``file``, ``dialect`` and typed columns of every record, or of those in the chosen ``files``.
@@ -58,7 +67,8 @@ class Delivery:
         """
         files = self.files if of_files is None else self.files.where(of_files)
         layouts = files.select("*", F.size("header").alias("width"), positions_of(columns).alias("positions"))
-        split = with_fields(frame_records(self._lines, layouts), F.col("width"), F.col("delimiter"))
+        lines = self._lines if of_files is None else lines_of(self._lines, files)
+        split = with_fields(frame_records(lines, layouts), F.col("width"), F.col("delimiter"))
         is_named = f"regexp_replace(lower(get(fields, i)), '{_NOT_IN_NAME}', '') <=> get(header, i)"
         # Filters are not pushed through a generator, so a record is split once however its fields are used.
         chosen = split.selectExpr(

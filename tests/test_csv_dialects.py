@@ -11,7 +11,7 @@ from marketscope.plans import exchange
 from marketscope.sources import archive_csv, csv_records
 from marketscope.sources.csv_dialects import DELIMITERS, detect_dialects
 from marketscope.sources.snapshot_csv import CsvStore
-from tests.support import at, records
+from tests.support import at, records, stages_run
 
 
 def write(path: Path, rows: list[list], **dialect) -> None:
@@ -84,6 +84,39 @@ def test_each_file_goes_to_the_table_of_its_header_and_nothing_is_lost_unseen(sp
     ]
 
 
+@pytest.mark.usefixtures("small_splits")
+def test_a_file_is_read_twice_and_once_more_only_if_its_records_span_lines(spark, tmp_path):
+    write(tmp_path / "in/a", [["appId", "title", "ratings"], *(["a.b", 'one, "line"', n] for n in range(2000))])
+    write(tmp_path / "in/b", [["app_id", "description"], ["c.d", "two\nlines"], *([["c.d", "one line"]] * 499)])
+    with stages_run(spark) as stages:
+        store = exchange.run_csv_load(spark, str(tmp_path / "in"), tmp_path / "out")
+    assert (store.row_count("archive_apps"), store.row_count("apps")) == (2000, 500)
+    lines_read, rows_counted = 2 * 2001 + 3 * 502, 2500
+    assert sum(stage.inputRecords() for stage in stages) == lines_read + rows_counted
+
+
+def test_small_files_that_share_a_task_keep_their_headers_and_odd_records(spark, tmp_path, settings):
+    settings({"spark.sql.files.minPartitionNum": 1})
+    # Deliberately broken records, under names that mean something in a pattern or a URL.
+    files = {
+        "a [1] 50%": 'appId,ratings,title\n\na.b,1,\na.b,1,\n,2,""\nshort\nc.d,3,x"y"\n',
+        "b {2}+é": 'title;ratings;appId\r\n"two\nlines";4;e.f\r\n"open;5;g.h\r\n',
+        "c*": "ratings|appId|title",
+        "empty": "",
+    }
+    (tmp_path / "in").mkdir()
+    for name, text in files.items():
+        (tmp_path / "in" / name).write_bytes(text.encode())
+    store = exchange.run_csv_load(spark, str(tmp_path / "in"), tmp_path / "out")
+    assert records(store.read("archive_apps"), "ratings", "app_id", "title") == [
+        (1, "a.b", None), (1, "a.b", None), (2, None, None), (4, "e.f", "two\nlines")
+    ]
+    assert records(store.read("archive_apps_rejected"), "csv_text") == [('"open;5;g.h',), ('c.d,3,x"y"',), ("short",)]
+    assert records(store.read("csv_files"), "dialect", "record_count", "rejected") == [
+        ("comma", 5, 2), ("pipe", 0, 0), ("semicolon", 2, 1)
+    ]
+
+
 @pytest.mark.usefixtures("small_splits")
 def test_whole_lines_are_neither_shuffled_nor_checkpointed(spark, tmp_path, monkeypatch):
     rows = [["a.b", "two\nlines" if number % 400 == 0 else 'one; "line"', number] for number in range(2000)]
