@@ -111,16 +111,19 @@ def closest_rivals(
             F.expr("collect_list(if(is_long OR is_common, NULL, list_id)) AS short_lists"),
         )
     ).withColumn("carried", F.concat("long_lists", "short_lists"))
-    profiles = apps.select(*_PROFILE)
+    seat = F.explode("short_lists").alias("list_id")
 
-    seats = apps.select(*_PROFILE, F.explode("short_lists").alias("list_id"))
+    seats = apps.select(*_PROFILE, seat)
     common = members.where("is_common AND NOT is_long").select("app_id", "list_id")
-    common = spread_lookup(common, profiles.where(F.col("lists") > many_lists), ["app_id"], ["list_id"])
-    with_common = common.join(seats.unionByName(common).toDF(*_RIVAL_PROFILE, "list_id"), "list_id")
+    common = spread_lookup(common, apps.where(F.col("lists") > many_lists).select(*_PROFILE), ["app_id"], ["list_id"])
+    # A common app carries no short lists, so those who meet it need not bring theirs.
+    beside = apps.select("app_id", "lists", F.col("long_lists").alias("carried"), seat)
+    with_common = common.join(beside.unionByName(common).toDF(*_RIVAL_PROFILE, "list_id"), "list_id")
     with_common = with_common.where(f"rival_lists <= {many_lists} OR app_id < rival_id")
 
     met = _met_on_long_lists(apps.select("app_id", "lists", "long_lists"), k, few_lists)
     met = checkpoint(met.where("app_id != rival_id").distinct())
+    profiles = apps.where("size(long_lists) > 0").select(*_PROFILE)
     own = spread_lookup(met, profiles, ["app_id"], ["rival_id"])
     with_leaders = spread_lookup(own, profiles.toDF(*_RIVAL_PROFILE), ["rival_id"], ["app_id"], salts_from=met)
 

@@ -4,10 +4,11 @@ import random
 
 import pytest
 
+from marketscope.analysis import rivals
 from marketscope.analysis.rivals import closest_rivals
 from marketscope.registry import specifications
 from marketscope.sources.store import Store
-from tests.support import assert_same, land, run_sql, stages_run
+from tests.support import assert_same, frame, land, records, run_sql, stages_run
 
 
 def assert_exact(spark, folder, seen: list[tuple[int, int]], **settings) -> None:
@@ -26,6 +27,23 @@ def test_the_pairs_of_a_list_are_not_shuffled(spark, tmp_path):
     assert len(seen) < sum(stage.shuffleWriteRecords() for stage in stages) < 20 * len(seen)
 
 
+def test_short_lists_are_not_carried_to_common_apps_or_to_the_leaders_of_long_ones(spark, tmp_path, monkeypatch):
+    pairs, looked_up, closest, spread = [], [], rivals._closest_of_pairs, rivals.spread_lookup
+    monkeypatch.setattr(rivals, "_closest_of_pairs", lambda rows, k: pairs.append(rows) or closest(rows, k))
+    monkeypatch.setattr(rivals, "spread_lookup", lambda *a, **named: looked_up.append(a[1]) or spread(*a, **named))
+    assert_exact(spark, tmp_path, [(app, keyword) for keyword in range(4) for app in (0, 1 + keyword)], many_lists=2)
+    assert records(pairs[0].selectExpr("size(rival_carried)")) == [(0,)] * 4
+    assert looked_up[-1].isEmpty()
+
+
+def test_repeated_signals_count_once_and_those_without_an_app_or_a_list_not_at_all(spark):
+    seen = [("a", "k", None)] * 3 + [("a", "k", ""), ("b", "k", ""), ("b", "l", None), (None, "k", None)]
+    signals = frame(spark, "app_id string, keyword string, category string", [*seen, ("c", None, None)])
+    signals = signals.selectExpr("*", "'search' AS source", "string(NULL) AS country", "string(NULL) AS collection")
+    assert records(closest_rivals(signals)) == [("a", 1, "b", 1, 0.5), ("b", 1, "a", 1, 0.5)]
+    assert closest_rivals(signals.limit(0)).isEmpty()
+
+
 @pytest.mark.parametrize("many_lists", [0, 3])
 def test_common_apps_are_exact_rivals_on_long_and_short_lists(spark, tmp_path, many_lists):
     dice = random.Random(2)
